@@ -28,7 +28,11 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def summarize_with_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
-    """Like :func:`keep_last`, with ``aggregates`` over the whole group computed in the same pass."""
-    others = [name for name in rows.columns if name not in keys and name not in order]
+    """Like :func:`keep_last`, with ``aggregates`` over the whole group computed in the same pass.
+
+    An aggregate that is named after a column takes that column's place.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order, *aggregates)]
     grouped = rows.groupBy(*keys).agg(*named(_last=f"max({struct_of([*order, *others])})", **aggregates))
-    return grouped.selectExpr(*(name if name in keys else f"_last.{name}" for name in rows.columns), *aggregates)
+    columns = dict.fromkeys([*rows.columns, *aggregates])
+    return grouped.selectExpr(*(name if name in (*keys, *aggregates) else f"_last.{name}" for name in columns))

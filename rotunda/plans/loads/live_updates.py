@@ -43,16 +43,14 @@ def read_current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_statements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The collapsed transactions of ``arrived`` merged with their stored rows, with a ``merge_action``."""
     known = lookup(stored.selectExpr(*arrived.columns), arrived, TRANSACTION, "semi")
-    merged = summarize_with_last(
+    return summarize_with_last(
         stack([known, arrived]),
         TRANSACTION,
         STATEMENT_ORDER,
-        _statements="sum(statements)",
-        _conflicting="bool_or(conflicting)",
+        statements="sum(statements)",
+        conflicting=f"bool_or(conflicting) OR {_STATEMENTS_DIFFER}",
         merge_action=f"CASE WHEN count(*) = 1 THEN 'inserted' WHEN {_STATEMENTS_DIFFER} THEN 'updated' ELSE 'restated' END",
     )
-    totals = derive(merged, statements="_statements", conflicting="_conflicting OR merge_action = 'updated'")
-    return totals.drop("_statements", "_conflicting")
 
 
 def refresh_transactions(store: Store, rows: DataFrame, corrections: DataFrame) -> None:

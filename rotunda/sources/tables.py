@@ -33,31 +33,37 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table, ready for work on all cores.
+    """A raw table, ready for work on all cores."""
+    return _spread_if_small(scan_table(spark, data_dir, name), data_dir, name)
 
-    Text compresses so well that a few megabytes of Parquet can hold minutes of parsing. A table too
-    small to give each core a split is therefore spread out first; larger ones are never shuffled.
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table as a stream of the files that land in it.
+
+    The setting ``spark.rotunda.maxBytesPerBatch`` bounds a micro-batch; it holds at least one file.
+    """
+    batch_size = spark.conf.get("spark.rotunda.maxBytesPerBatch", str(2**40))
+    reader = spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxBytesPerTrigger", batch_size)
+    path = table_path(data_dir, name)
+    # The file source takes a folder or a pattern, so a single file is named by a pattern.
+    rows = reader.parquet(path if Location(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]")
+    return _spread_if_small(rows, data_dir, name)
+
+
+def _spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread out a table that is too small to give each core a split; larger ones are not shuffled.
+
+    Text compresses so well that a few megabytes of Parquet can hold minutes of parsing.
     """
-    rows = scan_table(spark, data_dir, name)
     if name not in _ROW_KEYS:
         return rows
-    cores = spark.sparkContext.defaultParallelism
-    sizes = accumulate(size + _SMALLEST_SPLIT for size in Location(spark, table_path(data_dir, name)).file_sizes())
-    if any(size >= cores * _SMALLEST_SPLIT for size in sizes):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = Location(rows.sparkSession, table_path(data_dir, name)).file_sizes()
+    if any(total >= cores * _SMALLEST_SPLIT for total in accumulate(size + _SMALLEST_SPLIT for size in files)):
         return rows
     return rows.repartition(cores, *_ROW_KEYS[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(ddl(RAW_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, name)
-    # The file source takes a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(path if Location(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]")
-
-
 def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The files below ``<folder>/<kind>/``, in the layout of the ``source_files`` table.
 
