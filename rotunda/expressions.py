@@ -5,6 +5,7 @@ SQL text. A ``Column`` costs several calls into the JVM for every node, which ad
 over a 28-column rule, while SQL text is handed over in one call and gives the same plan.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -35,3 +36,13 @@ def named(**expressions: str) -> list[Column]:
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns in one projection; an existing name always means its old value."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def computed_once(rows: DataFrame, label: str) -> DataFrame:
+    """Keep later filters from being moved in front of costly columns.
+
+    To move a filter, the optimizer copies a column's whole expression into it for each mention, and
+    a parsed amount ends up being parsed a dozen times. Filters cannot pass a point where rows are
+    counted, while unused columns still are pruned. The count reaches query listeners under ``label``.
+    """
+    return rows.observe(f"{label}-{uuid.uuid4().hex[:8]}", *named(row_count="count(*)"))

@@ -1,6 +1,6 @@
 """Names of people and organizations, in forms that can be searched for and compared."""
 
-from rotunda.functions.text import empty_to_null, substitute
+from rotunda.functions.text import empty_to_null, matches, substitute
 
 # Parts of a name that vary between sources: a nickname in straight or curly quotes, and initials.
 _NICKNAME = '["“”][^"“”]*["“”]'
@@ -8,6 +8,9 @@ _INITIAL = r"(?U)\b[A-Z]\.\s*"
 
 _LAST_COMMA_FIRST = r"^([^,]*+),([^,]*+)\z"
 
+# Most names are plain words with single spaces, and need none of the steps that follow upper-casing.
+_PLAIN_WORDS = r"^[\w'&-]++(?: [\w'&-]++)*+\z"
+
 
 def clean_name(name: str) -> str:
     """The name without nicknames and initials: ``Robin Q. "Bo" Sample`` gives ``Robin Sample``."""
@@ -18,7 +21,8 @@ def clean_name(name: str) -> str:
 
 def name_key(name: str) -> str:
     """A key under which ``Sample, Robin Q.`` and ``robin sample`` meet; null if nothing is left."""
-    return empty_to_null(clean_name(substitute(f"upper({name})", _LAST_COMMA_FIRST, "$2 $1")))
+    cleaned = clean_name(substitute(f"upper({name})", _LAST_COMMA_FIRST, "$2 $1"))
+    return empty_to_null(f"IF({matches(name, _PLAIN_WORDS)}, upper({name}), {cleaned})")
 
 
 def surname(name: str) -> str:

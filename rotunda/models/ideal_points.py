@@ -20,10 +20,11 @@ from rotunda.sources.tables import read_table
 
 ITERATIONS = 5
 
-# What one donor counts for, where a vote that splits the scale cleanly counts for about 1.
+# What one donor counts for, where a vote that splits the scale cleanly counts for about 1. Everyone
+# also has one imagined donor at the centre, which keeps those with little evidence off the extremes.
 DONOR_WEIGHT = 0.1
 
-# Pulls the slopes of bills with few voters, and legislators with little evidence, towards 0.
+# Pulls the slopes of bills with few voters towards 0.
 RIDGE = 1.0
 
 
@@ -42,7 +43,7 @@ def _refit(evidence: DataFrame, positions: DataFrame) -> DataFrame:
         pull=f"coalesce(slope * (vote - mean_vote + slope * mean_x), {DONOR_WEIGHT}D * (size * mean_x - x) / (size - 1))",
     )
     return pulls.groupBy("legislator_id").agg(*named(
-        votes="count(vote)", shared_donors="count_if(vote IS NULL)", ideal_point=f"sum(pull) / (sum(weight) + {RIDGE}D)"
+        votes="count(vote)", shared_donors="count_if(vote IS NULL)", ideal_point=f"sum(pull) / (sum(weight) + {DONOR_WEIGHT}D)"
     ))
 
 

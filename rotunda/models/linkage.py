@@ -38,6 +38,10 @@ DONOR_FIELDS = (
 # Below this many labelled pairs of either kind, nothing is learned and the cautious rule decides.
 FEWEST_EXAMPLES = 5
 
+# A first name is a nickname of the one it lives with in this share of its households.
+NICKNAME_SHARE = 0.25
+
+_HOUSEHOLD = ("last_name", "address")
 _BLOCKS = (
     ("first_name", "last_name"),
     ("first_name", "last_name", "city"),
@@ -45,7 +49,8 @@ _BLOCKS = (
     ("first_name", "last_name", "address"),
     ("left(first_name, 1)", "last_name", "address"),
     ("left(first_name, 1)", "last_name", "city"),
-    ("last_name", "address"),
+    ("formal_name", "last_name", "city"),
+    _HOUSEHOLD,
     ("first_name", "address"),
 )
 
@@ -53,6 +58,7 @@ _AGREEMENTS = {
     "same_first": "a.first_name <=> b.first_name",
     "initial": "a.first_name != b.first_name AND least(a.first_name, b.first_name) = left(greatest(a.first_name, b.first_name), 1)",
     "same_stem": "a.first_name != b.first_name AND left(a.first_name, 3) = left(b.first_name, 3)",
+    "nickname": "a.first_name != b.first_name AND a.formal_name = b.formal_name",
     "same_last": "a.last_name = b.last_name",
     "near_last": "levenshtein(a.last_name, b.last_name, 1) >= 0",
     "same_address": "a.address = b.address",
@@ -127,6 +133,21 @@ def donor_records(sources: Eras) -> DataFrame:
     ))
 
 
+def learn_nicknames(records: DataFrame) -> DataFrame:
+    """Each ``first_name`` that stands for another, with that ``formal_name``.
+
+    The head of a household is its best-attested first name. A spouse lives with heads of any name,
+    while a nickname keeps turning up beside the same one.
+    """
+    members = records.where("length(first_name) > 1 AND address IS NOT NULL").groupBy(*_HOUSEHOLD, "first_name").agg(
+        *named(rows="sum(named_rows)")
+    )
+    heads = members.groupBy(*_HOUSEHOLD).agg(*named(head="max(struct(rows, first_name)).first_name"))
+    together = lookup(members, heads, _HOUSEHOLD).where("first_name != head").groupBy("first_name", "head").count()
+    habits = together.groupBy("first_name").agg(*named(usual="max(struct(count, head))", households="sum(count)"))
+    return habits.where(f"usual.count - 2 >= {NICKNAME_SHARE} * households").selectExpr("first_name", "usual.head AS formal_name")
+
+
 def _candidate_pairs(records: DataFrame) -> DataFrame:
     """Pairs of records ``a`` and ``b``. A block needs its last column; a mistyped surname has blocks of its own."""
     exact = ", ".join(f"IF({block[-1]} IS NULL, NULL, xxhash64({number}, {', '.join(block)}))" for number, block in enumerate(_BLOCKS))
@@ -139,44 +160,32 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
         "least(node, leader) AS src", "greatest(node, leader) AS dst"
     ).distinct()
     for end, side in (("src", "a"), ("dst", "b")):
-        pairs = lookup(pairs, records.selectExpr(f"node AS {end}", f"{struct_of([*SPELLING, 'legacy_id'])} AS {side}"), [end], "inner")
+        pairs = lookup(pairs, records.selectExpr(f"node AS {end}", f"{struct_of([*SPELLING, 'formal_name', 'legacy_id'])} AS {side}"), [end], "inner")
     return derive(pairs, **{name: f"coalesce({test}, false)" for name, test in _AGREEMENTS.items()})
 
 
-def _with_nickname_scores(pairs: DataFrame) -> DataFrame:
-    """Add ``nickname``: how often one of the first names, when it shares a household, does so with the other.
-
-    A spouse can have any name, while a nickname keeps turning up beside the same one.
-    """
-    named_pairs = derive(pairs, names="sort_array(array(a.first_name, b.first_name))")
-    housemates = named_pairs.where("same_last AND same_address AND NOT initial AND a.first_name != b.first_name")
-    together = housemates.groupBy("names").agg(*named(together="count(*)")).selectExpr("*", "explode(names) AS name")
-    each = together.groupBy("name").agg(*named(households="sum(together)"))
-    scores = lookup(together, each, ["name"]).groupBy("names").agg(*named(nickname="max((together - 1) / households)"))
-    return derive(lookup(named_pairs, scores, ["names"]), nickname="coalesce(nickname, 0)")
-
-
 def score_pairs(records: DataFrame) -> DataFrame:
     """The compared pairs with their ``match_probability``, and ``is_match`` where legacy ids tell.
 
     A fifth of the labelled pairs, chosen by donor, is held out as ``test``.
     """
     pairs = materialize(derive(
-        _with_nickname_scores(materialize(_candidate_pairs(records))),
+        _candidate_pairs(records),
         is_match="a.legacy_id = b.legacy_id",
         data_split="""CASE WHEN is_match IS NULL THEN 'unlabeled'
             WHEN pmod(xxhash64(least(a.legacy_id, b.legacy_id)), 5) = 0 THEN 'test' ELSE 'train' END""",
-    ).drop("a", "b", "names"))
+    ).drop("a", "b"))
     training = pairs.where("data_split = 'train'")
     if min(training.selectExpr("count_if(is_match)", "count_if(NOT is_match)").first()) < FEWEST_EXAMPLES:
         return derive(pairs, match_probability=_CAUTIOUS_RULE)
-    return derive(pairs, match_probability=fit_probability(training, [*_AGREEMENTS, "nickname"], "is_match"))
+    return derive(pairs, match_probability=fit_probability(training, list(_AGREEMENTS), "is_match"))
 
 
 def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records with their donor's id, name and number of records; and precision and recall on test pairs."""
     numbered = materialize(derive(records, node="monotonically_increasing_id()"))
-    pairs = derive(score_pairs(numbered), linked="match_probability >= 0.5")
+    formal = derive(lookup(numbered, learn_nicknames(numbered), ["first_name"]), formal_name="coalesce(formal_name, first_name)")
+    pairs = derive(score_pairs(formal), linked="match_probability >= 0.5")
     components = connected_components(pairs.where("linked").selectExpr("src", "dst"))
     grouped = materialize(derive(numbered.join(components, "node", "left"), component="coalesce(component, node)"))
     donors = grouped.groupBy("component").agg(*named(

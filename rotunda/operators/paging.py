@@ -25,7 +25,8 @@ def stop_pages(pages: DataFrame) -> DataFrame:
         "pull_id",
         """inline(array(
             struct(bigint(page_number) AS page, page_state AS state),
-            struct(IF(page_state = 'full' AND page_number > 0, page_number + 1L, 1L) AS page, NULL AS state)))""",
+            struct(1L AS page, NULL AS state),
+            struct(IF(page_state = 'full', page_number + 1L, NULL) AS page, NULL AS state)))""",
     )
     return (
         seen_or_asked.where("page >= 1")

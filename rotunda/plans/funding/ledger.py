@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive, named
+from rotunda.expressions import computed_once, derive, named
 from rotunda.functions.dates import election_year
 from rotunda.functions.names import name_key
 from rotunda.functions.numbers import money_sum
@@ -52,7 +52,7 @@ def stated_once(eras: Eras) -> DataFrame:
 
 def build_ledger(eras: Eras) -> DataFrame:
     """Each dated gift, return and loan of the three eras, once."""
-    return with_keys(stated_once(eras).where(_MOVES_MONEY))
+    return computed_once(with_keys(stated_once(eras).where(_MOVES_MONEY)), "ledger")
 
 
 def publish_ledger(store: Store, eras: Eras) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive
+from rotunda.expressions import computed_once, derive
 from rotunda.functions import contributions
 from rotunda.functions.dates import parse_date
 from rotunda.functions.numbers import parse_integer, parse_money, parse_truncated
@@ -49,7 +49,7 @@ def standardize_contributions(rows: DataFrame) -> DataFrame:
     )
     sub_type = contributions.transaction_sub_type("contr_amount", "contr_type")
     return derive(
-        typed,
+        computed_once(typed, "archive_rows"),
         transaction_type=contributions.transaction_type(sub_type),
         transaction_sub_type=sub_type,
         contr_date_discrepancy=contributions.date_discrepancy("contr_date", "report_year"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotunda.catalog import job
-from rotunda.expressions import derive, literal, named
+from rotunda.expressions import computed_once, derive, literal, named
 from rotunda.functions.dates import parse_timestamp
 from rotunda.functions.numbers import parse_integer, parse_money
 from rotunda.functions.text import placeholder_to_null
@@ -77,7 +77,8 @@ def page_records(pages: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, scope:
         "place + 1 AS record_number",
         *(f"{parsers.get(name, placeholder_to_null)(f'record.{name}')} AS {name}" for name in needed),
     )
-    return typed.where(scope.condition()).selectExpr(*RECORD, *fields)
+    judged = computed_once(derive(typed, in_scope=scope.condition()), "legacy_records")
+    return judged.where("in_scope").selectExpr(*RECORD, *fields)
 
 
 def flatten_donations(responses: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, scope: Scope = Scope()) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive, named, struct_of
+from rotunda.expressions import computed_once, derive, named, struct_of
 from rotunda.functions.dates import parse_date
 from rotunda.functions.numbers import parse_integer, parse_money
 from rotunda.functions.places import live_state, live_zip
@@ -41,7 +41,7 @@ def _trimmed_is(cell: str, *patterns: str) -> str:
 CHECKS = {
     "Transaction Id missing or not numeric": _trimmed_is("transaction_id", "[0-9]+"),
     "Transaction Type not recognized": _trimmed_is("transaction_type", *MONEY_TYPES, *BALANCE_TYPES),
-    "Transaction Date missing or unparseable": f"{parse_date('transaction_date')} IS NOT NULL",
+    "Transaction Date missing or unparseable": "parsed_date IS NOT NULL",
     "Transaction Amount missing or unparseable": (
         f"IF({_trimmed_is('transaction_type', *MONEY_TYPES)}, {parse_money('transaction_amount')} IS NOT NULL, true)"
     ),
@@ -56,13 +56,15 @@ def route_transactions(rows: DataFrame, corrections: DataFrame | None = None) ->
     """
     repaired = repair_split_cells(rows, LIVE_CELLS)
     if corrections is None:
-        return route_rows(repaired, CHECKS)
-    patched = apply_corrections(repaired, corrections, SHEET_ROW, LIVE_CELLS)
-    return route_rows(patched, CHECKS, excluded="excluded", exclusion_reason="exclusion_reason")
+        patched = derive(repaired, excluded="false", exclusion_reason="string(NULL)")
+    else:
+        patched = apply_corrections(repaired, corrections, SHEET_ROW, LIVE_CELLS)
+    dated = derive(patched, parsed_date=parse_date("transaction_date"))
+    return computed_once(route_rows(dated, CHECKS, "excluded", "exclusion_reason"), "live_rows")
 
 
 def standardize_transactions(rows: DataFrame) -> DataFrame:
-    """Tidy and type the cells of rows that passed the checks, and add ``report_year``.
+    """Tidy and type the cells of routed rows, and add ``report_year``.
 
     The source fills election type and election year the wrong way, so the two are exchanged.
     """
@@ -72,7 +74,7 @@ def standardize_transactions(rows: DataFrame) -> DataFrame:
         "contributor_address_state": live_state(clean_cell("contributor_address_state")),
         "contributor_address_zip_code": live_zip(clean_cell("contributor_address_zip_code")),
         "transaction_id": parse_integer("transaction_id", "bigint"),
-        "transaction_date": parse_date("transaction_date"),
+        "transaction_date": "parsed_date",
     }
     typed = derive(rows, **cells, report_year=parse_integer("source_sheet"))
     return swap_columns(typed, "election_type", "election_year")

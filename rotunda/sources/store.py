@@ -53,6 +53,10 @@ class _StoredTable:
     key: Sequence[str] = ()
     keep: str = "true"
 
+    @property
+    def columns(self) -> list[str]:
+        return [f"`{column['name']}`" for column in self.schema["fields"]]
+
     @property
     def options(self) -> dict[str, str]:
         return CSV_OPTIONS if self.file_format == "csv" else {}
@@ -82,7 +86,7 @@ class _Snapshot:
             changes = self._scan(table, stored.changes)
             newest = keep_last(changes, stored.key, ["load_id"]) if len(stored.changes) > 1 else changes
             rows = lookup(rows, changes, stored.key, "anti").unionByName(newest.where(stored.keep))
-        return rows.selectExpr(*(f"`{column['name']}`" for column in stored.schema["fields"]))
+        return rows.selectExpr(*stored.columns)
 
     def _folder(self, table: str, load: str) -> str:
         return f"{self._home(table)}/load_id={load}"
@@ -123,7 +127,7 @@ class Draft(_Snapshot):
         stored = self._tables[table]
         load = self._write(table, stored, rows)
         self._tables[table] = replace(stored, loads=[*stored.loads, load])
-        return self._scan(table, [load]).drop("load_id")
+        return self._scan(table, [load]).selectExpr(*stored.columns)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> None:
         """Let ``rows``, one per key, override the stored ones; a row that fails ``keep`` deletes its key.

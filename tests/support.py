@@ -1,19 +1,24 @@
 """Building small inputs, and comparing results."""
 
 import math
+import random
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rotunda.schemas import RAW_TABLES, ddl
+from rotunda.sources.store import Draft, Store
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -72,6 +77,15 @@ def land(data_dir: Path, name: str, rows: Iterable[dict]) -> None:
     pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def deliver(data_dir: Path, deliveries: int = 3, **tables: list[dict]) -> Iterator[int]:
+    """Land each table's rows in random order over several deliveries, pausing after each."""
+    shuffled = {name: random.Random(4).sample(rows, len(rows)) for name, rows in tables.items()}
+    for number in range(deliveries):
+        for name, rows in shuffled.items():
+            land(data_dir, name, rows[number::deliveries])
+        yield number
+
+
 def sample_rows(data_dir: str | Path, name: str) -> list[dict]:
     """All rows of a raw table."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -114,6 +128,34 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for a run being cut off."""
+
+
+@contextmanager
+def stopping_before_commit(folder_name: str, allowed: int = 0) -> Iterator[None]:
+    """Let a store commit ``allowed`` more times, and then cut the run off with its rows already written."""
+    commit, attempts = Store.commit, count()
+
+    @contextmanager
+    def unreliable(store: Store) -> Iterator[Draft]:
+        with commit(store) as draft:
+            yield draft
+            if store.folder.endswith(folder_name) and next(attempts) >= allowed:
+                raise Stop("the run was cut off")
+
+    with patch.object(Store, "commit", unreliable), pytest.raises(Exception, match="the run was cut off"):
+        yield
+
+
+@contextmanager
+def stopping_after_commit() -> Iterator[None]:
+    """Cut the run off right after its first commit."""
+    with patch("rotunda.sources.store.log.info", side_effect=Stop("the run was cut off")):
+        with pytest.raises(Exception, match="the run was cut off"):
+            yield
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; after the result was collected, the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString()

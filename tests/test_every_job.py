@@ -1,0 +1,88 @@
+"""What holds for all jobs: they run on empty tables, have sound plans, and work from the command line."""
+
+import re
+
+import pytest
+
+from rotunda import cli
+from rotunda.catalog import all_jobs, run_job
+from rotunda.plans.funding.ledger import read_ledger
+from rotunda.plans.loads import archive, audits, live
+from rotunda.plans.people import biography, roster
+from rotunda.schemas import RAW_TABLES
+from rotunda.sources.tables import read_table, scan_table
+from tests.support import land, physical_plan, rows_of, settings
+
+# Reports that have fixed rows even without input.
+ROWS_WITHOUT_INPUT = {"live_disposition_counts": 1, "biography_coverage_report": 6, "warehouse_rebuild": 6}
+
+
+@pytest.fixture(scope="module")
+def empty_folders(spark, tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("empty")
+    for name in RAW_TABLES:
+        land(data_dir, name, [])
+    folders = str(data_dir), str(data_dir / "out")
+    run_job(spark, "funding_ledger", *folders)
+    return folders
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_job_runs_on_empty_tables(spark, empty_folders, name):
+    assert len(run_job(spark, name, *empty_folders).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_the_archive_is_standardized_without_a_shuffle(spark, tiny_dir):
+    assert "Exchange" not in physical_plan(archive.standardize_contributions(scan_table(spark, tiny_dir, "archive_rows")))
+
+
+def test_a_table_with_enough_files_is_not_spread(spark, tmp_path):
+    for _ in range(spark.sparkContext.defaultParallelism):
+        land(tmp_path, "archive_rows", [])
+    assert "Exchange" not in physical_plan(read_table(spark, str(tmp_path), "archive_rows"))
+
+
+def test_corrections_are_broadcast_only_while_they_are_small(spark, tiny_dir):
+    def routed():
+        return live.route_transactions(*(scan_table(spark, tiny_dir, name) for name in ("live_rows", "live_corrections")))
+
+    small = routed()
+    assert "BroadcastHashJoin" in physical_plan(small)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "Broadcast" not in physical_plan(routed())
+        assert rows_of(routed()) == rows_of(small)
+
+
+def test_the_ledger_stays_in_the_jvm_and_has_no_serial_step(spark, tiny_dir):
+    assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", physical_plan(read_ledger(spark, tiny_dir)))
+
+
+def test_a_filter_on_the_archive_does_not_parse_amounts_again(spark, tiny_dir):
+    plan = physical_plan(archive.read_contributions(spark, tiny_dir).where("contr_amount > 0").select("transaction_type"))
+    assert plan.count("regexp_extract(contr_amount") == 1
+    assert "contr_date" not in plan
+
+
+def test_an_audit_reads_only_its_column(spark, tiny_dir):
+    read = re.findall("ReadSchema: struct<(.*)>", physical_plan(audits.date_text_audit(spark, tiny_dir)))
+    assert read == ["transaction_date:string", "contr_date:string"]
+
+
+@pytest.mark.parametrize("query", [roster.roster_bios_and_headshots, biography.biography_coverage_report])
+def test_pages_cross_into_python_once(spark, tiny_dir, query):
+    assert physical_plan(query(spark, tiny_dir)).count("MapInArrow") == 1
+
+
+def test_the_command_line_lists_runs_and_shows(spark, tiny_dir, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["list"])
+    assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
+
+    cli.main(["run", "vote_roll_calls", "--data", tiny_dir, "--out", str(tmp_path), "--save"])
+    assert "party_split" in capsys.readouterr().out
+    cli.main(["show", "vote_roll_calls", "--out", str(tmp_path)])
+    assert "result: " in capsys.readouterr().out
+    cli.main(["show", "vote_roll_calls", "result", "--out", str(tmp_path)])
+    assert "party_split" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="No such table"):
+        cli.main(["show", "vote_roll_calls", "other", "--out", str(tmp_path)])
