@@ -43,6 +43,7 @@ def computed_once(rows: DataFrame, label: str) -> DataFrame:
 
     To move a filter, the optimizer copies a column's whole expression into it for each mention, and
     a parsed amount ends up being parsed a dozen times. Filters cannot pass a point where rows are
-    counted, while unused columns still are pruned. The count reaches query listeners under ``label``.
+    counted, while unused columns still are pruned. Generated code is split there too, which keeps it
+    small enough for the JVM to compile. The count reaches query listeners under ``label``.
     """
     return rows.observe(f"{label}-{uuid.uuid4().hex[:8]}", *named(row_count="count(*)"))

@@ -77,7 +77,7 @@ def archive_zip(zip_code: str) -> str:
     return zip5(_restore_leading_zero(f"substring_index({zip_code}, '.', 1)"))
 
 
-def first_name_within(location: str, gazetteer: Sequence[str] = STATE_NAMES) -> str:
+def first_entry_within(location: str, gazetteer: Sequence[str] = STATE_NAMES) -> str:
     """The first entry of ``gazetteer`` that the location contains, ignoring case.
 
     List order decides, so ``West Virginia`` gives ``Virginia``.

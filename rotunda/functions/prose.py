@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from rotunda.expressions import literal
 from rotunda.functions.dates import MONTH_NAMES
-from rotunda.functions.places import first_name_within
+from rotunda.functions.places import first_entry_within
 from rotunda.functions.text import capture, capture_or_null, matches, trim
 
 # Phrases that state a date of birth, and the years that are believed.
@@ -67,7 +67,7 @@ def birthplace(text: str) -> str:
     """
     is_date = matches("place", f"^(?:{'|'.join(MONTH_NAMES)})")
     places = f"filter({_trimmed_captures(text, BIRTHPLACE_PATTERNS)}, place -> length(place) > 3 AND NOT {is_date})"
-    resolved = f"coalesce({first_name_within('place')}, IF(length(place) < 60, place, NULL))"
+    resolved = f"coalesce({first_entry_within('place')}, IF(length(place) < 60, place, NULL))"
     return f"get(array_compact(transform({places}, place -> {resolved})), 0)"
 
 

@@ -1,14 +1,14 @@
-"""The two learners that the models share, and the publishing of a model with its test results."""
+"""The two learners that the models share, and the measuring of their accuracy."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rotunda.expressions import named
 from rotunda.operators.joins import lookup
+from rotunda.session import materialize
 
 
 def fit_probability(rows: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> str:
@@ -17,14 +17,14 @@ def fit_probability(rows: DataFrame, features: Sequence[str], label: str, penalt
     It learns from the rows whose boolean ``label`` is not null. With only one class, or none, the
     expression is the smoothed base rate. Six digits are kept, which hides the order of summation.
     """
-    training = rows.where(f"({label}) IS NOT NULL").select(
-        F.expr(f"double({label}) AS label"),
-        array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")).alias("features"),
-    )
-    count, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    values = f"array({', '.join(f'double({feature})' for feature in features)})"
+    examples = rows.select(named(label=f"double({label})", features=values)).where("label IS NOT NULL")
+    training = materialize(examples.groupBy("label", "features").count())
+    count, positives = training.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
     if positives in (0, count):
         return f"{(positives + 1) / (count + 2)}D"
-    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(training)
+    learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=50, tol=1e-4)
+    model = learner.fit(training.withColumn("features", array_to_vector("features")))
     terms = " + ".join(f"{weight}D * double({feature})" for weight, feature in zip(model.coefficients.tolist(), features))
     return f"round(1 / (1 + exp(-({model.intercept}D + {terms}))), 6)"
 
@@ -60,5 +60,5 @@ def classify_by_tokens(examples: DataFrame, cases: DataFrame, keys: Sequence[str
 
 def accuracy_on_test(predictions: DataFrame, by: Sequence[str], **is_right: str) -> DataFrame:
     """The number of test rows, and the share of them that meet each condition, per group of ``by``."""
-    shares: Mapping[str, str] = {name: f"avg(int({condition}))" for name, condition in is_right.items()}
+    shares = {name: f"avg(int({condition}))" for name, condition in is_right.items()}
     return predictions.where("data_split = 'test'").groupBy(*by).agg(*named(test_rows="count(*)", **shares))

@@ -136,15 +136,15 @@ def donor_records(sources: Eras) -> DataFrame:
 def learn_nicknames(records: DataFrame) -> DataFrame:
     """Each ``first_name`` that stands for another, with that ``formal_name``.
 
-    The head of a household is its best-attested first name. A spouse lives with heads of any name,
-    while a nickname keeps turning up beside the same one.
+    The head of a household is its best-attested first name. A real name heads households or lives
+    with heads of any name, while a nickname keeps turning up beside the same one.
     """
     members = records.where("length(first_name) > 1 AND address IS NOT NULL").groupBy(*_HOUSEHOLD, "first_name").agg(
         *named(rows="sum(named_rows)")
     )
     heads = members.groupBy(*_HOUSEHOLD).agg(*named(head="max(struct(rows, first_name)).first_name"))
-    together = lookup(members, heads, _HOUSEHOLD).where("first_name != head").groupBy("first_name", "head").count()
-    habits = together.groupBy("first_name").agg(*named(usual="max(struct(count, head))", households="sum(count)"))
+    together = lookup(members, heads, _HOUSEHOLD).groupBy("first_name", "head").count()
+    habits = together.groupBy("first_name").agg(*named(usual="max(IF(first_name = head, NULL, struct(count, head)))", households="sum(count)"))
     return habits.where(f"usual.count - 2 >= {NICKNAME_SHARE} * households").selectExpr("first_name", "usual.head AS formal_name")
 
 
@@ -154,7 +154,8 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     mistyped = f"transform({one_edit_keys('last_name')}, wildcard -> xxhash64(wildcard, first_name, city))"
     # A spelled-out name outranks an initial, which could stand for several people; then rows decide.
     standing = f"IF(length(first_name) = 1, 0, 1e9D) + named_rows + xxhash64({', '.join(SPELLING)}) / 1e20D"
-    blocked = records.selectExpr("node", f"{standing} AS standing", f"explode(concat(array({exact}), {mistyped})) AS block")
+    blocks = f"explode(concat(array({exact}), {mistyped})) AS block"
+    blocked = materialize(derive(records, standing=standing).selectExpr("node", "standing", blocks))
     leaders = blocked.groupBy("block").agg(*named(leader="max_by(node, standing)", size="count(block)")).where("size > 1")
     pairs = lookup(blocked, leaders, ["block"], "inner").where("node != leader").selectExpr(
         "least(node, leader) AS src", "greatest(node, leader) AS dst"
@@ -185,7 +186,7 @@ def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records with their donor's id, name and number of records; and precision and recall on test pairs."""
     numbered = materialize(derive(records, node="monotonically_increasing_id()"))
     formal = derive(lookup(numbered, learn_nicknames(numbered), ["first_name"]), formal_name="coalesce(formal_name, first_name)")
-    pairs = derive(score_pairs(formal), linked="match_probability >= 0.5")
+    pairs = derive(score_pairs(materialize(formal)), linked="match_probability >= 0.5")
     components = connected_components(pairs.where("linked").selectExpr("src", "dst"))
     grouped = materialize(derive(numbered.join(components, "node", "left"), component="coalesce(component, node)"))
     donors = grouped.groupBy("component").agg(*named(

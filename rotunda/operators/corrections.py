@@ -19,18 +19,18 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame, keys: Sequence[st
     """
     is_patch, is_exclusion = f"field_name IN ({literals(cells)})", f"field_name = '{EXCLUSION}'"
     per_row = corrections.where(f"{is_patch} OR {is_exclusion}").groupBy(*keys).agg(*named(
-        _changes="map_from_entries(collect_set(struct(field_name, new_value)))",
-        patched=f"bool_or({is_patch})",
-        excluded=f"bool_or({is_exclusion})",
+        changes="map_from_entries(collect_set(struct(field_name, struct(new_value))))", patched=f"bool_or({is_patch})"
     ))
-    return derive(
-        rows.join(per_row, list(keys), "left"),
-        **{cell: f"IF(map_contains_key(_changes, '{cell}'), _changes['{cell}'], {cell})" for cell in cells},
-        overflow="IF(patched, NULL, overflow)",
-        patched="coalesce(patched, false)",
-        excluded="coalesce(excluded, false)",
-        exclusion_reason=f"_changes['{EXCLUSION}']",
-    ).drop("_changes")
+    # Searching the map here leaves only a null check for each cell of the large table.
+    fixes = per_row.selectExpr(*keys, "patched", *(f"changes['{name}'] AS _{name}" for name in (*cells, EXCLUSION)))
+    return rows.join(fixes, list(keys), "left").selectExpr(
+        *(name for name in rows.columns if name not in (*cells, "overflow")),
+        *(f"IF(_{cell} IS NULL, {cell}, _{cell}.new_value) AS {cell}" for cell in cells),
+        "IF(patched, NULL, overflow) AS overflow",
+        "coalesce(patched, false) AS patched",
+        f"_{EXCLUSION} IS NOT NULL AS excluded",
+        f"_{EXCLUSION}.new_value AS exclusion_reason",
+    )
 
 
 def audit_corrections(rows: DataFrame, corrections: DataFrame, keys: Sequence[str], cells: Sequence[str]) -> DataFrame:

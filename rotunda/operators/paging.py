@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 from rotunda.expressions import named
 
+# Whether a page, joined to its pull's stop, belongs to the pull: a short stop page still does.
+IS_ACCEPTED = "page_number >= 1 AND page_number <= stop_page - IF(stop_state = 'short', 0, 1)"
+
 
 def page_state(record_count: str, page_limit: str) -> str:
     """``unreadable`` for a null count, else ``empty``, ``short`` or ``full``."""

@@ -4,6 +4,7 @@
 money). Each aligned era also keeps the columns that tell its repeated rows apart.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from rotunda.operators.shaping import stack
 from rotunda.plans.loads import archive, legacy, live
 from rotunda.plans.loads.live_updates import STATEMENT_ORDER, TRANSACTION
 from rotunda.schemas import SHEET_ROW
+from rotunda.session import concurrently
 
 ALIGNED_COLUMNS = (
     "era", "source_ref", "txn_date", "kind", "amount", "recipient", "donor", "donor_type", "donor_state", "donor_zip",
@@ -100,6 +102,11 @@ def align_live(transactions: DataFrame) -> DataFrame:
     )
 
 
+def read_archive_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aligned archive of ``data_dir``."""
+    return align_archive(archive.read_contributions(spark, data_dir))
+
+
 def read_legacy_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned legacy donations of ``data_dir``."""
     return align_legacy(legacy.read_donations(spark, data_dir, ALIGNED_LEGACY_FIELDS))
@@ -111,12 +118,9 @@ def read_live_era(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_eras(spark: SparkSession, data_dir: str) -> Eras:
-    """All three eras of ``data_dir``, aligned."""
-    return Eras(
-        align_archive(archive.read_contributions(spark, data_dir)),
-        read_legacy_era(spark, data_dir),
-        read_live_era(spark, data_dir),
-    )
+    """All three eras of ``data_dir``, aligned. Their files are listed and their plans built side by side."""
+    readers = (read_archive_era, read_legacy_era, read_live_era)
+    return Eras(*concurrently(spark, [partial(read, spark, data_dir) for read in readers]))
 
 
 @job

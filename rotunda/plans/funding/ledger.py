@@ -107,22 +107,27 @@ def reconcile_overlap(legacy: DataFrame, live: DataFrame) -> DataFrame:
 def cover_months(ledger: DataFrame) -> DataFrame:
     """Rows per era and net money for every month from the ledger's first to its last.
 
-    The windows see one row per calendar month, whatever the size of the ledger.
+    Each month hands its net amount to the twelve trailing sums that it is part of.
     """
     counts = {f"{era}_rows": f"count_if(era = '{era}')" for era in Eras._fields}
-    monthly = derive(ledger, filled_month="trunc(txn_date, 'month')").groupBy("filled_month").agg(*named(
+    monthly = materialize(ledger.groupBy(*named(month_start="trunc(txn_date, 'month')")).agg(*named(
         **counts, net=money_sum("amount", IS_DONATION)
+    )))
+    calendar = monthly.agg(*named(months="sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)"))
+    year_ahead = "sequence(month_start, add_months(month_start, 11), INTERVAL 1 MONTH)"
+    parts = stack([
+        monthly,
+        monthly.selectExpr(f"explode({year_ahead}) AS month_start", "net AS trailing_part"),
+        calendar.selectExpr("explode(months) AS month_start", "true AS in_calendar"),
+    ])
+    months = parts.groupBy("month_start").agg(*named(
+        **{name: f"coalesce(sum({name}), 0)" for name in counts},
+        net_amount=money_sum("net"),
+        trailing_amount=money_sum("trailing_part"),
+        is_gap="count(net) = 0",
+        in_calendar="bool_or(in_calendar)",
     ))
-    spans = derive(monthly, last_day="coalesce(lead(filled_month) OVER (ORDER BY filled_month) - 1, filled_month)")
-    months = derive(spans, month_start="explode(sequence(filled_month, last_day, INTERVAL 1 MONTH))")
-    net = "IF(month_start = filled_month, net, 0)"
-    return months.selectExpr(
-        "month_start",
-        *(f"IF(month_start = filled_month, {name}, 0) AS {name}" for name in counts),
-        f"{net} AS net_amount",
-        f"CAST(sum({net}) OVER (ORDER BY month_start ROWS 11 PRECEDING) AS decimal(28,2)) AS trailing_amount",
-        "month_start != filled_month AS is_gap",
-    )
+    return months.where("in_calendar").drop("in_calendar")
 
 
 @job

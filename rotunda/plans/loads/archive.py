@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import computed_once, derive
+from rotunda.expressions import computed_once, derive, named
 from rotunda.functions import contributions
 from rotunda.functions.dates import parse_date
-from rotunda.functions.numbers import parse_integer, parse_money, parse_truncated
-from rotunda.functions.places import archive_city, archive_state, archive_zip
+from rotunda.functions.numbers import money_sum, parse_integer, parse_money, parse_truncated
+from rotunda.functions.places import archive_city, archive_state, archive_zip, is_postal_code
 from rotunda.functions.text import clean_cell
 from rotunda.schemas import ARCHIVE_CELLS, SHEET_ROW
 from rotunda.sources.store import job_store
@@ -56,6 +56,28 @@ def standardize_contributions(rows: DataFrame) -> DataFrame:
     ).selectExpr(*lineage, *STANDARD_COLUMNS)
 
 
+def assess_report_years(standardized: DataFrame) -> DataFrame:
+    """Per report year, how many rows there are and how many of them have each kind of flaw.
+
+    ``repeated_rows`` equal an earlier row in every column. The load keeps them, as nothing tells a
+    double entry from two like gifts.
+    """
+    distinct = standardized.groupBy(*STANDARD_COLUMNS).agg(*named(copies="count(*)", amount="sum(contr_amount)"))
+    flaws = {
+        "undated_rows": "contr_date IS NULL",
+        "misdated_rows": "contr_date_discrepancy IS NOT NULL",
+        "rows_without_amount": "contr_amount IS NULL",
+        "rows_without_state": f"NOT {is_postal_code('contributor_state')}",
+        "rows_without_zip": "contributor_zipcode IS NULL",
+    }
+    return distinct.groupBy("report_year").agg(*named(
+        total_rows="sum(copies)",
+        net_amount=money_sum("amount"),
+        repeated_rows="sum(copies - 1)",
+        **{name: f"sum(IF({flaw}, copies, 0))" for name, flaw in flaws.items()},
+    ))
+
+
 def read_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized archive of ``data_dir``."""
     return standardize_contributions(read_table(spark, data_dir, "archive_rows"))
@@ -75,3 +97,9 @@ def archive_contributions_load(spark: SparkSession, data_dir: str, out_dir: str
 def archive_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode party and election, and tell gifts, loans, returns and self-funding apart."""
     return read_contributions(spark, data_dir).selectExpr(*SHEET_ROW, *CLASSIFICATION)
+
+
+@job
+def archive_year_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each report year's misdated, incomplete and repeated rows, to show how far it can be trusted."""
+    return assess_report_years(read_contributions(spark, data_dir))

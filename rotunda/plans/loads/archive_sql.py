@@ -1,6 +1,8 @@
 """What the archive jobs return, in DuckDB SQL over the raw tables."""
 
-from rotunda.functions.rules_sql import archive_state, archive_zip, cleaned, date, decimal, integer, money
+from rotunda.functions.rules_sql import (
+    archive_state, archive_zip, cleaned, date, decimal, integer, is_postal, money, total,
+)
 from rotunda.schemas import ARCHIVE_CELLS
 
 STANDARD_CONTRIBUTIONS = f"""
@@ -41,3 +43,12 @@ CLASSIFIED_CONTRIBUTIONS = f"""
 SELECT source_sheet, source_row_number, party, election, election_year, contributor_type, transaction_type,
        transaction_sub_type
 FROM ({STANDARD_CONTRIBUTIONS})"""
+
+YEAR_QUALITY = f"""
+SELECT report_year, count(*) AS total_rows, {total("contr_amount")} AS net_amount,
+       count(*) - count(DISTINCT contents) AS repeated_rows, count(*) - count(contr_date) AS undated_rows,
+       count(contr_date_discrepancy) AS misdated_rows, count(*) - count(contr_amount) AS rows_without_amount,
+       count(*) FILTER (NOT {is_postal("contributor_state")}) AS rows_without_state,
+       count(*) - count(contributor_zipcode) AS rows_without_zip
+FROM (SELECT * EXCLUDE (source_sheet, source_row_number) FROM ({STANDARD_CONTRIBUTIONS})) contents
+GROUP BY report_year"""

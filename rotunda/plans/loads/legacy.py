@@ -8,17 +8,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotunda.catalog import job
 from rotunda.expressions import computed_once, derive, literal, named
 from rotunda.functions.dates import parse_timestamp
-from rotunda.functions.numbers import parse_integer, parse_money
+from rotunda.functions.numbers import money_sum, parse_integer, parse_money
 from rotunda.functions.text import placeholder_to_null
 from rotunda.operators.joins import lookup
 from rotunda.operators.ordering import paginate, running
-from rotunda.operators.paging import page_state, stop_pages
+from rotunda.operators.paging import IS_ACCEPTED, page_state, stop_pages
+from rotunda.operators.routing import route_rows
 from rotunda.schemas import LEGACY_FIELDS, PULL_PAGE
 from rotunda.session import materialize
 from rotunda.sources import json_pages
@@ -28,8 +29,6 @@ from rotunda.sources.tables import read_table, table_path
 
 RECORD = (*PULL_PAGE, "record_number")
 TIMESTAMP_FIELDS = ("date", "report_submit_date", "report_due_date", "report2_submit_date", "report2_due_date")
-HAS_RECORDS = "page_state IN ('short', 'full')"
-UP_TO_STOP = "page_number >= 1 AND page_number <= stop_page"
 
 EXPORT_PAGE_SIZE = 1000
 
@@ -48,12 +47,15 @@ class Scope:
 
     FIELDS = ("activity_type", "amount", "elec_year", "date")
 
-    def condition(self) -> str:
-        """The scope as a condition on typed records; a null in any of its fields fails it."""
-        return f"""activity_type = {literal(self.activity_type)}
-            AND amount BETWEEN {self.amounts[0]} AND {self.amounts[1]}
-            AND {parse_integer("elec_year")} BETWEEN {self.election_years[0]} AND {self.election_years[1]}
-            AND date >= TIMESTAMP_NTZ {literal(self.dates[0])} AND date < TIMESTAMP_NTZ {literal(self.dates[1])}"""
+    def checks(self) -> dict[str, str]:
+        """The condition on a typed record for each of :attr:`FIELDS`; a null value fails it."""
+        since, until = (f"TIMESTAMP_NTZ {literal(moment)}" for moment in self.dates)
+        return {
+            "activity_type": f"activity_type = {literal(self.activity_type)}",
+            "amount": f"amount BETWEEN {self.amounts[0]} AND {self.amounts[1]}",
+            "elec_year": f"{parse_integer('elec_year')} BETWEEN {self.election_years[0]} AND {self.election_years[1]}",
+            "date": f"date >= {since} AND date < {until}",
+        }
 
 
 def measure_pages(responses: DataFrame) -> DataFrame:
@@ -64,38 +66,47 @@ def measure_pages(responses: DataFrame) -> DataFrame:
 
 def judge_pages(pages: DataFrame) -> DataFrame:
     """Add ``accepted`` to measured pages, which are read twice."""
-    return derive(lookup(pages, stop_pages(pages), ["pull_id"]), accepted=f"{HAS_RECORDS} AND {UP_TO_STOP}")
+    return derive(lookup(pages, stop_pages(pages), ["pull_id"]), accepted=IS_ACCEPTED)
 
 
-def page_records(pages: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, scope: Scope = Scope()) -> DataFrame:
-    """The typed records in scope on the given pages. Only ``fields`` are taken from the JSON."""
-    needed = list(dict.fromkeys([*fields, *scope.FIELDS]))
+def accepted_pages(responses: DataFrame) -> DataFrame:
+    """The responses that belong to their pull, each page once.
+
+    Pages are chosen on their keys alone. Bodies are shuffled only once, and by page rather than by
+    pull, so one very long pull is spread like any other.
+    """
+    stops = stop_pages(measure_pages(responses))
+    wanted = lookup(responses.selectExpr(*PULL_PAGE), stops, ["pull_id"], "inner").where(IS_ACCEPTED)
+    return responses.dropDuplicates(list(PULL_PAGE)).join(wanted.selectExpr(*PULL_PAGE).distinct(), list(PULL_PAGE))
+
+
+def typed_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Every record on the given pages, numbered within its page. Only ``fields`` are taken from the JSON."""
     parsers = {"amount": parse_money, **dict.fromkeys(TIMESTAMP_FIELDS, parse_timestamp)}
-    records = pages.selectExpr(*PULL_PAGE, f"posexplode({json_pages.records_as_structs('body', needed)}) AS (place, record)")
-    typed = records.selectExpr(
+    records = f"posexplode({json_pages.records_as_structs('body', fields)}) AS (place, record)"
+    return pages.selectExpr(*PULL_PAGE, records).selectExpr(
         *PULL_PAGE,
         "place + 1 AS record_number",
-        *(f"{parsers.get(name, placeholder_to_null)(f'record.{name}')} AS {name}" for name in needed),
+        *(f"{parsers.get(name, placeholder_to_null)(f'record.{name}')} AS {name}" for name in fields),
     )
-    judged = computed_once(derive(typed, in_scope=scope.condition()), "legacy_records")
-    return judged.where("in_scope").selectExpr(*RECORD, *fields)
 
 
-def flatten_donations(responses: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, scope: Scope = Scope()) -> DataFrame:
-    """The records in scope on all accepted pages, each page once.
+def page_records(pages: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, scope: Scope = Scope()) -> DataFrame:
+    """The typed records in scope on the given pages."""
+    typed = typed_records(pages, list(dict.fromkeys([*fields, *scope.FIELDS])))
+    judged = computed_once(derive(typed, in_scope=" AND ".join(scope.checks().values())), "legacy_records")
+    return judged.where("in_scope").selectExpr(*RECORD, *fields)
 
-    Pages are chosen on their keys alone. Bodies are shuffled only once, and by page rather than by
-    pull, so one very long pull is spread like any other.
-    """
-    stops = stop_pages(measure_pages(responses))
-    wanted = lookup(responses.selectExpr(*PULL_PAGE), stops, ["pull_id"], "inner").where(UP_TO_STOP)
-    pages = responses.join(wanted, list(PULL_PAGE), "semi").dropDuplicates(list(PULL_PAGE))
-    return page_records(pages, fields, scope)
+
+def audit_scope(pages: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """Records and their amount by the ``failed_fields`` that put them out of scope; null for those in it."""
+    judged = route_rows(typed_records(pages, scope.FIELDS), scope.checks())
+    return judged.groupBy(*named(failed_fields="reason")).agg(*named(records="count(*)", total_amount=money_sum("amount")))
 
 
 def read_donations(spark: SparkSession, data_dir: str, fields: Sequence[str] = LEGACY_FIELDS) -> DataFrame:
     """The legacy donations of ``data_dir``, with the given fields."""
-    return flatten_donations(read_table(spark, data_dir, "legacy_responses"), fields)
+    return page_records(accepted_pages(read_table(spark, data_dir, "legacy_responses")), fields)
 
 
 def load_donations(store: Store, responses: DataFrame, slices: int = 1) -> None:
@@ -113,11 +124,11 @@ def load_donations(store: Store, responses: DataFrame, slices: int = 1) -> None:
     source = [slices, *pages.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()]
     done = store.facts["slices_done"] if store.facts.get("unfinished_source") == source else 0
     for number in range(done, slices):
-        own_pages = accepted.where(f"slice = {number}")
-        bodies = sliced.where(f"slice = {number}").join(own_pages, list(PULL_PAGE), "semi")
+        own_pages = accepted.where(f"slice = {number}").selectExpr(*PULL_PAGE)
+        bodies = sliced.where(f"slice = {number}").dropDuplicates(list(PULL_PAGE)).join(own_pages, list(PULL_PAGE))
         with store.commit() as draft:
             write = draft.append if number else draft.replace
-            write("donations" + UNFINISHED, page_records(bodies.dropDuplicates(list(PULL_PAGE))))
+            write("donations" + UNFINISHED, page_records(bodies))
             draft.facts.update(unfinished_source=source, slices_done=number + 1)
     with store.commit() as draft:
         draft.finish("donations")
@@ -125,7 +136,7 @@ def load_donations(store: Store, responses: DataFrame, slices: int = 1) -> None:
         draft.facts = {"loaded_rows": draft.read("donations").count()}
 
 
-def newest_first() -> list:
+def newest_first() -> list[Column | str]:
     """The order in which donations are paged: by date downwards, with ties settled for good."""
     return [F.desc("date"), F.asc_nulls_last("id"), *RECORD]
 
@@ -155,11 +166,18 @@ def legacy_page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def legacy_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the records on accepted pages that the load leaves out, by the fields that rule them out."""
+    return audit_scope(accepted_pages(read_table(spark, data_dir, "legacy_responses")))
+
+
 @job
 def legacy_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover every field that the records carry and how often it is filled."""
     pages = read_table(spark, data_dir, "legacy_responses").dropDuplicates(list(PULL_PAGE))
-    records = pages.selectExpr(f"explode({json_pages.records_as_maps('body')}) AS record").where("record IS NOT NULL")
+    readable = f"IF({json_pages.record_count('body')} > 0, {json_pages.records_as_maps('body')}, NULL)"
+    records = pages.selectExpr(f"explode({readable}) AS record").where("record IS NOT NULL")
     # Each record also gives one entry without a name, which counts the records in the same pass.
     entries = records.selectExpr("inline(array_append(map_entries(record), NULL)) AS (field_name, value)")
     fields = materialize(entries.groupBy("field_name").agg(*named(

@@ -1,6 +1,6 @@
 """What the legacy donation jobs return, in DuckDB SQL over the raw tables."""
 
-from rotunda.functions.rules_sql import integer, money
+from rotunda.functions.rules_sql import integer, money, total
 from rotunda.schemas import LEGACY_FIELDS
 
 JUDGED_PAGES = """
@@ -38,13 +38,20 @@ def _typed(field: str) -> str:
     return money(text) if field == "amount" else text
 
 
-DONATIONS = f"""
-SELECT * EXCLUDE (activity_type)
+_SCOPED = f"""
+SELECT *, nullif(concat_ws('; ',
+    CASE WHEN activity_type = 'donate' THEN NULL ELSE 'activity_type' END,
+    CASE WHEN amount BETWEEN 1 AND 1000000 THEN NULL ELSE 'amount' END,
+    CASE WHEN {integer("elec_year")} BETWEEN 2019 AND 2026 THEN NULL ELSE 'elec_year' END,
+    CASE WHEN date >= '2020-01-01 07:00:00' AND date < '2027-01-01 07:00:00' THEN NULL ELSE 'date' END
+), '') AS failed_fields
 FROM (SELECT pull_id, page_number, record_number,
              {", ".join(f"{_typed(field)} AS {field}" for field in (*LEGACY_FIELDS, "activity_type"))}
-      FROM ({_RECORDS}) WHERE accepted)
-WHERE activity_type = 'donate' AND amount BETWEEN 1 AND 1000000 AND {integer("elec_year")} BETWEEN 2019 AND 2026
-  AND date >= TIMESTAMP '2020-01-01 07:00:00' AND date < TIMESTAMP '2027-01-01 07:00:00'"""
+      FROM ({_RECORDS}) WHERE accepted)"""
+
+DONATIONS = f"SELECT * EXCLUDE (activity_type, failed_fields) FROM ({_SCOPED}) WHERE failed_fields IS NULL"
+
+SCOPE_FAILURES = f"SELECT failed_fields, count(*) AS records, {total('amount')} AS total_amount FROM ({_SCOPED}) GROUP BY 1"
 
 FIELD_PROFILE = f"""
 WITH records AS (SELECT record FROM ({_RECORDS}) WHERE json_type(record) = 'OBJECT'),

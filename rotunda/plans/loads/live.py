@@ -59,8 +59,8 @@ def route_transactions(rows: DataFrame, corrections: DataFrame | None = None) ->
         patched = derive(repaired, excluded="false", exclusion_reason="string(NULL)")
     else:
         patched = apply_corrections(repaired, corrections, SHEET_ROW, LIVE_CELLS)
-    dated = derive(patched, parsed_date=parse_date("transaction_date"))
-    return computed_once(route_rows(dated, CHECKS, "excluded", "exclusion_reason"), "live_rows")
+    dated = derive(computed_once(patched, "patched_rows"), parsed_date=parse_date("transaction_date"))
+    return computed_once(route_rows(dated, CHECKS, "excluded", "exclusion_reason"), "routed_rows")
 
 
 def standardize_transactions(rows: DataFrame) -> DataFrame:

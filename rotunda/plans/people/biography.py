@@ -138,12 +138,13 @@ def _read_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("legislators", "search_hits", "fetched_pages")]
 
 
-def _read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The biography matches of the legislators of ``data_dir``."""
     return match_biographies(*_read_inputs(spark, data_dir))
 
 
 def _read_verified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_matches(spark, data_dir).where("outcome = 'verified'")
+    return read_matches(spark, data_dir).where("outcome = 'verified'")
 
 
 @job
@@ -167,14 +168,14 @@ def roster_search_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def biography_page_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each legislator's encyclopedia hit and check that its page is about them."""
-    return _read_matches(spark, data_dir).selectExpr("id", "wikipedia_url", "snippet", "outcome", "detail")
+    return read_matches(spark, data_dir).selectExpr("id", "wikipedia_url", "snippet", "outcome", "detail")
 
 
 @job
 def biography_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each legislator's birth year from the search snippet, or else from the verified page."""
     found_in = "CASE WHEN snippet_birth_year IS NOT NULL THEN 'snippet' WHEN birth_year IS NOT NULL THEN 'page' END"
-    return _read_matches(spark, data_dir).selectExpr("id", "birth_year", f"{found_in} AS found_in")
+    return read_matches(spark, data_dir).selectExpr("id", "birth_year", f"{found_in} AS found_in")
 
 
 @job
@@ -199,7 +200,7 @@ def biography_websites(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def biography_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for what share of legislators the encyclopedia has a page, and each field."""
-    return measure_coverage(enrichment_report(_read_matches(spark, data_dir)))
+    return measure_coverage(enrichment_report(read_matches(spark, data_dir)))
 
 
 @job

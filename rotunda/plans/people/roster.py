@@ -17,6 +17,7 @@ from rotunda.functions.text import capture_or_null
 from rotunda.operators.constraints import row_violations
 from rotunda.operators.dedup import keep_first, keep_last, summarize_with_last
 from rotunda.operators.joins import lookup
+from rotunda.operators.ordering import number_rows
 from rotunda.operators.upsert import upsert_with_ids
 from rotunda.schemas import LEGISLATORS
 from rotunda.session import materialize
@@ -133,11 +134,11 @@ def load_roster(store: Store, pages: DataFrame, initial: DataFrame, site: Site =
 def seat_history(pages: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per name and unbroken run of accepted crawls in which it held the same seat.
 
-    The windows here are as long as the list of crawls, which grows with time and not with volume.
+    A name's window holds one row per crawl, however often the name is listed.
     """
-    crawls = _without_rejected_crawls(pages.selectExpr("crawled_at").distinct(), cards).selectExpr(
-        "crawled_at", "lead(crawled_at) OVER (ORDER BY crawled_at) AS next_crawl"
-    )
+    times = _without_rejected_crawls(pages.selectExpr("crawled_at").distinct(), cards)
+    numbered = number_rows(times, ["crawled_at"], "crawl")
+    crawls = numbered.join(numbered.selectExpr("crawl - 1 AS crawl", "crawled_at AS next_crawl"), "crawl", "left")
     sightings = lookup(keep_last(cards, ["full_name", "crawled_at"], CARD_ORDER), crawls, ["crawled_at"], "inner")
     in_time = "OVER (PARTITION BY full_name ORDER BY crawled_at)"
     starts = derive(sightings, start_reason=f"""CASE

@@ -39,10 +39,10 @@ def _records(body: str, element: str) -> str:
 
 
 def records_as_structs(body: str, fields: Iterable[str]) -> str:
-    """The page's records with the named fields as text; items that are no objects are null."""
+    """A readable page's records with the named fields as text; items that are no objects are null."""
     return _records(body, f"struct<{', '.join(f'`{name}`:string' for name in fields)}>")
 
 
 def records_as_maps(body: str) -> str:
-    """The page's records with whatever fields they have; items that are no objects are null."""
+    """A readable page's records with whatever fields they have; items that are no objects are null."""
     return _records(body, "map<string,string>")

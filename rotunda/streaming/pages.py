@@ -9,35 +9,40 @@ from rotunda.operators.joins import lookup
 from rotunda.operators.shaping import stack
 from rotunda.plans.loads.legacy import judge_pages, measure_pages, page_records
 from rotunda.schemas import PULL_PAGE
-from rotunda.session import materialize
+from rotunda.session import concurrently, materialize
 from rotunda.sources.store import Draft, job_store
 from rotunda.sources.tables import stream_table
 from rotunda.streaming.runner import run_batches
 
 
 def load_pages(draft: Draft, responses: DataFrame) -> None:
-    """Take in a batch of responses, and append the records of every page that it makes acceptable.
+    """Take in a batch of responses, and append to ``donations`` every page that it makes acceptable.
 
-    ``pages`` keeps each landed page once, with its body, so a page that comes early is held there
-    until the gap before it closes. ``pulls`` tells how far each pull is loaded. Only the pulls that
-    the batch touches are looked at again.
+    ``pages`` lists each landed page once, ``held`` keeps the bodies of those that wait for a gap
+    before them to close, and ``pulls`` tells how far each pull is loaded. Only the pulls that the
+    batch touches are judged again.
     """
+    started = "pulls" in draft
     landed = responses.dropDuplicates(list(PULL_PAGE))
-    if "pages" in draft:
+    if started:
         landed = landed.join(draft.read("pages"), list(PULL_PAGE), "anti")
-    touched = draft.append("pages", measure_pages(landed)).selectExpr("pull_id").distinct()
-    pages = lookup(draft.read("pages"), touched, ["pull_id"], "semi")
-    judged = materialize(judge_pages(pages.selectExpr(*PULL_PAGE, "page_state")))
-
-    released, progress = judged.where("accepted"), []
-    if "pulls" in draft:
-        before = lookup(draft.read("pulls"), touched, ["pull_id"], "semi")
-        released = lookup(released, before.selectExpr("pull_id", "pages_accepted"), ["pull_id"])
-        released = released.where("page_number > coalesce(pages_accepted, 0)")
-        progress.append(before.selectExpr("pull_id", "records_loaded AS records", "loaded_amount AS amount"))
-    records = draft.append("donations", page_records(draft.read("pages").join(released, list(PULL_PAGE), "semi")))
-    progress.append(records.selectExpr("pull_id", "1L AS records", "amount"))
-    draft.upsert("pulls", _pull_progress(judged, stack(progress)), ["pull_id"])
+    new = materialize(measure_pages(landed).selectExpr(*PULL_PAGE, "page_state", "body"))
+    touched = new.selectExpr("pull_id").distinct()
+
+    def earlier(table: str, *columns: str) -> list[DataFrame]:
+        return [lookup(draft.read(table), touched, ["pull_id"], "semi").selectExpr(*columns)] if started else []
+
+    judged = materialize(judge_pages(stack([new.drop("body"), *earlier("pages", "*")])))
+    unloaded = stack([new.drop("page_state"), *earlier("held", "*")]).join(judged, list(PULL_PAGE))
+    waiting = derive(unloaded, body="IF(stop_state IS NULL AND page_number > stop_page, body, NULL)")
+    loaded_before = earlier("pulls", "pull_id", "records_loaded AS records", "loaded_amount AS amount")
+    records, *_ = concurrently(draft.spark, [
+        lambda: draft.append("donations", page_records(unloaded.where("accepted"))),
+        lambda: draft.append("pages", new.drop("body")),
+        lambda: draft.upsert("held", waiting.selectExpr(*PULL_PAGE, "body"), PULL_PAGE, keep="body IS NOT NULL"),
+    ])
+    loaded = stack([records.selectExpr("pull_id", "1L AS records", "amount"), *loaded_before])
+    draft.upsert("pulls", _pull_progress(judged, loaded), ["pull_id"])
 
 
 def _pull_progress(judged: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class TransactionSummary:
         arrived = latest_statements(statements)
         if "journal" in draft:
             entered = draft.append("journal", journal_entries(draft.read("journal"), materialize(arrived)))
-            affected = lookup(draft.read("journal"), entered, list(self.groups), "semi")
+            affected = lookup(draft.read("journal"), entered.select(*self.groups).distinct(), list(self.groups), "semi")
         else:
             affected = draft.append("journal", derive(arrived, sign="1"))
         draft.upsert(self.table, self.summarize(affected), list(self.groups), self.keep)

@@ -13,6 +13,7 @@ from rotunda.functions.dates import MONTH_NAMES
 from rotunda.functions.places import STATE_NAMES
 from rotunda.plans.people import biography
 from rotunda.plans.people.biography_sql import SEARCH_WORKLIST
+from rotunda.plans.people.crosscheck import crosscheck
 from rotunda.sources.store import job_store
 from rotunda.streaming.people import stream_biography_matches
 from tests.support import assert_same_rows, deliver, land, legislator, raw_table, rows_of, run_sql, sample_rows
@@ -195,3 +196,15 @@ def test_sample_hits_and_pages_streamed_in_any_order(spark, sample_dir, surnames
         for hit in top_hits if hit["legislator_id"] in surnames
         for attempt in attempts if attempt["url"] == hit["href"]
     ])
+
+
+def test_research_is_checked_against_verified_pages_only(spark):
+    fields = "birth_year int, birthplace string, wikipedia_url string"
+    research = spark.createDataFrame([(1, 1950, "Ely, nevada", None), (2, 1950, None, None)], f"legislator_id long, {fields}")
+    matches = spark.createDataFrame(
+        [(1, "Al Lee", "verified", 1951, "Nevada", WIKI), (2, "Bo Kim", "wrong_person", 1950, None, WIKI)],
+        f"id long, full_name string, outcome string, {fields}",
+    )
+    assert [verdict for *_, verdict in rows_of(crosscheck(research, matches))] == [
+        "conflict", "agree", "fillable", "unconfirmed", "unknown", "unknown",
+    ]

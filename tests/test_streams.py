@@ -78,5 +78,7 @@ def test_pages_are_held_back_until_the_gap_before_them_closes(spark, crowded_dir
             with stopping_before_commit("stream_legacy_pages"):
                 pages.stream_legacy_pages(*arguments)
         assert_same_rows(pages.stream_legacy_pages(*arguments).collect(), run_sql(tmp_path, pages_sql.PULL_PROGRESS)[1])
-        stored = job_store(spark, arguments[2], "stream_legacy_pages").read("donations")
-        assert_same_rows(stored.collect(), run_sql(tmp_path, legacy_sql.DONATIONS)[1])
+        store = job_store(spark, arguments[2], "stream_legacy_pages")
+        assert_same_rows(store.read("donations").collect(), run_sql(tmp_path, legacy_sql.DONATIONS)[1])
+        held = store.read("held").join(store.read("pulls"), "pull_id")
+        assert set(rows_of(held, "pull_status", "page_number > stop_page")) == {("waiting", True)}
