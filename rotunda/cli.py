@@ -1,4 +1,4 @@
-"""Command line: list the jobs, run some, or look at a published table."""
+"""Command line: list the jobs, run some, rebuild the warehouse, or look at a published table."""
 
 import argparse
 import inspect
@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from rotunda.catalog import all_jobs, run_job
+from rotunda.plans.rebuild import LOADS, warehouse_rebuild
 from rotunda.session import build_session
 from rotunda.sources.store import job_store
 
@@ -17,17 +18,23 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run jobs one after the other")
     run.add_argument("jobs", nargs="+", choices=list(all_jobs()), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the raw tables")
     run.add_argument("--out", help="warehouse folder; without it, tables go to a scratch folder")
     run.add_argument("--save", action="store_true", help="also publish each job's result as its table 'result'")
     run.set_defaults(command=_run_jobs)
 
+    rebuild = commands.add_parser("rebuild", help="run all six loads, or one, into the warehouse")
+    rebuild.add_argument("load", nargs="?", choices=list(LOADS))
+    rebuild.set_defaults(command=_rebuild)
+
     show = commands.add_parser("show", help="print a job's tables and facts, or one of its tables")
     show.add_argument("job")
     show.add_argument("table", nargs="?")
-    show.add_argument("--out", required=True, help="warehouse folder")
     show.set_defaults(command=_show)
 
+    for command in (run, rebuild):
+        command.add_argument("--data", required=True, help="folder of the raw tables")
+    for command in (rebuild, show):
+        command.add_argument("--out", required=True, help="warehouse folder")
     for command in (run, show):
         command.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
     return parser
@@ -47,6 +54,10 @@ def _run_jobs(options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=40)
 
 
+def _rebuild(options: argparse.Namespace) -> None:
+    warehouse_rebuild(build_session(), options.data, options.out, options.load).show(truncate=False)
+
+
 def _show(options: argparse.Namespace) -> None:
     store = job_store(build_session(), options.out, options.job)
     if options.table in store:

@@ -72,7 +72,9 @@ def _padded(text: str) -> str:
 
 def live_zip(cell: str) -> str:
     """A cleaned ZIP code under the live rule."""
-    return _padded(rf"""coalesce(nullif(regexp_extract({cell}, '^="?(\d{{4,10}}(-\d{{4}})?)', 1), ''), nullif({cell}, ''))""")
+    return _padded(
+        rf"""coalesce(nullif(regexp_extract({cell}, '^="?(\d{{4,10}}(-\d{{4}})?)', 1), ''), nullif({cell}, ''))"""
+    )
 
 
 def archive_zip(cell: str) -> str:

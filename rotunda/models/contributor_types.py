@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotunda.catalog import job
-from rotunda.expressions import derive, named
+from rotunda.expressions import named
 from rotunda.functions.names import name_key
-from rotunda.models.learners import accuracy_on_test, classify_by_tokens
+from rotunda.models.learners import accuracy_on_test, classify_by_tokens, data_split
 from rotunda.operators.joins import lookup
+from rotunda.plans.funding.eras import LIVE_PERSON
 from rotunda.plans.loads.live_updates import read_current_transactions
 from rotunda.schemas import SHEET_ROW
 from rotunda.session import materialize
 from rotunda.sources.store import job_store
 
-_PERSON = name_key("concat_ws(' ', contributor_first_name, contributor_last_name)")
-
 # What is known about a donor. Rows that agree in all of it are learned from and classified as one.
 _PROFILE = {
     "form": f"""CASE
         WHEN contributor_last_name IS NULL THEN 'organization'
-        WHEN {_PERSON} = {name_key("filing_entity_name")} THEN 'the filer'
+        WHEN {name_key(LIVE_PERSON)} = {name_key("filing_entity_name")} THEN 'the filer'
         WHEN contains(upper(filing_entity_name), upper(contributor_last_name)) THEN 'namesake of the filer'
         ELSE 'person' END""",
     "company": "upper(contributor_company_name)",
@@ -36,18 +35,15 @@ def predict_contributor_types(transactions: DataFrame) -> DataFrame:
 
     A fifth of the labelled transactions, chosen by id, is held out as ``test`` and never learned from.
     """
-    rows = materialize(transactions.where("coalesce(contributor_last_name, contributor_company_name) IS NOT NULL").select(
-        *SHEET_ROW,
-        "contributor_type",
-        *named(
-            data_split="CASE WHEN contributor_type IS NULL THEN 'unlabeled' WHEN transaction_id % 5 = 0 THEN 'test' ELSE 'train' END",
-            **_PROFILE,
-        ),
-    ))
+    with_donor = transactions.where("coalesce(contributor_last_name, contributor_company_name) IS NOT NULL")
+    split = data_split("contributor_type", "transaction_id % 5 = 0")
+    rows = materialize(with_donor.select(*SHEET_ROW, "contributor_type", *named(data_split=split, **_PROFILE)))
     grouped = rows.groupBy(*_PROFILE, *named(label="IF(data_split = 'train', contributor_type, NULL)"))
     profiles = materialize(grouped.agg(*named(weight="count(*)", tokens=_TOKENS)))
     examples = profiles.where("label IS NOT NULL")
-    commonest = examples.groupBy("label").agg(*named(weight="sum(weight)")).selectExpr("max(struct(weight, label)).label")
+    commonest = examples.groupBy("label").agg(*named(weight="sum(weight)")).selectExpr(
+        "max(struct(weight, label)).label"
+    )
     guesses = classify_by_tokens(examples, profiles.selectExpr(*_PROFILE, "tokens").distinct(), list(_PROFILE))
     return lookup(rows, guesses, list(_PROFILE)).select(
         *SHEET_ROW, "contributor_type", "data_split", F.coalesce("label", commonest.scalar()).alias("predicted_type")
@@ -57,7 +53,9 @@ def predict_contributor_types(transactions: DataFrame) -> DataFrame:
 @job
 def contributor_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn to tell individuals, companies, PACs, parties and self-funding apart; publish test accuracy per type."""
+    predictions = predict_contributor_types(read_current_transactions(spark, data_dir))
     with job_store(spark, out_dir, "contributor_type_model").commit() as draft:
-        predictions = draft.replace("predictions", predict_contributor_types(read_current_transactions(spark, data_dir)))
-        draft.replace("accuracy", accuracy_on_test(predictions, ["contributor_type"], accuracy="predicted_type = contributor_type"))
-    return predictions
+        stored = draft.replace("predictions", predictions)
+        accuracy = accuracy_on_test(stored, ["contributor_type"], accuracy="predicted_type = contributor_type")
+        draft.replace("accuracy", accuracy)
+    return stored

@@ -37,13 +37,17 @@ def _refit(evidence: DataFrame, positions: DataFrame) -> DataFrame:
         mean_vote="avg(vote)",
         slope=f"covar_pop(x, vote) / (var_pop(x) + {RIDGE}D / count(*))",
     ))
+    from_vote = "slope * (vote - mean_vote + slope * mean_x)"
+    from_donor = f"{DONOR_WEIGHT}D * (size * mean_x - x) / (size - 1)"
     pulls = derive(
         lookup(placed, items.where("size > 1"), ["item"], "inner"),
         weight=f"coalesce(slope * slope, {DONOR_WEIGHT}D)",
-        pull=f"coalesce(slope * (vote - mean_vote + slope * mean_x), {DONOR_WEIGHT}D * (size * mean_x - x) / (size - 1))",
+        pull=f"coalesce({from_vote}, {from_donor})",
     )
     return pulls.groupBy("legislator_id").agg(*named(
-        votes="count(vote)", shared_donors="count_if(vote IS NULL)", ideal_point=f"sum(pull) / (sum(weight) + {DONOR_WEIGHT}D)"
+        votes="count(vote)",
+        shared_donors="count_if(vote IS NULL)",
+        ideal_point=f"sum(pull) / (sum(weight) + {DONOR_WEIGHT}D)",
     ))
 
 
@@ -52,15 +56,25 @@ def _standardized(positions: DataFrame) -> DataFrame:
     return derive(positions, ideal_point=f"(ideal_point - {mean or 0.0}D) / {spread or 1.0}D")
 
 
-def fit_ideal_points(votes: DataFrame, donations: DataFrame, legislators: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def fit_ideal_points(
+    votes: DataFrame, donations: DataFrame, legislators: DataFrame, iterations: int = ITERATIONS
+) -> DataFrame:
     """Each legislator's ``ideal_point``, with mean 0 and variance 1, and how much evidence it rests on.
 
     It is null for those who share no bill and no donor with anyone.
     """
-    funded = donations.where("donor_key IS NOT NULL").groupBy("legislator_id", "donor_key").agg(*named(net="sum(amount)"))
+    funded = (
+        donations.where("donor_key IS NOT NULL")
+        .groupBy("legislator_id", "donor_key")
+        .agg(*named(net="sum(amount)"))
+    )
     evidence = materialize(stack([
-        votes.where(IS_DECIDED).selectExpr("legislator_id", f"struct({', '.join(BILL)}) AS item", "IF(side = 'yea', 1, -1) AS vote"),
-        funded.where("net > 0").selectExpr("legislator_id", "struct(donor_key AS bill_id, int(NULL) AS vote_year) AS item"),
+        votes.where(IS_DECIDED).selectExpr(
+            "legislator_id", f"struct({', '.join(BILL)}) AS item", "IF(side = 'yea', 1, -1) AS vote"
+        ),
+        funded.where("net > 0").selectExpr(
+            "legislator_id", "struct(donor_key AS bill_id, int(NULL) AS vote_year) AS item"
+        ),
     ]))
     # Those without a party start slightly apart, so that even a chamber without parties unfolds.
     start = "CASE party_affiliation WHEN 'Republican' THEN 1D WHEN 'Democrat' THEN -1D ELSE xxhash64(id) / 1e20D END"

@@ -8,7 +8,7 @@ donor without any clue stays untagged rather than being guessed at.
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive, named
+from rotunda.expressions import named
 from rotunda.functions.numbers import money_sum
 from rotunda.functions.text import decode
 from rotunda.operators.dedup import keep_first
@@ -46,7 +46,9 @@ _WORDS = r"array_distinct(regexp_extract_all(donor_key, r'\p{L}+', 0))"
 
 def _learn_clues(clues: DataFrame) -> DataFrame:
     votes = clues.where("seed IS NOT NULL").groupBy("clue", "seed").agg(*named(donors="count(*)"))
-    verdicts = votes.groupBy("clue").agg(*named(learned="max_by(seed, donors)", confidence="max(donors) / (sum(donors) + 1)"))
+    verdicts = votes.groupBy("clue").agg(*named(
+        learned="max_by(seed, donors)", confidence="max(donors) / (sum(donors) + 1)"
+    ))
     return verdicts.where(f"confidence >= {LEAST_CONFIDENCE}")
 
 
@@ -62,7 +64,9 @@ def tag_industries(ledger: DataFrame) -> DataFrame:
         net_amount=money_sum("amount"),
         seed=f"try_element_at(array_compact(transform({_WORDS}, word -> {decode('word', _INDUSTRY_OF)})), -1)",
     )))
-    donors = ties.groupBy("donor_key", "seed").agg(*named(donations="sum(donations)", net_amount=money_sum("net_amount")))
+    donors = ties.groupBy("donor_key", "seed").agg(*named(
+        donations="sum(donations)", net_amount=money_sum("net_amount")
+    ))
     clues = stack([
         donors.selectExpr("donor_key", "seed", f"explode(transform({_WORDS}, word -> 'named ' || word)) AS clue"),
         ties.where("recipient_key IS NOT NULL").selectExpr("donor_key", "seed", "'gives to ' || recipient_key AS clue"),

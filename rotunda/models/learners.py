@@ -25,7 +25,9 @@ def fit_probability(rows: DataFrame, features: Sequence[str], label: str, penalt
         return f"{(positives + 1) / (count + 2)}D"
     learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=50, tol=1e-4)
     model = learner.fit(training.withColumn("features", array_to_vector("features")))
-    terms = " + ".join(f"{weight}D * double({feature})" for weight, feature in zip(model.coefficients.tolist(), features))
+    terms = " + ".join(
+        f"{weight}D * double({feature})" for weight, feature in zip(model.coefficients.tolist(), features)
+    )
     return f"round(1 / (1 + exp(-({model.intercept}D + {terms}))), 6)"
 
 
@@ -34,7 +36,9 @@ def log_odds(successes: str, failures: str) -> str:
     return f"ln(({successes} + 0.5D) / ({failures} + 0.5D))"
 
 
-def classify_by_tokens(examples: DataFrame, cases: DataFrame, keys: Sequence[str], smoothing: float = 0.01) -> DataFrame:
+def classify_by_tokens(
+    examples: DataFrame, cases: DataFrame, keys: Sequence[str], smoothing: float = 0.01
+) -> DataFrame:
     """The likeliest ``label`` for each of the ``cases``, by naive Bayes.
 
     ``examples`` has ``tokens``, a ``label`` and a ``weight``; ``cases`` has ``tokens`` and is unique in
@@ -50,14 +54,24 @@ def classify_by_tokens(examples: DataFrame, cases: DataFrame, keys: Sequence[str
     overall = counts.groupBy("token").agg(*named(token_weight="sum(weight)"))
     lift = f"weight / label_weight / (token_weight / {everything}L)"
     evidence = lookup(lookup(counts, overall, ["token"]), sizes, ["label"]).selectExpr(
-        "token", "label", "label_weight", f"CAST(ln(1 + {(1 - smoothing) / smoothing}D * {lift}) AS decimal(8,5)) AS evidence"
+        "token",
+        "label",
+        "label_weight",
+        f"CAST(ln(1 + {(1 - smoothing) / smoothing}D * {lift}) AS decimal(8,5)) AS evidence",
     )
-    scores = lookup(cases.selectExpr(*keys, "explode(tokens) AS token"), evidence, ["token"], "inner").groupBy(*keys, "label").agg(
-        *named(score="ln(max(label_weight)) + sum(evidence)")
+    scores = (
+        lookup(cases.selectExpr(*keys, "explode(tokens) AS token"), evidence, ["token"], "inner")
+        .groupBy(*keys, "label")
+        .agg(*named(score="ln(max(label_weight)) + sum(evidence)"))
     )
     return scores.groupBy(*keys).agg(*named(label="max(struct(score, label)).label"))
 
 
+def data_split(label: str, held_out: str) -> str:
+    """``unlabeled`` without a label, else ``test`` where ``held_out`` is true, else ``train``."""
+    return f"CASE WHEN {label} IS NULL THEN 'unlabeled' WHEN {held_out} THEN 'test' ELSE 'train' END"
+
+
 def accuracy_on_test(predictions: DataFrame, by: Sequence[str], **is_right: str) -> DataFrame:
     """The number of test rows, and the share of them that meet each condition, per group of ``by``."""
     shares = {name: f"avg(int({condition}))" for name, condition in is_right.items()}

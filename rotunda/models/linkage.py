@@ -15,7 +15,7 @@ from rotunda.catalog import job
 from rotunda.expressions import derive, named, struct_of
 from rotunda.functions.places import zip5
 from rotunda.functions.text import empty_to_null, substitute
-from rotunda.models.learners import fit_probability
+from rotunda.models.learners import data_split, fit_probability
 from rotunda.operators.graph import connected_components
 from rotunda.operators.joins import lookup
 from rotunda.operators.shaping import stack
@@ -56,7 +56,7 @@ _BLOCKS = (
 
 _AGREEMENTS = {
     "same_first": "a.first_name <=> b.first_name",
-    "initial": "a.first_name != b.first_name AND least(a.first_name, b.first_name) = left(greatest(a.first_name, b.first_name), 1)",
+    "initial": "(a.first_name = left(b.first_name, 1)) != (b.first_name = left(a.first_name, 1))",
     "same_stem": "a.first_name != b.first_name AND left(a.first_name, 3) = left(b.first_name, 3)",
     "nickname": "a.first_name != b.first_name AND a.formal_name = b.formal_name",
     "same_last": "a.last_name = b.last_name",
@@ -144,24 +144,45 @@ def learn_nicknames(records: DataFrame) -> DataFrame:
     )
     heads = members.groupBy(*_HOUSEHOLD).agg(*named(head="max(struct(rows, first_name)).first_name"))
     together = lookup(members, heads, _HOUSEHOLD).groupBy("first_name", "head").count()
-    habits = together.groupBy("first_name").agg(*named(usual="max(IF(first_name = head, NULL, struct(count, head)))", households="sum(count)"))
-    return habits.where(f"usual.count - 2 >= {NICKNAME_SHARE} * households").selectExpr("first_name", "usual.head AS formal_name")
+    habits = together.groupBy("first_name").agg(*named(
+        usual="max(IF(first_name = head, NULL, struct(count, head)))", households="sum(count)"
+    ))
+    return habits.where(f"usual.count - 2 >= {NICKNAME_SHARE} * households").selectExpr(
+        "first_name", "usual.head AS formal_name"
+    )
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pairs of records ``a`` and ``b``. A block needs its last column; a mistyped surname has blocks of its own."""
-    exact = ", ".join(f"IF({block[-1]} IS NULL, NULL, xxhash64({number}, {', '.join(block)}))" for number, block in enumerate(_BLOCKS))
+def _blocks(records: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``block`` it is in, and its ``standing`` there.
+
+    A block needs its last column to be known, and a mistyped surname has blocks of its own. A
+    spelled-out name outranks an initial, which could stand for several people; then rows decide.
+    """
+    exact = ", ".join(
+        f"IF({block[-1]} IS NULL, NULL, xxhash64({number}, {', '.join(block)}))" for number, block in enumerate(_BLOCKS)
+    )
     mistyped = f"transform({one_edit_keys('last_name')}, wildcard -> xxhash64(wildcard, first_name, city))"
-    # A spelled-out name outranks an initial, which could stand for several people; then rows decide.
     standing = f"IF(length(first_name) = 1, 0, 1e9D) + named_rows + xxhash64({', '.join(SPELLING)}) / 1e20D"
-    blocks = f"explode(concat(array({exact}), {mistyped})) AS block"
-    blocked = materialize(derive(records, standing=standing).selectExpr("node", "standing", blocks))
-    leaders = blocked.groupBy("block").agg(*named(leader="max_by(node, standing)", size="count(block)")).where("size > 1")
-    pairs = lookup(blocked, leaders, ["block"], "inner").where("node != leader").selectExpr(
-        "least(node, leader) AS src", "greatest(node, leader) AS dst"
-    ).distinct()
+    return (
+        derive(records, standing=standing)
+        .selectExpr("node", "standing", f"explode(concat(array({exact}), {mistyped})) AS block")
+        .where("block IS NOT NULL")
+    )
+
+
+def _candidate_pairs(records: DataFrame) -> DataFrame:
+    """Each record beside the leaders of its blocks, as ``a`` and ``b``, with how the two agree."""
+    blocked = materialize(_blocks(records))
+    leaders = blocked.groupBy("block").agg(*named(leader="max_by(node, standing)", size="count(*)")).where("size > 1")
+    pairs = (
+        lookup(blocked, leaders, ["block"], "inner")
+        .where("node != leader")
+        .selectExpr("least(node, leader) AS src", "greatest(node, leader) AS dst")
+        .distinct()
+    )
+    compared = struct_of([*SPELLING, "formal_name", "legacy_id"])
     for end, side in (("src", "a"), ("dst", "b")):
-        pairs = lookup(pairs, records.selectExpr(f"node AS {end}", f"{struct_of([*SPELLING, 'formal_name', 'legacy_id'])} AS {side}"), [end], "inner")
+        pairs = lookup(pairs, records.selectExpr(f"node AS {end}", f"{compared} AS {side}"), [end])
     return derive(pairs, **{name: f"coalesce({test}, false)" for name, test in _AGREEMENTS.items()})
 
 
@@ -173,8 +194,7 @@ def score_pairs(records: DataFrame) -> DataFrame:
     pairs = materialize(derive(
         _candidate_pairs(records),
         is_match="a.legacy_id = b.legacy_id",
-        data_split="""CASE WHEN is_match IS NULL THEN 'unlabeled'
-            WHEN pmod(xxhash64(least(a.legacy_id, b.legacy_id)), 5) = 0 THEN 'test' ELSE 'train' END""",
+        data_split=data_split("is_match", "pmod(xxhash64(least(a.legacy_id, b.legacy_id)), 5) = 0"),
     ).drop("a", "b"))
     training = pairs.where("data_split = 'train'")
     if min(training.selectExpr("count_if(is_match)", "count_if(NOT is_match)").first()) < FEWEST_EXAMPLES:
@@ -185,14 +205,18 @@ def score_pairs(records: DataFrame) -> DataFrame:
 def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records with their donor's id, name and number of records; and precision and recall on test pairs."""
     numbered = materialize(derive(records, node="monotonically_increasing_id()"))
-    formal = derive(lookup(numbered, learn_nicknames(numbered), ["first_name"]), formal_name="coalesce(formal_name, first_name)")
+    formal = derive(
+        lookup(numbered, learn_nicknames(numbered), ["first_name"]), formal_name="coalesce(formal_name, first_name)"
+    )
     pairs = derive(score_pairs(materialize(formal)), linked="match_probability >= 0.5")
     components = connected_components(pairs.where("linked").selectExpr("src", "dst"))
     grouped = materialize(derive(numbered.join(components, "node", "left"), component="coalesce(component, node)"))
     donors = grouped.groupBy("component").agg(*named(
-        usual=f"max({struct_of(['named_rows', *SPELLING])})", donor_id=f"md5(to_json(min({struct_of(SPELLING)})))", donor_records="count(*)"
+        usual=f"max({struct_of(['named_rows', *SPELLING])})",
+        donor_id=f"md5(to_json(min({struct_of(SPELLING)})))",
+        donor_records="count(*)",
     ))
-    linked = lookup(grouped, donors, ["component"], "inner").selectExpr(
+    linked = lookup(grouped, donors, ["component"]).selectExpr(
         *SPELLING, *(f"{era}_rows" for era in Eras._fields), "legacy_id",
         "donor_id", "concat_ws(' ', usual.first_name, usual.last_name) AS donor_name", "donor_records",
     )
@@ -208,7 +232,9 @@ def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def donor_record_linkage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one donor id for all spellings of a donor across the eras, with test precision and recall."""
     sources = Eras(
-        read_contributions(spark, data_dir), read_donations(spark, data_dir, DONOR_FIELDS), read_transactions(spark, data_dir)
+        read_contributions(spark, data_dir),
+        read_donations(spark, data_dir, DONOR_FIELDS),
+        read_transactions(spark, data_dir),
     )
     linked, quality = link_records(donor_records(sources))
     with job_store(spark, out_dir, "donor_record_linkage").commit() as draft:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
 from rotunda.expressions import derive, named
-from rotunda.models.learners import accuracy_on_test, fit_probability
+from rotunda.models.learners import accuracy_on_test, data_split, fit_probability
 from rotunda.operators.joins import lookup
 from rotunda.operators.shaping import zero_if_null
 from rotunda.plans.loads.legacy import read_donations
@@ -52,7 +52,7 @@ def predict_parties(donations: DataFrame) -> DataFrame:
     )))
     recipients = materialize(gifts.groupBy("recipient").agg(*named(
         party_code="IF(bool_or(coded_rep) = bool_or(coded_dem), NULL, IF(bool_or(coded_rep), 'REP', 'DEM'))",
-        data_split="CASE WHEN party_code IS NULL THEN 'unlabeled' WHEN right(recipient, 1) IN ('0', '5') THEN 'test' ELSE 'train' END",
+        data_split=data_split("party_code", "right(recipient, 1) IN ('0', '5')"),
         republican="IF(data_split = 'train', party_code = 'REP', NULL)",
     )))
     described = materialize(donor_leans(gifts.where("donor IS NOT NULL"), recipients))
@@ -69,5 +69,7 @@ def party_from_donors_model(spark: SparkSession, data_dir: str, out_dir: str | N
     donations = read_donations(spark, data_dir, ("from_pk_id", "to_pk_id", "to_party_code", "donate_type", "amount"))
     with job_store(spark, out_dir, "party_from_donors_model").commit() as draft:
         predictions = predict_parties(donations)
-        draft.replace_all(predictions=predictions, accuracy=accuracy_on_test(predictions, [], accuracy="predicted_party = party_code"))
+        draft.replace_all(
+            predictions=predictions, accuracy=accuracy_on_test(predictions, [], accuracy="predicted_party = party_code")
+        )
         return draft.read("predictions")

@@ -34,7 +34,9 @@ def segment_donors(donors: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
     moments = donors.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
     if moments[0][0] is None:
         return derive(donors, segment="0")
-    scaled = (f"({log} - {mean}D) / {spread}D" if spread > 1e-12 else "0D" for log, (mean, spread) in zip(logs, moments))
+    scaled = (
+        f"({log} - {mean}D) / {spread}D" if spread > 1e-12 else "0D" for log, (mean, spread) in zip(logs, moments)
+    )
     points = donors.withColumn("point", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
     k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01)
     return k_means.fit(points).transform(points).drop("point")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
 from rotunda.expressions import derive, named
-from rotunda.models.learners import accuracy_on_test, fit_probability, log_odds
+from rotunda.models.learners import accuracy_on_test, data_split, fit_probability, log_odds
 from rotunda.models.party_lean import donor_leans
 from rotunda.operators.joins import lookup
 from rotunda.plans.civic.votes import BILL, IS_DECIDED, read_counted_votes
@@ -43,7 +43,7 @@ def _describe_bills(votes: DataFrame) -> DataFrame:
     return derive(
         _sums_of_others(votes, BILL, **tallies),
         bill_odds=odds["all"],
-        party_odds=f"CASE WHEN {groups['rep']} THEN {odds['rep']} WHEN {groups['dem']} THEN {odds['dem']} ELSE {odds['all']} END",
+        party_odds=f"IF({groups['rep']}, {odds['rep']}, IF({groups['dem']}, {odds['dem']}, {odds['all']}))",
         partisan_gap=f"{odds['rep']} - {odds['dem']}",
         baseline_side="IF(all_yeas + int(yea IS TRUE) >= all_nays + int(yea IS FALSE), 'yea', 'nay')",
     ).drop(*tallies)
@@ -56,7 +56,9 @@ def _describe_voters(votes: DataFrame) -> DataFrame:
         votes, ["legislator_id"],
         seen="int(yea IS NOT NULL)", loyalty=f"{surprise} * sign(party_odds)", rightness=f"{surprise} * partisan_gap",
     )
-    by_topic = _sums_of_others(votes, ["legislator_id", "vote_category"], seen_on_topic="int(yea IS NOT NULL)", topic_bias=surprise)
+    by_topic = _sums_of_others(
+        votes, ["legislator_id", "vote_category"], seen_on_topic="int(yea IS NOT NULL)", topic_bias=surprise
+    )
     return derive(
         overall.join(by_topic.selectExpr("id", "topic_bias / (seen_on_topic + 3) AS topic_bias"), "id"),
         loyalty="loyalty / (seen + 3)",
@@ -67,7 +69,8 @@ def _describe_voters(votes: DataFrame) -> DataFrame:
 def _describe_funding(donations: DataFrame, legislators: DataFrame) -> DataFrame:
     pairs = donations.where("donor_key IS NOT NULL").groupBy(*named(recipient="legislator_id", donor="donor_key"))
     parties = legislators.selectExpr(
-        "id AS recipient", "CASE party_affiliation WHEN 'Republican' THEN true WHEN 'Democrat' THEN false END AS republican"
+        "id AS recipient",
+        "CASE party_affiliation WHEN 'Republican' THEN true WHEN 'Democrat' THEN false END AS republican",
     )
     leans = donor_leans(materialize(pairs.agg(*named(amount="sum(amount)"))), parties)
     return leans.selectExpr("recipient AS legislator_id", "donor_lean")
@@ -81,7 +84,7 @@ def predict_votes(votes: DataFrame, donations: DataFrame, legislators: DataFrame
     """
     decided = derive(
         votes.where(IS_DECIDED).selectExpr("id", "legislator_id", *BILL, "vote_category", "party_affiliation", "side"),
-        data_split="IF(id % 10 = 0, 'test', 'train')",
+        data_split=data_split("side", "id % 10 = 0"),
         yea="IF(data_split = 'train', side = 'yea', NULL)",
     )
     habits, funding = concurrently(votes.sparkSession, [
@@ -97,13 +100,15 @@ def predict_votes(votes: DataFrame, donations: DataFrame, legislators: DataFrame
 
 @job
 def vote_prediction_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict votes from party, funding and other votes; publish test accuracy beside that of following the majority."""
+    """Predict votes from party, funding and other votes; publish test accuracy beside a baseline."""
     predictions = predict_votes(
         read_counted_votes(spark, data_dir),
         read_legislator_donations(spark, data_dir, out_dir),
         read_table(spark, data_dir, "legislators"),
     )
-    accuracy = accuracy_on_test(predictions, [], accuracy="predicted_side = side", baseline_accuracy="baseline_side = side")
+    accuracy = accuracy_on_test(
+        predictions, [], accuracy="predicted_side = side", baseline_accuracy="baseline_side = side"
+    )
     with job_store(spark, out_dir, "vote_prediction_model").commit() as draft:
         draft.replace_all(predictions=predictions.drop("baseline_side"), accuracy=accuracy)
         return draft.read("predictions")

@@ -72,16 +72,16 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Of several such nodes, ``via`` is the least. The search widens by one hop at a time until it
     finds nothing new, however long that takes; an origin is not listed as reaching itself.
     """
-    frontier = materialize(origins.selectExpr("origin", "origin AS node", "0 AS hops", "origin AS via"))
-    layers = [frontier]
+    reached = frontier = materialize(origins.selectExpr("origin", "origin AS node", "0 AS hops", "origin AS via"))
+    hops = 0
     while not frontier.isEmpty():
-        steps = edges.join(frontier.selectExpr("origin", "node AS src", "hops"), "src")
-        offers = steps.groupBy("origin", *named(node="dst")).agg(*named(hops="min(hops) + 1", via="min(src)"))
-        frontier = materialize(offers.join(stack(layers), ["origin", "node"], "anti"))
-        layers.append(frontier)
-        if len(layers) > 2 * STEPS_PER_CHECKPOINT:
-            layers = [materialize(stack(layers))]
-    return stack(layers).where("hops > 0")
+        hops += 1
+        steps = lookup(edges, frontier.selectExpr("origin", "node AS src", "hops"), ["src"], "inner")
+        offers = steps.selectExpr("origin", "dst AS node", "hops + 1 AS hops", "src AS via")
+        best = stack([reached, offers]).groupBy("origin", "node").agg(*named(best="min(struct(hops, via))"))
+        reached = materialize(best.selectExpr("origin", "node", "best.*"))
+        frontier = reached.where(f"hops = {hops}")
+    return reached.where("hops > 0")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -101,9 +101,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )))
         merges.append(leaders)
         for end in ("src", "dst"):
-            edges = lookup(edges, leaders.selectExpr(f"node AS {end}", f"component AS {end}_leader"), [end], "inner")
+            edges = lookup(edges, leaders.selectExpr(f"node AS {end}", f"component AS {end}_leader"), [end])
         between = edges.where("src_leader != dst_leader")
-        edges = stage(between.selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst").distinct())
+        edges = stage(
+            between.selectExpr(
+                "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
+            ).distinct()
+        )
         if edges.isEmpty():
             break
     labels = merges.pop()

@@ -43,7 +43,9 @@ def jaccard_pairs(members: DataFrame, threshold: float, min_size: int = 1) -> Da
     signed = members.groupBy("owner").agg(*named(
         size="count(*)", low="bit_xor(xxhash64(token))", high="bit_xor(xxhash64(1, token))"
     ))
-    owners = materialize(signed.where(f"size >= {min_size}").selectExpr("owner", "size", "struct(size, low, high) AS signature"))
+    owners = materialize(
+        signed.where(f"size >= {min_size}").selectExpr("owner", "size", "struct(size, low, high) AS signature")
+    )
     sets = owners.groupBy("signature", "size").agg(*named(owner="min(owner)", copies="count(*)"))
     tokens = materialize(lookup(members, sets, ["owner"], "inner").selectExpr("signature", "token"))
     similar = _count_shared(_candidates(tokens, threshold), tokens)
@@ -53,7 +55,10 @@ def jaccard_pairs(members: DataFrame, threshold: float, min_size: int = 1) -> Da
     for side in ("small", "large"):
         pairs = lookup(pairs, owners.selectExpr(f"signature AS {side}", f"owner AS {side}_owner"), [side], "inner")
     return pairs.where("small != large OR small_owner < large_owner").selectExpr(
-        "least(small_owner, large_owner) AS owner_a", "greatest(small_owner, large_owner) AS owner_b", "shared", "similarity"
+        "least(small_owner, large_owner) AS owner_a",
+        "greatest(small_owner, large_owner) AS owner_b",
+        "shared",
+        "similarity",
     )
 
 
@@ -79,7 +84,12 @@ def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
     )
     large = prefixes.selectExpr("token", "signature AS large", "rest AS large_rest")
     reachable = f"least(small_rest, large_rest) >= {bound} / (1 + {bound}) * (small.size + large.size)"
-    return lookup(small, large, ["token"], "inner").where(f"small < large AND {reachable}").selectExpr("small", "large").distinct()
+    return (
+        lookup(small, large, ["token"], "inner")
+        .where(f"small < large AND {reachable}")
+        .selectExpr("small", "large")
+        .distinct()
+    )
 
 
 def _count_shared(candidates: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def representatives_by_zip(zip_districts: DataFrame, legislators: DataFrame) ->
         school_districts="sort_array(collect_set(school_district_id))"
     ))
     spread = listings.groupBy("zip5").agg(*named(districts_in_zip="count(*)"))
-    members = legislators.selectExpr("id AS legislator_id", "district_number", "full_name", "chamber", "seat_designation")
+    members = legislators.selectExpr(
+        "id AS legislator_id", "district_number", "full_name", "chamber", "seat_designation"
+    )
     return lookup(lookup(listings, spread, ["zip5"]), members, ["district_number"], "inner").selectExpr(
         "zip5", *members.columns, "districts_in_zip", "school_districts"
     )
@@ -69,7 +71,9 @@ def mirror_districts(metrics: DataFrame, legislators: DataFrame, research: DataF
         research.selectExpr("legislator_id", "birth_year"), "legislator_id", "left"
     )
     own, through_companies = "legislator_total_assessed_property_value", "combined_llc_property_value"
-    valued = derive(people, property_value=f"CAST(coalesce({own} + {through_companies}, {own}, {through_companies}) AS {MONEY})")
+    valued = derive(
+        people, property_value=f"CAST(coalesce({own} + {through_companies}, {own}, {through_companies}) AS {MONEY})"
+    )
     # As JSON text a string keeps its quotes, so only a real number survives the cast.
     registered = f"to_json({parse_object('district_party_registration', 'map<string,variant>')}[party_affiliation])"
     return valued.selectExpr(
@@ -85,19 +89,25 @@ def mirror_districts(metrics: DataFrame, legislators: DataFrame, research: DataF
 @job
 def district_change_over_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each quality-of-life figure of a district changed during its legislator's tenure."""
-    return change_over_tenure(read_table(spark, data_dir, "district_metrics"), read_table(spark, data_dir, "legislators"))
+    return change_over_tenure(
+        read_table(spark, data_dir, "district_metrics"), read_table(spark, data_dir, "legislators")
+    )
 
 
 @job
 def legislator_district_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each legislator with their constituents in age, property and party."""
     return mirror_districts(
-        read_table(spark, data_dir, "district_metrics"), read_table(spark, data_dir, "legislators"), read_research(spark, data_dir)
+        read_table(spark, data_dir, "district_metrics"),
+        read_table(spark, data_dir, "legislators"),
+        read_research(spark, data_dir),
     )
 
 
 @job
 def zip_representative_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the lookup that takes a voter from their ZIP code to their possible legislators."""
-    table = representatives_by_zip(read_table(spark, data_dir, "zip_districts"), read_table(spark, data_dir, "legislators"))
+    table = representatives_by_zip(
+        read_table(spark, data_dir, "zip_districts"), read_table(spark, data_dir, "legislators")
+    )
     return job_store(spark, out_dir, "zip_representative_lookup").publish("lookup", table)

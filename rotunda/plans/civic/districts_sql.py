@@ -9,7 +9,8 @@ _LISTED = f"(SELECT *, {zip5(trim('zip_code'))} AS zip5 FROM zip_districts WHERE
 ZIP_LISTINGS = f"SELECT DISTINCT zip5, district_number FROM {_LISTED}"
 
 ZIP_REPRESENTATIVES = f"""
-SELECT zip5, id AS legislator_id, district_number, full_name, chamber, seat_designation, districts_in_zip, school_districts
+SELECT zip5, id AS legislator_id, district_number, full_name, chamber, seat_designation, districts_in_zip,
+       school_districts
 FROM (SELECT zip5, district_number, list_sort(list_distinct(list(school_district_id))) AS school_districts,
              count(*) OVER (PARTITION BY zip5) AS districts_in_zip
       FROM {_LISTED} GROUP BY 1, 2)
@@ -23,7 +24,8 @@ _FIGURES = " UNION ALL ".join(
 TENURE_CHANGES = f"""
 WITH revised AS (
     FROM district_metrics
-    QUALIFY row_number() OVER (PARTITION BY legislator_id, metric_year ORDER BY updated_at DESC NULLS LAST, id DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY legislator_id, metric_year
+                               ORDER BY updated_at DESC NULLS LAST, id DESC) = 1)
 SELECT legislator_id, metric, min(metric_year) AS first_year, first(figure ORDER BY metric_year) AS first_figure,
        max(metric_year) AS last_year, last(figure ORDER BY metric_year) AS last_figure,
        (last_figure - first_figure)::DECIMAL(18,2) AS difference,
@@ -38,8 +40,10 @@ WITH census AS (
     FROM district_metrics WHERE metric_year IS NOT NULL AND district_median_age IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY legislator_id ORDER BY metric_year DESC, updated_at DESC NULLS LAST, id DESC) = 1)
-SELECT legislator_id, metric_year AS data_year, (metric_year - birth_year - district_median_age)::DECIMAL(18,2) AS age_gap,
-       list_sum([legislator_total_assessed_property_value, combined_llc_property_value])::DECIMAL(18,2) AS property_value,
+SELECT legislator_id, metric_year AS data_year,
+       (metric_year - birth_year - district_median_age)::DECIMAL(18,2) AS age_gap,
+       list_sum([legislator_total_assessed_property_value, combined_llc_property_value])::DECIMAL(18,2)
+           AS property_value,
        property_value::DOUBLE / nullif(district_median_home_value, 0)::DOUBLE AS home_value_ratio,
        TRY_CAST(json_extract(registration, '/' || party_affiliation)::VARCHAR AS DOUBLE) AS own_party_percent
 FROM census JOIN legislators l ON l.id = legislator_id LEFT JOIN ({RESEARCH}) USING (legislator_id)"""

@@ -33,7 +33,9 @@ def _side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 def funding_section(donations: DataFrame, legislators: DataFrame, zip_districts: DataFrame) -> DataFrame:
     """Each legislator's totals, out-of-state share and largest donors."""
-    money = materialize(donations.selectExpr("legislator_id", "donor_key", "donor_type", "donor_state", "donor_zip", "amount"))
+    money = materialize(
+        donations.selectExpr("legislator_id", "donor_key", "donor_type", "donor_state", "donor_zip", "amount")
+    )
     per_donor = money.groupBy("legislator_id", "donor_key").agg(*named(
         net_amount=money_sum("amount"), pac_amount=money_sum("amount", "donor_type = 'PAC'")
     ))
@@ -41,9 +43,11 @@ def funding_section(donations: DataFrame, legislators: DataFrame, zip_districts:
         net_amount=money_sum("net_amount"), pac_amount=money_sum("pac_amount"), donors="count(donor_key)"
     ))
     givers = per_donor.where("donor_key IS NOT NULL AND net_amount > 0")
-    leaders = top_per_group(givers, ["legislator_id"], DONOR_ORDER, TOP_DONORS, "place").groupBy("legislator_id").agg(*named(
-        top_donors="sort_array(collect_list(struct(place, donor_key))).donor_key"
-    ))
+    leaders = (
+        top_per_group(givers, ["legislator_id"], DONOR_ORDER, TOP_DONORS, "place")
+        .groupBy("legislator_id")
+        .agg(*named(top_donors="sort_array(collect_list(struct(place, donor_key))).donor_key"))
+    )
     origins = split_by_origin(money, legislators, zip_districts).selectExpr("legislator_id", "out_of_state_share")
     section = zero_if_null(_side_by_side(origins, totals, leaders), "net_amount", "pac_amount", "donors")
     return derive(section, top_donors="coalesce(top_donors, array())")
@@ -64,7 +68,10 @@ def record_section(legislators: DataFrame, research: DataFrame, votes: DataFrame
 
 def require_one_profile_each(profiles: DataFrame, legislators: DataFrame) -> None:
     """Raise unless every legislator has exactly one profile and nobody else has any."""
-    balance = stack([profiles.selectExpr("legislator_id", "1 AS extra"), legislators.selectExpr("id AS legislator_id", "-1 AS extra")])
+    balance = stack([
+        profiles.selectExpr("legislator_id", "1 AS extra"),
+        legislators.selectExpr("id AS legislator_id", "-1 AS extra"),
+    ])
     uneven = balance.groupBy("legislator_id").agg(*named(extra_profiles="sum(extra)")).where("extra_profiles != 0")
     require_empty(uneven, "Each legislator must have exactly one profile")
 
@@ -76,7 +83,9 @@ def legislator_profiles(spark: SparkSession, data_dir: str, out_dir: str | None
         read_table(spark, data_dir, name) for name in ("legislators", "district_metrics", "zip_districts")
     )
     sections = concurrently(spark, [
-        lambda: materialize(record_section(legislators, read_research(spark, data_dir), read_counted_votes(spark, data_dir), metrics)),
+        lambda: materialize(
+            record_section(legislators, read_research(spark, data_dir), read_counted_votes(spark, data_dir), metrics)
+        ),
         lambda: funding_section(read_legislator_donations(spark, data_dir, out_dir), legislators, zip_districts),
     ])
     with job_store(spark, out_dir, "legislator_profiles").commit() as draft:

@@ -46,7 +46,9 @@ def tally_bills(votes: DataFrame) -> DataFrame:
     tallies = votes.groupBy(*BILL).agg(*named(
         yeas="count_if(side = 'yea')", nays="count_if(side = 'nay')", other_votes="count_if(side = 'other')", **by_party
     ))
-    return derive(tallies, party_split="sign(republican_yeas - republican_nays) * sign(democrat_yeas - democrat_nays) < 0")
+    return derive(
+        tallies, party_split="sign(republican_yeas - republican_nays) * sign(democrat_yeas - democrat_nays) < 0"
+    )
 
 
 def summarize_voting(votes: DataFrame, legislators: DataFrame) -> DataFrame:
@@ -92,9 +94,11 @@ def align_donors_with_votes(votes: DataFrame, donations: DataFrame) -> DataFrame
     """
     funding = donations.where("donor_key IS NOT NULL AND donor_type IN ('PAC', 'Company')")
     funded = funding.groupBy("donor_key", "legislator_id").agg(*named(net="sum(amount)")).where("net > 0")
-    stances = votes.where(f"{IS_DECIDED} AND vote_category IS NOT NULL").groupBy("legislator_id", "vote_category").agg(*named(
-        votes="count(*)", yeas="count_if(side = 'yea')"
-    ))
+    stances = (
+        votes.where(f"{IS_DECIDED} AND vote_category IS NOT NULL")
+        .groupBy("legislator_id", "vote_category")
+        .agg(*named(votes="count(*)", yeas="count_if(side = 'yea')"))
+    )
     topics = stances.groupBy("vote_category").agg(*named(all_votes="sum(votes)", all_yeas="sum(yeas)"))
     blocs = lookup(funded, stances, ["legislator_id"], "inner").groupBy("donor_key", "vote_category").agg(*named(
         funded_legislators="count(*)", funded_votes="sum(votes)", funded_yeas="sum(yeas)"
@@ -130,4 +134,6 @@ def votes_with_donors(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def donor_vote_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare by topic how the legislators funded by a PAC or company vote, and how all others do."""
-    return align_donors_with_votes(read_counted_votes(spark, data_dir), read_legislator_donations(spark, data_dir, out_dir))
+    return align_donors_with_votes(
+        read_counted_votes(spark, data_dir), read_legislator_donations(spark, data_dir, out_dir)
+    )

@@ -45,7 +45,9 @@ def load_declared_tables(store: Store, staged: dict[str, DataFrame], as_of: date
         refused.append(checked.where("size(violations) > 0").selectExpr(
             f"'{name}' AS table_name", "id", "violations", f"to_json({struct_of(staged[name].columns)}) AS staged_row"
         ))
-    unfilled = {name: empty_table(store.spark, table.columns) for name, table in DECLARED_TABLES.items() if name not in tables}
+    unfilled = {
+        name: empty_table(store.spark, table.columns) for name, table in DECLARED_TABLES.items() if name not in tables
+    }
     with store.commit() as draft:
         draft.replace_all(**tables, **unfilled, quarantine=stack(refused))
         draft.facts["as_of"] = as_of.isoformat()
@@ -54,7 +56,9 @@ def load_declared_tables(store: Store, staged: dict[str, DataFrame], as_of: date
 def account_for_rows(store: Store) -> DataFrame:
     """Each staged row as the store now holds it: loaded, or quarantined for its ``bad_columns``."""
     loaded = (
-        store.read(targets[0]).selectExpr(f"'{name}' AS table_name", "id", "CAST(array() AS array<string>) AS bad_columns")
+        store.read(targets[0]).selectExpr(
+            f"'{name}' AS table_name", "id", "CAST(array() AS array<string>) AS bad_columns"
+        )
         for name, targets in TARGETS.items()
     )
     refused = store.read("quarantine").selectExpr(

@@ -48,7 +48,9 @@ def allocate_to_districts(ledger: DataFrame, zip_districts: DataFrame) -> DataFr
     Gifts from an unknown or unlisted ZIP code go to a null district, so that nothing is lost.
     """
     gifts = ledger.where(f"{IS_POSITIVE_GIFT} AND donor_state = '{HOME_STATE}'")
-    per_zip = gifts.groupBy(*named(zip5="donor_zip"), "cycle").agg(*named(gifts="count(*)", amount="double(sum(amount))"))
+    per_zip = gifts.groupBy(*named(zip5="donor_zip"), "cycle").agg(*named(
+        gifts="count(*)", amount="double(sum(amount))"
+    ))
     listings = zip_listings(zip_districts)
     spread = listings.groupBy("zip5").agg(*named(districts="count(*)"))
     shares = lookup(per_zip, lookup(listings, spread, ["zip5"]), ["zip5"])
@@ -63,13 +65,15 @@ def cluster_individuals(transactions: DataFrame) -> DataFrame:
     Spellings with one last name are one donor if they share first name and ZIP code, or initial and
     address, directly or through a chain of other spellings.
     """
-    rows = materialize(transactions.selectExpr(
-        *SHEET_ROW,
-        "lower(contributor_last_name) AS last_name",
-        "lower(contributor_first_name) AS first_name",
-        "lower(contributor_address_line1) AS address",
-        f"{zip5('contributor_address_zip_code')} AS zip",
-    ).where("last_name IS NOT NULL AND first_name IS NOT NULL"))
+    rows = (
+        materialize(transactions.selectExpr(
+            *SHEET_ROW,
+            "lower(contributor_last_name) AS last_name",
+            "lower(contributor_first_name) AS first_name",
+            "lower(contributor_address_line1) AS address",
+            f"{zip5('contributor_address_zip_code')} AS zip",
+        ).where("last_name IS NOT NULL AND first_name IS NOT NULL"))
+    )
     per_variant = rows.groupBy(*_VARIANT).agg(*named(first_row=f"min({struct_of(SHEET_ROW)})", row_count="count(*)"))
     variants = materialize(derive(per_variant, node="monotonically_increasing_id()"))
     keys = variants.selectExpr("node", """explode(array(
@@ -79,7 +83,7 @@ def cluster_individuals(transactions: DataFrame) -> DataFrame:
     donors = grouped.groupBy("component").agg(*named(
         donor="min(first_row)", donor_variants="count(*)", donor_rows="sum(row_count)"
     ))
-    return lookup(rows, lookup(grouped, donors, ["component"], "inner"), _VARIANT, "inner").selectExpr(
+    return lookup(rows, lookup(grouped, donors, ["component"]), _VARIANT).selectExpr(
         *SHEET_ROW,
         "donor.source_sheet AS donor_sheet",
         "donor.source_row_number AS donor_row_number",

@@ -9,7 +9,8 @@ _GIFTS = f"(FROM ({LEDGER}) WHERE kind = 'gift' AND amount > 0)"
 _NAMED = "recipient_key IS NOT NULL AND donor_key IS NOT NULL"
 
 DONOR_RETENTION = f"""
-WITH support AS (SELECT recipient_key, list(DISTINCT cycle) AS cycles FROM {_GIFTS} WHERE {_NAMED} GROUP BY 1, donor_key),
+WITH support AS (SELECT recipient_key, list(DISTINCT cycle) AS cycles
+                 FROM {_GIFTS} WHERE {_NAMED} GROUP BY 1, donor_key),
 active AS (SELECT DISTINCT recipient_key, unnest(cycles) AS cycle FROM support)
 SELECT recipient_key, cycle, count(*) FILTER (cycle IN cycles) AS donors,
        count(*) FILTER (cycle = list_min(cycles)) AS new_donors,
@@ -28,7 +29,8 @@ DONOR_IDENTITIES = f"""
 WITH RECURSIVE people AS (
     SELECT source_sheet, source_row_number, lower(contributor_last_name) AS surname,
            lower(contributor_first_name) AS given, lower(contributor_address_line1) AS address,
-           {zip5("contributor_address_zip_code")} AS zip, dense_rank() OVER (ORDER BY surname, given, address, zip) AS variant
+           {zip5("contributor_address_zip_code")} AS zip,
+           dense_rank() OVER (ORDER BY surname, given, address, zip) AS variant
     FROM ({CLEAN_TRANSACTIONS}) WHERE surname IS NOT NULL AND given IS NOT NULL),
 variants AS (SELECT DISTINCT variant, surname, given, address, zip FROM people),
 links AS (

@@ -24,10 +24,12 @@ ALIGNED_COLUMNS = (
 )
 
 ALIGNED_LEGACY_FIELDS = (
-    "id", "date", "amount", "donate_type", "to_display_name", "from_display_name", "from_entity_type", "from_state", "from_zip",
+    "id", "date", "amount", "donate_type", "to_display_name",
+    "from_display_name", "from_entity_type", "from_state", "from_zip",
 )
 
-LIVE_DONOR = "coalesce(contributor_company_name, nullif(concat_ws(' ', contributor_first_name, contributor_last_name), ''))"
+LIVE_PERSON = "concat_ws(' ', contributor_first_name, contributor_last_name)"
+LIVE_DONOR = f"coalesce(contributor_company_name, nullif({LIVE_PERSON}, ''))"
 
 
 class Eras(NamedTuple):
@@ -38,7 +40,9 @@ class Eras(NamedTuple):
     live: DataFrame
 
 
-def _align(rows: DataFrame, era: str, position: tuple[str, ...], identity: tuple[str, ...] = (), **columns: str) -> DataFrame:
+def _align(
+    rows: DataFrame, era: str, position: tuple[str, ...], identity: tuple[str, ...] = (), **columns: str
+) -> DataFrame:
     aligned = derive(rows, era=f"'{era}'", source_ref=f"concat_ws(':', {', '.join(position)})", **columns)
     return derive(aligned, amount="IF(kind = 'return', -abs(amount), amount)").selectExpr(*ALIGNED_COLUMNS, *identity)
 

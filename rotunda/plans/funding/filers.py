@@ -27,7 +27,9 @@ def summarize_loans(transactions: DataFrame) -> DataFrame:
     Every report restates a carried balance, so balances are never summed or counted as new money.
     """
     loans = derive(
-        transactions.where(f"filing_entity_id IS NOT NULL AND transaction_type IN ('Loan Received', {literals(BALANCE_TYPES)})"),
+        transactions.where(
+            f"filing_entity_id IS NOT NULL AND transaction_type IN ('Loan Received', {literals(BALANCE_TYPES)})"
+        ),
         lender_key=f"coalesce({name_key(LIVE_DONOR)}, '')",
         value="coalesce(transaction_amount, total_loan_amount, 0)",
         is_received="transaction_type = 'Loan Received'",
@@ -76,7 +78,9 @@ def summarize_late_filings(donations: DataFrame) -> DataFrame:
         .groupBy("to_pk_id", "report_id", "report2_id")
         .agg(*named(amount="sum(amount)", **days))
     )
-    slots = ", ".join(f"struct({slot}_id AS report, {slot}_submit AS submit, {slot}_due AS due)" for slot in _REPORT_SLOTS)
+    slots = ", ".join(
+        f"struct({slot}_id AS report, {slot}_submit AS submit, {slot}_due AS due)" for slot in _REPORT_SLOTS
+    )
     mentions = report_pairs.selectExpr("*", f"inline(array({slots}))").where("report IS NOT NULL")
     reports = mentions.groupBy("to_pk_id", "report").agg(*named(delay="datediff(min(submit), min(due))"))
     late_pairs = lookup(mentions, reports.where("delay > 0"), ["to_pk_id", "report"], "semi").selectExpr(

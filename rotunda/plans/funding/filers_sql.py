@@ -38,7 +38,8 @@ filed AS (
     WHERE report_id IS NOT NULL GROUP BY 1, 2),
 delayed AS (
     SELECT to_pk_id, sum(amount) AS amount FROM donations d
-    WHERE EXISTS (FROM filed f WHERE f.to_pk_id = d.to_pk_id AND f.report_id IN (d.report_id, d.report2_id) AND delay > 0)
+    WHERE EXISTS (FROM filed f
+                  WHERE f.to_pk_id = d.to_pk_id AND f.report_id IN (d.report_id, d.report2_id) AND delay > 0)
     GROUP BY 1)
 SELECT to_pk_id, count(*) AS reports, count(*) FILTER (delay > 0) AS late_reports,
        count(*) FILTER (delay IS NULL) AS undated_reports, max(delay) FILTER (delay > 0) AS worst_delay,

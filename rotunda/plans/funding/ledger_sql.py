@@ -14,7 +14,8 @@ WITH stacked AS (
                 WHEN transaction_sub_type = 'Returned Contribution' THEN 'return' ELSE 'gift' END AS kind,
            contr_amount AS amount, concat_ws(' ', cand_first, cand_last) AS recipient,
            concat_ws(' ', contr_first, contr_last) AS donor,
-           CASE contributor_type WHEN 'P' THEN 'Individual' WHEN 'C' THEN 'Company' ELSE contributor_type END AS donor_type,
+           CASE contributor_type WHEN 'P' THEN 'Individual' WHEN 'C' THEN 'Company'
+                ELSE contributor_type END AS donor_type,
            contributor_state AS donor_state, contributor_zipcode AS donor_zip, true AS counted
     FROM ({STANDARD_CONTRIBUTIONS})
     UNION ALL
@@ -52,7 +53,8 @@ WITH keyed AS (
     SELECT era, txn_date, amount,
            to_json([txn_date::VARCHAR, kind, amount::VARCHAR, {name_key("recipient")}, {name_key("donor")}]) AS likeness
     FROM ({ALIGNED_ERAS})
-    WHERE era != 'archive' AND txn_date BETWEEN '2023-01-01' AND '2024-01-12' AND amount IS NOT NULL AND kind != 'balance'),
+    WHERE era != 'archive' AND txn_date BETWEEN '2023-01-01' AND '2024-01-12'
+      AND amount IS NOT NULL AND kind != 'balance'),
 numbered AS (SELECT *, row_number() OVER (PARTITION BY likeness, era) AS copy FROM keyed),
 paired AS (SELECT *, count(*) OVER (PARTITION BY likeness, copy) = 2 AS has_partner FROM numbered)
 SELECT date_trunc('month', txn_date)::DATE AS month_start,
@@ -66,7 +68,8 @@ FROM paired GROUP BY 1"""
 MONTH_COVERAGE = f"""
 WITH ledger AS (SELECT *, date_trunc('month', txn_date)::DATE AS month_start FROM ({LEDGER})),
 months AS (
-    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM ledger)
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    FROM ledger)
 SELECT month_start, count(*) FILTER (era = 'archive') AS archive_rows, count(*) FILTER (era = 'legacy') AS legacy_rows,
        count(*) FILTER (era = 'live') AS live_rows, {total("amount", "kind != 'loan'")} AS net_amount,
        sum(net_amount) OVER (ORDER BY month_start ROWS 11 PRECEDING)::DECIMAL(28,2) AS trailing_amount,
@@ -80,4 +83,5 @@ SELECT r.era, r.source_ref, r.txn_date, r.amount, g.era AS gift_era, g.source_re
 FROM (FROM ledger WHERE kind = 'return') r LEFT JOIN (FROM ledger WHERE kind = 'gift') g
     ON g.recipient_key = r.recipient_key AND g.donor_key = r.donor_key
    AND g.txn_date <= r.txn_date AND g.amount >= abs(r.amount)
-QUALIFY row_number() OVER (PARTITION BY r.era, r.source_ref ORDER BY g.txn_date DESC, g.amount, g.era, g.source_ref) = 1"""
+QUALIFY row_number() OVER (PARTITION BY r.era, r.source_ref
+                           ORDER BY g.txn_date DESC, g.amount, g.era, g.source_ref) = 1"""

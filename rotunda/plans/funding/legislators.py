@@ -41,9 +41,10 @@ def sum_per_source(donations: DataFrame) -> DataFrame:
 
 def split_by_donor_type(donations: DataFrame) -> DataFrame:
     """Each legislator's money per cycle and donor type, with the type's ``share`` of that cycle."""
-    per_type = donations.groupBy("legislator_id", "cycle", *named(donor_type="coalesce(donor_type, 'Unknown')")).agg(*named(
-        donations="count(*)", donors="count(DISTINCT donor_key)", net_amount=money_sum("amount")
-    ))
+    per_type = (
+        donations.groupBy("legislator_id", "cycle", *named(donor_type="coalesce(donor_type, 'Unknown')"))
+        .agg(*named(donations="count(*)", donors="count(DISTINCT donor_key)", net_amount=money_sum("amount")))
+    )
     return derive(per_type, share=share_of("net_amount", "sum(net_amount) OVER (PARTITION BY legislator_id, cycle)"))
 
 
@@ -74,9 +75,13 @@ def rank_donors(donations: DataFrame, count: int = TOP_DONORS) -> DataFrame:
     ))
     givers = materialize(per_donor.where("net_amount > 0"))
     totals = givers.groupBy("legislator_id").agg(*named(total="sum(net_amount)"))
-    return top_per_group(givers, ["legislator_id"], DONOR_ORDER, count, "donor_rank").join(totals, "legislator_id").selectExpr(
-        "legislator_id", "donor_rank", "donor_key", "net_amount", "donations", "last_date",
-        f"{share_of('net_amount', 'total')} AS share",
+    return (
+        top_per_group(givers, ["legislator_id"], DONOR_ORDER, count, "donor_rank")
+        .join(totals, "legislator_id")
+        .selectExpr(
+            "legislator_id", "donor_rank", "donor_key", "net_amount", "donations", "last_date",
+            f"{share_of('net_amount', 'total')} AS share",
+        )
     )
 
 
@@ -86,10 +91,15 @@ def dashboard_cube(donations: DataFrame, legislators: DataFrame) -> DataFrame:
     The cube multiplies its input by 16, so that input is first cut down to one row per cell and
     legislator and one per cell and donor. Both then fit one distinct column.
     """
-    members = legislators.selectExpr("id AS legislator_id", "coalesce(party_affiliation, 'Unknown') AS party_affiliation", "chamber")
-    cells = derive(lookup(donations, members, ["legislator_id"], "inner"), donor_type="coalesce(donor_type, 'Unknown')")
+    members = legislators.selectExpr(
+        "id AS legislator_id", "coalesce(party_affiliation, 'Unknown') AS party_affiliation", "chamber"
+    )
+    cells = derive(lookup(donations, members, ["legislator_id"]), donor_type="coalesce(donor_type, 'Unknown')")
     parties = cells.groupingSets(
-        [[*CUBE_DIMENSIONS, "legislator_id"], [*CUBE_DIMENSIONS, "donor_key"]], *CUBE_DIMENSIONS, "legislator_id", "donor_key"
+        [[*CUBE_DIMENSIONS, "legislator_id"], [*CUBE_DIMENSIONS, "donor_key"]],
+        *CUBE_DIMENSIONS,
+        "legislator_id",
+        "donor_key",
     ).agg(*named(donations="count(*)", amount=money_sum("amount")))
     for dimension in CUBE_DIMENSIONS:
         parties = derive(parties, **{dimension: f"explode(array({dimension}, NULL))"})
@@ -111,7 +121,10 @@ def funding_sources_build(spark: SparkSession, data_dir: str, out_dir: str | Non
     with job_store(spark, out_dir, "funding_sources_build").commit() as draft:
         stored = draft.replace("funding_sources", sources)
         funded = stored.selectExpr("legislator_id").distinct()
-        orphans = flag_orphans(funded, "legislator_id", read_table(spark, data_dir, "legislators"), "orphan").where("orphan")
+        orphans = (
+            flag_orphans(funded, "legislator_id", read_table(spark, data_dir, "legislators"), "orphan")
+            .where("orphan")
+        )
         require_empty(orphans, "Funding sources must belong to a legislator")
     return stored
 
@@ -141,5 +154,7 @@ def top_donors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 @job
 def funding_dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish funding totals for every mix of cycle, party, chamber and donor type that one can filter on."""
-    cube = dashboard_cube(read_legislator_donations(spark, data_dir, out_dir), read_table(spark, data_dir, "legislators"))
+    cube = dashboard_cube(
+        read_legislator_donations(spark, data_dir, out_dir), read_table(spark, data_dir, "legislators")
+    )
     return job_store(spark, out_dir, "funding_dashboard_cube").publish("cube", cube)

@@ -15,7 +15,10 @@ from rotunda.sources.tables import read_table
 
 
 def _legislator_keys(legislators: DataFrame, key: str) -> DataFrame:
-    return legislators.selectExpr("id AS legislator_id", f"{name_key('full_name')} AS {key}").where(f"{key} IS NOT NULL")
+    return (
+        legislators.selectExpr("id AS legislator_id", f"{name_key('full_name')} AS {key}")
+        .where(f"{key} IS NOT NULL")
+    )
 
 
 def _namesakes(legislators: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def suggest_near_matches(links: DataFrame, legislators: DataFrame) -> DataFrame:
     near = one_edit_pairs(unmatched, candidates, "recipient_key", "legislator_key")
     pairs = materialize(lookup(candidates, near, ["legislator_key"], "inner"))
     totals = pairs.groupBy("recipient_key").agg(*named(suggestions="count(*)")).join(unmatched, "recipient_key")
-    return lookup(pairs, totals, ["recipient_key"], "inner").selectExpr(
+    return lookup(pairs, totals, ["recipient_key"]).selectExpr(
         "recipient_key", "legislator_id", "legislator_key", "suggestions", "net_amount"
     )
 

@@ -22,7 +22,8 @@ JOIN (FROM {_KEYS} QUALIFY count(*) OVER (PARTITION BY legislator_key) = 1) ON r
 WHERE kind != 'loan'"""
 
 NEAR_MATCHES = f"""
-SELECT r AS recipient_key, id AS legislator_id, k AS legislator_key, count(*) OVER (PARTITION BY r) AS suggestions, net_amount
+SELECT r AS recipient_key, id AS legislator_id, k AS legislator_key,
+       count(*) OVER (PARTITION BY r) AS suggestions, net_amount
 FROM (SELECT recipient_key AS r, net_amount FROM ({RECIPIENT_LINKS}) WHERE link_status = 'unmatched')
 JOIN (SELECT id, legislator_key AS k FROM {_KEYS}) ON abs(length(r) - length(k)) <= 1
 WHERE list_bool_or([

@@ -13,7 +13,7 @@ from rotunda.functions.text import trim
 from rotunda.operators.graph import page_rank, propagate, shortest_paths
 from rotunda.operators.joins import lookup
 from rotunda.plans.loads.legacy import read_donations
-from rotunda.session import materialize
+from rotunda.session import materialize, stage
 
 ITERATIONS = 20
 LARGEST_GIVERS = 10
@@ -31,7 +31,7 @@ class MoneyGraph(NamedTuple):
 def money_graph(donations: DataFrame) -> MoneyGraph:
     """One edge per giver and recipient. Loans, returns and gifts to oneself are no transfers."""
     transfers = donations.where("from_pk_id != to_pk_id AND coalesce(donate_type, '') NOT IN ('Return', 'Loan')")
-    edges = materialize(transfers.groupBy(*named(src="from_pk_id", dst="to_pk_id")).agg(*named(
+    edges = stage(transfers.groupBy(*named(src="from_pk_id", dst="to_pk_id")).agg(*named(
         weight=money_sum("amount"), from_elsewhere=f"bool_or(upper({trim('from_state')}) NOT IN ('', '{HOME_STATE}'))"
     )))
     ends = edges.selectExpr("*", "explode(array(src, dst)) AS node")
@@ -40,12 +40,12 @@ def money_graph(donations: DataFrame) -> MoneyGraph:
         given=money_sum("weight", "node = src"),
         outside_origin="count_if(node = dst) = 0 AND count_if(from_elsewhere) > 0",
     ))
-    return MoneyGraph(materialize(nodes), edges.drop("from_elsewhere"))
+    return MoneyGraph(stage(nodes), edges.drop("from_elsewhere"))
 
 
 def rank_entities(graph: MoneyGraph, iterations: int = ITERATIONS) -> DataFrame:
     """Weighted PageRank: an entity ranks high if money from high-ranking entities ends up with it."""
-    outgoing = lookup(graph.edges, graph.nodes.selectExpr("node AS src", "given"), ["src"], "inner")
+    outgoing = lookup(graph.edges, graph.nodes.selectExpr("node AS src", "given"), ["src"])
     shares = outgoing.selectExpr("src", "dst", "double(weight) / double(given) AS share")
     return page_rank(graph.nodes, shares, iterations).selectExpr("node AS entity_id", "score", "received", "given")
 
@@ -64,13 +64,20 @@ def trace_outside_money(graph: MoneyGraph, iterations: int = ITERATIONS) -> Data
     A committee passes on its own mix of money, wherever it has its address.
     """
     recipients = graph.nodes.where("received > 0").selectExpr("node", "received")
-    incoming = lookup(graph.edges, recipients.selectExpr("node AS dst", "received"), ["dst"], "inner")
+    incoming = lookup(graph.edges, recipients.selectExpr("node AS dst", "received"), ["dst"])
     from_outside = lookup(incoming, graph.nodes.where("outside_origin").selectExpr("node AS src"), ["src"], "semi")
-    direct = materialize(from_outside.groupBy(*named(node="dst")).agg(*named(value="double(sum(weight)) / double(max(received))")))
-    traced = propagate(incoming.selectExpr("src", "dst", "double(weight) / double(received) AS share"), direct, iterations)
+    direct = materialize(
+        from_outside.groupBy(*named(node="dst")).agg(*named(value="double(sum(weight)) / double(max(received))"))
+    )
+    traced = propagate(
+        incoming.selectExpr("src", "dst", "double(weight) / double(received) AS share"), direct, iterations
+    )
     both = recipients.join(direct.toDF("node", "direct"), "node", "left").join(traced, "node", "left")
     return both.selectExpr(
-        "node AS entity_id", "received", "coalesce(direct, 0) AS direct_share", "least(coalesce(value, 0), 1) AS traced_share"
+        "node AS entity_id",
+        "received",
+        "coalesce(direct, 0) AS direct_share",
+        "least(coalesce(value, 0), 1) AS traced_share",
     )
 
 

@@ -39,7 +39,9 @@ def _gift_days(searches: DataFrame, gifts: DataFrame) -> DataFrame:
 
 def _smallest_sufficient(dated_searches: DataFrame, gifts: DataFrame) -> DataFrame:
     """Each search with its ``gift``: going down the day's amounts, the last one met before its own."""
-    offers = gifts.groupBy(*_PAIR, "txn_date", "amount").agg(*named(offer="min(struct(amount, era, source_ref, txn_date))"))
+    offers = gifts.groupBy(*_PAIR, "txn_date", "amount").agg(*named(
+        offer="min(struct(amount, era, source_ref, txn_date))"
+    ))
     by_amount = materialize(stack([offers, derive(dated_searches, amount="needed")]))
     found = running(by_amount, [*_PAIR, "txn_date"], "-bigint(amount * 100)", "min", "offer", "gift")
     return found.where("needed IS NOT NULL").selectExpr(*_SEARCH, "gift")
@@ -47,7 +49,9 @@ def _smallest_sufficient(dated_searches: DataFrame, gifts: DataFrame) -> DataFra
 
 def match_returns(ledger: DataFrame) -> DataFrame:
     """Every return with the gift it most likely refunds and the days between them, if there is one."""
-    donations = materialize(ledger.where(IS_DONATION).selectExpr("era", "source_ref", "txn_date", "kind", "amount", *_PAIR))
+    donations = materialize(
+        ledger.where(IS_DONATION).selectExpr("era", "source_ref", "txn_date", "kind", "amount", *_PAIR)
+    )
     returns = derive(donations.where("kind = 'return'"), returned_on="txn_date", needed="abs(amount)")
     searches = returns.selectExpr(*_SEARCH).dropna().distinct()
     gifts = lookup(donations.where("kind = 'gift'"), searches.selectExpr(*_PAIR).distinct(), _PAIR, "semi")

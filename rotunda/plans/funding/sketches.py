@@ -40,7 +40,9 @@ def estimate_gift_quantiles(ledger: DataFrame) -> DataFrame:
         quantiles=f"percentile_approx(double(amount), array({fractions}), {QUANTILE_ACCURACY})",
         largest="max(amount)",
     ))
-    in_cents = (f"least(try_cast(quantiles[{place}] AS {MONEY}), largest) AS {name}" for place, name in enumerate(QUANTILES))
+    in_cents = (
+        f"least(try_cast(quantiles[{place}] AS {MONEY}), largest) AS {name}" for place, name in enumerate(QUANTILES)
+    )
     return summary.selectExpr("cycle", "donor_type", "gifts", *in_cents, "largest")
 
 

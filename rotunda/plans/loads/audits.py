@@ -58,7 +58,9 @@ def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = _spellings_by_era(spark, data_dir, "contributor_address_state", "contributor_state")
     cleaned = derive(spellings, cell=clean_cell("raw_text"))
     coded = derive(cleaned, state_code=f"IF(era = 'live', {live_state('cell')}, {archive_state('cell')})")
-    return coded.selectExpr("era", "raw_text", "state_code", f"{is_postal_code('state_code')} AS is_postal", "row_count")
+    return coded.selectExpr(
+        "era", "raw_text", "state_code", f"{is_postal_code('state_code')} AS is_postal", "row_count"
+    )
 
 
 @job

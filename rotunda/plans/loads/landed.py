@@ -54,7 +54,8 @@ def transaction_rows(sheet_rows: DataFrame) -> DataFrame:
 def archive_rows(sheet_rows: DataFrame) -> DataFrame:
     """Workbook rows with the 23 archive cells, which are found by header; absent ones are null."""
     cells = (
-        f"get(cells, int(array_position(headers, '{header}')) - 1) AS {cell}" for cell, header in ARCHIVE_HEADERS.items()
+        f"get(cells, int(array_position(headers, '{header}')) - 1) AS {cell}"
+        for cell, header in ARCHIVE_HEADERS.items()
     )
     return sheet_rows.where(f"{_SHEET_LAYOUT} = 'archive'").selectExpr(*FILE_LINEAGE, *cells)
 

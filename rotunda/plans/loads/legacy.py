@@ -61,7 +61,9 @@ class Scope:
 def measure_pages(responses: DataFrame) -> DataFrame:
     """Add each response's ``page_state`` and ``record_count``."""
     counted = derive(responses, record_count=json_pages.record_count("body"))
-    return derive(counted, page_state=page_state("record_count", "page_limit"), record_count="coalesce(record_count, 0)")
+    return derive(
+        counted, page_state=page_state("record_count", "page_limit"), record_count="coalesce(record_count, 0)"
+    )
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
@@ -76,8 +78,12 @@ def accepted_pages(responses: DataFrame) -> DataFrame:
     pull, so one very long pull is spread like any other.
     """
     stops = stop_pages(measure_pages(responses))
-    wanted = lookup(responses.selectExpr(*PULL_PAGE), stops, ["pull_id"], "inner").where(IS_ACCEPTED)
-    return responses.dropDuplicates(list(PULL_PAGE)).join(wanted.selectExpr(*PULL_PAGE).distinct(), list(PULL_PAGE))
+    wanted = lookup(responses.selectExpr(*PULL_PAGE).distinct(), stops, ["pull_id"], "inner").where(IS_ACCEPTED)
+    return _each_once(responses, wanted)
+
+
+def _each_once(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    return responses.dropDuplicates(list(PULL_PAGE)).join(wanted, list(PULL_PAGE), "semi")
 
 
 def typed_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -101,7 +107,9 @@ def page_records(pages: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, scope:
 def audit_scope(pages: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Records and their amount by the ``failed_fields`` that put them out of scope; null for those in it."""
     judged = route_rows(typed_records(pages, scope.FIELDS), scope.checks())
-    return judged.groupBy(*named(failed_fields="reason")).agg(*named(records="count(*)", total_amount=money_sum("amount")))
+    return judged.groupBy(*named(failed_fields="reason")).agg(*named(
+        records="count(*)", total_amount=money_sum("amount")
+    ))
 
 
 def read_donations(spark: SparkSession, data_dir: str, fields: Sequence[str] = LEGACY_FIELDS) -> DataFrame:
@@ -118,14 +126,15 @@ def load_donations(store: Store, responses: DataFrame, slices: int = 1) -> None:
     """
     sliced = derive(responses, slice=f"pmod(xxhash64(_metadata.file_path), {slices})")
     pages = materialize(
-        measure_pages(sliced).groupBy(*PULL_PAGE, "page_state").agg(*named(slice="min(slice)", digest="max(xxhash64(body))"))
+        measure_pages(sliced).groupBy(*PULL_PAGE, "page_state").agg(*named(
+            slice="min(slice)", digest="max(xxhash64(body))"
+        ))
     )
     accepted = judge_pages(pages).where("accepted")
     source = [slices, *pages.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()]
     done = store.facts["slices_done"] if store.facts.get("unfinished_source") == source else 0
     for number in range(done, slices):
-        own_pages = accepted.where(f"slice = {number}").selectExpr(*PULL_PAGE)
-        bodies = sliced.where(f"slice = {number}").dropDuplicates(list(PULL_PAGE)).join(own_pages, list(PULL_PAGE))
+        bodies = _each_once(sliced.where(f"slice = {number}"), accepted.where(f"slice = {number}"))
         with store.commit() as draft:
             write = draft.append if number else draft.replace
             write("donations" + UNFINISHED, page_records(bodies))
@@ -185,7 +194,9 @@ def legacy_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )))
     record_total = fields.where("field_name IS NULL").selectExpr("coalesce(max(present_records), 1)").first()[0]
     return derive(
-        fields.where("field_name IS NOT NULL"), fill_rate=f"filled_records / {record_total}L", all_null="filled_records = 0"
+        fields.where("field_name IS NOT NULL"),
+        fill_rate=f"filled_records / {record_total}L",
+        all_null="filled_records = 0",
     )
 
 

@@ -51,7 +51,8 @@ FROM (SELECT pull_id, page_number, record_number,
 
 DONATIONS = f"SELECT * EXCLUDE (activity_type, failed_fields) FROM ({_SCOPED}) WHERE failed_fields IS NULL"
 
-SCOPE_FAILURES = f"SELECT failed_fields, count(*) AS records, {total('amount')} AS total_amount FROM ({_SCOPED}) GROUP BY 1"
+SCOPE_FAILURES = f"""
+SELECT failed_fields, count(*) AS records, {total("amount")} AS total_amount FROM ({_SCOPED}) GROUP BY 1"""
 
 FIELD_PROFILE = f"""
 WITH records AS (SELECT record FROM ({_RECORDS}) WHERE json_type(record) = 'OBJECT'),

@@ -47,9 +47,13 @@ def rejoin_torn_rows(routed: DataFrame) -> DataFrame:
     seams = derive(failed.join(below, list(SHEET_ROW)), seam=f"explode(sequence({last_filled}, {_WIDTH}))")
     cells = f"slice(head, 1, seam - 1) || array(concat_ws(' ', head[seam - 1], tail[0])) || slice(tail, 2, {_WIDTH})"
     # The first row must bring the id and the second the date, or one of them is no part of the record.
-    between = seams.where(f"seam BETWEEN {LIVE_CELLS.index('transaction_id') + 2} AND {LIVE_CELLS.index('transaction_date')}")
+    between = seams.where(
+        f"seam BETWEEN {LIVE_CELLS.index('transaction_id') + 2} AND {LIVE_CELLS.index('transaction_date')}"
+    )
     recovered = keep_first(_valid_readings(derive(between, cells=cells)), SHEET_ROW, ["seam"])
-    return live.standardize_transactions(recovered).selectExpr(*SHEET_ROW, f"{_CELL_AT_SEAM} AS torn_column", *LIVE_CELLS)
+    return live.standardize_transactions(recovered).selectExpr(
+        *SHEET_ROW, f"{_CELL_AT_SEAM} AS torn_column", *LIVE_CELLS
+    )
 
 
 def suggest_comma_repairs(routed: DataFrame) -> DataFrame:
@@ -60,7 +64,9 @@ def suggest_comma_repairs(routed: DataFrame) -> DataFrame:
     have in the same columns.
     """
     def shapes(rows: DataFrame, cells: str, *kept: str) -> DataFrame:
-        return rows.selectExpr(*kept, f"posexplode({cells}) AS (place, cell)").selectExpr(*kept, "place", f"{_SHAPE} AS shape")
+        return rows.selectExpr(*kept, f"posexplode({cells}) AS (place, cell)").selectExpr(
+            *kept, "place", f"{_SHAPE} AS shape"
+        )
 
     usual = shapes(routed.where("disposition = 'clean'"), _CELLS).groupBy("place", "shape").count()
     too_long = routed.where("disposition = 'review' AND get(overflow, 0) IS NOT NULL").selectExpr(

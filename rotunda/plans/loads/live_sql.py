@@ -112,14 +112,16 @@ _SUBSTANCE = "to_json({'type': transaction_type, 'date': transaction_date, 'amou
 _NEWEST_FIRST = "landed_at DESC, source_sheet DESC, source_row_number DESC"
 
 CURRENT_TRANSACTIONS = f"""
-SELECT * EXCLUDE (landed_at), count(*) OVER same AS statements, count(DISTINCT {_SUBSTANCE}) OVER same > 1 AS conflicting
+SELECT * EXCLUDE (landed_at), count(*) OVER same AS statements,
+       count(DISTINCT {_SUBSTANCE}) OVER same > 1 AS conflicting
 FROM ({LANDED_TRANSACTIONS})
 WINDOW same AS (PARTITION BY filing_entity_id, transaction_id)
 QUALIFY row_number() OVER (same ORDER BY {_NEWEST_FIRST}) = 1"""
 
 REFRESHED_TRANSACTIONS = f"""
 WITH latest_per_side AS (
-    SELECT *, landed_at >= (SELECT date_trunc('month', max(landed_at)) FROM live_rows) AS is_new, {_SUBSTANCE} AS substance
+    SELECT *, landed_at >= (SELECT date_trunc('month', max(landed_at)) FROM live_rows) AS is_new,
+           {_SUBSTANCE} AS substance
     FROM ({LANDED_TRANSACTIONS})
     QUALIFY row_number() OVER (PARTITION BY filing_entity_id, transaction_id, is_new ORDER BY {_NEWEST_FIRST}) = 1)
 SELECT source_sheet, source_row_number, filing_entity_id, transaction_id, transaction_type, transaction_date,

@@ -49,7 +49,8 @@ def merge_statements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         STATEMENT_ORDER,
         statements="sum(statements)",
         conflicting=f"bool_or(conflicting) OR {_STATEMENTS_DIFFER}",
-        merge_action=f"CASE WHEN count(*) = 1 THEN 'inserted' WHEN {_STATEMENTS_DIFFER} THEN 'updated' ELSE 'restated' END",
+        merge_action=f"""CASE
+            WHEN count(*) = 1 THEN 'inserted' WHEN {_STATEMENTS_DIFFER} THEN 'updated' ELSE 'restated' END""",
     )
 
 

@@ -11,7 +11,7 @@ from rotunda.functions import prose
 from rotunda.functions.names import clean_name, surname
 from rotunda.functions.places import STATE_NAMES
 from rotunda.functions.text import capture, matches, substitute
-from rotunda.operators.dedup import keep_first, keep_last
+from rotunda.operators.dedup import keep_first, summarize_with_last
 from rotunda.operators.joins import lookup
 from rotunda.operators.ordering import number_rows
 from rotunda.sources.articles import decode_articles
@@ -44,7 +44,9 @@ def article_hits(hits: DataFrame, prefix: str = ARTICLE_PREFIX) -> DataFrame:
 
 def describe_fetches(fetches: DataFrame) -> DataFrame:
     """Each fetch with its page's ``opening`` and biography fields in place of the page itself."""
-    pages = fetches.selectExpr("fetch_id", "url", "status_code", "fetch_error", f"IF({FETCH_SUCCEEDED}, html, NULL) AS html")
+    pages = fetches.selectExpr(
+        "fetch_id", "url", "status_code", "fetch_error", f"IF({FETCH_SUCCEEDED}, html, NULL) AS html"
+    )
     return derive(
         decode_articles(pages),
         opening=prose.opening("page_text"),
@@ -56,7 +58,9 @@ def describe_fetches(fetches: DataFrame) -> DataFrame:
     ).drop("page_text", "links")
 
 
-def match_biographies(people: DataFrame, hits: DataFrame, fetches: DataFrame, prefix: str = ARTICLE_PREFIX) -> DataFrame:
+def match_biographies(
+    people: DataFrame, hits: DataFrame, fetches: DataFrame, prefix: str = ARTICLE_PREFIX
+) -> DataFrame:
     """One row per person: their best hit, the ``outcome`` of checking its page, and the fields found.
 
     A page is parsed once however many people it was found for, and only its few fields are joined
@@ -66,8 +70,8 @@ def match_biographies(people: DataFrame, hits: DataFrame, fetches: DataFrame, pr
     searched = people.selectExpr("id", "full_name", "chamber").join(
         best.selectExpr("legislator_id AS id", "href AS url", "snippet"), "id", "left"
     )
-    latest = keep_last(fetches, ["url"], ["fetched_at", "fetch_id"])
-    pages = describe_fetches(latest.join(best.selectExpr("href AS url").distinct(), "url"))
+    latest = summarize_with_last(fetches, ["url"], ["fetched_at", "fetch_id"])
+    pages = describe_fetches(latest.join(best.selectExpr("href AS url").distinct(), "url", "semi"))
     judged = derive(lookup(searched, pages, ["url"]), snippet_birth_year=prose.birth_year("snippet"), outcome=f"""CASE
         WHEN url IS NULL THEN 'no_hit'
         WHEN fetch_error IS NOT NULL OR status_code IS NULL THEN 'error'
@@ -102,7 +106,10 @@ def measure_coverage(report: DataFrame) -> DataFrame:
     counts = {"has_page": "count_if(has_page)", **{name: f"count({name})" for name in BIOGRAPHY_FIELDS}}
     totals = report.agg(*named(total_people="count(*)", **counts))
     return totals.unpivot("total_people", list(counts), "metric", "people_found").selectExpr(
-        "metric", "total_people", "people_found", "int(rint(try_divide(people_found, total_people) * 100)) AS percent_found"
+        "metric",
+        "total_people",
+        "people_found",
+        "int(rint(try_divide(people_found, total_people) * 100)) AS percent_found",
     )
 
 
@@ -161,7 +168,12 @@ def roster_search_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     people = read_table(spark, data_dir, "legislators").selectExpr("id", "full_name", "chamber")
     listed = derive(number_rows(people, ROSTER_ORDER, "list_position"), clean_name=clean_name("full_name"))
     return listed.selectExpr(
-        "id", "list_position", "full_name", "chamber", "clean_name", f"clean_name || {literal(SEARCH_SUFFIX)} AS search_phrase"
+        "id",
+        "list_position",
+        "full_name",
+        "chamber",
+        "clean_name",
+        f"clean_name || {literal(SEARCH_SUFFIX)} AS search_phrase",
     )
 
 

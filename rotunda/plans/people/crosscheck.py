@@ -19,12 +19,17 @@ def crosscheck(research: DataFrame, matches: DataFrame) -> DataFrame:
     research has it) or ``unknown``. Only verified pages count, and birthplaces are compared by state.
     """
     pages = matches.selectExpr(
-        "id AS legislator_id", "full_name", *(f"IF(outcome = 'verified', {name}, NULL) AS found_{name}" for name in COMPARED_FIELDS)
+        "id AS legislator_id",
+        "full_name",
+        *(f"IF(outcome = 'verified', {name}, NULL) AS found_{name}" for name in COMPARED_FIELDS),
     )
     fields = ", ".join(
-        f"struct('{name}' AS field_name, string({name}) AS researched, string(found_{name}) AS found)" for name in COMPARED_FIELDS
+        f"struct('{name}' AS field_name, string({name}) AS researched, string(found_{name}) AS found)"
+        for name in COMPARED_FIELDS
+    )
+    pairs = pages.join(research, "legislator_id", "left").selectExpr(
+        "legislator_id", "full_name", f"inline(array({fields}))"
     )
-    pairs = pages.join(research, "legislator_id", "left").selectExpr("legislator_id", "full_name", f"inline(array({fields}))")
     return derive(pairs, verdict=f"""CASE
         WHEN researched IS NULL THEN IF(found IS NULL, 'unknown', 'fillable')
         WHEN found IS NULL THEN 'unconfirmed'

@@ -55,7 +55,9 @@ def judge_exports(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _as_research_rows(records: DataFrame) -> DataFrame:
-    return conform(records.where("status = 'ok'"), MANUAL_RESEARCH.columns, created_at="landed_on", updated_at="landed_on")
+    return conform(
+        records.where("status = 'ok'"), MANUAL_RESEARCH.columns, created_at="landed_on", updated_at="landed_on"
+    )
 
 
 def current_research(files: DataFrame, legislators: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ def _value(header: str) -> str:
     return f"nullif({trim(field)}, '')"
 
 
-_TEXTS = ("birth_year_source", "birthplace", "birthplace_source", "gender", "denomination", "religion_source", "wikipedia_url")
+_TEXTS = (
+    "birth_year_source", "birthplace", "birthplace_source", "gender", "denomination", "religion_source", "wikipedia_url"
+)
 
 _CHECKED = f"""
 WITH lines AS ({_LINES}),

@@ -50,9 +50,14 @@ def member_cards(pages: DataFrame, site: Site = Site()) -> DataFrame:
     Each page is parsed once. Cards meet their biography tables, lose repeated names and get their
     numbers in windows that share one shuffle by page; no window is larger than a single page.
     """
-    parts = derive(
-        decode_roster_pages(pages), email=f"lower(coalesce(mail_text, {capture_or_null('table_text', site.mail_pattern)}))"
-    ).where("full_name != '' OR email IS NOT NULL").repartition("page_id")
+    parts = (
+        derive(
+            decode_roster_pages(pages),
+            email=f"lower(coalesce(mail_text, {capture_or_null('table_text', site.mail_pattern)}))",
+        )
+        .where("full_name != '' OR email IS NOT NULL")
+        .repartition("page_id")
+    )
     last_table = "max_by(table_text, IF(table_text IS NULL, NULL, position)) OVER (PARTITION BY page_id, email)"
     candidates = derive(parts, table_text=last_table).where("full_name != ''")
     cards = keep_first(candidates, ["page_id", "full_name"], ["position"]).where("card_lines IS NOT NULL")
@@ -75,7 +80,10 @@ def member_cards(pages: DataFrame, site: Site = Site()) -> DataFrame:
 
 def card_violations(cards: DataFrame) -> DataFrame:
     """One row per card and column that breaks a rule of the legislators table."""
-    found = cards.selectExpr(*CARD, "crawled_at", "full_name", "inline_outer(violations)").where("violation IS NOT NULL")
+    found = (
+        cards.selectExpr(*CARD, "crawled_at", "full_name", "inline_outer(violations)")
+        .where("violation IS NOT NULL")
+    )
     return found.selectExpr(*CARD, "column_name", "crawled_at", "full_name", "violation", "actual_length")
 
 
@@ -145,9 +153,13 @@ def seat_history(pages: DataFrame, cards: DataFrame) -> DataFrame:
         WHEN row_number() {in_time} = 1 THEN 'joined'
         WHEN lag(next_crawl) {in_time} != crawled_at THEN 'returned'
         WHEN lag({struct_of(SEAT)}) {in_time} != {struct_of(SEAT)} THEN 'changed' END""")
-    return derive(starts, version=f"int(count(start_reason) {in_time})").groupBy("full_name", "version", *SEAT).agg(*named(
-        valid_from="min(crawled_at)", valid_to="max_by(next_crawl, crawled_at)", start_reason="max(start_reason)"
-    ))
+    return (
+        derive(starts, version=f"int(count(start_reason) {in_time})")
+        .groupBy("full_name", "version", *SEAT)
+        .agg(*named(
+            valid_from="min(crawled_at)", valid_to="max_by(next_crawl, crawled_at)", start_reason="max(start_reason)"
+        ))
+    )
 
 
 def _read_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SETTINGS = {
+    # Joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # These tables are mostly repetitive text; without this, broadcasts would be sized by compressed bytes.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # Rules over 28 cells generate methods that the JVM would refuse to compile, and many classes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

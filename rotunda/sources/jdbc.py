@@ -19,7 +19,9 @@ def read_jdbc(
 
 def flatten_nested(rows: DataFrame) -> DataFrame:
     """The rows with arrays, maps, structs and variants as JSON text, which every database can hold."""
-    nested = [field.name for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))]
+    nested = [
+        field.name for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))
+    ]
     return derive(rows, **{name: f"to_json(`{name}`)" for name in nested})
 
 

@@ -33,7 +33,7 @@ def load_pages(draft: Draft, responses: DataFrame) -> None:
         return [lookup(draft.read(table), touched, ["pull_id"], "semi").selectExpr(*columns)] if started else []
 
     judged = materialize(judge_pages(stack([new.drop("body"), *earlier("pages", "*")])))
-    unloaded = stack([new.drop("page_state"), *earlier("held", "*")]).join(judged, list(PULL_PAGE))
+    unloaded = stack([new.drop("page_state"), *earlier("held", "*")]).join(judged.hint("merge"), list(PULL_PAGE))
     waiting = derive(unloaded, body="IF(stop_state IS NULL AND page_number > stop_page, body, NULL)")
     loaded_before = earlier("pulls", "pull_id", "records_loaded AS records", "loaded_amount AS amount")
     records, *_ = concurrently(draft.spark, [

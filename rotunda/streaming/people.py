@@ -37,7 +37,8 @@ def merge_roster(draft: Draft, pages: DataFrame) -> None:
         seen, ["full_name"], ["last_seen", "chamber", *CARD], first_seen="min(first_seen)", sightings="sum(sightings)"
     )
     concurrently(draft.spark, [
-        lambda: draft.upsert("roster", merged, ["full_name"]), lambda: draft.append("quarantine", card_violations(cards)),
+        lambda: draft.upsert("roster", merged, ["full_name"]),
+        lambda: draft.append("quarantine", card_violations(cards)),
     ])
 
 
@@ -47,7 +48,11 @@ def match_as_they_arrive(people: DataFrame, hits: DataFrame, fetches: DataFrame)
     Either side may come first, by any margin, so both stay in the join's state; of a page that is
     only its opening text.
     """
-    sought = article_hits(hits).selectExpr("legislator_id", "hit_rank", "href AS url").dropDuplicates(["legislator_id", "hit_rank"])
+    sought = (
+        article_hits(hits)
+        .selectExpr("legislator_id", "hit_rank", "href AS url")
+        .dropDuplicates(["legislator_id", "hit_rank"])
+    )
     names = people.selectExpr("id AS legislator_id", f"{surname('full_name')} AS surname")
     salted = derive(sought.join(names, "legislator_id"), salt=f"int(pmod(xxhash64(legislator_id), {URL_SALTS}))")
     pages = describe_fetches(fetches).selectExpr(
@@ -55,7 +60,12 @@ def match_as_they_arrive(people: DataFrame, hits: DataFrame, fetches: DataFrame)
     )
     copies = derive(pages, salt=f"explode(sequence(0, {URL_SALTS - 1}))")
     return salted.join(copies, ["url", "salt"]).selectExpr(
-        "legislator_id", "hit_rank", "fetch_id", "url", "status_code", f"{prose.names_subject('opening', 'surname')} AS verified"
+        "legislator_id",
+        "hit_rank",
+        "fetch_id",
+        "url",
+        "status_code",
+        f"{prose.names_subject('opening', 'surname')} AS verified",
     )
 
 

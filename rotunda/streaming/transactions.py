@@ -57,7 +57,9 @@ class TransactionSummary:
 
     def statements(self, transactions: DataFrame) -> DataFrame:
         """Clean transactions cut down to the columns that the journal keeps."""
-        columns = (*TRANSACTION, *STATEMENT_ORDER, *self.groups, "transaction_type", "transaction_date", "transaction_amount")
+        columns = (
+            *TRANSACTION, *STATEMENT_ORDER, *self.groups, "transaction_type", "transaction_date", "transaction_amount"
+        )
         return derive(transactions, **self.groups).selectExpr(*dict.fromkeys(columns))
 
     def apply_batch(self, draft: Draft, statements: DataFrame) -> None:
@@ -75,7 +77,9 @@ def journal_entries(journal: DataFrame, arrived: DataFrame) -> DataFrame:
     """The entries that put newly arrived statements into force; one older than the standing one makes none."""
     order = ", ".join(STATEMENT_ORDER)
     standing = latest_statements(lookup(journal, arrived, TRANSACTION, "semi")).selectExpr(
-        *TRANSACTION, f"struct({order}) AS standing_since", f"struct({', '.join(arrived.columns)}, -1 AS sign) AS reversal"
+        *TRANSACTION,
+        f"struct({order}) AS standing_since",
+        f"struct({', '.join(arrived.columns)}, -1 AS sign) AS reversal",
     )
     newer = lookup(arrived, standing, TRANSACTION).where(f"standing_since IS NULL OR standing_since < struct({order})")
     entries = newer.selectExpr(f"inline(array(struct({', '.join(arrived.columns)}, 1 AS sign), reversal))")
@@ -95,8 +99,13 @@ def _monthly_totals(journal: DataFrame) -> DataFrame:
 def _yearly_giving(journal: DataFrame) -> DataFrame:
     """Gifts are summed per day first, so the running sum's window has 366 rows at most."""
     donor_year = ("filing_entity_id", "donor_key", "txn_year")
-    gifts = journal.where("transaction_type = 'Contribution' AND transaction_amount > 0").dropna(subset=list(donor_year))
-    days = gifts.groupBy(*donor_year, "transaction_date").agg(*named(gifts="sum(sign)", amount=money_sum("sign * transaction_amount")))
+    gifts = (
+        journal.where("transaction_type = 'Contribution' AND transaction_amount > 0")
+        .dropna(subset=list(donor_year))
+    )
+    days = gifts.groupBy(*donor_year, "transaction_date").agg(*named(
+        gifts="sum(sign)", amount=money_sum("sign * transaction_amount")
+    ))
     accrued = derive(days, so_far=f"sum(amount) OVER (PARTITION BY {', '.join(donor_year)} ORDER BY transaction_date)")
     return accrued.groupBy(*donor_year).agg(*named(
         crossed_on=f"min(IF(so_far >= {LARGE_DONOR_DOLLARS}, transaction_date, NULL))",
@@ -114,19 +123,27 @@ MONTHLY_TOTALS = TransactionSummary(
 
 LARGE_DONORS = TransactionSummary(
     table="alerts",
-    groups={"filing_entity_id": "filing_entity_id", "donor_key": name_key(LIVE_DONOR), "txn_year": "year(transaction_date)"},
+    groups={
+        "filing_entity_id": "filing_entity_id", "donor_key": name_key(LIVE_DONOR), "txn_year": "year(transaction_date)"
+    },
     summarize=_yearly_giving,
     keep="crossed_on IS NOT NULL",
 )
 
 
 def _stream_routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.route_transactions(stream_table(spark, data_dir, "live_rows"), read_table(spark, data_dir, "live_corrections"))
+    return live.route_transactions(
+        stream_table(spark, data_dir, "live_rows"), read_table(spark, data_dir, "live_corrections")
+    )
 
 
-def _keep_summary(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, summary: TransactionSummary) -> DataFrame:
+def _keep_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, summary: TransactionSummary
+) -> DataFrame:
     store = job_store(spark, out_dir, name)
-    run_batches(summary.statements(live.clean_transactions(_stream_routed(spark, data_dir))), store, summary.apply_batch)
+    run_batches(
+        summary.statements(live.clean_transactions(_stream_routed(spark, data_dir))), store, summary.apply_batch
+    )
     return store.read(summary.table)
 
 

@@ -11,7 +11,8 @@ FROM ({ROW_DISPOSITIONS}) LEFT JOIN ({CLEAN_TRANSACTIONS}) USING (source_sheet,
 
 WEEKLY_REVIEW_RATES = f"""
 SELECT landed_at::DATE - back::INTEGER AS window_start, count(*) AS landed_rows,
-       count(*) FILTER (disposition = 'review') AS review_rows, count(*) FILTER (disposition = 'excluded') AS excluded_rows,
+       count(*) FILTER (disposition = 'review') AS review_rows,
+       count(*) FILTER (disposition = 'excluded') AS excluded_rows,
        review_rows / landed_rows AS review_rate, landed_rows >= 20 AND review_rows > 0.08 * landed_rows AS alert
 FROM (SELECT landed_at, disposition, unnest(range(7)) AS back FROM ({ROUTED_ROWS})) GROUP BY 1"""
 
@@ -27,7 +28,8 @@ LARGE_DONOR_ALERTS = f"""
 WITH gifts AS (
     SELECT filing_entity_id, {name_key(LIVE_DONOR)} AS donor_key, year(transaction_date)::INTEGER AS txn_year,
            transaction_date, transaction_amount,
-           sum(transaction_amount) OVER (PARTITION BY filing_entity_id, donor_key, txn_year ORDER BY transaction_date) AS so_far
+           sum(transaction_amount) OVER (PARTITION BY filing_entity_id, donor_key, txn_year
+                                         ORDER BY transaction_date) AS so_far
     FROM ({CURRENT_TRANSACTIONS})
     WHERE transaction_type = 'Contribution' AND transaction_amount > 0
       AND filing_entity_id IS NOT NULL AND donor_key IS NOT NULL)

@@ -89,7 +89,12 @@ def _live_rows(chance) -> Iterator[dict]:
 
 
 def _corrections(chance) -> Iterator[dict]:
-    values = {"transaction_date": [*DAYS, None], "transaction_amount": AMOUNTS, "exclusion_reason": ["Torn", None], "Amended": ["N"]}
+    values = {
+        "transaction_date": [*DAYS, None],
+        "transaction_amount": AMOUNTS,
+        "exclusion_reason": ["Torn", None],
+        "Amended": ["N"],
+    }
     for number in range(0, 3100, 5):
         for name in chance.sample(list(values), 2):
             yield _draw(chance, new_value=values[name], reviewed_on=[date(2026, 1, 1), date(2026, 2, 1)]) | {
@@ -144,14 +149,18 @@ def _record(chance) -> object:
         **{f"{slot}_{day}_date": filing_days for slot in ("report", "report2") for day in ("submit", "due")},
         note=[None, {"nested": 1}, []],
     )
-    return chance.choice([{name: value for name, value in record.items() if chance.random() < 0.98}] * 60 + [None, 7, [1]])
+    return chance.choice(
+        [{name: value for name, value in record.items() if chance.random() < 0.98}] * 60 + [None, 7, [1]]
+    )
 
 
 def _responses(chance) -> Iterator[dict]:
     for pull in range(60):
         for page in chance.sample(range(6), 5):
             body = json.dumps({"output": [_record(chance) for _ in range(chance.choice([20] * 8 + [21, 3, 0]))]})
-            broken = [None, "", "null", body[:-1], body + "{}", f"[{body}]", '{"output": {}}', '{"output": [oops]}', "{}"]
+            broken = [
+                None, "", "null", body[:-1], body + "{}", f"[{body}]", '{"output": {}}', '{"output": [oops]}', "{}"
+            ]
             response = _draw(chance, body=[body] * 70 + broken, fetched_at=TIMES)
             yield from [response | {"pull_id": pull, "page_number": page, "page_limit": 20}] * chance.choice([1, 1, 2])
 

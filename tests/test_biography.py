@@ -42,7 +42,10 @@ def test_every_outcome_has_its_note(spark):
         fetch(5, "Stub"), fetch(6, "Stub", "<b>L</b>&#69;E"),
         fetch(7, "Lee", "Lee (born 1961), born in Ohio"),
     ]
-    tables = (raw_table(spark, *table) for table in (("legislators", people), ("search_hits", hits), ("fetched_pages", fetches)))
+    tables = (
+        raw_table(spark, *table)
+        for table in (("legislators", people), ("search_hits", hits), ("fetched_pages", fetches))
+    )
     assert rows_of(biography.enrichment_report(biography.match_biographies(*tables)), "id", "birth_year", "notes") == [
         (0, None, "No Wikipedia page found"),
         (1, None, "Error: not fetched"),
@@ -62,8 +65,12 @@ def test_only_an_elements_first_link_offers_a_website(spark):
         '<th>Website<br></th><td><a href="http://a"></td>': (None, None),
         '<th>WEBSITE</th><td><a href="http://a"></td>': (None, None),
         '<tr><th>Website</th></tr><td><a href="http://a"></td>': (None, None),
-        '<th>Website</th><td><a></a><a href="http://a"></a></td><th>website</th><td><a href="http://b">': ("http://b", "infobox"),
-        external + '<ul><li>Blog<a href="http://a"></li><li>CAMPAIGN<a href="http://b"></li></ul>': ("http://b", "external_links"),
+        '<th>Website</th><td><a></a><a href="http://a"></a></td><th>website</th><td><a href="http://b">': (
+            "http://b", "infobox"
+        ),
+        external + '<ul><li>Blog<a href="http://a"></li><li>CAMPAIGN<a href="http://b"></li></ul>': (
+            "http://b", "external_links"
+        ),
         external + '<ul></ul><ul><li>Official<a href="http://a"></li></ul>': (None, None),
     }
     pages = raw_table(spark, "fetched_pages", [fetch(number, "Page", html) for number, html in enumerate(cases)])
@@ -73,7 +80,9 @@ def test_only_an_elements_first_link_offers_a_website(spark):
 
 @pytest.mark.parametrize("found, total, percent", [(23, 40, 57), (1, 8, 12), (3, 8, 38), (0, 0, None)])
 def test_percentages_send_ties_to_even(spark, found, total, percent):
-    report = spark.range(total).selectExpr(f"id < {found} AS has_page", *(f"NULL AS {name}" for name in biography.BIOGRAPHY_FIELDS))
+    report = spark.range(total).selectExpr(
+        f"id < {found} AS has_page", *(f"NULL AS {name}" for name in biography.BIOGRAPHY_FIELDS)
+    )
     assert ("has_page", total, found, percent) in rows_of(biography.measure_coverage(report))
 
 
@@ -82,7 +91,9 @@ def first_matches(patterns, text, group):
 
 
 def birth_year(text):
-    years = (re.findall(prose.BIRTH_YEAR_PATTERN, phrase) for phrase in first_matches(prose.BIRTH_DATE_PATTERNS, text, 0))
+    years = (
+        re.findall(prose.BIRTH_YEAR_PATTERN, phrase) for phrase in first_matches(prose.BIRTH_DATE_PATTERNS, text, 0)
+    )
     return next((int(found[0]) for found in years if found), None)
 
 
@@ -94,12 +105,15 @@ def page_fields(html, text):
     ]
     words = re.findall(r"\w+", text[:3000].lower())
     (fewer, _), (more, leader) = sorted([
-        (sum(map(words.count, ("he", "his", "him"))), "Male"), (sum(map(words.count, ("she", "her", "hers"))), "Female"),
+        (sum(map(words.count, ("he", "his", "him"))), "Male"),
+        (sum(map(words.count, ("she", "her", "hers"))), "Female"),
     ])
     labels = [label.title() for label in first_matches([prose.GENDER_PATTERN], text, 1)]
     items = re.findall("(?s)<li>.*?</li>", html.partition('id="External_links"')[2].partition("</ul>")[0])
     holders = [("infobox", cell) for cell in re.findall("[Ww]ebsite</th><td>(.*?)</td>", html)] + [
-        ("external_links", item) for item in items if re.search("(?i)official|website|campaign", re.sub("<.*?>", "", item))
+        ("external_links", item)
+        for item in items
+        if re.search("(?i)official|website|campaign", re.sub("<.*?>", "", item))
     ]
     sites = [
         (unescape(href), section)
@@ -109,7 +123,9 @@ def page_fields(html, text):
         "page_year": birth_year(text),
         "birthplace": next((place for place in places if 4 <= len(place) <= 59), None),
         "gender": labels[0] if labels else leader if more >= 3 and more > fewer else None,
-        "religion": next((faith for faith in first_matches(prose.RELIGION_PATTERNS, text, 1) if 3 <= len(faith) <= 79), None),
+        "religion": next(
+            (faith for faith in first_matches(prose.RELIGION_PATTERNS, text, 1) if 3 <= len(faith) <= 79), None
+        ),
         **dict(zip(("official_website", "site_in"), sites[0] if sites else ())),
     }
 
@@ -134,12 +150,16 @@ def surnames(sample_dir):
 @pytest.fixture(scope="module")
 def top_hits(sample_dir):
     hits = {(hit["legislator_id"], hit["hit_rank"]): hit for hit in sample_rows(sample_dir, "search_hits")}
-    return [hit for (_, rank), hit in sorted(hits.items()) if rank <= 5 and biography.ARTICLE_PREFIX in (hit["href"] or "")]
+    return [
+        hit for (_, rank), hit in sorted(hits.items()) if rank <= 5 and biography.ARTICLE_PREFIX in (hit["href"] or "")
+    ]
 
 
 @pytest.fixture(scope="module")
 def people(sample_dir, surnames, top_hits):
-    attempts = sorted(sample_rows(sample_dir, "fetched_pages"), key=lambda attempt: (attempt["fetched_at"], attempt["fetch_id"]))
+    attempts = sorted(
+        sample_rows(sample_dir, "fetched_pages"), key=lambda attempt: (attempt["fetched_at"], attempt["fetch_id"])
+    )
     latest = {attempt["url"]: attempt for attempt in attempts}
     found = []
     for person in sample_rows(sample_dir, "legislators"):
@@ -165,7 +185,9 @@ def people(sample_dir, surnames, top_hits):
 def test_sample_fields(spark, sample_dir, people, query, only_verified, found_in):
     result = query(spark, sample_dir)
     columns = [found_in if name == "found_in" else name for name in result.columns]
-    assert_same_rows(result.collect(), [map(person.get, columns) for person in people if person["has_page"] or not only_verified])
+    assert_same_rows(
+        result.collect(), [map(person.get, columns) for person in people if person["has_page"] or not only_verified]
+    )
 
 
 def test_sample_report_and_coverage(spark, sample_dir, people, tmp_path):
@@ -176,11 +198,17 @@ def test_sample_report_and_coverage(spark, sample_dir, people, tmp_path):
     files = sorted(Path(store.folders("report")[0]).glob("*.csv"))
     lines = [line for file in files for line in csv.DictReader(file.read_text("utf-8").splitlines())]
     assert list(lines[0]) == report.columns
-    assert [(line["chamber"], line["full_name"]) for line in lines] == sorted((row["chamber"], row["full_name"]) for row in people)
+    assert [(line["chamber"], line["full_name"]) for line in lines] == sorted(
+        (row["chamber"], row["full_name"]) for row in people
+    )
 
-    counts = {name: sum(bool(person.get(name)) for person in people) for name in ("has_page", *biography.BIOGRAPHY_FIELDS)}
+    counts = {
+        name: sum(bool(person.get(name)) for person in people) for name in ("has_page", *biography.BIOGRAPHY_FIELDS)
+    }
     coverage = sorted((name, len(people), count, round(count / len(people) * 100)) for name, count in counts.items())
-    assert rows_of(store.read("coverage")) == rows_of(biography.biography_coverage_report(spark, sample_dir)) == coverage
+    assert rows_of(store.read("coverage")) == rows_of(
+        biography.biography_coverage_report(spark, sample_dir)
+    ) == coverage
 
 
 def test_sample_hits_and_pages_streamed_in_any_order(spark, sample_dir, surnames, top_hits, tmp_path):
@@ -200,7 +228,9 @@ def test_sample_hits_and_pages_streamed_in_any_order(spark, sample_dir, surnames
 
 def test_research_is_checked_against_verified_pages_only(spark):
     fields = "birth_year int, birthplace string, wikipedia_url string"
-    research = spark.createDataFrame([(1, 1950, "Ely, nevada", None), (2, 1950, None, None)], f"legislator_id long, {fields}")
+    research = spark.createDataFrame(
+        [(1, 1950, "Ely, nevada", None), (2, 1950, None, None)], f"legislator_id long, {fields}"
+    )
     matches = spark.createDataFrame(
         [(1, "Al Lee", "verified", 1951, "Nevada", WIKI), (2, "Bo Kim", "wrong_person", 1950, None, WIKI)],
         f"id long, full_name string, outcome string, {fields}",

@@ -56,4 +56,7 @@ def test_frequent_donors_are_all_found_and_rare_ones_are_not(ledger, gifts):
         total = counts.sum()
         reported = {row.donor_key: row for row in rows if row.era == era}
         assert set(counts[counts >= 0.002 * total].index) <= set(reported) <= set(counts[counts >= 0.001 * total].index)
-        assert all(row.era_gifts == total and abs(row.approx_gifts - counts[key]) <= 0.001 * total for key, row in reported.items())
+        assert all(
+            row.era_gifts == total and abs(row.approx_gifts - counts[key]) <= 0.001 * total
+            for key, row in reported.items()
+        )

@@ -1,8 +1,11 @@
 """What holds for all jobs: they run on empty tables, have sound plans, and work from the command line."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from rotunda import cli
 from rotunda.catalog import all_jobs, run_job
@@ -10,6 +13,7 @@ from rotunda.plans.funding.ledger import read_ledger
 from rotunda.plans.loads import archive, audits, live
 from rotunda.plans.people import biography, roster
 from rotunda.schemas import RAW_TABLES
+from rotunda.sources import articles, roster_pages, workbooks
 from rotunda.sources.tables import read_table, scan_table
 from tests.support import land, physical_plan, rows_of, settings
 
@@ -33,7 +37,9 @@ def test_job_runs_on_empty_tables(spark, empty_folders, name):
 
 
 def test_the_archive_is_standardized_without_a_shuffle(spark, tiny_dir):
-    assert "Exchange" not in physical_plan(archive.standardize_contributions(scan_table(spark, tiny_dir, "archive_rows")))
+    assert "Exchange" not in physical_plan(
+        archive.standardize_contributions(scan_table(spark, tiny_dir, "archive_rows"))
+    )
 
 
 def test_a_table_with_enough_files_is_not_spread(spark, tmp_path):
@@ -44,7 +50,9 @@ def test_a_table_with_enough_files_is_not_spread(spark, tmp_path):
 
 def test_corrections_are_broadcast_only_while_they_are_small(spark, tiny_dir):
     def routed():
-        return live.route_transactions(*(scan_table(spark, tiny_dir, name) for name in ("live_rows", "live_corrections")))
+        return live.route_transactions(
+            *(scan_table(spark, tiny_dir, name) for name in ("live_rows", "live_corrections"))
+        )
 
     small = routed()
     assert "BroadcastHashJoin" in physical_plan(small)
@@ -54,11 +62,15 @@ def test_corrections_are_broadcast_only_while_they_are_small(spark, tiny_dir):
 
 
 def test_the_ledger_stays_in_the_jvm_and_has_no_serial_step(spark, tiny_dir):
-    assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", physical_plan(read_ledger(spark, tiny_dir)))
+    assert not re.search(
+        "Python|InArrow|Cartesian|NestedLoop|SinglePartition", physical_plan(read_ledger(spark, tiny_dir))
+    )
 
 
 def test_a_filter_on_the_archive_does_not_parse_amounts_again(spark, tiny_dir):
-    plan = physical_plan(archive.read_contributions(spark, tiny_dir).where("contr_amount > 0").select("transaction_type"))
+    plan = physical_plan(
+        archive.read_contributions(spark, tiny_dir).where("contr_amount > 0").select("transaction_type")
+    )
     assert plan.count("regexp_extract(contr_amount") == 1
     assert "contr_date" not in plan
 
@@ -84,5 +96,13 @@ def test_the_command_line_lists_runs_and_shows(spark, tiny_dir, tmp_path, capsys
     assert "result: " in capsys.readouterr().out
     cli.main(["show", "vote_roll_calls", "result", "--out", str(tmp_path)])
     assert "party_split" in capsys.readouterr().out
+    cli.main(["rebuild", "archive_contributions_load", "--data", tiny_dir, "--out", str(tmp_path)])
+    assert "stored_rows" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="No such table"):
         cli.main(["show", "vote_roll_calls", "other", "--out", str(tmp_path)])
+
+
+@pytest.mark.parametrize("decoder", [articles._article, roster_pages._page_parts, workbooks._workbook_rows])
+def test_decoders_run_where_the_package_is_not_installed(decoder, tmp_path):
+    program = "import pickle, sys; list(pickle.load(sys.stdin.buffer)(b'')); assert 'rotunda' not in sys.modules"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(decoder), cwd=tmp_path, check=True)

@@ -40,7 +40,8 @@ EXAMPLES = {
     numbers.parse_truncated: {"2012.0": 2012, "12.9": 12, "-12.9": -12, "2e3": 2000, "3000000000": None, "soon": None},
     dates.parse_date: {
         **dict.fromkeys(
-            ["2024-03-04", "3/4/2024", "03/04/24", "mARCH 4, 2024", "\t2024-03-04T23:59:59\xa0", "2024-03-04 00:00:00"], MARCH_4
+            ["2024-03-04", "3/4/2024", "03/04/24", "mARCH 4, 2024", "\t2024-03-04T23:59:59\xa0", "2024-03-04 00:00:00"],
+            MARCH_4,
         ),
         "1/1/68": date(2068, 1, 1), "1/1/69": date(1969, 1, 1), "1582-10-10": date(1582, 10, 10),
         **dict.fromkeys([
@@ -65,7 +66,11 @@ EXAMPLES = {
         'Bo "Al Lee': 'Bo "Al Lee', "ÉA. Lee": "ÉA. Lee", "A.": "",
     },
     names.name_key: {
-        "Sample, Robin Q.": "ROBIN SAMPLE", "robin sample": "ROBIN SAMPLE", "a, b, c": "A, B, C", "Weiß": "WEISS", ",": None,
+        "Sample, Robin Q.": "ROBIN SAMPLE",
+        "robin sample": "ROBIN SAMPLE",
+        "a, b, c": "A, B, C",
+        "Weiß": "WEISS",
+        ",": None,
     },
     contributions.party_name: {"UNI": "Reform", "Non-partisan": "Non-Partisan", "rep": "rep"},
     contributions.election_name: {"g": "General", "Primary": "Primary", "general": None},
@@ -96,7 +101,9 @@ def test_worked_examples(spark, rule):
 
 
 CARD_EXAMPLES = {
-    cards.district_number: {("A District 1", "District 7, 8"): 7, ("District", "District 2"): None, ("District " + "9" * 30,): None},
+    cards.district_number: {
+        ("A District 1", "District 7, 8"): 7, ("District", "District 2"): None, ("District " + "9" * 30,): None
+    },
     cards.total_terms: {("3 Terms",): 3, ("Since 2018, 3 terms",): 2018, ("3rd term",): None},
     cards.seat: {("House Seat\xa0B",): "B", ("Seat C", "Seat A"): None},
     cards.occupation: {
@@ -144,7 +151,9 @@ def test_self_funding_needs_a_last_name(spark):
     }
 
     def classify(value):
-        return contributions.contributor_type((f"{value}[0]", f"{value}[1]"), (f"{value}[2]", f"{value}[3]"), f"{value}[4]")
+        return contributions.contributor_type(
+            (f"{value}[0]", f"{value}[1]"), (f"{value}[2]", f"{value}[3]"), f"{value}[4]"
+        )
 
     assert evaluate(spark, classify, cases, "array<string>") == list(cases.values())
 

@@ -54,7 +54,9 @@ def test_shortest_paths_follow_a_long_circle_and_prefer_the_least_via(spark):
 
 def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     groups = [range(2000), range(2000, 3000), *(range(start, start + 2) for start in range(3000, 3040, 2))]
-    edges = [(node, node + 1) for node in range(1999)] + [(2500, node) for node in groups[1]] + [tuple(pair) for pair in groups[2:]]
+    edges = [(node, node + 1) for node in range(1999)] + [(2500, node) for node in groups[1]] + [
+        tuple(pair) for pair in groups[2:]
+    ]
     members = {}
     for node, component in rows_of(connected_components(spark.createDataFrame(edges, "src long, dst long"))):
         members.setdefault(component, []).append(node)
@@ -79,7 +81,9 @@ def one_edit_apart(left, right):
 def test_all_texts_one_edit_apart_are_paired(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("a 😀", repeat=length)]
     left, right = (spark.createDataFrame([(text,) for text in [*texts, "a", None]], f"{name} string") for name in "lr")
-    assert rows_of(one_edit_pairs(left, right, "l", "r")) == sorted(pair for pair in product(texts, texts) if one_edit_apart(*pair))
+    assert rows_of(one_edit_pairs(left, right, "l", "r")) == sorted(
+        pair for pair in product(texts, texts) if one_edit_apart(*pair)
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
@@ -87,7 +91,9 @@ def test_all_similar_sets_are_paired(spark, threshold):
     generator = random.Random(3)
     sets = [{0, *generator.sample(range(1, generator.choice([12, 60])), generator.randint(0, 10))} for _ in range(150)]
     sets += [sets[7]] * 3 + [set(range(100, 400)), set(range(200, 500))]
-    members = spark.createDataFrame([(owner, token) for owner, tokens in enumerate(sets) for token in tokens], "owner int, token int")
+    members = spark.createDataFrame(
+        [(owner, token) for owner, tokens in enumerate(sets) for token in tokens], "owner int, token int"
+    )
     expected = [
         (a, b, len(sets[a] & sets[b]), similarity)
         for a, b in combinations([owner for owner, tokens in enumerate(sets) if len(tokens) >= 3], 2)

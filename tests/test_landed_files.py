@@ -27,7 +27,9 @@ def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
     """A workbook from each tab's row XML. The parts are numbered against the order of the tabs."""
     parts = {name: f"worksheets/sheet{len(sheets) - place}.xml" for place, name in enumerate(sheets)}
     tabs = "".join(f'<sheet name="{name}" r:id="{part}"/>' for name, part in parts.items())
-    links = "".join(f'<Relationship Id="{part}" Type="{LINKS}/worksheet" Target="/xl/{part}"/>' for part in parts.values())
+    links = "".join(
+        f'<Relationship Id="{part}" Type="{LINKS}/worksheet" Target="/xl/{part}"/>' for part in parts.values()
+    )
     links += f'<Relationship Id="s" Type="{LINKS}/sharedStrings" Target="strings.xml"/>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as book:
@@ -113,11 +115,18 @@ def test_loading_a_file_again_replaces_its_rows_and_keeps_the_others(spark, tmp_
         "Notes": grid(["Note"], ["hello"]),
     })
     out_dir = str(tmp_path / "out")
-    first = put(tmp_path / "1", {"workbook/a.xlsx": book, "download/b.csv": download(cells(3), cells(4)), "download/c.csv": b"?"})
+    first = put(
+        tmp_path / "1",
+        {"workbook/a.xlsx": book, "download/b.csv": download(cells(3), cells(4)), "download/c.csv": b"?"},
+    )
     assert rows_of(landed.landed_files_load(spark, first, out_dir)) == [
-        ("download/b.csv", 2, 0, 0, 0, 20), ("download/c.csv", 0, 0, 0, 0, 0), ("workbook/a.xlsx", 1, 1, 3, 1, Decimal("13.5")),
+        ("download/b.csv", 2, 0, 0, 0, 20),
+        ("download/c.csv", 0, 0, 0, 0, 0),
+        ("workbook/a.xlsx", 1, 1, 3, 1, Decimal("13.5")),
     ]
-    landed.landed_files_load(spark, put(tmp_path / "2", {"download/b.csv": download(), "download/c.csv": download(cells(5))}), out_dir)
+    landed.landed_files_load(
+        spark, put(tmp_path / "2", {"download/b.csv": download(), "download/c.csv": download(cells(5))}), out_dir
+    )
     store = job_store(spark, out_dir, "landed_files_load")
     assert rows_of(live.clean_output(store.read("outputs")), "transaction_id", "file_path") == [
         (1, "workbook/a.xlsx"), (5, "download/c.csv"),
@@ -140,9 +149,13 @@ def sheet_rows_by_pattern(path, content):
 
     shared = [plain(item) for item in re.findall("(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))]
     targets = dict(re.findall('Id="(.*?)".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
-    for number, (name, link) in enumerate(re.findall('<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"]), 1):
+    for number, (name, link) in enumerate(
+        re.findall('<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"]), 1
+    ):
         table = {}
-        for column, row, kind, xml in re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts["xl/" + targets[link]]):
+        for column, row, kind, xml in re.findall(
+            r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts["xl/" + targets[link]]
+        ):
             value = shared[int(plain(xml))] if 't="s"' in kind else plain(xml)
             if value not in MISSING_VALUES:
                 table.setdefault(int(row), {})[column] = value
@@ -162,7 +175,9 @@ def download_rows(path, content):
 def decoded(sample_dir):
     files = sample_rows(sample_dir, "source_files")
     return {
-        kind: [row for file in files if file["file_kind"] == kind for row in reader(file["file_path"], file["file_bytes"])]
+        kind: [
+            row for file in files if file["file_kind"] == kind for row in reader(file["file_path"], file["file_bytes"])
+        ]
         for kind, reader in (("workbook", sheet_rows_by_pattern), ("download", download_rows))
     }
 
@@ -175,14 +190,18 @@ def test_sample_files_agree_with_second_readers(spark, sample_dir, decoded):
 
 def test_sample_files_are_accounted_for_as_their_rows_would_be(spark, sample_dir, decoded, tmp_path):
     paths = [file["file_path"] for file in sample_rows(sample_dir, "source_files") if file["file_kind"] != "research"]
-    raw = [dict(zip(("source_sheet", "source_row_number", *LIVE_CELLS, "overflow"), row)) for row in decoded["download"]]
+    raw = [
+        dict(zip(("source_sheet", "source_row_number", *LIVE_CELLS, "overflow"), row)) for row in decoded["download"]
+    ]
     archived, other = [], []
     for number, (path, _, _, _, headers, values, overflow) in enumerate(decoded["workbook"]):
         place = {"source_sheet": path, "source_row_number": number}
         if len(headers) == 28 and headers[0] == LIVE_HEADERS[0]:
             raw.append({**place, **dict(zip(LIVE_CELLS, values)), "overflow": overflow})
         elif "ContrAmount" in headers:
-            archived.append({**place, **{cell: dict(zip(headers, values)).get(name) for cell, name in ARCHIVE_HEADERS.items()}})
+            archived.append(
+                {**place, **{cell: dict(zip(headers, values)).get(name) for cell, name in ARCHIVE_HEADERS.items()}}
+            )
         else:
             other.append(path)
     land(tmp_path, "live_rows", raw)
@@ -192,8 +211,12 @@ def test_sample_files_are_accounted_for_as_their_rows_would_be(spark, sample_dir
     _, archive = run_sql(tmp_path, f"SELECT source_sheet, contr_amount FROM ({STANDARD_CONTRIBUTIONS})")
 
     def account(path):
-        clean_amounts, archive_amounts = ([amount or 0 for file, amount in rows if file == path] for rows in (clean, archive))
+        clean_amounts, archive_amounts = (
+            [amount or 0 for file, amount in rows if file == path] for rows in (clean, archive)
+        )
         review = sum(row["source_sheet"] == path for row in raw) - len(clean_amounts)
-        return path, len(clean_amounts), review, len(archive_amounts), other.count(path), sum(clean_amounts + archive_amounts)
+        return path, len(clean_amounts), review, len(archive_amounts), other.count(path), sum(
+            clean_amounts + archive_amounts
+        )
 
     assert_same_rows(landed.landed_files_load(spark, sample_dir).collect(), map(account, paths))

@@ -67,18 +67,23 @@ def test_party_lean(spark, sample_dir, out_dir):
 def test_vote_prediction(spark, sample_dir, out_dir):
     predictions = vote_prediction.vote_prediction_model(spark, sample_dir, out_dir)
     _, votes = run_sql(sample_dir, f"""
-        SELECT legislator_id, bill_id, vote_year, side, IF(id % 10 = 0, 'test', 'train') FROM ({COUNTED_VOTES}) WHERE side != 'other'""")
+        SELECT legislator_id, bill_id, vote_year, side, IF(id % 10 = 0, 'test', 'train')
+        FROM ({COUNTED_VOTES}) WHERE side != 'other'""")
     assert_same_rows(predictions.drop("yea_probability", "predicted_side").collect(), votes)
 
     tally = Counter(vote[1:] for vote in votes)
     held_out = predictions.where("data_split = 'test'").collect()
-    baseline = sum(vote.side != max(("yea", "nay"), key=lambda side: tally[*vote[1:3], side, "train"]) for vote in held_out)
+    baseline = sum(
+        vote.side != max(("yea", "nay"), key=lambda side: tally[*vote[1:3], side, "train"]) for vote in held_out
+    )
     errors = sum(vote.side != vote.predicted_side for vote in held_out)
     assert errors <= 0.85 * baseline
     reported = job_store(spark, out_dir, "vote_prediction_model").read("accuracy").collect()
     assert_same_rows(reported, [(len(held_out), 1 - errors / len(held_out), 1 - baseline / len(held_out))])
 
-    swapped = derive(read_counted_votes(spark, sample_dir), side="IF(id % 10 = 0, map('yea', 'nay', 'nay', 'yea')[side], side)")
+    swapped = derive(
+        read_counted_votes(spark, sample_dir), side="IF(id % 10 = 0, map('yea', 'nay', 'nay', 'yea')[side], side)"
+    )
     again = vote_prediction.predict_votes(
         swapped, read_legislator_donations(spark, sample_dir, out_dir), read_table(spark, sample_dir, "legislators")
     )
@@ -88,7 +93,8 @@ def test_vote_prediction(spark, sample_dir, out_dir):
 def test_donor_segments(spark, sample_dir, out_dir):
     result = segments.donor_segments(spark, sample_dir, out_dir)
     _, measures = run_sql(sample_dir, f"""
-        SELECT donor_key, count(*), sum(amount), count(DISTINCT recipient_key), max(max(txn_date)) OVER () - max(txn_date)
+        SELECT donor_key, count(*), sum(amount), count(DISTINCT recipient_key),
+               max(max(txn_date)) OVER () - max(txn_date)
         FROM ({LEDGER}) WHERE kind = 'gift' AND amount > 0 AND donor_key IS NOT NULL GROUP BY donor_key""")
     assert_same_rows(result.drop("segment").collect(), measures)
 
@@ -107,10 +113,22 @@ def test_equal_donors_share_a_segment(spark):
 
 
 def test_industries_spread_from_seed_words_to_learned_clues(spark):
-    gifts = [(f"{owner} DAIRY CREAMERY", "ANYONE") for owner in "ABCDE"] + [(f"{owner} MINING", "ORE CAUCUS") for owner in "ABCDE"]
-    gifts += [(name, "ANYONE") for name in ("FARM INSURANCE", "A BANK", "ZED CREAMERY", "ZED HOLDINGS")] + [("DIG DEEP", "ORE CAUCUS")]
-    ledger = derive(spark.createDataFrame(gifts, "donor_key string, recipient_key string"), kind="'gift'", donor_type="'PAC'", amount="1")
-    tags = {name: tuple(tag) for name, *tag in rows_of(industries.tag_industries(ledger), "donor_key", "donation_industry", "basis", "clue")}
+    gifts = [(f"{owner} DAIRY CREAMERY", "ANYONE") for owner in "ABCDE"] + [
+        (f"{owner} MINING", "ORE CAUCUS") for owner in "ABCDE"
+    ]
+    gifts += [
+        (name, "ANYONE") for name in ("FARM INSURANCE", "A BANK", "ZED CREAMERY", "ZED HOLDINGS")
+    ] + [("DIG DEEP", "ORE CAUCUS")]
+    ledger = derive(
+        spark.createDataFrame(gifts, "donor_key string, recipient_key string"),
+        kind="'gift'",
+        donor_type="'PAC'",
+        amount="1",
+    )
+    tags = {
+        name: tuple(tag)
+        for name, *tag in rows_of(industries.tag_industries(ledger), "donor_key", "donation_industry", "basis", "clue")
+    }
     assert tags["FARM INSURANCE"] == ("Finance and insurance", "keyword", None)
     assert tags["ZED CREAMERY"] == ("Agriculture", "learned", "named CREAMERY")
     assert tags["DIG DEEP"] == ("Mining", "learned", "gives to ORE CAUCUS")
@@ -125,13 +143,21 @@ def test_most_sample_organizations_get_an_industry(spark, sample_dir, out_dir):
 def test_ideal_points_recover_planted_positions_within_each_party(spark):
     chance = random.Random(6)
     truth = [chance.uniform(-2, 2) for _ in range(60)]
-    people = [legislator(number, str(number), party_affiliation="Republican" if x > 0 else "Democrat") for number, x in enumerate(truth)]
+    people = [
+        legislator(number, str(number), party_affiliation="Republican" if x > 0 else "Democrat")
+        for number, x in enumerate(truth)
+    ]
     cuts = [(chance.uniform(-2, 2), chance.choice([-1, 1])) for _ in range(80)]
     votes = [
         (number, str(bill), 2024, "yea" if (x - cut) * direction + chance.gauss(0, 0.3) > 0 else "nay")
         for number, x in enumerate(truth[:50]) for bill, (cut, direction) in enumerate(cuts)
     ]
-    gifts = [(number, str(donor), 10) for number, x in enumerate(truth) for donor, (near, _) in enumerate(cuts) if abs(x - near) < 0.4]
+    gifts = [
+        (number, str(donor), 10)
+        for number, x in enumerate(truth)
+        for donor, (near, _) in enumerate(cuts)
+        if abs(x - near) < 0.4
+    ]
     points = ideal_points.fit_ideal_points(
         spark.createDataFrame(votes, "legislator_id long, bill_id string, vote_year int, side string"),
         spark.createDataFrame(gifts, "legislator_id long, donor_key string, amount int"),
@@ -147,13 +173,22 @@ def test_ideal_points_recover_planted_positions_within_each_party(spark):
 def test_linkage_finds_planted_donors_that_have_no_label(spark):
     # The donors are made up: couples who share a house, with initials, nicknames, typing errors and moves.
     chance = random.Random(7)
-    nicknames = {"WILLIAM": "BILL", "MARGARET": "PEGGY", "ROBERT": "BOB", **dict.fromkeys("ANN CARL DORA EMIL FAYE GUS HANK IDA JOEL".split())}
+    nicknames = {
+        "WILLIAM": "BILL",
+        "MARGARET": "PEGGY",
+        "ROBERT": "BOB",
+        **dict.fromkeys("ANN CARL DORA EMIL FAYE GUS HANK IDA JOEL".split()),
+    }
     records = {}
     for house in range(240):
         surname, city = "".join(chance.choices("ABCDEFGHIKLMNOPRSTU", k=8)), f"CITY {house % 9}"
         for person, first in enumerate(chance.sample(list(nicknames), 2), start=2 * house):
             home = (f"{house} MAIN ST", city, f"{house:05}")
-            variants = [(first[0], surname, *home), (first, surname[:3] + surname[4:], *home), (first, surname, f"BOX {person}", city, None)]
+            variants = [
+                (first[0], surname, *home),
+                (first, surname[:3] + surname[4:], *home),
+                (first, surname, f"BOX {person}", city, None),
+            ]
             records[first, surname, *home] = person, 9
             for spelling in [chance.choice(variants), (nicknames[first] or first, surname, *home)]:
                 records.setdefault(spelling, (person, 1))

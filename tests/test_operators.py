@@ -36,9 +36,18 @@ def test_split_cells_are_rejoined_once(spark):
 
 @pytest.fixture
 def corrected(spark):
-    rows = spark.createDataFrame([(key, "a", None, ["x"]) for key in range(1, 6)], "key int, a string, b string, overflow array<string>")
+    rows = spark.createDataFrame(
+        [(key, "a", None, ["x"]) for key in range(1, 6)], "key int, a string, b string, overflow array<string>"
+    )
     corrections = spark.createDataFrame(
-        [(1, "a", None), (2, "b", "new"), (2, "exclusion_reason", None), (3, "A", "no"), (4, "b", None), (9, "a", "lost")],
+        [
+            (1, "a", None),
+            (2, "b", "new"),
+            (2, "exclusion_reason", None),
+            (3, "A", "no"),
+            (4, "b", None),
+            (9, "a", "lost"),
+        ],
         "key int, field_name string, new_value string",
     )
     return rows, corrections, ["key"], ["a", "b"]
@@ -63,14 +72,18 @@ def test_each_correction_gets_its_outcome(corrected):
 
 def test_a_null_check_fails_and_exclusion_comes_first(spark):
     rows = spark.createDataFrame([(None,), (1,), (2,), (-1,)], "n int")
-    routed = route_rows(rows, {"odd": "n % 2 = 0", "not positive": "n > 0"}, excluded="n = -1", exclusion_reason="'by hand'")
+    routed = route_rows(
+        rows, {"odd": "n % 2 = 0", "not positive": "n > 0"}, excluded="n = -1", exclusion_reason="'by hand'"
+    )
     assert rows_of(routed) == [
         (None, "review", "odd; not positive"), (-1, "excluded", "by hand"), (1, "review", "odd"), (2, "clean", None),
     ]
 
 
 def test_null_keys_form_a_group_and_null_orders_come_first(spark):
-    rows = spark.createDataFrame([(None, 1, "a"), (None, 2, None), (1, None, "c"), (1, 0, "d")], "key int, at int, text string")
+    rows = spark.createDataFrame(
+        [(None, 1, "a"), (None, 2, None), (1, None, "c"), (1, 0, "d")], "key int, at int, text string"
+    )
     assert rows_of(keep_first(rows, ["key"], ["at"])) == [(None, 1, "a"), (1, None, "c")]
     assert rows_of(keep_last(rows, ["key"], ["at"])) == [(None, 2, None), (1, 0, "d")]
     assert rows_of(summarize_with_last(rows, ["key"], ["at"], n="count(*)")) == [(None, 2, None, 2), (1, 0, "d", 2)]
@@ -91,7 +104,12 @@ def test_a_lookup_splits_a_hot_key_even_against_a_grouped_table(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }):
-        totals = lookup(rows, counts, ["key"]).groupBy("key").agg(F.max("payload"), F.sum("count").alias("n")).where("n > 2")
+        totals = (
+            lookup(rows, counts, ["key"])
+            .groupBy("key")
+            .agg(F.max("payload"), F.sum("count").alias("n"))
+            .where("n > 2")
+        )
         assert [(row.key, row.n) for row in totals.collect()] == [(0, 60_000)]
     assert "skew=true" in physical_plan(totals)
 
@@ -110,15 +128,23 @@ def test_rows_are_numbered_across_many_ranges(spark):
 def test_running_values_carry_across_blocks(spark, function, combine):
     generator = random.Random(2)
     series = {
-        key: [(at, generator.choice([None, generator.randrange(-99, 99)])) for at in range(-40, 40) if generator.random() < 0.6]
+        key: [
+            (at, generator.choice([None, generator.randrange(-99, 99)]))
+            for at in range(-40, 40)
+            if generator.random() < 0.6
+        ]
         for key in (None, 1)
     }
 
     def skipping_nulls(so_far, value):
         return value if so_far is None else so_far if value is None else combine(so_far, value)
 
-    rows = spark.createDataFrame([(key, *point) for key, points in series.items() for point in points], "key int, at int, value int")
-    assert rows_of(running(rows, ["key"], "at", function, "value", "so_far", block_length=4), "key", "at", "so_far") == [
+    rows = spark.createDataFrame(
+        [(key, *point) for key, points in series.items() for point in points], "key int, at int, value int"
+    )
+    assert rows_of(
+        running(rows, ["key"], "at", function, "value", "so_far", block_length=4), "key", "at", "so_far"
+    ) == [
         (key, at, so_far)
         for key, points in series.items()
         for (at, _), so_far in zip(points, accumulate((value for _, value in points), skipping_nulls))
@@ -136,12 +162,16 @@ def test_a_pull_stops_at_its_first_page_that_is_not_full(spark):
     }
     pages = [(pull, *page) for pull, states in pulls.items() for page in states.items()]
     stops = stop_pages(spark.createDataFrame(pages * 2, "pull_id int, page_number int, page_state string"))
-    assert rows_of(stops) == [(1, 2, "short"), (2, 2, None), (3, 1, None), (4, 1, None), (5, 2, "unreadable"), (6, 1, None)]
+    assert rows_of(stops) == [
+        (1, 2, "short"), (2, 2, None), (3, 1, None), (4, 1, None), (5, 2, "unreadable"), (6, 1, None)
+    ]
 
 
 def test_every_kind_of_violation_is_found(spark):
     table = Table({}, required=("name",), max_length={"name": 2}, parents={"owner": "owners"})
-    rows = spark.createDataFrame([(1, "😀é", 5), (2, None, None), (3, "abc", 6), (3, "a", 5)], "id long, name string, owner long")
+    rows = spark.createDataFrame(
+        [(1, "😀é", 5), (2, None, None), (3, "abc", 6), (3, "a", 5)], "id long, name string, owner long"
+    )
     checked = check_table(rows, table, {"owners": spark.range(5, 6)})
     assert rows_of(checked, "id", "inline(violations)") == [
         (2, "name", "missing", None), (3, "id", "duplicate", None), (3, "id", "duplicate", None),
@@ -153,9 +183,12 @@ def test_every_kind_of_violation_is_found(spark):
 
 
 def test_an_upsert_keeps_ids_and_numbers_newcomers_by_arrival(spark):
-    stored = spark.createDataFrame([(3, "kept", "old", 1), (8, "changed", "old", 1)], "id long, name string, job string, since int")
+    stored = spark.createDataFrame(
+        [(3, "kept", "old", 1), (8, "changed", "old", 1)], "id long, name string, job string, since int"
+    )
     incoming = spark.createDataFrame(
-        [("changed", None, 2, 5), ("a late one", "new", 2, 9), ("first", "new", 2, 1)], "name string, job string, since int, arrival int"
+        [("changed", None, 2, 5), ("a late one", "new", 2, 9), ("first", "new", 2, 1)],
+        "name string, job string, since int, arrival int",
     )
     merged = upsert_with_ids(stored, incoming, "name", "arrival", insert_only=["since"])
     expected = [(3, "kept", "old", 1), (8, "changed", None, 1), (9, "first", "new", 2), (10, "a late one", "new", 2)]
@@ -167,4 +200,6 @@ def test_tables_are_fitted_and_stacked_by_name(spark):
     first, second = spark.sql("SELECT '1' AS a, 'x' AS b, 0 AS extra"), spark.sql("SELECT 'y' AS b")
     assert rows_of(stack([first, second, second]), "a", "b") == [(None, "y"), (None, "y"), ("1", "x")]
     assert rows_of(swap_columns(first, "a", "b"), "a", "b") == [("x", "1")]
-    assert rows_of(conform(first, {"b": "int", "a": "int", "c": "date", "d": "string"}, d="a || b")) == [(None, 1, None, "1x")]
+    assert rows_of(
+        conform(first, {"b": "int", "a": "int", "c": "date", "d": "string"}, d="a || b")
+    ) == [(None, 1, None, "1x")]

@@ -40,7 +40,9 @@ def test_suggestions_agree_with_corrections_that_they_never_saw(spark, data_root
     corrected = {row[:2]: row[2:] for row in rows_of(by_hand, *SHEET_ROW, *LIVE_CELLS)}
     # People word the rejoined cell their own way, so that one cell may differ.
     differing = [
-        sum(ours != theirs for ours, theirs in zip(row[3:], corrected[row[:2]])) for row in rows_of(suggested) if row[:2] in corrected
+        sum(ours != theirs for ours, theirs in zip(row[3:], corrected[row[:2]]))
+        for row in rows_of(suggested)
+        if row[:2] in corrected
     ]
     assert len(differing) > 100
     assert sum(cells <= 1 for cells in differing) >= 0.9 * len(differing)

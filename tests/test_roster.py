@@ -51,7 +51,9 @@ def test_awkward_markup(spark):
         "<p><strong>Apart</strong><!-- c -->(R)<strong>Tagged</strong><i>(R)</i></p>": [],
         "<h3><strong>A</strong> (R)</h3>" + card("A") + card("B", ""): [["B", "(R)"]],
         card("A", "first") + card("A", "second"): [["A", "(R)", "first"]],
-        card("A", "1<sup>s</sup><sup>t</sup> x<sup class=n>y</sup>z<sup><b>b</b></sup>"): [["A", "(R)", "1 x", "y", "z", "b"]],
+        card("A", "1<sup>s</sup><sup>t</sup> x<sup class=n>y</sup>z<sup><b>b</b></sup>"): [
+            ["A", "(R)", "1 x", "y", "z", "b"]
+        ],
         card("A", "a<br><sup>x</sup>b\nc</span>d < e<![odd]>"): [["A", "(R)", "a", "b", "c", "d < e"]],
         "<div><p><strong>A</strong>(D)<br/>in</div>out": [["A", "(D)", "in"]],
     }
@@ -61,7 +63,11 @@ def test_awkward_markup(spark):
     ]
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<b", ">", "</", "<!", "[", "--", "<?", "&#", "9" * 3000, "<script>", "x", "'"])))
+@given(
+    st.lists(
+        st.sampled_from(["<p>", "</p>", "<b", ">", "</", "<!", "[", "--", "<?", "&#", "9" * 3000, "<script>", "x", "'"])
+    )
+)
 def test_no_markup_stops_the_parser(pieces):
     root = parse_page("".join(pieces))
     assert all(node.parent.start < node.start <= node.end <= node.parent.end for node in root.descendants())
@@ -86,7 +92,9 @@ def test_crawls_merge_the_same_at_once_one_by_one_and_twice(spark, tmp_path):
         store = Store(spark, str(tmp_path / name))
         for pages in deliveries:
             roster.load_roster(store, raw_table(spark, "roster_pages", pages), initial)
-        columns = ("id", "full_name", "chamber", "district_number", "occupation", "next_election_year", "year(created_at)")
+        columns = (
+            "id", "full_name", "chamber", "district_number", "occupation", "next_election_year", "year(created_at)"
+        )
         assert rows_of(store.read("legislators"), *columns) == [
             (2, "Absent", "House", 1, None, None, None),
             (4, "Stored", "House", 9, None, 2026, None),
@@ -180,7 +188,9 @@ def assert_holds(result, records):
     assert_same_rows(result.collect(), [[record[name] for name in result.columns] for record in records])
 
 
-@pytest.mark.parametrize("query", [roster.roster_member_cards, roster.roster_card_fields, roster.roster_bios_and_headshots])
+@pytest.mark.parametrize(
+    "query", [roster.roster_member_cards, roster.roster_card_fields, roster.roster_bios_and_headshots]
+)
 def test_sample_cards(spark, sample_dir, cards, query):
     assert_holds(query(spark, sample_dir), cards)
 
@@ -196,7 +206,9 @@ def test_sample_counts(spark, sample_dir, cards):
     pages = sample_rows(sample_dir, "roster_pages")
     expected = []
     for time, chamber in {(saved["crawled_at"], chamber) for saved in pages for chamber in (saved["chamber"], None)}:
-        ids = {saved["page_id"] for saved in pages if saved["crawled_at"] == time and chamber in (None, saved["chamber"])}
+        ids = {
+            saved["page_id"] for saved in pages if saved["crawled_at"] == time and chamber in (None, saved["chamber"])
+        }
         members = [found for found in cards if found["page_id"] in ids]
         parties = [found["party_affiliation"] for found in members]
         expected.append((
@@ -211,7 +223,9 @@ def test_sample_upsert(spark, sample_dir, accepted_crawls):
     for time, members in accepted_crawls.items():
         for found in members:
             new = {"id": max(row["id"] for row in table.values()) + 1, "created_at": time}
-            table.setdefault(found["full_name"], new).update(found, updated_at=time, next_election_year=time.year + time.year % 2)
+            table.setdefault(found["full_name"], new).update(
+                found, updated_at=time, next_election_year=time.year + time.year % 2
+            )
     assert_holds(roster.roster_upsert(spark, sample_dir), table.values())
 
 

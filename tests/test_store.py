@@ -57,7 +57,9 @@ def test_partitioned_tables_keep_their_layout_even_when_empty(spark, store):
 def test_upserts_override_delete_and_are_folded_in(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MOST_CHANGE_LOADS", 3)
     expected = {}
-    for changes, folders in [({1: 1, 2: 1, None: 1, 4: 0}, 1), ({1: 2, 2: 0}, 2), ({None: 5, 2: 7, 1: 0}, 3), ({3: 1}, 1)]:
+    for changes, folders in [
+        ({1: 1, 2: 1, None: 1, 4: 0}, 1), ({1: 2, 2: 0}, 2), ({None: 5, 2: 7, 1: 0}, 3), ({3: 1}, 1)
+    ]:
         with store.commit() as draft:
             draft.upsert("t", spark.createDataFrame(changes.items(), "key int, n int"), ["key"], keep="n > 0")
         expected = {key: n for key, n in (expected | changes).items() if n}

@@ -66,7 +66,9 @@ def test_an_alert_is_raised_moved_and_withdrawn(spark, tmp_path):
     land(tmp_path, "live_corrections", [])
     later = datetime(2025, 1, 1)
     assert arrives(1, transaction_amount="1000") == [(date(2024, 3, 4), 1, 1000)]
-    assert arrives(2, transaction_id="1", transaction_amount="1000", transaction_date="2024-01-02") == [(date(2024, 1, 2), 1, 1000)]
+    assert arrives(
+        2, transaction_id="1", transaction_amount="1000", transaction_date="2024-01-02"
+    ) == [(date(2024, 1, 2), 1, 1000)]
     assert arrives(3, transaction_id="1", transaction_type="Loan Received", landed_at=later) == []
     assert arrives(4, transaction_id="1", transaction_amount="5000") == []
 
