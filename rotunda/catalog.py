@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ def job(function: Job) -> Job:
     return function
 
 
+@cache
 def all_jobs() -> dict[str, Job]:
     """Every job of the library, by name."""
     for name in ("rotunda.plans", "rotunda.models", "rotunda.streaming"):

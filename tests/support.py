@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -128,6 +129,23 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``work`` for each ``name`` that the module's selected tests take, several at a time.
+
+    On small tables a job is mostly planning on one core, so this makes the suite much faster.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
+    names = dict.fromkeys(case["name"] for case in cases if "name" in case)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 class Stop(Exception):
     """Stands for a run being cut off."""
 

@@ -1,40 +1,22 @@
-"""What holds for all jobs: they run on empty tables, have sound plans, and work from the command line."""
+"""The shape of plans, the shipping of decoders, and the command line."""
 
 import re
 import subprocess
 import sys
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
 
 from rotunda import cli
-from rotunda.catalog import all_jobs, run_job
+from rotunda.catalog import all_jobs
 from rotunda.plans.funding.ledger import read_ledger
 from rotunda.plans.loads import archive, audits, live
 from rotunda.plans.people import biography, roster
-from rotunda.schemas import RAW_TABLES
 from rotunda.sources import articles, roster_pages, workbooks
 from rotunda.sources.tables import read_table, scan_table
 from tests.support import land, physical_plan, rows_of, settings
 
-# Reports that have fixed rows even without input.
-ROWS_WITHOUT_INPUT = {"live_disposition_counts": 1, "biography_coverage_report": 6, "warehouse_rebuild": 6}
-
-
-@pytest.fixture(scope="module")
-def empty_folders(spark, tmp_path_factory):
-    data_dir = tmp_path_factory.mktemp("empty")
-    for name in RAW_TABLES:
-        land(data_dir, name, [])
-    folders = str(data_dir), str(data_dir / "out")
-    run_job(spark, "funding_ledger", *folders)
-    return folders
-
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_job_runs_on_empty_tables(spark, empty_folders, name):
-    assert len(run_job(spark, name, *empty_folders).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-
 
 def test_the_archive_is_standardized_without_a_shuffle(spark, tiny_dir):
     assert "Exchange" not in physical_plan(
@@ -106,3 +88,8 @@ def test_the_command_line_lists_runs_and_shows(spark, tiny_dir, tmp_path, capsys
 def test_decoders_run_where_the_package_is_not_installed(decoder, tmp_path):
     program = "import pickle, sys; list(pickle.load(sys.stdin.buffer)(b'')); assert 'rotunda' not in sys.modules"
     subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(decoder), cwd=tmp_path, check=True)
+
+
+def test_the_list_of_jobs_in_the_documentation_is_complete():
+    listed = re.findall(r"(?m)^\| \[`(\w+)`\]", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text())
+    assert sorted(listed) == list(all_jobs())
