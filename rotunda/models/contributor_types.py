@@ -53,7 +53,7 @@ def predict_contributor_types(transactions: DataFrame) -> DataFrame:
 @job
 def contributor_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn to tell individuals, companies, PACs, parties and self-funding apart; publish test accuracy per type."""
-    predictions = predict_contributor_types(read_current_transactions(spark, data_dir))
+    predictions = predict_contributor_types(read_current_transactions(spark, data_dir, out_dir))
     with job_store(spark, out_dir, "contributor_type_model").commit() as draft:
         stored = draft.replace("predictions", predictions)
         accuracy = accuracy_on_test(stored, ["contributor_type"], accuracy="predicted_type = contributor_type")

@@ -191,11 +191,13 @@ def score_pairs(records: DataFrame) -> DataFrame:
 
     A fifth of the labelled pairs, chosen by donor, is held out as ``test``.
     """
-    pairs = materialize(derive(
-        _candidate_pairs(records),
-        is_match="a.legacy_id = b.legacy_id",
-        data_split=data_split("is_match", "pmod(xxhash64(least(a.legacy_id, b.legacy_id)), 5) = 0"),
-    ).drop("a", "b"))
+    pairs = (
+        materialize(derive(
+            _candidate_pairs(records),
+            is_match="a.legacy_id = b.legacy_id",
+            data_split=data_split("is_match", "pmod(xxhash64(least(a.legacy_id, b.legacy_id)), 5) = 0"),
+        ).drop("a", "b"))
+    )
     training = pairs.where("data_split = 'train'")
     if min(training.selectExpr("count_if(is_match)", "count_if(NOT is_match)").first()) < FEWEST_EXAMPLES:
         return derive(pairs, match_probability=_CAUTIOUS_RULE)
@@ -232,9 +234,9 @@ def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def donor_record_linkage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one donor id for all spellings of a donor across the eras, with test precision and recall."""
     sources = Eras(
-        read_contributions(spark, data_dir),
-        read_donations(spark, data_dir, DONOR_FIELDS),
-        read_transactions(spark, data_dir),
+        read_contributions(spark, data_dir, out_dir),
+        read_donations(spark, data_dir, out_dir, DONOR_FIELDS),
+        read_transactions(spark, data_dir, out_dir),
     )
     linked, quality = link_records(donor_records(sources))
     with job_store(spark, out_dir, "donor_record_linkage").commit() as draft:

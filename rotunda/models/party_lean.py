@@ -11,6 +11,7 @@ from rotunda.plans.loads.legacy import read_donations
 from rotunda.session import materialize
 from rotunda.sources.store import job_store
 
+GIFT_FIELDS = ("from_pk_id", "to_pk_id", "to_party_code", "donate_type", "amount")
 LEAN_FEATURES = ("donor_lean", "donor_evidence")
 
 
@@ -66,7 +67,7 @@ def predict_parties(donations: DataFrame) -> DataFrame:
 @job
 def party_from_donors_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Infer from their donors which party recipients without a party code lean to; publish test accuracy."""
-    donations = read_donations(spark, data_dir, ("from_pk_id", "to_pk_id", "to_party_code", "donate_type", "amount"))
+    donations = read_donations(spark, data_dir, out_dir, GIFT_FIELDS)
     with job_store(spark, out_dir, "party_from_donors_model").commit() as draft:
         predictions = predict_parties(donations)
         draft.replace_all(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rotunda.expressions import derive, named
 from rotunda.operators.joins import lookup
 from rotunda.operators.shaping import stack
-from rotunda.session import materialize, stage
+from rotunda.session import concurrently, materialize, stage
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -33,12 +33,16 @@ def propagate(edges: DataFrame, inflow: DataFrame, steps: int) -> DataFrame:
         edges.selectExpr("inline(array(struct(src AS node, true AS sends), struct(dst AS node, false AS sends)))"),
         inflow.selectExpr("node", "false AS sends"),
     ])
-    relays = roles.groupBy("node").agg(*named(relays="bool_or(sends) AND NOT bool_and(sends)")).where("relays")
-    from_relays = lookup(edges, relays.selectExpr("node AS src"), ["src"], "inner")
-    between_relays = stage(lookup(from_relays, relays.selectExpr("node AS dst"), ["dst"], "inner"))
-    values = inflow
+    sides = roles.groupBy("node").agg(*named(is_relay="bool_or(sends) AND NOT bool_and(sends)"))
+    relays = stage(sides.where("is_relay").selectExpr("node"))
+    from_relays = lookup(edges, relays.toDF("src"), ["src"], "semi")
+    between_relays, relay_inflow = concurrently(edges.sparkSession, [
+        lambda: stage(lookup(from_relays, relays.toDF("dst"), ["dst"], "semi")),
+        lambda: materialize(lookup(inflow, relays, ["node"], "semi")),
+    ])
+    values = relay_inflow
     for step in range(2, steps):
-        values = _step(values, between_relays, inflow)
+        values = _step(values, between_relays, relay_inflow)
         if step % STEPS_PER_CHECKPOINT == 0:
             values = materialize(values)
     return _step(values, edges, inflow)
@@ -53,14 +57,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     senders = edges.selectExpr("src").distinct()
     count, sender_count = max(nodes.count(), 1), senders.count()
-    base = edges.sparkSession.range(0, 1, 1, 1).selectExpr(f"CAST(NULL AS {dict(edges.dtypes)['src']}) AS node")
-    damped = edges.selectExpr("src", "dst", f"share * {damping}D AS share")
-    flows = stack([
-        damped,
-        damped.groupBy("dst").agg(*named(share="sum(share)")),
-        derive(senders, share=f"{-damping / count}D"),
-        base.selectExpr("node AS src", f"{-damping * sender_count / count}D AS share"),
-    ])
+    null_node = f"CAST(NULL AS {dict(edges.dtypes)['src']})"
+    base = edges.sparkSession.range(0, 1, 1, 1).selectExpr(f"{null_node} AS node")
+    along_edges = edges.selectExpr("src", "dst", f"share * {damping}D AS share")
+    from_base = along_edges.groupBy("dst").agg(*named(src=null_node, share="sum(share)"))
+    into_base = derive(senders, dst=null_node, share=f"{-damping / count}D")
+    within_base = base.selectExpr("node AS src", "node AS dst", f"{-damping * sender_count / count}D AS share")
+    flows = stack([along_edges, from_base, into_base, within_base])
     values = materialize(propagate(materialize(flows), derive(base, value=f"{1 / count}D"), iterations + 1))
     base_score = values.where("node IS NULL").first()["value"]
     return derive(nodes.join(values, "node", "left"), score=f"{base_score}D + coalesce(value, 0)").drop("value")
@@ -84,6 +87,24 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return reached.where("hops > 0")
 
 
+def _leaders(edges: DataFrame, salt: int) -> DataFrame:
+    """For each ``node``, the ``component`` that hashes lowest among itself and its neighbours."""
+    lower_end = f"IF(xxhash64({salt}, src) <= xxhash64({salt}, dst), src, dst)"
+    offers = edges.selectExpr(f"{lower_end} AS leader", "explode(array(src, dst)) AS node")
+    return offers.groupBy("node").agg(*named(component=f"min_by(leader, xxhash64({salt}, leader))"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges that are left between different leaders."""
+    for end in ("src", "dst"):
+        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end])
+    return (
+        edges.where("src_leader != dst_leader")
+        .selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
+        .distinct()
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge with its ``component``, which is named after one of its nodes.
 
@@ -92,24 +113,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain takes only logarithmically many, and a hub is handled by partial aggregation.
     """
     merges = []
-    while True:
-        ends = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-        salt = len(merges)
-        first_of_edge = f"IF(xxhash64({salt}, src) <= xxhash64({salt}, dst), src, dst)"
-        leaders = stage(derive(ends, leader=first_of_edge).groupBy(*named(node="src")).agg(*named(
-            component=f"min_by(leader, xxhash64({salt}, leader))"
-        )))
-        merges.append(leaders)
-        for end in ("src", "dst"):
-            edges = lookup(edges, leaders.selectExpr(f"node AS {end}", f"component AS {end}_leader"), [end])
-        between = edges.where("src_leader != dst_leader")
-        edges = stage(
-            between.selectExpr(
-                "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
-            ).distinct()
-        )
-        if edges.isEmpty():
-            break
+    while not merges or not edges.isEmpty():
+        merges.append(stage(_leaders(edges, salt=len(merges))))
+        edges = stage(_contracted(edges, merges[-1]))
     labels = merges.pop()
     for leaders in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")

@@ -113,9 +113,9 @@ def district_giving_totals(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 @job
-def donor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def donor_identity_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve the spelling and address variants of individual donors into one identity each."""
-    return cluster_individuals(read_transactions(spark, data_dir))
+    return cluster_individuals(read_transactions(spark, data_dir, out_dir))
 
 
 @job

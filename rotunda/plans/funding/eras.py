@@ -106,28 +106,28 @@ def align_live(transactions: DataFrame) -> DataFrame:
     )
 
 
-def read_archive_era(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aligned archive of ``data_dir``."""
-    return align_archive(archive.read_contributions(spark, data_dir))
+def read_archive_era(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The aligned archive."""
+    return align_archive(archive.read_contributions(spark, data_dir, out_dir))
 
 
-def read_legacy_era(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aligned legacy donations of ``data_dir``."""
-    return align_legacy(legacy.read_donations(spark, data_dir, ALIGNED_LEGACY_FIELDS))
+def read_legacy_era(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The aligned legacy donations."""
+    return align_legacy(legacy.read_donations(spark, data_dir, out_dir, ALIGNED_LEGACY_FIELDS))
 
 
-def read_live_era(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aligned live transactions of ``data_dir``."""
-    return align_live(live.read_transactions(spark, data_dir))
+def read_live_era(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The aligned live transactions."""
+    return align_live(live.read_transactions(spark, data_dir, out_dir))
 
 
-def read_eras(spark: SparkSession, data_dir: str) -> Eras:
-    """All three eras of ``data_dir``, aligned. Their files are listed and their plans built side by side."""
+def read_eras(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Eras:
+    """All three eras, aligned. Their files are listed and their plans built side by side."""
     readers = (read_archive_era, read_legacy_era, read_live_era)
-    return Eras(*concurrently(spark, [partial(read, spark, data_dir) for read in readers]))
+    return Eras(*concurrently(spark, [partial(read, spark, data_dir, out_dir) for read in readers]))
 
 
 @job
-def funding_era_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_era_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stack the archive, legacy and live tables field for field, overlaps and repeats included."""
-    return stack(era.selectExpr(*ALIGNED_COLUMNS) for era in read_eras(spark, data_dir))
+    return stack(era.selectExpr(*ALIGNED_COLUMNS) for era in read_eras(spark, data_dir, out_dir))

@@ -96,18 +96,18 @@ def summarize_late_filings(donations: DataFrame) -> DataFrame:
 
 
 @job
-def loan_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Separate new loan money from forgiven loans and carried balances, per filer and lender."""
-    return summarize_loans(read_current_transactions(spark, data_dir))
+    return summarize_loans(read_current_transactions(spark, data_dir, out_dir))
 
 
 @job
-def undisclosed_donor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def undisclosed_donor_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure each filer's contributions without a donor, apart from those that need none."""
-    return audit_unnamed_donors(read_current_transactions(spark, data_dir))
+    return audit_unnamed_donors(read_current_transactions(spark, data_dir, out_dir))
 
 
 @job
-def late_filing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_filing_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show which recipients filed after the due date, by how much, and how much money that delayed."""
-    return summarize_late_filings(read_donations(spark, data_dir, ("to_pk_id", "amount", *_REPORT_FIELDS)))
+    return summarize_late_filings(read_donations(spark, data_dir, out_dir, ("to_pk_id", "amount", *_REPORT_FIELDS)))

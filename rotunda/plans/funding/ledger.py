@@ -13,7 +13,7 @@ from rotunda.plans.funding.eras import ALIGNED_COLUMNS, Eras, read_eras, read_le
 from rotunda.plans.loads.legacy import RECORD
 from rotunda.plans.loads.live_updates import latest_statements
 from rotunda.session import concurrently, materialize
-from rotunda.sources.store import Store, job_store
+from rotunda.sources.store import Store, job_store, published
 
 # The live source is accurate from this day on; before it the legacy source is believed.
 CUTOVER = "2023-12-20"
@@ -71,16 +71,15 @@ def publish_ledger(store: Store, eras: Eras) -> None:
         )))
 
 
-def stored_ledger(store: Store) -> DataFrame:
-    """The ledger that :func:`publish_ledger` left in a store."""
-    return store.read("entries").where("book = 'ledger'").selectExpr(*LEDGER_COLUMNS)
+def _ledger_book(entries: DataFrame) -> DataFrame:
+    return entries.where("book = 'ledger'").selectExpr(*LEDGER_COLUMNS)
 
 
 def read_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ledger published in the warehouse ``out_dir``; if there is none, that of the raw tables."""
-    if out_dir and "entries" in (store := job_store(spark, out_dir, "funding_ledger")):
-        return stored_ledger(store)
-    return build_ledger(read_eras(spark, data_dir))
+    """The ledger as published in ``out_dir``, or else built from the three eras."""
+    if (entries := published(spark, out_dir, "funding_ledger", "entries")) is not None:
+        return _ledger_book(entries)
+    return build_ledger(read_eras(spark, data_dir, out_dir))
 
 
 def reconcile_overlap(legacy: DataFrame, live: DataFrame) -> DataFrame:
@@ -134,14 +133,14 @@ def cover_months(ledger: DataFrame) -> DataFrame:
 def funding_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one funding table over all eras; reports given the same warehouse then read it."""
     store = job_store(spark, out_dir, "funding_ledger")
-    publish_ledger(store, read_eras(spark, data_dir))
-    return stored_ledger(store)
+    publish_ledger(store, read_eras(spark, data_dir, out_dir))
+    return _ledger_book(store.read("entries"))
 
 
 @job
-def legacy_live_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_live_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reconcile the months that the legacy and the live source both cover, to justify the cutover."""
-    return reconcile_overlap(read_legacy_era(spark, data_dir), read_live_era(spark, data_dir))
+    return reconcile_overlap(read_legacy_era(spark, data_dir, out_dir), read_live_era(spark, data_dir, out_dir))
 
 
 @job

@@ -12,6 +12,7 @@ from rotunda.functions.places import HOME_STATE
 from rotunda.functions.text import trim
 from rotunda.operators.graph import page_rank, propagate, shortest_paths
 from rotunda.operators.joins import lookup
+from rotunda.operators.shaping import stack
 from rotunda.plans.loads.legacy import read_donations
 from rotunda.session import materialize, stage
 
@@ -53,7 +54,10 @@ def rank_entities(graph: MoneyGraph, iterations: int = ITERATIONS) -> DataFrame:
 def trace_reach(graph: MoneyGraph, givers: int = LARGEST_GIVERS) -> DataFrame:
     """Everyone whom the largest givers' money can reach, in how few transfers, and through whom last."""
     origins = graph.nodes.where("given > 0").orderBy(F.desc("given"), "node").limit(givers)
-    return shortest_paths(graph.edges, origins.selectExpr("node AS origin")).selectExpr(
+    # Most edges start at a donor whom no money reaches, and can be left out of the whole search.
+    on_the_way = stack([origins, graph.nodes.where("given > 0 AND received > 0")]).selectExpr("node AS src")
+    edges = stage(lookup(graph.edges.drop("weight"), on_the_way, ["src"], "semi"))
+    return shortest_paths(edges, origins.selectExpr("node AS origin")).selectExpr(
         "origin AS origin_id", "node AS entity_id", "hops", "via AS via_id"
     )
 
@@ -81,23 +85,23 @@ def trace_outside_money(graph: MoneyGraph, iterations: int = ITERATIONS) -> Data
     )
 
 
-def _read_graph(spark: SparkSession, data_dir: str) -> MoneyGraph:
-    return money_graph(read_donations(spark, data_dir, GRAPH_FIELDS))
+def _read_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> MoneyGraph:
+    return money_graph(read_donations(spark, data_dir, out_dir, GRAPH_FIELDS))
 
 
 @job
-def funding_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_network_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank candidates and committees by where money ends up once transfers are followed."""
-    return rank_entities(_read_graph(spark, data_dir))
+    return rank_entities(_read_graph(spark, data_dir, out_dir))
 
 
 @job
-def committee_money_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def committee_money_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find everyone whom the ten largest givers' money can reach through chains of committees."""
-    return trace_reach(_read_graph(spark, data_dir))
+    return trace_reach(_read_graph(spark, data_dir, out_dir))
 
 
 @job
-def out_of_state_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_state_pass_through(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how much of each recipient's money first came from out of state."""
-    return trace_outside_money(_read_graph(spark, data_dir))
+    return trace_outside_money(_read_graph(spark, data_dir, out_dir))

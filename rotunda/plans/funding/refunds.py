@@ -54,7 +54,8 @@ def match_returns(ledger: DataFrame) -> DataFrame:
     )
     returns = derive(donations.where("kind = 'return'"), returned_on="txn_date", needed="abs(amount)")
     searches = returns.selectExpr(*_SEARCH).dropna().distinct()
-    gifts = lookup(donations.where("kind = 'gift'"), searches.selectExpr(*_PAIR).distinct(), _PAIR, "semi")
+    refunded_pairs = returns.selectExpr(*_PAIR).dropna().distinct()
+    gifts = materialize(lookup(donations.where("kind = 'gift'"), refunded_pairs, _PAIR, "semi"))
     matches = _smallest_sufficient(_gift_days(searches, gifts), gifts)
     return lookup(returns, matches, _SEARCH).selectExpr(
         "era",

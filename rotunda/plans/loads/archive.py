@@ -10,7 +10,7 @@ from rotunda.functions.numbers import money_sum, parse_integer, parse_money, par
 from rotunda.functions.places import archive_city, archive_state, archive_zip, is_postal_code
 from rotunda.functions.text import clean_cell
 from rotunda.schemas import ARCHIVE_CELLS, SHEET_ROW
-from rotunda.sources.store import job_store
+from rotunda.sources.store import job_store, published
 from rotunda.sources.tables import read_table
 
 CLASSIFICATION = ("party", "election", "election_year", "contributor_type", "transaction_type", "transaction_sub_type")
@@ -78,8 +78,10 @@ def assess_report_years(standardized: DataFrame) -> DataFrame:
     ))
 
 
-def read_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standardized archive of ``data_dir``."""
+def read_contributions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The standardized archive as published in ``out_dir``, or else from the raw table."""
+    if (stored := published(spark, out_dir, "archive_contributions_load", "contributions")) is not None:
+        return stored
     return standardize_contributions(read_table(spark, data_dir, "archive_rows"))
 
 
@@ -100,6 +102,6 @@ def archive_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def archive_year_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_year_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each report year's misdated, incomplete and repeated rows, to show how far it can be trusted."""
-    return assess_report_years(read_contributions(spark, data_dir))
+    return assess_report_years(read_contributions(spark, data_dir, out_dir))

@@ -8,33 +8,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
 from rotunda.expressions import computed_once, derive, literal, named
 from rotunda.functions.dates import parse_timestamp
-from rotunda.functions.numbers import money_sum, parse_integer, parse_money
+from rotunda.functions.numbers import parse_integer, parse_money
 from rotunda.functions.text import placeholder_to_null
 from rotunda.operators.joins import lookup
-from rotunda.operators.ordering import paginate, running
 from rotunda.operators.paging import IS_ACCEPTED, page_state, stop_pages
-from rotunda.operators.routing import route_rows
 from rotunda.schemas import LEGACY_FIELDS, PULL_PAGE
-from rotunda.session import materialize
+from rotunda.session import bytes_per_batch, materialize, stage
 from rotunda.sources import json_pages
 from rotunda.sources.filesystem import Location
-from rotunda.sources.store import UNFINISHED, Store, job_store
+from rotunda.sources.store import UNFINISHED, Store, job_store, published
 from rotunda.sources.tables import read_table, table_path
 
 RECORD = (*PULL_PAGE, "record_number")
 TIMESTAMP_FIELDS = ("date", "report_submit_date", "report_due_date", "report2_submit_date", "report2_due_date")
 
-EXPORT_PAGE_SIZE = 1000
-
-# Input bytes per commit of a load: the most work that a stop can undo.
-SLICE_BYTES = 2**40
-
 
 @dataclass(frozen=True)
 class Scope:
@@ -104,16 +96,12 @@ def page_records(pages: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, scope:
     return judged.where("in_scope").selectExpr(*RECORD, *fields)
 
 
-def audit_scope(pages: DataFrame, scope: Scope = Scope()) -> DataFrame:
-    """Records and their amount by the ``failed_fields`` that put them out of scope; null for those in it."""
-    judged = route_rows(typed_records(pages, scope.FIELDS), scope.checks())
-    return judged.groupBy(*named(failed_fields="reason")).agg(*named(
-        records="count(*)", total_amount=money_sum("amount")
-    ))
-
-
-def read_donations(spark: SparkSession, data_dir: str, fields: Sequence[str] = LEGACY_FIELDS) -> DataFrame:
-    """The legacy donations of ``data_dir``, with the given fields."""
+def read_donations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fields: Sequence[str] = LEGACY_FIELDS
+) -> DataFrame:
+    """The given fields of the legacy donations as published in ``out_dir``, or else from the raw pages."""
+    if (stored := published(spark, out_dir, "legacy_donations_load", "donations")) is not None:
+        return stored.selectExpr(*RECORD, *fields)
     return page_records(accepted_pages(read_table(spark, data_dir, "legacy_responses")), fields)
 
 
@@ -125,12 +113,10 @@ def load_donations(store: Store, responses: DataFrame, slices: int = 1) -> None:
     stays readable until the last one is in.
     """
     sliced = derive(responses, slice=f"pmod(xxhash64(_metadata.file_path), {slices})")
-    pages = materialize(
-        measure_pages(sliced).groupBy(*PULL_PAGE, "page_state").agg(*named(
-            slice="min(slice)", digest="max(xxhash64(body))"
-        ))
-    )
-    accepted = judge_pages(pages).where("accepted")
+    pages = materialize(measure_pages(sliced).groupBy(*PULL_PAGE, "page_state").agg(*named(
+        slice="min(slice)", digest="max(xxhash64(body))"
+    )))
+    accepted = stage(judge_pages(pages).where("accepted").selectExpr(*PULL_PAGE, "slice"), ["slice"])
     source = [slices, *pages.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()]
     done = store.facts["slices_done"] if store.facts.get("unfinished_source") == source else 0
     for number in range(done, slices):
@@ -145,66 +131,10 @@ def load_donations(store: Store, responses: DataFrame, slices: int = 1) -> None:
         draft.facts = {"loaded_rows": draft.read("donations").count()}
 
 
-def newest_first() -> list[Column | str]:
-    """The order in which donations are paged: by date downwards, with ties settled for good."""
-    return [F.desc("date"), F.asc_nulls_last("id"), *RECORD]
-
-
-def read_export_page(store: Store, number: int) -> DataFrame:
-    """One page of a published export. Files hold runs of pages, so the others' files are skipped."""
-    return store.read("export").where(f"export_page = {int(number)}").orderBy("export_position")
-
-
 @job
 def legacy_donations_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the donation records of all accepted pages as one typed table, resumably."""
     store = job_store(spark, out_dir, "legacy_donations_load")
     size = Location(spark, table_path(data_dir, "legacy_responses")).total_size()
-    load_donations(store, read_table(spark, data_dir, "legacy_responses"), max(1, ceil(size / SLICE_BYTES)))
+    load_donations(store, read_table(spark, data_dir, "legacy_responses"), max(1, ceil(size / bytes_per_batch(spark))))
     return store.read("donations")
-
-
-@job
-def legacy_page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which landed pages belong to their pull, with the running total of records."""
-    measured = measure_pages(read_table(spark, data_dir, "legacy_responses"))
-    pages = judge_pages(materialize(measured.selectExpr(*PULL_PAGE, "page_state", "record_count").distinct()))
-    totals = running(pages, ["pull_id"], "page_number", "sum", "IF(page_number >= 1, record_count, 0)", "total")
-    return totals.selectExpr(
-        *PULL_PAGE, "page_state", "record_count", "accepted", "IF(accepted, total, NULL) AS running_records"
-    )
-
-
-@job
-def legacy_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the records on accepted pages that the load leaves out, by the fields that rule them out."""
-    return audit_scope(accepted_pages(read_table(spark, data_dir, "legacy_responses")))
-
-
-@job
-def legacy_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover every field that the records carry and how often it is filled."""
-    pages = read_table(spark, data_dir, "legacy_responses").dropDuplicates(list(PULL_PAGE))
-    readable = f"IF({json_pages.record_count('body')} > 0, {json_pages.records_as_maps('body')}, NULL)"
-    records = pages.selectExpr(f"explode({readable}) AS record").where("record IS NOT NULL")
-    # Each record also gives one entry without a name, which counts the records in the same pass.
-    entries = records.selectExpr("inline(array_append(map_entries(record), NULL)) AS (field_name, value)")
-    fields = materialize(entries.groupBy("field_name").agg(*named(
-        present_records="count(*)", filled_records=f"count({placeholder_to_null('value')})"
-    )))
-    record_total = fields.where("field_name IS NULL").selectExpr("coalesce(max(present_records), 1)").first()[0]
-    return derive(
-        fields.where("field_name IS NOT NULL"),
-        fill_rate=f"filled_records / {record_total}L",
-        all_null="filled_records = 0",
-    )
-
-
-@job
-def legacy_paged_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish all donations newest first, in stable pages of a thousand."""
-    fields = ("id", "date", "amount")
-    donations = materialize(read_donations(spark, data_dir, fields))
-    pages = paginate(donations, newest_first(), EXPORT_PAGE_SIZE, "export_page", "export_position")
-    export = pages.selectExpr("export_page", "export_position", *RECORD, *fields)
-    return job_store(spark, out_dir, "legacy_paged_export").publish("export", export)

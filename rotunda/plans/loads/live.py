@@ -19,7 +19,7 @@ from rotunda.operators.repair import has_overflow, repair_split_cells
 from rotunda.operators.routing import disposition_counts, route_rows
 from rotunda.operators.shaping import stack, swap_columns
 from rotunda.schemas import LIVE_CELLS, SHEET_ROW
-from rotunda.sources.store import Store, job_store
+from rotunda.sources.store import Store, job_store, published
 from rotunda.sources.tables import read_table, scan_table
 
 # Transaction types that move money and so need an amount, and those that only state a balance.
@@ -155,8 +155,10 @@ def read_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_transactions(read_table(spark, data_dir, "live_rows"), read_table(spark, data_dir, "live_corrections"))
 
 
-def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean transactions of ``data_dir``."""
+def read_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean transactions as published in ``out_dir``, or else from the raw tables."""
+    if (outputs := published(spark, out_dir, "live_transactions_load", "outputs")) is not None:
+        return clean_output(outputs).selectExpr(*CLEAN_COLUMNS, "landed_at")
     return clean_transactions(read_routed(spark, data_dir))
 
 

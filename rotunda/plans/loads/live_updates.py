@@ -35,9 +35,9 @@ def collapse_restatements(transactions: DataFrame) -> DataFrame:
     )
 
 
-def read_current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest statement of each clean transaction of ``data_dir``."""
-    return latest_statements(live.read_transactions(spark, data_dir))
+def read_current_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest statement of each clean transaction."""
+    return latest_statements(live.read_transactions(spark, data_dir, out_dir))
 
 
 def merge_statements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -102,9 +102,9 @@ def replay_corrections(store: Store, rows: DataFrame, corrections: DataFrame) ->
 
 
 @job
-def live_restatement_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_restatement_collapse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce transactions that several reports state to their latest statement, flagging disagreement."""
-    return collapse_restatements(live.read_transactions(spark, data_dir)).drop("landed_at")
+    return collapse_restatements(live.read_transactions(spark, data_dir, out_dir)).drop("landed_at")
 
 
 @job

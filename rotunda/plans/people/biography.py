@@ -113,10 +113,12 @@ def measure_coverage(report: DataFrame) -> DataFrame:
     )
 
 
-def publish_enrichment(store: Store, people: DataFrame, hits: DataFrame, fetches: DataFrame) -> None:
+def publish_enrichment(
+    store: Store, people: DataFrame, hits: DataFrame, fetches: DataFrame, prefix: str = ARTICLE_PREFIX
+) -> None:
     """Publish ``biographies``, the same rows as the ordered CSV ``report``, and their ``coverage``."""
     with store.commit() as draft:
-        report = draft.replace("biographies", enrichment_report(match_biographies(people, hits, fetches)))
+        report = draft.replace("biographies", enrichment_report(match_biographies(people, hits, fetches, prefix)))
         draft.replace("report", report.orderBy(*ROSTER_ORDER), file_format="csv")
         draft.replace("coverage", measure_coverage(report))
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -32,6 +32,11 @@ def build_session(name: str = "rotunda", settings: dict[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much input a stream or a resumable load takes in per commit: the most that a stop can undo."""
+    return int(spark.conf.get("spark.rotunda.maxBytesPerBatch", str(256 * 2**30)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -59,10 +64,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, so that the planner sees its true size."""
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -210,4 +210,11 @@ def _commit_name(version: int) -> str:
 
 def job_store(spark: SparkSession, out_dir: str | None, job_name: str) -> Store:
     """A job's store in the warehouse ``out_dir``, or in a new scratch folder without a warehouse."""
-    return Store(spark, f"{out_dir.rstrip('/')}/{job_name}" if out_dir else scratch_folder(spark, job_name))
+    return Store(spark, f"{out_dir}/{job_name}" if out_dir else scratch_folder(spark, job_name))
+
+
+def published(spark: SparkSession, out_dir: str | None, job_name: str, table: str) -> DataFrame | None:
+    """A job's table in the warehouse ``out_dir``, if there is a warehouse and the job has run in it."""
+    if out_dir and table in (store := job_store(spark, out_dir, job_name)):
+        return store.read(table)
+    return None

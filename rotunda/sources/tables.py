@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.functions.text import capture
 from rotunda.schemas import PULL_PAGE, RAW_TABLES, SHEET_ROW, ddl
+from rotunda.session import bytes_per_batch
 from rotunda.sources.filesystem import Location
 
 # Spark's default cost of opening a file, and with that the smallest split it makes.
@@ -24,7 +25,7 @@ _ROW_KEYS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,12 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table as a stream of the files that land in it.
-
-    The setting ``spark.rotunda.maxBytesPerBatch`` bounds a micro-batch; it holds at least one file.
-    """
-    batch_size = spark.conf.get("spark.rotunda.maxBytesPerBatch", str(2**40))
-    reader = spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxBytesPerTrigger", batch_size)
+    """A raw table as a stream of the files that land in it. A micro-batch holds at least one file."""
+    reader = spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxBytesPerTrigger", bytes_per_batch(spark))
     path = table_path(data_dir, name)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     rows = reader.parquet(path if Location(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]")
@@ -82,7 +79,7 @@ def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 def read_landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Landed files of one kind: the folder ``source_files/<kind>`` if there is one, else the table."""
-    folder = f"{data_dir.rstrip('/')}/source_files"
+    folder = f"{data_dir}/source_files"
     if not Location(spark, folder).is_folder():
         return read_table(spark, data_dir, "source_files").where(f"file_kind = '{kind}'")
     if Location(spark, folder).holds(kind):
