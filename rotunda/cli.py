@@ -1,4 +1,4 @@
-"""Command line: list the jobs, run some, rebuild the warehouse, or look at a published table."""
+"""Command line: list the jobs, run some, rebuild the warehouse, or query its tables."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from rotunda.catalog import all_jobs, run_job
 from rotunda.plans.rebuild import LOADS, warehouse_rebuild
 from rotunda.session import build_session
 from rotunda.sources.store import job_store
+from rotunda.views import create_views, flat_tables
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -26,16 +27,19 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("load", nargs="?", choices=list(LOADS))
     rebuild.set_defaults(command=_rebuild)
 
-    show = commands.add_parser("show", help="print a job's tables and facts, or one of its tables")
+    show = commands.add_parser("show", help="print what a job has published")
     show.add_argument("job")
-    show.add_argument("table", nargs="?")
     show.set_defaults(command=_show)
 
+    sql = commands.add_parser("sql", help="query the published tables, which are named JOB__TABLE")
+    sql.add_argument("query")
+    sql.set_defaults(command=_query)
+
     for command in (run, rebuild):
         command.add_argument("--data", required=True, help="folder of the raw tables")
-    for command in (rebuild, show):
+    for command in (rebuild, show, sql):
         command.add_argument("--out", required=True, help="warehouse folder")
-    for command in (run, show):
+    for command in (run, sql):
         command.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
     return parser
 
@@ -60,14 +64,17 @@ def _rebuild(options: argparse.Namespace) -> None:
 
 def _show(options: argparse.Namespace) -> None:
     store = job_store(build_session(), options.out, options.job)
-    if options.table in store:
-        store.read(options.table).show(options.rows, truncate=40)
-    elif options.table or not store.version:
-        raise SystemExit(f"No such table in {store.folder}; it has: {', '.join(store) or 'nothing'}")
-    else:
-        print(f"version {store.version}: {store.facts}")
-        for table in store:
-            print(f"{table}: {', '.join(store.folders(table))}")
+    if not store.version:
+        raise SystemExit(f"Nothing is published in {store.folder}")
+    print(f"version {store.version}: {store.facts}")
+    for table, rows in flat_tables(store).items():
+        print(f"{options.job}__{table}({', '.join(rows.columns)})")
+
+
+def _query(options: argparse.Namespace) -> None:
+    spark = build_session()
+    create_views(spark, options.out)
+    spark.sql(options.query).show(options.rows, truncate=40)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -7,6 +7,7 @@ over a 28-column rule, while SQL text is handed over in one call and gives the s
 
 import uuid
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def timestamp_literal(moment: datetime) -> str:
+    """The wall-clock time of ``moment`` as a SQL constant without time zone."""
+    return f"TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S.%f}'"
+
+
 def struct_of(fields: Iterable[str]) -> str:
     """A struct of the given columns or expressions."""
     return f"struct({', '.join(fields)})"

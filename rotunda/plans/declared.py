@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive, struct_of
+from rotunda.expressions import derive, struct_of, timestamp_literal
 from rotunda.operators.constraints import check_table
 from rotunda.operators.shaping import conform, stack
 from rotunda.schemas import DECLARED_TABLES
@@ -35,7 +35,7 @@ def load_declared_tables(store: Store, staged: dict[str, DataFrame], as_of: date
     Foreign keys are checked against the legislators that load, not against all staged ones. Audit
     timestamps that a row lacks are set to ``as_of``.
     """
-    now = f"TIMESTAMP_NTZ '{as_of:%Y-%m-%d %H:%M:%S.%f}'"
+    now = timestamp_literal(as_of)
     sources = _SOURCES | {name: f"coalesce({name}, {now})" for name in ("created_at", "updated_at")}
     tables, refused = {}, []
     for name, targets in TARGETS.items():

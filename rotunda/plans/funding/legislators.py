@@ -1,5 +1,7 @@
 """Who funds each legislator: by donor, by type of donor and by where the money comes from."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
@@ -88,24 +90,21 @@ def rank_donors(donations: DataFrame, count: int = TOP_DONORS) -> DataFrame:
 def dashboard_cube(donations: DataFrame, legislators: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for every subset of the dimensions; null means all.
 
-    The cube multiplies its input by 16, so that input is first cut down to one row per cell and
-    legislator and one per cell and donor. Both then fit one distinct column.
+    Each row stands for a legislator or for a donor, so counting rows counts them exactly. The cube
+    multiplies its input by 16, which is why that input is first cut down to the finest cells.
     """
     members = legislators.selectExpr(
         "id AS legislator_id", "coalesce(party_affiliation, 'Unknown') AS party_affiliation", "chamber"
     )
-    cells = derive(lookup(donations, members, ["legislator_id"]), donor_type="coalesce(donor_type, 'Unknown')")
-    parties = cells.groupingSets(
-        [[*CUBE_DIMENSIONS, "legislator_id"], [*CUBE_DIMENSIONS, "donor_key"]],
-        *CUBE_DIMENSIONS,
-        "legislator_id",
-        "donor_key",
-    ).agg(*named(donations="count(*)", amount=money_sum("amount")))
-    for dimension in CUBE_DIMENSIONS:
-        parties = derive(parties, **{dimension: f"explode(array({dimension}, NULL))"})
-    once_per_cell = parties.groupBy(*CUBE_DIMENSIONS, "legislator_id", "donor_key").agg(*named(
-        donations="sum(donations)", amount="sum(amount)"
-    ))
+    typed = derive(lookup(donations, members, ["legislator_id"]), donor_type="coalesce(donor_type, 'Unknown')")
+    counted = ("legislator_id", "donor_key")
+    subsets = [subset for size in range(len(CUBE_DIMENSIONS) + 1) for subset in combinations(CUBE_DIMENSIONS, size)]
+    once_per_cell = (
+        typed.groupingSets([[*CUBE_DIMENSIONS, one] for one in counted], *CUBE_DIMENSIONS, *counted)
+        .agg(*named(donations="count(*)", amount=money_sum("amount")))
+        .groupingSets([[*subset, one] for subset in subsets for one in counted], *CUBE_DIMENSIONS, *counted)
+        .agg(*named(donations="sum(donations)", amount="sum(amount)"))
+    )
     return once_per_cell.groupBy(*CUBE_DIMENSIONS).agg(*named(
         donations="sum(IF(legislator_id IS NULL, 0, donations))",
         net_amount=money_sum("amount", "legislator_id IS NOT NULL"),
@@ -120,12 +119,9 @@ def funding_sources_build(spark: SparkSession, data_dir: str, out_dir: str | Non
     sources = sum_per_source(read_legislator_donations(spark, data_dir, out_dir))
     with job_store(spark, out_dir, "funding_sources_build").commit() as draft:
         stored = draft.replace("funding_sources", sources)
-        funded = stored.selectExpr("legislator_id").distinct()
-        orphans = (
-            flag_orphans(funded, "legislator_id", read_table(spark, data_dir, "legislators"), "orphan")
-            .where("orphan")
-        )
-        require_empty(orphans, "Funding sources must belong to a legislator")
+        funded, legislators = stored.selectExpr("legislator_id").distinct(), read_table(spark, data_dir, "legislators")
+        checked = flag_orphans(funded, "legislator_id", legislators, "orphan")
+        require_empty(checked.where("orphan"), "Funding sources must belong to a legislator")
     return stored
 
 

@@ -87,10 +87,11 @@ def read_contributions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def archive_contributions_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the contributions of all report years as one flat, standardized table."""
+    """Publish the contributions of all report years as one standardized table, and as CSV for spreadsheets."""
     store = job_store(spark, out_dir, "archive_contributions_load")
     with store.commit() as draft:
         stored = draft.replace("contributions", read_contributions(spark, data_dir))
+        draft.replace("export", stored, file_format="csv")
         draft.facts["loaded_rows"] = stored.count()
     return stored
 

@@ -67,21 +67,21 @@ def test_pages_cross_into_python_once(spark, tiny_dir, query):
     assert physical_plan(query(spark, tiny_dir)).count("MapInArrow") == 1
 
 
-def test_the_command_line_lists_runs_and_shows(spark, tiny_dir, tmp_path, capsys, monkeypatch):
+def test_the_command_line_lists_runs_and_queries(spark, tiny_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
 
-    cli.main(["run", "vote_roll_calls", "--data", tiny_dir, "--out", str(tmp_path), "--save"])
-    assert "party_split" in capsys.readouterr().out
-    cli.main(["show", "vote_roll_calls", "--out", str(tmp_path)])
-    assert "result: " in capsys.readouterr().out
-    cli.main(["show", "vote_roll_calls", "result", "--out", str(tmp_path)])
-    assert "party_split" in capsys.readouterr().out
-    cli.main(["rebuild", "archive_contributions_load", "--data", tiny_dir, "--out", str(tmp_path)])
-    assert "stored_rows" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="No such table"):
-        cli.main(["show", "vote_roll_calls", "other", "--out", str(tmp_path)])
+    def printed(*arguments):
+        cli.main([*arguments, "--out", str(tmp_path)])
+        return capsys.readouterr().out
+
+    with pytest.raises(SystemExit, match="Nothing is published"):
+        printed("show", "vote_roll_calls")
+    assert "party_split" in printed("run", "vote_roll_calls", "--data", tiny_dir, "--save")
+    assert "vote_roll_calls__result(bill_id, " in printed("show", "vote_roll_calls")
+    assert "stored_rows" in printed("rebuild", "live_transactions_load", "--data", tiny_dir)
+    assert "Transaction Date missing" in printed("sql", "SELECT review_reason FROM live_transactions_load__review")
 
 
 @pytest.mark.parametrize("decoder", [articles._article, roster_pages._page_parts, workbooks._workbook_rows])
