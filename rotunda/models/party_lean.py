@@ -1,4 +1,4 @@
-"""Which party a recipient leans to, judged by whom else its donors give to."""
+"""Which party a recipient leans to, going by whom else its donors give to."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""Where a paged request ends, judged from pages that landed in any order."""
+"""Where a paged request ends, worked out from pages that landed in any order."""
 
 from pyspark.sql import DataFrame
 

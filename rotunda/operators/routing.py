@@ -21,8 +21,8 @@ def route_rows(
     passed = {message: f"coalesce({condition}, false)" for message, condition in checks.items()}
     failures = ", ".join(f"IF({ok}, NULL, {literal(message)})" for message, ok in passed.items())
     all_passed = " AND ".join(passed.values())
-    judged = derive(rows, disposition=f"IF({excluded}, 'excluded', IF({all_passed}, 'clean', 'review'))")
-    return derive(judged, reason=f"""CASE disposition
+    assessed = derive(rows, disposition=f"IF({excluded}, 'excluded', IF({all_passed}, 'clean', 'review'))")
+    return derive(assessed, reason=f"""CASE disposition
         WHEN 'excluded' THEN {exclusion_reason} WHEN 'review' THEN concat_ws('; ', {failures}) END""")
 
 

@@ -59,8 +59,8 @@ def summarize_voting(votes: DataFrame, legislators: DataFrame) -> DataFrame:
     leaning = derive(votes, lean="CASE side WHEN 'yea' THEN 1 WHEN 'nay' THEN -1 END")
     caucus = (*BILL, "party_affiliation")
     margins = leaning.groupBy(*caucus).agg(*named(margin="IF(party_affiliation IS NULL, NULL, sum(lean))"))
-    judged = derive(lookup(leaning, margins, caucus), agreement="(margin - lean) * lean")
-    everyone = stack([judged, legislators.selectExpr("id AS legislator_id")])
+    assessed = derive(lookup(leaning, margins, caucus), agreement="(margin - lean) * lean")
+    everyone = stack([assessed, legislators.selectExpr("id AS legislator_id")])
     records = everyone.groupBy("legislator_id").agg(*named(
         votes="count(side)",
         decided_votes="count(lean)",

@@ -28,8 +28,13 @@ ALIGNED_LEGACY_FIELDS = (
     "from_display_name", "from_entity_type", "from_state", "from_zip",
 )
 
-LIVE_PERSON = "concat_ws(' ', contributor_first_name, contributor_last_name)"
-LIVE_DONOR = f"coalesce(contributor_company_name, nullif({LIVE_PERSON}, ''))"
+
+def _full_name(first: str, last: str) -> str:
+    return f"nullif(trim(concat_ws(' ', {first}, {last})), '')"
+
+
+LIVE_PERSON = _full_name("contributor_first_name", "contributor_last_name")
+LIVE_DONOR = f"coalesce(contributor_company_name, {LIVE_PERSON})"
 
 
 class Eras(NamedTuple):
@@ -59,8 +64,8 @@ def align_archive(contributions: DataFrame) -> DataFrame:
             WHEN transaction_sub_type = 'Returned Contribution' THEN 'return'
             ELSE 'gift' END""",
         amount="contr_amount",
-        recipient=trim_to_null("concat_ws(' ', cand_first, cand_last)"),
-        donor=trim_to_null("concat_ws(' ', contr_first, contr_last)"),
+        recipient=_full_name("cand_first", "cand_last"),
+        donor=_full_name("contr_first", "contr_last"),
         donor_type=f"nullif({recode('contributor_type', {'P': 'Individual', 'C': 'Company'})}, '')",
         donor_state="upper(contributor_state)",
         donor_zip="contributor_zipcode",

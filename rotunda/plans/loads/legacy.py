@@ -58,7 +58,7 @@ def measure_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
+def mark_accepted(pages: DataFrame) -> DataFrame:
     """Add ``accepted`` to measured pages, which are read twice."""
     return derive(lookup(pages, stop_pages(pages), ["pull_id"]), accepted=IS_ACCEPTED)
 
@@ -92,8 +92,8 @@ def typed_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
 def page_records(pages: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, scope: Scope = Scope()) -> DataFrame:
     """The typed records in scope on the given pages."""
     typed = typed_records(pages, list(dict.fromkeys([*fields, *scope.FIELDS])))
-    judged = computed_once(derive(typed, in_scope=" AND ".join(scope.checks().values())), "legacy_records")
-    return judged.where("in_scope").selectExpr(*RECORD, *fields)
+    assessed = computed_once(derive(typed, in_scope=" AND ".join(scope.checks().values())), "legacy_records")
+    return assessed.where("in_scope").selectExpr(*RECORD, *fields)
 
 
 def read_donations(
@@ -116,7 +116,7 @@ def load_donations(store: Store, responses: DataFrame, slices: int = 1) -> None:
     pages = materialize(measure_pages(sliced).groupBy(*PULL_PAGE, "page_state").agg(*named(
         slice="min(slice)", digest="max(xxhash64(body))"
     )))
-    accepted = stage(judge_pages(pages).where("accepted").selectExpr(*PULL_PAGE, "slice"), ["slice"])
+    accepted = stage(mark_accepted(pages).where("accepted").selectExpr(*PULL_PAGE, "slice"), ["slice"])
     source = [slices, *pages.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()]
     done = store.facts["slices_done"] if store.facts.get("unfinished_source") == source else 0
     for number in range(done, slices):

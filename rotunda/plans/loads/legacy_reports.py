@@ -23,15 +23,15 @@ EXPORT_PAGE_SIZE = 1000
 def list_pages(responses: DataFrame) -> DataFrame:
     """Each landed page once, whether it is ``accepted``, and its pull's records up to and including it."""
     measured = legacy.measure_pages(responses).selectExpr(*PULL_PAGE, "page_state", "record_count")
-    pages = legacy.judge_pages(materialize(measured.distinct()))
+    pages = legacy.mark_accepted(materialize(measured.distinct()))
     totals = running(pages, ["pull_id"], "page_number", "sum", "IF(page_number >= 1, record_count, 0)", "total")
     return totals.selectExpr(*measured.columns, "accepted", "IF(accepted, total, NULL) AS running_records")
 
 
 def audit_scope(pages: DataFrame, scope: legacy.Scope = legacy.Scope()) -> DataFrame:
     """Records and their amount by the ``failed_fields`` that put them out of scope; null for those in it."""
-    judged = route_rows(legacy.typed_records(pages, scope.FIELDS), scope.checks())
-    return judged.groupBy(*named(failed_fields="reason")).agg(*named(
+    assessed = route_rows(legacy.typed_records(pages, scope.FIELDS), scope.checks())
+    return assessed.groupBy(*named(failed_fields="reason")).agg(*named(
         records="count(*)", total_amount=money_sum("amount")
     ))
 

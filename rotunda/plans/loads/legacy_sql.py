@@ -3,7 +3,7 @@
 from rotunda.functions.rules_sql import integer, money, total
 from rotunda.schemas import LEGACY_FIELDS
 
-JUDGED_PAGES = """
+_ASSESSED_PAGES = """
 WITH parsed AS (
     SELECT DISTINCT pull_id, page_number, page_limit, CASE WHEN json_valid(body) THEN body END AS document
     FROM legacy_responses),
@@ -22,12 +22,12 @@ PAGE_MANIFEST = f"""
 SELECT pull_id, page_number, page_state, record_count, accepted,
        CASE WHEN accepted THEN sum(record_count) OVER (PARTITION BY pull_id, accepted ORDER BY page_number)
        END::BIGINT AS running_records
-FROM ({JUDGED_PAGES})"""
+FROM ({_ASSESSED_PAGES})"""
 
 _RECORDS = f"""
 SELECT pull_id, page_number, accepted, unnest(range(1, record_count + 1))::INTEGER AS record_number,
        unnest(json_extract(document, '$.output[*]')) AS record
-FROM ({JUDGED_PAGES}) WHERE record_count > 0"""
+FROM ({_ASSESSED_PAGES}) WHERE record_count > 0"""
 
 
 def _typed(field: str) -> str:

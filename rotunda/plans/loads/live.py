@@ -1,6 +1,6 @@
 """Transactions from 2023 on: repair, patch, exclude, validate, then standardize.
 
-The order is part of the meaning. Rows are judged before their cells are tidied, so a type written
+The order is part of the meaning. Rows are checked before their cells are tidied, so a type written
 ``Contribution,`` goes to review instead of being guessed at.
 """
 
@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import computed_once, derive, named, struct_of
+from rotunda.expressions import computed_once, derive, literals, named, struct_of
 from rotunda.functions.dates import parse_date
 from rotunda.functions.numbers import parse_integer, parse_money
 from rotunda.functions.places import live_state, live_zip
-from rotunda.functions.text import clean_cell, empty_to_null, matches
+from rotunda.functions.text import capture, clean_cell, empty_to_null, trim
 from rotunda.operators.corrections import apply_corrections, audit_corrections
 from rotunda.operators.repair import has_overflow, repair_split_cells
 from rotunda.operators.routing import disposition_counts, route_rows
@@ -32,18 +32,21 @@ LINEAGE = (*SHEET_ROW, "landed_at")
 
 _AS_FOUND = struct_of([*LIVE_CELLS, "overflow"])
 
-
-def _trimmed_is(cell: str, *patterns: str) -> str:
-    return matches(cell, rf"(?U)^\s*+(?:{'|'.join(patterns)})\s*\z")
-
+# The checked cells as they are read, once for both the checks and the clean table.
+_READINGS = {
+    "parsed_id": capture("transaction_id", r"(?U)^\s*+([0-9]++)\s*\z"),
+    "parsed_type": trim("transaction_type"),
+    "parsed_date": parse_date("transaction_date"),
+    "parsed_amount": parse_money("transaction_amount"),
+}
 
 # What a clean row must meet, under the message that its review entry gets otherwise.
 CHECKS = {
-    "Transaction Id missing or not numeric": _trimmed_is("transaction_id", "[0-9]+"),
-    "Transaction Type not recognized": _trimmed_is("transaction_type", *MONEY_TYPES, *BALANCE_TYPES),
+    "Transaction Id missing or not numeric": "parsed_id != ''",
+    "Transaction Type not recognized": f"parsed_type IN ({literals(MONEY_TYPES + BALANCE_TYPES)})",
     "Transaction Date missing or unparseable": "parsed_date IS NOT NULL",
     "Transaction Amount missing or unparseable": (
-        f"IF({_trimmed_is('transaction_type', *MONEY_TYPES)}, {parse_money('transaction_amount')} IS NOT NULL, true)"
+        f"IF(parsed_type IN ({literals(MONEY_TYPES)}), parsed_amount IS NOT NULL, true)"
     ),
     "Row has data spilling past expected columns": f"NOT ({has_overflow()})",
 }
@@ -59,8 +62,8 @@ def route_transactions(rows: DataFrame, corrections: DataFrame | None = None) ->
         patched = derive(repaired, excluded="false", exclusion_reason="string(NULL)")
     else:
         patched = apply_corrections(repaired, corrections, SHEET_ROW, LIVE_CELLS)
-    dated = derive(computed_once(patched, "patched_rows"), parsed_date=parse_date("transaction_date"))
-    return computed_once(route_rows(dated, CHECKS, "excluded", "exclusion_reason"), "routed_rows")
+    parsed = derive(computed_once(patched, "patched_rows"), **_READINGS)
+    return computed_once(route_rows(parsed, CHECKS, "excluded", "exclusion_reason"), "routed_rows")
 
 
 def standardize_transactions(rows: DataFrame) -> DataFrame:
@@ -73,8 +76,10 @@ def standardize_transactions(rows: DataFrame) -> DataFrame:
         **{cell: parse_money(clean_cell(cell)) for cell in AMOUNT_CELLS},
         "contributor_address_state": live_state(clean_cell("contributor_address_state")),
         "contributor_address_zip_code": live_zip(clean_cell("contributor_address_zip_code")),
-        "transaction_id": parse_integer("transaction_id", "bigint"),
+        "transaction_id": "try_cast(nullif(parsed_id, '') AS bigint)",
+        "transaction_type": "parsed_type",
         "transaction_date": "parsed_date",
+        "transaction_amount": f"coalesce(parsed_amount, {parse_money(clean_cell('transaction_amount'))})",
     }
     typed = derive(rows, **cells, report_year=parse_integer("source_sheet"))
     return swap_columns(typed, "election_type", "election_year")

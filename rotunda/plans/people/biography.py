@@ -72,7 +72,7 @@ def match_biographies(
     )
     latest = summarize_with_last(fetches, ["url"], ["fetched_at", "fetch_id"])
     pages = describe_fetches(latest.join(best.selectExpr("href AS url").distinct(), "url", "semi"))
-    judged = derive(lookup(searched, pages, ["url"]), snippet_birth_year=prose.birth_year("snippet"), outcome=f"""CASE
+    assessed = derive(lookup(searched, pages, ["url"]), snippet_birth_year=prose.birth_year("snippet"), outcome=f"""CASE
         WHEN url IS NULL THEN 'no_hit'
         WHEN fetch_error IS NOT NULL OR status_code IS NULL THEN 'error'
         WHEN status_code != 200 THEN 'fetch_failed'
@@ -80,7 +80,7 @@ def match_biographies(
         ELSE 'wrong_person' END""")
     page_fields = ("page_birth_year", "birthplace", "gender", "religion", "website")
     return derive(
-        derive(judged, **{name: f"IF(outcome = 'verified', {name}, NULL)" for name in page_fields}),
+        derive(assessed, **{name: f"IF(outcome = 'verified', {name}, NULL)" for name in page_fields}),
         wikipedia_url="url",
         detail="""CASE outcome
             WHEN 'error' THEN coalesce(fetch_error, 'not fetched') WHEN 'fetch_failed' THEN string(status_code) END""",

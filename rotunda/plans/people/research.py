@@ -46,7 +46,7 @@ def check_records(files: DataFrame, legislators: DataFrame) -> DataFrame:
         ELSE 'ok' END""").drop("repeated", "orphan")
 
 
-def judge_exports(files: DataFrame, records: DataFrame) -> DataFrame:
+def assess_exports(files: DataFrame, records: DataFrame) -> DataFrame:
     """Records by status for each export, even one without records, and whether it is ``accepted``."""
     counts = {f"{status}_records": f"count_if(status = '{status}')" for status in ("ok", "skipped", *FAILURES)}
     exports = stack([files.selectExpr("landed_on"), records.selectExpr("landed_on", "status")])
@@ -63,7 +63,7 @@ def _as_research_rows(records: DataFrame) -> DataFrame:
 def current_research(files: DataFrame, legislators: DataFrame) -> DataFrame:
     """The research table that these exports leave: the records of the newest accepted one."""
     records = check_records(files, legislators)
-    newest = judge_exports(files, records).where("accepted").selectExpr("max(landed_on) AS landed_on")
+    newest = assess_exports(files, records).where("accepted").selectExpr("max(landed_on) AS landed_on")
     return _as_research_rows(lookup(records, newest, ["landed_on"], "inner"))
 
 
@@ -75,7 +75,7 @@ def sync_research(store: Store, files: DataFrame, legislators: DataFrame) -> Non
     """
     records = check_records(files, legislators)
     with store.commit() as draft:
-        exports = draft.replace("exports", judge_exports(files, records))
+        exports = draft.replace("exports", assess_exports(files, records))
         newest = exports.where("accepted").selectExpr("string(max(landed_on))").first()[0]
         if newest and newest >= draft.facts.get("export", ""):
             draft.replace("research", _as_research_rows(records.where(f"landed_on = DATE '{newest}'")))

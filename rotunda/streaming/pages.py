@@ -7,7 +7,7 @@ from rotunda.expressions import derive, named
 from rotunda.functions.numbers import money_sum
 from rotunda.operators.joins import lookup
 from rotunda.operators.shaping import stack
-from rotunda.plans.loads.legacy import judge_pages, measure_pages, page_records
+from rotunda.plans.loads.legacy import mark_accepted, measure_pages, page_records
 from rotunda.schemas import PULL_PAGE
 from rotunda.session import concurrently, materialize
 from rotunda.sources.store import Draft, job_store
@@ -20,7 +20,7 @@ def load_pages(draft: Draft, responses: DataFrame) -> None:
 
     ``pages`` lists each landed page once, ``held`` keeps the bodies of those that wait for a gap
     before them to close, and ``pulls`` tells how far each pull is loaded. Only the pulls that the
-    batch touches are judged again.
+    batch touches are assessed again.
     """
     started = "pulls" in draft
     landed = responses.dropDuplicates(list(PULL_PAGE))
@@ -32,8 +32,8 @@ def load_pages(draft: Draft, responses: DataFrame) -> None:
     def earlier(table: str, *columns: str) -> list[DataFrame]:
         return [lookup(draft.read(table), touched, ["pull_id"], "semi").selectExpr(*columns)] if started else []
 
-    judged = materialize(judge_pages(stack([new.drop("body"), *earlier("pages", "*")])))
-    unloaded = stack([new.drop("page_state"), *earlier("held", "*")]).join(judged.hint("merge"), list(PULL_PAGE))
+    assessed = materialize(mark_accepted(stack([new.drop("body"), *earlier("pages", "*")])))
+    unloaded = stack([new.drop("page_state"), *earlier("held", "*")]).join(assessed.hint("merge"), list(PULL_PAGE))
     waiting = derive(unloaded, body="IF(stop_state IS NULL AND page_number > stop_page, body, NULL)")
     loaded_before = earlier("pulls", "pull_id", "records_loaded AS records", "loaded_amount AS amount")
     records, *_ = concurrently(draft.spark, [
@@ -42,11 +42,11 @@ def load_pages(draft: Draft, responses: DataFrame) -> None:
         lambda: draft.upsert("held", waiting.selectExpr(*PULL_PAGE, "body"), PULL_PAGE, keep="body IS NOT NULL"),
     ])
     loaded = stack([records.selectExpr("pull_id", "1L AS records", "amount"), *loaded_before])
-    draft.upsert("pulls", _pull_progress(judged, loaded), ["pull_id"])
+    draft.upsert("pulls", _pull_progress(assessed, loaded), ["pull_id"])
 
 
-def _pull_progress(judged: DataFrame, loaded: DataFrame) -> DataFrame:
-    pulls = stack([judged, loaded]).groupBy("pull_id").agg(*named(
+def _pull_progress(assessed: DataFrame, loaded: DataFrame) -> DataFrame:
+    pulls = stack([assessed, loaded]).groupBy("pull_id").agg(*named(
         pages_landed="count(page_number)",
         pages_accepted="count_if(accepted)",
         records_loaded="coalesce(sum(records), 0)",

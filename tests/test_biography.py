@@ -130,7 +130,7 @@ def page_fields(html, text):
     }
 
 
-def judge(attempt, surname):
+def outcome_of(attempt, surname):
     if not attempt or attempt["fetch_error"] is not None or attempt["status_code"] is None:
         return {"outcome": "error", "detail": attempt and attempt["fetch_error"] or "not fetched"}
     if attempt["status_code"] != 200:
@@ -164,7 +164,7 @@ def people(sample_dir, surnames, top_hits):
     found = []
     for person in sample_rows(sample_dir, "legislators"):
         hit = next((hit for hit in top_hits if hit["legislator_id"] == person["id"]), {})
-        facts = judge(latest.get(hit["href"]), surnames[person["id"]]) if hit else {"outcome": "no_hit"}
+        facts = outcome_of(latest.get(hit["href"]), surnames[person["id"]]) if hit else {"outcome": "no_hit"}
         snippet_year = birth_year(hit.get("snippet"))
         year = snippet_year or facts.get("page_year")
         found.append({
@@ -219,7 +219,7 @@ def test_sample_hits_and_pages_streamed_in_any_order(spark, sample_dir, surnames
     assert_same_rows(result.collect(), [
         (
             hit["legislator_id"], hit["hit_rank"], attempt["fetch_id"], attempt["url"], attempt["status_code"],
-            judge(attempt, surnames[hit["legislator_id"]])["outcome"] == "verified",
+            outcome_of(attempt, surnames[hit["legislator_id"]])["outcome"] == "verified",
         )
         for hit in top_hits if hit["legislator_id"] in surnames
         for attempt in attempts if attempt["url"] == hit["href"]

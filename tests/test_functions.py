@@ -109,7 +109,7 @@ CARD_EXAMPLES = {
     cards.occupation: {
         ("Fax", "Homemaker", "Interviewer", "Pilot"): "Pilot",
         ("Pilot",): None,
-        ("Judge", "(208)", "Cell 555-0199", "x" * 150, "Nurse"): "Nurse",
+        ("Baker", "(208)", "Cell 555-0199", "x" * 150, "Nurse"): "Nurse",
     },
 }
 
