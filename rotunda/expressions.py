@@ -40,7 +40,10 @@ def named(**expressions: str) -> list[Column]:
 
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns in one projection; an existing name always means its old value."""
+    """Add or replace columns in one projection.
+
+    The name of an existing column always means its old value; a new column can be used further on.
+    """
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 

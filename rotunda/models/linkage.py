@@ -191,13 +191,12 @@ def score_pairs(records: DataFrame) -> DataFrame:
 
     A fifth of the labelled pairs, chosen by donor, is held out as ``test``.
     """
-    pairs = (
-        materialize(derive(
-            _candidate_pairs(records),
-            is_match="a.legacy_id = b.legacy_id",
-            data_split=data_split("is_match", "pmod(xxhash64(least(a.legacy_id, b.legacy_id)), 5) = 0"),
-        ).drop("a", "b"))
+    labelled = derive(
+        _candidate_pairs(records),
+        is_match="a.legacy_id = b.legacy_id",
+        data_split=data_split("is_match", "pmod(xxhash64(least(a.legacy_id, b.legacy_id)), 5) = 0"),
     )
+    pairs = materialize(labelled.drop("a", "b"))
     training = pairs.where("data_split = 'train'")
     if min(training.selectExpr("count_if(is_match)", "count_if(NOT is_match)").first()) < FEWEST_EXAMPLES:
         return derive(pairs, match_probability=_CAUTIOUS_RULE)

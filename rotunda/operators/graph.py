@@ -87,11 +87,18 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return reached.where("hops > 0")
 
 
-def _leaders(edges: DataFrame, salt: int) -> DataFrame:
-    """For each ``node``, the ``component`` that hashes lowest among itself and its neighbours."""
-    lower_end = f"IF(xxhash64({salt}, src) <= xxhash64({salt}, dst), src, dst)"
-    offers = edges.selectExpr(f"{lower_end} AS leader", "explode(array(src, dst)) AS node")
-    return offers.groupBy("node").agg(*named(component=f"min_by(leader, xxhash64({salt}, leader))"))
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each ``node``, the ``component`` that comes first among itself and its neighbours.
+
+    The first step orders nodes by id, which folds a star around its least node at once. Each later
+    step orders them by a fresh hash.
+    """
+    def place(node: str) -> str:
+        return f"xxhash64({step}, {node})" if step else node
+
+    first_end = f"IF({place('src')} <= {place('dst')}, src, dst)"
+    offers = edges.selectExpr(f"{first_end} AS leader", "explode(array(src, dst)) AS node")
+    return offers.groupBy("node").agg(*named(component=f"min_by(leader, {place('leader')})"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -108,13 +115,13 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge with its ``component``, which is named after one of its nodes.
 
-    By randomized contraction (Bögeholz et al., ICDE 2020): every node merges into the neighbour that
-    comes first under a fresh hash. The graph shrinks by a constant factor per step, so even a long
-    chain takes only logarithmically many, and a hub is handled by partial aggregation.
+    By randomized contraction (Bögeholz et al., ICDE 2020): every node merges into its first
+    neighbour. A random order shrinks any graph by a constant factor, so even a long chain takes only
+    logarithmically many steps.
     """
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(stage(_leaders(edges, salt=len(merges))))
+        merges.append(stage(_leaders(edges, step=len(merges))))
         edges = stage(_contracted(edges, merges[-1]))
     labels = merges.pop()
     for leaders in reversed(merges):

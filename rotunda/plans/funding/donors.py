@@ -65,15 +65,14 @@ def cluster_individuals(transactions: DataFrame) -> DataFrame:
     Spellings with one last name are one donor if they share first name and ZIP code, or initial and
     address, directly or through a chain of other spellings.
     """
-    rows = (
-        materialize(transactions.selectExpr(
-            *SHEET_ROW,
-            "lower(contributor_last_name) AS last_name",
-            "lower(contributor_first_name) AS first_name",
-            "lower(contributor_address_line1) AS address",
-            f"{zip5('contributor_address_zip_code')} AS zip",
-        ).where("last_name IS NOT NULL AND first_name IS NOT NULL"))
+    spelled = transactions.selectExpr(
+        *SHEET_ROW,
+        "lower(contributor_last_name) AS last_name",
+        "lower(contributor_first_name) AS first_name",
+        "lower(contributor_address_line1) AS address",
+        f"{zip5('contributor_address_zip_code')} AS zip",
     )
+    rows = materialize(spelled.where("last_name IS NOT NULL AND first_name IS NOT NULL"))
     per_variant = rows.groupBy(*_VARIANT).agg(*named(first_row=f"min({struct_of(SHEET_ROW)})", row_count="count(*)"))
     variants = materialize(derive(per_variant, node="monotonically_increasing_id()"))
     keys = variants.selectExpr("node", """explode(array(

@@ -50,14 +50,9 @@ def member_cards(pages: DataFrame, site: Site = Site()) -> DataFrame:
     Each page is parsed once. Cards meet their biography tables, lose repeated names and get their
     numbers in windows that share one shuffle by page; no window is larger than a single page.
     """
-    parts = (
-        derive(
-            decode_roster_pages(pages),
-            email=f"lower(coalesce(mail_text, {capture_or_null('table_text', site.mail_pattern)}))",
-        )
-        .where("full_name != '' OR email IS NOT NULL")
-        .repartition("page_id")
-    )
+    address = f"lower(coalesce(mail_text, {capture_or_null('table_text', site.mail_pattern)}))"
+    addressed = derive(decode_roster_pages(pages), email=address)
+    parts = addressed.where("full_name != '' OR email IS NOT NULL").repartition("page_id")
     last_table = "max_by(table_text, IF(table_text IS NULL, NULL, position)) OVER (PARTITION BY page_id, email)"
     candidates = derive(parts, table_text=last_table).where("full_name != ''")
     cards = keep_first(candidates, ["page_id", "full_name"], ["position"]).where("card_lines IS NOT NULL")
@@ -80,11 +75,11 @@ def member_cards(pages: DataFrame, site: Site = Site()) -> DataFrame:
 
 def card_violations(cards: DataFrame) -> DataFrame:
     """One row per card and column that breaks a rule of the legislators table."""
-    found = (
-        cards.selectExpr(*CARD, "crawled_at", "full_name", "inline_outer(violations)")
+    return (
+        cards.selectExpr("*", "inline_outer(violations)")
         .where("violation IS NOT NULL")
+        .selectExpr(*CARD, "column_name", "crawled_at", "full_name", "violation", "actual_length")
     )
-    return found.selectExpr(*CARD, "column_name", "crawled_at", "full_name", "violation", "actual_length")
 
 
 def _without_rejected_crawls(rows: DataFrame, cards: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def decode_articles(pages: DataFrame) -> DataFrame:
 def _article(html: str | None) -> Iterator[dict]:
     page = parse_page(html)
     links = [
-        {"section": section, "label": label, "href": link["href"]}
+        {"section": section, "label": label, "href": link.get("href")}
         for section, entries in (("infobox", _fact_box_rows(page)), ("external_links", _external_items(page)))
         for label, holder in entries
         if (link := next(holder.descendants("a"), None))
@@ -40,7 +40,7 @@ def _fact_box_rows(page: Node) -> Iterator[tuple[str, Node]]:
 
 
 def _external_items(page: Node) -> Iterator[tuple[str, Node]]:
-    heading = next((span for span in page.descendants("span") if span["id"] == "External_links"), None)
+    heading = next((span for span in page.descendants("span") if span.get("id") == "External_links"), None)
     listing = heading and next((found for found in page.descendants("ul") if found.start > heading.start), None)
     for item in listing.descendants("li") if listing else ():
         yield "".join(item.texts()), item

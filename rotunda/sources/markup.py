@@ -20,7 +20,8 @@ class Node:
         self.tag, self.attributes, self.text, self.parent = tag, attributes, "", parent
         self.previous = self.next = None
 
-    def __getitem__(self, attribute: str) -> str:
+    def get(self, attribute: str) -> str:
+        """An attribute's value; empty if it is absent."""
         return self.attributes.get(attribute) or ""
 
     def descendants(self, tag: str | None = None) -> Iterator["Node"]:

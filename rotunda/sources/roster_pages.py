@@ -40,7 +40,7 @@ def _page_parts(html: str | None) -> Iterator[dict]:
 
 
 def _card(paragraph: Node) -> dict:
-    mail_links = (link for link in paragraph.descendants("a") if "mailto:" in link["href"])
+    mail_links = (link for link in paragraph.descendants("a") if "mailto:" in link.get("href"))
     return {
         "card_lines": _lines(paragraph),
         "mail_text": next(map(_tight_text, mail_links), None),
@@ -73,7 +73,7 @@ def _is_plain_superscript(node: Node | None) -> bool:
 
 def _portrait(paragraph: Node) -> str | None:
     """The portrait stands in the layout column before the card's own."""
-    column = next((div for div in paragraph.along("parent", "div") if COLUMN_CLASS in div["class"]), None)
+    column = next((div for div in paragraph.along("parent", "div") if COLUMN_CLASS in div.get("class")), None)
     neighbour = column and next(column.along("previous", "div"), None)
     images = neighbour.descendants("img") if neighbour else ()
-    return next((image["src"] for image in images if PORTRAIT_FOLDER in image["src"]), None)
+    return next((image.get("src") for image in images if PORTRAIT_FOLDER in image.get("src")), None)
