@@ -58,13 +58,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     senders = edges.selectExpr("src").distinct()
     count, sender_count = max(nodes.count(), 1), senders.count()
     null_node = f"CAST(NULL AS {dict(edges.dtypes)['src']})"
-    base = edges.sparkSession.range(0, 1, 1, 1).selectExpr(f"{null_node} AS node")
     along_edges = edges.selectExpr("src", "dst", f"share * {damping}D AS share")
     from_base = along_edges.groupBy("dst").agg(*named(src=null_node, share="sum(share)"))
     into_base = derive(senders, dst=null_node, share=f"{-damping / count}D")
-    within_base = base.selectExpr("node AS src", "node AS dst", f"{-damping * sender_count / count}D AS share")
-    flows = stack([along_edges, from_base, into_base, within_base])
-    values = materialize(propagate(materialize(flows), derive(base, value=f"{1 / count}D"), iterations + 1))
+    within_base = edges.sparkSession.range(0, 1, 1, 1).select(named(
+        src=null_node, dst=null_node, share=f"{-damping * sender_count / count}D"
+    ))
+    flows = materialize(stack([along_edges, from_base, into_base, within_base]))
+    inflow = flows.where("src IS NULL AND dst IS NULL").selectExpr("dst AS node", f"{1 / count}D AS value")
+    values = materialize(propagate(flows, inflow, iterations + 1))
     base_score = values.where("node IS NULL").first()["value"]
     return derive(nodes.join(values, "node", "left"), score=f"{base_score}D + coalesce(value, 0)").drop("value")
 
