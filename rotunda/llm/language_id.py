@@ -1,14 +1,17 @@
 """Language identification by compression.
 
 Each language gets a Zstandard dictionary that is nothing but sample text. A document is compressed
-with each of them, and the language that makes it smallest wins, unless it wins too narrowly.
+with each of them, and the language that makes it smallest wins, unless it wins too narrowly. Case,
+digits and punctuation tell little about a language and break matches, so both sides lose them first.
 """
 
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +23,21 @@ from rotunda.llm.corpus import TEXT, read_corpus, uniform, unused_name
 UNDETERMINED = "und"
 PIECE_CHARS = 256
 
-_LEVEL = 3
+# Lower levels do not index a whole dictionary and misjudge one document in a hundred.
+_LEVEL = 6
+_NO_LETTERS = (string.digits + string.punctuation).encode()
 _LETTER = literal(r"\p{L}")
 # Zstandard stores a text as it is unless it gains several bytes, and then all languages would tie.
 # A run that always compresses keeps a very short text from that.
 _PADDING = bytes(64)
 
 
-def fit_dictionaries(docs: DataFrame, pieces: int = 2048, max_languages: int = 256) -> dict[str, bytes]:
+def _plain(texts: pa.Array) -> list[bytes]:
+    one_line = bytes.maketrans(b"\t\r\n", b"   ")
+    return [text.translate(one_line, _NO_LETTERS) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
+
+
+def fit_dictionaries(docs: DataFrame, pieces: int = 512, max_languages: int = 256) -> dict[str, bytes]:
     """A raw-content dictionary for each non-null ``lang`` that has any text, the language with most text first.
 
     Lines are cut into pieces of up to ``PIECE_CHARS`` characters. A dictionary is a sample of at most
@@ -49,52 +59,54 @@ def fit_dictionaries(docs: DataFrame, pieces: int = 2048, max_languages: int = 2
     samples = defaultdict(list)
     for _, lang, text in sorted(ranked.where(f"rank <= {pieces}").select("rank", "lang", "piece").collect()):
         samples[lang].append(text)
-    return {lang: "\n".join(samples[lang]).encode() for lang, _ in counts}
+    return {lang: b" ".join(_plain(pa.array(samples[lang], pa.string()))) for lang, _ in counts}
 
 
-def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
-    # Hash tables large enough to index the whole sample, and matches as short as a syllable or two.
-    parameters = zstandard.ZstdCompressionParameters.from_level(_LEVEL, dict_size=len(sample), min_match=4)
-    dictionary = zstandard.ZstdCompressionDict(sample.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=parameters)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+def _compressors(samples: list[bytes]) -> Iterator[zstandard.ZstdCompressor]:
+    """One compressor per sample. All have the same parameters, so that their sizes compare."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(_LEVEL, dict_size=max(2**16, *map(len, samples)))
+    for sample in samples:
+        dictionary = zstandard.ZstdCompressionDict(sample.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        yield zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _judge(sizes: np.ndarray, languages: list[str]) -> pa.Array:
-    """From one size per text and language: the winner, its lead in bytes, and its share of 2 ** -size."""
-    behind = sizes - sizes.min(axis=1, keepdims=True)
+def _rank_languages(sizes: np.ndarray, languages: list[str]) -> pa.Array:
+    """From one size per text and language: the winner, its size, its lead, and its share of 2 ** -size."""
+    least = sizes.min(axis=1)
+    behind = sizes - least[:, None]
     margins = np.partition(behind, 1, axis=1)[:, 1] if len(languages) > 1 else pa.nulls(len(sizes), pa.int64())
-    fields = pa.array(languages).take(sizes.argmin(axis=1)), margins, 1 / np.exp2(-behind).sum(axis=1)
-    return pa.StructArray.from_arrays(fields, ["lang", "margin", "score"])
+    fields = pa.array(languages).take(sizes.argmin(axis=1)), least, margins, 1 / np.exp2(-behind).sum(axis=1)
+    return pa.StructArray.from_arrays(fields, ["lang", "size", "margin", "score"])
 
 
 def identify_languages(
-    docs: DataFrame, dictionaries: dict[str, bytes], min_margin_bytes: int = 2, min_margin_share: float = 0.01
+    docs: DataFrame, dictionaries: dict[str, bytes], min_margin_bytes: int = 3, min_margin_share: float = 0.01
 ) -> DataFrame:
     """Add ``best_lang``, its ``margin`` in bytes over the next, a ``score`` from 0 to 1, and ``lang_pred``.
 
     ``lang_pred`` is the best language, or ``und`` if its margin is below ``min_margin_bytes`` or below
-    ``min_margin_share`` of the text's bytes. A tie goes to the language listed first, and a single
+    ``min_margin_share`` of the compressed size. A tie goes to the language listed first, and a single
     language wins without a margin. A null text, one without a letter, or having no dictionaries gives
     ``und`` twice and a score of 0. Whole texts are compressed. Every row stays, and no rows give no rows.
     """
-    languages = list(dictionaries) or [UNDETERMINED]
+    samples = dictionaries or {UNDETERMINED: b""}
 
     def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [_compressor(dictionaries.get(lang, b"")) for lang in languages]
+        compressors = list(_compressors(list(samples.values())))
         for texts in batches:
             for chunk in chunks(texts):
-                padded = [text + _PADDING for text in texts[chunk].cast(pa.binary()).to_pylist()]
+                padded = [text + _PADDING for text in _plain(texts[chunk])]
                 sizes = [[len(compressor.compress(text)) for text in padded] for compressor in compressors]
-                yield _judge(np.array(sizes).T, languages)
+                yield _rank_languages(np.array(sizes).T, list(samples))
 
     verdict = unused_name(docs, "verdict")
-    judge = F.arrow_udf(compare, "lang string, margin bigint, score double").asNondeterministic()
+    choose = F.arrow_udf(compare, "lang string, size bigint, margin bigint, score double").asNondeterministic()
     readable = F.expr(f"text RLIKE {_LETTER}") & F.lit(bool(dictionaries))
-    narrow = f"{verdict}.margin < greatest({min_margin_bytes}, {min_margin_share}D * octet_length(text))"
+    narrow = f"{verdict}.margin < greatest({min_margin_bytes}, {min_margin_share}D * {verdict}.size)"
     best = f"coalesce({verdict}.lang, '{UNDETERMINED}')"
     return derive(
-        docs.withColumn(verdict, F.when(readable, judge(F.expr(TEXT)))),
+        docs.withColumn(verdict, F.when(readable, choose(F.expr(TEXT)))),
         best_lang=best,
         margin=f"{verdict}.margin",
         score=f"coalesce({verdict}.score, 0D)",
@@ -105,7 +117,7 @@ def identify_languages(
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest language and whether it won clearly, learned from two thirds of the corpus."""
     docs = derive(read_corpus(spark, data_dir), held_out="crc32(string(doc_id)) % 3 <=> 1")
-    judged = identify_languages(docs, fit_dictionaries(docs.where("NOT held_out")))
-    return judged.selectExpr(
+    identified = identify_languages(docs, fit_dictionaries(docs.where("NOT held_out")))
+    return identified.selectExpr(
         "doc_id", "held_out", "best_lang AS lang_pred", "score", "margin", "lang_pred AS lang_accepted"
     )

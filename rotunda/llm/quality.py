@@ -165,7 +165,7 @@ def apply_thresholds(counted: DataFrame, thresholds: DataFrame, rules: Sequence[
     return derive(checked, kept="NOT base_failed AND size(failed_rules) = 0").drop(limits)
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add the counts, ``base_failed``, ``failed_rules`` and ``kept``, under limits fitted to all of ``docs``.
 
     Texts are read twice and never shuffled while the limits are small enough to broadcast. Null and empty
@@ -180,5 +180,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and whether it is kept. Texts are read once, as only their counts are needed."""
     counted = count_signals(read_corpus(spark, data_dir))
     counts = stage(counted.select("doc_id", "lang", "source", *COUNTS, "base_failed"))
-    judged = apply_thresholds(counts, fit_thresholds(stage(sketch_signals(counts))))
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
+    assessed = apply_thresholds(counts, fit_thresholds(stage(sketch_signals(counts))))
+    return assessed.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
