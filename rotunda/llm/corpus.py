@@ -18,7 +18,9 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 WORD = literal(r"[^\x20\x09-\x0D]+")
 
 # Identifies and orders documents. Rows with equal id and text are one document.
-DOCUMENT_KEY = f"struct(coalesce(doc_id, {2**63 - 1}L) AS rank, xxhash64(text, doc_id IS NULL) AS digest)"
+DOCUMENT_KEY = f"""struct(
+    coalesce(doc_id, {2**63 - 1}L) AS rank,
+    shiftrightunsigned(xxhash64(text), 1) | IF(doc_id IS NULL, 0L, {-2**63}L) AS digest)"""
 
 # Spark's default cost of opening a file, and with that the smallest split it makes.
 _SMALLEST_SPLIT = 4 * 2**20

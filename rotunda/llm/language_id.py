@@ -30,6 +30,8 @@ _LETTER = literal(r"\p{L}")
 # Zstandard stores a text as it is unless it gains several bytes, and then all languages would tie.
 # A run that always compresses keeps a very short text from that.
 _PADDING = bytes(64)
+# A long text would soon serve as its own dictionary. Compressed in stretches, all of it weighs alike.
+_STRETCH_BYTES = 4096
 
 
 def _plain(texts: pa.Array) -> list[bytes]:
@@ -71,6 +73,11 @@ def _compressors(samples: list[bytes]) -> Iterator[zstandard.ZstdCompressor]:
         yield zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
+def _compressed_sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
+    stretches = [text[start:start + _STRETCH_BYTES] + _PADDING for start in range(0, len(text), _STRETCH_BYTES)]
+    return [sum(len(compressor.compress(stretch)) for stretch in stretches) for compressor in compressors]
+
+
 def _rank_languages(sizes: np.ndarray, languages: list[str]) -> pa.Array:
     """From one size per text and language: the winner, its size, its lead, and its share of 2 ** -size."""
     least = sizes.min(axis=1)
@@ -96,8 +103,7 @@ def identify_languages(
         compressors = list(_compressors(list(samples.values())))
         for texts in batches:
             for chunk in chunks(texts):
-                padded = [text + _PADDING for text in _plain(texts[chunk])]
-                sizes = [[len(compressor.compress(text)) for text in padded] for compressor in compressors]
+                sizes = [_compressed_sizes(text, compressors) for text in _plain(texts[chunk])]
                 yield _rank_languages(np.array(sizes).T, list(samples))
 
     verdict = unused_name(docs, "verdict")
