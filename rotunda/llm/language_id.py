@@ -104,7 +104,7 @@ def identify_languages(
         for texts in batches:
             for chunk in chunks(texts):
                 sizes = [_compressed_sizes(text, compressors) for text in _plain(texts[chunk])]
-                yield _rank_languages(np.array(sizes).T, list(samples))
+                yield _rank_languages(np.array(sizes), list(samples))
 
     verdict = unused_name(docs, "verdict")
     choose = F.arrow_udf(compare, "lang string, size bigint, margin bigint, score double").asNondeterministic()
