@@ -47,6 +47,19 @@ def as_lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_bytes(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`as_lists`, with each list as its bytes. Spark moves those far faster than numbers."""
+    buffers = (offsets * values.itemsize).astype(np.int32), np.ascontiguousarray(values)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def from_bytes(packed: pa.BinaryArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and values that :func:`as_bytes` packed."""
+    _, offsets, data = packed.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset)
+    return (bounds - bounds[0]) // kind.itemsize, np.frombuffer(data[bounds[0]:bounds[-1]], kind)
+
+
 def expand(lists: pa.ListArray, table: pa.ListArray) -> pa.ListArray:
     """Replace each number in ``lists`` by all items of that row of ``table``."""
     rows = table.take(lists.flatten())
@@ -55,12 +68,11 @@ def expand(lists: pa.ListArray, table: pa.ListArray) -> pa.ListArray:
 
 
 def locate(words: pa.Array, listed: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The place of each of the distinct ``words`` in a list, and those that must first be appended to it, sorted."""
+    """The place of each of the distinct ``words`` in a list, and those that must first be appended to it."""
     places = np.full(len(words) + 1, -1, np.int32)
     # The long list probes the short one, whose hash table stays in the processor's cache.
     places[pc.index_in(listed, words).fill_null(len(words)).to_numpy()] = np.arange(len(listed))
     new = np.flatnonzero(places[:-1] < 0)
-    new = new[pc.sort_indices(words.take(new)).to_numpy()]
     places[new] = len(listed) + np.arange(len(new))
     return places[:-1], words.take(new)
 

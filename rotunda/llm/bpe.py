@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rotunda.expressions import derive, literal
-from rotunda.llm.batches import as_lists, expand, locate, offsets_of, spans
+from rotunda.llm.batches import as_bytes, as_lists, chunks, expand, from_bytes, locate, offsets_of, spans
 from rotunda.llm.corpus import TEXT, other_columns, read_corpus
 from rotunda.llm.word_tokenizer import WordTokenizer, fold_words
 from rotunda.session import scratch_folder
@@ -31,31 +31,45 @@ BLOCK_WORDS = 2**23
 _CHUNK_WORDS = 2**19
 _SPACE = literal(r"[\x20\x09-\x0D]+")
 
+# Each byte of the positions is a column of its own. Common words come first in a block's list, so the
+# higher bytes are mostly zero, and apart from the lowest they compress to very little.
+_BYTES = [f"byte{number}" for number in range(4)]
+_POSITIONS = f"struct<{', '.join(f'{name}: binary' for name in _BYTES)}>"
+
 
 def _with_row(rows: DataFrame, fields: str) -> StructType:
     return StructType([rows.schema["row"], *StructType.fromDDL(fields)]).toNullable()
 
 
+def _positions(docs: pa.ListArray, listed: pa.Array) -> tuple[pa.StructArray, pa.Array]:
+    """Each document's words as positions in a block's list, and the words to append to that list."""
+    words = docs.flatten().dictionary_encode()
+    forms, parts = fold_words(words.dictionary)
+    coded = expand(as_lists(offsets_of(pc.list_value_length(docs).to_numpy()), words.indices), parts)
+    codes = coded.values.to_numpy()
+    usage = pa.table({"count": np.bincount(codes), "form": forms})
+    order = pc.sort_indices(usage, [("count", "descending"), ("form", "ascending")]).to_numpy()
+    places, new = locate(forms.take(order), listed)
+    by_byte = places[order.argsort()][codes].astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T
+    return pa.StructArray.from_arrays([as_bytes(coded.offsets.to_numpy(), byte) for byte in by_byte], _BYTES), new
+
+
 def _number_words(batches: Iterator[pa.RecordBatch], schema: pa.Schema, block_words: int) -> Iterator[pa.RecordBatch]:
-    """Turn documents of ``words`` into ``positions``, and list each ``word`` when its block first meets it."""
+    """Turn documents of ``words`` into ``positions``. Further rows hold each block's list, as ``words`` from ``first`` on."""
     def rows_of(size: int, **columns) -> pa.RecordBatch:
         columns["block"] = np.full(size, block)
         return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in schema], schema)
 
     blocks, room = count(TaskContext.get().partitionId() << 32), 0
     for batch in batches:
-        for chunk in spans(pc.list_value_length(batch["words"]).to_numpy(), min(_CHUNK_WORDS, block_words)):
+        sizes = pc.list_value_length(batch["words"]).to_numpy()
+        for chunk in spans(sizes, min(_CHUNK_WORDS, block_words)):
             if room <= 0:
                 block, room, listed = next(blocks), block_words, pa.array([], pa.string())
-            docs = batch[chunk]
-            words = docs["words"].flatten().dictionary_encode()
-            forms, parts = fold_words(words.dictionary)
-            positions, new = locate(forms, listed)
-            by_doc = as_lists(offsets_of(pc.list_value_length(docs["words"]).to_numpy()), words.indices)
-            by_word = pa.ListArray.from_arrays(parts.offsets, positions[parts.values.to_numpy()])
-            yield rows_of(len(docs), row=docs["row"], positions=expand(by_doc, by_word))
-            yield rows_of(len(new), word=new, position=np.arange(len(listed), len(listed) + len(new), dtype=np.int32))
-            listed, room = pa.concat_arrays([listed, new]), room - len(words)
+            positions, new = _positions(batch["words"][chunk], listed)
+            yield rows_of(len(positions), row=batch["row"][chunk], positions=positions)
+            yield rows_of(1, words=as_lists([0, len(new)], new), first=[len(listed)])
+            listed, room = pa.concat_arrays([listed, new]), room - sizes[chunk].sum()
 
 
 def _stage_by_block(rows: DataFrame) -> DataFrame:
@@ -76,17 +90,18 @@ def _encode_sorted(batches: Iterator[pa.RecordBatch], tokenizer: WordTokenizer)
     for batch in batches:
         words = pa.concat_arrays([last_word, batch["word"]]).dictionary_encode()
         ids = pa.concat_arrays([last_ids, tokenizer.encode_words(words.dictionary[1:])])
-        yield batch.drop_columns("word").append_column("ids", ids.take(words.indices[1:]))
+        packed = as_bytes(ids.offsets.to_numpy(), ids.values.to_numpy().astype(tokenizer.id_type))
+        yield batch.drop_columns("word").append_column("ids", packed.take(words.indices[1:]))
         last_word, last_ids = words.dictionary[-1:], ids[-1:]
 
 
-def _join_by_position(docs: pa.Table, words: pa.Table) -> pa.Table:
-    ids = words.sort_by("position")["ids"].combine_chunks()
-    joined = [
-        expand(positions[chunk], ids)
-        for positions in docs["positions"].chunks
-        for chunk in spans(pc.list_value_length(positions).to_numpy(), _CHUNK_WORDS)
-    ]
+def _join_by_position(docs: pa.Table, words: pa.Table, id_type: np.dtype) -> pa.Table:
+    bounds, values = from_bytes(words.sort_by("position")["ids"].combine_chunks(), id_type)
+    ids, joined = as_lists(bounds, values.astype(np.int32)), []
+    for positions in docs["positions"].chunks:
+        for chunk in chunks(positions.field(0), _CHUNK_WORDS):
+            offsets, by_byte = zip(*(from_bytes(byte, np.dtype(np.uint8)) for byte in positions[chunk].flatten()))
+            joined.append(expand(as_lists(offsets[0], np.stack(by_byte, axis=1).view("<i4").ravel()), ids))
     return pa.table({"row": docs["row"], "ids": pa.chunked_array(joined, ids.type)})
 
 
@@ -97,24 +112,27 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, block_words: int = BLOCK_W
     holds one block of about ``block_words`` words at a time, or one document if that is longer.
     """
     split = docs.selectExpr(f"{other_columns(docs, 'text')} AS row", f"split({TEXT}, {_SPACE}) AS words")
-    layout = _with_row(split, "block bigint, positions array<int>, position int, word string")
+    layout = _with_row(split, f"block bigint, positions {_POSITIONS}, first int, words array<string>")
     number = partial(_number_words, schema=to_arrow_schema(layout), block_words=block_words)
     blocks = _stage_by_block(split.mapInArrow(number, layout))
     word_table = (
-        blocks.where("word IS NOT NULL").select("block", "position", "word")
+        blocks.selectExpr("block", "first", "posexplode(words) AS (place, word)")
+        .selectExpr("block", "first + place AS position", "word")
         .repartition("word").sortWithinPartitions("word")
-        .mapInArrow(partial(_encode_sorted, tokenizer=tokenizer), "block bigint, position int, ids array<int>")
+        .mapInArrow(partial(_encode_sorted, tokenizer=tokenizer), "block bigint, position int, ids binary")
     )
     numbered = blocks.where("positions IS NOT NULL").select("block", "row", "positions")
-    together = numbered.groupBy("block").cogroup(word_table.groupBy("block"))
-    encoded = together.applyInArrow(_join_by_position, _with_row(split, "ids array<int>"))
-    return _unpacked(encoded, "ids")
+    together, id_type = numbered.groupBy("block").cogroup(word_table.groupBy("block")), tokenizer.id_type
+    encoded = together.applyInArrow(
+        lambda block, words: _join_by_position(block, words, id_type), _with_row(split, "ids array<int>")
+    )
+    return _unpacked(encoded, "text", "ids")
 
 
-def _unpacked(rows: DataFrame, name: str) -> DataFrame:
-    """The fields of ``row`` as columns, and the column ``name`` in place of a field that is called the same."""
-    kept = [field for field in rows.schema["row"].dataType.names if field.lower() != name]
-    return rows.select(*(rows["row"][field].alias(field) for field in kept), name)
+def _unpacked(rows: DataFrame, old: str, new: str) -> DataFrame:
+    """The fields of ``row`` as columns, with the column ``new`` in place of ``old``."""
+    kept = [field for field in rows.schema["row"].dataType.names if field.lower() not in (old, new)]
+    return rows.select(*(rows["row"][field].alias(field) for field in kept), new)
 
 
 def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +164,7 @@ def decode(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     # Zipping pads with nulls, so only a document's first token carries its other columns.
     tokens = packed.selectExpr("inline(arrays_zip(row, id))")
     joined = tokens.join(F.broadcast(pieces), "id", "left").selectExpr("row", "coalesce(piece, '') AS piece")
-    return _unpacked(joined.mapInArrow(_gather_pieces, _with_row(joined, "text string")), "text")
+    return _unpacked(joined.mapInArrow(_gather_pieces, _with_row(joined, "text string")), "ids", "text")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

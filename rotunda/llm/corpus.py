@@ -57,8 +57,9 @@ def attach(rows: DataFrame, key: str, table: DataFrame, how: str = "left") -> Da
 
 
 def other_columns(rows: DataFrame, name: str) -> str:
-    """A struct of all columns but ``name``, to carry them through steps that use names of their own."""
-    return struct_of(f"`{column.replace('`', '``')}`" for column in rows.columns if column.lower() != name)
+    """A struct of the columns, to carry them through steps that use names of their own; ``name`` is left blank."""
+    others = (f"`{column.replace('`', '``')}`" for column in rows.columns if column.lower() != name)
+    return struct_of([*others, f"false AS {name}"])
 
 
 def uniform(*columns: str) -> str:

@@ -42,6 +42,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.id_type = np.min_scalar_type(self._tokenizer.get_vocab_size()).newbyteorder("<")
         spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(letter): spell(letter)[0][0] for letter in _LETTERS}
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids

@@ -3,6 +3,7 @@
 import os
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -69,7 +70,7 @@ def test_a_table_of_texts_alone_and_an_empty_one(spark):
 
 def test_a_word_is_encoded_once_even_if_its_rows_span_batches():
     class Counting:
-        seen = []
+        seen, id_type = [], TOKENIZER.id_type
 
         def encode_words(self, words):
             self.seen += words.to_pylist()
@@ -77,7 +78,7 @@ def test_a_word_is_encoded_once_even_if_its_rows_span_batches():
 
     batches = [pa.record_batch({"word": list(words)}) for words in ("aab", "bb", "bc")]
     ids = [ids for batch in bpe._encode_sorted(iter(batches), Counting()) for ids in batch["ids"].to_pylist()]
-    assert ids == list(map(expected_ids, "aabbbbc"))
+    assert [np.frombuffer(packed, TOKENIZER.id_type).tolist() for packed in ids] == list(map(expected_ids, "aabbbbc"))
     assert Counting.seen == ["", "a", "b", "c"]
 
 
