@@ -3,8 +3,9 @@
 from itertools import accumulate, count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rotunda.expressions import literal, struct_of
+from rotunda.expressions import derive, literal, named, struct_of
 from rotunda.sources.filesystem import Location
 from rotunda.sources.tables import table_path
 
@@ -24,6 +25,7 @@ DOCUMENT_KEY = f"""struct(
 
 # Spark's default cost of opening a file, and with that the smallest split it makes.
 _SMALLEST_SPLIT = 4 * 2**20
+_FILTER_WORDS = 2**20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -56,6 +58,26 @@ def attach(rows: DataFrame, key: str, table: DataFrame, how: str = "left") -> Da
     return keyed.join(table.selectExpr(f"struct(key) AS {name}", *added), name, how).drop(name)
 
 
+def sift(rows: DataFrame, key: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose ``key`` may be a ``key`` of ``listed`` and those whose is not.
+
+    Where few rows are listed, that spares a later exact join from moving all the others. The test is a
+    Bloom filter of at most ``_FILTER_WORDS`` rows; with many more keys than that it merely spares fewer.
+    """
+    def slot(value: str) -> str:
+        return f"xxhash64({value}) & {_FILTER_WORDS - 1}"
+
+    def bits(value: str) -> str:
+        return " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({value}), {shift}) & 63))" for shift in (40, 46, 52))
+
+    word = unused_name(rows, "word")
+    words = listed.groupBy(*named(key=slot("key"))).agg(*named(**{word: f"bit_or({bits('key')})"}))
+    # The key is computed once, and before the join, so the filters below cannot copy it.
+    keyed = derive(rows, **{(name := unused_name(rows, "sought")): key})
+    tested, passes = attach(keyed, slot(name), F.broadcast(words)), f"({bits(name)}) & ~coalesce({word}, 0) = 0"
+    return tested.where(passes).drop(name, word), tested.where(f"NOT ({passes})").drop(name, word)
+
+
 def other_columns(rows: DataFrame, name: str) -> str:
     """A struct of the columns, to carry them through steps that use names of their own; ``name`` is left blank."""
     others = (f"`{column.replace('`', '``')}`" for column in rows.columns if column.lower() != name)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rotunda.expressions import derive, named
-from rotunda.llm.corpus import DOCUMENT_KEY, attach, read_corpus, unused_name
+from rotunda.llm.corpus import DOCUMENT_KEY, attach, read_corpus, sift, unused_name
 from rotunda.operators.joins import lookup
 from rotunda.session import stage
 
@@ -198,7 +198,9 @@ def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
         .mapInArrow(partial(_align, schema=to_arrow_schema(schema), min_chars=overlap.min_block_chars), schema)
     )
     cut, lines = unused_name(docs, "cut"), unused_name(docs, "lines")
-    marked = attach(docs, DOCUMENT_KEY, stage(cuts.selectExpr("key", f"struct(blocks, kept_runs) AS {cut}")))
+    cuts = stage(cuts.selectExpr("key", f"struct(blocks, kept_runs) AS {cut}"))
+    touched, untouched = sift(docs, DOCUMENT_KEY, cuts)
+    marked = attach(touched, DOCUMENT_KEY, cuts).union(derive(untouched, **{cut: "NULL"}))
     split = derive(marked, **{lines: f"IF({cut} IS NULL, NULL, {_LINES})"})
     kept = f"flatten(transform({cut}.kept_runs, run -> slice({lines}, run[0], run[1])))"
     return derive(
