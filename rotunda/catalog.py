@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotunda.settings import Settings
+
 Job = Callable[..., DataFrame]
 
 _JOBS: dict[str, Job] = {}
@@ -28,9 +30,14 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(_JOBS.items()))
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run a job by name, handing it the warehouse folder if it uses one."""
-    function = all_jobs()[name]
-    if "out_dir" in inspect.signature(function).parameters:
-        return function(spark, data_dir, out_dir)
-    return function(spark, data_dir)
+def call_job(function: Job, spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> DataFrame:
+    """Call a job, handing it the warehouse folder and the site's settings if it uses them."""
+    offered, taken = {"out_dir": out_dir, "settings": settings}, inspect.signature(function).parameters
+    return function(spark, data_dir, **{name: value for name, value in offered.items() if name in taken})
+
+
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Run a job by name."""
+    return call_job(all_jobs()[name], spark, data_dir, out_dir, settings)

@@ -2,16 +2,26 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from rotunda.catalog import all_jobs, run_job
 from rotunda.plans.rebuild import LOADS, warehouse_rebuild
 from rotunda.session import build_session
+from rotunda.settings import Settings
 from rotunda.sources.store import job_store
 from rotunda.views import create_views, flat_tables
 
 
+def _read_settings(path: str) -> Settings:
+    try:
+        return Settings.of(json.loads(Path(path).read_text()))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rotunda", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -37,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, rebuild):
         command.add_argument("--data", required=True, help="folder of the raw tables")
+        command.add_argument("--settings", type=_read_settings, default=Settings(), help="JSON file of site settings")
     for command in (rebuild, show, sql):
         command.add_argument("--out", required=True, help="warehouse folder")
     for command in (run, sql):
@@ -52,14 +63,14 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_jobs(options: argparse.Namespace) -> None:
     spark = build_session()
     for name in options.jobs:
-        result = run_job(spark, name, options.data, options.out)
+        result = run_job(spark, name, options.data, options.out, options.settings)
         if options.save:
             result = job_store(spark, options.out, name).publish("result", result)
         result.show(options.rows, truncate=40)
 
 
 def _rebuild(options: argparse.Namespace) -> None:
-    warehouse_rebuild(build_session(), options.data, options.out, options.load).show(truncate=False)
+    warehouse_rebuild(build_session(), options.data, options.out, options.load, options.settings).show(truncate=False)
 
 
 def _show(options: argparse.Namespace) -> None:

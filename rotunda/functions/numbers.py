@@ -7,14 +7,14 @@ MONEY_TOTAL = "decimal(28,2)"
 
 _INTEGER = r"(?U)^\s*+([+-]?[0-9]++)\s*\z"
 
-# Only four digits of an exponent are kept, and none after a zero. They already decide between zero
-# and overflow, and rescaling by a billion places would stall the task.
 _ZERO = r"(?:0++\.?+0*+|\.0++)(?=[eE])"
 _MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_DECIMAL = (
-    rf"(?U)^\s*+(?=[+-]?{_MANTISSA}(?:[eE][+-]?[0-9]++)?\s*\z)"
-    rf"([+-]?(?:{_ZERO}|[0-9.]++(?:[eE][+-]?0*[0-9]{{1,4}})?))"
+# An exponent of ten times the mantissa's length already means zero or overflow. Digits beyond that
+# cannot change the result and are left out, since rescaling by a billion places would stall the task.
+_SCALED = "|".join(
+    rf"[0-9.]{{1,{10**digits}}}+(?![0-9.])(?:[eE][+-]?0*[0-9]{{1,{digits + 2}}})?" for digits in range(2, 10)
 )
+_DECIMAL = rf"(?U)^\s*+(?=[+-]?{_MANTISSA}(?:[eE][+-]?[0-9]++)?\s*\z)([+-]?(?:{_ZERO}|{_SCALED}))"
 
 
 def parse_money(text: str) -> str:

@@ -55,7 +55,12 @@ def check_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame])
         flags[f"_orphan_{column}"] = (column, "unknown")
         checked = flag_orphans(checked, column, parents[parent], f"_orphan_{column}")
     across_rows = [violation(column, kind, flag) for flag, (column, kind) in flags.items()]
-    return derive(checked, violations=row_violations(table.required, table.max_length, across_rows)).drop(*flags)
+    checked = derive(checked, violations=row_violations(table.required, table.max_length, across_rows)).drop(*flags)
+    for column in table.claimed:
+        owners = checked.where("size(violations) = 0").groupBy(column).agg(*named(_owner="min(id)"))
+        taken = violation(column, "duplicate", "size(violations) = 0 AND id != _owner")
+        checked = derive(lookup(checked, owners, [column]), violations=f"concat(violations, {taken})").drop("_owner")
+    return checked
 
 
 def require_empty(offenders: DataFrame, rule: str) -> None:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rotunda.expressions import named, struct_of
+from rotunda.operators.joins import lookup
+from rotunda.session import stage
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
@@ -32,7 +34,29 @@ def summarize_with_last(rows: DataFrame, keys: Sequence[str], order: Sequence[st
 
     An aggregate that is named after a column takes that column's place.
     """
+    return _summarize(rows, keys, order, "max", aggregates)
+
+
+def summarize_with_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
+    """Like :func:`summarize_with_last`, with each key's first row."""
+    return _summarize(rows, keys, order, "min", aggregates)
+
+
+def _summarize(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, aggregates: dict) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order, *aggregates)]
-    grouped = rows.groupBy(*keys).agg(*named(_last=f"max({struct_of([*order, *others])})", **aggregates))
+    grouped = rows.groupBy(*keys).agg(*named(_kept=f"{pick}({struct_of([*order, *others])})", **aggregates))
     columns = dict.fromkeys([*rows.columns, *aggregates])
-    return grouped.selectExpr(*(name if name in (*keys, *aggregates) else f"_last.{name}" for name in columns))
+    return grouped.selectExpr(*(name if name in (*keys, *aggregates) else f"_kept.{name}" for name in columns))
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None) -> DataFrame:
+    """One row per key, where rows are large and few keys have ``copies``. ``rows`` is read twice.
+
+    The exceptions are found on the keys alone, and only their rows are shuffled while they are few
+    enough to broadcast. A ``census`` has each key with its ``copies`` and whether it is ``wanted`` at all.
+    """
+    if census is None:
+        census = rows.groupBy(*keys).agg(*named(copies="count(*)", wanted="true"))
+    exceptions = stage(census.where("copies > 1 OR NOT wanted").select(*keys, "wanted"))
+    repeated = lookup(rows, exceptions.where("wanted"), keys, "semi")
+    return lookup(rows, exceptions, keys, "anti").unionByName(keep_first(repeated, keys, keys))

@@ -1,11 +1,13 @@
 """Exact similarity joins whose work follows the number of matches rather than of pairs."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from rotunda.expressions import derive, named
 from rotunda.operators.joins import lookup
 from rotunda.operators.shaping import stack
-from rotunda.session import materialize
+from rotunda.session import materialize, stage
 
 # Tokens of equal frequency are ordered among themselves by this many hash classes.
 _TIE_CLASSES = 64
@@ -78,20 +80,51 @@ def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
         "signature", "rarity", "sum(count) OVER (PARTITION BY signature ORDER BY rarity DESC) AS rest"
     )
     bound = f"{threshold * (1 - 1e-12)}D"
-    prefixes = lookup(ranked, classes.where(f"rest >= {bound} * signature.size"), ["signature", "rarity"], "inner")
-    small = prefixes.where(f"rest >= 2 * {bound} / (1 + {bound}) * signature.size").selectExpr(
-        "token", "signature AS small", "rest AS small_rest"
-    )
-    large = prefixes.selectExpr("token", "signature AS large", "rest AS large_rest")
-    reachable = f"least(small_rest, large_rest) >= {bound} / (1 + {bound}) * (small.size + large.size)"
-    return (
-        lookup(small, large, ["token"], "inner")
-        .where(f"small < large AND {reachable}")
-        .selectExpr("small", "large")
-        .distinct()
+    placed = lookup(ranked, classes, ["signature", "rarity"], "inner")
+    placed = stage(placed.selectExpr("signature", "struct(rarity, token) AS last", "rest"))
+    probes = _narrowed(_probes(derive(placed, parent="0L"), 1, bound), placed, bound)
+    small = probes.where("is_small").selectExpr("path", "signature AS small", "reach AS small_reach")
+    large = probes.selectExpr("path", "signature AS large", "reach AS large_reach")
+    reachable = f"least(small_reach, large_reach) >= {bound} / (1 + {bound}) * (small.size + large.size)"
+    return lookup(small, large, ["path"], "inner").where(f"small < large AND {reachable}").select("small", "large").distinct()
+
+
+def _probes(steps: DataFrame, depth: int, bound: str) -> DataFrame:
+    """Each set under each ``path`` of ``depth`` tokens that could be the first ones it shares with a similar set.
+
+    ``reach`` is the most that the two can then share. The smaller set of a pair must share more of itself.
+    """
+    needed = f"2 * {bound} / (1 + {bound}) * signature.size"
+    return derive(steps, reach=f"{depth - 1} + rest").where(f"reach >= {bound} * signature.size").selectExpr(
+        "signature", "last", "reach", "parent", "xxhash64(parent, last.token) AS path",
+        f"reach >= {needed} AS is_small", f"{depth} >= {needed} AS is_enough",
     )
 
 
+def _narrowed(probes: DataFrame, placed: DataFrame, bound: str) -> DataFrame:
+    """Lengthen crowded paths by the next shared token, wherever that leaves fewer pairs.
+
+    Where all sets draw on one pool of busy tokens, even their rarest token is crowded, but a combination
+    of two or three is not. Similar sets share the longer path as well, so no pair is lost.
+    """
+    pairs, settled = "count_if(is_small) * count(*)", []
+    for depth in count(2):
+        costs = probes.groupBy("path").agg(*named(
+            pairs=pairs, steps=f"sum((1 - {bound}) * signature.size + {depth})", is_final="bool_or(is_enough)"
+        ))
+        crowded = stage(costs.where("pairs > steps AND NOT is_final").select("path", "pairs"))
+        if crowded.isEmpty():
+            return stack([*settled, probes])
+        starts = lookup(probes, crowded, ["path"], "semi").selectExpr("signature", "path AS parent", "last AS before")
+        steps = lookup(starts, placed.where(f"{depth - 1} + rest >= {bound} * signature.size"), ["signature"], "inner")
+        longer = stage(_probes(steps.where("last > before"), depth, bound))
+        left = longer.groupBy("parent", "path").agg(*named(left=pairs)).selectExpr("parent AS path", "left")
+        gains = stack([crowded, left]).groupBy("path").agg(*named(gain="sum(pairs) - coalesce(sum(left), 0)"))
+        relieved = stage(gains.where("gain > 0").select("path"))
+        settled.append(lookup(probes, relieved, ["path"], "anti"))
+        probes = lookup(longer, relieved.toDF("parent"), ["parent"], "semi")
+
+
 def _count_shared(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
     of_small = lookup(tokens.selectExpr("signature AS small", "token"), candidates, ["small"], "inner")
     of_both = of_small.join(tokens.selectExpr("signature AS large", "token"), ["large", "token"])

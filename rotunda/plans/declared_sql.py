@@ -13,7 +13,12 @@ _LEGISLATOR_RULES = _too_long(
 )
 
 LOADED_ROWS = f"""
-WITH people AS (SELECT 'legislators' AS table_name, id, [{_LEGISLATOR_RULES}] AS broken FROM legislators),
+WITH measured AS (SELECT id, full_name, [{_LEGISLATOR_RULES}] AS too_long FROM legislators),
+people AS (
+    SELECT 'legislators' AS table_name, id,
+           CASE WHEN list_count(too_long) = 0 AND id > min(id) OVER (PARTITION BY full_name, list_count(too_long))
+                THEN ['full_name'] ELSE too_long END AS broken
+    FROM measured),
 checked AS (
     FROM people
     UNION ALL SELECT 'notable_votes', id,

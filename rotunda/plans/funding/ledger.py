@@ -7,13 +7,13 @@ from rotunda.expressions import computed_once, derive, named
 from rotunda.functions.dates import election_year
 from rotunda.functions.names import name_key
 from rotunda.functions.numbers import money_sum
-from rotunda.operators.dedup import keep_first
+from rotunda.operators.dedup import summarize_with_first, summarize_with_last
 from rotunda.operators.shaping import stack
 from rotunda.plans.funding.eras import ALIGNED_COLUMNS, Eras, read_eras, read_legacy_era, read_live_era
 from rotunda.plans.loads.legacy import RECORD
-from rotunda.plans.loads.live_updates import latest_statements
-from rotunda.session import concurrently, materialize
-from rotunda.sources.store import Store, job_store, published
+from rotunda.plans.loads.live_updates import STATEMENT_ORDER, TRANSACTION
+from rotunda.session import materialize
+from rotunda.sources.store import Store, job_store
 
 # The live source is accurate from this day on; before it the legacy source is believed.
 CUTOVER = "2023-12-20"
@@ -27,6 +27,13 @@ IS_DONATION = "kind IN ('gift', 'return')"
 IS_POSITIVE_GIFT = "kind = 'gift' AND amount > 0"
 
 _MOVES_MONEY = "kind != 'balance' AND txn_date IS NOT NULL AND amount IS NOT NULL"
+_BOOK = f"""CASE
+    WHEN era = IF(txn_date < DATE '{CUTOVER}', 'live', 'legacy') THEN 'left_out'
+    WHEN kind = 'balance' THEN 'balances'
+    WHEN {_MOVES_MONEY} THEN 'ledger'
+    ELSE 'left_out' END"""
+
+_LOADS = ("archive_contributions_load", "legacy_donations_load", "live_transactions_load")
 
 
 def with_keys(aligned: DataFrame) -> DataFrame:
@@ -37,38 +44,41 @@ def with_keys(aligned: DataFrame) -> DataFrame:
 
 
 def stated_once(eras: Eras) -> DataFrame:
-    """The aligned rows without repeats and without the overlap of the legacy and live eras.
+    """The aligned rows without repeats, each with the number of ``source_rows`` that it stands for.
 
     Archive rows have no id, so equal ones all stay; the same goes for legacy records without one.
     """
-    first_records = keep_first(eras.legacy, ["id", "IF(id IS NULL, source_ref, NULL)"], RECORD)
+    records = derive(eras.legacy, own_ref="IF(id IS NULL, source_ref, NULL)")
     parts = (
-        eras.archive,
-        first_records.where(f"txn_date < DATE '{CUTOVER}'"),
-        latest_statements(eras.live).where(f"txn_date >= DATE '{CUTOVER}'"),
+        derive(eras.archive, source_rows="1L"),
+        summarize_with_first(records, ["id", "own_ref"], RECORD, source_rows="count(*)"),
+        summarize_with_last(eras.live, TRANSACTION, STATEMENT_ORDER, source_rows="count(*)"),
     )
-    return stack(part.selectExpr(*ALIGNED_COLUMNS) for part in parts)
+    return stack(part.selectExpr(*ALIGNED_COLUMNS, "source_rows") for part in parts)
 
 
 def build_ledger(eras: Eras) -> DataFrame:
     """Each dated gift, return and loan of the three eras, once."""
-    return computed_once(with_keys(stated_once(eras).where(_MOVES_MONEY)), "ledger")
+    return computed_once(with_keys(stated_once(eras).where(f"{_BOOK} = 'ledger'").drop("source_rows")), "ledger")
+
 
+def publish_ledger(store: Store, eras: Eras, built_on: dict[str, int] | None = None) -> None:
+    """Publish ``entries``, partitioned into the books ``ledger``, ``balances`` and ``left_out``, and ``era_counts``.
 
-def publish_ledger(store: Store, eras: Eras) -> None:
-    """Publish ``entries``, partitioned into the books ``ledger`` and ``balances``, and ``era_counts``."""
-    wanted = stated_once(eras).where(f"kind = 'balance' OR {_MOVES_MONEY}")
-    entries = derive(with_keys(wanted), book="IF(kind = 'balance', 'balances', 'ledger')")
-    source_counts = stack(era.selectExpr("era") for era in eras).groupBy("era").agg(*named(source_rows="count(*)"))
+    The eras are computed once. Every source row is counted in some entry, so the counts come from those.
+    """
     with store.commit() as draft:
-        stored, counted = concurrently(store.spark, [
-            lambda: draft.replace("entries", entries, ["book"]), lambda: materialize(source_counts),
-        ])
-        draft.replace("era_counts", stack([stored.selectExpr("era", "book"), counted]).groupBy("era").agg(*named(
+        entries = draft.replace("entries", derive(with_keys(stated_once(eras)), book=_BOOK), ["book"])
+        draft.replace("era_counts", entries.groupBy("era").agg(*named(
             kept_rows="count_if(book = 'ledger')",
             left_out_rows="sum(source_rows) - count_if(book = 'ledger')",
             balance_rows="count_if(book = 'balances')",
         )))
+        draft.facts["built_on"] = built_on
+
+
+def _load_versions(spark: SparkSession, out_dir: str | None) -> dict[str, int]:
+    return {name: job_store(spark, out_dir, name).version for name in _LOADS if out_dir}
 
 
 def _ledger_book(entries: DataFrame) -> DataFrame:
@@ -76,9 +86,11 @@ def _ledger_book(entries: DataFrame) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ledger as published in ``out_dir``, or else built from the three eras."""
-    if (entries := published(spark, out_dir, "funding_ledger", "entries")) is not None:
-        return _ledger_book(entries)
+    """The ledger as published in ``out_dir``, unless a load there has changed since; else built from the eras."""
+    if out_dir:
+        store = job_store(spark, out_dir, "funding_ledger")
+        if store.facts.get("built_on") == _load_versions(spark, out_dir):
+            return _ledger_book(store.read("entries"))
     return build_ledger(read_eras(spark, data_dir, out_dir))
 
 
@@ -132,8 +144,8 @@ def cover_months(ledger: DataFrame) -> DataFrame:
 @job
 def funding_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one funding table over all eras; reports given the same warehouse then read it."""
-    store = job_store(spark, out_dir, "funding_ledger")
-    publish_ledger(store, read_eras(spark, data_dir, out_dir))
+    store, versions = job_store(spark, out_dir, "funding_ledger"), _load_versions(spark, out_dir)
+    publish_ledger(store, read_eras(spark, data_dir, out_dir), versions)
     return _ledger_book(store.read("entries"))
 
 

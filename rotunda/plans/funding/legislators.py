@@ -102,7 +102,7 @@ def dashboard_cube(donations: DataFrame, legislators: DataFrame) -> DataFrame:
     once_per_cell = (
         typed.groupingSets([[*CUBE_DIMENSIONS, one] for one in counted], *CUBE_DIMENSIONS, *counted)
         .agg(*named(donations="count(*)", amount=money_sum("amount")))
-        .groupingSets([[*subset, one] for subset in subsets for one in counted], *CUBE_DIMENSIONS, *counted)
+        .groupingSets([[*subset, *counted] for subset in subsets], *CUBE_DIMENSIONS, *counted)
         .agg(*named(donations="sum(donations)", amount="sum(amount)"))
     )
     return once_per_cell.groupBy(*CUBE_DIMENSIONS).agg(*named(

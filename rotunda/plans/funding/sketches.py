@@ -10,9 +10,9 @@ from rotunda.plans.funding.ledger import IS_POSITIVE_GIFT, read_ledger
 # 2**14 registers give a standard error of 0.8 percent; small sets are held exactly.
 HLL_BITS = 14
 
-# A quantile's rank is off by at most one row in QUANTILE_ACCURACY.
+# A KLL sketch of this size misses a quantile's rank by well under a thousandth of the rows.
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-QUANTILE_ACCURACY = 2000
+KLL_SIZE = 4096
 
 # With this many counters a count is off by under 0.025 percent of the rows. Reporting from 0.15
 # percent therefore finds every donor above 0.2 percent and none below 0.1 percent.
@@ -34,16 +34,15 @@ def estimate_distinct_donors(ledger: DataFrame) -> DataFrame:
 def estimate_gift_quantiles(ledger: DataFrame) -> DataFrame:
     """Per cycle and donor type: the number of gifts, their estimated quantiles and the largest."""
     groups = ledger.where(IS_POSITIVE_GIFT).groupBy("cycle", *named(donor_type="coalesce(donor_type, 'Unknown')"))
-    fractions = ", ".join(map(str, QUANTILES.values()))
+    # The sketch holds whole cents and returns one of its items, so every estimate is an amount that occurs.
     summary = groups.agg(*named(
-        gifts="count(*)",
-        quantiles=f"percentile_approx(double(amount), array({fractions}), {QUANTILE_ACCURACY})",
-        largest="max(amount)",
+        gifts="count(*)", cents=f"kll_sketch_agg_bigint(bigint(amount * 100), {KLL_SIZE})", largest="max(amount)"
     ))
-    in_cents = (
-        f"least(try_cast(quantiles[{place}] AS {MONEY}), largest) AS {name}" for place, name in enumerate(QUANTILES)
+    estimates = (
+        f"CAST(kll_sketch_get_quantile_bigint(cents, {share}D) * 0.01 AS {MONEY}) AS {name}"
+        for name, share in QUANTILES.items()
     )
-    return summary.selectExpr("cycle", "donor_type", "gifts", *in_cents, "largest")
+    return summary.selectExpr("cycle", "donor_type", "gifts", *estimates, "largest")
 
 
 def find_frequent_donors(ledger: DataFrame) -> DataFrame:

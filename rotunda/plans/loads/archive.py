@@ -10,8 +10,8 @@ from rotunda.functions.numbers import money_sum, parse_integer, parse_money, par
 from rotunda.functions.places import archive_city, archive_state, archive_zip, is_postal_code
 from rotunda.functions.text import clean_cell
 from rotunda.schemas import ARCHIVE_CELLS, SHEET_ROW
-from rotunda.sources.store import job_store, published
-from rotunda.sources.tables import read_table
+from rotunda.sources.store import Store, job_store, published
+from rotunda.sources.tables import read_raw_rows
 
 CLASSIFICATION = ("party", "election", "election_year", "contributor_type", "transaction_type", "transaction_sub_type")
 
@@ -82,18 +82,23 @@ def read_contributions(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The standardized archive as published in ``out_dir``, or else from the raw table."""
     if (stored := published(spark, out_dir, "archive_contributions_load", "contributions")) is not None:
         return stored
-    return standardize_contributions(read_table(spark, data_dir, "archive_rows"))
+    return standardize_contributions(read_raw_rows(spark, data_dir, out_dir, "archive_rows"))
+
+
+def load_contributions(store: Store, rows: DataFrame) -> None:
+    """Publish the standardized ``contributions`` and their CSV ``export``, replacing the last load."""
+    with store.commit() as draft:
+        stored = draft.replace("contributions", standardize_contributions(rows))
+        draft.replace("export", stored, file_format="csv")
+        draft.facts["loaded_rows"] = stored.count()
 
 
 @job
 def archive_contributions_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the contributions of all report years as one standardized table, and as CSV for spreadsheets."""
     store = job_store(spark, out_dir, "archive_contributions_load")
-    with store.commit() as draft:
-        stored = draft.replace("contributions", read_contributions(spark, data_dir))
-        draft.replace("export", stored, file_format="csv")
-        draft.facts["loaded_rows"] = stored.count()
-    return stored
+    load_contributions(store, read_raw_rows(spark, data_dir, out_dir, "archive_rows"))
+    return store.read("contributions")
 
 
 @job

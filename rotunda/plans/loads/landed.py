@@ -1,13 +1,15 @@
 """From landed workbooks and CSV downloads to row tables, and on to clean tables."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import named
+from rotunda.expressions import literals, named
 from rotunda.functions.numbers import money_sum
 from rotunda.operators.joins import lookup
+from rotunda.operators.pruning import touched_by
 from rotunda.operators.shaping import stack
 from rotunda.plans.loads.archive import standardize_contributions
 from rotunda.plans.loads.live import pack_outputs, route_transactions
@@ -60,47 +62,77 @@ def archive_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.where(f"{_SHEET_LAYOUT} = 'archive'").selectExpr(*FILE_LINEAGE, *cells)
 
 
-def account_for_files(files: DataFrame, outputs: DataFrame, archive: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+class DecodedFiles(NamedTuple):
+    """The raw rows of readable files by layout, and the ``problems`` of the others."""
+
+    transactions: DataFrame
+    archive: DataFrame
+    other: DataFrame
+    problems: DataFrame
+
+
+def decode_files(workbooks: DataFrame, downloads: DataFrame) -> DecodedFiles:
+    """Decode each file once. The rows are staged as Parquet, which splits, so a very large file is shared from there."""
+    decoded = concurrently(workbooks.sparkSession, [
+        lambda: stage(decode_workbooks(workbooks)), lambda: stage(decode_downloads(downloads)),
+    ])
+    (sheet_rows, bad_workbooks), (download_rows, bad_downloads) = map(split_off_problems, decoded)
+    return DecodedFiles(
+        stack([transaction_rows(sheet_rows), download_rows]),
+        archive_rows(sheet_rows),
+        sheet_rows.where(f"{_SHEET_LAYOUT} = 'other'"),
+        stack([bad_workbooks, bad_downloads]),
+    )
+
+
+def account_for_files(files: DataFrame, outputs: DataFrame, archive: DataFrame, other: DataFrame) -> DataFrame:
     """Where each file's rows went and how much money they hold; zeros for a file that gave none."""
     rows = stack([
-        files.selectExpr("file_path"),
+        files.selectExpr("file_path", "digest"),
         outputs.selectExpr("file_path", "disposition AS fate", "standardized.transaction_amount AS amount"),
         archive.selectExpr("file_path", "'archive' AS fate", "contr_amount AS amount"),
-        sheet_rows.selectExpr("file_path", f"{_SHEET_LAYOUT} AS fate").where("fate = 'other'"),
+        other.selectExpr("file_path", "'other' AS fate"),
     ])
     counts = {f"{fate}_rows": f"count_if(fate = '{fate}')" for fate in ("clean", "review", "archive", "other")}
-    return rows.groupBy("file_path").agg(*named(**counts, total_amount=money_sum("amount")))
+    accounts = rows.groupBy("file_path").agg(*named(**counts, total_amount=money_sum("amount"), digest="max(digest)"))
+    return accounts.where("digest IS NOT NULL")
 
 
-def _forget_files(draft: Draft, files: DataFrame) -> None:
-    """Take earlier loads of these files out of every table. New files, the usual case, cost no rewrite."""
-    if "files" in draft and not lookup(draft.read("files"), files, ["file_path"], "semi").isEmpty():
-        for table in draft:
-            partition_by = ["disposition"] if table == "outputs" else []
-            draft.replace(table, lookup(draft.read(table), files, ["file_path"], "anti"), partition_by)
+def _put_rows(draft: Draft, fresh: DataFrame, stale_days: list[str], table: str, rows: DataFrame) -> None:
+    """Make ``rows`` the table's rows for the ``fresh`` files, rewriting only the days that held those before."""
+    dated = [lookup(rows, fresh.select("file_path", "landed_on"), ["file_path"])]
+    if stale_days:
+        dated.append(lookup(draft.read(table, f"landed_on IN ({literals(stale_days)})"), fresh, ["file_path"], "anti"))
+    draft.swap_partitions(table, stack(dated).hint("rebalance", "landed_on"), ["landed_on"], stale_days)
 
 
 def load_files(store: Store, workbooks: DataFrame, downloads: DataFrame) -> DataFrame:
     """Add the files' rows to ``outputs`` and ``archive``, and return the account of each file.
 
-    Unreadable files go to ``quarantine`` and the accounts to ``files``. A file that was loaded
-    before has its rows replaced. Decoded rows are staged as Parquet, which splits, so the work on
-    a very large file is shared from there on.
+    Unreadable files go to ``quarantine`` and the accounts to ``files``. A file whose bytes and day are as
+    loaded before is skipped, and one that changed has its rows replaced. The tables of rows are
+    partitioned by landing day, so that leaves all other days as they are.
     """
-    files = stack([workbooks, downloads]).selectExpr("file_path")
-    decoded = concurrently(store.spark, [
-        lambda: stage(decode_workbooks(workbooks)), lambda: stage(decode_downloads(downloads)),
-    ])
-    (sheet_rows, bad_workbooks), (download_rows, bad_downloads) = map(split_off_problems, decoded)
-    routed = route_transactions(stack([transaction_rows(sheet_rows), download_rows]))
-    with store.commit() as draft:
-        _forget_files(draft, files)
-        outputs, archive, _ = concurrently(store.spark, [
-            partial(draft.append, "outputs", pack_outputs(routed, FILE_LINEAGE), ["disposition"]),
-            partial(draft.append, "archive", standardize_contributions(archive_rows(sheet_rows))),
-            partial(draft.append, "quarantine", stack([bad_workbooks, bad_downloads])),
-        ])
-        return draft.append("files", account_for_files(files, outputs, archive, sheet_rows))
+    files = stage(stack([workbooks, downloads]).selectExpr("file_path", "landed_on", "xxhash64(file_bytes) AS digest"))
+    fresh, stale_days = files, []
+    if "files" in store:
+        fresh = stage(lookup(files, store.read("files"), files.columns, "anti"))
+        replaced = lookup(store.read("files"), fresh, ["file_path"], "semi")
+        stale_days = [day for (day,) in replaced.selectExpr("string(landed_on)").distinct().collect()]
+    if "files" not in store or not fresh.isEmpty():
+        decoded = decode_files(*(lookup(kind, fresh, ["file_path"], "semi") for kind in (workbooks, downloads)))
+        with store.commit() as draft:
+            put = partial(_put_rows, draft, fresh, stale_days)
+            concurrently(store.spark, [
+                partial(put, "outputs", pack_outputs(route_transactions(decoded.transactions), FILE_LINEAGE)),
+                partial(put, "archive", standardize_contributions(decoded.archive)),
+            ])
+            days = touched_by(fresh, "landed_on")
+            accounts = account_for_files(fresh, draft.read("outputs", days), draft.read("archive", days), decoded.other)
+            outcomes = lookup(fresh.select("file_path"), decoded.problems, ["file_path"])
+            draft.upsert("files", lookup(accounts, fresh, ["file_path", "digest"]), ["file_path"])
+            draft.upsert("quarantine", outcomes, ["file_path"], keep="problem IS NOT NULL")
+    return lookup(store.read("files"), files, ["file_path"], "semi").drop("landed_on", "digest")
 
 
 @job

@@ -5,20 +5,21 @@ where a client would have stopped asking.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import computed_once, derive, literal, named
+from rotunda.expressions import computed_once, derive, named, timestamp_literal
 from rotunda.functions.dates import parse_timestamp
 from rotunda.functions.numbers import parse_integer, parse_money
 from rotunda.functions.text import placeholder_to_null
+from rotunda.operators.dedup import drop_copies
 from rotunda.operators.joins import lookup
 from rotunda.operators.paging import IS_ACCEPTED, page_state, stop_pages
 from rotunda.schemas import LEGACY_FIELDS, PULL_PAGE
-from rotunda.session import bytes_per_batch, materialize, stage
+from rotunda.session import bytes_per_batch, materialize
+from rotunda.settings import Settings
 from rotunda.sources import json_pages
 from rotunda.sources.filesystem import Location
 from rotunda.sources.store import UNFINISHED, Store, job_store, published
@@ -26,28 +27,18 @@ from rotunda.sources.tables import read_table, table_path
 
 RECORD = (*PULL_PAGE, "record_number")
 TIMESTAMP_FIELDS = ("date", "report_submit_date", "report_due_date", "report2_submit_date", "report2_due_date")
+SCOPE_FIELDS = ("activity_type", "amount", "elec_year", "date")
 
 
-@dataclass(frozen=True)
-class Scope:
-    """Which records are wanted. Amounts and years include both ends; dates exclude the last."""
-
-    activity_type: str = "donate"
-    amounts: tuple[int, int] = (1, 1_000_000)
-    election_years: tuple[int, int] = (2019, 2026)
-    dates: tuple[str, str] = ("2020-01-01 07:00:00", "2027-01-01 07:00:00")
-
-    FIELDS = ("activity_type", "amount", "elec_year", "date")
-
-    def checks(self) -> dict[str, str]:
-        """The condition on a typed record for each of :attr:`FIELDS`; a null value fails it."""
-        since, until = (f"TIMESTAMP_NTZ {literal(moment)}" for moment in self.dates)
-        return {
-            "activity_type": f"activity_type = {literal(self.activity_type)}",
-            "amount": f"amount BETWEEN {self.amounts[0]} AND {self.amounts[1]}",
-            "elec_year": f"{parse_integer('elec_year')} BETWEEN {self.election_years[0]} AND {self.election_years[1]}",
-            "date": f"date >= {since} AND date < {until}",
-        }
+def scope_checks(settings: Settings) -> dict[str, str]:
+    """What a typed record must meet to be wanted, for each of ``SCOPE_FIELDS``; a null value fails."""
+    since, until = map(timestamp_literal, settings.dates)
+    return {
+        "activity_type": "activity_type = 'donate'",
+        "amount": "amount BETWEEN {} AND {}".format(*settings.amounts),
+        "elec_year": "{} BETWEEN {} AND {}".format(parse_integer("elec_year"), *settings.election_years),
+        "date": f"date >= {since} AND date < {until}",
+    }
 
 
 def measure_pages(responses: DataFrame) -> DataFrame:
@@ -66,16 +57,14 @@ def mark_accepted(pages: DataFrame) -> DataFrame:
 def accepted_pages(responses: DataFrame) -> DataFrame:
     """The responses that belong to their pull, each page once.
 
-    Pages are chosen on their keys alone. Bodies are shuffled only once, and by page rather than by
-    pull, so one very long pull is spread like any other.
+    Pages are chosen on their keys alone, and the bodies of pages that landed once stay where they are.
     """
-    stops = stop_pages(measure_pages(responses))
-    wanted = lookup(responses.selectExpr(*PULL_PAGE).distinct(), stops, ["pull_id"], "inner").where(IS_ACCEPTED)
-    return _each_once(responses, wanted)
+    pages = materialize(measure_pages(responses).groupBy(*PULL_PAGE, "page_state").agg(*named(copies="count(*)")))
+    return drop_copies(responses, PULL_PAGE, _census(pages))
 
 
-def _each_once(responses: DataFrame, wanted: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(list(PULL_PAGE)).join(wanted, list(PULL_PAGE), "semi")
+def _census(pages: DataFrame) -> DataFrame:
+    return mark_accepted(pages).withColumnRenamed("accepted", "wanted")
 
 
 def typed_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -89,10 +78,10 @@ def typed_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def page_records(pages: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, scope: Scope = Scope()) -> DataFrame:
+def page_records(pages: DataFrame, fields: Sequence[str] = LEGACY_FIELDS, settings: Settings = Settings()) -> DataFrame:
     """The typed records in scope on the given pages."""
-    typed = typed_records(pages, list(dict.fromkeys([*fields, *scope.FIELDS])))
-    assessed = computed_once(derive(typed, in_scope=" AND ".join(scope.checks().values())), "legacy_records")
+    typed = typed_records(pages, list(dict.fromkeys([*fields, *SCOPE_FIELDS])))
+    assessed = computed_once(derive(typed, in_scope=" AND ".join(scope_checks(settings).values())), "legacy_records")
     return assessed.where("in_scope").selectExpr(*RECORD, *fields)
 
 
@@ -105,25 +94,24 @@ def read_donations(
     return page_records(accepted_pages(read_table(spark, data_dir, "legacy_responses")), fields)
 
 
-def load_donations(store: Store, responses: DataFrame, slices: int = 1) -> None:
+def load_donations(store: Store, responses: DataFrame, slices: int = 1, settings: Settings = Settings()) -> None:
     """Replace the store's ``donations``, and list the ``unreadable_pages``.
 
     The files of ``responses`` are dealt into ``slices``, and each slice's pages are committed whole
-    to an unfinished table. A restart on the same input goes on with the next slice; the old table
-    stays readable until the last one is in.
+    to an unfinished table. A restart on the same input and settings goes on with the next slice; the
+    old table stays readable until the last one is in.
     """
     sliced = derive(responses, slice=f"pmod(xxhash64(_metadata.file_path), {slices})")
     pages = materialize(measure_pages(sliced).groupBy(*PULL_PAGE, "page_state").agg(*named(
-        slice="min(slice)", digest="max(xxhash64(body))"
+        slice="min(slice)", copies="count(*)", digest="max(xxhash64(body))"
     )))
-    accepted = stage(mark_accepted(pages).where("accepted").selectExpr(*PULL_PAGE, "slice"), ["slice"])
-    source = [slices, *pages.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()]
+    source = [slices, settings.as_plain(), *pages.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()]
     done = store.facts["slices_done"] if store.facts.get("unfinished_source") == source else 0
     for number in range(done, slices):
-        bodies = _each_once(sliced.where(f"slice = {number}"), accepted.where(f"slice = {number}"))
+        bodies = drop_copies(sliced.where(f"slice = {number}"), PULL_PAGE, _census(pages).where(f"slice = {number}"))
         with store.commit() as draft:
             write = draft.append if number else draft.replace
-            write("donations" + UNFINISHED, page_records(bodies))
+            write("donations" + UNFINISHED, page_records(bodies, settings=settings))
             draft.facts.update(unfinished_source=source, slices_done=number + 1)
     with store.commit() as draft:
         draft.finish("donations")
@@ -132,9 +120,12 @@ def load_donations(store: Store, responses: DataFrame, slices: int = 1) -> None:
 
 
 @job
-def legacy_donations_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def legacy_donations_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Publish the donation records of all accepted pages as one typed table, resumably."""
     store = job_store(spark, out_dir, "legacy_donations_load")
     size = Location(spark, table_path(data_dir, "legacy_responses")).total_size()
-    load_donations(store, read_table(spark, data_dir, "legacy_responses"), max(1, ceil(size / bytes_per_batch(spark))))
+    slices = max(1, ceil(size / bytes_per_batch(spark)))
+    load_donations(store, read_table(spark, data_dir, "legacy_responses"), slices, settings)
     return store.read("donations")

@@ -7,11 +7,13 @@ from rotunda.catalog import job
 from rotunda.expressions import derive, named
 from rotunda.functions.numbers import money_sum
 from rotunda.functions.text import placeholder_to_null
+from rotunda.operators.dedup import drop_copies
 from rotunda.operators.ordering import paginate, running
 from rotunda.operators.routing import route_rows
 from rotunda.plans.loads import legacy
 from rotunda.schemas import PULL_PAGE
 from rotunda.session import materialize
+from rotunda.settings import Settings
 from rotunda.sources import json_pages
 from rotunda.sources.store import Store, job_store
 from rotunda.sources.tables import read_table
@@ -28,9 +30,9 @@ def list_pages(responses: DataFrame) -> DataFrame:
     return totals.selectExpr(*measured.columns, "accepted", "IF(accepted, total, NULL) AS running_records")
 
 
-def audit_scope(pages: DataFrame, scope: legacy.Scope = legacy.Scope()) -> DataFrame:
+def audit_scope(pages: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Records and their amount by the ``failed_fields`` that put them out of scope; null for those in it."""
-    assessed = route_rows(legacy.typed_records(pages, scope.FIELDS), scope.checks())
+    assessed = route_rows(legacy.typed_records(pages, legacy.SCOPE_FIELDS), legacy.scope_checks(settings))
     return assessed.groupBy(*named(failed_fields="reason")).agg(*named(
         records="count(*)", total_amount=money_sum("amount")
     ))
@@ -39,7 +41,7 @@ def audit_scope(pages: DataFrame, scope: legacy.Scope = legacy.Scope()) -> DataF
 def profile_fields(responses: DataFrame) -> DataFrame:
     """For every field name on any readable page, how many records have it and how many fill it."""
     readable = f"IF({json_pages.record_count('body')} > 0, {json_pages.records_as_maps('body')}, NULL)"
-    records = responses.dropDuplicates(list(PULL_PAGE)).selectExpr(f"explode({readable}) AS record")
+    records = drop_copies(responses, PULL_PAGE).selectExpr(f"explode({readable}) AS record")
     # Each record also gives one entry without a name, which counts the records in the same pass.
     entries = "inline(array_append(map_entries(record), NULL)) AS (field_name, value)"
     fields = materialize(records.selectExpr(entries).groupBy("field_name").agg(*named(
@@ -72,9 +74,9 @@ def legacy_page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def legacy_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_scope_audit(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Account for the records on accepted pages that the load leaves out, by the fields that rule them out."""
-    return audit_scope(legacy.accepted_pages(read_table(spark, data_dir, "legacy_responses")))
+    return audit_scope(legacy.accepted_pages(read_table(spark, data_dir, "legacy_responses")), settings)
 
 
 @job

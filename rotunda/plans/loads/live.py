@@ -20,7 +20,7 @@ from rotunda.operators.routing import disposition_counts, route_rows
 from rotunda.operators.shaping import stack, swap_columns
 from rotunda.schemas import LIVE_CELLS, SHEET_ROW
 from rotunda.sources.store import Store, job_store, published
-from rotunda.sources.tables import read_table, scan_table
+from rotunda.sources.tables import read_raw_rows, read_table, scan_table
 
 # Transaction types that move money and so need an amount, and those that only state a balance.
 MONEY_TYPES = ("Contribution", "Loan Received", "Return Contribution")
@@ -106,10 +106,9 @@ def pack_outputs(routed: DataFrame, lineage: Sequence[str] = LINEAGE) -> DataFra
     )
 
 
-def set_aside(routed: DataFrame) -> DataFrame:
-    """Only the review and excluded rows, packed as by :func:`pack_outputs`."""
-    others = routed.where("disposition != 'clean'")
-    return others.selectExpr(*LINEAGE, "disposition", "reason", f"{_AS_FOUND} AS as_found")
+def set_aside(outputs: DataFrame) -> DataFrame:
+    """Only the review and excluded rows of packed outputs."""
+    return outputs.where("disposition != 'clean'").drop("standardized")
 
 
 def _unpack(outputs: DataFrame, disposition: str, *contents: str) -> DataFrame:
@@ -155,23 +154,27 @@ def load_transactions(store: Store, rows: DataFrame, corrections: DataFrame) ->
         draft.facts["reviewed_through"] = latest_review(corrections)
 
 
-def read_routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw rows of ``data_dir``, routed under all its corrections."""
-    return route_transactions(read_table(spark, data_dir, "live_rows"), read_table(spark, data_dir, "live_corrections"))
+def _read_inputs(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    return read_raw_rows(spark, data_dir, out_dir, "live_rows"), read_table(spark, data_dir, "live_corrections")
+
+
+def read_routed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All raw rows, routed under all corrections of ``data_dir``."""
+    return route_transactions(*_read_inputs(spark, data_dir, out_dir))
 
 
 def read_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean transactions as published in ``out_dir``, or else from the raw tables."""
     if (outputs := published(spark, out_dir, "live_transactions_load", "outputs")) is not None:
         return clean_output(outputs).selectExpr(*CLEAN_COLUMNS, "landed_at")
-    return clean_transactions(read_routed(spark, data_dir))
+    return clean_transactions(read_routed(spark, data_dir, out_dir))
 
 
 @job
 def live_transactions_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the clean, review and excluded transactions together, and return the clean table."""
     store = job_store(spark, out_dir, "live_transactions_load")
-    load_transactions(store, read_table(spark, data_dir, "live_rows"), read_table(spark, data_dir, "live_corrections"))
+    load_transactions(store, *_read_inputs(spark, data_dir, out_dir))
     return clean_output(store.read("outputs")).selectExpr(*CLEAN_COLUMNS)
 
 
@@ -192,7 +195,7 @@ def live_patch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def live_row_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish for each raw row whether it is clean, to be reviewed or excluded, and why."""
-    decisions = read_routed(spark, data_dir).selectExpr(*SHEET_ROW, "disposition", "reason")
+    decisions = read_routed(spark, data_dir, out_dir).selectExpr(*SHEET_ROW, "disposition", "reason")
     return job_store(spark, out_dir, "live_row_routing").publish("routing", decisions, ["disposition"])
 
 

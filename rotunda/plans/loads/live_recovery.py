@@ -8,15 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
 from rotunda.expressions import derive, literals, named
+from rotunda.functions.numbers import parse_integer
 from rotunda.operators.dedup import keep_first
 from rotunda.operators.joins import lookup
+from rotunda.operators.ordering import running
+from rotunda.operators.repair import has_overflow
+from rotunda.operators.shaping import stack
 from rotunda.plans.loads import live
 from rotunda.schemas import LIVE_CELLS, SHEET_ROW
-from rotunda.session import materialize
+from rotunda.session import materialize, stage
+from rotunda.sources.tables import read_table
 
 _WIDTH = len(LIVE_CELLS)
 _CELLS = f"array({', '.join(LIVE_CELLS)})"
 _CELL_AT_SEAM = f"element_at(array({literals(LIVE_CELLS)}), seam)"
+_IS_SHORT = f"{LIVE_CELLS[-1]} IS NULL AND NOT {has_overflow()}"
+_OPENS_RECORD = f"""parsed_type IN ({literals(live.MONEY_TYPES + live.BALANCE_TYPES)})
+    OR parsed_id != '' AND {parse_integer("filing_entity_id", "bigint")} IS NOT NULL"""
 
 # A rough description of a cell's text: the kind of its first character, and its length.
 _SHAPE = """concat_ws(':', CASE
@@ -24,36 +32,67 @@ _SHAPE = """concat_ws(':', CASE
     WHEN ascii(cell) BETWEEN 97 AND 122 THEN 'small' END, string(IF(length(cell) > 12, 12, length(cell))))"""
 
 
-def _valid_readings(readings: DataFrame) -> DataFrame:
-    """The readings, each an array ``cells`` of any length, that pass all checks as a transaction row."""
+def _routed_readings(readings: DataFrame) -> DataFrame:
+    """Check each reading, an array ``cells`` of any length, as a transaction row."""
     rows = derive(
         readings,
         **{cell: f"get(cells, {place})" for place, cell in enumerate(LIVE_CELLS)},
         overflow=f"slice(cells, {_WIDTH + 1}, size(cells))",
     )
-    return live.route_transactions(rows).where("disposition = 'clean'")
+    return live.route_transactions(rows)
 
 
-def rejoin_torn_rows(routed: DataFrame) -> DataFrame:
-    """The standardized transactions that arise from joining a failed row to the failed row below it.
+def _torn_runs(rows: DataFrame) -> DataFrame:
+    """The ``cells`` of each scrap and of the short row above a run of scraps, with the ``first_row`` of that run."""
+    short = live.route_transactions(rows.where(_IS_SHORT))
+    described = stage(short.select(*SHEET_ROW, *named(cells=_CELLS, is_scrap=f"({_OPENS_RECORD}) IS NOT TRUE")))
+    scraps = described.where("is_scrap")
+    above = scraps.selectExpr("source_sheet", "source_row_number - 1 AS source_row_number")
+    heads = lookup(lookup(above, scraps, SHEET_ROW, "anti"), described, SHEET_ROW)
+    pieces = materialize(stack([derive(heads, opens="-source_row_number"), scraps]))
+    placed = running(pieces, ["source_sheet"], "source_row_number", "min", "opens", "opened")
+    return placed.where("cells IS NOT NULL").selectExpr(*SHEET_ROW, "cells", "-opened AS first_row")
 
-    A line break inside a cell ends the first row there, and the rest of the record starts the next.
-    The break can lie in the first row's last filled cell or any later one; the first such
-    ``torn_column`` that gives a valid transaction is taken.
+
+def _joined(cells: str, seam: str, piece: str) -> str:
+    """``cells`` cut after the cell at ``seam``, which goes on in the first cell of ``piece``."""
+    mended = f"nullif(concat_ws(' ', get({cells}, {seam} - 1), {piece}[0]), '')"
+    return f"slice({cells}, 1, {seam} - 1) || array({mended}) || slice({piece}, 2, {_WIDTH})"
+
+
+def _last_filled(cells: str) -> str:
+    return f"array_max(transform({cells}, (cell, place) -> IF(cell IS NULL, 1, place + 1)))"
+
+
+def rejoin_torn_rows(rows: DataFrame) -> DataFrame:
+    """One row per run of raw rows that line breaks tore apart, under the run's first row number.
+
+    A line break inside a cell ends a row there, and the rest of the record starts the next as a scrap: a
+    short row without ids or type. The first break can lie in the first row's last filled cell or any later
+    one, and the first such ``torn_column`` that fails the fewest checks is taken. Further scraps are joined
+    until the last cell is filled; ``torn_rows`` counts the run and ``unused_rows`` what is left of it then.
+
+    The cells are standardized. A run that gives no valid transaction is listed too, with its ``problem``.
+    Corrections are left aside, since they name the columns that a scrap fell into and not its own.
     """
-    failed = materialize(routed.where("disposition != 'clean'").selectExpr(*SHEET_ROW, f"{_CELLS} AS head"))
-    below = failed.selectExpr("source_sheet", "source_row_number - 1 AS source_row_number", "head AS tail")
-    last_filled = "array_max(transform(head, (cell, place) -> IF(cell IS NULL, NULL, place + 1)))"
-    seams = derive(failed.join(below, list(SHEET_ROW)), seam=f"explode(sequence({last_filled}, {_WIDTH}))")
-    cells = f"slice(head, 1, seam - 1) || array(concat_ws(' ', head[seam - 1], tail[0])) || slice(tail, 2, {_WIDTH})"
-    # The first row must bring the id and the second the date, or one of them is no part of the record.
-    between = seams.where(
-        f"seam BETWEEN {LIVE_CELLS.index('transaction_id') + 2} AND {LIVE_CELLS.index('transaction_date')}"
-    )
-    recovered = keep_first(_valid_readings(derive(between, cells=cells)), SHEET_ROW, ["seam"])
-    return live.standardize_transactions(recovered).selectExpr(
-        *SHEET_ROW, f"{_CELL_AT_SEAM} AS torn_column", *LIVE_CELLS
-    )
+    # No record has more pieces than cells, so rows beyond that are only counted.
+    piece = f"IF(source_row_number - first_row < {_WIDTH}, struct(source_row_number, cells), NULL)"
+    runs = _torn_runs(rows).groupBy("source_sheet", "first_row").agg(*named(
+        source_row_number="min(source_row_number)", torn_rows="count(*)", pieces=f"sort_array(collect_list({piece})).cells"
+    ))
+    seams = derive(runs, seam=f"explode(sequence({_last_filled('pieces[0]')}, {_WIDTH}))")
+    next_seam = f"IF(record.used = 1, seam, {_last_filled('record.cells')})"
+    longer = f"struct({_joined('record.cells', next_seam, 'piece')} AS cells, record.used + 1 AS used)"
+    record = f"""aggregate(slice(pieces, 2, {_WIDTH}), struct(pieces[0] AS cells, 1 AS used),
+        (record, piece) -> IF(get(record.cells, {_WIDTH - 1}) IS NULL, {longer}, record))"""
+    readings = _routed_readings(derive(derive(seams, record=record).drop("pieces"), cells="record.cells"))
+    failures = "coalesce(array_size(split(reason, '; ')), 0)"
+    best = keep_first(readings, SHEET_ROW, [failures, f"{LIVE_CELLS[-1]} IS NULL", "seam"])
+    return live.standardize_transactions(best).select(*SHEET_ROW, "torn_rows", *named(
+        unused_rows="torn_rows - record.used",
+        torn_column=f"IF(record.used > 1, {_CELL_AT_SEAM}, NULL)",
+        problem="IF(record.used > 1, reason, 'The scraps continue no record')",
+    ), *LIVE_CELLS)
 
 
 def suggest_comma_repairs(routed: DataFrame) -> DataFrame:
@@ -79,7 +118,8 @@ def suggest_comma_repairs(routed: DataFrame) -> DataFrame:
         without_fragment=f"slice(slice(found, 1, seam) || {rest}, 1, {_WIDTH})",
     )
     reading = (*SHEET_ROW, "seam")
-    readings = materialize(_valid_readings(mended).selectExpr(*reading, *LIVE_CELLS, "without_fragment"))
+    valid = _routed_readings(mended).where("disposition = 'clean'")
+    readings = materialize(valid.selectExpr(*reading, *LIVE_CELLS, "without_fragment"))
     frequencies = lookup(shapes(readings, "without_fragment", *reading), usual, ["place", "shape"])
     scores = frequencies.groupBy(*reading).agg(*named(score="sum(CAST(ln(coalesce(count, 0.5D)) AS decimal(9,6)))"))
     best = keep_first(scores, SHEET_ROW, ["score DESC", "seam"])
@@ -88,8 +128,8 @@ def suggest_comma_repairs(routed: DataFrame) -> DataFrame:
 
 @job
 def live_torn_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassemble the transactions that a line break tore over two rows, and that no clean table holds."""
-    return rejoin_torn_rows(live.read_routed(spark, data_dir))
+    """Reassemble the transactions that line breaks tore over several rows, and list those that stay broken."""
+    return rejoin_torn_rows(read_table(spark, data_dir, "live_rows"))
 
 
 @job

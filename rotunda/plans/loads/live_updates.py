@@ -8,16 +8,18 @@ from rotunda.catalog import job
 from rotunda.expressions import derive
 from rotunda.operators.dedup import keep_last, summarize_with_last
 from rotunda.operators.joins import lookup
+from rotunda.operators.pruning import id_range, touched_by
 from rotunda.operators.shaping import stack
 from rotunda.plans.loads import live
 from rotunda.schemas import SHEET_ROW
 from rotunda.session import concurrently, stage
 from rotunda.sources.store import Store, job_store
-from rotunda.sources.tables import read_table, scan_table
+from rotunda.sources.tables import read_raw_rows, read_table, scan_table
 
 # Rows that agree in these columns state one transaction; the last by STATEMENT_ORDER stands.
 TRANSACTION = ("filing_entity_id", "transaction_id")
 STATEMENT_ORDER = ("landed_at", *SHEET_ROW)
+ID_RANGE = id_range("transaction_id", 2**20)
 
 _SUBSTANCE = "struct(transaction_type, transaction_date, transaction_amount)"
 _STATEMENTS_DIFFER = f"min({_SUBSTANCE}) != max({_SUBSTANCE})"
@@ -57,48 +59,63 @@ def merge_statements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def refresh_transactions(store: Store, rows: DataFrame, corrections: DataFrame) -> None:
     """Merge the rows that landed since the last refresh into the store's ``transactions``.
 
-    Rows that are not clean are added to ``set_aside``. Both tables and the fact ``landed_through``
-    change in one commit, so a repeated or restarted refresh handles each row once.
+    Rows that are not clean are added to ``set_aside``. More rows can land at the very time that the fact
+    ``landed_through`` names, so those that were taken then are listed in ``last_landed``. All of this changes
+    in one commit, so a repeated or restarted refresh handles each row once. Transactions are partitioned
+    by ``id_range``, and only the ranges of the new rows are read.
     """
     if loaded := store.facts.get("landed_through"):
-        rows = rows.where(f"landed_at > TIMESTAMP_NTZ '{loaded}'")
+        taken = store.read("last_landed")
+        rows = rows.where(f"landed_at >= TIMESTAMP_NTZ '{loaded}'").join(taken, list(SHEET_ROW), "anti")
     newest = rows.selectExpr("string(max(landed_at))").first()[0]
     if newest is None and "transactions" in store:
         return
-    routed = live.route_transactions(rows, corrections)
-    arrived = collapse_restatements(live.clean_transactions(routed))
+    outputs = stage(live.pack_outputs(live.route_transactions(rows, corrections)))
+    clean = derive(live.clean_output(outputs), id_range=ID_RANGE)
     if "transactions" in store:
-        changed = merge_statements(store.read("transactions"), stage(arrived))
+        stored = store.read("transactions", touched_by(clean, "id_range"))
+        changed = merge_statements(stored, collapse_restatements(clean))
     else:
-        changed = derive(arrived, merge_action="'inserted'")
+        changed = derive(collapse_restatements(clean), merge_action="'inserted'")
+    last_landed = outputs.where(f"string(landed_at) = '{newest}'").select(*SHEET_ROW)
     with store.commit() as draft:
+        numbered = derive(changed, refresh=f"{draft.version}L")
         concurrently(store.spark, [
-            partial(draft.upsert, "transactions", derive(changed, refresh=f"{draft.version}L"), TRANSACTION),
-            partial(draft.append, "set_aside", live.set_aside(routed), ["disposition"]),
+            partial(draft.upsert, "transactions", numbered, TRANSACTION, partition_by=["id_range"]),
+            partial(draft.append, "set_aside", live.set_aside(outputs), ["disposition"]),
+            partial(draft.append if newest == loaded else draft.replace, "last_landed", last_landed),
         ])
         draft.facts.update(landed_through=newest, last_refresh=draft.version)
 
 
 def replay_corrections(store: Store, rows: DataFrame, corrections: DataFrame) -> None:
-    """Apply the corrections made since a store's ``outputs`` were loaded, and publish the ``moves``.
+    """Apply the corrections made since a store's ``outputs`` were loaded or last replayed.
 
-    Only the rows that the new corrections name are routed and written again.
+    A review day can gain corrections after that, so the last day that was applied is applied again. Only
+    the rows that those corrections name are routed anew, and nothing is written unless one of them changes.
     """
     reviewed = store.facts["reviewed_through"]
-    new = corrections.where(f"reviewed_on > DATE '{reviewed}'") if reviewed else corrections
-    newest = live.latest_review(new)
-    if newest is None and "moves" in store:
+    recent = corrections.where(f"reviewed_on >= DATE '{reviewed}'") if reviewed else corrections
+    rerouted = live.pack_outputs(live.route_transactions(lookup(rows, recent, SHEET_ROW, "semi"), corrections))
+    changed = stage(rerouted.exceptAll(lookup(store.read("outputs"), recent, SHEET_ROW, "semi")))
+    if changed.isEmpty():
         return
-    named_rows = rows.join(new, list(SHEET_ROW), "semi")
-    rerouted = stage(live.pack_outputs(live.route_transactions(named_rows, corrections)))
+    with store.commit() as draft:
+        draft.upsert("outputs", changed, SHEET_ROW)
+        draft.replace("counts", live.count_per_sheet(draft.read("outputs")))
+        draft.facts["reviewed_through"] = live.latest_review(recent)
+
+
+def review_moves(rows: DataFrame, earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    """The disposition and reason of each row that the ``latest`` corrections name, without and with them."""
+    named_rows = stage(lookup(rows, latest, SHEET_ROW, "semi"))
     before, after = (
-        outputs.selectExpr(*SHEET_ROW, f"disposition AS disposition_{moment}", f"reason AS reason_{moment}")
-        for moment, outputs in (("before", store.read("outputs")), ("after", rerouted))
+        live.route_transactions(named_rows, corrections).selectExpr(
+            *SHEET_ROW, f"disposition AS disposition_{moment}", f"reason AS reason_{moment}"
+        )
+        for moment, corrections in (("before", earlier), ("after", earlier.union(latest)))
     )
-    with store.commit() as draft:
-        draft.upsert("outputs", rerouted, SHEET_ROW)
-        draft.replace_all(moves=before.join(after, list(SHEET_ROW)), counts=live.count_per_sheet(draft.read("outputs")))
-        draft.facts["reviewed_through"] = newest or reviewed
+    return before.join(after, list(SHEET_ROW))
 
 
 @job
@@ -134,13 +151,14 @@ def live_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str |
 def live_review_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the newest corrections to stored outputs, and show each named row before and after.
 
-    A new store is first loaded under all corrections but those of the latest review day.
+    The outputs are those of ``live_transactions_load``, so later jobs in the warehouse see the change. If
+    that load has not run there, it is first run under all corrections but those of the latest review day.
     """
-    store = job_store(spark, out_dir, "live_review_replay")
-    corrections = read_table(spark, data_dir, "live_corrections")
+    store = job_store(spark, out_dir, "live_transactions_load")
+    rows, corrections = read_raw_rows(spark, data_dir, out_dir, "live_rows"), read_table(spark, data_dir, "live_corrections")
+    is_latest = f"string(reviewed_on) = '{live.latest_review(corrections)}'"
+    earlier, latest = corrections.where(f"NOT {is_latest}"), corrections.where(is_latest)
     if "outputs" not in store:
-        newest = live.latest_review(corrections)
-        earlier = corrections.where(f"reviewed_on < DATE '{newest}'") if newest else corrections
-        live.load_transactions(store, read_table(spark, data_dir, "live_rows"), earlier)
-    replay_corrections(store, scan_table(spark, data_dir, "live_rows"), corrections)
-    return store.read("moves")
+        live.load_transactions(store, rows, earlier)
+    replay_corrections(store, rows, corrections)
+    return job_store(spark, out_dir, "live_review_replay").publish("moves", review_moves(rows, earlier, latest))

@@ -11,14 +11,15 @@ from rotunda.functions import prose
 from rotunda.functions.names import clean_name, surname
 from rotunda.functions.places import STATE_NAMES
 from rotunda.functions.text import capture, matches, substitute
-from rotunda.operators.dedup import keep_first, summarize_with_last
+from rotunda.operators.dedup import keep_first, keep_last
 from rotunda.operators.joins import lookup
 from rotunda.operators.ordering import number_rows
+from rotunda.settings import Settings
 from rotunda.sources.articles import decode_articles
 from rotunda.sources.store import Store, job_store
 from rotunda.sources.tables import read_table
 
-ARTICLE_PREFIX = "en.encyclopedia.example/wiki/"
+ARTICLE_PREFIX = Settings.article_prefix
 SEARCH_SUFFIX = " politician wikipedia"
 TOP_HITS = 5
 
@@ -70,8 +71,9 @@ def match_biographies(
     searched = people.selectExpr("id", "full_name", "chamber").join(
         best.selectExpr("legislator_id AS id", "href AS url", "snippet"), "id", "left"
     )
-    latest = summarize_with_last(fetches, ["url"], ["fetched_at", "fetch_id"])
-    pages = describe_fetches(latest.join(best.selectExpr("href AS url").distinct(), "url", "semi"))
+    latest = keep_last(fetches.select("url", "fetched_at", "fetch_id"), ["url"], ["fetched_at", "fetch_id"])
+    wanted = latest.join(best.selectExpr("href AS url").distinct(), "url", "semi")
+    pages = describe_fetches(fetches.join(wanted, ["url", "fetch_id"], "semi"))
     assessed = derive(lookup(searched, pages, ["url"]), snippet_birth_year=prose.birth_year("snippet"), outcome=f"""CASE
         WHEN url IS NULL THEN 'no_hit'
         WHEN fetch_error IS NOT NULL OR status_code IS NULL THEN 'error'
@@ -147,20 +149,22 @@ def _read_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("legislators", "search_hits", "fetched_pages")]
 
 
-def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_matches(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The biography matches of the legislators of ``data_dir``."""
-    return match_biographies(*_read_inputs(spark, data_dir))
+    return match_biographies(*_read_inputs(spark, data_dir), settings.article_prefix)
 
 
-def _read_verified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_matches(spark, data_dir).where("outcome = 'verified'")
+def _read_verified(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return read_matches(spark, data_dir, settings).where("outcome = 'verified'")
 
 
 @job
-def biography_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def biography_enrichment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Publish each legislator's biography fields, as a table and as a CSV report, with the coverage."""
     store = job_store(spark, out_dir, "biography_enrichment")
-    publish_enrichment(store, *_read_inputs(spark, data_dir))
+    publish_enrichment(store, *_read_inputs(spark, data_dir), settings.article_prefix)
     return store.read("biographies")
 
 
@@ -180,41 +184,41 @@ def roster_search_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def biography_page_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def biography_page_match(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Pick each legislator's encyclopedia hit and check that its page is about them."""
-    return read_matches(spark, data_dir).selectExpr("id", "wikipedia_url", "snippet", "outcome", "detail")
+    return read_matches(spark, data_dir, settings).selectExpr("id", "wikipedia_url", "snippet", "outcome", "detail")
 
 
 @job
-def biography_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def biography_birth_years(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Take each legislator's birth year from the search snippet, or else from the verified page."""
     found_in = "CASE WHEN snippet_birth_year IS NOT NULL THEN 'snippet' WHEN birth_year IS NOT NULL THEN 'page' END"
-    return read_matches(spark, data_dir).selectExpr("id", "birth_year", f"{found_in} AS found_in")
+    return read_matches(spark, data_dir, settings).selectExpr("id", "birth_year", f"{found_in} AS found_in")
 
 
 @job
-def biography_birthplaces(spark: SparkSession, data_dir: str) -> DataFrame:
+def biography_birthplaces(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Take birthplaces from verified pages, as a US state where one is named."""
     is_state = f"coalesce(birthplace IN ({literals(STATE_NAMES)}), false)"
-    return _read_verified(spark, data_dir).selectExpr("id", "birthplace", f"{is_state} AS is_state")
+    return _read_verified(spark, data_dir, settings).selectExpr("id", "birthplace", f"{is_state} AS is_state")
 
 
 @job
-def biography_gender_religion(spark: SparkSession, data_dir: str) -> DataFrame:
+def biography_gender_religion(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Apply the gender and religion heuristics to verified pages, to measure what the source covers."""
-    return _read_verified(spark, data_dir).selectExpr("id", "gender", "religion")
+    return _read_verified(spark, data_dir, settings).selectExpr("id", "gender", "religion")
 
 
 @job
-def biography_websites(spark: SparkSession, data_dir: str) -> DataFrame:
+def biography_websites(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Find each legislator's own website in the fact box or external links of the verified page."""
-    return _read_verified(spark, data_dir).selectExpr("id", "official_website", "website.section AS found_in")
+    return _read_verified(spark, data_dir, settings).selectExpr("id", "official_website", "website.section AS found_in")
 
 
 @job
-def biography_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def biography_coverage_report(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Measure for what share of legislators the encyclopedia has a page, and each field."""
-    return measure_coverage(enrichment_report(read_matches(spark, data_dir)))
+    return measure_coverage(enrichment_report(read_matches(spark, data_dir, settings)))
 
 
 @job

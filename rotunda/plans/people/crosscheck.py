@@ -7,6 +7,7 @@ from rotunda.expressions import derive
 from rotunda.functions.places import first_entry_within
 from rotunda.plans.people.biography import read_matches
 from rotunda.plans.people.research import read_research
+from rotunda.settings import Settings
 
 # Gender and religion are left out on purpose: their text heuristics are no ground for a stored value.
 COMPARED_FIELDS = ("birth_year", "birthplace", "wikipedia_url")
@@ -38,6 +39,6 @@ def crosscheck(research: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 @job
-def research_biography_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+def research_biography_crosscheck(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Show where hand research agrees with the encyclopedia, contradicts it, or could be filled from it."""
-    return crosscheck(read_research(spark, data_dir), read_matches(spark, data_dir))
+    return crosscheck(read_research(spark, data_dir), read_matches(spark, data_dir, settings))

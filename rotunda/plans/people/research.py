@@ -84,21 +84,26 @@ def sync_research(store: Store, files: DataFrame, legislators: DataFrame) -> Non
             draft.replace("research", _as_research_rows(records.where("false")))
 
 
+def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The research files. A stray hidden file is none, or it would pass for an export without records."""
+    return read_landed_files(spark, data_dir, "research").where("file_bytes IS NOT NULL")
+
+
 def read_research(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research table that the exports of ``data_dir`` give."""
-    return current_research(read_landed_files(spark, data_dir, "research"), read_table(spark, data_dir, "legislators"))
+    return current_research(read_exports(spark, data_dir), read_table(spark, data_dir, "legislators"))
 
 
 @job
 def research_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the research table from the exports; a bad export leaves the old contents in place."""
     store = job_store(spark, out_dir, "research_sync")
-    sync_research(store, read_landed_files(spark, data_dir, "research"), read_table(spark, data_dir, "legislators"))
+    sync_research(store, read_exports(spark, data_dir), read_table(spark, data_dir, "legislators"))
     return store.read("research")
 
 
 @job
 def research_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the researcher which records would be skipped, and which would fail their export."""
-    records = check_records(read_landed_files(spark, data_dir, "research"), read_table(spark, data_dir, "legislators"))
+    records = check_records(read_exports(spark, data_dir), read_table(spark, data_dir, "legislators"))
     return records.selectExpr("file_path", "record_number", "landed_on", "legislator_id", "status")

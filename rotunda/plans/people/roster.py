@@ -5,7 +5,6 @@ rules is rejected whole, since that usually means the site has changed.
 """
 
 import re
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +20,7 @@ from rotunda.operators.ordering import number_rows
 from rotunda.operators.upsert import upsert_with_ids
 from rotunda.schemas import LEGISLATORS
 from rotunda.session import materialize
+from rotunda.settings import Settings
 from rotunda.sources.roster_pages import decode_roster_pages
 from rotunda.sources.store import Store, job_store
 from rotunda.sources.tables import read_table
@@ -31,26 +31,18 @@ SEAT = ("chamber", "district_number", "seat_designation", "party_affiliation")
 MEMBER_FIELDS = (*SEAT, "total_terms", "occupation", "headshot_url", "bio_text")
 
 
-@dataclass(frozen=True)
-class Site:
-    """Where the legislature's pictures and mailboxes live."""
+def _mail_pattern(domain: str) -> str:
+    """A member's mail address. Matching only from a word's start keeps the search linear."""
+    return rf"(?U)(?<![\w.-])([\w.-]++@(?:house|senate)\.{re.escape(domain)})"
 
-    origin: str = "https://legis.example"
-    mail_domain: str = "legis.example"
 
-    @property
-    def mail_pattern(self) -> str:
-        """A member's mail address. Matching only from a word's start keeps the search linear."""
-        return rf"(?U)(?<![\w.-])([\w.-]++@(?:house|senate)\.{re.escape(self.mail_domain)})"
-
-
-def member_cards(pages: DataFrame, site: Site = Site()) -> DataFrame:
+def member_cards(pages: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row per member card with all its fields, and the ``violations`` that it would cause.
 
     Each page is parsed once. Cards meet their biography tables, lose repeated names and get their
     numbers in windows that share one shuffle by page; no window is larger than a single page.
     """
-    address = f"lower(coalesce(mail_text, {capture_or_null('table_text', site.mail_pattern)}))"
+    address = f"lower(coalesce(mail_text, {capture_or_null('table_text', _mail_pattern(settings.mail_domain))}))"
     addressed = derive(decode_roster_pages(pages), email=address)
     parts = addressed.where("full_name != '' OR email IS NOT NULL").repartition("page_id")
     last_table = "max_by(table_text, IF(table_text IS NULL, NULL, position)) OVER (PARTITION BY page_id, email)"
@@ -65,7 +57,7 @@ def member_cards(pages: DataFrame, site: Site = Site()) -> DataFrame:
         seat_designation=card_rules.seat("card_lines"),
         occupation=card_rules.occupation("card_lines"),
         bio_text=card_rules.biography("table_text", "email"),
-        headshot_url=f"concat({literal(site.origin)}, portrait_path)",
+        headshot_url=f"concat({literal(settings.portrait_origin)}, portrait_path)",
     )
     violations = row_violations(["district_number"], LEGISLATORS.max_length)
     return described.selectExpr(
@@ -119,12 +111,12 @@ def apply_crawls(legislators: DataFrame, cards: DataFrame) -> DataFrame:
     return upsert_with_ids(legislators, materialize(stamped), "full_name", "first_card", insert_only=["created_at"])
 
 
-def load_roster(store: Store, pages: DataFrame, initial: DataFrame, site: Site = Site()) -> None:
+def load_roster(store: Store, pages: DataFrame, initial: DataFrame, settings: Settings = Settings()) -> None:
     """Merge the pages into the store's ``legislators``, which start as ``initial``.
 
     The ``violations`` of rejected crawls and the ``member_counts`` are published with them.
     """
-    cards = materialize(member_cards(pages, site).drop("card_lines", "email"))
+    cards = materialize(member_cards(pages, settings).drop("card_lines", "email"))
     stored = store.read("legislators") if "legislators" in store else initial
     with store.commit() as draft:
         draft.replace_all(
@@ -157,56 +149,60 @@ def seat_history(pages: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def _read_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return member_cards(read_table(spark, data_dir, "roster_pages"))
+def _read_cards(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return member_cards(read_table(spark, data_dir, "roster_pages"), settings)
 
 
 @job
-def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def roster_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Merge all crawls into the legislators table by name; ids never change and nobody is deleted."""
     store = job_store(spark, out_dir, "roster_upsert")
-    load_roster(store, read_table(spark, data_dir, "roster_pages"), read_table(spark, data_dir, "legislators"))
+    load_roster(store, read_table(spark, data_dir, "roster_pages"), read_table(spark, data_dir, "legislators"), settings)
     return store.read("legislators")
 
 
 @job
-def roster_member_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_member_cards(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Find the member cards on each page, with name, party and text lines."""
-    return _read_cards(spark, data_dir).selectExpr(
+    return _read_cards(spark, data_dir, settings).selectExpr(
         *CARD, "crawled_at", "chamber", "full_name", "party_affiliation", "card_lines"
     )
 
 
 @job
-def roster_card_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_card_fields(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Read district, terms, seat and occupation from each card."""
-    return _read_cards(spark, data_dir).selectExpr(
+    return _read_cards(spark, data_dir, settings).selectExpr(
         *CARD, "full_name", "district_number", "total_terms", "seat_designation", "occupation"
     )
 
 
 @job
-def roster_bios_and_headshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_bios_and_headshots(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Give each card the biography and portrait that stand elsewhere on its page."""
-    return _read_cards(spark, data_dir).selectExpr(*CARD, "full_name", "email", "bio_text", "headshot_url")
+    return _read_cards(spark, data_dir, settings).selectExpr(*CARD, "full_name", "email", "bio_text", "headshot_url")
 
 
 @job
-def roster_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_constraint_check(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """List the cards that block their crawl, with the rule that each breaks."""
-    return card_violations(_read_cards(spark, data_dir))
+    return card_violations(_read_cards(spark, data_dir, settings))
 
 
 @job
-def roster_chamber_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_chamber_counts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Count pages and members per crawl and chamber; a sudden drop means the site has changed."""
     pages = read_table(spark, data_dir, "roster_pages")
-    return count_members(pages, member_cards(pages))
+    return count_members(pages, member_cards(pages, settings))
 
 
 @job
-def roster_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def roster_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Publish who held which seat for which party and when, which the upsert overwrites."""
     pages = read_table(spark, data_dir, "roster_pages")
-    cards = materialize(member_cards(pages).selectExpr(*CARD, "crawled_at", "full_name", *SEAT, "violations"))
+    cards = materialize(member_cards(pages, settings).select(*CARD, "crawled_at", "full_name", *SEAT, "violations"))
     return job_store(spark, out_dir, "roster_history").publish("history", seat_history(pages, cards))

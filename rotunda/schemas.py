@@ -67,7 +67,8 @@ def ddl(columns: Mapping[str, str]) -> str:
 class Table:
     """Column types and the rules that a stored row must keep.
 
-    ``parents`` maps a column to the table whose ``id`` it must hold unless it is null.
+    ``parents`` maps a column to the table whose ``id`` it must hold unless it is null. Of otherwise
+    valid rows that are equal in a column of ``claimed``, only the one with the lowest ``id`` may be stored.
     """
 
     columns: Mapping[str, str]
@@ -75,6 +76,7 @@ class Table:
     required: tuple[str, ...] = ("id",)
     max_length: Mapping[str, int] = field(default_factory=dict)
     parents: Mapping[str, str] = field(default_factory=dict)
+    claimed: tuple[str, ...] = ()
 
 
 LEGISLATORS = Table(
@@ -95,6 +97,7 @@ LEGISLATORS = Table(
         "full_name": 255, "chamber": 10, "party_affiliation": 50,
         "headshot_url": 500, "occupation": 255, "seat_designation": 5,
     },
+    claimed=("full_name",),
 )
 
 _OF_A_LEGISLATOR = {"legislator_id": "legislators"}

@@ -7,11 +7,15 @@ by its own header, and the loads need all three.
 import codecs
 import csv
 import io
+import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from rotunda.sources.decoding import decode_documents
+from rotunda.sources.decoding import UNOPENED, decode_documents
+
+# Stands in for a carriage return that ends no line. Decoded text never holds a lone surrogate.
+_KEPT_RETURN = "\udc0d"
 
 
 def decode_by_position(files: DataFrame, columns: Sequence[str], first_header: str) -> DataFrame:
@@ -22,7 +26,10 @@ def decode_by_position(files: DataFrame, columns: Sequence[str], first_header: s
     """
     width = len(columns)
 
-    def decode(content: bytes) -> Iterator[dict]:
+    def decode(content: bytes | None) -> Iterator[dict]:
+        if content is None:
+            yield {"problem": UNOPENED}
+            return
         records = _records(content)
         header = next(records, [])
         if len(header) != width or header[0] != first_header:
@@ -57,8 +64,12 @@ def decode_by_header(files: DataFrame, headers: Sequence[str]) -> DataFrame:
 
 
 def _records(content: bytes) -> Iterator[list[str]]:
-    """A file's records without empty lines. Each byte that is not UTF-8 becomes one U+FFFD."""
+    """A file's records without empty lines. Each byte that is not UTF-8 becomes one U+FFFD.
+
+    Lines end with LF or CRLF. A lone CR is field text, which Python's reader would take for a line end.
+    """
     codecs.register_error("replace_each_byte", lambda error: ("�" * (error.end - error.start), error.end))
     csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace_each_byte", newline="")
-    return filter(None, csv.reader(text))
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace_each_byte", newline="\n")
+    records = filter(None, csv.reader(re.sub("\r(?!\n)", _KEPT_RETURN, line) for line in lines))
+    return ([field.replace(_KEPT_RETURN, "\r") for field in record] for record in records)

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 ROWS_PER_BATCH = 4096
+UNOPENED = "Not opened: the file is hidden, unfinished or out of reach"
 
 
 def decode_documents(

@@ -18,6 +18,10 @@ class Location:
         """Whether a folder exists here."""
         return self._files.isDirectory(self._path)
 
+    def full_path(self) -> str:
+        """This path with its scheme and from the root, as it appears in listings."""
+        return self._files.makeQualified(self._path).toString()
+
     def holds(self, name: str) -> bool:
         """Whether this folder has an entry of that name."""
         return self._files.exists(self._to_path(self._path, name))
@@ -33,6 +37,17 @@ class Location:
         while listing.hasNext():
             yield listing.next().getLen()
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The full path, size and millisecond of last change of each file at or below this path."""
+        listing = self._files.listFiles(self._path, True)
+        while listing.hasNext():
+            entry = listing.next()
+            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
+    def file_count(self) -> int:
+        """The number of files at or below this path."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def total_size(self) -> int:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._path).getLength()

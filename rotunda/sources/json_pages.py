@@ -3,46 +3,71 @@
 from collections.abc import Iterable
 
 from rotunda.expressions import literal
+from rotunda.functions.text import substitute
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_END = "end_of_the_landed_body"
+
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_WHOLE_NUMBER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
+# In valid JSON: all up to the next number that is not plainly whole, and that number.
+_NEXT_FRACTION = rf'\G((?:"{_STRING_REST}|[^"0-9-]++|{_WHOLE_NUMBER})*+)([0-9.eE+-]++)'
 
 
 def _parse(text: str, schema: str) -> str:
     return f"from_json({text}, {literal(schema)}, {_STRICT})"
 
 
-def parse_object(text: str, schema: str) -> str:
-    """Text that is exactly one JSON object, as the struct or map ``schema``; else null.
+def _only_object(text: str, *fields: str) -> str:
+    """Text that is exactly one JSON object, as a struct with these fields; else null.
 
-    ``from_json`` ignores whatever follows the first value, so the text is read as the only item of
-    an array, where anything after it is an error or a second item.
+    ``from_json`` ignores whatever follows the first value. So the text is read as the first item of an
+    array, and the parser must go on to find the second and last item that is put after it.
     """
-    items = _parse(f"concat('[', {text}, ']')", f"array<{schema}>")
-    return f"transform(array({items}), items -> IF(size(items) = 1, items[0], NULL))[0]"
+    schema = f"array<struct<{', '.join([*fields, f'{_END}:int'])}>>"
+    items = _parse(f"""concat('[', {text}, ',{{"{_END}":1}}]')""", schema)
+    return f"transform(array({items}), items -> IF(size(items) = 2 AND get(items, 1).{_END} = 1, items[0], NULL))[0]"
 
 
-def _output(body: str, element: str) -> str:
-    return f"{parse_object(body, f'struct<output:array<{element}>>')}.output"
+def parse_object(text: str, schema: str) -> str:
+    """Text that is exactly one JSON object, as the struct or map ``schema``; else null."""
+    return f"IF({_only_object(text)} IS NULL, NULL, {_parse(text, schema)})"
 
 
 def record_count(body: str) -> str:
     """The length of the ``output`` array; 0 if there is no such array, and null for a broken body."""
-    mixed = f"coalesce(array_size({_output(body, 'string')}), 0)"
-    readable = f"{parse_object(body, 'struct<>')} IS NOT NULL"
-    return f"coalesce(array_size({_output(body, 'struct<>')}), IF({readable}, {mixed}, NULL))"
+    def length(element: str) -> str:
+        return f"array_size({_only_object(body, f'output:array<{element}>')}.output)"
+
+    readable = f"{_only_object(body)} IS NOT NULL"
+    return f"coalesce({length('struct<>')}, IF({readable}, coalesce({length('string')}, 0), NULL))"
+
+
+def _output(body: str, element: str, name: str = "output") -> str:
+    """The items of a readable page; null if one of them does not fit ``element``."""
+    return f"""{_parse(f"concat('[', {body}, ']')", f'array<struct<{name}:array<{element}>>>')}[0].{name}"""
 
 
 def _records(body: str, element: str) -> str:
-    """An item that is no object voids a typed read, so only such pages are read item by item."""
-    one_by_one = f"transform({_output(body, 'string')}, item -> {parse_object('item', element)})"
-    return f"coalesce({_output(body, element)}, {one_by_one})"
+    """An item that is no object voids a typed read, so only such pages are read item by item.
+
+    Read as text, an object and a string that spells one look alike. They differ in a copy of the page
+    in which every string starts with a letter.
+    """
+    marked = _output(substitute(body, f'"({_STRING_REST})', '"x$1'), "string", "xoutput")
+    if_object = f"(item, mark) -> IF(startswith(mark, '{{'), {_parse('item', element)}, NULL)"
+    return f"coalesce({_output(body, element)}, zip_with({_output(body, 'string')}, {marked}, {if_object}))"
 
 
 def records_as_structs(body: str, fields: Iterable[str]) -> str:
-    """A readable page's records with the named fields as text; items that are no objects are null."""
-    return _records(body, f"struct<{', '.join(f'`{name}`:string' for name in fields)}>")
+    """A readable page's records with the named fields as text; items that are no objects are null.
+
+    Numbers keep their exact JSON text. The parser would round fractions to doubles, so they are quoted first.
+    """
+    quoted = substitute(body, _NEXT_FRACTION, '$1"$2"')
+    return _records(quoted, f"struct<{', '.join(f'`{name}`:string' for name in fields)}>")
 
 
 def records_as_maps(body: str) -> str:
     """A readable page's records with whatever fields they have; items that are no objects are null."""
-    return _records(body, "map<string,string>")
+    return _records(substitute(body, _NEXT_FRACTION, '$1"$2"'), "map<string,string>")

@@ -86,8 +86,9 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str | None) -> Node:
     """The root of a page. Unclosed elements end with their parent; scripts and styles hold no text."""
     builder = _TreeBuilder()
-    # A character number of thousands of digits names no character, and would make ``int`` raise.
-    builder.feed(re.sub(r"&#[0-9]{1000,};?", "�", html or ""))
+    # A character number of thousands of digits would make ``int`` raise. Eight real digits name no character.
+    unpadded = re.sub(r"&#0+(?=[0-9])", "&#", html or "")
+    builder.feed(re.sub(r"&#[0-9]{8,};?", "�", unpadded))
     builder.close()
     while builder.current:
         builder.close_element()

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rotunda.operators.dedup import keep_last
@@ -78,12 +78,12 @@ class _Snapshot:
         stored = self._tables[table]
         return [self._folder(table, load) for load in stored.loads + stored.changes]
 
-    def read(self, table: str) -> DataFrame:
-        """A table's current rows."""
+    def read(self, table: str, where: Column | str = "true") -> DataFrame:
+        """A table's current rows, or those in the partitions that meet ``where``."""
         stored = self._tables[table]
-        rows = self._scan(table, stored.loads)
+        rows = self._scan(table, stored.loads).where(where)
         if stored.changes:
-            changes = self._scan(table, stored.changes)
+            changes = self._scan(table, stored.changes).where(where)
             newest = keep_last(changes, stored.key, ["load_id"]) if len(stored.changes) > 1 else changes
             rows = lookup(rows, changes, stored.key, "anti").unionByName(newest.where(stored.keep))
         return rows.selectExpr(*stored.columns)
@@ -129,17 +129,29 @@ class Draft(_Snapshot):
         self._tables[table] = replace(stored, loads=[*stored.loads, load])
         return self._scan(table, [load]).selectExpr(*stored.columns)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> None:
+    def swap_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str], dropped: Sequence[str]) -> None:
+        """Drop the partitions with these values of the first partition column, and add ``rows``."""
+        stored = self._tables.get(table) or _StoredTable(rows.schema.jsonValue(), list(partition_by))
+        load, gone = self._write(table, stored, rows), tuple(f"/{partition_by[0]}={value}" for value in dropped)
+        written = Location(self.spark, self._folder(table, load)).glob(f"{partition_by[0]}=*")
+        kept = [folder for folder in stored.loads if "/" in folder and not folder.endswith(gone)]
+        added = [f"{load}/{path.rpartition('/')[2]}" for path in written]
+        self._tables[table] = replace(stored, loads=kept + added or [load])
+
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], keep: str = "true", partition_by: Sequence[str] = ()
+    ) -> None:
         """Let ``rows``, one per key, override the stored ones; a row that fails ``keep`` deletes its key.
 
-        Only the given rows are written, so the cost follows the change and not the table.
+        Only the given rows are written, so the cost follows the change and not the table. The columns
+        ``partition_by`` must follow from the key; a filter on them then prunes what is read.
         """
         if table not in self:
-            self.replace(table, rows.where(keep))
+            self.replace(table, rows.where(keep), partition_by)
             return
         stored = self._tables[table]
         changes = [*stored.changes, self._write(table, stored, rows)]
-        self._tables[table] = replace(stored, changes=changes, key=list(key), keep=keep)
+        self._tables[table] = replace(stored, changes=changes, key=list(dict.fromkeys([*key, *partition_by])), keep=keep)
         if len(changes) >= MOST_CHANGE_LOADS:
             self.compact(table)
 

@@ -4,10 +4,11 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotunda.functions.text import capture
 from rotunda.schemas import PULL_PAGE, RAW_TABLES, SHEET_ROW, ddl
 from rotunda.session import bytes_per_batch
 from rotunda.sources.filesystem import Location
+from rotunda.sources.folders import read_folder
+from rotunda.sources.store import published
 
 # Spark's default cost of opening a file, and with that the smallest split it makes.
 _SMALLEST_SPLIT = 4 * 2**20
@@ -38,6 +39,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _spread_if_small(scan_table(spark, data_dir, name), data_dir, name)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a raw table exists."""
+    return Location(spark, data_dir).holds(f"{name}.parquet")
+
+
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but a table that does not exist has no rows."""
+    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else empty_table(spark, RAW_TABLES[name])
+
+
+def read_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    """``live_rows`` or ``archive_rows`` as extended by landed files in the warehouse ``out_dir``, or else as it lies."""
+    extended = published(spark, out_dir, "landed_files_to_ledger", name)
+    return read_table(spark, data_dir, name) if extended is None else extended.select(*RAW_TABLES[name])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table as a stream of the files that land in it. A micro-batch holds at least one file."""
     reader = spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxBytesPerTrigger", bytes_per_batch(spark))
@@ -61,22 +78,6 @@ def _spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores, *_ROW_KEYS[name])
 
 
-def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The files below ``<folder>/<kind>/``, in the layout of the ``source_files`` table.
-
-    A file's landing day is the name of its first subfolder, as in ``research/2026-03-02/a.csv``,
-    or else the day it was last modified.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{kind}")
-    relative = capture("url_decode(replace(_metadata.file_path, '+', '%2B'))", rf"(?s)^.*/({kind}/.*)\z")
-    return files.selectExpr(
-        f"{relative} AS file_path",
-        f"'{kind}' AS file_kind",
-        f"coalesce(try_to_date(split_part({relative}, '/', 2), 'yyyy-MM-dd'), date(modificationTime)) AS landed_on",
-        "content AS file_bytes",
-    )
-
-
 def read_landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Landed files of one kind: the folder ``source_files/<kind>`` if there is one, else the table."""
     folder = f"{data_dir}/source_files"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from rotunda.expressions import derive
 from rotunda.functions.text import trim
-from rotunda.sources.decoding import decode_documents
+from rotunda.sources.decoding import UNOPENED, decode_documents
 
 # Cell texts that spreadsheets use for "no value".
 MISSING_VALUES = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
@@ -33,7 +33,10 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     return derive(rows, source_sheet=trim("source_sheet"))
 
 
-def _workbook_rows(content: bytes) -> Iterator[dict]:
+def _workbook_rows(content: bytes | None) -> Iterator[dict]:
+    if content is None:
+        yield {"problem": UNOPENED}
+        return
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as book:
             links = {link.get("Id"): link for link, _ in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship")}

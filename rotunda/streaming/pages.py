@@ -1,48 +1,61 @@
 """Legacy response pages as they land, in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
 from rotunda.expressions import derive, named
 from rotunda.functions.numbers import money_sum
+from rotunda.operators.dedup import drop_copies
 from rotunda.operators.joins import lookup
+from rotunda.operators.pruning import id_range, touched_by
 from rotunda.operators.shaping import stack
 from rotunda.plans.loads.legacy import mark_accepted, measure_pages, page_records
 from rotunda.schemas import PULL_PAGE
-from rotunda.session import concurrently, materialize
+from rotunda.session import concurrently, materialize, stage
+from rotunda.settings import Settings
 from rotunda.sources.store import Draft, job_store
 from rotunda.sources.tables import stream_table
 from rotunda.streaming.runner import run_batches
 
+_PULL_RANGE = id_range("pull_id", 2**12)
+_WAITS = "(stop_state IS NULL AND page_number > stop_page)"
+
 
-def load_pages(draft: Draft, responses: DataFrame) -> None:
+def load_pages(draft: Draft, responses: DataFrame, settings: Settings = Settings()) -> None:
     """Take in a batch of responses, and append to ``donations`` every page that it makes acceptable.
 
     ``pages`` lists each landed page once, ``held`` keeps the bodies of those that wait for a gap
-    before them to close, and ``pulls`` tells how far each pull is loaded. Only the pulls that the
-    batch touches are assessed again.
+    before them to close, and ``pulls`` tells how far each pull is loaded. All three are partitioned by
+    ``pull_range``. Only the ranges that the batch touches are read, and only its pulls are assessed again.
     """
     started = "pulls" in draft
-    landed = responses.dropDuplicates(list(PULL_PAGE))
-    if started:
-        landed = landed.join(draft.read("pages"), list(PULL_PAGE), "anti")
-    new = materialize(measure_pages(landed).selectExpr(*PULL_PAGE, "page_state", "body"))
-    touched = new.selectExpr("pull_id").distinct()
+    landed = stage(measure_pages(responses).selectExpr(*PULL_PAGE, "page_state", "body", f"{_PULL_RANGE} AS pull_range"))
+    ranges = touched_by(landed, "pull_range") if started else None
 
     def earlier(table: str, *columns: str) -> list[DataFrame]:
-        return [lookup(draft.read(table), touched, ["pull_id"], "semi").selectExpr(*columns)] if started else []
+        return [lookup(draft.read(table, ranges), landed, ["pull_id"], "semi").selectExpr(*columns)] if started else []
 
-    assessed = materialize(mark_accepted(stack([new.drop("body"), *earlier("pages", "*")])))
-    unloaded = stack([new.drop("page_state"), *earlier("held", "*")]).join(assessed.hint("merge"), list(PULL_PAGE))
-    waiting = derive(unloaded, body="IF(stop_state IS NULL AND page_number > stop_page, body, NULL)")
+    sightings = stack([derive(landed.drop("body"), is_new="true"), *earlier("pages", "*", "false AS is_new")])
+    assessed = materialize(mark_accepted(sightings.groupBy(*PULL_PAGE, "page_state", "pull_range").agg(*named(
+        copies="count_if(is_new)", is_new="bool_and(is_new)"
+    ))))
+    in_batch = assessed.where("copies > 0")
+    due = drop_copies(landed, PULL_PAGE, derive(in_batch, wanted="is_new AND accepted"))
+    early = drop_copies(landed, PULL_PAGE, derive(in_batch, wanted=f"is_new AND {_WAITS}"))
+    settled = [held.join(assessed.where(f"NOT {_WAITS}"), list(PULL_PAGE)) for held in earlier("held", *PULL_PAGE, "body")]
+    bodies = stack([due, *(pages.where("accepted") for pages in settled)])
+    held = stack([early, *(pages.drop("body") for pages in settled)]).select(*PULL_PAGE, "body", "pull_range")
     loaded_before = earlier("pulls", "pull_id", "records_loaded AS records", "loaded_amount AS amount")
     records, *_ = concurrently(draft.spark, [
-        lambda: draft.append("donations", page_records(unloaded.where("accepted"))),
-        lambda: draft.append("pages", new.drop("body")),
-        lambda: draft.upsert("held", waiting.selectExpr(*PULL_PAGE, "body"), PULL_PAGE, keep="body IS NOT NULL"),
+        lambda: draft.append("donations", page_records(bodies, settings=settings)),
+        lambda: draft.append("pages", assessed.where("is_new").select(landed.drop("body").columns), ["pull_range"]),
+        lambda: draft.upsert("held", held, PULL_PAGE, "body IS NOT NULL", ["pull_range"]),
     ])
     loaded = stack([records.selectExpr("pull_id", "1L AS records", "amount"), *loaded_before])
-    draft.upsert("pulls", _pull_progress(assessed, loaded), ["pull_id"])
+    progress = derive(_pull_progress(assessed, loaded), pull_range=_PULL_RANGE)
+    draft.upsert("pulls", progress, ["pull_id"], partition_by=["pull_range"])
 
 
 def _pull_progress(assessed: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -59,8 +72,10 @@ def _pull_progress(assessed: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 @job
-def stream_legacy_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_legacy_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Load response pages as they land, hold back those that come early, and tell where each pull stands."""
     store = job_store(spark, out_dir, "stream_legacy_pages")
-    run_batches(stream_table(spark, data_dir, "legacy_responses"), store, load_pages)
-    return store.read("pulls")
+    run_batches(stream_table(spark, data_dir, "legacy_responses"), store, partial(load_pages, settings=settings))
+    return store.read("pulls").drop("pull_range")

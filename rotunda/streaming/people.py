@@ -1,33 +1,38 @@
 """Roster pages, search hits and fetched biographies as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive
+from rotunda.expressions import derive, literal
 from rotunda.functions import prose
 from rotunda.functions.names import surname
 from rotunda.operators.dedup import summarize_with_last
+from rotunda.operators.joins import lookup
+from rotunda.operators.pruning import touched_by
 from rotunda.operators.shaping import stack
 from rotunda.plans.people.biography import FETCH_SUCCEEDED, article_hits, describe_fetches
 from rotunda.plans.people.roster import CARD, card_violations, member_cards
-from rotunda.session import concurrently, materialize
+from rotunda.session import concurrently, materialize, stage
+from rotunda.settings import Settings
 from rotunda.sources.store import Draft, job_store
 from rotunda.sources.tables import read_table, stream_table
-from rotunda.streaming.runner import run_batches, run_to_files
+from rotunda.streaming.runner import run_batches
 
 LISTED_FIELDS = ("chamber", "district_number", "party_affiliation", "seat_designation", "total_terms", "occupation")
 
-# A list page can be a hit for everyone, so its hits are spread over this many state partitions.
-URL_SALTS = 8
+_HIT = ("legislator_id", "hit_rank")
+_URL_BUCKET = "int(pmod(xxhash64(url), 16))"
 
 
-def merge_roster(draft: Draft, pages: DataFrame) -> None:
+def merge_roster(draft: Draft, pages: DataFrame, settings: Settings = Settings()) -> None:
     """Merge a batch of pages into ``roster`` by name; cards that break a rule go to ``quarantine``.
 
     A stored row remembers which card it came from, so an old page that comes late changes only
     ``first_seen`` and ``sightings``.
     """
-    cards = materialize(member_cards(pages).selectExpr("full_name", *LISTED_FIELDS, "crawled_at", *CARD, "violations"))
+    cards = materialize(member_cards(pages, settings).select("full_name", *LISTED_FIELDS, "crawled_at", *CARD, "violations"))
     seen = cards.where("size(violations) = 0").selectExpr(
         "full_name", *LISTED_FIELDS, "crawled_at AS first_seen", "crawled_at AS last_seen", "1L AS sightings", *CARD
     )
@@ -42,44 +47,61 @@ def merge_roster(draft: Draft, pages: DataFrame) -> None:
     ])
 
 
-def match_as_they_arrive(people: DataFrame, hits: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Join two streams on the page's address, and verify each page against the person searched for.
-
-    Either side may come first, by any margin, so both stay in the join's state; of a page that is
-    only its opening text.
-    """
-    sought = (
-        article_hits(hits)
-        .selectExpr("legislator_id", "hit_rank", "href AS url")
-        .dropDuplicates(["legislator_id", "hit_rank"])
-    )
+def narrow_arrivals(people: DataFrame, hits: DataFrame, fetches: DataFrame, prefix: str) -> DataFrame:
+    """Both streams as one: qualifying hits with the ``surname`` sought, and article fetches with their ``opening``."""
     names = people.selectExpr("id AS legislator_id", f"{surname('full_name')} AS surname")
-    salted = derive(sought.join(names, "legislator_id"), salt=f"int(pmod(xxhash64(legislator_id), {URL_SALTS}))")
-    pages = describe_fetches(fetches).selectExpr(
+    sought = article_hits(hits, prefix).selectExpr(*_HIT, "href AS url").join(names, "legislator_id")
+    pages = describe_fetches(fetches.where(f"contains(url, {literal(prefix)})")).selectExpr(
         "fetch_id", "url", "status_code", f"IF({FETCH_SUCCEEDED}, opening, NULL) AS opening",
     )
-    copies = derive(pages, salt=f"explode(sequence(0, {URL_SALTS - 1}))")
-    return salted.join(copies, ["url", "salt"]).selectExpr(
-        "legislator_id",
-        "hit_rank",
-        "fetch_id",
-        "url",
-        "status_code",
-        f"{prose.names_subject('opening', 'surname')} AS verified",
+    return derive(stack([sought, pages]), bucket=_URL_BUCKET)
+
+
+def _pair_up(hits: DataFrame, pages: DataFrame) -> DataFrame:
+    verified = prose.names_subject("opening", "surname")
+    return lookup(hits, pages, ["url", "bucket"], "inner").selectExpr(
+        *_HIT, "fetch_id", "url", "status_code", f"{verified} AS verified"
     )
 
 
+def match_arrivals(draft: Draft, arrivals: DataFrame) -> None:
+    """Store a batch's ``hits`` and ``openings``, and append to ``matches`` each pair that it completes.
+
+    Either side may come first, by any margin, so both are kept for good: once each, as Parquet and not
+    in memory. A batch reads only the buckets of its addresses, and its joins split a hot address.
+    """
+    batch = stage(arrivals)
+    hits = batch.where("fetch_id IS NULL").select(*_HIT, "url", "surname", "bucket").distinct()
+    pages = batch.where("fetch_id IS NOT NULL").select("fetch_id", "url", "status_code", "opening", "bucket")
+    with_earlier = []
+    if "hits" in draft:
+        buckets = touched_by(batch, "bucket")
+        earlier_hits, earlier_pages = draft.read("hits", buckets), draft.read("openings", buckets)
+        hits = stage(lookup(hits, lookup(earlier_hits, hits, _HIT, "semi"), _HIT, "anti"))
+        with_earlier = [_pair_up(hits, earlier_pages), _pair_up(earlier_hits, pages)]
+    concurrently(draft.spark, [
+        partial(draft.append, "matches", stack([_pair_up(hits, pages), *with_earlier])),
+        partial(draft.append, "hits", hits.hint("rebalance", "bucket"), ["bucket"]),
+        partial(draft.append, "openings", pages.hint("rebalance", "bucket"), ["bucket"]),
+    ])
+
+
 @job
-def stream_roster_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_roster_latest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Keep a current roster page by page, without waiting for a crawl to finish."""
     store = job_store(spark, out_dir, "stream_roster_latest")
-    run_batches(stream_table(spark, data_dir, "roster_pages"), store, merge_roster)
+    run_batches(stream_table(spark, data_dir, "roster_pages"), store, partial(merge_roster, settings=settings))
     return store.read("roster").drop(*CARD)
 
 
 @job
-def stream_biography_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_biography_matches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Match search hits with fetched pages as both arrive, appending each pair once."""
+    store, people = job_store(spark, out_dir, "stream_biography_matches"), read_table(spark, data_dir, "legislators")
     hits, fetches = stream_table(spark, data_dir, "search_hits"), stream_table(spark, data_dir, "fetched_pages")
-    matches = match_as_they_arrive(read_table(spark, data_dir, "legislators"), hits, fetches)
-    return run_to_files(matches, job_store(spark, out_dir, "stream_biography_matches").folder)
+    run_batches(narrow_arrivals(people, hits, fetches, settings.article_prefix), store, match_arrivals)
+    return store.read("matches")

@@ -1,20 +1,23 @@
 """Live transactions as they land: routing, the review rate, filers' totals and large donors."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive, named
+from rotunda.expressions import derive, named, struct_of
 from rotunda.functions.names import name_key
 from rotunda.functions.numbers import MONEY_TOTAL, money_sum
 from rotunda.operators.joins import lookup
+from rotunda.operators.pruning import touched_by
+from rotunda.operators.shaping import stack
 from rotunda.plans.funding.eras import LIVE_DONOR
 from rotunda.plans.loads import live
-from rotunda.plans.loads.live_updates import STATEMENT_ORDER, TRANSACTION, latest_statements
+from rotunda.plans.loads.live_updates import ID_RANGE, STATEMENT_ORDER, TRANSACTION, latest_statements
 from rotunda.schemas import SHEET_ROW
-from rotunda.session import materialize
+from rotunda.session import concurrently, materialize
 from rotunda.sources.store import Draft, job_store
 from rotunda.sources.tables import read_table, stream_table
 from rotunda.streaming.runner import run_batches, run_to_files
@@ -25,6 +28,9 @@ ALERT_ABOVE_PERCENT = 8
 
 LARGE_DONOR_DOLLARS = 1000
 
+_FILER_MONTH = ("filing_entity_id", "month_start")
+_DONOR_YEAR = ("filing_entity_id", "donor_key", "txn_year")
+
 
 def weekly_review_rate(routed: DataFrame) -> DataFrame:
     """Dispositions per sliding week of landing days. State is one row per day, however late rows come."""
@@ -45,89 +51,97 @@ def weekly_review_rate(routed: DataFrame) -> DataFrame:
 class TransactionSummary:
     """A grouped summary of current transactions that is kept up while later statements replace earlier ones.
 
-    The store holds a ``journal`` in the manner of bookkeeping: a statement that comes into force is
-    entered with ``sign`` 1, and entered again with -1 when it is replaced. A summary is then a plain
-    signed sum, and a batch recomputes and rewrites only the groups that it has entries for.
+    The store holds each transaction's ``standing`` statement, partitioned by id range, and the ``sums`` of
+    those in each cell, partitioned by year. A batch adds the statements that come into force to the sums
+    and takes out those that they replace. It reads only the partitions it touches, and writes only the
+    cells and groups that change.
     """
 
     table: str
-    groups: Mapping[str, str]
+    groups: Sequence[str]
+    cells: Mapping[str, str]
+    counted: str
+    measures: Mapping[str, str]
     summarize: Callable[[DataFrame], DataFrame]
     keep: str
 
     def statements(self, transactions: DataFrame) -> DataFrame:
-        """Clean transactions cut down to the columns that the journal keeps."""
-        columns = (
-            *TRANSACTION, *STATEMENT_ORDER, *self.groups, "transaction_type", "transaction_date", "transaction_amount"
-        )
-        return derive(transactions, **self.groups).selectExpr(*dict.fromkeys(columns))
+        """Clean transactions cut down to what identifies them and what they add to which cell."""
+        added = {"counted": self.counted, "txn_year": "year(transaction_date)", **self.cells, **self.measures}
+        columns = dict.fromkeys([*TRANSACTION, *STATEMENT_ORDER, "id_range", *added])
+        return derive(transactions, id_range=ID_RANGE, **added).selectExpr(*columns)
 
     def apply_batch(self, draft: Draft, statements: DataFrame) -> None:
         """Enter a batch of :meth:`statements` and bring the summary table up to date."""
-        arrived = latest_statements(statements)
-        if "journal" in draft:
-            entered = draft.append("journal", journal_entries(draft.read("journal"), materialize(arrived)))
-            affected = lookup(draft.read("journal"), entered.select(*self.groups).distinct(), list(self.groups), "semi")
-        else:
-            affected = draft.append("journal", derive(arrived, sign="1"))
-        draft.upsert(self.table, self.summarize(affected), list(self.groups), self.keep)
-
-
-def journal_entries(journal: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The entries that put newly arrived statements into force; one older than the standing one makes none."""
-    order = ", ".join(STATEMENT_ORDER)
-    standing = latest_statements(lookup(journal, arrived, TRANSACTION, "semi")).selectExpr(
-        *TRANSACTION,
-        f"struct({order}) AS standing_since",
-        f"struct({', '.join(arrived.columns)}, -1 AS sign) AS reversal",
+        entries = materialize(signed_entries(draft, latest_statements(statements)))
+        changes = entries.where("counted")
+        terms, cell = [changes], list(dict.fromkeys(["txn_year", *self.cells]))
+        if "sums" in draft:
+            stored = lookup(draft.read("sums", touched_by(changes, "txn_year")), changes, self.groups, "semi")
+            terms.append(derive(stored, sign="1"))
+        sums = materialize(stack(terms).groupBy(*cell).agg(*named(
+            changed="count(counted) > 0", **{name: money_sum(f"sign * {name}") for name in self.measures}
+        )))
+        standing, changed = entries.where("sign = 1").drop("sign"), sums.where("changed").drop("changed")
+        concurrently(draft.spark, [
+            partial(draft.upsert, "standing", standing, TRANSACTION, partition_by=["id_range"]),
+            partial(draft.upsert, "sums", changed, cell, "transactions > 0", ["txn_year"]),
+            partial(draft.upsert, self.table, self.summarize(sums), self.groups, self.keep),
+        ])
+
+
+def signed_entries(draft: Draft, arrived: DataFrame) -> DataFrame:
+    """The arrived statements that come into force with ``sign`` 1, and the standing ones they replace with -1."""
+    if "standing" not in draft:
+        return derive(arrived, sign="1")
+    arrived, order, columns = materialize(arrived), struct_of(STATEMENT_ORDER), ", ".join(arrived.columns)
+    standing = draft.read("standing", touched_by(arrived, "id_range")).selectExpr(
+        *TRANSACTION, f"{order} AS standing_since", f"struct({columns}, -1 AS sign) AS reversal"
     )
-    newer = lookup(arrived, standing, TRANSACTION).where(f"standing_since IS NULL OR standing_since < struct({order})")
-    entries = newer.selectExpr(f"inline(array(struct({', '.join(arrived.columns)}, 1 AS sign), reversal))")
-    return entries.where("sign IS NOT NULL")
+    replaced = lookup(standing, arrived, TRANSACTION, "semi")
+    newer = lookup(arrived, replaced, TRANSACTION).where(f"standing_since IS NULL OR standing_since < {order}")
+    return newer.selectExpr(f"inline(array(struct({columns}, 1 AS sign), reversal))").where("sign IS NOT NULL")
 
 
-def _monthly_totals(journal: DataFrame) -> DataFrame:
-    is_gift, is_return = "transaction_type = 'Contribution'", "transaction_type = 'Return Contribution'"
-    totals = journal.groupBy("filing_entity_id", "month_start").agg(*named(
-        transactions=f"sum(IF({is_gift} OR {is_return}, sign, 0))",
-        contributed=money_sum("sign * transaction_amount", is_gift),
-        returned=money_sum("sign * abs(transaction_amount)", is_return),
-    ))
-    return derive(totals, net_amount=f"CAST(contributed - returned AS {MONEY_TOTAL})")
+def _monthly_totals(months: DataFrame) -> DataFrame:
+    return months.selectExpr(
+        *_FILER_MONTH, "bigint(transactions)", "contributed", "returned",
+        f"CAST(contributed - returned AS {MONEY_TOTAL}) AS net_amount",
+    )
 
 
-def _yearly_giving(journal: DataFrame) -> DataFrame:
+def _yearly_giving(days: DataFrame) -> DataFrame:
     """Gifts are summed per day first, so the running sum's window has 366 rows at most."""
-    donor_year = ("filing_entity_id", "donor_key", "txn_year")
-    gifts = (
-        journal.where("transaction_type = 'Contribution' AND transaction_amount > 0")
-        .dropna(subset=list(donor_year))
-    )
-    days = gifts.groupBy(*donor_year, "transaction_date").agg(*named(
-        gifts="sum(sign)", amount=money_sum("sign * transaction_amount")
-    ))
-    accrued = derive(days, so_far=f"sum(amount) OVER (PARTITION BY {', '.join(donor_year)} ORDER BY transaction_date)")
-    return accrued.groupBy(*donor_year).agg(*named(
-        crossed_on=f"min(IF(so_far >= {LARGE_DONOR_DOLLARS}, transaction_date, NULL))",
-        gifts="sum(gifts)",
+    accrued = derive(days, so_far=f"sum(amount) OVER (PARTITION BY {', '.join(_DONOR_YEAR)} ORDER BY day)")
+    return accrued.groupBy(*_DONOR_YEAR).agg(*named(
+        crossed_on=f"min(IF(so_far >= {LARGE_DONOR_DOLLARS}, day, NULL))",
+        gifts="bigint(sum(transactions))",
         total_amount=money_sum("amount"),
     ))
 
 
 MONTHLY_TOTALS = TransactionSummary(
     table="totals",
-    groups={"filing_entity_id": "filing_entity_id", "month_start": "trunc(transaction_date, 'month')"},
+    groups=_FILER_MONTH,
+    cells={"filing_entity_id": "filing_entity_id", "month_start": "trunc(transaction_date, 'month')"},
+    counted="filing_entity_id IS NOT NULL AND transaction_type IN ('Contribution', 'Return Contribution')",
+    measures={
+        "transactions": "1",
+        "contributed": "IF(transaction_type = 'Contribution', transaction_amount, 0)",
+        "returned": "IF(transaction_type = 'Contribution', 0, abs(transaction_amount))",
+    },
     summarize=_monthly_totals,
-    keep="filing_entity_id IS NOT NULL AND transactions > 0",
+    keep="transactions > 0",
 )
 
 LARGE_DONORS = TransactionSummary(
     table="alerts",
-    groups={
-        "filing_entity_id": "filing_entity_id", "donor_key": name_key(LIVE_DONOR), "txn_year": "year(transaction_date)"
-    },
+    groups=_DONOR_YEAR,
+    cells={"filing_entity_id": "filing_entity_id", "donor_key": name_key(LIVE_DONOR), "day": "transaction_date"},
+    counted="filing_entity_id IS NOT NULL AND transaction_type = 'Contribution' AND transaction_amount > 0",
+    measures={"transactions": "1", "amount": "transaction_amount"},
     summarize=_yearly_giving,
-    keep="crossed_on IS NOT NULL",
+    keep="donor_key IS NOT NULL AND crossed_on IS NOT NULL",
 )
 
 

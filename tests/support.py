@@ -174,6 +174,18 @@ def stopping_after_commit() -> Iterator[None]:
             yield
 
 
+@contextmanager
+def unreadable(folder: Path, partition: str) -> Iterator[None]:
+    """Blank out the files of a partition for a while, so that whatever reads them fails."""
+    contents = {path: path.read_bytes() for path in folder.rglob(f"{partition}/*.parquet")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; after the result was collected, the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString()

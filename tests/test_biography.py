@@ -2,6 +2,7 @@
 
 import csv
 import re
+from collections import Counter
 from datetime import datetime
 from html import unescape
 from pathlib import Path
@@ -13,10 +14,12 @@ from rotunda.functions.dates import MONTH_NAMES
 from rotunda.functions.places import STATE_NAMES
 from rotunda.plans.people import biography
 from rotunda.plans.people.biography_sql import SEARCH_WORKLIST
-from rotunda.plans.people.crosscheck import crosscheck
+from rotunda.plans.people.crosscheck import crosscheck, research_biography_crosscheck
 from rotunda.sources.store import job_store
 from rotunda.streaming.people import stream_biography_matches
-from tests.support import assert_same_rows, deliver, land, legislator, raw_table, rows_of, run_sql, sample_rows
+from tests.support import (
+    assert_same_rows, deliver, land, legislator, raw_table, rows_of, run_sql, sample_rows, stopping_before_commit,
+)
 
 WIKI = "https://en.encyclopedia.example/wiki/"
 
@@ -39,7 +42,7 @@ def test_every_outcome_has_its_note(spark):
         fetch(1, "Timeout", error="timed out"),
         fetch(3, "Gone", "Lee"), fetch(2, "Gone", "Lee", 404, day=2),
         fetch(4, "Other", "<script>Lee</script><!-- Lee -->" + "x" * 1998 + "Lee born 1960"),
-        fetch(5, "Stub"), fetch(6, "Stub", "<b>L</b>&#69;E"),
+        fetch(5, "Stub"), fetch(6, "Stub", f"<b>L</b>&#69;&#{'0' * 5000}69;"),
         fetch(7, "Lee", "Lee (born 1961), born in Ohio"),
     ]
     tables = (
@@ -226,6 +229,27 @@ def test_sample_hits_and_pages_streamed_in_any_order(spark, sample_dir, surnames
     ])
 
 
+def test_a_page_that_everyone_finds_is_stored_once_across_restarts(spark, tmp_path):
+    arguments, people = (spark, str(tmp_path), str(tmp_path / "out")), range(3000)
+    hits = [{"legislator_id": number, "hit_rank": 1, "href": WIKI + "List"} for number in people]
+    land(tmp_path, "legislators", [legislator(number, f"{number} {'Lee' if number % 3 else 'Kim'}") for number in people])
+    land(tmp_path, "search_hits", hits[:2000])
+    land(tmp_path, "fetched_pages", [{**fetch(1, "List", "Lee"), "url": "https://elsewhere.example"}])
+    assert stream_biography_matches(*arguments).isEmpty()
+    land(tmp_path, "fetched_pages", [fetch(2, "List", "Lee")])
+    with stopping_before_commit("stream_biography_matches"):
+        stream_biography_matches(*arguments)
+    land(tmp_path, "search_hits", hits[1000:])
+    assert rows_of(stream_biography_matches(*arguments), "legislator_id", "verified") == [(n, n % 3 > 0) for n in people]
+    assert job_store(spark, arguments[2], "stream_biography_matches").read("openings").count() == 1
+
+
+def test_sample_research_mostly_agrees_with_verified_pages(spark, sample_dir):
+    verdicts = Counter(row[-1] for row in research_biography_crosscheck(spark, sample_dir).collect())
+    assert verdicts.total() == 3 * len(sample_rows(sample_dir, "legislators"))
+    assert verdicts["agree"] > verdicts["conflict"] and verdicts["fillable"]
+
+
 def test_research_is_checked_against_verified_pages_only(spark):
     fields = "birth_year int, birthplace string, wikipedia_url string"
     research = spark.createDataFrame(

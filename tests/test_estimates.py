@@ -1,9 +1,14 @@
 """Sketches stay within their error bounds, on a made-up ledger large enough to make them approximate."""
 
+from decimal import Decimal
+
 import pytest
 
 from rotunda.plans.funding import sketches
+from rotunda.plans.funding.ledger import funding_ledger
+from rotunda.plans.funding.ledger_sql import LEDGER
 from rotunda.session import materialize
+from tests.support import rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +65,34 @@ def test_frequent_donors_are_all_found_and_rare_ones_are_not(ledger, gifts):
             row.era_gifts == total and abs(row.approx_gifts - counts[key]) <= 0.001 * total
             for key, row in reported.items()
         )
+
+
+def test_a_quantile_keeps_all_digits_of_its_amount(spark):
+    gift = spark.sql("SELECT 'gift' AS kind, 2024 AS cycle, 'PAC' AS donor_type, 1234567890123456.78 AS amount")
+    assert set(sketches.estimate_gift_quantiles(gift).first()[3:]) == {Decimal("1234567890123456.78")}
+
+
+def test_the_jobs_keep_their_bounds_on_the_sample(spark, sample_dir, tmp_path):
+    def exact(columns, where):
+        _, rows = run_sql(sample_dir, f"SELECT {columns} FROM ({LEDGER}) WHERE kind = 'gift' AND {where}")
+        return {row[:2]: row[2] for row in rows}
+
+    arguments = spark, sample_dir, str(tmp_path)
+    funding_ledger(*arguments)
+    named = "recipient_key IS NOT NULL AND donor_key IS NOT NULL GROUP BY CUBE (1, 2)"
+    assert {row[:2]: row[3] for row in rows_of(sketches.approx_distinct_donors(*arguments))} == pytest.approx(
+        exact("recipient_key, cycle, count(DISTINCT donor_key)", named), rel=0.05, abs=1
+    )
+
+    groups = exact("cycle, coalesce(donor_type, 'Unknown'), list(amount ORDER BY amount)", "amount > 0 GROUP BY 1, 2")
+    for row in sketches.approx_gift_quantiles(*arguments).collect():
+        amounts = groups.pop(row[:2])
+        for name, share in sketches.QUANTILES.items():
+            places = [place for place, amount in enumerate(amounts, 1) if amount == row[name]]
+            assert min(abs(place - share * len(amounts)) for place in places) <= 0.005 * len(amounts) + 1
+    assert not groups
+
+    shares = exact("era, donor_key, count(*) / sum(count(*)) OVER (PARTITION BY era)", "donor_key NOT NULL GROUP BY 1, 2")
+    reported = set(rows_of(sketches.approx_frequent_donors(*arguments), "era", "donor_key"))
+    assert reported and all(shares[key] >= 0.001 for key in reported)
+    assert all(share < 0.002 for key, share in shares.items() if key not in reported)

@@ -34,6 +34,7 @@ EXAMPLES = {
         "$1,234.50": Decimal("1234.50"), "-$5": Decimal(-5), "12.345": Decimal("12.35"), "-1.005": Decimal("-1.01"),
         "\xa0$ 7.": Decimal(7), ".5": Decimal("0.5"), "1e3": Decimal(1000), "1e-999999999": Decimal(0),
         "0e99": Decimal(0), "9999999999999999.99": Decimal("9999999999999999.99"),
+        f"0.{'0' * 999}1e10000": None, f"0.{'0' * 19999}1e20000": Decimal(1), f"1{'0' * 1000}e-10000": Decimal(0),
         **dict.fromkeys(["($5.00)", "", "NaN", "Infinity", "1e16", "1e999999999", "٣", "1 2", "5d", "."]),
     },
     numbers.parse_integer: {" 12 ": 12, "+007": 7, "-3": -3, "12.0": None, "2147483648": None, "": None},

@@ -3,12 +3,13 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 
-from rotunda.operators.similarity import jaccard_pairs
+from rotunda.operators.similarity import _candidates, jaccard_pairs
 from rotunda.plans.funding.donors import cluster_individuals
 from rotunda.plans.funding.refunds import match_returns
 from rotunda.plans.loads.legacy_reports import list_pages
-from rotunda.session import materialize
+from rotunda.session import materialize, stage
 from tests.support import rows_of
 
 
@@ -41,6 +42,15 @@ def test_donors_who_give_to_everyone_pair_nobody_up(spark):
     assert rows_of(jaccard_pairs(materialize(members), 0.5)) == [(0, 1, 4, 0.5)]
 
 
+def test_bases_from_one_pool_of_busy_donors_give_few_candidates(spark):
+    chance = np.random.default_rng(1)
+    holds = chance.random((8000, 200)).argsort(axis=1) < 8
+    members = stage(spark.createDataFrame(pa.table(list(holds.nonzero()), ["owner", "token"])))
+    shared = np.triu(holds.astype(np.float32) @ holds.T.astype(np.float32), 1)
+    assert rows_of(jaccard_pairs(members, 0.5), "owner_a", "owner_b") == list(zip(*(shared >= 6).nonzero()))
+    assert _candidates(members.selectExpr("struct(8 AS size, owner) AS signature", "token"), 0.5).count() < 25 * len(holds)
+
+
 def test_one_name_at_very_many_addresses_is_one_donor(spark):
     rows = spark.range(2, 60_002).selectExpr(
         "'2024' AS source_sheet",

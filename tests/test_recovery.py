@@ -3,7 +3,7 @@
 from rotunda.plans.loads import live, live_recovery
 from rotunda.schemas import LIVE_CELLS, SHEET_ROW
 from rotunda.sources.tables import read_table
-from tests.support import raw_table, rows_of, transaction
+from tests.support import raw_table, rows_of, sample_rows, transaction
 
 
 def row_of(number, cells, sheet="2024"):
@@ -21,16 +21,31 @@ def test_a_record_torn_at_any_donor_cell_is_put_together_again(spark):
         transaction(2, transaction_date="soon"), transaction(3, transaction_id="x"), row_of(4, []),
         {**torn[0], "source_row_number": 7}, {**torn[1], "source_row_number": 8, "source_sheet": "2025"},
     ]
-    recovered = live_recovery.rejoin_torn_rows(live.route_transactions(raw_table(spark, "live_rows", torn + unrelated)))
+    runs = live_recovery.rejoin_torn_rows(raw_table(spark, "live_rows", torn + unrelated))
+    recovered = rows_of(runs, "problem", *SHEET_ROW, "torn_column", *LIVE_CELLS)
     original = live.clean_transactions(live.route_transactions(raw_table(spark, "live_rows", whole)))
-    assert rows_of(recovered, *SHEET_ROW, *LIVE_CELLS) == rows_of(original, *SHEET_ROW, *LIVE_CELLS)
-    assert [row[2] for row in rows_of(recovered)] == list(LIVE_CELLS[6:16])
+    assert [(*row[1:3], *row[4:]) for row in recovered if not row[0]] == rows_of(original, *SHEET_ROW, *LIVE_CELLS)
+    assert [row[3] for row in recovered if not row[0]] == list(LIVE_CELLS[6:16])
+    assert sorted(row[1:3] for row in recovered if row[0]) == [("2024", 3), ("2025", 8)]
 
 
-def test_torn_sample_rows_are_transactions_that_the_load_lacks(spark, sample_dir):
-    recovered = live_recovery.live_torn_row_recovery(spark, sample_dir)
-    assert recovered.count() > 10
-    assert recovered.join(live.read_transactions(spark, sample_dir), list(SHEET_ROW)).isEmpty()
+def test_a_record_in_three_pieces_is_rejoined_and_a_scrap_after_it_is_counted(spark):
+    # The tears are made up for the test.
+    whole = transaction(2, contributor_last_name="a b", transaction_description="c d", report_filed_date="2024-04-01")
+    cells = [whole.get(cell) for cell in LIVE_CELLS]
+    pieces = [*cells[:8], "a"], ["b", *cells[9:22], "c"], ["d", *cells[23:]], ["and spouse"]
+    runs = live_recovery.rejoin_torn_rows(raw_table(spark, "live_rows", map(row_of, range(2, 6), pieces)))
+    columns = "torn_rows", "unused_rows", "problem", "contributor_last_name", "transaction_description", "report_filed_date"
+    assert rows_of(runs, *columns) == [(4, 1, None, "a b", "c d", "2024-04-01")]
+
+
+def test_every_torn_sample_row_is_in_a_listed_run(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    cut_short = [row for row in sample_rows(data_dir, "live_rows") if not any(map(row.get, LIVE_CELLS[23:]))]
+    runs = rows_of(live_recovery.live_torn_row_recovery(spark, data_dir), *SHEET_ROW, "torn_rows", "problem")
+    listed = [(sheet, first + step) for sheet, first, length, _ in runs for step in range(length)]
+    assert listed == sorted((row["source_sheet"], row["source_row_number"]) for row in cut_short)
+    assert sum(problem is None for *_, problem in runs) >= 0.95 * len(runs)
 
 
 def test_suggestions_agree_with_corrections_that_they_never_saw(spark, data_root):

@@ -10,7 +10,7 @@ from rotunda.streaming import pages, pages_sql, transactions, transactions_sql
 from tests.crowded_tables import write_crowded_tables
 from tests.support import (
     assert_same_rows, deliver, land, rows_of, run_sql, sample_rows, settings, stopping_after_commit,
-    stopping_before_commit, transaction,
+    stopping_before_commit, transaction, unreadable,
 )
 
 
@@ -84,3 +84,27 @@ def test_pages_are_held_back_until_the_gap_before_them_closes(spark, crowded_dir
         assert_same_rows(store.read("donations").collect(), run_sql(tmp_path, legacy_sql.DONATIONS)[1])
         held = store.read("held").join(store.read("pulls"), "pull_id")
         assert set(rows_of(held, "pull_status", "page_number > stop_page")) == {("waiting", True)}
+
+
+def test_a_small_delivery_of_transactions_reads_only_its_partitions(spark, tmp_path):
+    arguments = spark, str(tmp_path), str(tmp_path / "out")
+    land(tmp_path, "live_corrections", [])
+    land(tmp_path, "live_rows", [transaction(1), transaction(2**20, transaction_date="2023-05-01")])
+    transactions.stream_filer_monthly_totals(*arguments)
+    land(tmp_path, "live_rows", [transaction(2, transaction_id="1", transaction_amount="7"), transaction(3)])
+    with unreadable(tmp_path, "id_range=1"), unreadable(tmp_path, "txn_year=2023"):
+        totals = transactions.stream_filer_monthly_totals(*arguments)
+    assert rows_of(totals, "month_start", "transactions", "net_amount") == [(date(2023, 5, 1), 1, 10), (date(2024, 3, 1), 2, 17)]
+
+
+def test_a_small_delivery_of_pages_reads_only_its_partitions(spark, tmp_path):
+    def page(pull_id, number):
+        return {"pull_id": pull_id, "page_number": number, "page_limit": 1, "body": '{"output": [{}]}'}
+
+    arguments = spark, str(tmp_path), str(tmp_path / "out")
+    land(tmp_path, "legacy_responses", [page(1, 2), page(2**12, 2)])
+    pages.stream_legacy_pages(*arguments)
+    land(tmp_path, "legacy_responses", [page(1, 1)])
+    with unreadable(tmp_path, "pull_range=1"):
+        pulls = pages.stream_legacy_pages(*arguments)
+    assert rows_of(pulls, "pull_id", "pages_accepted") == [(1, 2), (2**12, 0)]
