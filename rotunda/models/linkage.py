@@ -4,11 +4,15 @@ Only the legacy source gives donors an id, but gifts that the live source report
 on. The records labelled in this way show how one donor's spellings differ and how those of relatives
 and namesakes do, and a classifier trained on them is applied to all eras.
 
-A record is a distinct spelling of name and address. Records that share a blocking key are compared
-with that block's best-attested record and not with each other, so comparisons grow in step with the
-records. The keys overlap, so donors who are mixed up in one block each lead a narrower one.
+A record is a distinct spelling of name and address. Two records are a plausible pair if their names
+are equal, or are related and share part of an address. Records of one name that agree in the same
+parts of an address are alike to the classifier, so one of them stands for all: it is compared with
+the others, and with its counterpart of every related name. That covers each plausible pair, while a
+common name adds comparisons only in step with its records.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
@@ -16,6 +20,7 @@ from rotunda.expressions import derive, named, struct_of
 from rotunda.functions.places import zip5
 from rotunda.functions.text import empty_to_null, substitute
 from rotunda.models.learners import data_split, fit_probability
+from rotunda.operators.dedup import keep_first
 from rotunda.operators.graph import connected_components
 from rotunda.operators.joins import lookup
 from rotunda.operators.shaping import stack
@@ -25,7 +30,7 @@ from rotunda.plans.funding.ledger import OVERLAP
 from rotunda.plans.loads.archive import read_contributions
 from rotunda.plans.loads.legacy import read_donations
 from rotunda.plans.loads.live import read_transactions
-from rotunda.session import materialize
+from rotunda.session import materialize, stage
 from rotunda.sources.store import job_store
 
 # An organization has its whole name in ``last_name``.
@@ -35,39 +40,47 @@ DONOR_FIELDS = (
     "from_pk_id", "from_display_name", "from_entity_type", "from_address", "from_city", "from_zip",
 )
 
-# Below this many labelled pairs of either kind, nothing is learned and the cautious rule decides.
-FEWEST_EXAMPLES = 5
-
 # A first name is a nickname of the one it lives with in this share of its households.
 NICKNAME_SHARE = 0.25
 
 _HOUSEHOLD = ("last_name", "address")
-_BLOCKS = (
-    ("first_name", "last_name"),
-    ("first_name", "last_name", "city"),
-    ("first_name", "last_name", "zip"),
-    ("first_name", "last_name", "address"),
-    ("left(first_name, 1)", "last_name", "address"),
-    ("left(first_name, 1)", "last_name", "city"),
-    ("formal_name", "last_name", "city"),
-    _HOUSEHOLD,
-    ("first_name", "address"),
-)
+_NAME = ("first_name", "last_name")
+_PLACES = [parts for size in range(4) for parts in combinations(("address", "city", "zip"), size)]
+_GENERATION = "JR|SR|II|III|IV"
 
+# ``given`` is the first word of a first name, and ``middle`` the rest.
 _AGREEMENTS = {
-    "same_first": "a.first_name <=> b.first_name",
-    "initial": "(a.first_name = left(b.first_name, 1)) != (b.first_name = left(a.first_name, 1))",
-    "same_stem": "a.first_name != b.first_name AND left(a.first_name, 3) = left(b.first_name, 3)",
-    "nickname": "a.first_name != b.first_name AND a.formal_name = b.formal_name",
+    "same_first": "a.given <=> b.given",
+    "initial": "(a.given = left(b.given, 1)) != (b.given = left(a.given, 1))",
+    "same_stem": "a.given != b.given AND left(a.given, 3) = left(b.given, 3)",
+    "nickname": "a.given != b.given AND a.formal_name = b.formal_name",
+    "other_middle": "NOT startswith(a.middle, b.middle) AND NOT startswith(b.middle, a.middle)",
     "same_last": "a.last_name = b.last_name",
-    "near_last": "levenshtein(a.last_name, b.last_name, 1) >= 0",
     "same_address": "a.address = b.address",
     "same_zip": "a.zip = b.zip",
     "same_city": "a.city = b.city",
     "other_city": "a.city != b.city",
-    "organization": "coalesce(a.first_name, b.first_name) IS NULL",
+    "organization": "coalesce(a.given, b.given) IS NULL",
+}
+
+# Agreements that are taken to mean one donor or two. Every fit has these examples beside the labelled
+# pairs, so they decide where there are few labels and hardly count where there are many.
+_AT_HOME = "same_address same_zip same_city"
+PRIOR_EXAMPLES = {
+    f"same_first same_last {_AT_HOME}": True,
+    "same_first same_last same_address": True,
+    "same_first same_last same_zip": True,
+    "same_first same_last same_city": True,
+    f"same_first {_AT_HOME}": True,
+    f"initial same_last {_AT_HOME}": True,
+    "nickname same_last same_address": True,
+    "same_first same_last": False,
+    "same_first same_last other_city": False,
+    f"same_first same_last other_middle {_AT_HOME}": False,
+    f"same_stem same_last {_AT_HOME}": False,
+    "initial same_last same_city": False,
+    "same_first same_city": False,
 }
-_CAUTIOUS_RULE = "double((same_first OR initial) AND near_last AND (same_address OR same_zip OR same_city))"
 
 
 def _plain(text: str) -> str:
@@ -90,7 +103,7 @@ def _as_written(sources: Eras) -> DataFrame:
         )),
         sources.legacy.select(named(
             era="'legacy'",
-            first_name=f"IF({is_person}, split_part(from_display_name, ',', 2), NULL)",
+            first_name=f"IF({is_person}, substring(from_display_name, instr(from_display_name, ',') + 1), NULL)",
             last_name=f"IF({is_person}, split_part(from_display_name, ',', 1), from_display_name)",
             address="from_address", city="from_city", zip="from_zip",
             legacy_id="from_pk_id", gift=gift("to_pk_id", "date(date)", "amount"),
@@ -122,7 +135,7 @@ def donor_records(sources: Eras) -> DataFrame:
     """The distinct donor spellings in the three loaded tables, with their rows per era and ``legacy_id``."""
     spelled = materialize(derive(
         _as_written(sources),
-        first_name=f"substring_index({_plain('first_name')}, ' ', 1)",
+        first_name=substitute(_plain("first_name"), f"^({_GENERATION}) (.+)", "$2 $1"),
         zip=zip5("zip"),
         **{name: _plain(name) for name in ("last_name", "address", "city")},
     ))
@@ -134,83 +147,118 @@ def donor_records(sources: Eras) -> DataFrame:
 
 
 def learn_nicknames(records: DataFrame) -> DataFrame:
-    """Each ``first_name`` that stands for another, with that ``formal_name``.
+    """Each ``given`` name that stands for another, with that ``formal_name``.
 
-    The head of a household is its best-attested first name. A real name heads households or lives
+    The head of a household is its best-attested given name. A real name heads households or lives
     with heads of any name, while a nickname keeps turning up beside the same one.
     """
-    members = records.where("length(first_name) > 1 AND address IS NOT NULL").groupBy(*_HOUSEHOLD, "first_name").agg(
+    members = records.where("length(given) > 1 AND address IS NOT NULL").groupBy(*_HOUSEHOLD, "given").agg(
         *named(rows="sum(named_rows)")
     )
-    heads = members.groupBy(*_HOUSEHOLD).agg(*named(head="max(struct(rows, first_name)).first_name"))
-    together = lookup(members, heads, _HOUSEHOLD).groupBy("first_name", "head").count()
-    habits = together.groupBy("first_name").agg(*named(
-        usual="max(IF(first_name = head, NULL, struct(count, head)))", households="sum(count)"
+    heads = members.groupBy(*_HOUSEHOLD).agg(*named(head="max(struct(rows, given)).given"))
+    together = lookup(members, heads, _HOUSEHOLD).groupBy("given", "head").count()
+    habits = together.groupBy("given").agg(*named(
+        usual="max(IF(given = head, NULL, struct(count, head)))", households="sum(count)"
     ))
-    return habits.where(f"usual.count - 2 >= {NICKNAME_SHARE} * households").selectExpr(
-        "first_name", "usual.head AS formal_name"
-    )
+    nicknames = habits.where(f"usual.count - 2 >= {NICKNAME_SHARE} * households")
+    return nicknames.selectExpr("given", "usual.head AS formal_name")
 
 
-def _blocks(records: DataFrame) -> DataFrame:
-    """Each ``node`` with every ``block`` it is in, and its ``standing`` there.
+def _kinships(records: DataFrame) -> DataFrame:
+    """Each ``name`` under the ``kin`` keys that it shares with another: formal name, stem, initial or typing error.
 
-    A block needs its last column to be known, and a mistyped surname has blocks of its own. A
-    spelled-out name outranks an initial, which could stand for several people; then rows decide.
+    A name that ``seeks`` under a key is related to all others under it. Only an initial seeks under its letter.
     """
-    exact = ", ".join(
-        f"IF({block[-1]} IS NULL, NULL, xxhash64({number}, {', '.join(block)}))" for number, block in enumerate(_BLOCKS)
-    )
-    mistyped = f"transform({one_edit_keys('last_name')}, wildcard -> xxhash64(wildcard, first_name, city))"
-    standing = f"IF(length(first_name) = 1, 0, 1e9D) + named_rows + xxhash64({', '.join(SPELLING)}) / 1e20D"
-    return (
-        derive(records, standing=standing)
-        .selectExpr("node", "standing", f"explode(concat(array({exact}), {mistyped})) AS block")
-        .where("block IS NOT NULL")
-    )
+    def kin(kind: str, *parts: str, seeks: str = "true") -> str:
+        return f"struct(xxhash64('{kind}', {', '.join(parts)}) AS kin, {seeks} AS seeks)"
+
+    of_given = ", ".join([
+        kin("formal", "formal_name", "last_name"),
+        kin("stem", "left(given, 3)", "last_name"),
+        kin("initial", "left(given, 1)", "last_name", seeks="length(given) = 1"),
+    ])
+    mistyped = f"transform({one_edit_keys('last_name')}, wildcard -> {kin('typo', 'wildcard', 'formal_name')})"
+    names = records.select("name", "given", "formal_name", "last_name").distinct()
+    keyed = materialize(names.selectExpr("name", f"inline(array({of_given}) || {mistyped})"))
+    shared = keyed.groupBy("kin").agg(*named(shared="count(*) > 1 AND bool_or(seeks)")).where("shared")
+    return lookup(keyed, shared, ["kin"], "semi")
 
 
 def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Each record beside the leaders of its blocks, as ``a`` and ``b``, with how the two agree."""
-    blocked = materialize(_blocks(records))
-    leaders = blocked.groupBy("block").agg(*named(leader="max_by(node, standing)", size="count(*)")).where("size > 1")
-    pairs = (
-        lookup(blocked, leaders, ["block"], "inner")
-        .where("node != leader")
-        .selectExpr("least(node, leader) AS src", "greatest(node, leader) AS dst")
-        .distinct()
+    """The pairs ``src`` and ``dst`` that stand for all plausible ones."""
+    places = ", ".join(
+        f"IF({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64({number}, {', '.join(parts)}))"
+        if parts else "0L"
+        for number, parts in enumerate(_PLACES)
     )
-    compared = struct_of([*SPELLING, "formal_name", "legacy_id"])
-    for end, side in (("src", "a"), ("dst", "b")):
-        pairs = lookup(pairs, records.selectExpr(f"node AS {end}", f"{compared} AS {side}"), [end])
-    return derive(pairs, **{name: f"coalesce({test}, false)" for name, test in _AGREEMENTS.items()})
+    standing = f"named_rows + xxhash64({', '.join(SPELLING)}) / 1e20D AS standing"
+    placed = records.selectExpr("node", "name", standing, f"explode(array_compact(array({places}))) AS place")
+    deputies = materialize(placed.groupBy("name", "place").agg(*named(dst="max_by(node, standing)", size="count(*)")))
+    namesakes = lookup(placed, deputies.where("size > 1"), ["name", "place"], "inner").selectExpr("node AS src", "dst")
+    kindred = materialize(lookup(deputies.where("place != 0"), _kinships(records), ["name"], "inner"))
+    seekers = kindred.where("seeks").selectExpr("kin", "place", "dst AS src")
+    relatives = lookup(kindred, seekers, ["kin", "place"], "inner").select("src", "dst")
+    pairs = stack([namesakes, relatives]).where("src != dst")
+    return pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+
+
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    examples = ", ".join(
+        struct_of([*(f"{name in agreeing.split()} AS {name}" for name in _AGREEMENTS), f"{is_match} AS is_match"])
+        for agreeing, is_match in PRIOR_EXAMPLES.items()
+    )
+    return spark.range(0, 1, 1, 1).selectExpr(f"inline(array({examples}))")
 
 
 def score_pairs(records: DataFrame) -> DataFrame:
-    """The compared pairs with their ``match_probability``, and ``is_match`` where legacy ids tell.
+    """The compared records ``a`` and ``b`` with their ``match_probability``, and ``is_match`` where legacy ids tell.
 
     A fifth of the labelled pairs, chosen by donor, is held out as ``test``.
     """
-    labelled = derive(
-        _candidate_pairs(records),
+    pairs = _candidate_pairs(records)
+    compared = struct_of(["given", "middle", "formal_name", *SPELLING[1:], "legacy_id", "named_rows"])
+    for end, side in (("src", "a"), ("dst", "b")):
+        pairs = lookup(pairs, records.selectExpr(f"node AS {end}", f"{compared} AS {side}"), [end])
+    pairs = materialize(derive(
+        pairs,
+        **{name: f"coalesce({test}, false)" for name, test in _AGREEMENTS.items()},
         is_match="a.legacy_id = b.legacy_id",
         data_split=data_split("is_match", "pmod(xxhash64(least(a.legacy_id, b.legacy_id)), 5) = 0"),
-    )
-    pairs = materialize(labelled.drop("a", "b"))
-    training = pairs.where("data_split = 'train'")
-    if min(training.selectExpr("count_if(is_match)", "count_if(NOT is_match)").first()) < FEWEST_EXAMPLES:
-        return derive(pairs, match_probability=_CAUTIOUS_RULE)
+    ))
+    training = stack([pairs.where("data_split = 'train'"), _prior_examples(records.sparkSession)])
     return derive(pairs, match_probability=fit_probability(training, list(_AGREEMENTS), "is_match"))
 
 
+def _without_bridges(links: DataFrame) -> DataFrame:
+    """Let an initial, or a name without its middle part, join only the fuller name that it fits best.
+
+    Otherwise M LEE would tie MARY and MARK together, and MARY LEE would tie MARY ANN and MARY JO.
+    """
+    def detail(side: str) -> str:
+        return f"struct(length({side}.given) > 1 AS spelled_out, length({side}.middle) AS middle)"
+
+    sided = derive(
+        links,
+        vague=f"CASE WHEN {detail('a')} < {detail('b')} THEN src WHEN {detail('b')} < {detail('a')} THEN dst END",
+        fuller="IF(vague = src, b, a)",
+    )
+    preference = ["match_probability DESC", "fuller.named_rows DESC", "fuller"]
+    best = keep_first(sided.where("vague IS NOT NULL"), ["vague"], preference)
+    return stack([sided.where("vague IS NULL"), best]).select("src", "dst")
+
+
 def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records with their donor's id, name and number of records; and precision and recall on test pairs."""
-    numbered = materialize(derive(records, node="monotonically_increasing_id()"))
-    formal = derive(
-        lookup(numbered, learn_nicknames(numbered), ["first_name"]), formal_name="coalesce(formal_name, first_name)"
-    )
+    numbered = materialize(derive(
+        records,
+        node="monotonically_increasing_id()",
+        name=struct_of(_NAME),
+        given="substring_index(first_name, ' ', 1)",
+        middle=empty_to_null("substring(first_name, length(given) + 2)"),
+    ))
+    formal = derive(lookup(numbered, learn_nicknames(numbered), ["given"]), formal_name="coalesce(formal_name, given)")
     pairs = derive(score_pairs(materialize(formal)), linked="match_probability >= 0.5")
-    components = connected_components(pairs.where("linked").selectExpr("src", "dst"))
+    components = connected_components(stage(_without_bridges(pairs.where("linked"))))
     grouped = materialize(derive(numbered.join(components, "node", "left"), component="coalesce(component, node)"))
     donors = grouped.groupBy("component").agg(*named(
         usual=f"max({struct_of(['named_rows', *SPELLING])})",
@@ -229,15 +277,19 @@ def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return linked, quality
 
 
-@job
-def donor_record_linkage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish one donor id for all spellings of a donor across the eras, with test precision and recall."""
-    sources = Eras(
+def read_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Eras:
+    """The three loaded tables, which still have the donors' addresses."""
+    return Eras(
         read_contributions(spark, data_dir, out_dir),
         read_donations(spark, data_dir, out_dir, DONOR_FIELDS),
         read_transactions(spark, data_dir, out_dir),
     )
-    linked, quality = link_records(donor_records(sources))
+
+
+@job
+def donor_record_linkage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one donor id for all spellings of a donor across the eras, with test precision and recall."""
+    linked, quality = link_records(donor_records(read_sources(spark, data_dir, out_dir)))
     with job_store(spark, out_dir, "donor_record_linkage").commit() as draft:
         draft.replace_all(records=linked, quality=quality)
         return draft.read("records")

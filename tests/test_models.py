@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out rows, and never see those rows' labels."""
 
+import json
 import random
 from collections import Counter
 from itertools import combinations
@@ -11,14 +12,14 @@ from rotunda.expressions import derive
 from rotunda.models import contributor_types, ideal_points, industries, linkage, party_lean, segments, vote_prediction
 from rotunda.plans.civic.votes import read_counted_votes
 from rotunda.plans.civic.votes_sql import COUNTED_VOTES
-from rotunda.plans.funding.ledger import funding_ledger
+from rotunda.plans.funding.ledger import funding_ledger, read_ledger
 from rotunda.plans.funding.ledger_sql import LEDGER
 from rotunda.plans.funding.links import read_legislator_donations
 from rotunda.plans.loads.legacy import read_donations
 from rotunda.plans.loads.live_updates import read_current_transactions
 from rotunda.sources.store import job_store
 from rotunda.sources.tables import read_table
-from tests.support import assert_same_rows, legislator, raw_table, rows_of, run_sql
+from tests.support import assert_same_rows, land, legislator, raw_table, rows_of, run_sql, sample_rows
 
 
 @pytest.fixture(scope="module")
@@ -140,6 +141,29 @@ def test_most_sample_organizations_get_an_industry(spark, sample_dir, out_dir):
     assert tagged.selectExpr("count(donation_industry) / count(*)").first()[0] > 0.9
 
 
+def test_donors_whose_seed_word_is_hidden_are_not_mistagged(spark, sample_dir, out_dir):
+    ledger = read_ledger(spark, sample_dir, out_dir)
+    by_keyword = industries.tag_industries(ledger).where("basis = 'keyword'")
+    truth = dict(rows_of(by_keyword, "donor_key", "donation_industry"))
+    # Seed words are upper case, so these donors can only be tagged by whom they give to.
+    hidden = derive(ledger, donor_key="IF(pmod(xxhash64(donor_key), 4) = 0, lower(donor_key), donor_key)")
+    retagged = industries.tag_industries(hidden).where("donor_key = lower(donor_key)")
+    tags = rows_of(retagged, "upper(donor_key)", "donation_industry")
+    held_out = [(tag, truth[name]) for name, tag in tags if name in truth]
+    assert len(held_out) >= 30
+    assert sum(tag not in (None, right) for tag, right in held_out) <= 0.02 * len(held_out)
+
+
+def test_sample_ideal_points_part_the_parties(spark, sample_dir, out_dir):
+    parties = {row["id"]: row["party_affiliation"] for row in sample_rows(sample_dir, "legislators")}
+    fitted = ideal_points.legislator_ideal_points(spark, sample_dir, out_dir)
+    points = dict(rows_of(fitted, "legislator_id", "ideal_point"))
+    assert points.keys() == parties.keys()
+    placed = [(x, parties[key] == "Republican") for key, x in points.items() if x is not None and parties[key]]
+    assert len(placed) >= 0.8 * len(points)
+    assert np.corrcoef(np.array(placed).T)[0, 1] > 0.6
+
+
 def test_ideal_points_recover_planted_positions_within_each_party(spark):
     chance = random.Random(6)
     truth = [chance.uniform(-2, 2) for _ in range(60)]
@@ -203,6 +227,38 @@ def test_linkage_finds_planted_donors_that_have_no_label(spark):
     assert pairs[True, True] >= 0.9 * (pairs[True, True] + pairs[True, False])
 
 
+def test_relatives_in_one_house_are_all_compared_and_kept_apart(spark):
+    # The donors are made up. There are no labels, and other households show that BOB stands for ROBERT.
+    home = ("1 ELM ST", "BOISE", "83701")
+    family = {
+        ("ANN", "LEE", *home): 50, ("ROBERT", "LEE", *home): 9, ("BOB", "LEE", "1 ELM ST", None, "83701"): 1,
+        ("MARY ANN", "LEE", *home): 5, ("MARY JO", "LEE", *home): 3, ("MARY", "LEE", *home): 1,
+    }
+    others = {
+        (first, surname, f"{house} OAK ST", None, None): rows
+        for house, surname in enumerate("KIM ORTIZ PATEL NGUYEN SCHULZ".split())
+        for first, rows in (("ROBERT", 5), ("BOB", 1))
+    }
+    records = [(*spelling, rows, 0, 0, rows) for spelling, rows in (family | others).items()]
+    counts = ("named_rows", "archive_rows", "legacy_rows", "live_rows")
+    table = spark.createDataFrame(records, [*linkage.SPELLING, *counts])
+    linked, _ = linkage.link_records(derive(table, legacy_id="string(NULL)"))
+    assert dict(rows_of(linked.where("last_name = 'LEE'"), "first_name", "donor_name")) == {
+        "ANN": "ANN LEE", "ROBERT": "ROBERT LEE", "BOB": "ROBERT LEE",
+        "MARY ANN": "MARY ANN LEE", "MARY": "MARY ANN LEE", "MARY JO": "MARY JO LEE",
+    }
+
+
+def test_names_are_kept_whole(spark, tmp_path):
+    gift = {"activity_type": "donate", "amount": 5, "elec_year": 2022, "date": "2021-01-01"}
+    body = json.dumps({"output": [{**gift, "from_display_name": name} for name in ("Lee, Jr., Al", "Lee, Mary Jo")]})
+    land(tmp_path, "legacy_responses", [{"pull_id": 1, "page_number": 1, "page_limit": 9, "body": body}])
+    for table in ("archive_rows", "live_rows", "live_corrections"):
+        land(tmp_path, table, [])
+    records = linkage.donor_records(linkage.read_sources(spark, str(tmp_path)))
+    assert rows_of(records, "first_name", "last_name") == [("AL JR", "LEE"), ("MARY JO", "LEE")]
+
+
 def test_sample_donors_are_linked_across_eras(spark, sample_dir, out_dir):
     linked = linkage.donor_record_linkage(spark, sample_dir, out_dir)
     donors = linked.groupBy("donor_id").sum("archive_rows", "legacy_rows", "live_rows").collect()
