@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rotunda.sources.filesystem import Location
+
 T = TypeVar("T")
 
 SETTINGS = {
@@ -66,7 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, so that the planner sees its true size."""
-    folder = scratch_folder(rows.sparkSession, "stage")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"), partition_by)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`stage` for tables that are needed only inside the block, and go when it ends."""
+    with Location(spark, shared_folder(spark)).temporary_folder() as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,13 @@ class Location:
             stream.close()
         if self.holds(name) or not self._files.rename(unfinished, self._to_path(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name} was created by another writer")
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder of a new name inside this one, and remove just that when the block ends."""
+        made = self._to_path(self._path, f"temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
