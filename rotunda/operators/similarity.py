@@ -86,7 +86,8 @@ def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
     small = probes.where("is_small").selectExpr("path", "signature AS small", "reach AS small_reach")
     large = probes.selectExpr("path", "signature AS large", "reach AS large_reach")
     reachable = f"least(small_reach, large_reach) >= {bound} / (1 + {bound}) * (small.size + large.size)"
-    return lookup(small, large, ["path"], "inner").where(f"small < large AND {reachable}").select("small", "large").distinct()
+    pairs = lookup(small, large, ["path"], "inner").where(f"small < large AND {reachable}")
+    return pairs.select("small", "large").distinct()
 
 
 def _probes(steps: DataFrame, depth: int, bound: str) -> DataFrame:

@@ -72,7 +72,7 @@ class DecodedFiles(NamedTuple):
 
 
 def decode_files(workbooks: DataFrame, downloads: DataFrame) -> DecodedFiles:
-    """Decode each file once. The rows are staged as Parquet, which splits, so a very large file is shared from there."""
+    """Decode each file once. Its rows are staged as Parquet, which splits, so later work on it is shared."""
     decoded = concurrently(workbooks.sparkSession, [
         lambda: stage(decode_workbooks(workbooks)), lambda: stage(decode_downloads(downloads)),
     ])

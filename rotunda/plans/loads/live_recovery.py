@@ -78,7 +78,9 @@ def rejoin_torn_rows(rows: DataFrame) -> DataFrame:
     # No record has more pieces than cells, so rows beyond that are only counted.
     piece = f"IF(source_row_number - first_row < {_WIDTH}, struct(source_row_number, cells), NULL)"
     runs = _torn_runs(rows).groupBy("source_sheet", "first_row").agg(*named(
-        source_row_number="min(source_row_number)", torn_rows="count(*)", pieces=f"sort_array(collect_list({piece})).cells"
+        source_row_number="min(source_row_number)",
+        torn_rows="count(*)",
+        pieces=f"sort_array(collect_list({piece})).cells",
     ))
     seams = derive(runs, seam=f"explode(sequence({_last_filled('pieces[0]')}, {_WIDTH}))")
     next_seam = f"IF(record.used = 1, seam, {_last_filled('record.cells')})"

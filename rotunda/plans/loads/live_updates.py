@@ -155,7 +155,8 @@ def live_review_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     that load has not run there, it is first run under all corrections but those of the latest review day.
     """
     store = job_store(spark, out_dir, "live_transactions_load")
-    rows, corrections = read_raw_rows(spark, data_dir, out_dir, "live_rows"), read_table(spark, data_dir, "live_corrections")
+    rows = read_raw_rows(spark, data_dir, out_dir, "live_rows")
+    corrections = read_table(spark, data_dir, "live_corrections")
     is_latest = f"string(reviewed_on) = '{live.latest_review(corrections)}'"
     earlier, latest = corrections.where(f"NOT {is_latest}"), corrections.where(is_latest)
     if "outputs" not in store:

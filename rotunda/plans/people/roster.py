@@ -159,7 +159,8 @@ def roster_upsert(
 ) -> DataFrame:
     """Merge all crawls into the legislators table by name; ids never change and nobody is deleted."""
     store = job_store(spark, out_dir, "roster_upsert")
-    load_roster(store, read_table(spark, data_dir, "roster_pages"), read_table(spark, data_dir, "legislators"), settings)
+    pages, initial = read_table(spark, data_dir, "roster_pages"), read_table(spark, data_dir, "legislators")
+    load_roster(store, pages, initial, settings)
     return store.read("legislators")
 
 

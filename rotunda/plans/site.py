@@ -38,7 +38,9 @@ def summarize_legislators(
     return derive(zero_if_null(summary, "net_amount", "landed_amount"), top_donors="coalesce(top_donors, array())")
 
 
-def _refresh_people(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _refresh_people(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
     read = partial(read_if_present, spark, data_dir)
     roster, biographies = (job_store(spark, out_dir, name) for name in ("roster_upsert", "biography_enrichment"))
     load_roster(roster, read("roster_pages"), read("legislators"), settings)

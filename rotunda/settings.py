@@ -1,5 +1,6 @@
 """What differs from one legislature to the next: its addresses, and which legacy records are wanted."""
 
+import json
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
@@ -86,4 +87,4 @@ class Settings:
 
     def as_plain(self) -> dict[str, str | list[str]]:
         """The values as text, from which :meth:`of` makes equal settings."""
-        return {name: value if isinstance(value, str) else list(map(str, value)) for name, value in asdict(self).items()}
+        return json.loads(json.dumps(asdict(self), default=str))

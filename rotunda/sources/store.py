@@ -151,7 +151,8 @@ class Draft(_Snapshot):
             return
         stored = self._tables[table]
         changes = [*stored.changes, self._write(table, stored, rows)]
-        self._tables[table] = replace(stored, changes=changes, key=list(dict.fromkeys([*key, *partition_by])), keep=keep)
+        full_key = list(dict.fromkeys([*key, *partition_by]))
+        self._tables[table] = replace(stored, changes=changes, key=full_key, keep=keep)
         if len(changes) >= MOST_CHANGE_LOADS:
             self.compact(table)
 

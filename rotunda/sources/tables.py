@@ -46,11 +46,13 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, but a table that does not exist has no rows."""
-    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else empty_table(spark, RAW_TABLES[name])
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return empty_table(spark, RAW_TABLES[name])
 
 
 def read_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    """``live_rows`` or ``archive_rows`` as extended by landed files in the warehouse ``out_dir``, or else as it lies."""
+    """``live_rows`` or ``archive_rows`` with the landed files appended in ``out_dir``, or else as it lies."""
     extended = published(spark, out_dir, "landed_files_to_ledger", name)
     return read_table(spark, data_dir, name) if extended is None else extended.select(*RAW_TABLES[name])
 

@@ -31,7 +31,7 @@ def load_pages(draft: Draft, responses: DataFrame, settings: Settings = Settings
     ``pull_range``. Only the ranges that the batch touches are read, and only its pulls are assessed again.
     """
     started = "pulls" in draft
-    landed = stage(measure_pages(responses).selectExpr(*PULL_PAGE, "page_state", "body", f"{_PULL_RANGE} AS pull_range"))
+    landed = stage(measure_pages(responses).select(*PULL_PAGE, "page_state", "body", *named(pull_range=_PULL_RANGE)))
     ranges = touched_by(landed, "pull_range") if started else None
 
     def earlier(table: str, *columns: str) -> list[DataFrame]:
@@ -44,7 +44,8 @@ def load_pages(draft: Draft, responses: DataFrame, settings: Settings = Settings
     in_batch = assessed.where("copies > 0")
     due = drop_copies(landed, PULL_PAGE, derive(in_batch, wanted="is_new AND accepted"))
     early = drop_copies(landed, PULL_PAGE, derive(in_batch, wanted=f"is_new AND {_WAITS}"))
-    settled = [held.join(assessed.where(f"NOT {_WAITS}"), list(PULL_PAGE)) for held in earlier("held", *PULL_PAGE, "body")]
+    decided = assessed.where(f"NOT {_WAITS}")
+    settled = [held.join(decided, list(PULL_PAGE)) for held in earlier("held", *PULL_PAGE, "body")]
     bodies = stack([due, *(pages.where("accepted") for pages in settled)])
     held = stack([early, *(pages.drop("body") for pages in settled)]).select(*PULL_PAGE, "body", "pull_range")
     loaded_before = earlier("pulls", "pull_id", "records_loaded AS records", "loaded_amount AS amount")

@@ -32,7 +32,8 @@ def merge_roster(draft: Draft, pages: DataFrame, settings: Settings = Settings()
     A stored row remembers which card it came from, so an old page that comes late changes only
     ``first_seen`` and ``sightings``.
     """
-    cards = materialize(member_cards(pages, settings).select("full_name", *LISTED_FIELDS, "crawled_at", *CARD, "violations"))
+    columns = ("full_name", *LISTED_FIELDS, "crawled_at", *CARD, "violations")
+    cards = materialize(member_cards(pages, settings).select(*columns))
     seen = cards.where("size(violations) = 0").selectExpr(
         "full_name", *LISTED_FIELDS, "crawled_at AS first_seen", "crawled_at AS last_seen", "1L AS sightings", *CARD
     )

@@ -232,7 +232,7 @@ def test_sample_hits_and_pages_streamed_in_any_order(spark, sample_dir, surnames
 def test_a_page_that_everyone_finds_is_stored_once_across_restarts(spark, tmp_path):
     arguments, people = (spark, str(tmp_path), str(tmp_path / "out")), range(3000)
     hits = [{"legislator_id": number, "hit_rank": 1, "href": WIKI + "List"} for number in people]
-    land(tmp_path, "legislators", [legislator(number, f"{number} {'Lee' if number % 3 else 'Kim'}") for number in people])
+    land(tmp_path, "legislators", [legislator(n, f"{n} {'Lee' if n % 3 else 'Kim'}") for n in people])
     land(tmp_path, "search_hits", hits[:2000])
     land(tmp_path, "fetched_pages", [{**fetch(1, "List", "Lee"), "url": "https://elsewhere.example"}])
     assert stream_biography_matches(*arguments).isEmpty()
@@ -240,7 +240,8 @@ def test_a_page_that_everyone_finds_is_stored_once_across_restarts(spark, tmp_pa
     with stopping_before_commit("stream_biography_matches"):
         stream_biography_matches(*arguments)
     land(tmp_path, "search_hits", hits[1000:])
-    assert rows_of(stream_biography_matches(*arguments), "legislator_id", "verified") == [(n, n % 3 > 0) for n in people]
+    matches = stream_biography_matches(*arguments)
+    assert rows_of(matches, "legislator_id", "verified") == [(n, n % 3 > 0) for n in people]
     assert job_store(spark, arguments[2], "stream_biography_matches").read("openings").count() == 1
 
 

@@ -92,7 +92,8 @@ def test_the_jobs_keep_their_bounds_on_the_sample(spark, sample_dir, tmp_path):
             assert min(abs(place - share * len(amounts)) for place in places) <= 0.005 * len(amounts) + 1
     assert not groups
 
-    shares = exact("era, donor_key, count(*) / sum(count(*)) OVER (PARTITION BY era)", "donor_key NOT NULL GROUP BY 1, 2")
+    share_of_era = "count(*) / sum(count(*)) OVER (PARTITION BY era)"
+    shares = exact(f"era, donor_key, {share_of_era}", "donor_key IS NOT NULL GROUP BY 1, 2")
     reported = set(rows_of(sketches.approx_frequent_donors(*arguments), "era", "donor_key"))
     assert reported and all(shares[key] >= 0.001 for key in reported)
     assert all(share < 0.002 for key, share in shares.items() if key not in reported)

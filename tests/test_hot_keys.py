@@ -48,7 +48,8 @@ def test_bases_from_one_pool_of_busy_donors_give_few_candidates(spark):
     members = stage(spark.createDataFrame(pa.table(list(holds.nonzero()), ["owner", "token"])))
     shared = np.triu(holds.astype(np.float32) @ holds.T.astype(np.float32), 1)
     assert rows_of(jaccard_pairs(members, 0.5), "owner_a", "owner_b") == list(zip(*(shared >= 6).nonzero()))
-    assert _candidates(members.selectExpr("struct(8 AS size, owner) AS signature", "token"), 0.5).count() < 25 * len(holds)
+    tokens = members.selectExpr("struct(8 AS size, owner) AS signature", "token")
+    assert _candidates(tokens, 0.5).count() < 25 * len(holds)
 
 
 def test_one_name_at_very_many_addresses_is_one_donor(spark):

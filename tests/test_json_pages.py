@@ -33,7 +33,8 @@ def test_only_one_whole_object_is_a_readable_page(spark):
 def test_numbers_keep_their_text(spark):
     numbers = ["12345678.0", "1.50", "1e3", "-0", "-2.5E-7", "10", "1" + "0" * 30, "true", '"a \\" 1.50"']
     records = [f'{{"id":{number},"amount":1.00499999999999999999}}' for number in numbers * 3000]
-    typed = legacy.typed_records(raw_table(spark, "legacy_responses", [page(f'{{"output":[{",".join(records)}]}}')]), ["id", "amount"])
+    pages = raw_table(spark, "legacy_responses", [page(f'{{"output":[{",".join(records)}]}}')])
+    typed = legacy.typed_records(pages, ["id", "amount"])
     expected = [(text, Decimal("1.00")) for text in [*numbers[:-1], 'a " 1.50'] * 3000]
     assert [row[1:] for row in rows_of(typed, "record_number", "id", "amount")] == expected
 

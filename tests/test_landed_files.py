@@ -115,10 +115,11 @@ def test_a_lone_carriage_return_is_field_text(spark, tmp_path):
 
 def test_every_file_of_a_folder_is_accounted_for_and_a_reload_rewrites_one_day(spark, tmp_path):
     def accounts(files):
-        return dict(rows_of(landed.landed_files_load(spark, put(tmp_path / "in %41", files), out_dir), "file_path", "clean_rows"))
+        data_dir = put(tmp_path / "in %41", files)
+        return dict(rows_of(landed.landed_files_load(spark, data_dir, out_dir), "file_path", "clean_rows"))
 
     out_dir, good = str(tmp_path / "out"), download(cells(1))
-    readable = ["download/2026-01-01/download/a.csv", "download/2026-02-01/download/a.csv", "download/2026-02-01/_export.csv"]
+    readable = [f"download/2026-{name}.csv" for name in ("01-01/download/a", "02-01/download/a", "02-01/_export")]
     unreadable = ["download/.partial.csv", "download/empty.csv", "workbook/_SUCCESS", "workbook/empty.xlsx"]
     expected = dict.fromkeys(readable, 1) | dict.fromkeys(unreadable, 0)
     assert accounts({**dict.fromkeys(unreadable, b""), **dict.fromkeys([*readable, unreadable[0]], good)}) == expected
@@ -129,7 +130,8 @@ def test_every_file_of_a_folder_is_accounted_for_and_a_reload_rewrites_one_day(s
     assert accounts({readable[1]: download(cells(1), cells(2))}) == expected | {readable[1]: 2}
     after = job_store(spark, out_dir, "landed_files_load")
     assert (after.version, after.read("outputs").count()) == (2, 4)
-    assert [folder[-10:] for folder in after.folders("outputs") if folder in before.folders("outputs")] == ["2026-01-01"]
+    untouched = set(after.folders("outputs")) & set(before.folders("outputs"))
+    assert [folder[-10:] for folder in untouched] == ["2026-01-01"]
 
 
 def test_loading_a_file_again_replaces_its_rows_and_keeps_the_others(spark, tmp_path):

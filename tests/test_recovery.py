@@ -35,7 +35,7 @@ def test_a_record_in_three_pieces_is_rejoined_and_a_scrap_after_it_is_counted(sp
     cells = [whole.get(cell) for cell in LIVE_CELLS]
     pieces = [*cells[:8], "a"], ["b", *cells[9:22], "c"], ["d", *cells[23:]], ["and spouse"]
     runs = live_recovery.rejoin_torn_rows(raw_table(spark, "live_rows", map(row_of, range(2, 6), pieces)))
-    columns = "torn_rows", "unused_rows", "problem", "contributor_last_name", "transaction_description", "report_filed_date"
+    columns = "torn_rows", "unused_rows", "problem", LIVE_CELLS[8], LIVE_CELLS[22], LIVE_CELLS[-1]
     assert rows_of(runs, *columns) == [(4, 1, None, "a b", "c d", "2024-04-01")]
 
 

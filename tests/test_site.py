@@ -30,7 +30,9 @@ def test_a_workbook_and_a_correction_reach_the_top_donors(spark, tmp_path):
     undated = {"transaction_date": "soon", "transaction_amount": "99", "contributor_last_name": "Kim"}
     put(tmp_path, {
         "workbook/2026-01-01/z.xlsx": tab(cells(1, contributor_last_name="Lee"), cells(2, **undated)),
-        "workbook/2026-02-01/a.xlsx": tab(cells(3, **undated), cells(1, contributor_last_name="Lee", transaction_amount="12")),
+        "workbook/2026-02-01/a.xlsx": tab(
+            cells(3, **undated), cells(1, contributor_last_name="Lee", transaction_amount="12")
+        ),
         "workbook/2026-02-01/cut.xlsx": b"PK",
     })
     for _ in range(2):
@@ -41,7 +43,8 @@ def test_a_workbook_and_a_correction_reach_the_top_donors(spark, tmp_path):
     outputs = job_store(spark, arguments[2], "live_transactions_load").read("outputs")
     assert rows_of(live.review_output(outputs), *SHEET_ROW) == [("2024", 4)]
     raw = job_store(spark, arguments[2], "landed_files_to_ledger")
-    assert rows_of(raw.read("live_rows"), "source_row_number", "original_row_number") == [(2, 2), (3, 3), (4, 2), (5, 3)]
+    numbers = rows_of(raw.read("live_rows"), "source_row_number", "original_row_number")
+    assert numbers == [(2, 2), (3, 3), (4, 2), (5, 3)]
     assert (raw.read("files").count(), raw.read("quarantine").count()) == (3, 1)
 
 
@@ -58,7 +61,8 @@ def test_sample_files_give_the_ledger_of_tables_extended_tab_by_tab(spark, sampl
             shift = max((row["source_row_number"] for row in table if row["source_sheet"] == sheet), default=1) - 1
             for row in rows:
                 number = row["source_row_number"] + shift
-                table.append(row | {"source_sheet": sheet, "source_row_number": number, "landed_at": datetime(*day.timetuple()[:3])})
+                midnight = datetime(day.year, day.month, day.day)
+                table.append(row | {"source_sheet": sheet, "source_row_number": number, "landed_at": midnight})
                 paths[era, f"{sheet}:{number}"] = path
         land(tmp_path, f"{era}_rows", table)
     for name in ("live_corrections", "legacy_responses"):
@@ -81,8 +85,10 @@ def test_a_site_is_refreshed_under_its_own_settings_only(spark, tmp_path):
     land(tmp_path, "roster_pages", [{"page_id": 1, "crawled_at": moment, "chamber": "House", "html": html}])
     land(tmp_path, "search_hits", [{"legislator_id": 2, "hit_rank": 1, "href": article}] * 2)
     land(tmp_path, "fetched_pages", [{"fetch_id": 1, "url": article, "status_code": 200, "html": "Robin Sample"}])
-    land(tmp_path, "legacy_responses", [{"pull_id": 1, "page_number": 1, "page_limit": 9, "body": json.dumps({"output": [gift]})}])
-    arguments = spark, put(tmp_path, {"download/a.csv": download(cells(1, contributor_last_name="Lee"))}), str(tmp_path / "out")
+    body = json.dumps({"output": [gift]})
+    land(tmp_path, "legacy_responses", [{"pull_id": 1, "page_number": 1, "page_limit": 9, "body": body}])
+    data_dir = put(tmp_path, {"download/a.csv": download(cells(1, contributor_last_name="Lee"))})
+    arguments = spark, data_dir, str(tmp_path / "out")
     own = Settings.of({
         "article_prefix": "wiki.test/page/", "mail_domain": "state.test", "portrait_origin": "https://state.test",
         "amounts": [0.01, 5], "election_years": [2018, 2018], "dates": ["2018-01-01", "2018-01-02"],
@@ -90,7 +96,10 @@ def test_a_site_is_refreshed_under_its_own_settings_only(spark, tmp_path):
     unfunded = (1, "Al Lee", None, None, None, False, 0, 0, [])
     assert rows_of(site_refresh(*arguments, own)) == [
         unfunded,
-        (2, "Robin Sample", "https://state.test/directory/robin.jpg", ": farmer", article, True, 10.5, 10, ["LEE", "KIM"]),
+        (
+            2, "Robin Sample", "https://state.test/directory/robin.jpg", ": farmer", article, True, 10.5, 10,
+            ["LEE", "KIM"],
+        ),
     ]
     assert Settings.of(job_store(spark, arguments[2], "site_refresh").facts["settings"]) == own
     assert rows_of(site_refresh(*arguments)) == [
@@ -105,5 +114,5 @@ def test_a_site_is_refreshed_under_its_own_settings_only(spark, tmp_path):
 def test_bad_settings_are_refused_before_any_write(values, tmp_path, capsys):
     (path := tmp_path / "site.json").write_text(json.dumps(values))
     with pytest.raises(SystemExit):
-        cli.main(["run", "site_refresh", "--data", str(tmp_path), "--out", str(tmp_path / "out"), "--settings", str(path)])
+        cli.main(["run", "site_refresh", "--data", str(tmp_path), "--out", str(tmp_path), "--settings", str(path)])
     assert " setting" in capsys.readouterr().err and list(tmp_path.iterdir()) == [path]

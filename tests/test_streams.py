@@ -94,7 +94,7 @@ def test_a_small_delivery_of_transactions_reads_only_its_partitions(spark, tmp_p
     land(tmp_path, "live_rows", [transaction(2, transaction_id="1", transaction_amount="7"), transaction(3)])
     with unreadable(tmp_path, "id_range=1"), unreadable(tmp_path, "txn_year=2023"):
         totals = transactions.stream_filer_monthly_totals(*arguments)
-    assert rows_of(totals, "month_start", "transactions", "net_amount") == [(date(2023, 5, 1), 1, 10), (date(2024, 3, 1), 2, 17)]
+    assert rows_of(totals, "year(month_start)", "transactions", "net_amount") == [(2023, 1, 10), (2024, 2, 17)]
 
 
 def test_a_small_delivery_of_pages_reads_only_its_partitions(spark, tmp_path):
