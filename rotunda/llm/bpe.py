@@ -55,7 +55,7 @@ def _positions(docs: pa.ListArray, listed: pa.Array) -> tuple[pa.StructArray, pa
 
 
 def _number_words(batches: Iterator[pa.RecordBatch], schema: pa.Schema, block_words: int) -> Iterator[pa.RecordBatch]:
-    """Turn documents of ``words`` into ``positions``. Further rows hold each block's list, as ``words`` from ``first`` on."""
+    """Turn documents of ``words`` into ``positions``. Other rows hold a block's ``words`` from ``first`` on."""
     def rows_of(size: int, **columns) -> pa.RecordBatch:
         columns["block"] = np.full(size, block)
         return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in schema], schema)

@@ -26,7 +26,7 @@ _LINES = r"split(text, '\n')"
 _TRIMMED_LINES = rf"transform({_LINES}, line -> btrim(line, ' \t\r\u000B\u000C'))"
 _CUTS = (
     "key struct<rank: bigint, digest: bigint>, "
-    "blocks array<struct<first_line: int, n_lines: int, kept_in: bigint>>, kept_runs array<array<int>>"
+    "blocks array<struct<first_line: int, n_lines: int, shared_with: bigint>>, kept_runs array<array<int>>"
 )
 _ROWS_PER_BATCH = 1024
 
@@ -179,8 +179,8 @@ def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     """Delete from each ``text`` the blocks of lines that it shares with a document of a lower ``doc_id``.
 
     Adds ``removed_lines`` and ``removed_blocks``: each block's ``first_line`` from 0, its ``n_lines`` and
-    the document that it is ``kept_in``. Lines are compared without the white space around them. Blank
-    lines are not compared, and go only from inside a block. A block that was moved past a longer one
+    the document that it is ``shared_with``. Lines are compared without the white space around them.
+    Blank lines are not compared, and go only from inside a block. A block that was moved past a longer one
     is not aligned and stays, as do lines repeated within one document.
 
     Every row stays, a full copy with an empty text. Null and blank texts are unchanged. Rows with equal

@@ -110,7 +110,7 @@ def sketch_signals(counted: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 
 
 def quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge sketches by ``keys``, giving ``documents`` and the quartiles ``q1`` and ``q3`` within ``RELATIVE_ERROR``."""
+    """Merge sketches by ``keys`` into ``documents`` and the quartiles ``q1`` and ``q3``, within the relative error."""
     group = f"PARTITION BY {', '.join(keys)}"
     ranked = derive(
         sketches.groupBy(*keys, "bucket").agg(*named(documents="sum(documents)")),
@@ -134,7 +134,9 @@ def fit_thresholds(
     scopes = ", ".join(f"struct({level} AS level, {fields})" for level, fields in enumerate(levels))
     scoped = sketches.selectExpr("*", f"explode(array({scopes})) AS scope")
     offers = lookup(
-        scoped.select("lang", "source", "rule", "scope").distinct(), quartiles(scoped, ["scope", "rule"]), ["scope", "rule"]
+        scoped.select("lang", "source", "rule", "scope").distinct(),
+        quartiles(scoped, ["scope", "rule"]),
+        ["scope", "rule"],
     )
     chosen = (
         offers.where(f"documents >= {min_documents} OR scope.level = {len(levels) - 1}")
@@ -142,7 +144,8 @@ def fit_thresholds(
         .agg(*named(q1="min_by(q1, scope.level)", q3="min_by(q3, scope.level)"))
     )
     settings = ", ".join(
-        f"{literal(rule.name)}, struct({rule.min_spread}D AS min_spread, {rule.fails_low} AS fails_low)" for rule in rules
+        f"{literal(rule.name)}, struct({rule.min_spread}D AS min_spread, {rule.fails_low} AS fails_low)"
+        for rule in rules
     )
     reach = f"{spreads}D * greatest(q3 - q1, map({settings})[rule].min_spread)"
     limits = named(low=f"IF(map({settings})[rule].fails_low, q1 - {reach}, 0D)", high=f"q3 + {reach}")

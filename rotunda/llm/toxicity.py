@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rotunda.expressions import derive, named
 from rotunda.llm.batches import as_lists, chunks, letter_or_digit, split_words, text_function
 from rotunda.llm.corpus import TEXT, read_corpus, uniform, unused_name
-from rotunda.session import stage
+from rotunda.session import staging
 
 THRESHOLD = 0.3
 
@@ -146,12 +146,12 @@ def _least(rows: DataFrame, draw: str, limit: int) -> DataFrame:
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct texts with ``toxic``. The same limit bounds the labels that are broadcast."""
+    """The distinct texts of at most ``limit`` labelled ids, which are broadcast, with ``toxic``."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg(*named(toxic="bool_or(boolean(toxic))"))
     chosen = F.broadcast(_least(verdicts, uniform("doc_id"), limit))
     joined = docs.selectExpr("doc_id", f"{TEXT} AS text").join(chosen, "doc_id")
-    return _least(stage(joined.groupBy("text").agg(*named(toxic="bool_or(toxic)"))), uniform("text"), limit)
+    return joined.groupBy("text").agg(*named(toxic="bool_or(toxic)"))
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -179,27 +179,35 @@ def fit_toxicity(
     calibration as if it had been left out of the counts. Unless both classes have a word, nothing
     can be learned and every score is 0.
     """
-    sample = _labelled_texts(docs, labels, max_labelled)
-    partial_counts = sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
-    counts = stage(partial_counts.groupBy("word").agg(*named(toxic="sum(toxic)", clean="sum(clean)")))
-    base_rate = counts.selectExpr("sum(toxic) / sum(toxic + clean)").first()[0]
-    if base_rate in (None, 0, 1):
-        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), toll, significance)
+    untrained = ToxicityModel(pa.array([], pa.string()), np.zeros(0), toll, significance)
+    with staging(docs.sparkSession) as stage:
+        sample = _least(stage(_labelled_texts(docs, labels, max_labelled)), uniform("text"), max_labelled)
+        partial_counts = sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
+        counts = stage(partial_counts.groupBy("word").agg(*named(toxic="sum(toxic)", clean="sum(clean)")))
+        base_rate = counts.selectExpr("sum(toxic) / sum(toxic + clean)").first()[0]
+        if base_rate in (None, 0, 1):
+            return untrained
+        with_words = partial(_with_words, untrained, _leaning_words(counts, base_rate, max_words), base_rate)
+        toxic_scans = sample.where("toxic").select("toxic", _scan(with_words(less_toxic=1)).alias("scan"))
+        clean_scans = sample.where("NOT toxic").select("toxic", _scan(with_words(less_clean=1)).alias("scan"))
+        return _calibrate(with_words(), stage(toxic_scans.union(clean_scans)))
+
+
+def _leaning_words(counts: DataFrame, base_rate: float, limit: int) -> pa.Table:
+    """The counts of at most ``limit`` words, those that lie furthest above the base rate in standard deviations."""
     excess = f"(toxic - {base_rate}D * (toxic + clean)) / sqrt({base_rate * (1 - base_rate)}D * (toxic + clean))"
     leaning = counts.where(f"toxic > 1 AND {excess} > 1").orderBy(F.expr(excess).desc(), "word")
-    lexicon = leaning.limit(max_words).toArrow()
-    toxic, clean = lexicon["toxic"].to_numpy(), lexicon["clean"].to_numpy()
+    return leaning.limit(limit).toArrow()
 
-    def model_of(toxic: np.ndarray, clean: np.ndarray) -> ToxicityModel:
-        scores = log_odds(toxic, clean, base_rate)
-        words = lexicon["word"].combine_chunks().filter(scores > toll)
-        return ToxicityModel(words, scores[scores > toll], toll, significance)
 
-    left_out = {"toxic": model_of(toxic - 1, clean), "NOT toxic": model_of(toxic, np.maximum(clean - 1, 0))}
-    toxic_scans, clean_scans = (
-        sample.where(side).select("toxic", _scan(model).alias("scan")) for side, model in left_out.items()
-    )
-    return _calibrate(model_of(toxic, clean), stage(toxic_scans.union(clean_scans)))
+def _with_words(
+    model: ToxicityModel, counts: pa.Table, base_rate: float, less_toxic: int = 0, less_clean: int = 0
+) -> ToxicityModel:
+    """The model with the words that outweigh the toll, as if so many of their documents had been left out."""
+    toxic, clean = counts["toxic"].to_numpy() - less_toxic, np.maximum(counts["clean"].to_numpy() - less_clean, 0)
+    scores = log_odds(toxic, clean, base_rate)
+    telling = scores > model.toll
+    return replace(model, words=counts["word"].combine_chunks().filter(telling), scores=scores[telling])
 
 
 def _calibrate(model: ToxicityModel, scans: DataFrame) -> ToxicityModel:

@@ -35,7 +35,7 @@ def test_a_fingerprint_hashes_the_least_numbered_kmers_in_text_order(text, k, tu
 
 
 def likenesses(spark, text, others):
-    pairs = spark.createDataFrame([(place, text, other) for place, other in enumerate(others)], "n int, a string, b string")
+    pairs = spark.createDataFrame([(place, text, other) for place, other in enumerate(others)], ["n", "a", "b"])
     printed = add_fingerprints(pairs, {"of_a": "a", "of_b": "b"}, OrderMinHash(size=512))
     return [value for _, value in rows_of(printed, "n", likeness("of_a", "of_b"))]
 

@@ -32,7 +32,8 @@ def test_dictionaries_are_bounded_and_ignore_copies_and_order(training, dictiona
 
 def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, dictionaries):
     other = prose("new", 60, SYLLABLES["xb"])
-    texts = [prose("new", 60), other, other.upper().replace(" ", "!! "), f"{prose(7, 300)} {prose('b', 3000, SYLLABLES['xb'])}"]
+    mostly_other = f"{prose(7, 300)} {prose('rest', 3000, SYLLABLES['xb'])}"
+    texts = [prose("new", 60), other, other.upper().replace(" ", "!! "), mostly_other]
     assessed = identify_languages(documents(spark, enumerate([*texts, "Совсем другой язык"])), dictionaries)
     assert [row[1] for row in rows_of(assessed, "doc_id", "lang_pred")] == ["xa", "xb", "xb", "xb", "und"]
     *clear, tie = rows_of(assessed, "doc_id", "best_lang", "score")

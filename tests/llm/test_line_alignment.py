@@ -16,7 +16,8 @@ def text_of(letters):
 
 
 def deduplicated(spark, *texts, overlap=Overlap()):
-    return [text for _, text in rows_of(remove_aligned_blocks(documents(spark, enumerate(texts)), overlap), "doc_id", "text")]
+    result = remove_aligned_blocks(documents(spark, enumerate(texts)), overlap)
+    return [text for _, text in rows_of(result, "doc_id", "text")]
 
 
 @given(st.text("abcdef", max_size=12), st.text("abcdef", max_size=12))

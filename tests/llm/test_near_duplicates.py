@@ -78,7 +78,9 @@ def test_signatures_agree_as_often_as_bags_are_alike(left, right):
     assert np.mean(first == second) == pytest.approx(by_definition(left, right), abs=0.03)
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(chunk_texts=2, bands=8, band_rows=1)], ids=["usual", "crowded"])
+@pytest.mark.parametrize(
+    "likeness", [Likeness(), Likeness(chunk_texts=2, bands=8, band_rows=1)], ids=["usual", "crowded"]
+)
 def test_families_around_the_threshold_are_classed_as_by_all_pairs(spark, likeness):
     base, chain = prose("base", 100), [prose("chain", 100)]
     for step in range(12):

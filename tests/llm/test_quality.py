@@ -59,7 +59,8 @@ def test_the_same_text_passes_where_it_is_usual(spark):
     ]
     groups = [("en", "web"), ("en", None), ("sh", "rare source"), ("en", "rare source"), (None, "rare language")]
     probes = [(number, with_symbols("probe", 40), *group) for number, group in enumerate(groups)]
-    failed = rows_of(quality.assess_quality(documents(spark, usual + probes)).where("NOT kept"), "doc_id", "failed_rules")
+    assessed = quality.assess_quality(documents(spark, usual + probes))
+    failed = rows_of(assessed.where("NOT kept"), "doc_id", "failed_rules")
     assert failed == [(0, ["symbols"]), (3, ["symbols"]), (4, ["symbols"])]
 
 
@@ -74,4 +75,5 @@ def test_the_sample_loses_its_junk_and_keeps_the_rest(spark, sample_dir):
     assert in_order(row[:7] for row in verdicts) == in_order(expected)
     good = {row["doc_id"]: bool(row["quality"]) for row in sample_rows(sample_dir, "labels")}
     outcomes = Counter((good[row.doc_id], row.kept) for row in verdicts if row.doc_id in good and not row.base_failed)
-    assert outcomes[True, False] <= 0.01 * outcomes[True, True] and outcomes[False, True] <= 0.1 * outcomes[False, False]
+    assert outcomes[True, False] <= 0.01 * outcomes[True, True]
+    assert outcomes[False, True] <= 0.1 * outcomes[False, False]
