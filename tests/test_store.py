@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from rotunda.session import scratch_folder, shared_folder
+from rotunda.session import scratch_folder, shared_folder, stage, staging
 from rotunda.sources import store as store_module
 from rotunda.sources.store import Store
 from tests.support import rows_of
@@ -94,3 +94,11 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(stand_in_session("yarn", None))
+
+
+def test_temporary_tables_go_and_take_nothing_else_with_them(spark):
+    lasting = stage(spark.range(2))
+    with staging(spark) as stage_briefly:
+        files = [Path(file.removeprefix("file://")) for file in stage_briefly(spark.range(3)).inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files)) and lasting.count() == 2
