@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rotunda.expressions import derive, named
 from rotunda.llm.batches import as_lists, chunks, text_function
-from rotunda.llm.corpus import DOCUMENT_KEY, TEXT, other_columns, read_corpus, unused_name
+from rotunda.llm.corpus import DOCUMENT_KEY, TEXT, other_columns, read_corpus, sift, unused_name
 from rotunda.llm.probminhash import band_keys, shingle_texts, spanning_links
 from rotunda.operators.graph import connected_components
 from rotunda.operators.joins import lookup
@@ -77,9 +77,11 @@ def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _group_members(sketches: DataFrame) -> DataFrame:
     """Each ``node`` that shares a bucket, once for each ``leader`` of its buckets."""
-    banded = sketches.dropDuplicates(["node"]).selectExpr("node", "load", "explode(bands) AS bucket")
-    buckets = banded.groupBy("bucket").agg(*named(leader="min(node)", size="count(*)")).where("size > 1")
-    return lookup(banded, buckets, ["bucket"], "inner").select("leader", "node", "load").distinct()
+    banded = sketches.dropDuplicates(["node"]).selectExpr("node", "load", "explode(bands) AS key")
+    # Nearly all buckets hold one text, so they are counted on their keys alone before any node is moved.
+    shared = stage(sift(banded, "key", banded.groupBy("key").count().where("count > 1"))[0])
+    buckets = shared.groupBy("key").agg(*named(leader="min(node)", size="count(*)")).where("size > 1")
+    return lookup(shared, buckets, ["key"], "inner").select("leader", "node", "load").distinct()
 
 
 def _chunk_tiles(members: DataFrame) -> DataFrame:
@@ -120,7 +122,8 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
         band(F.expr(TEXT)).alias("bands"),
     ))
     members = stage(_group_members(sketches))
-    texts = stage(lookup(docs.select(named(node=_NODE, text=TEXT)), members, ["node"], "semi").dropDuplicates(["node"]))
+    candidates, _ = sift(docs.select(named(node=_NODE, text=TEXT)), "node", members.selectExpr("node AS key"))
+    texts = stage(candidates.dropDuplicates(["node"]))
     large = stage(members.groupBy("leader").agg(*named(chunks="bigint(ceil(sum(load)))")).where("chunks > 1"))
     chunked = derive(lookup(members, large, ["leader"]), chunks="coalesce(chunks, 1)")
     components = stage(connected_components(_links(_chunk_tiles(chunked), texts, likeness)))
@@ -155,12 +158,13 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Among rows with equal id and text, the other columns decide.
     """
-    firsts = stage(_classify(docs, likeness).groupBy("component").agg(*named(key="min(key)")).select("key"))
+    classified = stage(_classify(docs, likeness).select("key", "component"))
+    classes = stage(classified.groupBy("component").agg(*named(first="min(key)", size="count(*)")))
+    contested, alone = sift(docs, DOCUMENT_KEY, lookup(classified, classes.where("size > 1"), ["component"], "semi"))
     key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
-    kept = derive(docs, **{key: DOCUMENT_KEY}).join(firsts.toDF(key), key, "semi")
-    # The window shares the join's partitioning, so the texts are shuffled once.
+    firsts = derive(contested, **{key: DOCUMENT_KEY}).join(classes.select("first").toDF(key), key, "semi")
     ranked = f"row_number() OVER (PARTITION BY {key} ORDER BY string({other_columns(docs, 'text')}))"
-    return derive(kept, **{rank: ranked}).where(f"{rank} = 1").drop(key, rank)
+    return alone.union(derive(firsts, **{rank: ranked}).where(f"{rank} = 1").drop(key, rank))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,13 +117,13 @@ def similarity_bounds(bags: Sequence[Bag]) -> np.ndarray:
 
 
 def spanning_links(bags: Sequence[Bag], classes: Sequence, threshold: float) -> Iterator[tuple]:
-    """Just enough pairs of ``classes`` to connect all that hold two bags at least ``threshold`` alike."""
-    least = threshold - 1e-9
-    numbers = {name: number for number, name in enumerate(classes)}
+    """Each of the ``classes`` that bags at least ``threshold`` alike connect to a lesser one, with the least such."""
+    least, names = threshold - 1e-9, sorted(set(classes))
+    numbers = {name: number for number, name in enumerate(names)}
     labels = np.array([numbers[name] for name in classes])
     possible = similarity_bounds(bags) >= least
     for i, bag in enumerate(bags):
         for j in np.flatnonzero(possible[i, :i] & (labels[:i] != labels[i])).tolist():
             if labels[j] != labels[i] and probability_jaccard(bag, bags[j]) >= least:
-                labels[labels == labels[i]] = labels[j]
-                yield classes[i], classes[j]
+                labels[labels == max(labels[i], labels[j])] = min(labels[i], labels[j])
+    return ((name, names[label]) for name, label in dict(zip(classes, labels)).items() if name != names[label])
