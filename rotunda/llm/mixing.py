@@ -39,8 +39,8 @@ def cycling_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
 def fill_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = MAX_EPOCHS) -> DataFrame:
     """Add a ``target`` to sources with ``source_size`` and ``weight``; together they get ``share`` of all sizes.
 
-    Each round clamps the sources that would pass ``max_epochs`` and shares the rest out by weight.
-    The level only rises, so the rounds end. If the caps cannot hold the total, all stay at their cap.
+    Each step clamps the sources that would pass ``max_epochs`` and shares the rest out by weight.
+    The level only rises, so the steps end. If the caps cannot hold the total, all stay at their cap.
     """
     cap = f"source_size * {max_epochs}D"
     level = 0.0

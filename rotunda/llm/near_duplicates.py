@@ -10,7 +10,7 @@ band. Groups are verified in tiles of bounded size, which return spanning links
    link between two texts of one bucket is lost, whatever the bucket's size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
@@ -26,7 +26,7 @@ from rotunda.llm.corpus import DOCUMENT_KEY, TEXT, other_columns, read_corpus, s
 from rotunda.llm.probminhash import band_keys, shingle_texts, spanning_links
 from rotunda.operators.graph import connected_components
 from rotunda.operators.joins import lookup
-from rotunda.session import stage
+from rotunda.session import stage, staging
 
 _NODE = f"unhex(md5({TEXT}))"
 _LINKS_PER_BATCH = 4096
@@ -72,7 +72,7 @@ def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Verified links between the components of the nodes that share a ``tile``."""
     filled = lookup(tiles, texts, ["node"], "inner").select("tile", "component", "text")
     verify = partial(_verify_tiles, likeness=likeness)
-    return stage(filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "src binary, dst binary"))
+    return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "src binary, dst binary")
 
 
 def _group_members(sketches: DataFrame) -> DataFrame:
@@ -112,29 +112,34 @@ def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each row's ``doc_id`` and ``key`` with the ``component`` of its text."""
+    """Store each row's ``doc_id`` and ``key`` with the ``component`` of its text."""
+    with staging(docs.sparkSession) as keep:
+        return stage(_connect(docs, likeness, keep).drop("node"))
+
+
+def _connect(docs: DataFrame, likeness: Likeness, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     band = text_function(partial(_band_texts, likeness=likeness), "array<bigint>")
     # The part of a chunk that a text fills. Decimals add up alike in any order, as a rerun task needs.
     load = f"least(1, greatest(1 / {likeness.chunk_texts}, octet_length(text) / {likeness.chunk_bytes}))"
-    sketches = stage(docs.select(
+    sketches = keep(docs.select(
         "doc_id",
         *named(key=DOCUMENT_KEY, node=_NODE, load=f"CAST({load} AS decimal(7, 6))"),
         band(F.expr(TEXT)).alias("bands"),
     ))
-    members = stage(_group_members(sketches))
+    members = keep(_group_members(sketches))
     candidates, _ = sift(docs.select(named(node=_NODE, text=TEXT)), "node", members.selectExpr("node AS key"))
-    texts = stage(candidates.dropDuplicates(["node"]))
-    large = stage(members.groupBy("leader").agg(*named(chunks="bigint(ceil(sum(load)))")).where("chunks > 1"))
+    texts = keep(candidates.dropDuplicates(["node"]))
+    large = keep(members.groupBy("leader").agg(*named(chunks="bigint(ceil(sum(load)))")).where("chunks > 1"))
     chunked = derive(lookup(members, large, ["leader"]), chunks="coalesce(chunks, 1)")
-    components = stage(connected_components(_links(_chunk_tiles(chunked), texts, likeness)))
+    components = keep(connected_components(keep(_links(_chunk_tiles(chunked), texts, likeness))))
     classified = _with_components(sketches.select("doc_id", "key", "node"), components)
     if large.isEmpty():
         return classified
     crowds = _with_components(lookup(members, large, ["leader"], "semi"), components)
-    late_links = _links(_straggler_tiles(crowds), texts, likeness)
+    late_links = keep(_links(_straggler_tiles(crowds), texts, likeness))
     if late_links.isEmpty():
         return classified
-    merged = stage(connected_components(late_links))
+    merged = keep(connected_components(late_links))
     return _with_components(classified.selectExpr("doc_id", "key", "component AS node"), merged)
 
 
@@ -146,7 +151,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     shorter than a shingle match only if their words are equal, so null and blank texts form one class.
     Rows with equal id and text get equal results, and no rows give no rows.
     """
-    classified = stage(_classify(docs, likeness).drop("node"))
+    classified = _classify(docs, likeness)
     classes = classified.groupBy("component").agg(*named(first="min(key)", cluster_id="min(doc_id)", size="count(*)"))
     return lookup(classified, classes, ["component"], "inner").selectExpr(
         "doc_id", "cluster_id", "size AS cluster_size", "key != first AS is_duplicate"
@@ -158,7 +163,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Among rows with equal id and text, the other columns decide.
     """
-    classified = stage(_classify(docs, likeness).select("key", "component"))
+    classified = _classify(docs, likeness)
     classes = stage(classified.groupBy("component").agg(*named(first="min(key)", size="count(*)")))
     contested, alone = sift(docs, DOCUMENT_KEY, lookup(classified, classes.where("size > 1"), ["component"], "semi"))
     key, rank = unused_name(docs, "key"), unused_name(docs, "rank")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from rotunda.llm.batches import scramble, split_words, window_hashes
 
-_DRAWS_PER_ROUND = 2**16
+_DRAWS_AT_A_TIME = 2**16
 _SHINGLES_PER_PRODUCT = 2**12
 
 
@@ -63,7 +63,7 @@ def signatures(bags: Sequence[Bag], size: int) -> np.ndarray:
     winners = np.zeros(len(bags) * size, np.uint64)
     clocks, drawn = np.zeros(len(shingles)), 0
     while len(shingles):
-        count = max(1, min(drawn, _DRAWS_PER_ROUND // len(shingles)))
+        count = max(1, min(drawn, _DRAWS_AT_A_TIME // len(shingles)))
         gaps, registers = arrivals(shingles, drawn, count, size)
         times = clocks + (gaps.cumsum(axis=0) if count > 1 else gaps) / rates
         slots = (registers + owners * size).ravel()
