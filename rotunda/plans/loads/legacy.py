@@ -108,7 +108,9 @@ def load_donations(store: Store, responses: DataFrame, slices: int = 1, settings
     source = [slices, settings.as_plain(), *pages.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()]
     done = store.facts["slices_done"] if store.facts.get("unfinished_source") == source else 0
     for number in range(done, slices):
-        bodies = drop_copies(sliced.where(f"slice = {number}"), PULL_PAGE, _census(pages).where(f"slice = {number}"))
+        # A page that landed in several slices is wanted only in the first of them.
+        census = derive(_census(pages).where(f"slice = {number} OR copies > 1"), wanted=f"wanted AND slice = {number}")
+        bodies = drop_copies(sliced.where(f"slice = {number}"), PULL_PAGE, census)
         with store.commit() as draft:
             write = draft.append if number else draft.replace
             write("donations" + UNFINISHED, page_records(bodies, settings=settings))

@@ -40,8 +40,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a raw table exists."""
-    return Location(spark, data_dir).holds(f"{name}.parquet")
+    """Whether a raw table exists. The folder must, so that a mistyped one does not pass for empty tables."""
+    if not (folder := Location(spark, data_dir)).is_folder():
+        raise FileNotFoundError(f"There is no folder {data_dir}")
+    return folder.holds(f"{name}.parquet")
 
 
 def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,7 +86,7 @@ def read_landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     """Landed files of one kind: the folder ``source_files/<kind>`` if there is one, else the table."""
     folder = f"{data_dir}/source_files"
     if not Location(spark, folder).is_folder():
-        return read_table(spark, data_dir, "source_files").where(f"file_kind = '{kind}'")
+        return read_if_present(spark, data_dir, "source_files").where(f"file_kind = '{kind}'")
     if Location(spark, folder).holds(kind):
         return read_folder(spark, folder, kind)
     return empty_table(spark, RAW_TABLES["source_files"])

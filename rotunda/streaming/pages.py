@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotunda.catalog import job
 from rotunda.expressions import derive, named
 from rotunda.functions.numbers import money_sum
-from rotunda.operators.dedup import drop_copies
+from rotunda.operators.dedup import drop_copies, keep_first
 from rotunda.operators.joins import lookup
 from rotunda.operators.pruning import id_range, touched_by
 from rotunda.operators.shaping import stack
@@ -41,9 +41,9 @@ def load_pages(draft: Draft, responses: DataFrame, settings: Settings = Settings
     assessed = materialize(mark_accepted(sightings.groupBy(*PULL_PAGE, "page_state", "pull_range").agg(*named(
         copies="count_if(is_new)", is_new="bool_and(is_new)"
     ))))
-    in_batch = assessed.where("copies > 0")
-    due = drop_copies(landed, PULL_PAGE, derive(in_batch, wanted="is_new AND accepted"))
-    early = drop_copies(landed, PULL_PAGE, derive(in_batch, wanted=f"is_new AND {_WAITS}"))
+    due = drop_copies(landed, PULL_PAGE, derive(assessed.where("copies > 0"), wanted="is_new AND accepted"))
+    waiting = stage(assessed.where(f"is_new AND {_WAITS}").select(*PULL_PAGE))
+    early = keep_first(lookup(landed, waiting, PULL_PAGE, "semi"), PULL_PAGE, PULL_PAGE)
     decided = assessed.where(f"NOT {_WAITS}")
     settled = [held.join(decided, list(PULL_PAGE)) for held in earlier("held", *PULL_PAGE, "body")]
     bodies = stack([due, *(pages.where("accepted") for pages in settled)])

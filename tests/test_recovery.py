@@ -1,9 +1,10 @@
 """Proposed fixes: torn rows come back exactly, and comma repairs match those that people made by hand."""
 
 from rotunda.plans.loads import live, live_recovery
+from rotunda.plans.loads.live_sql import ROW_DISPOSITIONS
 from rotunda.schemas import LIVE_CELLS, SHEET_ROW
 from rotunda.sources.tables import read_table
-from tests.support import raw_table, rows_of, sample_rows, transaction
+from tests.support import raw_table, rows_of, run_sql, sample_rows, transaction
 
 
 def row_of(number, cells, sheet="2024"):
@@ -61,3 +62,10 @@ def test_suggestions_agree_with_corrections_that_they_never_saw(spark, data_root
     ]
     assert len(differing) > 100
     assert sum(cells <= 1 for cells in differing) >= 0.9 * len(differing)
+
+
+def test_suggestions_are_made_only_for_rows_that_wait_for_a_correction(spark, sample_dir):
+    waiting = [row[:2] for row in run_sql(sample_dir, f"FROM ({ROW_DISPOSITIONS}) WHERE reason LIKE '%spilling%'")[1]]
+    suggested = rows_of(live_recovery.live_comma_repair_suggestions(spark, sample_dir), *SHEET_ROW)
+    assert set(suggested) <= set(waiting)
+    assert len(suggested) == len(set(suggested)) >= len(waiting) / 2
