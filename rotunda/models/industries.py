@@ -8,7 +8,7 @@ donor without any clue stays untagged rather than being guessed at.
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import named
+from rotunda.expressions import literals, named
 from rotunda.functions.numbers import money_sum
 from rotunda.functions.text import decode
 from rotunda.operators.dedup import keep_first
@@ -45,11 +45,21 @@ _WORDS = r"array_distinct(regexp_extract_all(donor_key, r'\p{L}+', 0))"
 
 
 def _learn_clues(clues: DataFrame) -> DataFrame:
+    """The believable clues, of those kinds that would tag seeded donors rightly if each were left out in turn.
+
+    Among thousands of recipients a few have donors of one industry by chance, and they predict nothing.
+    """
     votes = clues.where("seed IS NOT NULL").groupBy("clue", "seed").agg(*named(donors="count(*)"))
-    verdicts = votes.groupBy("clue").agg(*named(
-        learned="max_by(seed, donors)", confidence="max(donors) / (sum(donors) + 1)"
-    ))
-    return verdicts.where(f"confidence >= {LEAST_CONFIDENCE}")
+    verdicts = materialize(votes.groupBy("clue").agg(*named(
+        kind="split_part(clue, ' ', 1)",
+        learned="max_by(seed, donors)",
+        confidence="max(donors) / (sum(donors) + 1)",
+        hits=f"IF((max(donors) - 1) / sum(donors) >= {LEAST_CONFIDENCE}, max(donors), 0)",
+        misses=f"IF(max(donors) / sum(donors) >= {LEAST_CONFIDENCE}, sum(donors) - max(donors), 0)",
+    )))
+    kinds = verdicts.groupBy("kind").agg(*named(precision="sum(hits) / (sum(hits + misses) + 1)"))
+    proven = lookup(verdicts, kinds.where(f"precision >= {LEAST_CONFIDENCE}"), ["kind"], "semi")
+    return proven.where(f"confidence >= {LEAST_CONFIDENCE}")
 
 
 def tag_industries(ledger: DataFrame) -> DataFrame:
@@ -67,8 +77,9 @@ def tag_industries(ledger: DataFrame) -> DataFrame:
     donors = ties.groupBy("donor_key", "seed").agg(*named(
         donations="sum(donations)", net_amount=money_sum("net_amount")
     ))
+    other_words = f"array_except({_WORDS}, array({literals(_INDUSTRY_OF)}))"
     clues = stack([
-        donors.selectExpr("donor_key", "seed", f"explode(transform({_WORDS}, word -> 'named ' || word)) AS clue"),
+        donors.selectExpr("donor_key", "seed", f"explode(transform({other_words}, word -> 'named ' || word)) AS clue"),
         ties.where("recipient_key IS NOT NULL").selectExpr("donor_key", "seed", "'gives to ' || recipient_key AS clue"),
     ])
     offers = lookup(clues.where("seed IS NULL").drop("seed"), _learn_clues(clues), ["clue"], "inner")

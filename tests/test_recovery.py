@@ -64,8 +64,9 @@ def test_suggestions_agree_with_corrections_that_they_never_saw(spark, data_root
     assert sum(cells <= 1 for cells in differing) >= 0.9 * len(differing)
 
 
-def test_suggestions_are_made_only_for_rows_that_wait_for_a_correction(spark, sample_dir):
-    waiting = [row[:2] for row in run_sql(sample_dir, f"FROM ({ROW_DISPOSITIONS}) WHERE reason LIKE '%spilling%'")[1]]
-    suggested = rows_of(live_recovery.live_comma_repair_suggestions(spark, sample_dir), *SHEET_ROW)
-    assert set(suggested) <= set(waiting)
-    assert len(suggested) == len(set(suggested)) >= len(waiting) / 2
+def test_every_shifted_row_that_waits_for_a_correction_gets_a_suggestion(spark, sample_dir):
+    _, waiting = run_sql(sample_dir, f"""
+        SELECT source_sheet, source_row_number FROM ({ROW_DISPOSITIONS}) NATURAL JOIN live_rows
+        WHERE reason LIKE '%spilling%' AND overflow[1] IS NOT NULL ORDER BY ALL""")
+    assert waiting
+    assert rows_of(live_recovery.live_comma_repair_suggestions(spark, sample_dir), *SHEET_ROW) == waiting
