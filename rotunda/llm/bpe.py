@@ -29,6 +29,8 @@ from rotunda.session import scratch_folder
 BLOCK_WORDS = 2**23
 
 _CHUNK_WORDS = 2**19
+# A row costs far more than a look-up, so each row of the decoding join holds several ids.
+_IDS_PER_ROW = 8
 _SPACE = literal(r"[\x20\x09-\x0D]+")
 
 # Each byte of the positions is a column of its own. Common words come first in a block's list, so the
@@ -159,11 +161,14 @@ def decode(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     is as long as the vocabulary and is broadcast. So a document's tokens leave the join in the task
     and the order in which they entered it, and are gathered again without a shuffle.
     """
-    pieces = encoded.sparkSession.createDataFrame(tokenizer.pieces()).selectExpr("id", "' ' || piece AS piece")
-    packed = encoded.selectExpr(f"array({other_columns(encoded, 'ids')}) AS row", "coalesce(ids, array()) AS id")
-    # Zipping pads with nulls, so only a document's first token carries its other columns.
-    tokens = packed.selectExpr("inline(arrays_zip(row, id))")
-    joined = tokens.join(F.broadcast(pieces), "id", "left").selectExpr("row", "coalesce(piece, '') AS piece")
+    pieces = F.broadcast(encoded.sparkSession.createDataFrame(tokenizer.pieces()).selectExpr("id", "' ' || piece"))
+    runs = f"transform(sequence(1, greatest(array_size(ids), 1), {_IDS_PER_ROW}), at -> slice(ids, at, {_IDS_PER_ROW}))"
+    packed = encoded.selectExpr(f"array({other_columns(encoded, 'ids')}) AS row", f"{runs} AS ids")
+    # Zipping pads with nulls, so only a document's first run carries its other columns.
+    tokens, names = packed.selectExpr("inline(arrays_zip(row, ids))"), [f"piece{at}" for at in range(_IDS_PER_ROW)]
+    for place, name in enumerate(names):
+        tokens = derive(tokens, id=f"get(ids, {place})").join(pieces.toDF("id", name), "id", "left")
+    joined = tokens.select("row", F.concat_ws("", *names).alias("piece"))
     return _unpacked(joined.mapInArrow(_gather_pieces, _with_row(joined, "text string")), "ids", "text")
 
 
