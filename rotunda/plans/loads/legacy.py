@@ -59,12 +59,9 @@ def accepted_pages(responses: DataFrame) -> DataFrame:
 
     Pages are chosen on their keys alone, and the bodies of pages that landed once stay where they are.
     """
-    pages = materialize(measure_pages(responses).groupBy(*PULL_PAGE, "page_state").agg(*named(copies="count(*)")))
-    return drop_copies(responses, PULL_PAGE, _census(pages))
-
-
-def _census(pages: DataFrame) -> DataFrame:
-    return mark_accepted(pages).withColumnRenamed("accepted", "wanted")
+    landings = responses.groupBy(*PULL_PAGE).agg(*named(copies="count(*)"))
+    census = derive(lookup(landings, stop_pages(measure_pages(responses)), ["pull_id"]), wanted=IS_ACCEPTED)
+    return drop_copies(responses, PULL_PAGE, census)
 
 
 def typed_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -109,7 +106,9 @@ def load_donations(store: Store, responses: DataFrame, slices: int = 1, settings
     done = store.facts["slices_done"] if store.facts.get("unfinished_source") == source else 0
     for number in range(done, slices):
         # A page that landed in several slices is wanted only in the first of them.
-        census = derive(_census(pages).where(f"slice = {number} OR copies > 1"), wanted=f"wanted AND slice = {number}")
+        census = derive(
+            mark_accepted(pages).where(f"slice = {number} OR copies > 1"), wanted=f"accepted AND slice = {number}"
+        )
         bodies = drop_copies(sliced.where(f"slice = {number}"), PULL_PAGE, census)
         with store.commit() as draft:
             write = draft.append if number else draft.replace
