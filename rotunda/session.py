@@ -18,6 +18,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot key's rows compress well, so by bytes its partition can stay under the default five times the median.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     # These tables are mostly repetitive text; without this, broadcasts would be sized by compressed bytes.
     "spark.sql.sources.fileCompressionFactor": "8",
     # Rules over 28 cells generate methods that the JVM would refuse to compile, and many classes.
