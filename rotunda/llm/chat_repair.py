@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rotunda.expressions import derive, literal, named
+from rotunda.expressions import literal, named
 from rotunda.llm.corpus import TEXT, read_corpus
 from rotunda.operators.joins import lookup
 from rotunda.operators.ordering import number_rows
