@@ -32,10 +32,10 @@ def load_pages(draft: Draft, responses: DataFrame, settings: Settings = Settings
     """
     started = "pulls" in draft
     landed = stage(measure_pages(responses).select(*PULL_PAGE, "page_state", "body", *named(pull_range=_PULL_RANGE)))
-    ranges = touched_by(landed, "pull_range") if started else None
+    pulls, ranges = landed.select("pull_id").distinct(), touched_by(landed, "pull_range") if started else None
 
     def earlier(table: str, *columns: str) -> list[DataFrame]:
-        return [lookup(draft.read(table, ranges), landed, ["pull_id"], "semi").selectExpr(*columns)] if started else []
+        return [lookup(draft.read(table, ranges), pulls, ["pull_id"], "semi").selectExpr(*columns)] if started else []
 
     sightings = stack([derive(landed.drop("body"), is_new="true"), *earlier("pages", "*", "false AS is_new")])
     assessed = materialize(mark_accepted(sightings.groupBy(*PULL_PAGE, "page_state", "pull_range").agg(*named(

@@ -77,7 +77,8 @@ class TransactionSummary:
         changes = entries.where("counted")
         terms, cell = [changes], list(dict.fromkeys(["txn_year", *self.cells]))
         if "sums" in draft:
-            stored = lookup(draft.read("sums", touched_by(changes, "txn_year")), changes, self.groups, "semi")
+            groups = changes.select(*self.groups).distinct()
+            stored = lookup(draft.read("sums", touched_by(changes, "txn_year")), groups, self.groups, "semi")
             terms.append(derive(stored, sign="1"))
         sums = materialize(stack(terms).groupBy(*cell).agg(*named(
             changed="count(counted) > 0", **{name: money_sum(f"sign * {name}") for name in self.measures}
