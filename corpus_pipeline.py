@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids`` and their number, with a digest of the text that they decode to."""
     tokenizer = WordTokenizer()
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer)
+    encoded = stage(bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer))
     decoded = bpe.decode(derive(encoded, tokens="ids"), tokenizer)
     return decoded.selectExpr(
         "doc_id", "lang", "source", "bigint(size(tokens)) AS n_tokens", "tokens AS ids",

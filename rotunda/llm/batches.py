@@ -1,6 +1,7 @@
 """Array helpers for the Python that runs inside tasks: bounded chunks, words and hashes."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**20
@@ -31,12 +32,31 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
 
     It is declared nondeterministic only so that the optimizer does not copy it into later filters.
     """
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (compute(texts[chunk]) for texts in batches for chunk in chunks(texts))
+        release_memory()
 
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
+@contextmanager
+def small_batches(spark: SparkSession, limit: int = 8 * 2**20) -> Iterator[None]:
+    """Let the jobs of a block hand Python ``limit`` bytes at a time. A batch is held thrice, outside the heap."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Python workers are reused, and would each keep the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of the consecutive runs of these sizes starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -21,9 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rotunda.expressions import derive, literal
-from rotunda.llm.batches import as_bytes, as_lists, chunks, expand, from_bytes, locate, offsets_of, spans
+from rotunda.llm.batches import (
+    as_bytes, as_lists, chunks, expand, from_bytes, locate, offsets_of, release_memory, small_batches, spans,
+)
 from rotunda.llm.corpus import TEXT, other_columns, read_corpus
 from rotunda.llm.word_tokenizer import WordTokenizer, fold_words
+from rotunda.operators.shaping import stack
 from rotunda.session import scratch_folder
 
 BLOCK_WORDS = 2**23
@@ -72,13 +75,19 @@ def _number_words(batches: Iterator[pa.RecordBatch], schema: pa.Schema, block_wo
             yield rows_of(len(positions), row=batch["row"][chunk], positions=positions)
             yield rows_of(1, words=as_lists([0, len(new)], new), first=[len(listed)])
             listed, room = pa.concat_arrays([listed, new]), room - sizes[chunk].sum()
+    release_memory()
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    return min(int(spark.conf.get(name)) for name in limits)
 
 
 def _stage_by_block(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder, bucketed by ``block``, so that they can be joined without being moved."""
     spark = rows.sparkSession
     table = f"word_blocks_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+    writer = rows.write.bucketBy(_bucket_count(spark), "block")
     writer.saveAsTable(table, "parquet", path=scratch_folder(spark, "word-blocks"), compression="zstd")
     staged = spark.table(table)
     # The table is external, so this takes its name out of the catalog and leaves its files.
@@ -97,14 +106,18 @@ def _encode_sorted(batches: Iterator[pa.RecordBatch], tokenizer: WordTokenizer)
         last_word, last_ids = words.dictionary[-1:], ids[-1:]
 
 
-def _join_by_position(docs: pa.Table, words: pa.Table, id_type: np.dtype) -> pa.Table:
-    bounds, values = from_bytes(words.sort_by("position")["ids"].combine_chunks(), id_type)
-    ids, joined = as_lists(bounds, values.astype(np.int32)), []
-    for positions in docs["positions"].chunks:
-        for chunk in chunks(positions.field(0), _CHUNK_WORDS):
-            offsets, by_byte = zip(*(from_bytes(byte, np.dtype(np.uint8)) for byte in positions[chunk].flatten()))
-            joined.append(expand(as_lists(offsets[0], np.stack(by_byte, axis=1).view("<i4").ravel()), ids))
-    return pa.table({"row": docs["row"], "ids": pa.chunked_array(joined, ids.type)})
+def _join_by_position(block: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+    """The ``ids`` of a block's documents, from their ``positions`` and its encoded words, which come in any order."""
+    docs, words = [], []
+    for batch in block:
+        docs.append(batch.select(["row", "positions"]).filter(batch["positions"].is_valid()))
+        words.append(batch.select(["position", "ids"]).filter(batch["ids"].is_valid()))
+    bounds, values = from_bytes(pa.Table.from_batches(words).sort_by("position")["ids"].combine_chunks(), id_type)
+    ids = as_lists(bounds, values.astype(np.int32))
+    for some in (batch[chunk] for batch in docs for chunk in chunks(batch["positions"].field(0), _CHUNK_WORDS)):
+        offsets, by_byte = zip(*(from_bytes(byte, np.dtype(np.uint8)) for byte in some["positions"].flatten()))
+        positions = as_lists(offsets[0], np.stack(by_byte, axis=1).view("<i4").ravel())
+        yield pa.record_batch({"row": some["row"], "ids": expand(positions, ids)})
 
 
 def encode(docs: DataFrame, tokenizer: WordTokenizer, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -116,7 +129,8 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, block_words: int = BLOCK_W
     split = docs.selectExpr(f"{other_columns(docs, 'text')} AS row", f"split({TEXT}, {_SPACE}) AS words")
     layout = _with_row(split, f"block bigint, positions {_POSITIONS}, first int, words array<string>")
     number = partial(_number_words, schema=to_arrow_schema(layout), block_words=block_words)
-    blocks = _stage_by_block(split.mapInArrow(number, layout))
+    with small_batches(docs.sparkSession):
+        blocks = _stage_by_block(split.mapInArrow(number, layout))
     word_table = (
         blocks.selectExpr("block", "first", "posexplode(words) AS (place, word)")
         .selectExpr("block", "first + place AS position", "word")
@@ -124,10 +138,15 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, block_words: int = BLOCK_W
         .mapInArrow(partial(_encode_sorted, tokenizer=tokenizer), "block bigint, position int, ids binary")
     )
     numbered = blocks.where("positions IS NOT NULL").select("block", "row", "positions")
-    together, id_type = numbered.groupBy("block").cogroup(word_table.groupBy("block")), tokenizer.id_type
-    encoded = together.applyInArrow(
-        lambda block, words: _join_by_position(block, words, id_type), _with_row(split, "ids array<int>")
-    )
+    # Both sides are in the same buckets, so their union is too, and grouping it moves nothing.
+    together = stack([word_table.repartition(_bucket_count(docs.sparkSession), "block"), numbered])
+    id_type = tokenizer.id_type
+
+    def join(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _join_by_position(block, id_type)
+        release_memory()
+
+    encoded = together.groupBy("block").applyInArrow(join, _with_row(split, "ids array<int>"))
     return _unpacked(encoded, "text", "ids")
 
 
