@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rotunda.expressions import derive, named
-from rotunda.llm.corpus import DOCUMENT_KEY, attach, read_corpus, sift, unused_name
+from rotunda.llm.corpus import DOCUMENT_KEY, attach, read_corpus, sift, sift_repeated, unused_name
 from rotunda.operators.joins import lookup
 from rotunda.session import stage
 
@@ -158,9 +158,9 @@ def hash_lines(docs: DataFrame) -> DataFrame:
 
 def overlapping_pairs(hashed: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Each document ``key`` of :func:`hash_lines` with the ``earlier`` ones that it is to be aligned with."""
-    held = hashed.selectExpr("key", "array_distinct(arrays_zip(lines.hash, lines.chars)) AS lines").selectExpr(
-        "key", "size(lines) AS distinct_lines", "inline(lines) AS (hash, chars)"
-    )
+    distinct = hashed.selectExpr("key", "array_distinct(arrays_zip(lines.hash, lines.chars)) AS lines")
+    lines = distinct.selectExpr("key", "size(lines) AS distinct_lines", "inline(lines) AS (hash, chars)")
+    held = sift_repeated(lines, "hash")
     shared = held.groupBy("hash").agg(*named(earlier="min(key)", holders="count(*)")).where("holders > 1")
     telling = (
         f"min(holders) <= {overlap.max_holders} OR sum(chars) >= {overlap.min_common_chars} "
@@ -188,7 +188,8 @@ def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     """
     hashed = stage(hash_lines(docs))
     pairs = stage(overlapping_pairs(hashed, overlap))
-    documents = hashed.selectExpr("key", "struct(doc_id, n_lines, lines) AS document")
+    paired, _ = sift(hashed, "key", pairs.selectExpr("explode(array(key, earlier)) AS key"))
+    documents = paired.selectExpr("key", "struct(doc_id, n_lines, lines) AS document")
     partners = lookup(pairs, documents.withColumnRenamed("key", "earlier"), ["earlier"], "inner")
     own = lookup(documents, pairs, ["key"], "semi")
     schema = StructType.fromDDL(_CUTS)

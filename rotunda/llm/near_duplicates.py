@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rotunda.expressions import derive, named
 from rotunda.llm.batches import as_lists, chunks, text_function
-from rotunda.llm.corpus import DOCUMENT_KEY, TEXT, other_columns, read_corpus, sift, unused_name
+from rotunda.llm.corpus import DOCUMENT_KEY, TEXT, other_columns, read_corpus, sift, sift_repeated, unused_name
 from rotunda.llm.probminhash import band_keys, shingle_texts, spanning_links
 from rotunda.operators.graph import connected_components
 from rotunda.operators.joins import lookup
@@ -77,11 +77,10 @@ def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _group_members(sketches: DataFrame) -> DataFrame:
     """Each ``node`` that shares a bucket, once for each ``leader`` of its buckets."""
-    banded = sketches.dropDuplicates(["node"]).selectExpr("node", "load", "explode(bands) AS key")
-    # Nearly all buckets hold one text, so they are counted on their keys alone before any node is moved.
-    shared = stage(sift(banded, "key", banded.groupBy("key").count().where("count > 1"))[0])
-    buckets = shared.groupBy("key").agg(*named(leader="min(node)", size="count(*)")).where("size > 1")
-    return lookup(shared, buckets, ["key"], "inner").select("leader", "node", "load").distinct()
+    banded = sketches.dropDuplicates(["node"]).selectExpr("node", "load", "explode(bands) AS bucket")
+    shared = sift_repeated(banded, "bucket")
+    buckets = shared.groupBy("bucket").agg(*named(leader="min(node)", size="count(*)")).where("size > 1")
+    return lookup(shared, buckets, ["bucket"], "inner").select("leader", "node", "load").distinct()
 
 
 def _chunk_tiles(members: DataFrame) -> DataFrame:
