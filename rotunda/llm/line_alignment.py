@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from rotunda.expressions import derive, named
 from rotunda.llm.corpus import DOCUMENT_KEY, attach, read_corpus, sift, sift_repeated, unused_name
 from rotunda.operators.joins import lookup
-from rotunda.session import stage
+from rotunda.session import stage, staging
 
 _LINES = r"split(text, '\n')"
 _TRIMMED_LINES = rf"transform({_LINES}, line -> btrim(line, ' \t\r\u000B\u000C'))"
@@ -175,6 +175,20 @@ def overlapping_pairs(hashed: DataFrame, overlap: Overlap = Overlap()) -> DataFr
     return by_line.union(copies).distinct()
 
 
+def _align_pairs(hashed: DataFrame, pairs: DataFrame, min_chars: int) -> DataFrame:
+    """The ``blocks`` and ``kept_runs`` of each document that loses lines. A task holds two documents at a time."""
+    paired, _ = sift(hashed, "key", pairs.selectExpr("explode(array(key, earlier)) AS key"))
+    documents = paired.selectExpr("key", "struct(doc_id, n_lines, lines) AS document")
+    partners = lookup(pairs, documents.withColumnRenamed("key", "earlier"), ["earlier"], "inner")
+    own = lookup(documents, pairs, ["key"], "semi")
+    schema = StructType.fromDDL(_CUTS)
+    return (
+        partners.unionByName(own, allowMissingColumns=True)
+        .repartition("key").sortWithinPartitions("key", "earlier").select("key", "document")
+        .mapInArrow(partial(_align, schema=to_arrow_schema(schema), min_chars=min_chars), schema)
+    )
+
+
 def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Delete from each ``text`` the blocks of lines that it shares with a document of a lower ``doc_id``.
 
@@ -186,20 +200,11 @@ def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     Every row stays, a full copy with an empty text. Null and blank texts are unchanged. Rows with equal
     id and text do not cut each other and get the same result. No rows give no rows.
     """
-    hashed = stage(hash_lines(docs))
-    pairs = stage(overlapping_pairs(hashed, overlap))
-    paired, _ = sift(hashed, "key", pairs.selectExpr("explode(array(key, earlier)) AS key"))
-    documents = paired.selectExpr("key", "struct(doc_id, n_lines, lines) AS document")
-    partners = lookup(pairs, documents.withColumnRenamed("key", "earlier"), ["earlier"], "inner")
-    own = lookup(documents, pairs, ["key"], "semi")
-    schema = StructType.fromDDL(_CUTS)
-    cuts = (
-        partners.unionByName(own, allowMissingColumns=True)
-        .repartition("key").sortWithinPartitions("key", "earlier").select("key", "document")
-        .mapInArrow(partial(_align, schema=to_arrow_schema(schema), min_chars=overlap.min_block_chars), schema)
-    )
     cut, lines = unused_name(docs, "cut"), unused_name(docs, "lines")
-    cuts = stage(cuts.selectExpr("key", f"struct(blocks, kept_runs) AS {cut}"))
+    with staging(docs.sparkSession) as keep:
+        hashed = keep(hash_lines(docs))
+        aligned = _align_pairs(hashed, keep(overlapping_pairs(hashed, overlap)), overlap.min_block_chars)
+        cuts = stage(aligned.selectExpr("key", f"struct(blocks, kept_runs) AS {cut}"))
     touched, untouched = sift(docs, DOCUMENT_KEY, cuts)
     marked = attach(touched, DOCUMENT_KEY, cuts).union(derive(untouched, **{cut: "NULL"}))
     split = derive(marked, **{lines: f"IF({cut} IS NULL, NULL, {_LINES})"})
