@@ -37,11 +37,6 @@ Match = tuple[int, int]
 class Overlap:
     """What counts as an overlap between two documents."""
 
-    # A line held by this many documents at most is rare, and is enough to pair two of them.
-    max_holders: int = 50
-    # Commoner lines pair two documents if they add up to this many characters, or to the whole later one.
-    # So a passage is found however often it was copied, while a shared menu line relates nothing.
-    min_common_chars: int = 200
     # Shorter blocks may be shared by chance. They stay, unless they are the whole of both documents.
     min_block_chars: int = 40
 
@@ -156,18 +151,12 @@ def hash_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_pairs(hashed: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def overlapping_pairs(hashed: DataFrame) -> DataFrame:
     """Each document ``key`` of :func:`hash_lines` with the ``earlier`` ones that it is to be aligned with."""
-    distinct = hashed.selectExpr("key", "array_distinct(arrays_zip(lines.hash, lines.chars)) AS lines")
-    lines = distinct.selectExpr("key", "size(lines) AS distinct_lines", "inline(lines) AS (hash, chars)")
+    lines = hashed.selectExpr("key", "explode(array_distinct(lines.hash)) AS hash")
     held = sift_repeated(lines, "hash")
     shared = held.groupBy("hash").agg(*named(earlier="min(key)", holders="count(*)")).where("holders > 1")
-    telling = (
-        f"min(holders) <= {overlap.max_holders} OR sum(chars) >= {overlap.min_common_chars} "
-        "OR count(*) = max(distinct_lines)"
-    )
-    repeats = lookup(held, shared, ["hash"], "inner").where("key != earlier")
-    by_line = repeats.groupBy("key", "earlier").agg(*named(telling=telling)).where("telling").drop("telling")
+    by_line = lookup(held, shared, ["hash"], "inner").where("key != earlier").select("key", "earlier")
     # A copy of a document that is itself pieced together from earlier ones holds no line that leads to it.
     whole = hashed.where("size(lines) > 0").selectExpr("key", "xxhash64(lines.hash) AS hash")
     copied = whole.groupBy("hash").agg(*named(earlier="min(key)", holders="count(*)")).where("holders > 1")
@@ -203,7 +192,7 @@ def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     cut, lines = unused_name(docs, "cut"), unused_name(docs, "lines")
     with staging(docs.sparkSession) as keep:
         hashed = keep(hash_lines(docs))
-        aligned = _align_pairs(hashed, keep(overlapping_pairs(hashed, overlap)), overlap.min_block_chars)
+        aligned = _align_pairs(hashed, keep(overlapping_pairs(hashed)), overlap.min_block_chars)
         cuts = stage(aligned.selectExpr("key", f"struct(blocks, kept_runs) AS {cut}"))
     touched, untouched = sift(docs, DOCUMENT_KEY, cuts)
     marked = attach(touched, DOCUMENT_KEY, cuts).union(derive(untouched, **{cut: "NULL"}))

@@ -2,6 +2,7 @@
 
 from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -59,11 +60,12 @@ def test_removed_blocks_name_their_place_and_their_source(spark):
     ]
 
 
-def test_a_common_line_pairs_nothing_but_a_common_passage_does(spark):
+@pytest.mark.parametrize("holders", [10, 1000])
+def test_a_shared_line_or_passage_goes_however_many_hold_it(spark, holders):
     menu, passage = text_of("m"), text_of("pqrs")
-    texts = [f"{menu if number % 2 else passage}\n{prose(number, 12)}" for number in range(12)]
-    expected = [text if number % 2 or not number else prose(number, 12) for number, text in enumerate(texts)]
-    assert deduplicated(spark, *texts, overlap=Overlap(max_holders=3)) == expected
+    own = [prose(number, 12) for number in range(2 * holders)]
+    texts = [f"{menu if number % 2 else passage}\n{line}" for number, line in enumerate(own)]
+    assert deduplicated(spark, *texts) == texts[:2] + own[2:]
 
 
 def test_copies_are_emptied_however_many_and_however_short(spark):
