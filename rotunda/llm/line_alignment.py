@@ -1,16 +1,19 @@
 """Line deduplication by pairwise alignment.
 
-Shared lines nominate pairs of documents, patience diff aligns each pair, and the aligned common
-blocks are deleted from the later document. A line pairs its holders only with the first of them, so
-there are never more pairs than lines, and the first occurrence of every line survives.
+Shared passages nominate pairs of documents, patience diff aligns each pair, and the aligned common
+blocks are deleted from the later document. The first occurrence of every line survives.
+
+A document is first aligned with the first holder of each of its passages. A passage that this leaves is
+tried with ever more of its earlier holders, until it is cut or all were tried. The texts are therefore
+those that aligning every pair would give, while most passages cost one pair per holder.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import accumulate, batched, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +21,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rotunda.expressions import derive, named
-from rotunda.llm.corpus import DOCUMENT_KEY, attach, read_corpus, sift, sift_repeated, unused_name
+from rotunda.llm.corpus import DOCUMENT_KEY, attach, read_corpus, sift, uniform, unused_name
 from rotunda.operators.joins import lookup
 from rotunda.session import stage, staging
 
 _LINES = r"split(text, '\n')"
 _TRIMMED_LINES = rf"transform({_LINES}, line -> btrim(line, ' \t\r\u000B\u000C'))"
+_KEY = "key struct<rank: bigint, digest: bigint>"
+_PASSAGES = f"{_KEY}, passages array<struct<hash: bigint, numbers: array<int>>>"
+_BLOCKS = "array<struct<first_line: int, n_lines: int, shared_with: bigint>>"
 _CUTS = (
-    "key struct<rank: bigint, digest: bigint>, "
-    "blocks array<struct<first_line: int, n_lines: int, shared_with: bigint>>, kept_runs array<array<int>>"
+    f"{_KEY}, blocks {_BLOCKS}, kept_runs array<array<int>>, "
+    "sought array<struct<hash: bigint, holders: bigint, numbers: array<int>>>"
 )
 _ROWS_PER_BATCH = 1024
+# Each pass reaches this many times as many holders of a passage. That affects the cost, never the texts.
+_WIDENING = 16
 
 Match = tuple[int, int]
 
@@ -86,26 +94,56 @@ def patience_diff(left: Sequence, right: Sequence) -> list[Match]:
 
 
 class _LaterDocument:
-    """The non-blank lines of a document, indexed once so that each partner costs only its own length."""
+    """The repeated lines of a document, indexed once so that each partner costs only its own length."""
 
-    def __init__(self, lines: list[dict]):
-        self._lines = lines
-        self._places = defaultdict(list)
-        for place, line in enumerate(lines):
-            self._places[line["hash"]].append(place)
+    def __init__(self, lines: list[dict], n_filled: int):
+        self._lines, self._n_filled = lines, n_filled
+        self._indexes = defaultdict(list)
+        for index, line in enumerate(lines):
+            self._indexes[line["hash"]].append(index)
 
-    def common_blocks(self, earlier: list[int], min_chars: int) -> Iterator[range]:
+    def common_blocks(self, earlier: list[int], places: list[int], n_filled: int, min_chars: int) -> Iterator[range]:
         """The line numbers of each block that is aligned, unbroken in both documents and long enough."""
-        there = [place for place, line in enumerate(earlier) if line in self._places]
-        here = sorted(place for line in {earlier[place] for place in there} for place in self._places[line])
-        matches = patience_diff([self._lines[place]["hash"] for place in here], [earlier[place] for place in there])
-        shifts = ((here[i] - number, there[j] - number, self._lines[here[i]]) for number, (i, j) in enumerate(matches))
+        there = [index for index, line in enumerate(earlier) if line in self._indexes]
+        common = [earlier[index] for index in there]
+        here = [self._lines[index] for index in sorted(index for line in set(common) for index in self._indexes[line])]
+        matches = patience_diff([line["hash"] for line in here], common)
+        shifts = ((here[i]["place"] - step, places[there[j]] - step, here[i]) for step, (i, j) in enumerate(matches))
         for _, run in groupby(shifts, key=lambda shifted: shifted[:2]):
             block = [line for *_, line in run]
-            if sum(line["chars"] for line in block) >= min_chars or len(block) == len(self._lines) == len(earlier):
+            if sum(line["chars"] for line in block) >= min_chars or len(block) == self._n_filled == n_filled:
                 yield range(block[0]["number"], block[-1]["number"] + 1)
 
 
+def _shortest_blocks(run: list[dict], min_chars: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of stretches of an unbroken run, such that every possible block is a union of some.
+
+    They are the shortest block that starts at each line and that ends at each line. A line that is a block by
+    itself is also taken with the next, since this document or a later one may have blank lines between the two.
+    """
+    ends = [0, *accumulate(line["chars"] for line in run)]
+    for index in range(len(run)):
+        if (stop := bisect_left(ends, ends[index] + min_chars, index + 1)) <= len(run):
+            yield index, stop
+            if stop == index + 1 < len(run):
+                yield index, stop + 1
+        if (start := bisect_right(ends, ends[index + 1] - min_chars, 0, index + 1) - 1) >= 0:
+            yield start, index + 1
+
+
+def _list_passages(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[dict]:
+    """Each document's shortest blocks and the document as a whole, by ``hash``, with their line ``numbers``."""
+    for document in (row for batch in batches for row in batch.to_pylist()):
+        passages = defaultdict(set)
+        for _, adjacent in groupby(enumerate(document["lines"]), key=lambda item: item[1]["place"] - item[0]):
+            run = [line for _, line in adjacent]
+            hashes = tuple(line["hash"] for line in run)
+            whole = [(0, len(run))] if len(run) == document["n_filled"] else []
+            for start, stop in {*_shortest_blocks(run, min_chars), *whole}:
+                passages[hash(hashes[start:stop])].update(range(run[start]["number"], run[stop - 1]["number"] + 1))
+        yield {"key": document["key"], "passages": [(name, sorted(numbers)) for name, numbers in passages.items()]}
+
+
 def _kept_runs(blocks: Iterable[range], n_lines: int) -> Iterator[list[int]]:
     """The first line, from 1, and the length of each run outside the blocks, which come sorted by start."""
     start = 0
@@ -115,29 +153,46 @@ def _kept_runs(blocks: Iterable[range], n_lines: int) -> Iterator[list[int]]:
         start = max(start, block.stop)
 
 
-def _cut_documents(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[dict]:
-    """Align rows sorted by ``key``: first a document's own lines, then those of each partner in turn."""
-    rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["document"]))
+def _cut_documents(batches: Iterator[pa.RecordBatch], min_chars: int, reach: int) -> Iterator[dict]:
+    """Align rows sorted by ``key``: first a document's ``own`` lines, then those of each ``partner`` in turn.
+
+    A passage stays ``sought`` if some of it is left and it has more holders than were within ``reach``.
+    """
+    rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["own"], batch["partner"]))
     for key, documents in groupby(rows, key=lambda row: row[0]):
         own = next(documents)[1].as_py()
-        later = _LaterDocument(own["lines"])
-        found = [
-            (block, partner["doc_id"].as_py())
-            for _, partner in documents
-            for block in later.common_blocks(partner["lines"].values.field("hash").to_pylist(), min_chars)
-        ]
-        if found:
-            found.sort(key=lambda cut: cut[0].start)
-            yield {
-                "key": key,
-                "blocks": [(block.start, len(block), doc_id) for block, doc_id in found],
-                "kept_runs": list(_kept_runs((block for block, _ in found), own["n_lines"])),
-            }
-
-
-def _align(batches: Iterator[pa.RecordBatch], schema: pa.Schema, min_chars: int) -> Iterator[pa.RecordBatch]:
-    for cuts in batched(_cut_documents(batches, min_chars), _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(cuts), schema)
+        later, blocks = _LaterDocument(own["lines"], own["n_filled"]), [tuple(old.values()) for old in own["blocks"]]
+        left = {number for passage in own["sought"] for number in passage["numbers"]}
+        for *_, row in documents:
+            doc_id, *earlier = row.as_py().values()
+            for block in later.common_blocks(*earlier, min_chars):
+                if not left.isdisjoint(block):
+                    left.difference_update(block)
+                    blocks.append((block.start, len(block), doc_id))
+            if not left:
+                break
+        blocks.sort(key=lambda block: block[0])
+        yield {
+            "key": key,
+            "blocks": blocks,
+            "kept_runs": list(_kept_runs((range(first, first + size) for first, size, _ in blocks), own["n_lines"])),
+            "sought": [
+                passage | {"numbers": numbers}
+                for passage in own["sought"]
+                if passage["holders"] > reach and (numbers := sorted(left.intersection(passage["numbers"])))
+            ],
+        }
+
+
+def _map_rows(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], ddl: str) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for results in batched(function(batches), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
+
+    return rows.mapInArrow(in_batches, schema)
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:
@@ -151,31 +206,57 @@ def hash_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_pairs(hashed: DataFrame) -> DataFrame:
-    """Each document ``key`` of :func:`hash_lines` with the ``earlier`` ones that it is to be aligned with."""
-    lines = hashed.selectExpr("key", "explode(array_distinct(lines.hash)) AS hash")
-    held = sift_repeated(lines, "hash")
-    shared = held.groupBy("hash").agg(*named(earlier="min(key)", holders="count(*)")).where("holders > 1")
-    by_line = lookup(held, shared, ["hash"], "inner").where("key != earlier").select("key", "earlier")
-    # A copy of a document that is itself pieced together from earlier ones holds no line that leads to it.
-    whole = hashed.where("size(lines) > 0").selectExpr("key", "xxhash64(lines.hash) AS hash")
-    copied = whole.groupBy("hash").agg(*named(earlier="min(key)", holders="count(*)")).where("holders > 1")
-    copies = lookup(whole, copied, ["hash"], "inner").where("key != earlier").select("key", "earlier")
-    return by_line.union(copies).distinct()
-
-
-def _align_pairs(hashed: DataFrame, pairs: DataFrame, min_chars: int) -> DataFrame:
-    """The ``blocks`` and ``kept_runs`` of each document that loses lines. A task holds two documents at a time."""
-    paired, _ = sift(hashed, "key", pairs.selectExpr("explode(array(key, earlier)) AS key"))
-    documents = paired.selectExpr("key", "struct(doc_id, n_lines, lines) AS document")
-    partners = lookup(pairs, documents.withColumnRenamed("key", "earlier"), ["earlier"], "inner")
-    own = lookup(documents, pairs, ["key"], "semi")
-    schema = StructType.fromDDL(_CUTS)
-    return (
-        partners.unionByName(own, allowMissingColumns=True)
-        .repartition("key").sortWithinPartitions("key", "earlier").select("key", "document")
-        .mapInArrow(partial(_align, schema=to_arrow_schema(schema), min_chars=min_chars), schema)
+def _repeated_lines(hashed: DataFrame) -> DataFrame:
+    """The documents with only those ``lines`` that may occur twice, each with its ``place`` among ``n_filled``."""
+    lines = hashed.selectExpr("*", "size(lines) AS n_filled", "posexplode(lines) AS (place, line)").drop("lines")
+    repeated = hashed.selectExpr("explode(lines.hash) AS key").groupBy("key").count().where("count > 1")
+    return sift(lines, "line.hash", repeated)[0].groupBy("key", "doc_id", "n_lines", "n_filled").agg(
+        *named(lines="sort_array(collect_list(struct(place, line.number, line.hash, line.chars)))")
+    )
+
+
+def _further_pairs(pending: DataFrame, passages: DataFrame, tried: int, reach: int) -> DataFrame:
+    """Each pending document ``key`` with the next ``earlier`` holders of the passages that it still seeks.
+
+    Every holder has a fixed turn below the number of holders, and those from ``tried`` up to ``reach`` are due.
+    Turns are drawn rather than ranked, so no task has to sort the holders of a common passage.
+    """
+    sought = pending.selectExpr("key", "inline(sought)")
+    holding = lookup(passages, sought.select("hash", "holders").distinct(), ["hash"], "inner")
+    turn = f"floor({uniform('key', 'hash')} * holders)"
+    due = holding.where(f"{turn} BETWEEN {tried} AND {reach - 1}").selectExpr("hash", "key AS earlier")
+    return lookup(sought, due, ["hash"], "inner").where("earlier < key").select("key", "earlier").distinct()
+
+
+def _align_pairs(documents: DataFrame, pending: DataFrame, pairs: DataFrame, min_chars: int, reach: int) -> DataFrame:
+    """The pending documents after aligning ``pairs``, with their ``kept_runs``. A task holds two at a time."""
+    offered = documents.select(named(earlier="key", partner="struct(doc_id, lines.hash, lines.place, n_filled)"))
+    own = lookup(documents, pending, ["key"], "inner").select(
+        "key", *named(own="struct(n_lines, n_filled, lines, blocks, sought)")
     )
+    rows = lookup(pairs, offered, ["earlier"], "inner").unionByName(own, allowMissingColumns=True)
+    in_turn = rows.repartition("key").sortWithinPartitions("key", "earlier").select("key", "own", "partner")
+    return _map_rows(in_turn, partial(_cut_documents, min_chars=min_chars, reach=reach), _CUTS)
+
+
+def _find_cuts(documents: DataFrame, min_chars: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``blocks`` and ``kept_runs`` of each document of :func:`_repeated_lines` that loses lines."""
+    listed = _map_rows(documents, partial(_list_passages, min_chars=min_chars), _PASSAGES)
+    passages = keep(listed.selectExpr("key", "inline(passages)"))
+    shared = passages.groupBy("hash").agg(*named(earlier="min(key)", holders="count(*)")).where("holders > 1")
+    repeats = keep(lookup(passages, shared, ["hash"], "inner").where("key != earlier").groupBy("key").agg(
+        *named(sought="collect_list(struct(hash, holders, numbers))", firsts="collect_set(earlier)")
+    ))
+    pending = repeats.selectExpr("key", f"CAST(array() AS {_BLOCKS}) AS blocks", "sought")
+    pairs = repeats.selectExpr("key", "explode(firsts) AS earlier")
+    # Of two holders, the first is the only earlier one.
+    passes = aligned = keep(_align_pairs(documents, pending, pairs, min_chars, reach=2))
+    tried, reach = 0, _WIDENING
+    while not (pending := aligned.where("size(sought) > 0").drop("kept_runs")).isEmpty():
+        pairs = _further_pairs(pending, passages, tried, reach)
+        aligned = keep(_align_pairs(documents, pending, pairs, min_chars, reach))
+        passes, tried, reach = passes.union(aligned), reach, reach * _WIDENING
+    return passes.where("size(sought) = 0 AND size(blocks) > 0")
 
 
 def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -183,16 +264,17 @@ def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
 
     Adds ``removed_lines`` and ``removed_blocks``: each block's ``first_line`` from 0, its ``n_lines`` and
     the document that it is ``shared_with``. Lines are compared without the white space around them.
-    Blank lines are not compared, and go only from inside a block. A block that was moved past a longer one
-    is not aligned and stays, as do lines repeated within one document.
+    Blank lines are not compared, and go only from inside a block. A block stays if it aligns with none of
+    its earlier holders, such as one moved past a longer one, and so do lines repeated within one document.
 
     Every row stays, a full copy with an empty text. Null and blank texts are unchanged. Rows with equal
     id and text do not cut each other and get the same result. No rows give no rows.
     """
     cut, lines = unused_name(docs, "cut"), unused_name(docs, "lines")
     with staging(docs.sparkSession) as keep:
-        hashed = keep(hash_lines(docs))
-        aligned = _align_pairs(hashed, keep(overlapping_pairs(hashed)), overlap.min_block_chars)
+        with staging(docs.sparkSession) as keep_briefly:
+            documents = keep(_repeated_lines(keep_briefly(hash_lines(docs))))
+        aligned = _find_cuts(documents, overlap.min_block_chars, keep)
         cuts = stage(aligned.selectExpr("key", f"struct(blocks, kept_runs) AS {cut}"))
     touched, untouched = sift(docs, DOCUMENT_KEY, cuts)
     marked = attach(touched, DOCUMENT_KEY, cuts).union(derive(untouched, **{cut: "NULL"}))

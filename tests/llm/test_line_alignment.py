@@ -1,6 +1,7 @@
 """Aligned blocks leave the later document, and nothing else changes."""
 
-from itertools import combinations, pairwise
+import random
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from hypothesis import given
@@ -68,6 +69,37 @@ def test_a_shared_line_or_passage_goes_however_many_hold_it(spark, holders):
     assert deduplicated(spark, *texts) == texts[:2] + own[2:]
 
 
+@pytest.mark.parametrize("others", [1, 300])
+def test_a_block_goes_if_any_earlier_holder_aligns_with_it(spark, others):
+    orders = ["abcde"] * others + ["deabc", "abcde"] * 20
+    results = deduplicated(spark, *(f"{prose(number, 12)}\n{text_of(order)}" for number, order in enumerate(orders)))
+    assert [number for number, text in enumerate(results) if text_of("de") in text] == [0, others]
+
+
+def aligned_with_all(text, earlier_texts):
+    lines, gone = text.split("\n"), set()
+    numbers = [number for number, line in enumerate(lines) if line]
+    for earlier in (list(filter(None, other.split("\n"))) for other in earlier_texts):
+        here = [place for place, number in enumerate(numbers) if lines[number] in earlier]
+        there = [place for place, line in enumerate(earlier) if line in lines]
+        common = patience_diff([lines[numbers[place]] for place in here], [earlier[place] for place in there])
+        matches = enumerate((here[i], there[j]) for i, j in common)
+        for _, run in groupby(matches, key=lambda match: (match[1][0] - match[0], match[1][1] - match[0])):
+            block = [numbers[i] for _, (i, _) in run]
+            if sum(len(lines[number]) for number in block) >= 40 or len(block) == len(numbers) == len(earlier):
+                gone.update(range(block[0], block[-1] + 1))
+    return "\n".join(line for number, line in enumerate(lines) if number not in gone)
+
+
+def test_texts_are_those_of_aligning_every_pair(spark):
+    chance = random.Random(5)
+    pool = ["", "", *(prose(number, words) for number, words in enumerate([1, 1, 2, 3, 4, 5, 12, 12, 12, 12]))]
+    texts = [
+        "\n".join(chance.choices([*pool, prose(("own", number), 12)], k=chance.randint(1, 12))) for number in range(400)
+    ]
+    assert deduplicated(spark, *texts) == [aligned_with_all(text, texts[:number]) for number, text in enumerate(texts)]
+
+
 def test_copies_are_emptied_however_many_and_however_short(spark):
     pieced = f"{text_of('a')}\nYes.\n{text_of('b')}"
     texts = [text_of("ax"), text_of("by."), "No.", "No.", *[pieced] * 3000]
