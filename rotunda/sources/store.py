@@ -202,9 +202,15 @@ class Store(_Snapshot):
             return draft.replace(table, rows, partition_by)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of stopped runs. Ask only while no job is writing here."""
+        """Folders of replaced versions and partitions, and of stopped runs. Ask only while no job is writing here."""
         used = tuple(folder.removeprefix(self.folder) for table in self for folder in self.folders(table))
-        return [found for found in Location(self.spark, self.folder).glob("*/load_id=*") if not found.endswith(used)]
+        swapped = tuple(parent for folder in used if "/load_id=" in (parent := folder.rpartition("/")[0]))
+        return [
+            found
+            for load in Location(self.spark, self.folder).glob("*/load_id=*")
+            for found in (Location(self.spark, load).glob("*=*") if load.endswith(swapped) else [load])
+            if not found.endswith(used)
+        ]
 
     def _latest_version(self) -> int:
         """Versions are consecutive, so the last is found by bisection rather than by listing all."""

@@ -82,6 +82,19 @@ def test_replaced_folders_are_listed_but_left_alone(spark, store):
     assert old.count() == 1
 
 
+def test_only_the_dropped_partitions_of_a_swapped_load_are_unused(spark, store):
+    def swap(days, dropped):
+        with store.commit() as draft:
+            rows = spark.createDataFrame([(day, 1) for day in days], "day string, n int")
+            draft.swap_partitions("t", rows, ["day"], dropped)
+        return [Path(folder.removeprefix("file:")) for folder in reopened(store).unused_folders()]
+
+    assert swap(["a", "b"], []) == []
+    first = Path(store.folders("t")[0]).parent
+    assert swap(["b"], ["b"]) == [first / "day=b"]
+    assert swap(["a"], ["a"]) == [first]
+
+
 def stand_in_session(master, setting):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
