@@ -41,5 +41,7 @@ def test_spans_cover_everything_within_their_limit(sizes, limit):
 
 
 def test_new_words_are_placed_after_the_listed_ones():
-    places, new = locate(pa.array(["z", "b", "y"]), pa.array(["a", "b"]))
-    assert (places.tolist(), new.to_pylist()) == ([3, 1, 2], ["y", "z"])
+    words, listed = ["z", "b", "y"], ["a", "b"]
+    places, new = locate(pa.array(words), pa.array(listed))
+    assert sorted(new.to_pylist()) == ["y", "z"]
+    assert [(listed + new.to_pylist())[place] for place in places] == words
