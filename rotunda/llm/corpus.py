@@ -14,9 +14,16 @@ TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 
-TEXT = "make_valid_utf8(coalesce(text, ''))"
+
+def valid_text(column: str) -> str:
+    """A column as text that Python can take: empty if null, and with U+FFFD for bytes that are not UTF-8."""
+    return f"make_valid_utf8(coalesce({column}, ''))"
+
+
+TEXT = valid_text("text")
 WORD = literal(r"[^\x20\x09-\x0D]+")
 
 # Identifies and orders documents. Rows with equal id and text are one document.

@@ -4,12 +4,14 @@ import os
 import random
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rotunda.llm.corpus import TABLES
 from rotunda.llm.word_tokenizer import DEFAULT_FILE
+from tests.support import in_order
 
 # Names that the operators use for working columns, and names that need quoting.
 CLASHING = (
@@ -61,5 +63,13 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def corpus_sql(data_dir: str, sql: str) -> list[tuple]:
+    """The sorted rows of a DuckDB query over the corpus tables in ``data_dir``."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return in_order(connection.sql(sql).fetchall())
+
+
 def library_tokenizer() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
