@@ -1,28 +1,36 @@
-"""Hand-made corrections, given as one row per fixed field: key, ``field_name`` and ``new_value``."""
+"""Hand-made corrections, given as one row per fixed field: key, ``field_name`` and ``new_value``.
+
+Corrections may also be marked ``ambiguous``, if their key names more than one row. Those change nothing.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from rotunda.expressions import derive, literals, named
+from rotunda.operators.shaping import with_defaults
 
 # The field name under which a correction excludes its row; the value is the reason.
 EXCLUSION = "exclusion_reason"
 
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame, keys: Sequence[str], cells: Sequence[str]) -> DataFrame:
-    """Set the corrected cells, nulls included, and add ``patched``, ``excluded`` and ``exclusion_reason``.
+    """Set the corrected cells, nulls too, and add ``patched``, ``excluded``, ``exclusion_reason`` and ``ambiguous``.
 
     A patched row loses its ``overflow``. Excluded rows are patched too. Corrections of unknown
     fields or rows have no effect. The corrections are first folded into one row per key, which Spark
     broadcasts as long as it is small; beyond that the join shuffles on a key that is unique.
     """
     is_patch, is_exclusion = f"field_name IN ({literals(cells)})", f"field_name = '{EXCLUSION}'"
-    per_row = corrections.where(f"{is_patch} OR {is_exclusion}").groupBy(*keys).agg(*named(
-        changes="map_from_entries(collect_set(struct(field_name, struct(new_value))))", patched=f"bool_or({is_patch})"
+    known = with_defaults(corrections, ambiguous="false").where(f"{is_patch} OR {is_exclusion}")
+    per_row = known.groupBy(*keys).agg(*named(
+        changes="map_from_entries(collect_set(IF(ambiguous, NULL, struct(field_name, struct(new_value)))))",
+        patched=f"bool_or({is_patch} AND NOT ambiguous)",
+        ambiguous="bool_or(ambiguous)",
     ))
     # Searching the map here leaves only a null check for each cell of the large table.
-    fixes = per_row.selectExpr(*keys, "patched", *(f"changes['{name}'] AS _{name}" for name in (*cells, EXCLUSION)))
+    changes = (f"changes['{name}'] AS _{name}" for name in (*cells, EXCLUSION))
+    fixes = per_row.selectExpr(*keys, "patched", "ambiguous", *changes)
     return rows.join(fixes, list(keys), "left").selectExpr(
         *(name for name in rows.columns if name not in (*cells, "overflow")),
         *(f"IF(_{cell} IS NULL, {cell}, _{cell}.new_value) AS {cell}" for cell in cells),
@@ -30,18 +38,20 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame, keys: Sequence[st
         "coalesce(patched, false) AS patched",
         f"_{EXCLUSION} IS NOT NULL AS excluded",
         f"_{EXCLUSION}.new_value AS exclusion_reason",
+        "coalesce(ambiguous, false) AS ambiguous",
     )
 
 
 def audit_corrections(rows: DataFrame, corrections: DataFrame, keys: Sequence[str], cells: Sequence[str]) -> DataFrame:
     """Each correction with the value it replaces and its ``outcome``.
 
-    The outcome is ``no_row``, ``excluded``, ``unknown_field``, ``unchanged`` or ``changed``.
+    The outcome is ``no_row``, ``ambiguous``, ``excluded``, ``unknown_field``, ``unchanged`` or ``changed``. An
+    ambiguous correction is listed with each row that it could mean.
     """
     corrected = rows.join(corrections.select(*keys), list(keys), "semi")
     values = corrected.selectExpr(*keys, f"array({', '.join(cells)}) AS _cells")
     placed = derive(
-        corrections.join(values, list(keys), "left"),
+        with_defaults(corrections, ambiguous="false").join(values, list(keys), "left"),
         _place=f"int(array_position(array({literals(cells)}), field_name))",
     )
     return derive(placed, old_value="get(_cells, _place - 1)").selectExpr(
@@ -51,6 +61,7 @@ def audit_corrections(rows: DataFrame, corrections: DataFrame, keys: Sequence[st
         "new_value",
         f"""CASE
             WHEN _cells IS NULL THEN 'no_row'
+            WHEN ambiguous THEN 'ambiguous'
             WHEN field_name = '{EXCLUSION}' THEN 'excluded'
             WHEN _place = 0 THEN 'unknown_field'
             WHEN old_value <=> new_value THEN 'unchanged'

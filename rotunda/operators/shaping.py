@@ -26,6 +26,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def with_defaults(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add those of the given columns that ``rows`` lacks."""
+    absent = {name: sql for name, sql in expressions.items() if name not in rows.columns}
+    return derive(rows, **absent) if absent else rows
+
+
 def swap_columns(rows: DataFrame, first: str, second: str) -> DataFrame:
     """Exchange the values of two columns."""
     return derive(rows, **{first: second, second: first})

@@ -1,13 +1,24 @@
-"""Merge by natural key with stable surrogate ids."""
+"""Merging by key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rotunda.operators.joins import lookup
 from rotunda.operators.ordering import number_rows
 from rotunda.operators.shaping import stack
 
 
+def upsert_rows(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
+) -> DataFrame:
+    """The stored table with ``incoming`` in place of the rows of the same keys; a null key is one like any other.
+
+    If ``replaced`` is given, it lists the keys whose rows go, so a key can also be left without any.
+    """
+    return lookup(stored, incoming if replaced is None else replaced, keys, "anti").unionByName(incoming)
+
+
 def upsert_with_ids(
     stored: DataFrame, incoming: DataFrame, key: str, arrival: str, insert_only: Sequence[str] = ()
 ) -> DataFrame:

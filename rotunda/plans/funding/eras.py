@@ -1,7 +1,8 @@
 """The three funding sources in one layout, with one vocabulary and one sign for returns.
 
 ``kind`` is ``gift``, ``return``, ``loan`` or ``balance`` (a forgiven or carried loan, which moves no
-money). Each aligned era also keeps the columns that tell its repeated rows apart.
+money). Each aligned era also keeps the columns that tell its repeated rows apart, and the
+``file_path`` of rows that came in a landed file.
 """
 
 from functools import partial
@@ -58,6 +59,7 @@ def align_archive(contributions: DataFrame) -> DataFrame:
         contributions,
         "archive",
         SHEET_ROW,
+        ("file_path",),
         txn_date="contr_date",
         kind="""CASE
             WHEN transaction_sub_type IN ('Loan', 'Loan Repayment') THEN 'loan'
@@ -95,7 +97,7 @@ def align_live(transactions: DataFrame) -> DataFrame:
         transactions,
         "live",
         SHEET_ROW,
-        (*TRANSACTION, *STATEMENT_ORDER),
+        (*TRANSACTION, *STATEMENT_ORDER, "file_path"),
         txn_date="transaction_date",
         kind=f"""CASE
             WHEN transaction_type = 'Loan Received' THEN 'loan'

@@ -1,7 +1,7 @@
 """From landed workbooks and downloads to the funding ledger.
 
-Their rows are appended, still raw, to the stored raw tables, under a sheet and row number that a
-correction can name. From there they take the same way as any other row.
+Their rows are registered, still raw, under a sheet and row number that a correction can name. From there
+they take the same way as any other row.
 """
 
 from functools import partial
@@ -9,63 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive, named
-from rotunda.operators.joins import lookup
-from rotunda.operators.ordering import number_rows, running
-from rotunda.operators.shaping import stack
-from rotunda.plans.funding.ledger import LEDGER_COLUMNS, funding_ledger
-from rotunda.plans.loads import archive, landed, legacy, live
-from rotunda.schemas import SHEET_ROW
-from rotunda.session import concurrently, scratch_folder, stage
+from rotunda.plans.funding.ledger import funding_ledger, ledger_book
+from rotunda.plans.loads import archive, legacy, live
+from rotunda.plans.loads.registry import register_landed_files
+from rotunda.session import concurrently, scratch_folder
 from rotunda.settings import Settings
-from rotunda.sources.store import Store, job_store
-from rotunda.sources.tables import has_table, read_if_present, read_landed_files, read_raw_rows
-
-ORIGIN = ("file_path", "sheet_number", "original_row_number")
-
-_TAB = ("file_path", "sheet_number")
-_TARGETS = {"live": "live_rows", "archive": "archive_rows"}
-
-
-def append_tabs(stored: DataFrame, rows: DataFrame, files: DataFrame) -> DataFrame:
-    """A raw table with the ``rows`` of landed ``files`` appended, and the ``ORIGIN`` of each of those.
-
-    Tabs are taken by landing day, path and position. One whose sheet is there already goes on below
-    that sheet's last row, without its header. So files of a later day never renumber earlier rows.
-    """
-    tabs = rows.groupBy(*_TAB, "source_sheet").agg(*named(length="max(source_row_number) - 1"))
-    queue = number_rows(stage(tabs.join(files, "file_path")), ["landed_on", *_TAB], "place")
-    ends = running(queue, ["source_sheet"], "place", "sum", "length", "appended")
-    held = stored.groupBy("source_sheet").agg(*named(held="max(source_row_number) - 1"))
-    shifts = lookup(ends, held, ["source_sheet"]).select(*_TAB, *named(
-        landed_at="CAST(landed_on AS timestamp_ntz)", shift="coalesce(held, 0) + appended - length"
-    ))
-    moved = derive(
-        lookup(rows, stage(shifts), _TAB),
-        original_row_number="source_row_number",
-        source_row_number="source_row_number + shift",
-    )
-    return stack([stored, moved.select(*stored.columns, *ORIGIN)])
-
-
-def extend_raw_tables(store: Store, stored: dict[str, DataFrame], workbooks: DataFrame, downloads: DataFrame) -> None:
-    """Publish the extended ``live_rows`` and ``archive_rows``, an account of the ``files``, and their ``quarantine``.
-
-    The result follows from the inputs alone, which stay as they are, so a rerun appends nothing twice.
-    """
-    files = stage(stack([workbooks, downloads]).select("file_path", "landed_on"))
-    decoded = landed.decode_files(workbooks, downloads)
-    # A download is one tab that is named after its file.
-    transactions = derive(
-        decoded.transactions, source_sheet="coalesce(source_sheet, file_path)", sheet_number="coalesce(sheet_number, 1)"
-    )
-    arrived = {"live_rows": transactions, "archive_rows": decoded.archive}
-    extended = concurrently(store.spark, [partial(append_tabs, stored[name], arrived[name], files) for name in arrived])
-    fates = {**arrived, "other_rows": decoded.other}
-    counted = stack([files, *(rows.selectExpr("file_path", f"'{name}' AS fate") for name, rows in fates.items())])
-    accounts = counted.groupBy("file_path").agg(*named(**{name: f"count_if(fate = '{name}')" for name in fates}))
-    with store.commit() as draft:
-        draft.replace_all(**dict(zip(arrived, extended)), files=accounts, quarantine=decoded.problems)
+from rotunda.sources.store import job_store
+from rotunda.sources.tables import has_table, read_if_present
 
 
 def _load_legacy(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> None:
@@ -85,24 +35,8 @@ def landed_files_to_ledger(
     Raw tables that do not exist count as empty. Later jobs in the same warehouse build on the result.
     """
     out_dir = out_dir or scratch_folder(spark, "warehouse")
-    store_of, rows_of = partial(job_store, spark, out_dir), partial(read_raw_rows, spark, data_dir, out_dir)
-    raw = store_of("landed_files_to_ledger")
-    extend_raw_tables(
-        raw,
-        {name: read_if_present(spark, data_dir, name) for name in _TARGETS.values()},
-        *(read_landed_files(spark, data_dir, kind) for kind in ("workbook", "download")),
-    )
-    corrections = read_if_present(spark, data_dir, "live_corrections")
-    concurrently(spark, [
-        partial(live.load_transactions, store_of("live_transactions_load"), rows_of("live_rows"), corrections),
-        partial(archive.load_contributions, store_of("archive_contributions_load"), rows_of("archive_rows")),
-        partial(_load_legacy, spark, data_dir, out_dir, settings),
-    ])
-    origins = stack(
-        raw.read(name).where("file_path IS NOT NULL").select(
-            "file_path", *named(era=f"'{era}'", source_ref=f"concat_ws(':', {', '.join(SHEET_ROW)})")
-        )
-        for era, name in _TARGETS.items()
-    )
-    ledger = funding_ledger(spark, data_dir, out_dir)
-    return ledger.join(origins, ["era", "source_ref"], "left").select(*LEDGER_COLUMNS, "file_path")
+    register_landed_files(spark, data_dir, out_dir)
+    loads = live.live_transactions_load, archive.archive_contributions_load, partial(_load_legacy, settings=settings)
+    concurrently(spark, [partial(load, spark, data_dir, out_dir) for load in loads])
+    funding_ledger(spark, data_dir, out_dir)
+    return ledger_book(job_store(spark, out_dir, "funding_ledger").read("entries"), "file_path")

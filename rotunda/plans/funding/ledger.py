@@ -13,6 +13,7 @@ from rotunda.plans.funding.eras import ALIGNED_COLUMNS, Eras, read_eras, read_le
 from rotunda.plans.loads.legacy import RECORD
 from rotunda.plans.loads.live_updates import STATEMENT_ORDER, TRANSACTION
 from rotunda.session import materialize
+from rotunda.sources.raw_rows import is_up_to_date, raw_version
 from rotunda.sources.store import Store, job_store
 
 # The live source is accurate from this day on; before it the legacy source is believed.
@@ -33,6 +34,7 @@ _BOOK = f"""CASE
     WHEN {_MOVES_MONEY} THEN 'ledger'
     ELSE 'left_out' END"""
 
+_SHEETS = ("archive_rows", "live_rows")
 _LOADS = ("archive_contributions_load", "legacy_donations_load", "live_transactions_load")
 
 
@@ -48,21 +50,22 @@ def stated_once(eras: Eras) -> DataFrame:
 
     Archive rows have no id, so equal ones all stay; the same goes for legacy records without one.
     """
-    records = derive(eras.legacy, own_ref="IF(id IS NULL, source_ref, NULL)")
+    records = derive(eras.legacy, own_ref="IF(id IS NULL, source_ref, NULL)", file_path="string(NULL)")
     parts = (
         derive(eras.archive, source_rows="1L"),
         summarize_with_first(records, ["id", "own_ref"], RECORD, source_rows="count(*)"),
         summarize_with_last(eras.live, TRANSACTION, STATEMENT_ORDER, source_rows="count(*)"),
     )
-    return stack(part.selectExpr(*ALIGNED_COLUMNS, "source_rows") for part in parts)
+    return stack(part.selectExpr(*ALIGNED_COLUMNS, "source_rows", "file_path") for part in parts)
 
 
 def build_ledger(eras: Eras) -> DataFrame:
     """Each dated gift, return and loan of the three eras, once."""
-    return computed_once(with_keys(stated_once(eras).where(f"{_BOOK} = 'ledger'").drop("source_rows")), "ledger")
+    entries = stated_once(eras).where(f"{_BOOK} = 'ledger'")
+    return computed_once(with_keys(entries.select(*ALIGNED_COLUMNS)), "ledger")
 
 
-def publish_ledger(store: Store, eras: Eras, built_on: dict[str, int] | None = None) -> None:
+def publish_ledger(store: Store, eras: Eras, **facts: object) -> None:
     """Publish ``entries``, partitioned into the books ``ledger``, ``balances`` and ``left_out``, and ``era_counts``.
 
     The eras are computed once. Every source row is counted in some entry, so the counts come from those.
@@ -74,23 +77,25 @@ def publish_ledger(store: Store, eras: Eras, built_on: dict[str, int] | None = N
             left_out_rows="sum(source_rows) - count_if(book = 'ledger')",
             balance_rows="count_if(book = 'balances')",
         )))
-        draft.facts["built_on"] = built_on
+        draft.facts.update(facts)
 
 
 def _load_versions(spark: SparkSession, out_dir: str | None) -> dict[str, int]:
     return {name: job_store(spark, out_dir, name).version for name in _LOADS if out_dir}
 
 
-def _ledger_book(entries: DataFrame) -> DataFrame:
-    return entries.where("book = 'ledger'").selectExpr(*LEDGER_COLUMNS)
+def ledger_book(entries: DataFrame, *more_columns: str) -> DataFrame:
+    """The ledger within published entries."""
+    return entries.where("book = 'ledger'").selectExpr(*LEDGER_COLUMNS, *more_columns)
 
 
 def read_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ledger as published in ``out_dir``, unless a load there has changed since; else built from the eras."""
+    """The ledger as published in ``out_dir``, or built anew if rows have landed or a load has changed since."""
     if out_dir:
         store = job_store(spark, out_dir, "funding_ledger")
-        if store.facts.get("built_on") == _load_versions(spark, out_dir):
-            return _ledger_book(store.read("entries"))
+        same_loads = store.facts.get("built_on") == _load_versions(spark, out_dir)
+        if same_loads and is_up_to_date(store, raw_version(spark, data_dir, out_dir, *_SHEETS)):
+            return ledger_book(store.read("entries"))
     return build_ledger(read_eras(spark, data_dir, out_dir))
 
 
@@ -144,9 +149,10 @@ def cover_months(ledger: DataFrame) -> DataFrame:
 @job
 def funding_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one funding table over all eras; reports given the same warehouse then read it."""
-    store, versions = job_store(spark, out_dir, "funding_ledger"), _load_versions(spark, out_dir)
-    publish_ledger(store, read_eras(spark, data_dir, out_dir), versions)
-    return _ledger_book(store.read("entries"))
+    store = job_store(spark, out_dir, "funding_ledger")
+    loads, version = _load_versions(spark, out_dir), raw_version(spark, data_dir, out_dir, *_SHEETS)
+    publish_ledger(store, read_eras(spark, data_dir, out_dir), built_on=loads, raw_version=version)
+    return ledger_book(store.read("entries"))
 
 
 @job

@@ -10,8 +10,8 @@ from rotunda.functions.numbers import money_sum, parse_integer, parse_money, par
 from rotunda.functions.places import archive_city, archive_state, archive_zip, is_postal_code
 from rotunda.functions.text import clean_cell
 from rotunda.schemas import ARCHIVE_CELLS, SHEET_ROW
-from rotunda.sources.store import Store, job_store, published
-from rotunda.sources.tables import read_raw_rows
+from rotunda.sources.raw_rows import loaded_from, raw_version, read_raw_rows
+from rotunda.sources.store import Store, job_store
 
 CLASSIFICATION = ("party", "election", "election_year", "contributor_type", "transaction_type", "transaction_sub_type")
 
@@ -79,32 +79,34 @@ def assess_report_years(standardized: DataFrame) -> DataFrame:
 
 
 def read_contributions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The standardized archive as published in ``out_dir``, or else from the raw table."""
-    if (stored := published(spark, out_dir, "archive_contributions_load", "contributions")) is not None:
+    """The standardized archive as published in ``out_dir`` if no rows have landed since, or else from the raw rows."""
+    stored = loaded_from(spark, data_dir, out_dir, "archive_rows", "archive_contributions_load", "contributions")
+    if stored is not None:
         return stored
     return standardize_contributions(read_raw_rows(spark, data_dir, out_dir, "archive_rows"))
 
 
-def load_contributions(store: Store, rows: DataFrame) -> None:
+def load_contributions(store: Store, rows: DataFrame, **facts: object) -> None:
     """Publish the standardized ``contributions`` and their CSV ``export``, replacing the last load."""
     with store.commit() as draft:
         stored = draft.replace("contributions", standardize_contributions(rows))
         draft.replace("export", stored, file_format="csv")
-        draft.facts["loaded_rows"] = stored.count()
+        draft.facts.update(facts, loaded_rows=stored.count())
 
 
 @job
 def archive_contributions_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the contributions of all report years as one standardized table, and as CSV for spreadsheets."""
     store = job_store(spark, out_dir, "archive_contributions_load")
-    load_contributions(store, read_raw_rows(spark, data_dir, out_dir, "archive_rows"))
-    return store.read("contributions")
+    version = raw_version(spark, data_dir, out_dir, "archive_rows")
+    load_contributions(store, read_raw_rows(spark, data_dir, out_dir, "archive_rows"), raw_version=version)
+    return store.read("contributions").drop("file_path")
 
 
 @job
-def archive_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_classification(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode party and election, and tell gifts, loans, returns and self-funding apart."""
-    return read_contributions(spark, data_dir).selectExpr(*SHEET_ROW, *CLASSIFICATION)
+    return read_contributions(spark, data_dir, out_dir).selectExpr(*SHEET_ROW, *CLASSIFICATION)
 
 
 @job

@@ -13,7 +13,7 @@ from rotunda.functions.places import archive_state, archive_zip, is_postal_code,
 from rotunda.functions.text import clean_cell
 from rotunda.operators.shaping import stack
 from rotunda.plans.loads.live import AMOUNT_CELLS
-from rotunda.sources.tables import scan_table
+from rotunda.sources.raw_rows import scan_raw_rows
 
 
 def count_spellings(label: str, *sources: tuple[DataFrame, dict[str, str]]) -> DataFrame:
@@ -26,36 +26,38 @@ def count_spellings(label: str, *sources: tuple[DataFrame, dict[str, str]]) -> D
     return found.groupBy(label, "raw_text").agg(*named(row_count="count(*)"))
 
 
-def _spellings_by_era(spark: SparkSession, data_dir: str, live_cell: str, archive_cell: str) -> DataFrame:
+def _spellings_by_era(
+    spark: SparkSession, data_dir: str, out_dir: str | None, live_cell: str, archive_cell: str
+) -> DataFrame:
     return count_spellings(
         "era",
-        (scan_table(spark, data_dir, "live_rows"), {"live": live_cell}),
-        (scan_table(spark, data_dir, "archive_rows"), {"archive": archive_cell}),
+        (scan_raw_rows(spark, data_dir, out_dir, "live_rows"), {"live": live_cell}),
+        (scan_raw_rows(spark, data_dir, out_dir, "archive_rows"), {"archive": archive_cell}),
     )
 
 
 @job
-def date_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_text_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List each way a date is written, with the calendar date it gives."""
-    spellings = _spellings_by_era(spark, data_dir, "transaction_date", "contr_date")
+    spellings = _spellings_by_era(spark, data_dir, out_dir, "transaction_date", "contr_date")
     return spellings.selectExpr("era", "raw_text", f"{parse_date('raw_text')} AS parsed_date", "row_count")
 
 
 @job
-def money_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def money_text_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List each way an amount is written, with the exact amount it gives."""
     spellings = count_spellings(
         "column_name",
-        (scan_table(spark, data_dir, "live_rows"), {cell: cell for cell in AMOUNT_CELLS}),
-        (scan_table(spark, data_dir, "archive_rows"), {"contr_amount": "contr_amount"}),
+        (scan_raw_rows(spark, data_dir, out_dir, "live_rows"), {cell: cell for cell in AMOUNT_CELLS}),
+        (scan_raw_rows(spark, data_dir, out_dir, "archive_rows"), {"contr_amount": "contr_amount"}),
     )
     return spellings.selectExpr("column_name", "raw_text", f"{parse_money('raw_text')} AS parsed_amount", "row_count")
 
 
 @job
-def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_code_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show what each era's rule makes of each raw state, and whether that is a postal code."""
-    spellings = _spellings_by_era(spark, data_dir, "contributor_address_state", "contributor_state")
+    spellings = _spellings_by_era(spark, data_dir, out_dir, "contributor_address_state", "contributor_state")
     cleaned = derive(spellings, cell=clean_cell("raw_text"))
     coded = derive(cleaned, state_code=f"IF(era = 'live', {live_state('cell')}, {archive_state('cell')})")
     return coded.selectExpr(
@@ -64,9 +66,9 @@ def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def zip_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_code_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show what each era's rule makes of each raw ZIP code."""
-    spellings = _spellings_by_era(spark, data_dir, "contributor_address_zip_code", "contributor_zipcode")
+    spellings = _spellings_by_era(spark, data_dir, out_dir, "contributor_address_zip_code", "contributor_zipcode")
     return derive(spellings, cell=clean_cell("raw_text")).selectExpr(
         "era", "raw_text", f"IF(era = 'live', {live_zip('cell')}, {archive_zip('cell')}) AS zip_code", "row_count"
     )

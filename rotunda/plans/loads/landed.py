@@ -85,6 +85,11 @@ def decode_files(workbooks: DataFrame, downloads: DataFrame) -> DecodedFiles:
     )
 
 
+def file_digests(files: DataFrame) -> DataFrame:
+    """Each ``file_path`` with its ``landed_on`` and a ``digest`` of its bytes."""
+    return files.selectExpr("file_path", "landed_on", "xxhash64(file_bytes) AS digest")
+
+
 def account_for_files(files: DataFrame, outputs: DataFrame, archive: DataFrame, other: DataFrame) -> DataFrame:
     """Where each file's rows went and how much money they hold; zeros for a file that gave none."""
     rows = stack([
@@ -113,7 +118,7 @@ def load_files(store: Store, workbooks: DataFrame, downloads: DataFrame) -> Data
     loaded before is skipped, and one that changed has its rows replaced. The tables of rows are
     partitioned by landing day, so that leaves all other days as they are.
     """
-    files = stage(stack([workbooks, downloads]).selectExpr("file_path", "landed_on", "xxhash64(file_bytes) AS digest"))
+    files = stage(file_digests(stack([workbooks, downloads])))
     fresh, stale_days = files, []
     if "files" in store:
         fresh = stage(lookup(files, store.read("files"), files.columns, "anti"))

@@ -17,10 +17,10 @@ from rotunda.functions.text import capture, clean_cell, empty_to_null, trim
 from rotunda.operators.corrections import apply_corrections, audit_corrections
 from rotunda.operators.repair import has_overflow, repair_split_cells
 from rotunda.operators.routing import disposition_counts, route_rows
-from rotunda.operators.shaping import stack, swap_columns
+from rotunda.operators.shaping import stack, swap_columns, with_defaults
 from rotunda.schemas import LIVE_CELLS, SHEET_ROW
-from rotunda.sources.store import Store, job_store, published
-from rotunda.sources.tables import read_raw_rows, read_table, scan_table
+from rotunda.sources.raw_rows import loaded_from, raw_version, read_corrections, read_raw_rows, scan_raw_rows
+from rotunda.sources.store import Store, job_store
 
 # Transaction types that move money and so need an amount, and those that only state a balance.
 MONEY_TYPES = ("Contribution", "Loan Received", "Return Contribution")
@@ -28,7 +28,8 @@ BALANCE_TYPES = ("Loan Forgiven", "Outstanding Loan")
 
 AMOUNT_CELLS = ("transaction_amount", "loan_interest_amount", "total_loan_amount")
 CLEAN_COLUMNS = (*LIVE_CELLS, "source_row_number", "source_sheet", "report_year")
-LINEAGE = (*SHEET_ROW, "landed_at")
+ARRIVAL = ("landed_at", "file_path")
+LINEAGE = (*SHEET_ROW, *ARRIVAL)
 
 _AS_FOUND = struct_of([*LIVE_CELLS, "overflow"])
 
@@ -49,6 +50,7 @@ CHECKS = {
         f"IF(parsed_type IN ({literals(MONEY_TYPES)}), parsed_amount IS NOT NULL, true)"
     ),
     "Row has data spilling past expected columns": f"NOT ({has_overflow()})",
+    "Corrections name a row number that a stored and a landed row share": "NOT ambiguous",
 }
 
 
@@ -57,9 +59,9 @@ def route_transactions(rows: DataFrame, corrections: DataFrame | None = None) ->
 
     ``rows`` may be a stream.
     """
-    repaired = repair_split_cells(rows, LIVE_CELLS)
+    repaired = repair_split_cells(with_defaults(rows, file_path="string(NULL)"), LIVE_CELLS)
     if corrections is None:
-        patched = derive(repaired, excluded="false", exclusion_reason="string(NULL)")
+        patched = derive(repaired, excluded="false", exclusion_reason="string(NULL)", ambiguous="false")
     else:
         patched = apply_corrections(repaired, corrections, SHEET_ROW, LIVE_CELLS)
     parsed = derive(computed_once(patched, "patched_rows"), **_READINGS)
@@ -86,8 +88,8 @@ def standardize_transactions(rows: DataFrame) -> DataFrame:
 
 
 def clean_transactions(routed: DataFrame) -> DataFrame:
-    """The standardized clean rows, with ``landed_at``. Restated transactions stay."""
-    return standardize_transactions(routed.where("disposition = 'clean'")).selectExpr(*CLEAN_COLUMNS, "landed_at")
+    """The standardized clean rows, with ``landed_at`` and ``file_path``. Restated transactions stay."""
+    return standardize_transactions(routed.where("disposition = 'clean'")).selectExpr(*CLEAN_COLUMNS, *ARRIVAL)
 
 
 def pack_outputs(routed: DataFrame, lineage: Sequence[str] = LINEAGE) -> DataFrame:
@@ -141,32 +143,43 @@ def count_per_sheet(routed: DataFrame, **more_counts: str) -> DataFrame:
     return stack([twice, overall]).groupBy("source_sheet").agg(*named(**sums))
 
 
+def count_dispositions(routed: DataFrame) -> DataFrame:
+    """Like :func:`count_per_sheet`, with the numbers of ``repaired_rows`` and ``patched_rows``."""
+    return count_per_sheet(routed, repaired_rows="count(split_column)", patched_rows="count_if(patched)")
+
+
+def audit_patches(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each correction with the value that it replaces in the realigned row, and its ``outcome``."""
+    return audit_corrections(repair_split_cells(rows, LIVE_CELLS), corrections, SHEET_ROW, LIVE_CELLS)
+
+
 def latest_review(corrections: DataFrame) -> str | None:
     """The day of the newest correction, as ISO text."""
     return corrections.selectExpr("string(max(reviewed_on))").first()[0]
 
 
-def load_transactions(store: Store, rows: DataFrame, corrections: DataFrame) -> None:
+def load_transactions(store: Store, rows: DataFrame, corrections: DataFrame, **facts: object) -> None:
     """Publish the packed ``outputs`` and their ``counts`` per sheet, replacing the last load."""
     with store.commit() as draft:
         outputs = draft.replace("outputs", pack_outputs(route_transactions(rows, corrections)), ["disposition"])
         draft.replace("counts", count_per_sheet(outputs))
-        draft.facts["reviewed_through"] = latest_review(corrections)
+        draft.facts.update(facts, reviewed_through=latest_review(corrections))
 
 
-def _read_inputs(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    return read_raw_rows(spark, data_dir, out_dir, "live_rows"), read_table(spark, data_dir, "live_corrections")
+def read_inputs(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The stored and the appended raw rows, and their corrections."""
+    return read_raw_rows(spark, data_dir, out_dir, "live_rows"), read_corrections(spark, data_dir, out_dir)
 
 
 def read_routed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All raw rows, routed under all corrections of ``data_dir``."""
-    return route_transactions(*_read_inputs(spark, data_dir, out_dir))
+    return route_transactions(*read_inputs(spark, data_dir, out_dir))
 
 
 def read_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The clean transactions as published in ``out_dir``, or else from the raw tables."""
-    if (outputs := published(spark, out_dir, "live_transactions_load", "outputs")) is not None:
-        return clean_output(outputs).selectExpr(*CLEAN_COLUMNS, "landed_at")
+    """The clean transactions as published in ``out_dir`` if no rows have landed since, or else from the raw rows."""
+    if (outputs := loaded_from(spark, data_dir, out_dir, "live_rows", "live_transactions_load", "outputs")) is not None:
+        return clean_output(outputs).selectExpr(*CLEAN_COLUMNS, *ARRIVAL)
     return clean_transactions(read_routed(spark, data_dir, out_dir))
 
 
@@ -174,22 +187,23 @@ def read_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 def live_transactions_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the clean, review and excluded transactions together, and return the clean table."""
     store = job_store(spark, out_dir, "live_transactions_load")
-    load_transactions(store, *_read_inputs(spark, data_dir, out_dir))
+    version = raw_version(spark, data_dir, out_dir, "live_rows")
+    load_transactions(store, *read_inputs(spark, data_dir, out_dir), raw_version=version)
     return clean_output(store.read("outputs")).selectExpr(*CLEAN_COLUMNS)
 
 
 @job
-def live_split_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_split_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the rows that a damaged apostrophe had shifted, as they read after realignment."""
-    repaired = repair_split_cells(scan_table(spark, data_dir, "live_rows"), LIVE_CELLS)
+    repaired = repair_split_cells(scan_raw_rows(spark, data_dir, out_dir, "live_rows"), LIVE_CELLS)
     return repaired.where("split_column IS NOT NULL").selectExpr(*SHEET_ROW, "split_column", *LIVE_CELLS)
 
 
 @job
-def live_patch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_patch_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show what each correction does, so that stale and idle ones can be retired."""
-    repaired = repair_split_cells(scan_table(spark, data_dir, "live_rows"), LIVE_CELLS)
-    return audit_corrections(repaired, read_table(spark, data_dir, "live_corrections"), SHEET_ROW, LIVE_CELLS)
+    rows = scan_raw_rows(spark, data_dir, out_dir, "live_rows")
+    return audit_patches(rows, read_corrections(spark, data_dir, out_dir))
 
 
 @job
@@ -200,8 +214,6 @@ def live_row_routing(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 @job
-def live_disposition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_disposition_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count clean, review, excluded, repaired and patched rows per sheet, to reconcile a load."""
-    return count_per_sheet(
-        read_routed(spark, data_dir), repaired_rows="count(split_column)", patched_rows="count_if(patched)"
-    )
+    return count_dispositions(read_routed(spark, data_dir, out_dir))

@@ -17,7 +17,7 @@ from rotunda.operators.shaping import stack
 from rotunda.plans.loads import live
 from rotunda.schemas import LIVE_CELLS, SHEET_ROW
 from rotunda.session import materialize, stage
-from rotunda.sources.tables import read_table
+from rotunda.sources.raw_rows import read_raw_rows
 
 _WIDTH = len(LIVE_CELLS)
 _CELLS = f"array({', '.join(LIVE_CELLS)})"
@@ -129,12 +129,12 @@ def suggest_comma_repairs(routed: DataFrame) -> DataFrame:
 
 
 @job
-def live_torn_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_torn_row_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reassemble the transactions that line breaks tore over several rows, and list those that stay broken."""
-    return rejoin_torn_rows(read_table(spark, data_dir, "live_rows"))
+    return rejoin_torn_rows(read_raw_rows(spark, data_dir, out_dir, "live_rows"))
 
 
 @job
-def live_comma_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_comma_repair_suggestions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Suggest which cell a stray comma split, for the overlong rows that still wait for a correction."""
-    return suggest_comma_repairs(live.read_routed(spark, data_dir))
+    return suggest_comma_repairs(live.read_routed(spark, data_dir, out_dir))

@@ -133,3 +133,14 @@ SELECT source_sheet, source_row_number, filing_entity_id, transaction_id, transa
 FROM latest_per_side
 WINDOW same AS (PARTITION BY filing_entity_id, transaction_id ORDER BY is_new DESC)
 QUALIFY row_number() OVER same = 1"""
+
+# The worklist without the origin of its rows, which only the files know.
+REVIEW_WORKLIST = f"""
+WITH notes AS (
+    SELECT source_sheet, source_row_number,
+           list(field_name ORDER BY field_name) AS names, list(outcome ORDER BY field_name) AS outcomes
+    FROM ({PATCH_OUTCOMES}) GROUP BY ALL)
+SELECT source_sheet, source_row_number, coalesce(disposition, 'no_row') AS disposition, reason, split_column,
+       coalesce(names, []) AS correction_fields, coalesce(outcomes, []) AS correction_outcomes
+FROM ({ROUTED_ROWS}) FULL JOIN notes USING (source_sheet, source_row_number)
+WHERE disposition != 'clean' OR split_column IS NOT NULL OR names IS NOT NULL"""

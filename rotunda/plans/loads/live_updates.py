@@ -13,8 +13,9 @@ from rotunda.operators.shaping import stack
 from rotunda.plans.loads import live
 from rotunda.schemas import SHEET_ROW
 from rotunda.session import concurrently, stage
+from rotunda.sources.raw_rows import appended_rows, is_up_to_date, raw_version, read_corrections
 from rotunda.sources.store import Store, job_store
-from rotunda.sources.tables import read_raw_rows, read_table, scan_table
+from rotunda.sources.tables import read_if_present, scan_table
 
 # Rows that agree in these columns state one transaction; the last by STATEMENT_ORDER stands.
 TRANSACTION = ("filing_entity_id", "transaction_id")
@@ -56,20 +57,36 @@ def merge_statements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def refresh_transactions(store: Store, rows: DataFrame, corrections: DataFrame) -> None:
+def before_latest_month(rows: DataFrame) -> str:
+    """A filter for the rows that landed before the calendar month of the newest one."""
+    month = rows.selectExpr("string(trunc(date(max(landed_at)), 'month'))").first()[0]
+    return f"landed_at < TIMESTAMP_NTZ '{month}'" if month else "false"
+
+
+def refresh_transactions(
+    store: Store, rows: DataFrame, corrections: DataFrame, appended: DataFrame | None = None
+) -> None:
     """Merge the rows that landed since the last refresh into the store's ``transactions``.
 
     Rows that are not clean are added to ``set_aside``. More rows can land at the very time that the fact
     ``landed_through`` names, so those that were taken then are listed in ``last_landed``. All of this changes
     in one commit, so a repeated or restarted refresh handles each row once. Transactions are partitioned
     by ``id_range``, and only the ranges of the new rows are read.
+
+    Files can be backdated, so their ``appended`` rows are new by the run that registered them.
     """
     if loaded := store.facts.get("landed_through"):
         taken = store.read("last_landed")
         rows = rows.where(f"landed_at >= TIMESTAMP_NTZ '{loaded}'").join(taken, list(SHEET_ROW), "anti")
     newest = rows.selectExpr("string(max(landed_at))").first()[0]
-    if newest is None and "transactions" in store:
+    last_run = None
+    if appended is not None:
+        unseen = appended.where(f"registered_in > {store.facts.get('appended_through', 0)}")
+        last_run = unseen.selectExpr("max(registered_in)").first()[0]
+        rows = stack([rows, unseen.select(*rows.columns, "file_path")])
+    if newest is None and last_run is None and "transactions" in store:
         return
+    newest = newest or loaded
     outputs = stage(live.pack_outputs(live.route_transactions(rows, corrections)))
     clean = derive(live.clean_output(outputs), id_range=ID_RANGE)
     if "transactions" in store:
@@ -77,7 +94,7 @@ def refresh_transactions(store: Store, rows: DataFrame, corrections: DataFrame)
         changed = merge_statements(stored, collapse_restatements(clean))
     else:
         changed = derive(collapse_restatements(clean), merge_action="'inserted'")
-    last_landed = outputs.where(f"string(landed_at) = '{newest}'").select(*SHEET_ROW)
+    last_landed = outputs.where(f"string(landed_at) = '{newest}' AND file_path IS NULL").select(*SHEET_ROW)
     with store.commit() as draft:
         numbered = derive(changed, refresh=f"{draft.version}L")
         concurrently(store.spark, [
@@ -86,6 +103,8 @@ def refresh_transactions(store: Store, rows: DataFrame, corrections: DataFrame)
             partial(draft.append if newest == loaded else draft.replace, "last_landed", last_landed),
         ])
         draft.facts.update(landed_through=newest, last_refresh=draft.version)
+        if last_run:
+            draft.facts["appended_through"] = last_run
 
 
 def replay_corrections(store: Store, rows: DataFrame, corrections: DataFrame) -> None:
@@ -121,22 +140,23 @@ def review_moves(rows: DataFrame, earlier: DataFrame, latest: DataFrame) -> Data
 @job
 def live_restatement_collapse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce transactions that several reports state to their latest statement, flagging disagreement."""
-    return collapse_restatements(live.read_transactions(spark, data_dir, out_dir)).drop("landed_at")
+    return collapse_restatements(live.read_transactions(spark, data_dir, out_dir)).drop(*live.ARRIVAL)
 
 
 @job
 def live_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge newly landed rows into the stored transactions, and tell what happened to each.
 
-    A new store is first filled with everything that landed before the latest month.
+    A new store is first filled with the input table's rows from before its latest month.
     """
     store = job_store(spark, out_dir, "live_incremental_refresh")
-    rows, corrections = scan_table(spark, data_dir, "live_rows"), read_table(spark, data_dir, "live_corrections")
+    corrections, appended = read_corrections(spark, data_dir, out_dir), appended_rows(spark, out_dir, "live_rows")
+    scan = scan_table if appended is None else partial(read_if_present, read=scan_table)
+    rows = scan(spark, data_dir, "live_rows")
     if "transactions" not in store:
-        month = rows.selectExpr("string(trunc(date(max(landed_at)), 'month'))").first()[0]
-        earlier = f"landed_at < TIMESTAMP_NTZ '{month}'" if month else "false"
-        refresh_transactions(store, read_table(spark, data_dir, "live_rows").where(earlier), corrections)
-    refresh_transactions(store, rows, corrections)
+        earlier = read_if_present(spark, data_dir, "live_rows").where(before_latest_month(rows))
+        refresh_transactions(store, earlier, corrections)
+    refresh_transactions(store, rows, corrections, appended)
     return store.read("transactions").selectExpr(
         *SHEET_ROW,
         *TRANSACTION,
@@ -152,14 +172,15 @@ def live_review_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Apply the newest corrections to stored outputs, and show each named row before and after.
 
     The outputs are those of ``live_transactions_load``, so later jobs in the warehouse see the change. If
-    that load has not run there, it is first run under all corrections but those of the latest review day.
+    that load has not run there since rows last landed, it is first run under all corrections but those of the
+    latest review day.
     """
     store = job_store(spark, out_dir, "live_transactions_load")
-    rows = read_raw_rows(spark, data_dir, out_dir, "live_rows")
-    corrections = read_table(spark, data_dir, "live_corrections")
+    version = raw_version(spark, data_dir, out_dir, "live_rows")
+    rows, corrections = live.read_inputs(spark, data_dir, out_dir)
     is_latest = f"string(reviewed_on) = '{live.latest_review(corrections)}'"
     earlier, latest = corrections.where(f"NOT {is_latest}"), corrections.where(is_latest)
-    if "outputs" not in store:
-        live.load_transactions(store, rows, earlier)
+    if not is_up_to_date(store, version):
+        live.load_transactions(store, rows, earlier, raw_version=version)
     replay_corrections(store, rows, corrections)
     return job_store(spark, out_dir, "live_review_replay").publish("moves", review_moves(rows, earlier, latest))

@@ -53,6 +53,11 @@ class Location:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> list[int]:
+        """Numbers that change when a file at or below this path is added, removed or replaced."""
+        held = self._files.getContentSummary(self._path)
+        return [held.getFileCount(), held.getLength(), self._files.getFileStatus(self._path).getModificationTime()]
+
     def read_text(self, name: str) -> str:
         """The contents of a small file in this folder."""
         stream = self._files.open(self._to_path(self._path, name))

@@ -1,5 +1,6 @@
 """The raw input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,6 @@ from rotunda.schemas import PULL_PAGE, RAW_TABLES, SHEET_ROW, ddl
 from rotunda.session import bytes_per_batch
 from rotunda.sources.filesystem import Location
 from rotunda.sources.folders import read_folder
-from rotunda.sources.store import published
 
 # Spark's default cost of opening a file, and with that the smallest split it makes.
 _SMALLEST_SPLIT = 4 * 2**20
@@ -46,19 +46,15 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return folder.holds(f"{name}.parquet")
 
 
-def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_if_present(
+    spark: SparkSession, data_dir: str, name: str, read: Callable[[SparkSession, str, str], DataFrame] = read_table
+) -> DataFrame:
     """Like :func:`read_table`, but a table that does not exist has no rows."""
     if has_table(spark, data_dir, name):
-        return read_table(spark, data_dir, name)
+        return read(spark, data_dir, name)
     return empty_table(spark, RAW_TABLES[name])
 
 
-def read_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    """``live_rows`` or ``archive_rows`` with the landed files appended in ``out_dir``, or else as it lies."""
-    extended = published(spark, out_dir, "landed_files_to_ledger", name)
-    return read_table(spark, data_dir, name) if extended is None else extended.select(*RAW_TABLES[name])
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table as a stream of the files that land in it. A micro-batch holds at least one file."""
     reader = spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxBytesPerTrigger", bytes_per_batch(spark))

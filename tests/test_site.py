@@ -6,16 +6,14 @@ from datetime import date, datetime
 import pytest
 
 from rotunda import cli
-from rotunda.plans.funding import ledger_sql
 from rotunda.plans.funding.landed_ledger import landed_files_to_ledger
 from rotunda.plans.funding.legislators import top_donors
-from rotunda.plans.loads import landed, live
+from rotunda.plans.loads import live
 from rotunda.plans.site import site_refresh
 from rotunda.schemas import SHEET_ROW
 from rotunda.settings import Settings
 from rotunda.sources.store import job_store
-from rotunda.sources.tables import read_landed_files
-from tests.support import assert_same_rows, land, legislator, rows_of, run_sql, sample_rows
+from tests.support import land, legislator, rows_of
 from tests.test_landed_files import LIVE_HEADERS, cells, download, grid, put, workbook
 
 
@@ -42,36 +40,12 @@ def test_a_workbook_and_a_correction_reach_the_top_donors(spark, tmp_path):
     assert rows_of(top_donors(*arguments), "donor_rank", "donor_key", "net_amount") == [(1, "KIM", 99), (2, "LEE", 12)]
     outputs = job_store(spark, arguments[2], "live_transactions_load").read("outputs")
     assert rows_of(live.review_output(outputs), *SHEET_ROW) == [("2024", 4)]
-    raw = job_store(spark, arguments[2], "landed_files_to_ledger")
-    numbers = rows_of(raw.read("live_rows"), "source_row_number", "original_row_number")
+    raw = job_store(spark, arguments[2], "row_number_registry")
+    numbers = rows_of(raw.read("live_rows"), "source_row_number", "file_row_number")
     assert numbers == [(2, 2), (3, 3), (4, 2), (5, 3)]
     assert (raw.read("files").count(), raw.read("quarantine").count()) == (3, 1)
 
 
-def test_sample_files_give_the_ledger_of_tables_extended_tab_by_tab(spark, sample_dir, tmp_path):
-    days = {row["file_path"]: row["landed_on"] for row in sample_rows(sample_dir, "source_files")}
-    decoded = landed.decode_files(*(read_landed_files(spark, sample_dir, kind) for kind in ("workbook", "download")))
-    paths = {}
-    for era, arrived in (("live", decoded.transactions), ("archive", decoded.archive)):
-        table, tabs = sample_rows(sample_dir, f"{era}_rows"), {}
-        for row in arrived.collect():
-            tabs.setdefault((days[row.file_path], row.file_path, row.sheet_number), []).append(row.asDict())
-        for (day, path, _), rows in sorted(tabs.items()):
-            sheet = rows[0]["source_sheet"] or path
-            shift = max((row["source_row_number"] for row in table if row["source_sheet"] == sheet), default=1) - 1
-            for row in rows:
-                number = row["source_row_number"] + shift
-                midnight = datetime(day.year, day.month, day.day)
-                table.append(row | {"source_sheet": sheet, "source_row_number": number, "landed_at": midnight})
-                paths[era, f"{sheet}:{number}"] = path
-        land(tmp_path, f"{era}_rows", table)
-    for name in ("live_corrections", "legacy_responses"):
-        land(tmp_path, name, sample_rows(sample_dir, name))
-    expected = [(*row, paths.get(row[:2])) for row in run_sql(tmp_path, ledger_sql.LEDGER)[1]]
-    assert {row[0] for row in expected if row[-1]} == {"live", "archive"}
-    assert_same_rows(landed_files_to_ledger(spark, sample_dir).collect(), expected)
-
-
 def test_a_site_is_refreshed_under_its_own_settings_only(spark, tmp_path):
     article, moment = "https://wiki.test/page/Robin", datetime(2026, 1, 1)
     html = """<div><img src="/directory/robin.jpg"></div><div class="vc_column_container"><p>
