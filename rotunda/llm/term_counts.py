@@ -3,27 +3,24 @@
 A chunk is a run of characters between white space. No term spans two chunks, so a corpus factors into how often
 each document holds each chunk, and which terms each distinct chunk holds:
 
-1. Documents are taken in blocks. A block lists its distinct chunks, and its documents count them by place.
+1. Documents are dealt into blocks. A block lists its distinct chunks, and its documents count them by place.
 2. Each distinct chunk of the whole corpus is split into terms once, in Spark SQL.
 3. The terms are joined back to the blocks' lists. A document lies in one block, so each block can count the
    distinct documents of a term, however many of their chunks hold it, and the blocks' counts just add up.
 
-Texts are never shuffled, and the commonest chunk or term moves once per block and not once per occurrence.
+A block holds one language and as few sources as fill it. That costs one shuffle of the texts, and makes the lists
+several times shorter. After it, the commonest chunk or term moves once per block and not once per occurrence.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rotunda.expressions import literal, named
-from rotunda.llm.batches import (
-    as_bytes, as_lists, chunks, from_bytes, offsets_of, release_memory, small_batches, split_words,
-)
+from rotunda.expressions import derive, literal, named
+from rotunda.llm.batches import as_bytes, as_lists, chunks, from_bytes, locate, offsets_of, release_memory, split_words
 from rotunda.llm.corpus import valid_text
 from rotunda.operators.joins import lookup
 from rotunda.session import stage, staging
@@ -33,75 +30,94 @@ GROUP = ("lang", "source")
 # A term is a run of ASCII letters and of characters beyond ASCII. Only the ASCII letters are lower-cased.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 64 * 2**20
 
 _TERMS = f"regexp_extract_all(translate(chunk, '{ascii_uppercase}', '{ascii_lowercase}'), {literal(TERM)}, 0)"
-_BLOCKS = "block bigint, lang string, source string, counts binary, first_place int, chunks array<string>"
+_BLOCK = ("lang", "block")
+_CELL = ["source", "term"]
+_BLOCKS = "source string, counts binary, first_place int, chunks array<string>, lang string, block bigint"
 _COUNTS = "lang string, source string, term string, documents bigint, occurrences bigint"
 _SUMS = {"documents": "sum(documents)", "occurrences": "sum(occurrences)"}
 # A chunk's place is given as the step from the one before, which compresses well.
 _COUNTED = np.dtype([("step", np.int32), ("count", np.int32)])
 _CHUNKS_PER_ROW = 1024
+_BYTES_AT_A_TIME = 4 * 2**20
+
+
+def _deal_into_blocks(docs: DataFrame, block_bytes: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Lay each language's sources end to end, and cut that into blocks; a small corpus into one for every core."""
+    texts = docs.select("doc_id", *named(**{name: valid_text(name) for name in (*GROUP, "text")})).where("text != ''")
+    sizes = texts.groupBy(*GROUP).agg(*named(size="sum(octet_length(text) + 16)"))
+    start = "sum(size) OVER (PARTITION BY lang ORDER BY source) - size"
+    extents = keep(derive(sizes, start=start, whole="sum(size) OVER (PARTITION BY lang)"))
+    total = extents.selectExpr("sum(size)").first()[0] or 0
+    most = min(block_bytes, total // docs.sparkSession.sparkContext.defaultParallelism + 1)
+    block = f"(start + pmod(xxhash64(doc_id, text), size)) DIV ceil(whole / ceil(whole / {most}))"
+    return lookup(texts, extents, GROUP, "inner").select(*GROUP, "text", *named(block=block))
+
+
+def _count_chunks(documents: pa.Table) -> pa.Table:
+    """A row per document of a block with its chunk ``counts``, and rows that list the block's distinct ``chunks``."""
+    texts, listed, counts = documents["text"], pa.array([], pa.string()), []
+    for some in chunks(texts, _BYTES_AT_A_TIME):
+        words = split_words(texts[some].combine_chunks())
+        places, new = locate(words.vocabulary, listed)
+        listed = pa.concat_arrays([listed, new])
+        pairs, times = np.unique(words.owners() << 32 | places[words.codes], return_counts=True)
+        counted, opens_document = np.empty(len(pairs), _COUNTED), np.diff(pairs >> 32, prepend=-1) > 0
+        counted["step"], counted["count"] = np.where(opens_document, pairs % 2**32, np.diff(pairs, prepend=0)), times
+        counts.append(as_bytes(np.searchsorted(pairs >> 32, np.arange(len(words.bounds))), counted))
+    firsts = np.arange(0, len(listed), _CHUNKS_PER_ROW, dtype=np.int32)
+    rows = pa.concat_tables([
+        pa.table({"source": documents["source"], "counts": pa.chunked_array(counts)}),
+        pa.table({"first_place": firsts, "chunks": as_lists(np.append(firsts, len(listed)), listed)}),
+    ], promote_options="default")
+    for name in _BLOCK:
+        rows = rows.append_column(name, pa.repeat(documents[name][0], len(rows)))
+    release_memory()
+    return rows
 
 
-def _rows(block: int, length: int, **columns: pa.Array) -> pa.RecordBatch:
-    types = {
-        "lang": pa.string(), "source": pa.string(), "counts": pa.binary(), "first_place": pa.int32(),
-        "chunks": pa.list_(pa.string()),
-    }
-    filled = {name: columns.get(name, pa.nulls(length)).cast(kind) for name, kind in types.items()}
-    return pa.record_batch({"block": np.full(length, block), **filled})
-
-
-def _count_chunks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """For each block, a row per document with its chunk ``counts``, and rows that list the distinct ``chunks``."""
-    blocks = (batch[some] for batch in batches for some in chunks(batch["text"], block_bytes))
-    for block, documents in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
-        words = split_words(documents["text"])
-        pairs, counts = np.unique(words.owners() << 32 | words.codes, return_counts=True)
-        counted = np.empty(len(pairs), _COUNTED)
-        opens_document = np.diff(pairs >> 32, prepend=-1) > 0
-        counted["step"], counted["count"] = np.where(opens_document, pairs % 2**32, np.diff(pairs, prepend=0)), counts
-        packed = as_bytes(np.searchsorted(pairs >> 32, np.arange(len(documents) + 1)), counted)
-        yield _rows(block, len(documents), lang=documents["lang"], source=documents["source"], counts=packed)
-        firsts = np.arange(0, len(words.vocabulary), _CHUNKS_PER_ROW)
-        listed = as_lists(np.append(firsts, len(words.vocabulary)), words.vocabulary)
-        yield _rows(block, len(firsts), first_place=pa.array(firsts), chunks=listed)
-    release_memory()
+def _multiply_out(counts: pa.BinaryArray, sources: pa.Array, terms_by_place: pa.ListArray) -> pa.Table:
+    offsets, counted = from_bytes(counts, _COUNTED)
+    owners, walked = np.repeat(np.arange(len(counts), dtype=np.int32), np.diff(offsets)), offsets_of(counted["step"])
+    terms = terms_by_place.take(walked[1:] - walked[offsets[:-1]][owners])
+    pairs = terms.value_parent_indices().to_numpy()
+    found = pa.table({
+        "source": sources.take(owners[pairs]), "term": terms.flatten(), "owner": owners[pairs],
+        "count": counted["count"][pairs],
+    })
+    return found.group_by(_CELL, use_threads=False).aggregate([("owner", "count_distinct"), ("count", "sum")])
 
 
 def _count_block(documents: pa.Table, terms: pa.Table) -> pa.Table:
-    """Multiply a block's chunk counts out, given a row for each ``term`` in the chunk at each ``place``."""
-    offsets, counted = from_bytes(documents["counts"].combine_chunks(), _COUNTED)
-    owners = np.repeat(np.arange(len(documents), dtype=np.int32), np.diff(offsets))
-    walked = offsets_of(counted["step"])
-    places = walked[1:] - walked[offsets[:-1]][owners]
-    names = {name: documents[name].combine_chunks().dictionary_encode() for name in GROUP}
-    names["term"] = terms.sort_by("place")["term"].combine_chunks().dictionary_encode()
-    sizes = np.bincount(terms["place"].to_numpy(), minlength=places.max(initial=0) + 1)
-    owners = np.repeat(owners, sizes[places])
-    found = pa.table({
-        **{name: names[name].indices.take(owners) for name in GROUP},
-        "term": as_lists(offsets_of(sizes), names["term"].indices).take(places).flatten(),
-        "owner": owners,
-        "count": np.repeat(counted["count"], sizes[places]),
+    """A block's counts per source and term, given a row for each ``term`` in the chunk at each ``place``."""
+    documents, terms = documents.sort_by("source"), terms.sort_by("place")
+    sources, names = documents["source"].combine_chunks().dictionary_encode(), terms["term"].combine_chunks()
+    coded, counts = names.drop_null().dictionary_encode(), documents["counts"].combine_chunks()
+    sizes = np.bincount(terms["place"].to_numpy(), names.is_valid().to_numpy(zero_copy_only=False))
+    by_place = as_lists(offsets_of(sizes), coded.indices)
+    parts = (_multiply_out(counts[some], sources.indices[some], by_place) for some in chunks(counts, _BYTES_AT_A_TIME))
+    summed = pa.concat_tables(parts).group_by(_CELL, use_threads=False).aggregate(
+        [("owner_count_distinct", "sum"), ("count_sum", "sum")]
+    )
+    release_memory()
+    return pa.table({
+        "lang": pa.repeat(documents["lang"][0], len(summed)),
+        "source": sources.dictionary.take(summed["source"]),
+        "term": coded.dictionary.take(summed["term"]),
+        "documents": summed["owner_count_distinct_sum"],
+        "occurrences": summed["count_sum_sum"],
     })
-    summed = found.group_by(list(names), use_threads=False).aggregate([("owner", "count_distinct"), ("count", "sum")])
-    spelled = {name: coded.dictionary.take(summed[name]) for name, coded in names.items()}
-    return pa.table({**spelled, "documents": summed["owner_count_distinct"], "occurrences": summed["count_sum"]})
 
 
 def _count_by_block(docs: DataFrame, block_bytes: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    texts = docs.select(named(**{name: valid_text(name) for name in (*GROUP, "text")}))
-    # Blocks are cut a little above the size of a batch, so that a full batch leaves no sliver.
-    with small_batches(docs.sparkSession, block_bytes):
-        blocks = keep(texts.mapInArrow(partial(_count_chunks, block_bytes=2 * block_bytes), _BLOCKS))
-    listed = blocks.selectExpr("block", "first_place", "posexplode(chunks) AS (place, chunk)")
-    terms = keep(listed.select("chunk").distinct().selectExpr("chunk", f"explode({_TERMS}) AS term"))
-    placed = lookup(listed.selectExpr("block", "first_place + place AS place", "chunk"), terms, ["chunk"], "inner")
-    documents = blocks.where("length(counts) > 0").select("block", *GROUP, "counts")
-    by_block = keep(placed.select("block", "place", "term")).groupBy("block")
-    return documents.groupBy("block").cogroup(by_block).applyInArrow(_count_block, _COUNTS)
+    blocks = keep(_deal_into_blocks(docs, block_bytes, keep).groupBy(*_BLOCK).applyInArrow(_count_chunks, _BLOCKS))
+    listed = blocks.selectExpr(*_BLOCK, "first_place", "posexplode(chunks) AS (place, chunk)")
+    terms = listed.select("chunk").distinct().selectExpr("chunk", f"explode_outer({_TERMS}) AS term")
+    placed = keep(derive(listed, place="first_place + place").join(terms, "chunk").select(*_BLOCK, "place", "term"))
+    documents = blocks.where("length(counts) > 0").select(*_BLOCK, "source", "counts")
+    return documents.groupBy(*_BLOCK).cogroup(placed.groupBy(*_BLOCK)).applyInArrow(_count_block, _COUNTS)
 
 
 def count_terms(docs: DataFrame, min_documents: int = 1, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -38,7 +38,8 @@ def plain_audit(rows, audit):
 def test_a_document_counts_once_however_many_of_its_chunks_hold_a_term(spark):
     rows = [
         (1, "Tea, tea TEA-tea's\n(tea) 42 Ärger\xa0ärger", "en", "a"), (2, "... 1 2 3", "en", "a"), *odd_rows(),
-        *((n, prose(n % 40, 30).replace("a ", "A, ").replace("e ", "e/"), "xy"[n % 2], "abc"[n % 3]) for n in range(90)),
+        *((n, prose(n % 40, 30).replace("a ", "A, ").replace("e ", "e/"), "xy"[n % 2], "abc"[n % 3])
+          for n in range(90)),
     ]
     holders, occurrences = Counter(), Counter()
     for _, text, lang, source in rows:
