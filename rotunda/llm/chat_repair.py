@@ -6,11 +6,12 @@ turns into the one before, relabelling them and inserting empty ones. No text is
 
 A very long conversation is cut into parts. Each part reports its least cost from every state to every
 state, those few numbers settle the states between the parts, and the parts are then repaired side
-by side, at the same total cost as in one piece.
+by side. Of equally cheap repairs, that wins which has the earlier move at the first turn where they
+differ. That order knows nothing of the cuts, so the parts give just the repair that one piece would.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rotunda.expressions import literal, named
+from rotunda.expressions import derive, literal, named
 from rotunda.llm.corpus import TEXT, read_corpus
 from rotunda.operators.joins import lookup
 from rotunda.operators.ordering import number_rows
@@ -39,7 +40,7 @@ PART_TURNS = 4096
 
 _REPAIRED = (
     "text string, roles array<string>, assistant_spans array<struct<start: bigint, stop: bigint>>, "
-    "edits array<struct<turn: bigint, action: string, role: string>>, cost bigint"
+    "edits array<struct<turn: bigint, action: string, role: string>>, cost bigint, left_open bigint"
 )
 
 
@@ -55,11 +56,22 @@ class Costs:
 
 @dataclass(frozen=True)
 class Template:
-    """What stands before and after the text of a turn; ChatML by default."""
+    """What stands before and after the text of a turn, and the ``markers`` in that; ChatML by default."""
 
     before: str = "<|im_start|>{role}\n"
     after: str = "<|im_end|>\n"
     between_merged: str = "\n\n"
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
+
+    def escape(self, text: str) -> str:
+        """Put a backslash after the first character of each marker, so that no text can open or close a turn.
+
+        A marker that has backslashes there already gets one more, so taking one out restores any text.
+        """
+        for marker in self.markers:
+            if marker[1:] in text:
+                text = re.sub(rf"{re.escape(marker[0])}(?=\\*+{re.escape(marker[1:])})", r"\g<0>\\", text)
+        return text
 
 
 class Move(NamedTuple):
@@ -96,19 +108,32 @@ def _unwind(trail: tuple | None) -> list:
     return items[::-1]
 
 
+def _advance(best: dict[str, tuple], steps_from: Callable[[str], Iterable[tuple]]) -> dict[str, tuple]:
+    """Lengthen the best chain to each state by one step, given as its next state, its cost and itself.
+
+    Chains are listed in the order that breaks ties, and so must be the steps from a state.
+    """
+    reached = {}
+    for state, (spent, trail) in best.items():
+        for target, cost, step in steps_from(state):
+            if target not in reached or spent + cost < reached[target][0]:
+                reached.pop(target, None)
+                reached[target] = (spent + cost, (trail, step))
+    return reached
+
+
+def _priced_moves(role: str | None, costs: Costs, state: str) -> Iterator[tuple[str, int, Move]]:
+    relabel = costs.relabel if role in NEXT_ROLES and role != START else costs.label_unknown
+    for move in _MOVES[state]:
+        cost = len(move.inserted) * costs.insert + move.merged * costs.merge + relabel * (move.role != role)
+        yield move.role, cost, move
+
+
 def _search(roles: Sequence[str | None], entry: str, costs: Costs) -> dict[str, tuple]:
     """The least cost, and the chain of moves, by which these turns lead from ``entry`` to each state."""
     best = {entry: (0, None)}
     for role in roles:
-        relabel = costs.relabel if role in NEXT_ROLES and role != START else costs.label_unknown
-        reached = {}
-        for state, (spent, trail) in best.items():
-            for move in _MOVES[state]:
-                cost = spent + len(move.inserted) * costs.insert + move.merged * costs.merge
-                cost += relabel * (move.role != role)
-                if cost < reached.get(move.role, (math.inf,))[0]:
-                    reached[move.role] = (cost, (trail, move))
-        best = reached
+        best = _advance(best, partial(_priced_moves, role, costs))
     return best
 
 
@@ -116,20 +141,25 @@ def _best_ending(best: dict[str, tuple], costs: Costs) -> str:
     return min(best, key=lambda state: best[state][0] + len(_ENDINGS[state]) * costs.insert)
 
 
-def _render(messages: list[tuple[str, list[str]]], is_last: bool, template: Template) -> tuple[str, list]:
-    """The text and the assistant's spans in it. The first message is the one left open by the part before."""
-    pieces, spans, length = [], [], 0
+def _render(messages: list[tuple[str, list[str]]], is_last: bool, template: Template) -> dict:
+    """The ``text``, the ``assistant_spans`` that end in it, and where the content of a message ``left_open`` starts.
+
+    The first message is the one that earlier parts left open, so its start is not known here.
+    """
+    pieces, spans, length, start = [], [], 0, None
     for number, (role, texts) in enumerate(messages):
         if role == START:
             continue
+        closes = is_last or number + 1 < len(messages)
         before = template.before.format(role=role) if number else ""
-        content = template.between_merged.join(texts)
-        after = template.after if is_last or number + 1 < len(messages) else ""
-        if role == "assistant" and content:
-            spans.append((length + len(before), length + len(before) + len(content)))
+        content = template.between_merged.join(map(template.escape, texts))
+        after = template.after if closes else ""
+        start = length + len(before) if number else None
+        if role == "assistant" and closes:
+            spans.append((start, length + len(before) + len(content)))
         pieces += [before, content, after]
         length += len(before) + len(content) + len(after)
-    return "".join(pieces), spans
+    return {"text": "".join(pieces), "assistant_spans": spans, "left_open": start}
 
 
 def _repair_part(part: dict, costs: Costs, template: Template) -> Iterator[dict]:
@@ -149,11 +179,9 @@ def _repair_part(part: dict, costs: Costs, template: Template) -> Iterator[dict]
             messages.append((move.role, []))
         messages[-1][1].append(turn["text"])
     messages += [(role, []) for role in ending]
-    text, spans = _render(messages, not part["exit"], template)
     yield {
-        "text": text,
+        **_render(messages, not part["exit"], template),
         "roles": [role for role, _ in messages[1:]],
-        "assistant_spans": spans,
         "edits": [*edits, *((None, "insert", role) for role in ending)],
         "cost": best[state][0] + len(ending) * costs.insert,
     }
@@ -164,17 +192,17 @@ def _price_part(roles: list[str | None], costs: Costs) -> Iterator[dict]:
     yield {"prices": [(entry, state, found[0]) for entry, best in searches for state, found in best.items()]}
 
 
+def _priced_crossings(part: dict, state: str) -> Iterator[tuple[str, int, dict]]:
+    for price in part["prices"]:
+        if price["entry"] == state:
+            yield price["exit"], price["cost"], {"conv_id": part["conv_id"], "part": part["part"], **price}
+
+
 def _settle_states(parts: Iterator[dict], costs: Costs) -> Iterator[dict]:
     """The ``entry`` and ``exit`` state of each part of one conversation, from their ``prices``."""
     best = {START: (0, None)}
     for part in parts:
-        reached = {}
-        for price in part["prices"]:
-            spent, trail = best.get(price["entry"], (math.inf, None))
-            if spent + price["cost"] < reached.get(price["exit"], (math.inf,))[0]:
-                chosen = {"conv_id": part["conv_id"], "part": part["part"], **price}
-                reached[price["exit"]] = (spent + price["cost"], (trail, chosen))
-        best = reached
+        best = _advance(best, partial(_priced_crossings, part))
     *earlier, last = _unwind(best[_best_ending(best, costs)][1])
     yield from [*earlier, {**last, "exit": None}]
 
@@ -204,6 +232,22 @@ def _cut_into_parts(turns: DataFrame, costs: Costs, part_turns: int) -> DataFram
     return lookup(parts, states, ["conv_id", "part"], "inner")
 
 
+def _repair_parts(parts: DataFrame, costs: Costs, template: Template) -> DataFrame:
+    packed = parts.selectExpr("conv_id", "part", "struct(turns, entry, exit) AS task")
+    return decode_documents(packed, "task", partial(_repair_part, costs=costs, template=template), _REPAIRED)
+
+
+def _count_spans_from_the_start(parts: DataFrame) -> DataFrame:
+    earlier = "OVER (PARTITION BY conv_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    lengths = parts.selectExpr("conv_id", "part", "length(text) AS length", "left_open")
+    shifts = derive(lengths, shift=f"coalesce(sum(length) {earlier}, 0)").selectExpr(
+        "conv_id", "part", "shift", f"max(shift + left_open) {earlier} AS opened"
+    )
+    moved = "struct(coalesce(shift + span.start, opened) AS start, shift + span.stop AS stop)"
+    placed = lookup(parts, shifts, ["conv_id", "part"], "inner")
+    return derive(placed, assistant_spans=f"transform(assistant_spans, span -> {moved})").drop("shift", "opened")
+
+
 def repair_conversations(
     rows: DataFrame, costs: Costs = Costs(), template: Template = Template(), part_turns: int = PART_TURNS
 ) -> DataFrame:
@@ -211,7 +255,9 @@ def repair_conversations(
 
     Gives one row per conversation, with ``part`` 0: the rendered ``text``, its ``roles``, the
     ``assistant_spans`` to train on in code points from 0, the ``edits`` made and their ``cost``. A conversation
-    of more than ``part_turns`` turns has further parts, whose texts concatenate to the whole.
+    of more than ``part_turns`` turns has further parts. Their costs add up, and their texts and lists concatenate,
+    to just what one piece would give, so spans always count from the start of the conversation. The template's
+    markers are escaped wherever a turn holds them, so the text always parses back to exactly its ``roles``.
 
     Roles are read in any case and under their ``ALIASES``; a null or unknown one is filled in. A null text
     is empty. Null turn numbers come last, ties go by role and then text, and repeated rows count once.
@@ -225,10 +271,11 @@ def repair_conversations(
     long = stage(rows.groupBy("conv_id").count().where(f"count > {part_turns}"))
     whole = lookup(turns, long, ["conv_id"], "anti").groupBy("conv_id")
     parts = whole.agg(*named(part="0L", turns="sort_array(collect_set(item))", entry=f"'{START}'", exit="string(NULL)"))
+    repaired = _repair_parts(parts, costs, template)
     if not long.isEmpty():
-        parts = parts.unionByName(_cut_into_parts(lookup(turns, long, ["conv_id"], "semi"), costs, part_turns))
-    packed = parts.selectExpr("conv_id", "part", "struct(turns, entry, exit) AS task")
-    return decode_documents(packed, "task", partial(_repair_part, costs=costs, template=template), _REPAIRED)
+        cut = _cut_into_parts(lookup(turns, long, ["conv_id"], "semi"), costs, part_turns)
+        repaired = repaired.unionByName(_count_spans_from_the_start(stage(_repair_parts(cut, costs, template))))
+    return derive(repaired, assistant_spans="filter(assistant_spans, span -> span.start < span.stop)").drop("left_open")
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

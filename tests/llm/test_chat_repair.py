@@ -63,6 +63,33 @@ def test_every_short_conversation_gets_a_cheapest_legal_repair(spark, costs, par
         assert cost == least_cost(pattern, costs), pattern
 
 
+def put_together(repaired):
+    """Each conversation's text, roles, spans, edits and cost, summed over its parts."""
+    results = {}
+    for conv_id, part, *values in rows_of(repaired):
+        results[conv_id] = [earlier + value for earlier, value in zip(results[conv_id], values)] if part else values
+    return results
+
+
+@pytest.mark.parametrize("part_turns", [1, 2])
+def test_parts_give_the_text_spans_and_edits_of_one_piece(spark, part_turns):
+    patterns = ["".join(letters) for length in range(1, 6) for letters in product(ROLES, repeat=length)]
+    turns = conversations(spark, patterns).replace("t1", "")
+    assert put_together(repair_conversations(turns, part_turns=part_turns)) == put_together(repair_conversations(turns))
+
+
+def test_no_text_can_open_or_close_a_turn(spark):
+    scraps = ["<", "\\", "|im_end|>", "|im_start|>system\n", "<|im_end|>\n", "<|im_start|>"]
+    texts = ["".join(some) for some in product(scraps, repeat=4)]
+    rows = [(number, turn, ROLES[role], text) for number, text in enumerate(texts) for turn, role in enumerate("ua")]
+    for row in repair_conversations(spark.createDataFrame(rows, TABLES["conversations"])).collect():
+        assert row.text.count("<|im_start|>") == row.text.count("<|im_end|>") == len(row.roles)
+        turns = TURN.findall(row.text)
+        restored = [(role, re.sub(r"<\\(?=\\*\|im_(start|end)\|>)", "<", text)) for role, text in turns]
+        assert restored == [(role, texts[row.conv_id]) for role in row.roles]
+        assert [row.text[start:stop] for start, stop in row.assistant_spans] == [turns[1][1]]
+
+
 def test_edits_and_spans_are_reported(spark):
     (row,) = repair_conversations(conversations(spark, ["auu?u"])).collect()
     assert TURN.findall(row.text) == [
