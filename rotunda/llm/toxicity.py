@@ -32,7 +32,7 @@ THRESHOLD = 0.3
 # The prior: the share of words that lean to toxic, and their toxic and clean pseudo-counts.
 _LEANING_SHARE = 0.002
 _LEANING_COUNTS = (2.0, 0.25)
-# Segments below this score are too common to be told from noise, and are not reported or fitted.
+# The law of extreme values holds only in the tail, so it is fitted to the segments of this score or more.
 _FLOOR = 0.5
 _COUNTING_BYTES = 4 * 2**20
 _SEGMENTS = "n_words bigint, segments array<struct<start: bigint, stop: bigint, score: double>>"
@@ -84,9 +84,9 @@ def _scan_texts(texts: pa.Array, model: ToxicityModel) -> pa.Array:
         for first, last in maximal_segments(before[start:stop].tolist(), after[start:stop].tolist())
     ], np.int64).reshape(-1, 3)
     scores = (after[found[:, 2]] - before[found[:, 1]]) / 1000
-    owners, firsts, lasts = found[scores >= _FLOOR].T
+    owners, firsts, lasts = found.T
     places = words.characters_before(np.stack([words.edges[rises[firsts], 0], words.edges[rises[lasts], 1]]), owners)
-    segments = pa.StructArray.from_arrays([*places, scores[scores >= _FLOOR]], ["start", "stop", "score"])
+    segments = pa.StructArray.from_arrays([*places, scores], ["start", "stop", "score"])
     by_text = as_lists(np.searchsorted(owners, np.arange(len(texts) + 1)), segments)
     return pa.StructArray.from_arrays([np.diff(words.bounds), by_text], ["n_words", "segments"])
 
@@ -168,14 +168,15 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 200_000,
-    max_words: int = 200_000,
+    max_words: int = 2_000_000,
     toll: float = 0.05,
     significance: float = 0.01,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a non-null ``toxic`` in ``labels``.
 
-    The fit uses a sample of at most ``max_labelled`` documents and keeps at most ``max_words`` words. Equal
-    texts count once, and as toxic if any of their labels says so. Each text is scored for the
+    The fit uses a sample of at most ``max_labelled`` documents. It keeps every word of two or more toxic ones
+    that outweighs the ``toll``, and raises an error rather than ship more than ``max_words`` of them to the tasks.
+    Equal texts count once, and as toxic if any of their labels says so. Each text is scored for the
     calibration as if it had been left out of the counts. Unless both classes have a word, nothing
     can be learned and every score is 0.
     """
@@ -187,17 +188,24 @@ def fit_toxicity(
         base_rate = counts.selectExpr("sum(toxic) / sum(toxic + clean)").first()[0]
         if base_rate in (None, 0, 1):
             return untrained
-        with_words = partial(_with_words, untrained, _leaning_words(counts, base_rate, max_words), base_rate)
+        with_words = partial(_with_words, untrained, _leaning_words(counts, base_rate, toll, max_words), base_rate)
         toxic_scans = sample.where("toxic").select("toxic", _scan(with_words(less_toxic=1)).alias("scan"))
         clean_scans = sample.where("NOT toxic").select("toxic", _scan(with_words(less_clean=1)).alias("scan"))
         return _calibrate(with_words(), stage(toxic_scans.union(clean_scans)))
 
 
-def _leaning_words(counts: DataFrame, base_rate: float, limit: int) -> pa.Table:
-    """The counts of at most ``limit`` words, those that lie furthest above the base rate in standard deviations."""
-    excess = f"(toxic - {base_rate}D * (toxic + clean)) / sqrt({base_rate * (1 - base_rate)}D * (toxic + clean))"
-    leaning = counts.where(f"toxic > 1 AND {excess} > 1").orderBy(F.expr(excess).desc(), "word")
-    return leaning.limit(limit).toArrow()
+def _leaning_words(counts: DataFrame, base_rate: float, toll: float, limit: int) -> pa.Table:
+    """The counts of all words that outweigh the toll, or would if one of their documents were left out."""
+    def best_score(toxic: pa.Array, clean: pa.Array) -> pa.Array:
+        toxic, clean = toxic.to_numpy(), clean.to_numpy()
+        cases = (toxic, clean), (toxic - 1, clean), (toxic, np.maximum(clean - 1, 0))
+        return pa.array(np.max([log_odds(*case, base_rate) for case in cases], axis=0))
+
+    score = F.arrow_udf(best_score, "double").asNondeterministic()("toxic", "clean")
+    leaning = counts.where("toxic > 1").where(score > toll).limit(limit + 1).toArrow()
+    if len(leaning) > limit:
+        raise ValueError(f"More than {limit} words outweigh the toll; raise max_words or the toll.")
+    return leaning.sort_by("word")
 
 
 def _with_words(
@@ -212,10 +220,11 @@ def _with_words(
 
 def _calibrate(model: ToxicityModel, scans: DataFrame) -> ToxicityModel:
     """Fit the tail of clean segment scores by maximum likelihood, with one made-up segment, and then the curve."""
+    tail = f"filter(scan.segments, s -> s.score >= {_FLOOR}D)"
     words, segments, excess = scans.where("NOT toxic").selectExpr(
         "sum(scan.n_words)",
-        "sum(size(scan.segments)) + 1",
-        f"sum(aggregate(scan.segments, 0D, (total, s) -> total + s.score - {_FLOOR}D)) + 1",
+        f"sum(size({tail})) + 1",
+        f"sum(aggregate({tail}, 0D, (total, s) -> total + s.score - {_FLOOR}D)) + 1",
     ).first()
     decay = round(segments / excess, 9)
     model = replace(model, decay=decay, log_k=math.log(segments / words) + decay * _FLOOR)

@@ -1,9 +1,13 @@
 """The scan finds exactly the maximal segments, and the model finds planted passages in unseen texts."""
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -80,8 +84,47 @@ def test_unseen_toxic_documents_go_and_clean_ones_stay(spark, model):
 
 
 def test_a_bounded_sample_still_learns(training):
-    model = toxicity.fit_toxicity(*training, max_labelled=150, max_words=4)
-    assert sorted(model.words.to_pylist()) == sorted(INSULTS)
+    model = toxicity.fit_toxicity(*training, max_labelled=150)
+    assert sorted(model.words.take(np.argsort(model.scores)[-4:]).to_pylist()) == sorted(INSULTS)
+
+
+def test_every_word_that_outweighs_the_toll_is_kept_or_the_fit_is_refused(spark):
+    rows = [(n, f"{prose(n, 30)} {'' if n % 4 else prose(n % 40, 30, 'x y q')}") for n in range(400)]
+    toxic, clean = (
+        Counter(word for number, text in rows if (number % 4 == 0) == side for word in set(text.split()))
+        for side in (True, False)
+    )
+    words = [word for word in sorted(toxic) if toxic[word] > 1]
+    counts = (np.array([side[word] for word in words]) for side in (toxic, clean))
+    scores = toxicity.log_odds(*counts, toxic.total() / (toxic.total() + clean.total()))
+    expected = [word for word, score in zip(words, scores) if score > 0.05]
+    training = documents(spark, rows), labels_of(spark, [(number, int(number % 4 == 0)) for number, _ in rows])
+    assert toxicity.fit_toxicity(*training).words.to_pylist() == expected
+    with pytest.raises(ValueError, match="outweigh the toll"):
+        toxicity.fit_toxicity(*training, max_words=len(expected) - 1)
+
+
+def test_passages_and_scores_follow_their_definitions_however_faint(spark):
+    gains = {"blargh": 350, "fnörd": 1450, "snerk": 2950}
+    model = toxicity.ToxicityModel(
+        pa.array(gains), np.array([0.4, 1.5, 3]), 0.05, 0.01, log_k=-6.5, decay=0.8, intercept=-4.0, slope=2.0
+    )
+    chance = random.Random(2)
+    texts = [" ".join(chance.choices([*gains, "ba"], [2, 1, 1, 60], k=1 + number % 60)) for number in range(300)]
+    faintest = math.inf
+    for row in toxicity.score_toxicity(documents(spark, enumerate(texts)), model).collect():
+        words = list(re.finditer(r"\w+", row.text))
+        scores, segments = [gains.get(word[0], -50) for word in words], []
+        for first, last in by_definition(scores, 0, len(scores)):
+            score = sum(scores[first:last + 1]) / 1000
+            p_value = -math.expm1(-len(words) * math.exp(model.log_k - model.decay * score))
+            segments.append((words[first].start(), words[last].end(), score, p_value))
+        passages = [segment for segment in segments if segment[3] <= model.significance]
+        assert list(map(tuple, row.passages)) == [pytest.approx(passage) for passage in passages]
+        surprise = -math.log(min([math.prod(p for *_, p in passages), *(p for *_, p in segments)]))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(surprise))))
+        faintest = min([faintest, *(passage.score for passage in row.passages)])
+    assert faintest == 0.35
 
 
 def test_odd_rows_are_clean(spark, model):
