@@ -5,7 +5,8 @@ blocks are deleted from the later document. The first occurrence of every line s
 
 A document is first aligned with the first holder of each of its passages. A passage that this leaves is
 tried with ever more of its earlier holders, until it is cut or all were tried. The texts are therefore
-those that aligning every pair would give, while most passages cost one pair per holder.
+those that aligning every pair would give, while most passages cost one pair per holder. A document that
+has to meet very many holders meets them in lots, side by side, and keeps only those that cut a line first.
 """
 
 from bisect import bisect_left, bisect_right
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, batched, groupby, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,9 @@ _CUTS = (
     f"{_KEY}, blocks {_BLOCKS}, kept_runs array<array<int>>, "
     "sought array<struct<hash: bigint, holders: bigint, numbers: array<int>>>"
 )
+_CUTTERS = f"{_KEY}, earlier struct<rank: bigint, digest: bigint>, numbers array<int>"
 _ROWS_PER_BATCH = 1024
+_PARTNERS_PER_LOT = 64
 # Each pass reaches this many times as many holders of a passage. That affects the cost, never the texts.
 _WIDENING = 16
 
@@ -153,24 +157,47 @@ def _kept_runs(blocks: Iterable[range], n_lines: int) -> Iterator[list[int]]:
         start = max(start, block.stop)
 
 
-def _cut_documents(batches: Iterator[pa.RecordBatch], min_chars: int, reach: int) -> Iterator[dict]:
-    """Align rows sorted by ``key``: first a document's ``own`` lines, then those of each ``partner`` in turn.
+class _Cut(NamedTuple):
+    block: range
+    doc_id: int | None
+    earlier: dict
+    numbers: list[int]  # the sought lines that no block before it covers
+
+
+def _align_in_turn(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[tuple[dict, dict, list[_Cut], set]]:
+    """Align rows sorted by ``key`` and ``lot``: first a document's ``own`` lines, then each ``partner`` in turn.
 
-    A passage stays ``sought`` if some of it is left and it has more holders than were within ``reach``.
+    Yields the key, the document, the blocks that cut lines which it sought, and the sought lines that are left.
     """
-    rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["own"], batch["partner"]))
-    for key, documents in groupby(rows, key=lambda row: row[0]):
-        own = next(documents)[1].as_py()
-        later, blocks = _LaterDocument(own["lines"], own["n_filled"]), [tuple(old.values()) for old in own["blocks"]]
+    rows = (
+        row for batch in batches
+        for row in zip(batch["key"].to_pylist(), batch["lot"].to_pylist(), batch["own"], batch["partner"])
+    )
+    for (key, _), documents in groupby(rows, key=lambda row: row[:2]):
+        own = next(documents)[2].as_py()
+        later, cuts = _LaterDocument(own["lines"], own["n_filled"]), []
         left = {number for passage in own["sought"] for number in passage["numbers"]}
         for *_, row in documents:
-            doc_id, *earlier = row.as_py().values()
-            for block in later.common_blocks(*earlier, min_chars):
-                if not left.isdisjoint(block):
-                    left.difference_update(block)
-                    blocks.append((block.start, len(block), doc_id))
+            doc_id, earlier, *lines = row.as_py().values()
+            for block in later.common_blocks(*lines, min_chars):
+                if numbers := left.intersection(block):
+                    left -= numbers
+                    cuts.append(_Cut(block, doc_id, earlier, list(numbers)))
             if not left:
                 break
+        yield key, own, cuts, left
+
+
+def _name_cutters(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[dict]:
+    for key, _, cuts, _ in _align_in_turn(batches, min_chars):
+        yield from ({"key": key, "earlier": cut.earlier, "numbers": cut.numbers} for cut in cuts)
+
+
+def _cut_documents(batches: Iterator[pa.RecordBatch], min_chars: int, reach: int) -> Iterator[dict]:
+    """A passage stays ``sought`` if some of it is left and it has more holders than were within ``reach``."""
+    for key, own, cuts, left in _align_in_turn(batches, min_chars):
+        blocks = [tuple(old.values()) for old in own["blocks"]]
+        blocks += [(cut.block.start, len(cut.block), cut.doc_id) for cut in cuts]
         blocks.sort(key=lambda block: block[0])
         yield {
             "key": key,
@@ -228,17 +255,37 @@ def _further_pairs(pending: DataFrame, passages: DataFrame, tried: int, reach: i
     return lookup(sought, due, ["hash"], "inner").where("earlier < key").select("key", "earlier").distinct()
 
 
-def _align_pairs(documents: DataFrame, pending: DataFrame, pairs: DataFrame, min_chars: int, reach: int) -> DataFrame:
-    """The pending documents after aligning ``pairs``, with their ``kept_runs``. A task holds two at a time."""
-    offered = documents.select(named(earlier="key", partner="struct(doc_id, lines.hash, lines.place, n_filled)"))
+def _line_up(documents: DataFrame, pending: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each ``lot`` of each pending document, its own lines and then those of its partners in ``pairs``."""
+    offered = documents.select(named(earlier="key", partner="struct(doc_id, key, lines.hash, lines.place, n_filled)"))
     own = lookup(documents, pending, ["key"], "inner").select(
-        "key", *named(own="struct(n_lines, n_filled, lines, blocks, sought)")
+        "key", "lot", *named(own="struct(n_lines, n_filled, lines, blocks, sought)")
     )
     rows = lookup(pairs, offered, ["earlier"], "inner").unionByName(own, allowMissingColumns=True)
-    in_turn = rows.repartition("key").sortWithinPartitions("key", "earlier").select("key", "own", "partner")
+    return rows.repartition("key", "lot").sortWithinPartitions("key", "lot", "earlier").drop("earlier")
+
+
+def _align_pairs(documents: DataFrame, pending: DataFrame, pairs: DataFrame, min_chars: int, reach: int) -> DataFrame:
+    """The pending documents after aligning ``pairs``, with their ``kept_runs``. A task holds two at a time."""
+    in_turn = _line_up(documents, derive(pending, lot="0"), derive(pairs, lot="0"))
     return _map_rows(in_turn, partial(_cut_documents, min_chars=min_chars, reach=reach), _CUTS)
 
 
+def _thin_out(
+    documents: DataFrame, pending: DataFrame, pairs: DataFrame, min_chars: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The pairs that cut the same blocks as ``pairs``, of which a document has a lot's worth, or one per line."""
+    crowded = keep(pairs.groupBy("key").agg(*named(lots=f"ceil(count(*) / {_PARTNERS_PER_LOT})")).where("lots > 1"))
+    if crowded.isEmpty():
+        return pairs
+    copies = derive(lookup(pending, crowded, ["key"], "inner"), lot="explode(sequence(0L, lots - 1))")
+    dealt = derive(lookup(pairs, crowded, ["key"], "inner"), lot="pmod(xxhash64(earlier), lots)").drop("lots")
+    cutters = _map_rows(_line_up(documents, copies, dealt), partial(_name_cutters, min_chars=min_chars), _CUTTERS)
+    by_line = cutters.selectExpr("key", "earlier", "explode(numbers) AS number").groupBy("key", "number")
+    firsts = by_line.agg(*named(earlier="min(earlier)")).select("key", "earlier").distinct()
+    return lookup(pairs, crowded, ["key"], "anti").union(keep(firsts))
+
+
 def _find_cuts(documents: DataFrame, min_chars: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ``blocks`` and ``kept_runs`` of each document of :func:`_repeated_lines` that loses lines."""
     listed = _map_rows(documents, partial(_list_passages, min_chars=min_chars), _PASSAGES)
@@ -253,7 +300,7 @@ def _find_cuts(documents: DataFrame, min_chars: int, keep: Callable[[DataFrame],
     passes = aligned = keep(_align_pairs(documents, pending, pairs, min_chars, reach=2))
     tried, reach = 0, _WIDENING
     while not (pending := aligned.where("size(sought) > 0").drop("kept_runs")).isEmpty():
-        pairs = _further_pairs(pending, passages, tried, reach)
+        pairs = _thin_out(documents, pending, keep(_further_pairs(pending, passages, tried, reach)), min_chars, keep)
         aligned = keep(_align_pairs(documents, pending, pairs, min_chars, reach))
         passes, tried, reach = passes.union(aligned), reach, reach * _WIDENING
     return passes.where("size(sought) = 0 AND size(blocks) > 0")
@@ -267,8 +314,9 @@ def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     Blank lines are not compared, and go only from inside a block. A block stays if it aligns with none of
     its earlier holders, such as one moved past a longer one, and so do lines repeated within one document.
 
-    Every row stays, a full copy with an empty text. Null and blank texts are unchanged. Rows with equal
-    id and text do not cut each other and get the same result. No rows give no rows.
+    Every row stays, a full copy with an empty text. Null and blank texts are unchanged, and very long ones are
+    aligned whole. Rows with equal id and text do not cut each other and get the same result. Other columns pass
+    through, unless they have the name of an added one. No rows give no rows.
     """
     cut, lines = unused_name(docs, "cut"), unused_name(docs, "lines")
     with staging(docs.sparkSession) as keep:
@@ -288,6 +336,20 @@ def remove_aligned_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     ).drop(cut, lines)
 
 
+def texts_before_cuts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``key`` of each document that has lost lines, with the ``text`` that it has in ``originals``.
+
+    An original is one of the same id that holds every line that is left. Only hashes of lines are joined by id.
+    """
+    hashes = f"transform({_LINES}, line -> xxhash64(line))"
+    present = docs.select("doc_id", *named(present=DOCUMENT_KEY, left=hashes))
+    paired = present.join(originals.select("doc_id", *named(key=DOCUMENT_KEY, held=hashes)), "doc_id")
+    cut = paired.where("size(left) < size(held) AND size(array_except(left, held)) = 0").select("key", "present")
+    cut = stage(cut.distinct())
+    touched, _ = sift(originals.select("doc_id", "text"), DOCUMENT_KEY, cut)
+    return attach(touched, DOCUMENT_KEY, cut, "inner").selectExpr("doc_id", "present AS key", "text")
+
+
 def aligned_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the blocks that it shares with earlier ones, and what was removed."""
     return remove_aligned_blocks(read_corpus(spark, data_dir).select("doc_id", "text"))

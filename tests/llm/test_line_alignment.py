@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rotunda.llm import line_alignment
 from rotunda.llm.line_alignment import Overlap, aligned_line_dedup, patience_diff, remove_aligned_blocks
 from tests.llm.support import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
 from tests.support import in_order, rows_of, sample_rows
@@ -100,6 +101,21 @@ def test_texts_are_those_of_aligning_every_pair(spark):
     assert deduplicated(spark, *texts) == [aligned_with_all(text, texts[:number]) for number, text in enumerate(texts)]
 
 
+def test_a_line_that_aligns_with_none_of_its_many_holders_meets_them_in_small_lots(spark, monkeypatch):
+    line_up, largest = line_alignment._line_up, []
+
+    def measured(*tables):
+        rows = line_up(*tables)
+        largest.append(rows.groupBy("key", "lot").count().selectExpr("max(count)").first()[0])
+        return rows
+
+    monkeypatch.setattr(line_alignment, "_line_up", measured)
+    own, notice = [prose(number, 12) for number in range(4000)], text_of("n")
+    texts = [*(f"{line}\n{notice}" for line in own), text_of("nxn"), text_of("nyn")]
+    assert deduplicated(spark, *texts) == [texts[0], *own[1:], text_of("xn"), text_of("y")]
+    assert max(largest) < 128
+
+
 def test_copies_are_emptied_however_many_and_however_short(spark):
     pieced = f"{text_of('a')}\nYes.\n{text_of('b')}"
     texts = [text_of("ax"), text_of("by."), "No.", "No.", *[pieced] * 3000]
