@@ -6,13 +6,16 @@ band. Groups are verified in tiles of bounded size, which return spanning links
 
 1. Each group is cut into chunks, and each chunk is a tile together with the group's leader. That
    settles all small groups, and ties most of a large family together in linear work.
-2. In a group of several chunks, whatever is still outside its largest class meets every chunk. So no
-   link between two texts of one bucket is lost, whatever the bucket's size.
+2. The texts of larger groups that are still divided are regrouped by their rarest shared shingles, under an
+   exact bound on what two texts can have in common from there on (prefix filtering; Xiao et al., 2008). Pages
+   that share only a template drop out here, without being compared.
+3. The new groups meet their leaders as in step 1, and are filtered again. Whatever is then still outside its
+   group's largest class meets every chunk. So no link between two texts of one bucket is lost.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, groupby
 
 import numpy as np
@@ -24,12 +27,17 @@ from rotunda.expressions import derive, named
 from rotunda.llm.batches import as_lists, chunks, text_function
 from rotunda.llm.corpus import DOCUMENT_KEY, TEXT, other_columns, read_corpus, sift, sift_repeated, unused_name
 from rotunda.llm.probminhash import band_keys, shingle_texts, spanning_links
+from rotunda.operators.dedup import top_per_group
 from rotunda.operators.graph import connected_components
 from rotunda.operators.joins import lookup
 from rotunda.session import stage, staging
 
 _NODE = f"unhex(md5({TEXT}))"
 _LINKS_PER_BATCH = 4096
+# Bounds are this much kinder than the threshold, so that rounding never rules out a pair.
+_LEEWAY = 1e-6
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -85,8 +93,61 @@ def _group_members(sketches: DataFrame) -> DataFrame:
 
 def _chunk_tiles(members: DataFrame) -> DataFrame:
     own_chunks = "IF(node = leader, sequence(0, chunks - 1), array(pmod(xxhash64(leader, node), chunks)))"
-    placed = members.selectExpr("leader", "node", f"explode({own_chunks}) AS chunk")
-    return placed.selectExpr("xxhash64(leader, chunk) AS tile", "node", "node AS component")
+    placed = members.selectExpr("leader", "node", "component", f"explode({own_chunks}) AS chunk")
+    return placed.selectExpr("xxhash64(leader, chunk) AS tile", "node", "component")
+
+
+def _count_chunks(members: DataFrame) -> DataFrame:
+    return members.groupBy("leader").agg(*named(chunks="bigint(ceil(sum(load)))"))
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            bags = shingle_texts(batch["text"][chunk], likeness.shingle_words)
+            owners = np.repeat(np.arange(len(bags)), [len(bag.counts) for bag in bags])
+            yield pa.record_batch({
+                "node": batch["node"][chunk].take(owners),
+                "shingle": np.concatenate([bag.shingles for bag in bags]).view(np.int64),
+                "weight": np.concatenate([bag.counts for bag in bags]),
+                "total": np.array([bag.counts.sum() for bag in bags])[owners],
+            })
+
+
+def _prefixes(texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
+    """Each ``node`` under each ``shingle`` that could be the rarest one it shares with a text that is alike.
+
+    ``rest`` is the part of its weight that lies in this and all commoner shingles, and so the most that they share.
+    """
+    listed = partial(_list_shingles, likeness=likeness)
+    shingles = keep(texts.mapInArrow(listed, "node binary, shingle bigint, weight bigint, total bigint"))
+    shared = lookup(shingles, keep(shingles.groupBy("shingle").count().where("count > 1")), ["shingle"], "inner")
+    rest = "sum(weight) OVER (PARTITION BY node ORDER BY count DESC, shingle DESC) / total"
+    return shared.select("node", "shingle", *named(rest=rest)).where(f"rest >= {likeness.threshold - _LEEWAY}D")
+
+
+def _regroup(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes that may be alike to one of another ``component``, under the ``leader`` of each shingle that allows it.
+
+    Texts that share the parts a and b of their weights are 1 / (1 / a + 1 / b - 1) alike at most. So a node is
+    tried only against the greatest rest of another component. The node of the greatest rest of all is the leader.
+    """
+    classes = prefixes.groupBy("shingle", "component").agg(*named(best="max(struct(rest, node, component))"))
+    rivals = top_per_group(classes, ["shingle"], ["best DESC"], 2, "place").groupBy("shingle").agg(
+        *named(first="max(best)", second="min(best)")
+    )
+    contested = lookup(prefixes, rivals.where("first != second"), ["shingle"], "inner")
+    other = "IF(component = first.component, second.rest, first.rest)"
+    possible = contested.where(f"1 / (1 / rest + 1 / {other} - 1) >= {likeness.threshold - _LEEWAY}D")
+    return possible.select(
+        "node", "load", "component", *named(leader="first.node", is_rival="component != first.component")
+    ).distinct()
+
+
+def _leader_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which each member outside its leader's ``component`` meets the leader."""
+    rivals = members.where("is_rival OR node = leader")
+    return _chunk_tiles(lookup(rivals, _count_chunks(rivals), ["leader"]))
 
 
 def _straggler_tiles(members: DataFrame) -> DataFrame:
@@ -110,36 +171,56 @@ def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return derive(lookup(nodes, components, ["node"]), component="coalesce(component, node)")
 
 
-def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Store each row's ``doc_id`` and ``key`` with the ``component`` of its text."""
-    with staging(docs.sparkSession) as keep:
-        return stage(_connect(docs, likeness, keep).drop("node"))
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    renamed = lookup(rows, merges.selectExpr("node AS component", "component AS merged"), ["component"])
+    return derive(renamed, component="coalesce(merged, component)").drop("merged")
 
 
-def _connect(docs: DataFrame, likeness: Likeness, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _late_merges(crowds: DataFrame, texts: DataFrame, likeness: Likeness, keep: Keep) -> Iterator[DataFrame]:
+    """Tables that, one after the other, merge the components which their chunks left apart in large groups."""
+    divided = crowds.groupBy("leader").agg(*named(is_divided="min(component) != max(component)")).where("is_divided")
+    unsettled = keep(lookup(crowds, divided, ["leader"], "semi").drop("leader").distinct())
+    if unsettled.isEmpty():
+        return
+    prefixes = _prefixes(lookup(texts, unsettled, ["node"], "semi"), likeness, keep)
+    prefixes = keep(lookup(prefixes, unsettled, ["node"], "inner"))
+    for tiles_of in (_leader_tiles, _straggler_tiles):
+        if (members := keep(_regroup(prefixes, likeness))).isEmpty():
+            return
+        if not (links := keep(_links(tiles_of(members), texts, likeness))).isEmpty():
+            yield (merges := keep(connected_components(links)))
+            prefixes = _merged(prefixes, merges)
+
+
+def _classify(docs: DataFrame, likeness: Likeness, other_texts: DataFrame | None = None) -> DataFrame:
+    """Store each row's ``doc_id`` and ``key`` with the ``component`` of its text."""
+    versions = docs.select("doc_id", *named(key=DOCUMENT_KEY), "text", *named(is_own="true"))
+    if other_texts is not None:
+        versions = versions.union(other_texts.selectExpr("doc_id", "key", "text", "false"))
     band = text_function(partial(_band_texts, likeness=likeness), "array<bigint>")
     # The part of a chunk that a text fills. Decimals add up alike in any order, as a rerun task needs.
     load = f"least(1, greatest(1 / {likeness.chunk_texts}, octet_length(text) / {likeness.chunk_bytes}))"
-    sketches = keep(docs.select(
-        "doc_id",
-        *named(key=DOCUMENT_KEY, node=_NODE, load=f"CAST({load} AS decimal(7, 6))"),
-        band(F.expr(TEXT)).alias("bands"),
-    ))
-    members = keep(_group_members(sketches))
-    candidates, _ = sift(docs.select(named(node=_NODE, text=TEXT)), "node", members.selectExpr("node AS key"))
-    texts = keep(candidates.dropDuplicates(["node"]))
-    large = keep(members.groupBy("leader").agg(*named(chunks="bigint(ceil(sum(load)))")).where("chunks > 1"))
-    chunked = derive(lookup(members, large, ["leader"]), chunks="coalesce(chunks, 1)")
-    components = keep(connected_components(keep(_links(_chunk_tiles(chunked), texts, likeness))))
-    classified = _with_components(sketches.select("doc_id", "key", "node"), components)
-    if large.isEmpty():
-        return classified
-    crowds = _with_components(lookup(members, large, ["leader"], "semi"), components)
-    late_links = keep(_links(_straggler_tiles(crowds), texts, likeness))
-    if late_links.isEmpty():
-        return classified
-    merged = keep(connected_components(late_links))
-    return _with_components(classified.selectExpr("doc_id", "key", "component AS node"), merged)
+    with staging(docs.sparkSession) as keep:
+        sketches = keep(versions.select(
+            "doc_id", "key", "is_own",
+            *named(node=_NODE, load=f"CAST({load} AS decimal(7, 6))"),
+            band(F.expr(TEXT)).alias("bands"),
+        ))
+        members = keep(_group_members(sketches))
+        candidates, _ = sift(versions.select(named(node=_NODE, text=TEXT)), "node", members.selectExpr("node AS key"))
+        texts = keep(candidates.dropDuplicates(["node"]))
+        large = keep(_count_chunks(members).where("chunks > 1"))
+        chunked = derive(lookup(members, large, ["leader"]), chunks="coalesce(chunks, 1)", component="node")
+        links = _links(_chunk_tiles(chunked), texts, likeness)
+        if other_texts is not None:
+            own, other = (sketches.where(side).select("key", "node") for side in ("is_own", "NOT is_own"))
+            links = links.union(own.toDF("key", "src").join(other.toDF("key", "dst"), "key").drop("key"))
+        components = keep(connected_components(keep(links)))
+        classified = _with_components(sketches.where("is_own").select("doc_id", "key", "node"), components)
+        if not large.isEmpty():
+            crowds = _with_components(lookup(members, large, ["leader"], "semi"), components)
+            classified = reduce(_merged, _late_merges(crowds, texts, likeness, keep), classified)
+        return stage(classified.drop("node"))
 
 
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -148,7 +229,8 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     A class is all that is connected by texts at least ``likeness.threshold`` alike. It is named after
     its least ``doc_id``, and all its other documents are duplicates. Case and spacing are ignored. Texts
     shorter than a shingle match only if their words are equal, so null and blank texts form one class.
-    Rows with equal id and text get equal results, and no rows give no rows.
+    Very long texts are shingled whole. Rows with equal id and text get equal results, other columns are
+    ignored, and no rows give no rows.
     """
     classified = _classify(docs, likeness)
     classes = classified.groupBy("component").agg(*named(first="min(key)", cluster_id="min(doc_id)", size="count(*)"))
@@ -157,12 +239,15 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     )
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), other_texts: DataFrame | None = None
+) -> DataFrame:
     """Exactly one row, unchanged, of each class of :func:`find_near_duplicates`: that of the least ``doc_id``.
 
-    Among rows with equal id and text, the other columns decide.
+    Among rows with equal id and text, the other columns decide. ``other_texts`` may give documents, by ``doc_id``
+    and ``key``, a further ``text`` such as the one they had before an edit. Either text then links them.
     """
-    classified = _classify(docs, likeness)
+    classified = _classify(docs, likeness, other_texts)
     classes = stage(classified.groupBy("component").agg(*named(first="min(key)", size="count(*)")))
     contested, alone = sift(docs, DOCUMENT_KEY, lookup(classified, classes.where("size > 1"), ["component"], "semi"))
     key, rank = unused_name(docs, "key"), unused_name(docs, "rank")

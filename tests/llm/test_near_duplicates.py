@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rotunda.llm import probminhash
+from rotunda.llm import near_duplicates, probminhash
 from rotunda.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates, near_duplicate_classes
 from tests.llm.support import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
 from tests.support import in_order, rows_of, sample_rows
@@ -104,6 +104,25 @@ def test_thousands_of_exact_and_near_copies_are_two_classes(spark):
     assert rows_of(classes) == [(0, 3000, False, 1), (0, 3000, True, 2999), (1, 3000, False, 1), (1, 3000, True, 2999)]
 
 
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_twice_as_many_templated_pages_take_twice_as_many_rows_to_verify(spark, monkeypatch, with_bare_template):
+    links, verified, template = near_duplicates._links, Counter(), prose("template", 100)
+
+    def counted(tiles, *others):
+        verified[pages] += tiles.count()
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    for pages in (1500, 3000):
+        texts = [f"{template} {' '.join(f'w{number}x{place}' for place in range(20))}" for number in range(pages)]
+        twins = [f"{text} more" for text in texts[::10]]
+        rows = list(enumerate([*texts, *twins, *[template] * with_bare_template]))
+        found = [row[1] for row in rows_of(find_near_duplicates(documents(spark, rows)), "doc_id", "cluster_id")]
+        # Two pages are 0.71 alike, but each is 0.83 alike to the template by itself.
+        assert found == ([0] * len(rows) if with_bare_template else [*range(pages), *range(0, pages, 10)])
+    assert verified[3000] < 2.4 * verified[1500]
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (9, edited(odd_rows()[10][1], 50, 0))]
     docs = with_clashing_columns(documents(spark, rows))
