@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
-All but the last return the columns of ``documents``. Null texts count as empty ones, other columns are
-dropped, and no rows give no rows; the operators state what becomes of ties and repeated rows.
+All but the last return the columns of ``documents``. Null texts count as empty ones, very long ones are
+processed whole, other columns are dropped whatever their names, and no rows give no rows. The operators state
+what becomes of ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from rotunda.llm import bpe, line_alignment, mixing, near_duplicates, toxicity
 from rotunda.llm.corpus import WORD, read_corpus
 from rotunda.llm.word_tokenizer import WordTokenizer
 from rotunda.session import stage
+from rotunda.sources.tables import has_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -30,8 +32,13 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs.select(*COLUMNS))
+    """Keep the first document of each class of near duplicates, by their texts both after and before line cuts.
+
+    Line deduplication leaves of a near copy only the lines that differ, which no longer resemble their source.
+    """
+    has_originals = has_table(spark, sf_dir, "documents")
+    uncut = line_alignment.texts_before_cuts(docs, read_corpus(spark, sf_dir)) if has_originals else None
+    return near_duplicates.drop_near_duplicates(docs.select(*COLUMNS), other_texts=uncut)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
