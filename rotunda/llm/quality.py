@@ -4,7 +4,8 @@ Each signal is summarized per language and source in a DDSketch (Masson et al.,
 buckets of equal relative width. Sketches merge exactly, by adding counts, so those of separate runs
 can be combined and no result depends on partitioning. A document fails a rule if its signal lies far
 outside the quartiles of its group. A clean group therefore loses nothing, where a fixed quantile
-would always cut its share.
+would always cut its share. Where the quartiles coincide, as for a signal that most documents lack, a
+higher quantile of the same sketch tells how far is far.
 """
 
 import math
@@ -36,23 +37,32 @@ _ZERO_BUCKET = -(2**20)
 class Rule:
     """A signal, as a non-negative SQL expression over the counts, and the sides on which it can fail.
 
-    ``min_spread`` stands in for the distance between the quartiles where most documents share one value.
+    Its limits lie ``spreads`` times the group's spread beyond the quartiles. The spread is their distance, or
+    if that is 0 the distance from there to the quantile ``tail``, which must be below the share of good documents.
+    It is never less than ``min_spread``, so a group in which all agree does not lose a document to one symbol.
     """
 
     name: str
     signal: str
     min_spread: float
+    tail: float = 0.75
+    spreads: float = 3.0
     fails_low: bool = False
 
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", 0.6, fails_low=True),
+    Rule("word_length", "word_chars / n_words", 0.1, spreads=6.0, fails_low=True),
+    # Where most documents have no symbol, those that have some are the junk, so they must not widen the limit.
     Rule("symbols", "n_symbols / n_words", 0.03),
-    Rule("duplicate_lines", "n_dup_lines / n_words", 0.005),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.06),
+    Rule("duplicate_lines", "n_dup_lines / n_words", 0.002, tail=0.99),
+    Rule("repeated_words", "n_repeat_words / n_words", 0.02, tail=0.99),
 )
 
 
+def _of_rule(rules: Sequence[Rule], setting: str) -> str:
+    return f"CASE rule {' '.join(f'WHEN {literal(rule.name)} THEN {getattr(rule, setting)}' for rule in rules)} END"
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
     """Which words lie in a window that their text holds more than once."""
     owners = words.owners()
@@ -109,23 +119,20 @@ def sketch_signals(counted: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     return bucketed.groupBy("lang", "source", "rule", "bucket").agg(*named(documents="count(*)"))
 
 
-def quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge sketches by ``keys`` into ``documents`` and the quartiles ``q1`` and ``q3``, within the relative error."""
+def quartiles(sketches: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
+    """Merge sketches by ``keys`` into ``documents``, ``q1``, ``q3`` and ``more`` quantiles, within the error."""
     group = f"PARTITION BY {', '.join(keys)}"
     ranked = derive(
         sketches.groupBy(*keys, "bucket").agg(*named(documents="sum(documents)")),
         rank=f"sum(documents) OVER ({group} ORDER BY bucket) / sum(documents) OVER ({group})",
         value=f"2 * pow({_GROWTH}D, bucket) / {_GROWTH + 1}D",
     )
-    return ranked.groupBy(*keys).agg(*named(
-        documents="sum(documents)", q1="min(IF(rank >= 0.25, value, NULL))", q3="min(IF(rank >= 0.75, value, NULL))"
-    ))
+    found = {name: f"min(IF(rank >= {share}, value, NULL))" for name, share in {"q1": 0.25, "q3": 0.75, **more}.items()}
+    return ranked.groupBy(*keys).agg(*named(documents="sum(documents)", **found))
 
 
-def fit_thresholds(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, spreads: float = 3.0, min_documents: int = 50
-) -> DataFrame:
-    """The ``low`` and ``high`` limit per ``lang``, ``source`` and ``rule``, ``spreads`` beyond the quartiles.
+def fit_thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, min_documents: int = 50) -> DataFrame:
+    """The ``low`` and ``high`` limit per ``lang``, ``source`` and ``rule``.
 
     A group of fewer than ``min_documents`` uses the merged sketch of its language, and if that is too
     small as well, that of the whole corpus. Null is a language or source like any other.
@@ -135,20 +142,17 @@ def fit_thresholds(
     scoped = sketches.selectExpr("*", f"explode(array({scopes})) AS scope")
     offers = lookup(
         scoped.select("lang", "source", "rule", "scope").distinct(),
-        quartiles(scoped, ["scope", "rule"]),
+        quartiles(scoped, ["scope", "rule"], tail=_of_rule(rules, "tail")),
         ["scope", "rule"],
     )
     chosen = (
         offers.where(f"documents >= {min_documents} OR scope.level = {len(levels) - 1}")
         .groupBy("lang", "source", "rule")
-        .agg(*named(q1="min_by(q1, scope.level)", q3="min_by(q3, scope.level)"))
-    )
-    settings = ", ".join(
-        f"{literal(rule.name)}, struct({rule.min_spread}D AS min_spread, {rule.fails_low} AS fails_low)"
-        for rule in rules
+        .agg(*named(**{name: f"min_by({name}, scope.level)" for name in ("q1", "q3", "tail")}))
     )
-    reach = f"{spreads}D * greatest(q3 - q1, map({settings})[rule].min_spread)"
-    limits = named(low=f"IF(map({settings})[rule].fails_low, q1 - {reach}, 0D)", high=f"q3 + {reach}")
+    spread = f"greatest(IF(q3 > q1, q3 - q1, tail - q3), {_of_rule(rules, 'min_spread')})"
+    reach = f"{_of_rule(rules, 'spreads')} * {spread}"
+    limits = named(low=f"IF({_of_rule(rules, 'fails_low')}, q1 - {reach}, 0D)", high=f"q3 + {reach}")
     return chosen.select("lang", "source", "rule", *limits)
 
 

@@ -3,11 +3,12 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from rotunda.llm import quality
+from rotunda.llm.corpus import read_corpus
 from tests.llm.support import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
 from tests.support import in_order, rows_of, sample_rows
 
@@ -64,6 +65,34 @@ def test_the_same_text_passes_where_it_is_usual(spark):
     assert failed == [(0, ["symbols"]), (3, ["symbols"]), (4, ["symbols"])]
 
 
+def test_verdicts_are_those_of_sorting_each_group_and_limits_differ_between_groups(spark, data_root):
+    data_dir, growth = str(data_root / "sf0.1"), (1 + quality.RELATIVE_ERROR) / (1 - quality.RELATIVE_ERROR)
+    signals, scopes, members = {}, {}, defaultdict(list)
+    for row in sample_rows(data_dir, "documents"):
+        n_words, *counts, base_failed = counts_of(row["text"])
+        if not base_failed:
+            signals[row["doc_id"]] = [count / n_words for count in counts]
+            scopes[row["doc_id"]] = (row["lang"], row["source"]), (row["lang"],), ()
+            for scope in scopes[row["doc_id"]]:
+                members[scope].append(signals[row["doc_id"]])
+
+    def limits(rule, values):
+        exact = (sorted(values)[math.ceil(round(share * len(values), 6)) - 1] for share in (0.25, 0.75, rule.tail))
+        q1, q3, tail = (value and 2 * growth ** math.ceil(math.log(value, growth)) / (growth + 1) for value in exact)
+        reach = rule.spreads * max(q3 - q1 or tail - q3, rule.min_spread)
+        return q1 - reach if rule.fails_low else 0, q3 + reach
+
+    bands = {scope: list(map(limits, quality.RULES, zip(*own))) for scope, own in members.items() if len(own) >= 50}
+    expected = [
+        (doc_id,) for doc_id, own in sorted(signals.items())
+        if all(low <= x <= high for x, (low, high) in zip(own, next(filter(None, map(bands.get, scopes[doc_id])))))
+    ]
+    assert rows_of(quality.assess_quality(read_corpus(spark, data_dir)).where("kept"), "doc_id") == expected
+    distinct = {rule.name: len(set(found)) for rule, found in zip(quality.RULES, zip(*bands.values()))}
+    # No good sample document has a symbol, so there is nothing for that limit to adapt to.
+    assert all(count >= 20 for name, count in distinct.items() if name != "symbols")
+
+
 def test_tables_without_rows_or_with_only_ties(spark):
     assert quality.assess_quality(documents(spark, [])).collect() == []
     assert rows_of(quality.assess_quality(documents(spark, [(1, prose(1, 50))] * 80)), "kept") == [(True,)] * 80
