@@ -105,7 +105,7 @@ def mix_sources(
 
     The result depends on the seed and not on the partitioning. Rows with equal id and text all count
     and are drawn together. A wordless document is repeated like any other, but a source without any
-    word is left out. No rows give no rows.
+    word is left out. A very long text is counted and taken whole. No rows give no rows.
     """
     plan = plan_mix(measure(docs, seed), weights, share, max_epochs)
     rule, copy = unused_name(docs, "rule"), unused_name(docs, "copy")

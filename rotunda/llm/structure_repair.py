@@ -213,7 +213,7 @@ def _in_several_parts(rows: DataFrame, costs: EditCosts, part_rows: int) -> Data
 def _repaired(parts: DataFrame, costs: EditCosts) -> DataFrame:
     numbers = "array_distinct(array_compact(trail.turn))"
     skipped = f"CAST(array_max(trail.turn) AS decimal(20, 0)) - array_min(trail.turn) + 1 - size({numbers})"
-    neighbours = "transform(slice(trail, 2, size(trail)), (row, last) -> left(trail[last].role, 1) || left(row.role, 1))"
+    pairs = "transform(slice(trail, 2, size(trail)), (row, last) -> left(trail[last].role, 1) || left(row.role, 1))"
     row = "get(rows, step.place)"
     turn = f"struct({row}.turn AS turn, coalesce(step.role, {row}.role) AS role, coalesce({row}.text, '') AS text)"
     return parts.withColumn("repair", _per_distinct(_repair, costs, "states || signs", _REPAIR)).select(
@@ -221,7 +221,7 @@ def _repaired(parts: DataFrame, costs: EditCosts) -> DataFrame:
         *named(
             gaps=f"bigint(least(coalesce({skipped}, 0), {2**63 - 1}))",
             **{name: f"bigint(size(filter(faults, fault -> fault = '{name}')))" for name in FAULTS},
-            illegal=f"bigint(size(filter({neighbours}, pair -> pair NOT IN ('su', 'ua', 'au'))))",
+            illegal=f"bigint(size(filter({pairs}, pair -> pair NOT IN ('su', 'ua', 'au'))))",
             cost="repair.cost",
             audit="repair.audit",
             turns=f"transform(repair.turns, step -> {turn})",
@@ -276,7 +276,8 @@ def summarize_repairs(parts: DataFrame) -> DataFrame:
     """
     transcript = r"array_join(transform(turns, turn -> turn.role || ':' || turn.text), '\n')"
     written = derive(parts, transcript=transcript).drop("turns")
-    whole = written.where("is_whole").selectExpr("conv_id", *COUNTS, "audit", "sha2(transcript, 256) AS repaired_sha256")
+    digest = "sha2(transcript, 256) AS repaired_sha256"
+    whole = written.where("is_whole").selectExpr("conv_id", *COUNTS, "audit", digest)
     in_order = written.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     schema = whole.schema.toNullable()
     return whole.union(in_order.mapInArrow(partial(_add_up, schema=to_arrow_schema(schema)), schema))

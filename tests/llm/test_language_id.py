@@ -1,6 +1,9 @@
 """Compression tells languages apart on held-out texts, and says so when it cannot."""
 
+import string
+
 import pytest
+import zstandard
 
 from rotunda.llm.language_id import PIECE_CHARS, fit_dictionaries, identify_languages, language_predictions
 from tests.llm.support import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
@@ -40,6 +43,29 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, dictionaries)
     assert all(score > 0.99 for *_, score in clear) and tie[1:] == (next(iter(dictionaries)), 0.5)
 
 
+def test_verdicts_are_those_of_compressing_each_text_with_each_dictionary(spark, dictionaries):
+    largest, ignored = max(2**16, *map(len, dictionaries.values())), string.digits + string.punctuation
+    parameters = zstandard.ZstdCompressionParameters.from_level(6, dict_size=largest)
+
+    def size(text, sample):
+        plain = "".join(c for c in text.lower().replace("\n", " ") if c not in ignored).encode()
+        dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+        return sum(len(compress(plain[start:start + 4096] + bytes(64))) for start in range(0, len(plain), 4096))
+
+    texts = [
+        f"{prose(n, n * n % 700 + 1).title()}, {n}\n{prose(n, n * 7 % 300, SYLLABLES['xb'])}" for n in range(200, 350)
+    ]
+    assessed = identify_languages(documents(spark, enumerate(texts)), dictionaries).collect()
+    for row in assessed:
+        sizes = {lang: size(row.text, sample) for lang, sample in dictionaries.items()}
+        best, margin = min(sizes, key=sizes.get), max(sizes.values()) - min(sizes.values())
+        assert (row.best_lang, row.margin, row.score) == (best, margin, pytest.approx(1 / (1 + 2**-margin)))
+        assert row.lang_pred == (best if margin >= max(3, 0.01 * sizes[best]) else "und")
+    assert {row.lang_pred for row in assessed} == {"xa", "xb", "und"}
+
+
 def test_odd_rows(spark, dictionaries):
     rows = [*odd_rows(), (10, "12 34 ... 🙂")]
     assessed = identify_languages(with_clashing_columns(documents(spark, rows), "SCORE"), dictionaries).collect()

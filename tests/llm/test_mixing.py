@@ -47,10 +47,14 @@ def test_excess_is_shared_again_until_no_source_is_over_its_cap(spark, tmp_path)
     assert 3 <= sum(targets[source] == 3 * totals[source] for source in targets) < len(targets)
 
 
-def test_the_sample_is_mixed_natively(spark, sample_dir):
+def test_the_sample_is_mixed_natively_in_every_step(spark, sample_dir, monkeypatch):
+    frame_type, frames = type(spark.range(0)), []
+    create = frame_type.__init__
+    monkeypatch.setattr(frame_type, "__init__", lambda frame, *parts: frames.append(frame) or create(frame, *parts))
     mix = mixing.source_mix(spark, sample_dir)
     assert_mix_is_right(mix.collect(), [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir, "documents")])
-    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", physical_plan(mix))
+    assert len(frames) > 10
+    assert not any(re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", physical_plan(step)) for step in set(frames))
 
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark):

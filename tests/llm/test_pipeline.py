@@ -7,9 +7,10 @@ import pytest
 
 import corpus_pipeline
 from rotunda.llm.corpus import TABLES, read_corpus
+from rotunda.llm.near_duplicates import find_near_duplicates
 from rotunda.session import stage
-from tests.llm.support import documents, library_tokenizer, odd_rows, with_clashing_columns
-from tests.support import in_order, sample_rows
+from tests.llm.support import documents, library_tokenizer, odd_rows, prose, with_clashing_columns
+from tests.support import in_order, rows_of, sample_rows
 
 
 def results_by_stage(spark, docs, data_dir):
@@ -33,12 +34,34 @@ def test_toxic_documents_go_and_clean_ones_stay(results, sample_dir):
 
 
 def test_deduplication_leaves_distinct_texts_with_their_lengths(results):
-    assert len(results["toxicity"]) > len(results["line_dedup"]) >= len(results["near_dedup"])
+    assert len(results["toxicity"]) > len(results["line_dedup"]) > len(results["near_dedup"])
     assert all(row.n_chars == len(row.text) > 0 for row in results["line_dedup"])
     assert set(results["near_dedup"]) <= set(results["line_dedup"])
     assert len({row.text for row in results["near_dedup"]}) == len(results["near_dedup"])
 
 
+def after_both_deduplications(spark, data_dir):
+    cut = stage(corpus_pipeline.remove_shared_lines(spark, read_corpus(spark, data_dir), data_dir))
+    return [doc_id for (doc_id,) in rows_of(corpus_pipeline.drop_near_duplicates(spark, cut, data_dir), "doc_id")]
+
+
+def test_near_copies_go_although_their_equal_lines_were_cut_first(spark, tmp_path):
+    sources = [[prose((number, line), 50) for line in range(10)] for number in range(60)]
+    copies = [[line.replace(" ", " changed", place < 6) for place, line in enumerate(lines)] for lines in sources[:40]]
+    quoting = [[*lines[:3], prose(("own", number), 300)] for number, lines in enumerate(sources[40:])]
+    texts = ["\n".join(lines) for lines in (*sources, *quoting, *copies)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert after_both_deduplications(spark, str(tmp_path)) == list(range(80))
+    strangers = documents(spark, [(0, prose("one", 30)), (80, prose("other", 30))])
+    assert corpus_pipeline.drop_near_duplicates(spark, strangers, str(tmp_path)).count() == 2
+
+
+def test_no_two_sample_documents_of_one_class_survive(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    classes = dict(rows_of(find_near_duplicates(read_corpus(spark, data_dir)), "doc_id", "cluster_id"))
+    assert max(Counter(map(classes.get, after_both_deduplications(spark, data_dir))).values()) == 1
+
+
 def test_the_mix_repeats_and_drops_documents_but_keeps_the_size(results):
     before, after = (sum(len(row.text.split()) for row in results[name]) for name in ("near_dedup", "source_mixing"))
     assert after == pytest.approx(before, rel=0.03)

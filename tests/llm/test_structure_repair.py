@@ -66,7 +66,8 @@ def summaries(rows, costs=EditCosts()):
 
 
 def every_short_conversation():
-    kinds = [*product(("system", "user", "assistant", "tool"), ("Turn {}.", "Turn {}")), ("user", " "), ("user", "Again!")]
+    kinds = [*product(("system", "user", "assistant", "tool"), ("Turn {}.", "Turn {}"))]
+    kinds += [("user", " "), ("user", "Again!")]
     patterns = [pattern for length in (1, 2, 3) for pattern in product(kinds, repeat=length)]
     patterns += [random.Random(seed).choices(kinds, k=4 + seed % 9) for seed in range(300)]
     return [
@@ -93,7 +94,9 @@ def test_a_conversation_worked_by_hand(spark):
     (row,) = repair_structure(conversations(spark, rows)).collect()
     assert (row.gaps, row.blank, row.duplicate, row.truncated, row.illegal) == (2, 1, 1, 1, 3)
     assert (row.cost, row.audit) == (17, "IKKDRD")
-    assert row.turns == [(None, "user", ""), (0, "assistant", "Hello!"), (1, "user", "Why? "), (4, "assistant", "Because")]
+    assert row.turns == [
+        (None, "user", ""), (0, "assistant", "Hello!"), (1, "user", "Why? "), (4, "assistant", "Because"),
+    ]
 
 
 @pytest.mark.parametrize("part_rows", [100, 1])
@@ -118,7 +121,8 @@ def test_a_conversation_that_holds_most_rows_is_repaired_in_parts(spark):
     rows = [(0, turn, roles[turn % 3], f"Turn {turn}.") for turn in range(30_000)] + [(1, 0, "user", "Hi.")]
     parts = repair_structure(conversations(spark, rows), part_rows=100).cache()
     assert rows_of(parts.groupBy("conv_id").count()) == [(0, 300), (1, 1)]
-    assert rows_of(summarize_repairs(parts), "cost", "illegal", "audit") == [(3, 0, "KI"), (30_000, 10_000, "KIKK" * 10_000)]
+    summary = rows_of(summarize_repairs(parts), "cost", "illegal", "audit")
+    assert summary == [(3, 0, "KI"), (30_000, 10_000, "KIKK" * 10_000)]
 
 
 def test_costs_that_would_break_the_order_of_the_agenda_are_refused():
