@@ -17,19 +17,19 @@ def page_state(record_count: str, page_limit: str) -> str:
         ELSE 'full' END"""
 
 
-def stop_pages(pages: DataFrame) -> DataFrame:
-    """Per ``pull_id``, the first page from 1 that is not full: ``stop_page`` and its ``stop_state``.
+def stop_pages(pages: DataFrame, first_page: str = "1L") -> DataFrame:
+    """Per ``pull_id``, the first page from ``first_page`` that is not full: ``stop_page`` and its ``stop_state``.
 
-    The state is null if that page is missing. Every pull asks for page 1 and every full page asks
+    The state is null if that page is missing. Every pull asks for its first page and every full page asks
     for the next, so the stop is the least page that is asked for and not full. That takes two plain
     aggregations, however long a pull is, and pages that landed twice do no harm.
     """
     seen_or_asked = pages.selectExpr(
         "pull_id",
-        """inline(array(
+        f"""inline(array(
             struct(bigint(page_number) AS page, page_state AS state),
-            struct(1L AS page, NULL AS state),
-            struct(IF(page_state = 'full', page_number + 1L, NULL) AS page, NULL AS state)))""",
+            struct({first_page} AS page, NULL AS state),
+            struct(IF(page_state = 'full', greatest(page_number + 1L, {first_page}), NULL) AS page, NULL AS state)))""",
     )
     return (
         seen_or_asked.where("page >= 1")

@@ -1,16 +1,56 @@
-"""Partition columns for stored state, so that a small delivery reads only a small part of it."""
+"""Partition columns for stored tables, so that a small delivery reads and rewrites only a small part of them."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rotunda.expressions import derive
+from rotunda.sources.store import Draft
 
 MOST_RANGES = 4096
 
 
+def rows_per_partition(spark: SparkSession) -> int:
+    """About the most rows in a hashed partition, and so the most that a change to one row rewrites."""
+    return int(spark.conf.get("spark.rotunda.rowsPerPartition", str(2**20)))
+
+
 def id_range(column: str, width: int) -> str:
     """The partition of an id. Ids are handed out in order, so those of one delivery lie in few ranges."""
     return f"int(pmod(coalesce({column}, 0) DIV {width}, {MOST_RANGES}))"
 
 
-def touched_by(batch: DataFrame, partition: str) -> Column:
-    """A filter for the partitions that ``batch`` has rows for. They are collected, and are few by design."""
-    return F.col(partition).isin([value for (value,) in batch.select(partition).distinct().collect()])
+def touched_by(batch: DataFrame, partition: str) -> list[str]:
+    """The names of the partitions that ``batch`` has rows for: one collected value per partition."""
+    return [name for (name,) in batch.selectExpr(f"string({partition})").distinct().collect()]
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Partitions by a ``period`` and a hash of ``keys``, for rows whose keys come in no order.
+
+    Their number per period is the store's fact ``buckets``. It grows with the table, so their size does not.
+    """
+
+    keys: Sequence[str]
+    period: str = "'all'"
+
+    def assign(self, rows: DataFrame, facts: dict) -> DataFrame:
+        """Add each row's ``bucket``."""
+        number = f"pmod(xxhash64({', '.join(self.keys)}), {facts.get('buckets', 1)})"
+        return derive(rows, bucket=f"concat_ws('-', {self.period}, {number})")
+
+    def make_room(self, draft: Draft, tables: Sequence[str], touched: Sequence[str]) -> None:
+        """Deal ``tables`` into more buckets if one that was ``touched`` in the first has grown too large.
+
+        The table must double before that happens again, so it costs a constant amount of work per row.
+        """
+        sizes = draft.read(tables[0], touched).groupBy("bucket").count()
+        fullness = (sizes.selectExpr("max(count)").first()[0] or 0) / rows_per_partition(draft.spark)
+        if fullness > 1:
+            draft.facts["buckets"] = ceil(2 * fullness * draft.facts.get("buckets", 1))
+            for table in tables:
+                dealt = self.assign(draft.read(table), draft.facts)
+                draft.replace(table, dealt.hint("rebalance", "bucket"), ["bucket"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from rotunda.operators.joins import lookup
 from rotunda.operators.ordering import number_rows
 from rotunda.operators.shaping import stack
+from rotunda.sources.store import Draft
 
 
 def upsert_rows(
@@ -19,6 +20,27 @@ def upsert_rows(
     return lookup(stored, incoming if replaced is None else replaced, keys, "anti").unionByName(incoming)
 
 
+def merge_into(
+    draft: Draft,
+    table: str,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+    touched: Sequence[str],
+    replaced: DataFrame | None = None,
+) -> None:
+    """Apply :func:`upsert_rows` to the ``touched`` partitions of a stored table, creating it if need be.
+
+    They must include those of all incoming and replaced rows. No other is read or written, so the cost follows
+    the change and not the table's history.
+    """
+    if table not in draft:
+        draft.replace(table, incoming.hint("rebalance", *partition_by), partition_by)
+    elif touched:
+        merged = upsert_rows(draft.read(table, touched), incoming, keys, replaced)
+        draft.replace_partitions(table, merged.hint("rebalance", *partition_by), touched)
+
+
 def upsert_with_ids(
     stored: DataFrame, incoming: DataFrame, key: str, arrival: str, insert_only: Sequence[str] = ()
 ) -> DataFrame:

@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import literals, named
+from rotunda.expressions import named
 from rotunda.functions.numbers import money_sum
 from rotunda.operators.joins import lookup
 from rotunda.operators.pruning import touched_by
 from rotunda.operators.shaping import stack
+from rotunda.operators.upsert import merge_into
 from rotunda.plans.loads.archive import standardize_contributions
 from rotunda.plans.loads.live import pack_outputs, route_transactions
 from rotunda.schemas import ARCHIVE_HEADERS, LIVE_CELLS, LIVE_FIRST_HEADER, SHEET_ROW
@@ -103,40 +104,36 @@ def account_for_files(files: DataFrame, outputs: DataFrame, archive: DataFrame,
     return accounts.where("digest IS NOT NULL")
 
 
-def _put_rows(draft: Draft, fresh: DataFrame, stale_days: list[str], table: str, rows: DataFrame) -> None:
-    """Make ``rows`` the table's rows for the ``fresh`` files, rewriting only the days that held those before."""
-    dated = [lookup(rows, fresh.select("file_path", "landed_on"), ["file_path"])]
-    if stale_days:
-        dated.append(lookup(draft.read(table, f"landed_on IN ({literals(stale_days)})"), fresh, ["file_path"], "anti"))
-    draft.swap_partitions(table, stack(dated).hint("rebalance", "landed_on"), ["landed_on"], stale_days)
+def _put_rows(draft: Draft, fresh: DataFrame, days: list[str], table: str, rows: DataFrame) -> None:
+    """Make ``rows`` the table's rows for the ``fresh`` files, which lie or lay in these landing ``days``."""
+    dated = lookup(rows, fresh.select("file_path", "landed_on"), ["file_path"])
+    merge_into(draft, table, dated, ["file_path"], ["landed_on"], days, fresh)
 
 
 def load_files(store: Store, workbooks: DataFrame, downloads: DataFrame) -> DataFrame:
     """Add the files' rows to ``outputs`` and ``archive``, and return the account of each file.
 
     Unreadable files go to ``quarantine`` and the accounts to ``files``. A file whose bytes and day are as
-    loaded before is skipped, and one that changed has its rows replaced. The tables of rows are
+    loaded before is skipped, and one that changed has its rows replaced. All four tables are
     partitioned by landing day, so that leaves all other days as they are.
     """
-    files = stage(file_digests(stack([workbooks, downloads])))
-    fresh, stale_days = files, []
+    fresh = files = stage(file_digests(stack([workbooks, downloads])))
+    earlier = []
     if "files" in store:
         fresh = stage(lookup(files, store.read("files"), files.columns, "anti"))
-        replaced = lookup(store.read("files"), fresh, ["file_path"], "semi")
-        stale_days = [day for (day,) in replaced.selectExpr("string(landed_on)").distinct().collect()]
-    if "files" not in store or not fresh.isEmpty():
+        earlier = [lookup(store.read("files"), fresh, ["file_path"], "semi")]
+    days = touched_by(stack([fresh, *earlier]), "landed_on")
+    if days or "files" not in store:
         decoded = decode_files(*(lookup(kind, fresh, ["file_path"], "semi") for kind in (workbooks, downloads)))
         with store.commit() as draft:
-            put = partial(_put_rows, draft, fresh, stale_days)
+            put = partial(_put_rows, draft, fresh, days)
             concurrently(store.spark, [
                 partial(put, "outputs", pack_outputs(route_transactions(decoded.transactions), FILE_LINEAGE)),
                 partial(put, "archive", standardize_contributions(decoded.archive)),
+                partial(put, "quarantine", decoded.problems),
             ])
-            days = touched_by(fresh, "landed_on")
-            accounts = account_for_files(fresh, draft.read("outputs", days), draft.read("archive", days), decoded.other)
-            outcomes = lookup(fresh.select("file_path"), decoded.problems, ["file_path"])
-            draft.upsert("files", lookup(accounts, fresh, ["file_path", "digest"]), ["file_path"])
-            draft.upsert("quarantine", outcomes, ["file_path"], keep="problem IS NOT NULL")
+            outputs, archive = draft.read("outputs", days), draft.read("archive", days)
+            put("files", account_for_files(fresh, outputs, archive, decoded.other))
     return lookup(store.read("files"), files, ["file_path"], "semi").drop("landed_on", "digest")
 
 

@@ -15,6 +15,7 @@ from rotunda.functions.numbers import parse_integer, parse_money
 from rotunda.functions.places import live_state, live_zip
 from rotunda.functions.text import capture, clean_cell, empty_to_null, trim
 from rotunda.operators.corrections import apply_corrections, audit_corrections
+from rotunda.operators.pruning import Buckets, rows_per_partition
 from rotunda.operators.repair import has_overflow, repair_split_cells
 from rotunda.operators.routing import disposition_counts, route_rows
 from rotunda.operators.shaping import stack, swap_columns, with_defaults
@@ -31,6 +32,11 @@ CLEAN_COLUMNS = (*LIVE_CELLS, "source_row_number", "source_sheet", "report_year"
 ARRIVAL = ("landed_at", "file_path")
 LINEAGE = (*SHEET_ROW, *ARRIVAL)
 
+# Runs of a sheet's rows stay together, so a task that loads neighbouring rows writes to few partitions.
+OUTPUT_BUCKETS = Buckets(["source_sheet", f"source_row_number DIV {2**16}"])
+OUTPUT_PARTITIONS = ("bucket", "disposition")
+
+_PACKING = ("bucket", "disposition", "reason", "standardized", "as_found")
 _AS_FOUND = struct_of([*LIVE_CELLS, "overflow"])
 
 # The checked cells as they are read, once for both the checks and the clean table.
@@ -114,7 +120,7 @@ def set_aside(outputs: DataFrame) -> DataFrame:
 
 
 def _unpack(outputs: DataFrame, disposition: str, *contents: str) -> DataFrame:
-    lineage = [name for name in outputs.columns if name not in ("disposition", "reason", "standardized", "as_found")]
+    lineage = [name for name in outputs.columns if name not in _PACKING]
     return outputs.where(f"disposition = '{disposition}'").selectExpr(*lineage, *contents)
 
 
@@ -159,9 +165,14 @@ def latest_review(corrections: DataFrame) -> str | None:
 
 
 def load_transactions(store: Store, rows: DataFrame, corrections: DataFrame, **facts: object) -> None:
-    """Publish the packed ``outputs`` and their ``counts`` per sheet, replacing the last load."""
+    """Publish the packed ``outputs`` and their ``counts`` per sheet, replacing the last load.
+
+    The outputs are dealt into buckets of bounded size, so that later corrections rewrite only a few.
+    """
     with store.commit() as draft:
-        outputs = draft.replace("outputs", pack_outputs(route_transactions(rows, corrections)), ["disposition"])
+        draft.facts["buckets"] = rows.count() // rows_per_partition(store.spark) + 1
+        packed = OUTPUT_BUCKETS.assign(pack_outputs(route_transactions(rows, corrections)), draft.facts)
+        outputs = draft.replace("outputs", packed, OUTPUT_PARTITIONS)
         draft.replace("counts", count_per_sheet(outputs))
         draft.facts.update(facts, reviewed_through=latest_review(corrections))
 

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive
+from rotunda.expressions import derive, named
 from rotunda.operators.dedup import keep_last, summarize_with_last
 from rotunda.operators.joins import lookup
 from rotunda.operators.pruning import id_range, touched_by
 from rotunda.operators.shaping import stack
+from rotunda.operators.upsert import merge_into
 from rotunda.plans.loads import live
 from rotunda.schemas import SHEET_ROW
 from rotunda.session import concurrently, stage
@@ -71,7 +72,7 @@ def refresh_transactions(
     Rows that are not clean are added to ``set_aside``. More rows can land at the very time that the fact
     ``landed_through`` names, so those that were taken then are listed in ``last_landed``. All of this changes
     in one commit, so a repeated or restarted refresh handles each row once. Transactions are partitioned
-    by ``id_range``, and only the ranges of the new rows are read.
+    by ``id_range``, and only the ranges of the new rows are read and rewritten.
 
     Files can be backdated, so their ``appended`` rows are new by the run that registered them.
     """
@@ -89,16 +90,16 @@ def refresh_transactions(
     newest = newest or loaded
     outputs = stage(live.pack_outputs(live.route_transactions(rows, corrections)))
     clean = derive(live.clean_output(outputs), id_range=ID_RANGE)
+    ranges, restated = touched_by(clean, "id_range"), clean.select(*TRANSACTION).distinct()
     if "transactions" in store:
-        stored = store.read("transactions", touched_by(clean, "id_range"))
-        changed = merge_statements(stored, collapse_restatements(clean))
+        changed = merge_statements(store.read("transactions", ranges), collapse_restatements(clean))
     else:
         changed = derive(collapse_restatements(clean), merge_action="'inserted'")
     last_landed = outputs.where(f"string(landed_at) = '{newest}' AND file_path IS NULL").select(*SHEET_ROW)
     with store.commit() as draft:
         numbered = derive(changed, refresh=f"{draft.version}L")
         concurrently(store.spark, [
-            partial(draft.upsert, "transactions", numbered, TRANSACTION, partition_by=["id_range"]),
+            partial(merge_into, draft, "transactions", numbered, TRANSACTION, ["id_range"], ranges, restated),
             partial(draft.append, "set_aside", live.set_aside(outputs), ["disposition"]),
             partial(draft.append if newest == loaded else draft.replace, "last_landed", last_landed),
         ])
@@ -107,21 +108,36 @@ def refresh_transactions(
             draft.facts["appended_through"] = last_run
 
 
+def _recounted(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The counts per sheet once the outputs ``before`` are replaced by those ``after``."""
+    terms = stack([counts, live.count_per_sheet(after), derive(live.count_per_sheet(before), sign="-1")])
+    sums = {name: f"sum(coalesce(sign, 1) * {name})" for name in counts.columns if name != "source_sheet"}
+    return terms.groupBy("source_sheet").agg(*named(**sums))
+
+
 def replay_corrections(store: Store, rows: DataFrame, corrections: DataFrame) -> None:
     """Apply the corrections made since a store's ``outputs`` were loaded or last replayed.
 
     A review day can gain corrections after that, so the last day that was applied is applied again. Only
-    the rows that those corrections name are routed anew, and nothing is written unless one of them changes.
+    the rows that those corrections name are routed anew, and only the buckets in which one changes are rewritten.
     """
     reviewed = store.facts["reviewed_through"]
     recent = corrections.where(f"reviewed_on >= DATE '{reviewed}'") if reviewed else corrections
-    rerouted = live.pack_outputs(live.route_transactions(lookup(rows, recent, SHEET_ROW, "semi"), corrections))
-    changed = stage(rerouted.exceptAll(lookup(store.read("outputs"), recent, SHEET_ROW, "semi")))
-    if changed.isEmpty():
+    named_rows = stage(live.OUTPUT_BUCKETS.assign(recent.select(*SHEET_ROW).distinct(), store.facts))
+    stored = lookup(store.read("outputs", touched_by(named_rows, "bucket")), named_rows, SHEET_ROW, "semi")
+    rerouted = live.pack_outputs(live.route_transactions(lookup(rows, named_rows, SHEET_ROW, "semi"), corrections))
+    before, after = concurrently(store.spark, [
+        partial(stage, stored), partial(stage, live.OUTPUT_BUCKETS.assign(rerouted, store.facts)),
+    ])
+    changed = stage(after.exceptAll(before).select(*SHEET_ROW, "bucket"))
+    if not (touched := touched_by(changed, "bucket")):
         return
     with store.commit() as draft:
-        draft.upsert("outputs", changed, SHEET_ROW)
-        draft.replace("counts", live.count_per_sheet(draft.read("outputs")))
+        incoming = lookup(after, changed, SHEET_ROW, "semi")
+        concurrently(store.spark, [
+            partial(merge_into, draft, "outputs", incoming, SHEET_ROW, live.OUTPUT_PARTITIONS, touched, changed),
+            partial(draft.replace, "counts", _recounted(store.read("counts"), before, after)),
+        ])
         draft.facts["reviewed_through"] = live.latest_review(recent)
 
 

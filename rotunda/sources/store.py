@@ -4,30 +4,28 @@ Rows are only ever written to new folders, ``<table>/load_id=<id>/``. When all o
 done, one small file in ``_commits/`` names the folders that now make up each table. Until that file
 exists readers see the old tables, so a stop at any point leaves nothing partial or doubled. Nothing
 is deleted here; :meth:`Store.unused_folders` lists what a retention job may remove.
+
+A table is nothing but the rows in its folders. The store knows no keys; merging is a Spark job like any other.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rotunda.operators.dedup import keep_last
-from rotunda.operators.joins import lookup
 from rotunda.session import concurrently, scratch_folder
 from rotunda.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
 
-# After this many upserts a table is rewritten whole, so that reading it stays cheap.
-MOST_CHANGE_LOADS = 16
-
 # Suffix of a table that is filled over several commits before it takes the real one's place.
 UNFINISHED = ".unfinished"
 
@@ -43,15 +41,12 @@ CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class _StoredTable:
-    """A table is its ``loads``, overridden by ``key`` with the rows of ``changes`` that meet ``keep``."""
+    """A table's layout, and its folders: whole ``loads``, or single partitions of them."""
 
     schema: dict
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     loads: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    key: Sequence[str] = ()
-    keep: str = "true"
 
     @property
     def columns(self) -> list[str]:
@@ -75,18 +70,26 @@ class _Snapshot:
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table's files."""
-        stored = self._tables[table]
-        return [self._folder(table, load) for load in stored.loads + stored.changes]
+        return [self._folder(table, load) for load in self._tables[table].loads]
 
-    def read(self, table: str, where: Column | str = "true") -> DataFrame:
-        """A table's current rows, or those in the partitions that meet ``where``."""
-        stored = self._tables[table]
-        rows = self._scan(table, stored.loads).where(where)
-        if stored.changes:
-            changes = self._scan(table, stored.changes).where(where)
-            newest = keep_last(changes, stored.key, ["load_id"]) if len(stored.changes) > 1 else changes
-            rows = lookup(rows, changes, stored.key, "anti").unionByName(newest.where(stored.keep))
-        return rows.selectExpr(*stored.columns)
+    def partitions(self, table: str) -> list[str]:
+        """The values of a table's first partition column, as they stand in its folders' names."""
+        return sorted(set(self._partition_folders(table).values()))
+
+    def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """A table's current rows, or only those of some ``partitions``; the others are then not even listed."""
+        if partitions is None:
+            return self._scan(table, self._tables[table].loads)
+        wanted = set(partitions)
+        return self._scan(table, [load for load, name in self._partition_folders(table).items() if name in wanted])
+
+    def _partition_folders(self, table: str) -> dict[str, str]:
+        def split(load: str) -> list[str]:
+            found = Location(self.spark, self._folder(table, load)).glob("*=*")
+            return [f"{load}/{path.rpartition('/')[2]}" for path in found]
+
+        folders = (folder for load in self._tables[table].loads for folder in ([load] if "/" in load else split(load)))
+        return {folder: folder.partition("=")[2] for folder in folders}
 
     def _folder(self, table: str, load: str) -> str:
         return f"{self._home(table)}/load_id={load}"
@@ -96,13 +99,16 @@ class _Snapshot:
 
     def _scan(self, table: str, loads: list[str]) -> DataFrame:
         stored = self._tables[table]
+        schema = StructType.fromJson(stored.schema)
+        if not loads:
+            return self.spark.range(0).select([F.lit(None).cast(part.dataType).alias(part.name) for part in schema])
         return self.spark.read.load(
             [self._folder(table, load) for load in loads],
             format=stored.file_format,
-            schema=StructType.fromJson(stored.schema).add("load_id", "string"),
+            schema=schema.add("load_id", "string"),
             basePath=self._home(table),
             **stored.options,
-        )
+        ).selectExpr(*stored.columns)
 
 
 class Draft(_Snapshot):
@@ -127,44 +133,18 @@ class Draft(_Snapshot):
         stored = self._tables[table]
         load = self._write(table, stored, rows)
         self._tables[table] = replace(stored, loads=[*stored.loads, load])
-        return self._scan(table, [load]).selectExpr(*stored.columns)
-
-    def swap_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str], dropped: Sequence[str]) -> None:
-        """Drop the partitions with these values of the first partition column, and add ``rows``."""
-        stored = self._tables.get(table) or _StoredTable(rows.schema.jsonValue(), list(partition_by))
-        load, gone = self._write(table, stored, rows), tuple(f"/{partition_by[0]}={value}" for value in dropped)
-        written = Location(self.spark, self._folder(table, load)).glob(f"{partition_by[0]}=*")
-        kept = [folder for folder in stored.loads if "/" in folder and not folder.endswith(gone)]
-        added = [f"{load}/{path.rpartition('/')[2]}" for path in written]
-        self._tables[table] = replace(stored, loads=kept + added or [load])
-
-    def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], keep: str = "true", partition_by: Sequence[str] = ()
-    ) -> None:
-        """Let ``rows``, one per key, override the stored ones; a row that fails ``keep`` deletes its key.
-
-        Only the given rows are written, so the cost follows the change and not the table. The columns
-        ``partition_by`` must follow from the key; a filter on them then prunes what is read.
-        """
-        if table not in self:
-            self.replace(table, rows.where(keep), partition_by)
-            return
-        stored = self._tables[table]
-        changes = [*stored.changes, self._write(table, stored, rows)]
-        full_key = list(dict.fromkeys([*key, *partition_by]))
-        self._tables[table] = replace(stored, changes=changes, key=full_key, keep=keep)
-        if len(changes) >= MOST_CHANGE_LOADS:
-            self.compact(table)
+        return self._scan(table, [load])
+
+    def replace_partitions(self, table: str, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Like :meth:`replace` for some ``partitions``, in which all of ``rows`` must lie."""
+        stored, replaced = self._tables[table], set(partitions)
+        others = [load for load, name in self._partition_folders(table).items() if name not in replaced]
+        self._tables[table] = replace(stored, loads=[*others, self._write(table, stored, rows)])
 
     def finish(self, table: str) -> None:
         """Replace a table by its :data:`UNFINISHED` successor, without moving any rows."""
         self._tables[table] = self._tables.pop(table + UNFINISHED)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table as a single folder that any Parquet reader can take as it is."""
-        stored = self._tables[table]
-        self.replace(table, self.read(table), stored.partition_by, stored.file_format)
-
     def _write(self, table: str, stored: _StoredTable, rows: DataFrame) -> str:
         load = f"{self.version:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.save(

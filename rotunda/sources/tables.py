@@ -4,6 +4,7 @@ from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rotunda.schemas import PULL_PAGE, RAW_TABLES, SHEET_ROW, ddl
 from rotunda.session import bytes_per_batch
@@ -55,13 +56,16 @@ def read_if_present(
     return empty_table(spark, RAW_TABLES[name])
 
 
+def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that land at ``path``, as a stream. A micro-batch holds at least one file."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch(spark))
+    # The file source takes a folder that exists or a pattern, so anything else is named by a pattern.
+    return reader.parquet(path if Location(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table as a stream of the files that land in it. A micro-batch holds at least one file."""
-    reader = spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxBytesPerTrigger", bytes_per_batch(spark))
-    path = table_path(data_dir, name)
-    # The file source takes a folder or a pattern, so a single file is named by a pattern.
-    rows = reader.parquet(path if Location(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]")
-    return _spread_if_small(rows, data_dir, name)
+    """A raw table as a stream of the files that land in it."""
+    return _spread_if_small(stream_files(spark, table_path(data_dir, name), ddl(RAW_TABLES[name])), data_dir, name)
 
 
 def _spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:

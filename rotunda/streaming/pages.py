@@ -7,69 +7,73 @@ from pyspark.sql import DataFrame, SparkSession
 from rotunda.catalog import job
 from rotunda.expressions import derive, named
 from rotunda.functions.numbers import money_sum
-from rotunda.operators.dedup import drop_copies, keep_first
 from rotunda.operators.joins import lookup
+from rotunda.operators.paging import IS_ACCEPTED, stop_pages
 from rotunda.operators.pruning import id_range, touched_by
 from rotunda.operators.shaping import stack
-from rotunda.plans.loads.legacy import mark_accepted, measure_pages, page_records
+from rotunda.operators.upsert import merge_into
+from rotunda.plans.loads.legacy import measure_pages, page_records
 from rotunda.schemas import PULL_PAGE
-from rotunda.session import concurrently, materialize, stage
+from rotunda.session import concurrently, stage
 from rotunda.settings import Settings
 from rotunda.sources.store import Draft, job_store
 from rotunda.sources.tables import stream_table
 from rotunda.streaming.runner import run_batches
 
 _PULL_RANGE = id_range("pull_id", 2**12)
+_SHELF = f"concat_ws('-', {_PULL_RANGE}, page_number DIV {2**10})"
+_PAGE = (*PULL_PAGE, "page_state", "body", "shelf")
 _WAITS = "(stop_state IS NULL AND page_number > stop_page)"
 
 
-def load_pages(draft: Draft, responses: DataFrame, settings: Settings = Settings()) -> None:
-    """Take in a batch of responses, and append to ``donations`` every page that it makes acceptable.
+def _undecided_pages(draft: Draft, landed: DataFrame, known: DataFrame | None, ranges: list[str]) -> DataFrame:
+    """The new and the held pages of the batch's pulls that still wait, each with the page that is ``awaited``."""
+    new = derive(landed, is_new="true")
+    if known is None:
+        return derive(new, awaited="1L")
+    shelves = [shelf for shelf in draft.partitions("held") if shelf.partition("-")[0] in ranges]
+    held = derive(lookup(draft.read("held", shelves), known, ["pull_id"], "semi"), is_new="false")
+    pages = lookup(stack([new, held]), known.selectExpr("pull_id", "stop_page AS awaited", "pull_status"), ["pull_id"])
+    return derive(pages.where("coalesce(pull_status, 'waiting') = 'waiting'"), awaited="coalesce(awaited, 1L)")
 
-    ``pages`` lists each landed page once, ``held`` keeps the bodies of those that wait for a gap
-    before them to close, and ``pulls`` tells how far each pull is loaded. All three are partitioned by
-    ``pull_range``. Only the ranges that the batch touches are read, and only its pulls are assessed again.
-    """
-    started = "pulls" in draft
-    landed = stage(measure_pages(responses).select(*PULL_PAGE, "page_state", "body", *named(pull_range=_PULL_RANGE)))
-    pulls, ranges = landed.select("pull_id").distinct(), touched_by(landed, "pull_range") if started else None
 
-    def earlier(table: str, *columns: str) -> list[DataFrame]:
-        return [lookup(draft.read(table, ranges), pulls, ["pull_id"], "semi").selectExpr(*columns)] if started else []
+def load_pages(draft: Draft, responses: DataFrame, settings: Settings = Settings()) -> None:
+    """Take in a batch of pages that never landed before, and append to ``donations`` all that it makes acceptable.
 
-    sightings = stack([derive(landed.drop("body"), is_new="true"), *earlier("pages", "*", "false AS is_new")])
-    assessed = materialize(mark_accepted(sightings.groupBy(*PULL_PAGE, "page_state", "pull_range").agg(*named(
-        copies="count_if(is_new)", is_new="bool_and(is_new)"
-    ))))
-    due = drop_copies(landed, PULL_PAGE, derive(assessed.where("copies > 0"), wanted="is_new AND accepted"))
-    waiting = stage(assessed.where(f"is_new AND {_WAITS}").select(*PULL_PAGE))
-    early = keep_first(lookup(landed, waiting, PULL_PAGE, "semi"), PULL_PAGE, PULL_PAGE)
-    decided = assessed.where(f"NOT {_WAITS}")
-    settled = [held.join(decided, list(PULL_PAGE)) for held in earlier("held", *PULL_PAGE, "body")]
-    bodies = stack([due, *(pages.where("accepted") for pages in settled)])
-    held = stack([early, *(pages.drop("body") for pages in settled)]).select(*PULL_PAGE, "body", "pull_range")
-    loaded_before = earlier("pulls", "pull_id", "records_loaded AS records", "loaded_amount AS amount")
-    records, *_ = concurrently(draft.spark, [
-        lambda: draft.append("donations", page_records(bodies, settings=settings)),
-        lambda: draft.append("pages", assessed.where("is_new").select(landed.drop("body").columns), ["pull_range"]),
-        lambda: draft.upsert("held", held, PULL_PAGE, "body IS NOT NULL", ["pull_range"]),
+    ``pulls`` tells how far each pull is loaded, and ``held`` keeps the pages that wait for a gap before them to
+    close. A pull is assessed from the page that it waited for, so pages that are decided are never read again.
+    Both tables are partitioned by ranges of pulls, and ``held`` also by ranges of pages.
+    """
+    landed = stage(derive(measure_pages(responses), shelf=_SHELF).select(*_PAGE))
+    ranges = touched_by(landed, _PULL_RANGE)
+    known = stage(lookup(draft.read("pulls", ranges), landed, ["pull_id"], "semi")) if "pulls" in draft else None
+    pages = _undecided_pages(draft, landed, known, ranges)
+    stops = stage(stop_pages(pages, "awaited"))
+    assessed = derive(lookup(pages, stops, ["pull_id"]), accepted=IS_ACCEPTED)
+    moved = assessed.where(f"is_new = {_WAITS}")
+    early = moved.where("is_new").select(*_PAGE)
+    records, _ = concurrently(draft.spark, [
+        lambda: draft.append("donations", page_records(assessed.where("accepted"), settings=settings)),
+        lambda: merge_into(draft, "held", early, PULL_PAGE, ["shelf"], touched_by(moved, "shelf"), moved),
+    ])
+    progress = _pull_progress([
+        landed.selectExpr("pull_id", "1L AS pages_landed"),
+        assessed.where("accepted").selectExpr("pull_id", "1L AS pages_accepted"),
+        records.selectExpr("pull_id", "1L AS records_loaded", "amount AS loaded_amount"),
+        derive(stops, pull_status="decode(stop_state, NULL, 'waiting', 'unreadable', 'failed', 'complete')"),
+        *([] if known is None else [known]),
     ])
-    loaded = stack([records.selectExpr("pull_id", "1L AS records", "amount"), *loaded_before])
-    progress = derive(_pull_progress(assessed, loaded), pull_range=_PULL_RANGE)
-    draft.upsert("pulls", progress, ["pull_id"], partition_by=["pull_range"])
+    merge_into(draft, "pulls", progress, ["pull_id"], ["pull_range"], ranges, known)
 
 
-def _pull_progress(assessed: DataFrame, loaded: DataFrame) -> DataFrame:
-    pulls = stack([assessed, loaded]).groupBy("pull_id").agg(*named(
-        pages_landed="count(page_number)",
-        pages_accepted="count_if(accepted)",
-        records_loaded="coalesce(sum(records), 0)",
-        loaded_amount=money_sum("amount"),
+def _pull_progress(news: list[DataFrame]) -> DataFrame:
+    return stack(news).groupBy("pull_id").agg(*named(
+        **{name: f"coalesce(sum({name}), 0)" for name in ("pages_landed", "pages_accepted", "records_loaded")},
+        loaded_amount=money_sum("loaded_amount"),
         stop_page="max(stop_page)",
-        pull_status="max(stop_state)",
+        pull_status="coalesce(max(nullif(pull_status, 'waiting')), 'waiting')",
+        pull_range=_PULL_RANGE,
     ))
-    return derive(pulls, pull_status="""CASE
-        WHEN pull_status IS NULL THEN 'waiting' WHEN pull_status = 'unreadable' THEN 'failed' ELSE 'complete' END""")
 
 
 @job
@@ -78,5 +82,6 @@ def stream_legacy_pages(
 ) -> DataFrame:
     """Load response pages as they land, hold back those that come early, and tell where each pull stands."""
     store = job_store(spark, out_dir, "stream_legacy_pages")
-    run_batches(stream_table(spark, data_dir, "legacy_responses"), store, partial(load_pages, settings=settings))
+    first_landings = stream_table(spark, data_dir, "legacy_responses").dropDuplicates(list(PULL_PAGE))
+    run_batches(first_landings, store, partial(load_pages, settings=settings))
     return store.read("pulls").drop("pull_range")

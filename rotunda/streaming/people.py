@@ -9,82 +9,72 @@ from rotunda.expressions import derive, literal
 from rotunda.functions import prose
 from rotunda.functions.names import surname
 from rotunda.operators.dedup import summarize_with_last
-from rotunda.operators.joins import lookup
-from rotunda.operators.pruning import touched_by
+from rotunda.operators.pruning import Buckets, touched_by
 from rotunda.operators.shaping import stack
+from rotunda.operators.upsert import merge_into
 from rotunda.plans.people.biography import FETCH_SUCCEEDED, article_hits, describe_fetches
 from rotunda.plans.people.roster import CARD, card_violations, member_cards
-from rotunda.session import concurrently, materialize, stage
+from rotunda.session import concurrently, stage
 from rotunda.settings import Settings
-from rotunda.sources.store import Draft, job_store
+from rotunda.sources.store import Draft, Store, job_store
 from rotunda.sources.tables import read_table, stream_table
 from rotunda.streaming.runner import run_batches
 
 LISTED_FIELDS = ("chamber", "district_number", "party_affiliation", "seat_designation", "total_terms", "occupation")
 
 _HIT = ("legislator_id", "hit_rank")
-_URL_BUCKET = "int(pmod(xxhash64(url), 16))"
+_BY_NAME = Buckets(["full_name"])
 
 
 def merge_roster(draft: Draft, pages: DataFrame, settings: Settings = Settings()) -> None:
     """Merge a batch of pages into ``roster`` by name; cards that break a rule go to ``quarantine``.
 
-    A stored row remembers which card it came from, so an old page that comes late changes only
-    ``first_seen`` and ``sightings``.
+    A stored row remembers which card it came from, so an old page that comes late changes only ``first_seen``
+    and ``sightings``, and the stream needs no other state. Only the buckets of the batch's names are rewritten.
     """
     columns = ("full_name", *LISTED_FIELDS, "crawled_at", *CARD, "violations")
-    cards = materialize(member_cards(pages, settings).select(*columns))
-    seen = cards.where("size(violations) = 0").selectExpr(
+    cards = stage(member_cards(pages, settings).select(*columns))
+    seen = _BY_NAME.assign(cards.where("size(violations) = 0").selectExpr(
         "full_name", *LISTED_FIELDS, "crawled_at AS first_seen", "crawled_at AS last_seen", "1L AS sightings", *CARD
-    )
+    ), draft.facts)
+    touched, names = touched_by(seen, "bucket"), seen.select("full_name").distinct()
     if "roster" in draft:
-        seen = stack([seen, draft.read("roster").join(seen.selectExpr("full_name").distinct(), "full_name", "semi")])
+        seen = stack([seen, draft.read("roster", touched).join(names, "full_name", "semi")])
     merged = summarize_with_last(
         seen, ["full_name"], ["last_seen", "chamber", *CARD], first_seen="min(first_seen)", sightings="sum(sightings)"
     )
     concurrently(draft.spark, [
-        lambda: draft.upsert("roster", merged, ["full_name"]),
-        lambda: draft.append("quarantine", card_violations(cards)),
+        partial(merge_into, draft, "roster", merged, ["full_name"], ["bucket"], touched, names),
+        partial(draft.append, "quarantine", card_violations(cards)),
     ])
+    _BY_NAME.make_room(draft, ["roster"], touched)
+
 
+def match_streams(people: DataFrame, hits: DataFrame, fetches: DataFrame, prefix: str, salts: int) -> DataFrame:
+    """A stream of each pair of a qualifying hit and a fetch of its address, once, whichever side comes first.
 
-def narrow_arrivals(people: DataFrame, hits: DataFrame, fetches: DataFrame, prefix: str) -> DataFrame:
-    """Both streams as one: qualifying hits with the ``surname`` sought, and article fetches with their ``opening``."""
+    Both sides are kept as Spark's join state, keyed by address, and only as far as they are needed: the surname
+    that a hit seeks and the opening of an article. Everyone can find the same page, so the hits of an address
+    are dealt among ``salts`` keys, and its fetches are entered under each of them.
+    """
     names = people.selectExpr("id AS legislator_id", f"{surname('full_name')} AS surname")
     sought = article_hits(hits, prefix).selectExpr(*_HIT, "href AS url").join(names, "legislator_id")
+    dealt = derive(sought.dropDuplicates(list(_HIT)), salt=f"pmod(xxhash64({', '.join(_HIT)}), {salts})")
     pages = describe_fetches(fetches.where(f"contains(url, {literal(prefix)})")).selectExpr(
         "fetch_id", "url", "status_code", f"IF({FETCH_SUCCEEDED}, opening, NULL) AS opening",
     )
-    return derive(stack([sought, pages]), bucket=_URL_BUCKET)
-
-
-def _pair_up(hits: DataFrame, pages: DataFrame) -> DataFrame:
+    pairs = dealt.join(derive(pages, salt=f"explode(sequence(0L, {salts - 1}))"), ["url", "salt"])
     verified = prose.names_subject("opening", "surname")
-    return lookup(hits, pages, ["url", "bucket"], "inner").selectExpr(
-        *_HIT, "fetch_id", "url", "status_code", f"{verified} AS verified"
-    )
-
+    return pairs.selectExpr(*_HIT, "fetch_id", "url", "status_code", f"{verified} AS verified")
 
-def match_arrivals(draft: Draft, arrivals: DataFrame) -> None:
-    """Store a batch's ``hits`` and ``openings``, and append to ``matches`` each pair that it completes.
 
-    Either side may come first, by any margin, so both are kept for good: once each, as Parquet and not
-    in memory. A batch reads only the buckets of its addresses, and its joins split a hot address.
-    """
-    batch = stage(arrivals)
-    hits = batch.where("fetch_id IS NULL").select(*_HIT, "url", "surname", "bucket").distinct()
-    pages = batch.where("fetch_id IS NOT NULL").select("fetch_id", "url", "status_code", "opening", "bucket")
-    with_earlier = []
-    if "hits" in draft:
-        buckets = touched_by(batch, "bucket")
-        earlier_hits, earlier_pages = draft.read("hits", buckets), draft.read("openings", buckets)
-        hits = stage(lookup(hits, lookup(earlier_hits, hits, _HIT, "semi"), _HIT, "anti"))
-        with_earlier = [_pair_up(hits, earlier_pages), _pair_up(earlier_hits, pages)]
-    concurrently(draft.spark, [
-        partial(draft.append, "matches", stack([_pair_up(hits, pages), *with_earlier])),
-        partial(draft.append, "hits", hits.hint("rebalance", "bucket"), ["bucket"]),
-        partial(draft.append, "openings", pages.hint("rebalance", "bucket"), ["bucket"]),
-    ])
+def _salts_of(store: Store) -> int:
+    """The setting ``spark.rotunda.urlSalts`` as it was when the stream first ran, since its state is keyed by it."""
+    layout = Store(store.spark, f"{store.folder}/_layout")
+    if not layout.version:
+        with layout.commit() as draft:
+            draft.facts["salts"] = int(store.spark.conf.get("spark.rotunda.urlSalts", "8"))
+    return layout.facts["salts"]
 
 
 @job
@@ -94,7 +84,7 @@ def stream_roster_latest(
     """Keep a current roster page by page, without waiting for a crawl to finish."""
     store = job_store(spark, out_dir, "stream_roster_latest")
     run_batches(stream_table(spark, data_dir, "roster_pages"), store, partial(merge_roster, settings=settings))
-    return store.read("roster").drop(*CARD)
+    return store.read("roster").drop(*CARD, "bucket")
 
 
 @job
@@ -104,5 +94,6 @@ def stream_biography_matches(
     """Match search hits with fetched pages as both arrive, appending each pair once."""
     store, people = job_store(spark, out_dir, "stream_biography_matches"), read_table(spark, data_dir, "legislators")
     hits, fetches = stream_table(spark, data_dir, "search_hits"), stream_table(spark, data_dir, "fetched_pages")
-    run_batches(narrow_arrivals(people, hits, fetches, settings.article_prefix), store, match_arrivals)
+    pairs = match_streams(people, hits, fetches, settings.article_prefix, _salts_of(store))
+    run_batches(pairs, store, lambda draft, batch: draft.append("matches", batch))
     return store.read("matches")

@@ -1,21 +1,43 @@
 """Running a stream into a store, exactly once.
 
-Streams process whatever has landed and then stop. Their position is kept with their output, so
-running one again, on a schedule or after a crash, goes on where it left off. None of them has a
-watermark: filings arrive up to a year late, and no row may be dropped for that.
+Streams process whatever has landed and then stop. Their position and their keyed state are kept with their
+output, so running one again, on a schedule or after a crash, goes on where it left off. None of them has a
+watermark: filings arrive up to a year late, and no row may be dropped for that. State therefore never expires,
+and is held on disk by RocksDB, where a batch looks up only its own keys.
 """
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from rotunda.sources.store import Draft, Store
+from rotunda.sources.tables import stream_files
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_STARTING = Lock()
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all that has landed. A query copies the settings as it starts, so the session keeps its own."""
+    with _STARTING:
+        chosen = spark.conf.get(STATE_PROVIDER, None)
+        spark.conf.set(STATE_PROVIDER, chosen or ROCKSDB)
+        try:
+            query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+        finally:
+            if not chosen:
+                spark.conf.unset(STATE_PROVIDER)
+    query.awaitTermination()
 
 
 def run_batches(
     stream: DataFrame, store: Store, apply_batch: Callable[[Draft, DataFrame], None], output_mode: str = "append"
 ) -> None:
-    """Let ``apply_batch`` change the store for each micro-batch.
+    """Let ``apply_batch`` change the store for each micro-batch, which it must read in full.
 
     A batch's writes and its number are one commit. After a crash Spark hands over the last batch
     again, and it is skipped if that commit was made. If nothing has ever landed, one empty batch
@@ -30,8 +52,7 @@ def run_batches(
             apply_batch(draft, batch)
             draft.facts["batch"] = number
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
-    writer.trigger(availableNow=True).start(checkpointLocation=f"{store.folder}/_stream").awaitTermination()
+    _run(store.spark, stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch), f"{store.folder}/_stream")
     if not store.version:
         with store.commit() as draft:
             apply_batch(draft, store.spark.createDataFrame([], stream.schema))
@@ -39,8 +60,16 @@ def run_batches(
 
 def run_to_files(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a stream to ``<folder>/rows`` with Spark's own exactly-once file sink, and read that back."""
-    query = stream.writeStream.trigger(availableNow=True).start(
-        f"{folder}/rows", format="parquet", partitionBy=list(partition_by), checkpointLocation=f"{folder}/_stream"
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{folder}/rows")
+    _run(stream.sparkSession, writer, f"{folder}/_stream")
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
+
+
+def reduce_batches(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """A stream of the rows that ``reduce`` keeps of each batch. They pass through ``folder``, at least once.
+
+    Inside one query Spark cannot reduce a batch by key without keeping state, so this takes a query of its own.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, _: reduce(batch).write.parquet(f"{folder}/rows", "append"))
+    _run(stream.sparkSession, writer, f"{folder}/_stream")
+    return stream_files(stream.sparkSession, f"{folder}/rows", stream.schema)

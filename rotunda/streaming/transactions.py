@@ -11,16 +11,17 @@ from rotunda.expressions import derive, named, struct_of
 from rotunda.functions.names import name_key
 from rotunda.functions.numbers import MONEY_TOTAL, money_sum
 from rotunda.operators.joins import lookup
-from rotunda.operators.pruning import touched_by
+from rotunda.operators.pruning import Buckets, touched_by
 from rotunda.operators.shaping import stack
+from rotunda.operators.upsert import merge_into
 from rotunda.plans.funding.eras import LIVE_DONOR
 from rotunda.plans.loads import live
-from rotunda.plans.loads.live_updates import ID_RANGE, STATEMENT_ORDER, TRANSACTION, latest_statements
+from rotunda.plans.loads.live_updates import STATEMENT_ORDER, TRANSACTION, latest_statements
 from rotunda.schemas import SHEET_ROW
-from rotunda.session import concurrently, materialize
+from rotunda.session import concurrently, stage
 from rotunda.sources.store import Draft, job_store
 from rotunda.sources.tables import read_table, stream_table
-from rotunda.streaming.runner import run_batches, run_to_files
+from rotunda.streaming.runner import reduce_batches, run_batches, run_to_files
 
 WINDOW_DAYS = 7
 ALERT_FROM_ROWS = 20
@@ -47,14 +48,30 @@ def weekly_review_rate(routed: DataFrame) -> DataFrame:
     )
 
 
+def signed_entries(statements: DataFrame) -> DataFrame:
+    """For a stream in update mode: each statement that comes into force with ``sign`` 1, the one it replaces with -1.
+
+    Spark's keyed state holds each transaction's statements, stamped with the batch that brought them. Hand it
+    at most one per transaction and delivery, and that list stays short. A statement that comes twice counts once.
+    """
+    contents = [*STATEMENT_ORDER, *(name for name in statements.columns if name not in STATEMENT_ORDER)]
+    stamped = derive(statements, entry=f"struct({struct_of(contents)} AS statement, current_timestamp() AS batch)")
+    histories = stamped.groupBy(*TRANSACTION).agg(*named(history="collect_list(entry)"))
+    standing = derive(histories, now="current_timestamp()").select(named(
+        after="array_max(history.statement)", before="array_max(filter(history, entry -> entry.batch != now).statement)"
+    ))
+    changed = standing.where("after IS DISTINCT FROM before")
+    entries = changed.selectExpr("stack(2, 1, after, -1, before) AS (sign, entry)")
+    return entries.where("entry IS NOT NULL").select("sign", "entry.*")
+
+
 @dataclass(frozen=True)
 class TransactionSummary:
     """A grouped summary of current transactions that is kept up while later statements replace earlier ones.
 
-    The store holds each transaction's ``standing`` statement, partitioned by id range, and the ``sums`` of
-    those in each cell, partitioned by year. A batch adds the statements that come into force to the sums
-    and takes out those that they replace. It reads only the partitions it touches, and writes only the
-    cells and groups that change.
+    The store holds the ``sums`` of the standing statements in each cell, and the summary of each group's cells.
+    A batch adds its :func:`signed_entries` to the sums. Both tables are partitioned by year and by a hash of
+    the group, and a batch reads and rewrites only the partitions of its own groups.
     """
 
     table: str
@@ -63,51 +80,35 @@ class TransactionSummary:
     counted: str
     measures: Mapping[str, str]
     summarize: Callable[[DataFrame], DataFrame]
-    keep: str
+    keep: str = "true"
 
     def statements(self, transactions: DataFrame) -> DataFrame:
         """Clean transactions cut down to what identifies them and what they add to which cell."""
         added = {"counted": self.counted, "txn_year": "year(transaction_date)", **self.cells, **self.measures}
-        columns = dict.fromkeys([*TRANSACTION, *STATEMENT_ORDER, "id_range", *added])
-        return derive(transactions, id_range=ID_RANGE, **added).selectExpr(*columns)
-
-    def apply_batch(self, draft: Draft, statements: DataFrame) -> None:
-        """Enter a batch of :meth:`statements` and bring the summary table up to date."""
-        entries = materialize(signed_entries(draft, latest_statements(statements)))
-        changes = entries.where("counted")
-        terms, cell = [changes], list(dict.fromkeys(["txn_year", *self.cells]))
+        return derive(transactions, **added).selectExpr(*dict.fromkeys([*TRANSACTION, *STATEMENT_ORDER, *added]))
+
+    def apply_batch(self, draft: Draft, entries: DataFrame) -> None:
+        """Add a batch of signed entries to the sums, and bring the summary table up to date."""
+        buckets, cell = Buckets(self.groups, "txn_year"), ("bucket", "txn_year", *self.cells)
+        changes = stage(buckets.assign(entries.where("counted"), draft.facts).select(*cell, "sign", *self.measures))
+        touched, terms = touched_by(changes, "bucket"), [changes]
+        groups = changes.select(*self.groups).distinct()
         if "sums" in draft:
-            groups = changes.select(*self.groups).distinct()
-            stored = lookup(draft.read("sums", touched_by(changes, "txn_year")), groups, self.groups, "semi")
-            terms.append(derive(stored, sign="1"))
-        sums = materialize(stack(terms).groupBy(*cell).agg(*named(
-            changed="count(counted) > 0", **{name: money_sum(f"sign * {name}") for name in self.measures}
-        )))
-        standing, changed = entries.where("sign = 1").drop("sign"), sums.where("changed").drop("changed")
+            terms.append(derive(lookup(draft.read("sums", touched), groups, self.groups, "semi"), sign="1"))
+        totals = {name: money_sum(f"sign * {name}") for name in self.measures}
+        sums = stage(stack(terms).groupBy(*cell).agg(*named(**totals)).where("transactions > 0"))
+        summary = buckets.assign(self.summarize(sums).where(self.keep), draft.facts)
         concurrently(draft.spark, [
-            partial(draft.upsert, "standing", standing, TRANSACTION, partition_by=["id_range"]),
-            partial(draft.upsert, "sums", changed, cell, "transactions > 0", ["txn_year"]),
-            partial(draft.upsert, self.table, self.summarize(sums), self.groups, self.keep),
+            partial(merge_into, draft, table, rows, self.groups, ["bucket"], touched, groups)
+            for table, rows in (("sums", sums), (self.table, summary))
         ])
-
-
-def signed_entries(draft: Draft, arrived: DataFrame) -> DataFrame:
-    """The arrived statements that come into force with ``sign`` 1, and the standing ones they replace with -1."""
-    if "standing" not in draft:
-        return derive(arrived, sign="1")
-    arrived, order, columns = materialize(arrived), struct_of(STATEMENT_ORDER), ", ".join(arrived.columns)
-    standing = draft.read("standing", touched_by(arrived, "id_range")).selectExpr(
-        *TRANSACTION, f"{order} AS standing_since", f"struct({columns}, -1 AS sign) AS reversal"
-    )
-    replaced = lookup(standing, arrived, TRANSACTION, "semi")
-    newer = lookup(arrived, replaced, TRANSACTION).where(f"standing_since IS NULL OR standing_since < {order}")
-    return newer.selectExpr(f"inline(array(struct({columns}, 1 AS sign), reversal))").where("sign IS NOT NULL")
+        buckets.make_room(draft, ["sums", self.table], touched)
 
 
 def _monthly_totals(months: DataFrame) -> DataFrame:
     return months.selectExpr(
         *_FILER_MONTH, "bigint(transactions)", "contributed", "returned",
-        f"CAST(contributed - returned AS {MONEY_TOTAL}) AS net_amount",
+        f"CAST(contributed - returned AS {MONEY_TOTAL}) AS net_amount", "txn_year",
     )
 
 
@@ -132,7 +133,6 @@ MONTHLY_TOTALS = TransactionSummary(
         "returned": "IF(transaction_type = 'Contribution', 0, abs(transaction_amount))",
     },
     summarize=_monthly_totals,
-    keep="transactions > 0",
 )
 
 LARGE_DONORS = TransactionSummary(
@@ -156,10 +156,10 @@ def _keep_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str, summary: TransactionSummary
 ) -> DataFrame:
     store = job_store(spark, out_dir, name)
-    run_batches(
-        summary.statements(live.clean_transactions(_stream_routed(spark, data_dir))), store, summary.apply_batch
-    )
-    return store.read(summary.table)
+    statements = summary.statements(live.clean_transactions(_stream_routed(spark, data_dir)))
+    latest = reduce_batches(statements, latest_statements, f"{store.folder}/statements")
+    run_batches(signed_entries(latest), store, summary.apply_batch, "update")
+    return store.read(summary.table).drop("bucket")
 
 
 @job
@@ -183,7 +183,7 @@ def stream_review_rate(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def stream_filer_monthly_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each filer's monthly totals current while late, restated and amended transactions arrive."""
-    return _keep_summary(spark, data_dir, out_dir, "stream_filer_monthly_totals", MONTHLY_TOTALS)
+    return _keep_summary(spark, data_dir, out_dir, "stream_filer_monthly_totals", MONTHLY_TOTALS).drop("txn_year")
 
 
 @job

@@ -19,6 +19,7 @@ from rotunda.sources.store import job_store
 from rotunda.streaming.people import stream_biography_matches
 from tests.support import (
     assert_same_rows, deliver, land, legislator, raw_table, rows_of, run_sql, sample_rows, stopping_before_commit,
+    unreadable,
 )
 
 WIKI = "https://en.encyclopedia.example/wiki/"
@@ -229,7 +230,7 @@ def test_sample_hits_and_pages_streamed_in_any_order(spark, sample_dir, surnames
     ])
 
 
-def test_a_page_that_everyone_finds_is_stored_once_across_restarts(spark, tmp_path):
+def test_a_page_that_everyone_finds_is_matched_from_salted_state_across_restarts(spark, tmp_path):
     arguments, people = (spark, str(tmp_path), str(tmp_path / "out")), range(3000)
     hits = [{"legislator_id": number, "hit_rank": 1, "href": WIKI + "List"} for number in people]
     land(tmp_path, "legislators", [legislator(n, f"{n} {'Lee' if n % 3 else 'Kim'}") for n in people])
@@ -239,10 +240,17 @@ def test_a_page_that_everyone_finds_is_stored_once_across_restarts(spark, tmp_pa
     land(tmp_path, "fetched_pages", [fetch(2, "List", "Lee")])
     with stopping_before_commit("stream_biography_matches"):
         stream_biography_matches(*arguments)
+    assert stream_biography_matches(*arguments).count() == 2000
     land(tmp_path, "search_hits", hits[1000:])
-    matches = stream_biography_matches(*arguments)
+    with unreadable(tmp_path, "fetched_pages.parquet"), unreadable(tmp_path, "matches/*"):
+        matches = stream_biography_matches(*arguments)
     assert rows_of(matches, "legislator_id", "verified") == [(n, n % 3 > 0) for n in people]
-    assert job_store(spark, arguments[2], "stream_biography_matches").read("openings").count() == 1
+    sought, pages = (
+        spark.read.load(f"{arguments[2]}/stream_biography_matches/_stream", "statestore", joinSide=side)
+        for side in ("left", "right")
+    )
+    assert set(rows_of(pages, "value.fetch_id")) == {(2,)}
+    assert max(rows_of(sought.groupBy("key").count(), "count")) < (len(people) // 5,)
 
 
 def test_sample_research_mostly_agrees_with_verified_pages(spark, sample_dir):

@@ -130,7 +130,7 @@ def test_every_file_of_a_folder_is_accounted_for_and_a_reload_rewrites_one_day(s
     assert accounts({readable[1]: download(cells(1), cells(2))}) == expected | {readable[1]: 2}
     after = job_store(spark, out_dir, "landed_files_load")
     assert (after.version, after.read("outputs").count()) == (2, 4)
-    untouched = set(after.folders("outputs")) & set(before.folders("outputs"))
+    untouched = [folder for folder in after.folders("outputs") if folder.startswith(before.folders("outputs")[0])]
     assert [folder[-10:] for folder in untouched] == ["2026-01-01"]
 
 

@@ -5,10 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from rotunda.operators.pruning import Buckets, touched_by
+from rotunda.operators.upsert import merge_into
 from rotunda.session import scratch_folder, shared_folder, stage, staging
-from rotunda.sources import store as store_module
 from rotunda.sources.store import Store
-from tests.support import rows_of
+from tests.support import rows_of, settings, unreadable
 
 
 @pytest.fixture
@@ -54,17 +55,37 @@ def test_partitioned_tables_keep_their_layout_even_when_empty(spark, store):
     assert rows_of(reopened(store).read("t")) == sorted(rows_of(rows) * 2)
 
 
-def test_upserts_override_delete_and_are_folded_in(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MOST_CHANGE_LOADS", 3)
-    expected = {}
-    for changes, folders in [
-        ({1: 1, 2: 1, None: 1, 4: 0}, 1), ({1: 2, 2: 0}, 2), ({None: 5, 2: 7, 1: 0}, 3), ({3: 1}, 1)
-    ]:
+def test_twenty_small_merges_neither_read_nor_rewrite_another_partition(spark, store, tmp_path):
+    def merge(part, changes):
+        listed = ", ".join(f"('{part}', int({'NULL' if key is None else key}), {n})" for key, n in changes.items())
+        rows = spark.sql(f"SELECT * FROM VALUES {listed} AS t(part, key, n)")
         with store.commit() as draft:
-            draft.upsert("t", spark.createDataFrame(changes.items(), "key int, n int"), ["key"], keep="n > 0")
-        expected = {key: n for key, n in (expected | changes).items() if n}
-        stored = reopened(store).read("t").collect()
-        assert (dict(stored), len(stored), len(store.folders("t"))) == (expected, len(expected), folders)
+            merge_into(draft, "t", rows.where("n > 0"), ["key"], ["part"], [part], rows)
+
+    merge("old", {99: 1})
+    (old_folder,), expected = store.folders("t"), {}
+    with unreadable(tmp_path, "part=old"):
+        for step in range(20):
+            merge("new", changes := {step % 3 or None: step % 2, 3 + step % 4: step % 5})
+            expected = {key: n for key, n in (expected | changes).items() if n}
+            stored = reopened(store).read("t", ["new"]).select("key", "n").collect()
+            assert (dict(stored), len(stored)) == (expected, len(expected))
+    assert store.folders("t")[:-1] == [f"{old_folder}/part=old"]
+    assert store.read("t").count() == len(expected) + 1
+
+
+def test_buckets_multiply_so_that_their_size_stays_bounded(spark, store):
+    buckets, counts = Buckets(["id"]), []
+    with settings(spark, {"spark.rotunda.rowsPerPartition": "200"}):
+        for start in range(0, 1200, 150):
+            with store.commit() as draft:
+                rows = buckets.assign(spark.range(start, start + 150), draft.facts)
+                merge_into(draft, "t", rows, ["id"], ["bucket"], touched := touched_by(rows, "bucket"))
+                buckets.make_room(draft, ["t"], touched)
+            counts.append(store.facts.get("buckets", 1))
+    assert rows_of(store.read("t")) == rows_of(buckets.assign(spark.range(1200), store.facts))
+    assert max(rows_of(store.read("t").groupBy("bucket").count(), "count")) <= (200,)
+    assert len(set(counts)) <= 4
 
 
 def test_csv_reads_back_exactly(spark, store):
@@ -82,17 +103,20 @@ def test_replaced_folders_are_listed_but_left_alone(spark, store):
     assert old.count() == 1
 
 
-def test_only_the_dropped_partitions_of_a_swapped_load_are_unused(spark, store):
-    def swap(days, dropped):
+def test_only_the_replaced_partitions_of_a_load_are_unused(spark, store):
+    rows = spark.sql("SELECT * FROM VALUES ('a', 1), ('b', 1) AS t(day, n)")
+
+    def swap(day):
         with store.commit() as draft:
-            rows = spark.createDataFrame([(day, 1) for day in days], "day string, n int")
-            draft.swap_partitions("t", rows, ["day"], dropped)
+            draft.replace_partitions("t", rows.where(f"day = '{day}'"), [day])
         return [Path(folder.removeprefix("file:")) for folder in reopened(store).unused_folders()]
 
-    assert swap(["a", "b"], []) == []
-    first = Path(store.folders("t")[0]).parent
-    assert swap(["b"], ["b"]) == [first / "day=b"]
-    assert swap(["a"], ["a"]) == [first]
+    store.publish("t", rows, ["day"])
+    first = Path(store.folders("t")[0])
+    assert swap("b") == [first / "day=b"]
+    assert swap("a") == [first]
+    assert (store.partitions("t"), rows_of(store.read("t"))) == (["a", "b"], rows_of(rows))
+    assert store.read("t", ["c"]).dtypes == rows.dtypes
 
 
 def stand_in_session(master, setting):

@@ -6,7 +6,7 @@ import pytest
 
 from rotunda.plans.loads import legacy_sql
 from rotunda.sources.store import job_store
-from rotunda.streaming import pages, pages_sql, transactions, transactions_sql
+from rotunda.streaming import pages, pages_sql, runner, transactions, transactions_sql
 from tests.crowded_tables import write_crowded_tables
 from tests.support import (
     assert_same_rows, deliver, land, rows_of, run_sql, sample_rows, settings, stopping_after_commit,
@@ -92,11 +92,30 @@ def test_a_small_delivery_of_transactions_reads_only_its_partitions(spark, tmp_p
     land(tmp_path, "live_rows", [transaction(1), transaction(2**20, transaction_date="2023-05-01")])
     transactions.stream_filer_monthly_totals(*arguments)
     land(tmp_path, "live_rows", [transaction(2, transaction_id="1", transaction_amount="7"), transaction(3)])
-    with unreadable(tmp_path, "id_range=1"), unreadable(tmp_path, "txn_year=2023"):
+    with unreadable(tmp_path, "bucket=2023-0"), unreadable(tmp_path, "statements/rows"):
         totals = transactions.stream_filer_monthly_totals(*arguments)
     assert rows_of(totals, "year(month_start)", "transactions", "net_amount") == [(2023, 1, 10), (2024, 2, 17)]
 
 
+def test_a_transaction_that_most_rows_restate_leaves_little_state_on_disk(spark, tmp_path):
+    arguments = spark, str(tmp_path), str(tmp_path / "out")
+    checkpoint = tmp_path / "out/stream_large_donor_alerts/_stream"
+    land(tmp_path, "live_corrections", [])
+    with settings(spark, {"spark.rotunda.rowsPerPartition": "100"}):
+        for numbers in (range(3000), range(3000, 6000)):
+            land(tmp_path, "live_rows", [
+                transaction(n, contributor_last_name=f"N{n}", transaction_amount=str(n))
+                | {"transaction_id": "0" if n % 10 else str(n)}
+                for n in numbers
+            ])
+            alerts = transactions.stream_large_donor_alerts(*arguments)
+            assert_same_rows(alerts.collect(), run_sql(tmp_path, transactions_sql.LARGE_DONOR_ALERTS)[1])
+    assert len(job_store(spark, arguments[2], "stream_large_donor_alerts").partitions("alerts")) > 6
+    assert spark.read.parquet(f"{checkpoint.parent}/statements/rows").where("transaction_id = 0").count() == 2
+    assert runner.ROCKSDB in (checkpoint / "offsets/1").read_text()
+    assert spark.conf.get(runner.STATE_PROVIDER, None) is None
+
+
 def test_a_small_delivery_of_pages_reads_only_its_partitions(spark, tmp_path):
     def page(pull_id, number):
         return {"pull_id": pull_id, "page_number": number, "page_limit": 1, "body": '{"output": [{}]}'}
@@ -105,6 +124,6 @@ def test_a_small_delivery_of_pages_reads_only_its_partitions(spark, tmp_path):
     land(tmp_path, "legacy_responses", [page(1, 2), page(2**12, 2)])
     pages.stream_legacy_pages(*arguments)
     land(tmp_path, "legacy_responses", [page(1, 1)])
-    with unreadable(tmp_path, "pull_range=1"):
+    with unreadable(tmp_path, "pull_range=1"), unreadable(tmp_path, "shelf=1-0"):
         pulls = pages.stream_legacy_pages(*arguments)
     assert rows_of(pulls, "pull_id", "pages_accepted") == [(1, 2), (2**12, 0)]
