@@ -75,9 +75,11 @@ def rejoin_torn_rows(rows: DataFrame) -> DataFrame:
     The cells are standardized. A run that gives no valid transaction is listed too, with its ``problem``.
     Corrections are left aside, since they name the columns that a scrap fell into and not its own.
     """
-    # No record has more pieces than cells, so rows beyond that are only counted.
-    piece = f"IF(source_row_number - first_row < {_WIDTH}, struct(source_row_number, cells), NULL)"
-    runs = _torn_runs(rows).groupBy("source_sheet", "first_row").agg(*named(
+    # Once earlier pieces have added a whole record's cells, a scrap cannot belong to it and is only counted.
+    gains = derive(materialize(_torn_runs(rows)), gain=f"{_last_filled('cells')} - 1")
+    placed = running(gains, ["source_sheet", "first_row"], "source_row_number", "sum", "gain", "gained")
+    piece = f"IF(gained - gain < {_WIDTH}, struct(source_row_number, cells), NULL)"
+    runs = placed.groupBy("source_sheet", "first_row").agg(*named(
         source_row_number="min(source_row_number)",
         torn_rows="count(*)",
         pieces=f"sort_array(collect_list({piece})).cells",
@@ -85,8 +87,8 @@ def rejoin_torn_rows(rows: DataFrame) -> DataFrame:
     seams = derive(runs, seam=f"explode(sequence({_last_filled('pieces[0]')}, {_WIDTH}))")
     next_seam = f"IF(record.used = 1, seam, {_last_filled('record.cells')})"
     longer = f"struct({_joined('record.cells', next_seam, 'piece')} AS cells, record.used + 1 AS used)"
-    record = f"""aggregate(slice(pieces, 2, {_WIDTH}), struct(pieces[0] AS cells, 1 AS used),
-        (record, piece) -> IF(get(record.cells, {_WIDTH - 1}) IS NULL, {longer}, record))"""
+    record = f"""aggregate(slice(pieces, 2, size(pieces)), struct(pieces[0] AS cells, 1 AS used),
+        (record, piece) -> IF({_last_filled('record.cells')} < {_WIDTH}, {longer}, record))"""
     readings = _routed_readings(derive(derive(seams, record=record).drop("pieces"), cells="record.cells"))
     failures = "coalesce(array_size(split(reason, '; ')), 0)"
     best = keep_first(readings, SHEET_ROW, [failures, f"{LIVE_CELLS[-1]} IS NULL", "seam"])

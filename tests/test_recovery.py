@@ -40,6 +40,16 @@ def test_a_record_in_three_pieces_is_rejoined_and_a_scrap_after_it_is_counted(sp
     assert rows_of(runs, *columns) == [(4, 1, None, "a b", "c d", "2024-04-01")]
 
 
+def test_a_cell_with_more_line_breaks_than_a_record_has_cells_is_rejoined(spark):
+    # The tears are made up for the test.
+    lines = [f"line{number}" for number in range(100)]
+    cells = [transaction(2, report_filed_date="2024-04-01").get(cell) for cell in LIVE_CELLS]
+    pieces = [*cells[:11], lines[0]], *([line] for line in lines[1:-1]), [lines[-1], *cells[12:]], *[["a", "b"]] * 50
+    runs = live_recovery.rejoin_torn_rows(raw_table(spark, "live_rows", map(row_of, range(2, 200), pieces)))
+    columns = "torn_rows", "unused_rows", "problem", LIVE_CELLS[11], "transaction_amount"
+    assert rows_of(runs, *columns) == [(150, 50, None, " ".join(lines), 10)]
+
+
 def test_every_torn_sample_row_is_in_a_listed_run(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     cut_short = [row for row in sample_rows(data_dir, "live_rows") if not any(map(row.get, LIVE_CELLS[23:]))]
