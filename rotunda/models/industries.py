@@ -2,7 +2,7 @@
 
 Seed words tag the obvious names. Other words, and recipients, then become clues of their own when
 the tagged donors that have them nearly all belong to one industry (after Yarowsky, ACL 1995). A
-donor without any clue stays untagged rather than being guessed at.
+donor without any clue is tagged "Other" rather than being guessed at.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,8 @@ SEED_WORDS = {
     "Water": "canal irrigation water",
 }
 
+OTHER = "Other"
+
 # A clue is believed from this share of agreeing donors on, counting one imagined dissenter.
 LEAST_CONFIDENCE = 0.8
 
@@ -65,7 +67,7 @@ def _learn_clues(clues: DataFrame) -> DataFrame:
 def tag_industries(ledger: DataFrame) -> DataFrame:
     """Each company and PAC donor with its money, its ``donation_industry`` and the ``basis`` for that.
 
-    The basis is ``keyword`` or ``learned``; a learned tag also shows its ``clue`` and ``confidence``.
+    The basis is ``keyword``, ``learned`` or ``no clue``; a learned tag also shows its ``clue`` and ``confidence``.
     Of several seed words the last counts, as in "Farm Insurance".
     """
     organizations = ledger.where(f"{IS_DONATION} AND donor_key IS NOT NULL AND donor_type IN ('Company', 'PAC')")
@@ -87,8 +89,8 @@ def tag_industries(ledger: DataFrame) -> DataFrame:
         "donor_key",
         "donations",
         "net_amount",
-        "coalesce(seed, learned) AS donation_industry",
-        "CASE WHEN seed IS NOT NULL THEN 'keyword' WHEN learned IS NOT NULL THEN 'learned' END AS basis",
+        f"coalesce(seed, learned, '{OTHER}') AS donation_industry",
+        "CASE WHEN seed IS NOT NULL THEN 'keyword' WHEN learned IS NOT NULL THEN 'learned' ELSE 'no clue' END AS basis",
         "clue",
         "confidence",
     )

@@ -133,12 +133,32 @@ def test_industries_spread_from_seed_words_to_learned_clues(spark):
     assert tags["FARM INSURANCE"] == ("Finance and insurance", "keyword", None)
     assert tags["ZED CREAMERY"] == ("Agriculture", "learned", "named CREAMERY")
     assert tags["DIG DEEP"] == ("Mining", "learned", "gives to ORE CAUCUS")
-    assert tags["ZED HOLDINGS"] == (None, None, None)
+    assert tags["ZED HOLDINGS"] == ("Other", "no clue", None)
 
 
-def test_most_sample_organizations_get_an_industry(spark, sample_dir, out_dir):
+def test_industries_are_learned_from_giving_where_names_tell_nothing(spark):
+    # A made-up state in which every industry has its own favourites, and half of all gifts go to anyone.
+    chance, names = random.Random(1), list(industries.SEED_WORDS)
+    truth = {f"FIRM {number}": names[number % len(names)] for number in range(1200)}
+    gifts = [
+        (
+            f"{donor} {industries.SEED_WORDS[industry].split()[0].upper()}" if number % 4 else donor,
+            f"{industry} {chance.randrange(8)}" if chance.random() < 0.5 else str(chance.randrange(60)),
+        )
+        for number, (donor, industry) in enumerate(truth.items())
+        for _ in range(4)
+    ]
+    rows = spark.createDataFrame(gifts, "donor_key string, recipient_key string")
+    tagged = industries.tag_industries(derive(rows, kind="'gift'", donor_type="'PAC'", amount="1"))
+    unnamed = rows_of(tagged.where("basis != 'keyword'"), "donor_key", "donation_industry")
+    assert len(unnamed) == 300 and all(tag in (truth[donor], "Other") for donor, tag in unnamed)
+    assert sum(tag == truth[donor] for donor, tag in unnamed) >= 0.9 * len(unnamed)
+
+
+def test_every_sample_organization_gets_a_tag_and_most_an_industry(spark, sample_dir, out_dir):
     tagged = industries.donor_industry_tagging(spark, sample_dir, out_dir)
-    assert tagged.selectExpr("count(donation_industry) / count(*)").first()[0] > 0.9
+    assert tagged.where("donation_industry IS NULL OR basis IS NULL").isEmpty()
+    assert tagged.selectExpr("count_if(donation_industry != 'Other') / count(*)").first()[0] > 0.9
 
 
 def test_donors_whose_seed_word_is_hidden_are_not_mistagged(spark, sample_dir, out_dir):
@@ -151,7 +171,7 @@ def test_donors_whose_seed_word_is_hidden_are_not_mistagged(spark, sample_dir, o
     tags = rows_of(retagged, "upper(donor_key)", "donation_industry")
     held_out = [(tag, truth[name]) for name, tag in tags if name in truth]
     assert len(held_out) >= 30
-    assert sum(tag not in (None, right) for tag, right in held_out) <= 0.02 * len(held_out)
+    assert sum(tag not in ("Other", right) for tag, right in held_out) <= 0.02 * len(held_out)
 
 
 def test_sample_ideal_points_part_the_parties(spark, sample_dir, out_dir):
