@@ -17,6 +17,7 @@ from rotunda.plans.loads.live import pack_outputs, route_transactions
 from rotunda.schemas import ARCHIVE_HEADERS, LIVE_CELLS, LIVE_FIRST_HEADER, SHEET_ROW
 from rotunda.session import concurrently, materialize, stage
 from rotunda.sources.csv_files import decode_by_position
+from rotunda.sources.ranges import file_digests
 from rotunda.sources.store import Draft, Store, job_store
 from rotunda.sources.tables import read_landed_files
 from rotunda.sources.workbooks import decode_workbooks
@@ -36,7 +37,7 @@ def decode_downloads(files: DataFrame) -> DataFrame:
 
 def split_off_problems(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of files that were read to the end, and the other files with their ``problem``."""
-    problems = decoded.where("problem IS NOT NULL").selectExpr("file_path", "problem")
+    problems = decoded.where("problem IS NOT NULL").groupBy("file_path").agg(*named(problem="min(problem)"))
     return lookup(decoded.drop("problem"), problems, ["file_path"], "anti"), problems
 
 
@@ -86,11 +87,6 @@ def decode_files(workbooks: DataFrame, downloads: DataFrame) -> DecodedFiles:
     )
 
 
-def file_digests(files: DataFrame) -> DataFrame:
-    """Each ``file_path`` with its ``landed_on`` and a ``digest`` of its bytes."""
-    return files.selectExpr("file_path", "landed_on", "xxhash64(file_bytes) AS digest")
-
-
 def account_for_files(files: DataFrame, outputs: DataFrame, archive: DataFrame, other: DataFrame) -> DataFrame:
     """Where each file's rows went and how much money they hold; zeros for a file that gave none."""
     rows = stack([

@@ -25,6 +25,7 @@ from rotunda.plans.loads import landed
 from rotunda.plans.loads.live_updates import before_latest_month
 from rotunda.schemas import RAW_TABLES, SHEET_ROW
 from rotunda.session import concurrently, stage
+from rotunda.sources.ranges import file_digests
 from rotunda.sources.raw_rows import ORIGIN, REGISTRY
 from rotunda.sources.store import Draft, Store, job_store
 from rotunda.sources.tables import read_if_present, read_landed_files, scan_table
@@ -98,7 +99,7 @@ def _account_for_files(draft: Draft, fresh: DataFrame, fates: Mapping[str, DataF
 def _append_files(draft: Draft, seen: Landed, stored_ends: DataFrame) -> DataFrame:
     """Append the tabs that are not registered yet, and return the ranges of all tabs."""
     kinds, known, changed = [seen.workbooks, seen.downloads], [], []
-    fresh = landed.file_digests(stack(kinds))
+    fresh = file_digests(stack(kinds))
     if "tabs" in draft:
         known = [draft.read("tabs").select(*TAB_COLUMNS, "digest")]
         fresh = stage(lookup(fresh, draft.read("files"), ["file_path", "digest"], "anti"))

@@ -15,6 +15,7 @@ from rotunda.operators.shaping import conform, stack
 from rotunda.schemas import MANUAL_RESEARCH
 from rotunda.session import materialize
 from rotunda.sources.csv_files import decode_by_header
+from rotunda.sources.ranges import HAS_CONTENT
 from rotunda.sources.store import Store, job_store
 from rotunda.sources.tables import read_landed_files, read_table
 
@@ -86,7 +87,7 @@ def sync_research(store: Store, files: DataFrame, legislators: DataFrame) -> Non
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research files. A stray hidden file is none, or it would pass for an export without records."""
-    return read_landed_files(spark, data_dir, "research").where("file_bytes IS NOT NULL")
+    return read_landed_files(spark, data_dir, "research").where(HAS_CONTENT)
 
 
 def read_research(spark: SparkSession, data_dir: str) -> DataFrame:

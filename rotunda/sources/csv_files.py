@@ -1,45 +1,59 @@
-"""Numbered records from CSV files, in parallel across files.
+"""Numbered records from CSV files, in parallel across files and within a large one.
 
-Spark's CSV reader cannot number a file's records, keep fields past the schema, or bind each file
-by its own header, and the loads need all three.
+Spark's CSV reader cannot number a file's records, keep fields past the schema, bind each file by its own header,
+or split a file whose fields hold line breaks, and the loads need all four.
+
+A large file is cut into ranges of whole lines. A line begins either outside quotes or inside them, and nothing
+in a range tells which, so each range is surveyed for both cases. A prefix scan over those few numbers then gives
+every range its true case and its first record number, and the ranges are decoded side by side.
 """
 
 import codecs
 import csv
 import io
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from rotunda.expressions import derive, named
+from rotunda.operators.joins import lookup
+from rotunda.operators.shaping import stack
+from rotunda.session import stage
 from rotunda.sources.decoding import UNOPENED, decode_documents
+from rotunda.sources.ranges import FILE_SIZE, bytes_per_range, line_ranges, tasks_for, with_places
 
 # Stands in for a carriage return that ends no line. Decoded text never holds a lone surrogate.
 _KEPT_RETURN = "\udc0d"
 
+# A quote opens a field only at the field's start; anywhere else it is text.
+_RECORD = re.compile(rb'(?:[^"\n]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+(?:\n|\Z)')
+_SURVEY = "struct<head: int, records: bigint, ends_inside: boolean>"
+_RANGE = ("file_path", "start")
+
+# Turns a file's header, the number from 1 of a record after it, and the records from there on into rows.
+Decoder = Callable[[list[str] | None, int, Iterator[list[str]]], Iterator[dict]]
+
 
 def decode_by_position(files: DataFrame, columns: Sequence[str], first_header: str) -> DataFrame:
     """One row per record, its fields filling ``columns`` in order and the rest going to ``overflow``.
 
     Empty and missing fields are null, and ``source_row_number`` counts the header as 1. A file whose
-    header has another width or first name gives one row that has only a ``problem``.
+    header has another width or first name gives only rows that have nothing but a ``problem``.
     """
     width = len(columns)
 
-    def decode(content: bytes | None) -> Iterator[dict]:
-        if content is None:
+    def decode(header: list[str] | None, first: int, records: Iterator[list[str]]) -> Iterator[dict]:
+        if header is None:
             yield {"problem": UNOPENED}
-            return
-        records = _records(content)
-        header = next(records, [])
-        if len(header) != width or header[0] != first_header:
+        elif len(header) != width or header[0] != first_header:
             yield {"problem": f"Wrong header: expected {width} fields starting with '{first_header}'"}
-            return
-        for number, fields in enumerate(records, start=2):
-            yield {"source_row_number": number, "fields": fields}
+        else:
+            for number, fields in enumerate(records, start=first + 1):
+                yield {"source_row_number": number, "fields": fields}
 
-    schema = "source_row_number bigint, fields array<string>, problem string"
-    return decode_documents(files.select("file_path", "file_bytes"), "file_bytes", decode, schema).selectExpr(
+    return _decode_records(files, decode, "source_row_number bigint, fields array<string>, problem string").selectExpr(
         "file_path",
         "source_row_number",
         *(f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(columns)),
@@ -53,23 +67,100 @@ def decode_by_header(files: DataFrame, headers: Sequence[str]) -> DataFrame:
 
     Each file's own header decides where a column is; extra ones are ignored, absent ones null.
     """
-    def decode(content: bytes) -> Iterator[dict]:
-        records = _records(content)
-        header = next(records, [])
-        for number, fields in enumerate(records, start=1):
+    def decode(header: list[str] | None, first: int, records: Iterator[list[str]]) -> Iterator[dict]:
+        for number, fields in enumerate(records, start=first):
             yield dict(zip(header, fields), record_number=number)
 
-    schema = ", ".join(["record_number int", *(f"`{name}` string" for name in headers)])
-    return decode_documents(files.select("file_path", "landed_on", "file_bytes"), "file_bytes", decode, schema)
+    return _decode_records(files, decode, ", ".join(["record_number int", *(f"`{name}` string" for name in headers)]))
+
+
+def _decode_records(files: DataFrame, decode: Decoder, schema: str) -> DataFrame:
+    """Decode pieces of whole records. A file of a single range is one piece as it is, and needs no survey."""
+    files, size = with_places(files), bytes_per_range(files.sparkSession)
+    is_large = f"in_place IS NOT NULL OR {FILE_SIZE} > {size}"
+    pieces = [files.where(f"NOT ({is_large})").select("file_path", "landed_on", *named(
+        parts="array(file_bytes)", records_before="0L", header="CAST(NULL AS array<string>)", start="0L"
+    ))]
+    if total := files.where(is_large).selectExpr(f"sum({FILE_SIZE})").first()[0]:
+        pieces.append(_pieces(stage(line_ranges(files.where(is_large), size, tasks_for(files.sparkSession, total)))))
+    packed = stack(pieces).selectExpr("file_path", "landed_on", "struct(parts, records_before, header, start) AS piece")
+    return decode_documents(packed, "piece", partial(_decode_piece, decode=decode), schema)
+
+
+def _decode_piece(piece: dict, decode: Decoder) -> Iterator[dict]:
+    if None in piece["parts"]:
+        return decode(None, 1, iter(()))
+    records = _records(piece)
+    header = piece["header"] if piece["records_before"] else next(records, [])
+    return decode(header, piece["records_before"] or 1, records)
+
+
+def _count_records(data: bytes, position: int) -> dict:
+    """How many records begin from ``position`` on, and whether the last is left inside quotes."""
+    found = {"head": position, "records": 0, "ends_inside": False}
+    while position < len(data):
+        record = _RECORD.match(data, position)
+        found["records"] += not record or record[0] not in (b"\n", b"\r\n")
+        found["ends_inside"], position = not record, record.end() if record else len(data)
+    return found
+
+
+def _survey(lines: dict) -> Iterator[dict]:
+    """What a range holds if it begins ``outside`` quotes, and if ``inside``, where a ``head`` ends an open record."""
+    data = lines["data"] if lines["start"] else lines["data"].removeprefix(codecs.BOM_UTF8)
+    closed = _RECORD.match(b'"' + data)
+    unclosed = {"head": len(data), "records": 0, "ends_inside": True}
+    yield {"outside": _count_records(data, 0), "inside": _count_records(data, closed.end() - 1) if closed else unclosed}
+
+
+def _settle(surveys: DataFrame) -> DataFrame:
+    """Each range's true ``head`` and ``records``, the ``records_before`` it, and the ``owner`` of its head.
+
+    A range keeps the state that it begins in, flips it, or ends alike in both cases. So the state after a range
+    is the last such fixed one, flipped as often as ranges have flipped it since.
+    """
+    in_order = "PARTITION BY file_path ORDER BY start"
+    before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    flipped = derive(surveys, flipped=f"count_if(outside.ends_inside > inside.ends_inside) OVER ({in_order}) % 2 = 1")
+    fixed = "IF(outside.ends_inside = inside.ends_inside, inside.ends_inside != flipped, NULL)"
+    ended = derive(flipped, ends_inside=f"flipped != coalesce(last({fixed}, true) OVER ({in_order}), false)")
+    settled = derive(ended, found=f"IF(lag(ends_inside, 1, false) OVER ({in_order}), inside, outside)")
+    return settled.select(*_RANGE, "found.head", "found.records", *named(
+        records_before=f"coalesce(sum(found.records) OVER ({before}), 0)",
+        owner=f"max(IF(found.records > 0, start, NULL)) OVER ({before})",
+        is_last=f"lead(start) OVER ({in_order}) IS NULL",
+    ))
+
+
+def _pieces(ranges: DataFrame) -> DataFrame:
+    """Ranges as ``parts`` that hold whole records, with their file's ``header``. Only the heads of ranges move."""
+    lines = ranges.selectExpr(*_RANGE, "struct(start, data) AS lines")
+    surveys = decode_documents(lines, "lines", _survey, f"outside {_SURVEY}, inside {_SURVEY}")
+    settled = ranges.join(stage(_settle(surveys)), list(_RANGE))
+    tails = settled.where("head > 0").groupBy("file_path", "owner").agg(
+        *named(tail="sort_array(collect_list(struct(start, substring(data, 1, head) AS data))).data")
+    )
+    # A file without any record keeps its last range, so that it is still reported.
+    opening = settled.where("records > 0 OR is_last AND records_before = 0")
+    parts = "array(substring(data, head + 1)) || coalesce(tail, array()) AS parts"
+    completed = opening.join(stage(tails.withColumnRenamed("owner", "start")), list(_RANGE), "left")
+    pieces = completed.selectExpr(*_RANGE, "landed_on", "records_before", parts)
+    firsts = pieces.where("records_before = 0").selectExpr("file_path", "struct(parts, start) AS piece")
+    return lookup(pieces, stage(decode_documents(firsts, "piece", _header, "header array<string>")), ["file_path"])
+
+
+def _header(piece: dict) -> Iterator[dict]:
+    yield {"header": next(_records(piece), [])}
 
 
-def _records(content: bytes) -> Iterator[list[str]]:
-    """A file's records without empty lines. Each byte that is not UTF-8 becomes one U+FFFD.
+def _records(piece: dict) -> Iterator[list[str]]:
+    """A piece's records without empty lines. Each byte that is not UTF-8 becomes one U+FFFD.
 
     Lines end with LF or CRLF. A lone CR is field text, which Python's reader would take for a line end.
     """
     codecs.register_error("replace_each_byte", lambda error: ("�" * (error.end - error.start), error.end))
     csv.field_size_limit(2**31 - 1)
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace_each_byte", newline="\n")
+    content = b"".join(piece["parts"]).removeprefix(b"" if piece["start"] else codecs.BOM_UTF8)
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8", errors="replace_each_byte", newline="\n")
     records = filter(None, csv.reader(re.sub("\r(?!\n)", _KEPT_RETURN, line) for line in lines))
     return ([field.replace(_KEPT_RETURN, "\r") for field in record] for record in records)

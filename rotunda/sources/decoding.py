@@ -14,7 +14,11 @@ UNOPENED = "Not opened: the file is hidden, unfinished or out of reach"
 
 
 def decode_documents(
-    documents: DataFrame, column: str, decode: Callable[[Any], Iterable[dict]], schema: str
+    documents: DataFrame,
+    column: str,
+    decode: Callable[[Any], Iterable[dict]],
+    schema: str,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Replace ``column`` by the rows that ``decode`` yields for it; the other columns are repeated.
 
@@ -32,7 +36,7 @@ def decode_documents(
             rows = (
                 (owner, row) for owner, document in enumerate(batch.column(column)) for row in decode(document.as_py())
             )
-            while chunk := list(islice(rows, ROWS_PER_BATCH)):
+            while chunk := list(islice(rows, rows_per_batch)):
                 owners, values = zip(*chunk)
                 repeated = batch.select(carried_names).take(pa.array(owners))
                 yield pa.RecordBatch.from_arrays([*repeated.columns, *pa.array(values, row_type).flatten()], names)

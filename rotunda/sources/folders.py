@@ -2,14 +2,15 @@
 
 from collections.abc import Iterator
 from contextlib import suppress
-from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.expressions import derive
+from rotunda.operators.shaping import stack
 from rotunda.sources.decoding import decode_documents
 from rotunda.sources.filesystem import Location
+from rotunda.sources.ranges import bytes_per_range, locate_file, with_places
 
 EXTENSIONS = {"workbook": ".xlsx", "download": ".csv", "research": ".csv"}
 
@@ -26,33 +27,47 @@ def _fetch(path: str | None) -> Iterator[dict]:
     content = None
     if path:
         with suppress(OSError, ValueError):
-            files, name = fs.FileSystem.from_uri(quote(path, safe="/:@"))
+            files, name = locate_file(path)
             with files.open_input_file(name) as file:
                 content = file.read()
     yield {"content": content}
 
 
+def _can_fetch_from(folder: str) -> bool:
+    with suppress(OSError, ValueError):
+        files, name = locate_file(folder)
+        return files.get_file_info(name).type == fs.FileType.Directory
+    return False
+
+
 def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Every file below ``<folder>/<kind>/``, in the layout of the ``source_files`` table.
 
     A file's landing day is the name of its first subfolder, as in ``research/2026-03-02/a.csv``, or else
     the day it was last modified. Files that Spark passes over are fetched one by one. Their bytes are
     null if that fails, if they lack the kind's extension, or if their name starts with a dot.
+
+    A CSV file of several ranges is left ``in_place`` if PyArrow can reach the folder, so it may be of any size.
     """
     root = Location(spark, f"{folder}/{kind}")
     start = len(root.full_path()) + 1
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{kind}")
-    files = files.select("path", "modificationTime", "content")
-    if files.count() < root.file_count():
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{kind}")
+    parts = [found]
+    if EXTENSIONS[kind] == ".csv" and _can_fetch_from(root.full_path()):
+        size = bytes_per_range(spark)
+        large = derive(found.where(f"length > {size}").drop("content"), in_place="struct(path AS url, length AS size)")
+        parts = [found.where(f"length <= {size}"), large]
+    if found.count() < root.file_count():
         listed = [(path, changed) for path, size, changed in root.files() if _is_passed_over(path[start:], size)]
         is_data = f"endswith(lower(path), '{EXTENSIONS[kind]}') AND NOT contains(substring(path, {start}), '/.')"
-        others = spark.createDataFrame(listed, "path string, changed bigint").join(files, "path", "anti").selectExpr(
+        others = spark.createDataFrame(listed, "path string, changed bigint").join(found, "path", "anti").selectExpr(
             "path", "timestamp_millis(changed) AS modificationTime", f"IF({is_data}, path, NULL) AS wanted"
         )
-        files = files.unionByName(decode_documents(others, "wanted", _fetch, "content binary"))
-    return derive(files, file_path=f"'{kind}' || substring(path, {start})").selectExpr(
+        parts.append(decode_documents(others, "wanted", _fetch, "content binary", rows_per_batch=1))
+    return derive(with_places(stack(parts)), file_path=f"'{kind}' || substring(path, {start})").selectExpr(
         "file_path",
         f"'{kind}' AS file_kind",
         "coalesce(try_to_date(split_part(file_path, '/', 2), 'yyyy-MM-dd'), date(modificationTime)) AS landed_on",
         "content AS file_bytes",
+        "in_place",
     )

@@ -10,6 +10,7 @@ from rotunda.schemas import PULL_PAGE, RAW_TABLES, SHEET_ROW, ddl
 from rotunda.session import bytes_per_batch
 from rotunda.sources.filesystem import Location
 from rotunda.sources.folders import read_folder
+from rotunda.sources.ranges import with_places
 
 # Spark's default cost of opening a file, and with that the smallest split it makes.
 _SMALLEST_SPLIT = 4 * 2**20
@@ -86,10 +87,10 @@ def read_landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     """Landed files of one kind: the folder ``source_files/<kind>`` if there is one, else the table."""
     folder = f"{data_dir}/source_files"
     if not Location(spark, folder).is_folder():
-        return read_if_present(spark, data_dir, "source_files").where(f"file_kind = '{kind}'")
+        return with_places(read_if_present(spark, data_dir, "source_files").where(f"file_kind = '{kind}'"))
     if Location(spark, folder).holds(kind):
         return read_folder(spark, folder, kind)
-    return empty_table(spark, RAW_TABLES["source_files"])
+    return with_places(empty_table(spark, RAW_TABLES["source_files"]))
 
 
 def empty_table(spark: SparkSession, columns: dict[str, str]) -> DataFrame:

@@ -1,66 +1,182 @@
-"""Rows of text from Excel workbooks, in parallel across files."""
+"""Rows of text from Excel workbooks, in parallel across files and across the sheets of a large one.
 
+A workbook is a zip archive with a part for each sheet, whose cells mostly point into one more part, the shared
+strings. A small one is decoded by one task, with no shuffle. A large one is cut into its parts, still compressed,
+and each is decoded by a task of its own. No task then holds the shared strings: they become a table, and cells
+find theirs by a join. Both ways give the same rows.
+"""
+
+import gzip
 import io
 import posixpath
+import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
+from typing import Any, BinaryIO
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
 
-from rotunda.expressions import derive
+from rotunda.expressions import derive, literal, literals, named
 from rotunda.functions.text import trim
+from rotunda.operators.joins import lookup
+from rotunda.operators.shaping import stack
+from rotunda.session import stage
 from rotunda.sources.decoding import UNOPENED, decode_documents
+from rotunda.sources.ranges import bytes_per_range, tasks_for
 
 # Cell texts that spreadsheets use for "no value".
 MISSING_VALUES = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
 
+# About how many bytes of XML a byte of a workbook unpacks to.
+_INFLATION = 16
+_GZIP_HEADER = b"\x1f\x8b\x08" + bytes(7)
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError, OSError,
+    zipfile.BadZipFile, zlib.error, struct.error, ElementTree.ParseError, EOFError, LookupError, ValueError,
+    RuntimeError, OSError,
 )
+_UNREADABLE = "Unreadable workbook: "
+_NO_SUCH_STRING = "a cell points to no shared string"
+
+_SHEET = ("file_path", "sheet_number")
 _ROW = """sheet_number int, source_sheet string, source_row_number bigint,
           headers array<string>, cells array<string>, overflow array<string>, problem string"""
+_PART = "sheet_number int, source_sheet string, part struct<is_sheet: boolean, packed: array<binary>>, problem string"
+_PART_ROW = """place bigint, heading int, source_row_number bigint, shared bigint, text string,
+               found array<struct<column: int, text: string, shared: bigint>>, problem string"""
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """One row per filled sheet row below the header, traceable to file, sheet and row.
 
     ``cells`` holds the values under the named ``headers`` and ``overflow`` those under none. A
-    damaged file ends with a row that has only a ``problem``.
+    damaged file also has rows with nothing but a ``problem``.
     """
-    rows = decode_documents(files.select("file_path", "file_bytes"), "file_bytes", _workbook_rows, _ROW)
-    return derive(rows, source_sheet=trim("source_sheet"))
-
-
-def _workbook_rows(content: bytes | None) -> Iterator[dict]:
-    if content is None:
-        yield {"problem": UNOPENED}
-        return
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as book:
-            links = {link.get("Id"): link for link, _ in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship")}
-            shared = [
-                _rich_text(*item)
-                for link in links.values() if link.get("Type", "").endswith("/sharedStrings")
-                for item in _elements(book, _target(link), "si")
-            ]
-            tabs = [dict(tab.attrib) for tab, _ in _elements(book, "xl/workbook.xml", "sheet")]
-            for number, tab in enumerate(tabs, start=1):
-                (link_id,) = (value for name, value in tab.items() if name.endswith("}id"))
-                for row in _sheet_rows(book, _target(links[link_id]), shared):
-                    yield {"sheet_number": number, "source_sheet": tab["name"], **row}
-    except _DAMAGE as damage:
-        yield {"problem": f"Unreadable workbook: {damage}"}
-
-
-def _sheet_rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[dict]:
+    spark, files = files.sparkSession, files.select("file_path", "file_bytes")
+    is_large = f"coalesce(length(file_bytes), 0) > {bytes_per_range(spark) // _INFLATION}"
+    rows = [decode_documents(files.where(f"NOT {is_large}"), "file_bytes", _workbook_rows, _ROW)]
+    if total := files.where(is_large).selectExpr("sum(length(file_bytes))").first()[0]:
+        rows.append(_assemble_rows(stage(decode_parts(files.where(is_large), tasks_for(spark, _INFLATION * total)))))
+    return derive(stack(rows), source_sheet=trim("source_sheet"))
+
+
+def decode_parts(files: DataFrame, tasks: int) -> DataFrame:
+    """The cells ``found`` in each sheet row and the ``text`` of each ``shared`` string, from ``tasks`` tasks."""
+    parts = decode_documents(files, "file_bytes", _cut_into_parts, _PART, rows_per_batch=1).repartition(tasks)
+    packed = parts.selectExpr(*_SHEET, "source_sheet", "struct(part.is_sheet, part.packed, problem) AS part")
+    return decode_documents(packed, "part", _part_rows, _PART_ROW)
+
+
+def _assemble_rows(decoded: DataFrame) -> DataFrame:
+    """Give the cells of :func:`decode_parts` their shared strings, and line each row up under its header."""
+    row = (*_SHEET, "source_sheet", "place", "heading", "source_row_number")
+    cells = decoded.selectExpr(*row, "inline(found)")
+    strings = decoded.where("shared IS NOT NULL").select("file_path", "shared", "text")
+    looked_up = lookup(cells.where("shared IS NOT NULL").drop("text"), strings, ["file_path", "shared"])
+    valued = stack([cells.where("shared IS NULL"), looked_up])
+    filled = stage(valued.where(f"(text IN ({literals(sorted(MISSING_VALUES))})) IS NOT TRUE").groupBy(*row).agg(
+        *named(found="sort_array(collect_list(struct(column, text)))", is_damaged="bool_or(text IS NULL)")
+    ).selectExpr(*row, "found.column AS columns", "found.text AS texts", "is_damaged"))
+    first_rows = filled.where("source_row_number = 1")
+    headers = first_rows.selectExpr(*_SHEET, "heading", "columns AS named", "texts AS headers")
+    headed = derive(
+        lookup(filled.where("source_row_number != 1"), stage(headers), [*_SHEET, "heading"]),
+        named="coalesce(named, array())",
+        headers="coalesce(headers, array())",
+    )
+    return stack([
+        headed.select(*_SHEET, "source_sheet", "source_row_number", "headers", *named(
+            cells="transform(named, column -> get(texts, int(array_position(columns, column)) - 1))",
+            overflow="filter(texts, (text, index) -> NOT array_contains(named, columns[index]))",
+        )),
+        filled.where("is_damaged").select("file_path", *named(problem=literal(_UNREADABLE + _NO_SUCH_STRING))),
+        decoded.where("problem IS NOT NULL").select("file_path", "problem"),
+    ])
+
+
+def _reporting_damage(decode: Callable[[Any], Iterator[dict]]) -> Callable[[Any], Iterator[dict]]:
+    @wraps(decode)
+    def guarded(content: Any) -> Iterator[dict]:
+        try:
+            yield from [{"problem": UNOPENED}] if content is None else decode(content)
+        except _DAMAGE as damage:
+            yield {"problem": f"{_UNREADABLE}{damage}"}
+
+    return guarded
+
+
+@_reporting_damage
+def _workbook_rows(content: bytes) -> Iterator[dict]:
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        string_parts, tabs = _table_of_contents(book)
+        shared = [text for part in string_parts for text in _shared_strings(book.open(part))]
+        for number, (name, part) in enumerate(tabs, start=1):
+            for row in _sheet_rows(book.open(part), shared):
+                yield {"sheet_number": number, "source_sheet": name, **row}
+
+
+@_reporting_damage
+def _cut_into_parts(content: bytes) -> Iterator[dict]:
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        string_parts, tabs = _table_of_contents(book)
+        yield {"part": (False, [_as_gzip(book, content, part) for part in string_parts])}
+        for number, (name, part) in enumerate(tabs, start=1):
+            yield {"sheet_number": number, "source_sheet": name, "part": (True, [_as_gzip(book, content, part)])}
+
+
+@_reporting_damage
+def _part_rows(part: dict) -> Iterator[dict]:
+    streams = (gzip.open(io.BytesIO(packed)) for packed in part["packed"] or ())
+    if part["problem"]:
+        yield {"problem": part["problem"]}
+    elif part["is_sheet"]:
+        heading = 0
+        for place, (number, cells) in enumerate(_numbered_rows(next(streams))):
+            heading += number == 1
+            found = [(at, None, cell) if isinstance(cell, int) else (at, cell, None) for at, cell in cells.items()]
+            yield {"place": place, "heading": heading, "source_row_number": number, "found": found}
+    else:
+        texts = (text for stream in streams for text in _shared_strings(stream))
+        yield from ({"shared": index, "text": text} for index, text in enumerate(texts))
+
+
+def _as_gzip(book: zipfile.ZipFile, content: bytes, part: str) -> bytes:
+    """A part by itself. Zip and gzip wrap the same compression and checksum, so it need not be unpacked for that."""
+    entry = book.getinfo(part)
+    with book.open(entry) as stream:
+        if entry.compress_type != zipfile.ZIP_DEFLATED:
+            return gzip.compress(stream.read(), 1)
+    start = entry.header_offset + 30 + sum(struct.unpack_from("<HH", content, entry.header_offset + 26))
+    trailer = struct.pack("<II", entry.CRC, entry.file_size % 2**32)
+    return _GZIP_HEADER + content[start:start + entry.compress_size] + trailer
+
+
+def _table_of_contents(book: zipfile.ZipFile) -> tuple[list[str], list[tuple[str, str]]]:
+    """The parts that hold shared strings, and each tab's name and part."""
+    links = {link.get("Id"): link for link, _ in _elements(book.open("xl/_rels/workbook.xml.rels"), "Relationship")}
+    tabs = []
+    for tab, _ in _elements(book.open("xl/workbook.xml"), "sheet"):
+        (link_id,) = (value for name, value in tab.attrib.items() if name.endswith("}id"))
+        tabs.append((tab.attrib["name"], _target(links[link_id])))
+    return [_target(link) for link in links.values() if link.get("Type", "").endswith("/sharedStrings")], tabs
+
+
+def _shared_strings(stream: BinaryIO) -> Iterator[str]:
+    for item, namespace in _elements(stream, "si"):
+        yield _rich_text(item, namespace)
+        item.clear()
+
+
+def _sheet_rows(stream: BinaryIO, shared: list[str]) -> Iterator[dict]:
     headers: dict[int, str] = {}
-    number = 0
-    for row, namespace in _elements(book, part, "row"):
-        number = int(row.get("r", number + 1))
-        values = dict(sorted(_filled_cells(row, namespace, shared)))
-        row.clear()
+    for number, cells in _numbered_rows(stream):
+        try:
+            texts = [(at, shared[cell] if isinstance(cell, int) else cell) for at, cell in sorted(cells.items())]
+        except IndexError:
+            raise ValueError(_NO_SUCH_STRING) from None
+        values = {column: text for column, text in texts if text not in MISSING_VALUES}
         if number == 1:
             headers = values
         elif values:
@@ -72,24 +188,37 @@ def _sheet_rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator
             }
 
 
-def _filled_cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> Iterator[tuple[int, str]]:
+def _numbered_rows(stream: BinaryIO) -> Iterator[tuple[int, dict[int, str | int]]]:
+    """Each row's number, and by column the text of its cells or the index of their shared string."""
+    number = 0
+    for row, namespace in _elements(stream, "row"):
+        number = _bounded(int(row.get("r", number + 1)))
+        yield number, dict(_filled_cells(row, namespace))
+        row.clear()
+
+
+def _filled_cells(row: ElementTree.Element, namespace: str) -> Iterator[tuple[int, str | int]]:
     column = 0
     for cell in row.findall(namespace + "c"):
         column = _column_number(cell.get("r", "")) or column + 1
         kind, text = cell.get("t"), cell.findtext(namespace + "v", "")
-        if kind == "s" and text:
-            text = shared[int(text)]
-        elif kind == "inlineStr":
+        if kind == "inlineStr":
             text = "".join(_rich_text(item, namespace) for item in cell.findall(namespace + "is"))
-        if text not in MISSING_VALUES:
-            yield column, text
+        if text:
+            yield column, _bounded(int(text)) if kind == "s" else text
+
+
+def _bounded(number: int) -> int:
+    if not 0 <= number < 2**30:
+        raise ValueError(f"{number} is no row, column or shared string")
+    return number
 
 
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+    return _bounded(number)
 
 
 def _rich_text(item: ElementTree.Element, namespace: str) -> str:
@@ -101,10 +230,10 @@ def _target(link: ElementTree.Element) -> str:
     return posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
 
 
-def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+def _elements(stream: BinaryIO, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
     """Stream the elements of one name from a part of the workbook, each with its namespace."""
     suffix = "}" + name
-    with book.open(part) as stream:
+    with stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag.endswith(suffix):
                 yield element, element.tag.removesuffix(name)
