@@ -69,7 +69,8 @@ def test_a_grown_sheet_moves_no_correction_and_loses_no_row(arguments, tmp_path)
 
     land(tmp_path, "live_rows", [transaction(3), transaction(4)])
     assert rows_of(landed_files_to_ledger(*arguments), "source_ref", "amount", "file_path") == [
-        ("2024:2", 10, None), ("2024:4", 10, None), ("2024:4", 10, "workbook/a.xlsx"), ("2024:5", 88, "workbook/a.xlsx"),
+        ("2024:2", 10, None), ("2024:4", 10, None),
+        ("2024:4", 10, "workbook/a.xlsx"), ("2024:5", 88, "workbook/a.xlsx"),
     ]
     held = live.review_output(job_store(spark, out_dir, "live_transactions_load").read("outputs"))
     assert rows_of(held, "transaction_id", "transaction_amount", "review_reason LIKE '%share'") == [
