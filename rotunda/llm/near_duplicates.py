@@ -20,16 +20,18 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotunda.expressions import derive, named
-from rotunda.llm.batches import as_lists, chunks, text_function
+from rotunda.llm.batches import as_lists, chunks, offsets_of, text_function
 from rotunda.llm.corpus import DOCUMENT_KEY, TEXT, other_columns, read_corpus, sift, sift_repeated, unused_name
 from rotunda.llm.probminhash import band_keys, shingle_texts, spanning_links
 from rotunda.operators.dedup import top_per_group
 from rotunda.operators.graph import connected_components
 from rotunda.operators.joins import lookup
+from rotunda.operators.shaping import stack
 from rotunda.session import stage, staging
 
 _NODE = f"unhex(md5({TEXT}))"
@@ -52,6 +54,8 @@ class Likeness:
     # The size of a chunk. A tile holds two at most; results do not depend on it.
     chunk_texts: int = 256
     chunk_bytes: int = 2 * 2**20
+    # The most shingle hashes that are collected and sent to all tasks; results do not depend on it.
+    common_shingles: int = 2**16
 
 
 def _band_texts(texts: pa.Array, likeness: Likeness) -> pa.Array:
@@ -101,29 +105,53 @@ def _count_chunks(members: DataFrame) -> DataFrame:
     return members.groupBy("leader").agg(*named(chunks="bigint(ceil(sum(load)))"))
 
 
-def _list_shingles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in chunks(batch["text"]):
-            bags = shingle_texts(batch["text"][chunk], likeness.shingle_words)
-            owners = np.repeat(np.arange(len(bags)), [len(bag.counts) for bag in bags])
-            yield pa.record_batch({
-                "node": batch["node"][chunk].take(owners),
-                "shingle": np.concatenate([bag.shingles for bag in bags]).view(np.int64),
-                "weight": np.concatenate([bag.counts for bag in bags]),
-                "total": np.array([bag.counts.sum() for bag in bags])[owners],
-            })
+def _count_shingles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    for texts in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
+        shingles = np.concatenate([bag.shingles for bag in shingle_texts(texts, likeness.shingle_words)])
+        yield pa.record_batch([*np.unique(shingles.view(np.int64), return_counts=True)], ["shingle", "count"])
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch], likeness: Likeness, common: pa.Array) -> Iterator[pa.RecordBatch]:
+    """A text's shingles, but of the ``common`` ones, which are listed commonest first, only those in its prefix.
+
+    ``behind`` is a text's weight in the common shingles that are at least as common as this one.
+    """
+    for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+        bags = shingle_texts(rows["text"], likeness.shingle_words)
+        bounds = offsets_of([len(bag.counts) for bag in bags])
+        owners = np.repeat(np.arange(len(bags)), np.diff(bounds))
+        shingles, weights = (np.concatenate(part).view(np.int64) for part in zip(*bags))
+        ranks = pc.index_in(shingles, common).fill_null(len(common)).to_numpy()
+        order = np.lexsort((ranks, owners))
+        shingles, weights, is_common = shingles[order], weights[order], ranks[order] < len(common)
+        so_far, totals = offsets_of(weights * is_common), np.diff(offsets_of(weights)[bounds])[owners]
+        behind = so_far[1:] - so_far[bounds[owners]]
+        yield pa.record_batch({
+            "node": rows["node"].take(owners), "shingle": shingles, "is_common": is_common, "weight": weights,
+            "behind": behind, "total": totals,
+        }).filter(~is_common | (behind >= (likeness.threshold - _LEEWAY) * totals))
 
 
 def _prefixes(texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     """Each ``node`` under each ``shingle`` that could be the rarest one it shares with a text that is alike.
 
     ``rest`` is the part of its weight that lies in this and all commoner shingles, and so the most that they share.
+    The commonest shingles make up most of these texts. Tasks are told their order, so that they are never
+    shuffled; the others find theirs by a join.
     """
-    listed = partial(_list_shingles, likeness=likeness)
-    shingles = keep(texts.mapInArrow(listed, "node binary, shingle bigint, weight bigint, total bigint"))
-    shared = lookup(shingles, keep(shingles.groupBy("shingle").count().where("count > 1")), ["shingle"], "inner")
-    rest = "sum(weight) OVER (PARTITION BY node ORDER BY count DESC, shingle DESC) / total"
-    return shared.select("node", "shingle", *named(rest=rest)).where(f"rest >= {likeness.threshold - _LEEWAY}D")
+    counts = texts.mapInArrow(partial(_count_shingles, likeness=likeness), "shingle bigint, count bigint")
+    shared = keep(counts.groupBy("shingle").agg(*named(count="sum(count)")).where("count > 1"))
+    commonest = shared.orderBy("count", "shingle", ascending=False).limit(likeness.common_shingles).toArrow()
+    listed = keep(texts.mapInArrow(
+        partial(_list_shingles, likeness=likeness, common=commonest["shingle"].combine_chunks()),
+        "node binary, shingle bigint, is_common boolean, weight bigint, behind bigint, total bigint",
+    ))
+    rarer = derive(
+        lookup(listed.where("NOT is_common"), shared, ["shingle"], "inner"),
+        behind="behind + sum(weight) OVER (PARTITION BY node ORDER BY count DESC, shingle DESC)",
+    )
+    rests = stack([listed.where("is_common"), rarer]).selectExpr("node", "shingle", "behind / total AS rest")
+    return rests.where(f"rest >= {likeness.threshold - _LEEWAY}D")
 
 
 def _regroup(prefixes: DataFrame, likeness: Likeness) -> DataFrame:

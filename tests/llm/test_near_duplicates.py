@@ -78,9 +78,11 @@ def test_signatures_agree_as_often_as_bags_are_alike(left, right):
     assert np.mean(first == second) == pytest.approx(by_definition(left, right), abs=0.03)
 
 
-@pytest.mark.parametrize(
-    "likeness", [Likeness(), Likeness(chunk_texts=2, bands=8, band_rows=1)], ids=["usual", "crowded"]
-)
+@pytest.mark.parametrize("likeness", [
+    Likeness(),
+    Likeness(chunk_texts=2, bands=8, band_rows=1),
+    Likeness(chunk_texts=2, bands=8, band_rows=1, common_shingles=85),
+], ids=["usual", "crowded", "few common shingles"])
 def test_families_around_the_threshold_are_classed_as_by_all_pairs(spark, likeness):
     base, chain = prose("base", 100), [prose("chain", 100)]
     for step in range(12):
@@ -97,6 +99,23 @@ def test_families_around_the_threshold_are_classed_as_by_all_pairs(spark, likene
     assert found == classes_of_all_pairs(rows)
 
 
+@pytest.mark.parametrize("common_shingles", [0, 45, 10_000])
+def test_prefixes_are_those_of_sorting_all_shingles_by_frequency(spark, common_shingles):
+    texts = [edited(prose("base", 60), seed % 3, seed % 7) + " on and on" * (seed % 5) for seed in range(40)]
+    bags = [
+        dict(zip(bag.shingles.view(np.int64).tolist(), bag.counts.tolist()))
+        for bag in probminhash.shingle_texts(pa.array(texts), 5)
+    ]
+    holders = Counter(shingle for bag in bags for shingle in bag)
+    rests = (
+        (node, own, sum(n for other, n in bag.items() if (holders[other], other) >= (holders[own], own)) / total)
+        for node, bag in enumerate(bags) for total in [sum(bag.values())] for own in bag if holders[own] > 1
+    )
+    nodes = documents(spark, enumerate(texts)).selectExpr("binary(string(doc_id)) AS node", "text")
+    prefixes = near_duplicates._prefixes(nodes, Likeness(common_shingles=common_shingles), lambda rows: rows)
+    assert rows_of(prefixes, "int(string(node))", "shingle", "rest") == sorted(row for row in rests if row[2] >= 0.8)
+
+
 def test_thousands_of_exact_and_near_copies_are_two_classes(spark):
     base = prose("family", 120)
     rows = [(number, edited(base, 1, number) if number % 2 else "the same text") for number in range(6000)]
