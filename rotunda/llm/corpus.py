@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotunda.expressions import derive, literal, named, struct_of
-from rotunda.session import stage
 from rotunda.sources.filesystem import Location
 from rotunda.sources.tables import table_path
 
@@ -86,12 +85,6 @@ def sift(rows: DataFrame, key: str, listed: DataFrame) -> tuple[DataFrame, DataF
     return tested.where(passes).drop(name, word), tested.where(f"NOT ({passes})").drop(name, word)
 
 
-def sift_repeated(rows: DataFrame, column: str) -> DataFrame:
-    """Store the rows whose ``column`` equals that of another, and a few more. Only that column is shuffled."""
-    repeated = rows.groupBy(*named(key=column)).count().where("count > 1")
-    return stage(sift(rows, column, repeated)[0])
-
-
 def other_columns(rows: DataFrame, name: str) -> str:
     """A struct of the columns, to carry them through steps that use names of their own; ``name`` is left blank."""
     others = (f"`{column.replace('`', '``')}`" for column in rows.columns if column.lower() != name)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rotunda.expressions import derive, named
 from rotunda.llm.batches import as_lists, chunks, offsets_of, text_function
-from rotunda.llm.corpus import DOCUMENT_KEY, TEXT, other_columns, read_corpus, sift, sift_repeated, unused_name
+from rotunda.llm.corpus import DOCUMENT_KEY, TEXT, other_columns, read_corpus, sift, unused_name
 from rotunda.llm.probminhash import band_keys, shingle_texts, spanning_links
 from rotunda.operators.dedup import top_per_group
 from rotunda.operators.graph import connected_components
@@ -87,10 +87,17 @@ def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "src binary, dst binary")
 
 
-def _group_members(sketches: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a bucket, once for each ``leader`` of its buckets."""
-    banded = sketches.dropDuplicates(["node"]).selectExpr("node", "load", "explode(bands) AS bucket")
-    shared = sift_repeated(banded, "bucket")
+def _group_members(sketches: DataFrame, several_per_key: bool, keep: Keep) -> DataFrame:
+    """Each ``node`` that shares a bucket, once for each ``leader`` of its buckets.
+
+    The texts of one document mostly share their buckets, and are linked anyway. So those count once for it.
+    """
+    nodes = sketches.groupBy("node").agg(*named(key="min(key)", load="first(load)", bands="first(bands)"))
+    holders = nodes
+    if several_per_key:
+        holders = nodes.groupBy("key").agg(*named(bands="array_distinct(flatten(collect_list(bands)))"))
+    repeated = holders.selectExpr("explode(bands) AS key").groupBy("key").count().where("count > 1")
+    shared = keep(sift(nodes.selectExpr("node", "load", "explode(bands) AS bucket"), "bucket", repeated)[0])
     buckets = shared.groupBy("bucket").agg(*named(leader="min(node)", size="count(*)")).where("size > 1")
     return lookup(shared, buckets, ["bucket"], "inner").select("leader", "node", "load").distinct()
 
@@ -234,7 +241,7 @@ def _classify(docs: DataFrame, likeness: Likeness, other_texts: DataFrame | None
             *named(node=_NODE, load=f"CAST({load} AS decimal(7, 6))"),
             band(F.expr(TEXT)).alias("bands"),
         ))
-        members = keep(_group_members(sketches))
+        members = keep(_group_members(sketches, other_texts is not None, keep))
         candidates, _ = sift(versions.select(named(node=_NODE, text=TEXT)), "node", members.selectExpr("node AS key"))
         texts = keep(candidates.dropDuplicates(["node"]))
         large = keep(_count_chunks(members).where("chunks > 1"))
