@@ -1,4 +1,4 @@
-"""Preparation of text for training language models: filtering, deduplication, mixing and tokenizing.
+"""Preparation of text for training language models: filtering, deduplication, audits, mixing, tokenizing, search.
 
 Nothing else in the library depends on this package. Its operators take a table of documents with
 ``doc_id`` and ``text``, and share these rules:
