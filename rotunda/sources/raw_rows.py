@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.expressions import derive
 from rotunda.operators.shaping import conform, stack
-from rotunda.schemas import RAW_TABLES, SHEET_ROW
+from rotunda.schemas import RAW_TABLES, SHEET_ROW, ddl
 from rotunda.session import stage
 from rotunda.sources.filesystem import Location
 from rotunda.sources.store import Store, job_store, published
-from rotunda.sources.tables import has_table, read_if_present, read_table, scan_table, table_path
+from rotunda.sources.tables import (
+    has_table, read_if_present, read_table, scan_table, stream_files, stream_matches, stream_table, table_path,
+)
 
 # The job in whose folder the rows of landed files are kept.
 REGISTRY = "row_number_registry"
@@ -49,6 +51,23 @@ def scan_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None, name:
     return read_raw_rows(spark, data_dir, out_dir, name, read=scan_table)
 
 
+def stream_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    """The rows of :func:`read_raw_rows` as a stream.
+
+    A stream cannot gain a source once it has run, so in a warehouse it has both from the start. It is shown only
+    the folders that the registry has committed, and so never takes rows that a stopped run left behind.
+    """
+    if not out_dir:
+        return stream_table(spark, data_dir, name)
+    registry, columns = job_store(spark, out_dir, REGISTRY), RAW_TABLES[name]
+    if name not in registry or has_table(spark, data_dir, name):
+        stored = stream_table(spark, data_dir, name)
+    else:
+        stored = stream_files(spark, table_path(data_dir, name), ddl(columns))
+    appended = stream_matches(spark, registry.pattern(name), ddl(columns | {"file_path": ORIGIN["file_path"]}))
+    return stack([stored, appended])
+
+
 def read_corrections(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """The corrections of :func:`read_raw_rows`.
 

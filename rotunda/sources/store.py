@@ -72,6 +72,10 @@ class _Snapshot:
         """The folders that hold a table's files."""
         return [self._folder(table, load) for load in self._tables[table].loads]
 
+    def pattern(self, table: str) -> str:
+        """One path pattern for all :meth:`folders` of a table. It matches nothing if there is no such table yet."""
+        return self._folder(table, f"{{{','.join(self._tables[table].loads if table in self else ['none'])}}}")
+
     def partitions(self, table: str) -> list[str]:
         """The values of a table's first partition column, as they stand in its folders' names."""
         return sorted(set(self._partition_folders(table).values()))

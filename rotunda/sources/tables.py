@@ -15,6 +15,9 @@ from rotunda.sources.ranges import with_places
 # Spark's default cost of opening a file, and with that the smallest split it makes.
 _SMALLEST_SPLIT = 4 * 2**20
 
+# By default a stream ignores a file that is a week older than the newest, as one copied with its timestamp may be.
+_ANY_AGE = "36500d"
+
 # Tables whose rows are costly to process, with the columns that identify a row.
 _ROW_KEYS = {
     "live_rows": SHEET_ROW,
@@ -57,11 +60,16 @@ def read_if_present(
     return empty_table(spark, RAW_TABLES[name])
 
 
+def stream_matches(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files at or in whatever matches ``pattern``, as a stream. A micro-batch holds at least one file."""
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch(spark), maxFileAge=_ANY_AGE)
+    return reader.parquet(pattern)
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land at ``path``, as a stream. A micro-batch holds at least one file."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch(spark))
+    """The Parquet files that land at ``path``, which need not exist yet, as a stream."""
     # The file source takes a folder that exists or a pattern, so anything else is named by a pattern.
-    return reader.parquet(path if Location(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]")
+    return stream_matches(spark, path if Location(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

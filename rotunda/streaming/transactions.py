@@ -19,8 +19,8 @@ from rotunda.plans.loads import live
 from rotunda.plans.loads.live_updates import STATEMENT_ORDER, TRANSACTION, latest_statements
 from rotunda.schemas import SHEET_ROW
 from rotunda.session import concurrently, stage
+from rotunda.sources.raw_rows import read_corrections, stream_raw_rows
 from rotunda.sources.store import Draft, job_store
-from rotunda.sources.tables import read_table, stream_table
 from rotunda.streaming.runner import reduce_batches, run_batches, run_to_files
 
 WINDOW_DAYS = 7
@@ -146,9 +146,10 @@ LARGE_DONORS = TransactionSummary(
 )
 
 
-def _stream_routed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stream_routed(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """Stored and appended rows, each routed once, under the corrections that there are when it is read."""
     return live.route_transactions(
-        stream_table(spark, data_dir, "live_rows"), read_table(spark, data_dir, "live_corrections")
+        stream_raw_rows(spark, data_dir, out_dir, "live_rows"), read_corrections(spark, data_dir, out_dir)
     )
 
 
@@ -156,7 +157,7 @@ def _keep_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str, summary: TransactionSummary
 ) -> DataFrame:
     store = job_store(spark, out_dir, name)
-    statements = summary.statements(live.clean_transactions(_stream_routed(spark, data_dir)))
+    statements = summary.statements(live.clean_transactions(_stream_routed(spark, data_dir, out_dir)))
     latest = reduce_batches(statements, latest_statements, f"{store.folder}/statements")
     run_batches(signed_entries(latest), store, summary.apply_batch, "update")
     return store.read(summary.table).drop("bucket")
@@ -166,7 +167,7 @@ def _keep_summary(
 def stream_live_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair, validate and route transactions as they land, appending to the three outputs."""
     folder = job_store(spark, out_dir, "stream_live_transactions").folder
-    outputs = run_to_files(live.pack_outputs(_stream_routed(spark, data_dir)), folder, ["disposition"])
+    outputs = run_to_files(live.pack_outputs(_stream_routed(spark, data_dir, out_dir)), folder, ["disposition"])
     essentials = (*TRANSACTION, "transaction_type", "transaction_date", "transaction_amount")
     return outputs.selectExpr(*SHEET_ROW, "disposition", "reason", *(f"standardized.{name}" for name in essentials))
 
@@ -175,7 +176,7 @@ def stream_live_transactions(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_review_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the share of landed rows that need review over a sliding week, to catch a bad delivery."""
     store = job_store(spark, out_dir, "stream_review_rate")
-    weeks = weekly_review_rate(_stream_routed(spark, data_dir))
+    weeks = weekly_review_rate(_stream_routed(spark, data_dir, out_dir))
     run_batches(weeks, store, lambda draft, all_weeks: draft.replace("windows", all_weeks), "complete")
     return store.read("windows")
 

@@ -12,6 +12,7 @@ from rotunda.plans.loads import archive, audits, landed, live, live_sql, live_up
 from rotunda.schemas import SHEET_ROW
 from rotunda.sources.store import job_store
 from rotunda.sources.tables import read_landed_files
+from rotunda.streaming import transactions as streams
 from tests.support import assert_same_rows, land, rows_of, run_sql, sample_rows, stopping_before_commit, transaction
 from tests.test_landed_files import LIVE_HEADERS, cells, download, grid, put, workbook
 
@@ -123,6 +124,36 @@ def test_a_refresh_takes_the_rows_of_a_backdated_file_once(arguments, tmp_path):
     assert refreshed() == [(2, "kept"), (3, "inserted"), (9, "kept")]
 
 
+def test_a_running_stream_takes_registered_rows_once_and_none_of_a_stopped_run(arguments, tmp_path):
+    def routed():
+        return rows_of(streams.stream_live_transactions(*arguments), "transaction_id", "transaction_amount")
+
+    land(tmp_path, "live_rows", [transaction(2)])
+    land(tmp_path, "live_corrections", [correction("download/a.csv", 2)])
+    put(tmp_path, {"download/a.csv": download(cells(9))})
+    with stopping_before_commit("row_number_registry"):
+        registry.register_landed_files(*arguments)
+    assert routed() == [(2, 10)]
+    registry.register_landed_files(*arguments)
+    assert routed() == [(2, 10), (9, 77)]
+    land(tmp_path, "live_rows", [transaction(3)])
+    put(tmp_path, {"workbook/b.xlsx": tab(cells(13))})
+    registry.register_landed_files(*arguments)
+    assert routed() == [(2, 10), (3, 10), (9, 77), (13, 10)]
+
+
+def test_streamed_totals_start_from_files_alone_and_follow_a_table_that_comes_later(arguments, tmp_path):
+    def totals():
+        return rows_of(streams.stream_filer_monthly_totals(*arguments), "transactions", "net_amount")
+
+    put(tmp_path, {"download/2024-04-01/a.csv": download(cells(8), cells(9))})
+    registry.register_landed_files(*arguments)
+    assert totals() == [(2, 20)]
+    restated = transaction(2, transaction_id="9", transaction_amount="5", landed_at=datetime(2025, 1, 1))
+    land(tmp_path, "live_rows", [restated])
+    assert totals() == [(2, 15)]
+
+
 def test_counts_that_do_not_add_up_are_refused(spark):
     counts = spark.sql("SELECT NULL AS source_sheet, 3 AS clean_rows, 1 AS review_rows, 0 AS excluded_rows")
     worklist.require_all_rows_routed(counts, 4)

@@ -1,5 +1,6 @@
 """Streams end with the batch answer, whatever the order of arrival and wherever they are cut off."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -57,6 +58,17 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_pat
     assert job_store(spark, arguments[2], stream.__name__).version == 2
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_read(spark, tmp_path):
+    arguments = spark, str(tmp_path), str(tmp_path / "out")
+    land(tmp_path, "live_corrections", [])
+    land(tmp_path, "live_rows", [transaction(1)])
+    transactions.stream_live_transactions(*arguments)
+    land(tmp_path, "live_rows", [transaction(2)])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(tmp_path / "live_rows.parquet/part-1.parquet", (long_ago, long_ago))
+    assert rows_of(transactions.stream_live_transactions(*arguments), "transaction_id") == [(1,), (2,)]
+
+
 def test_an_alert_is_raised_moved_and_withdrawn(spark, tmp_path):
     def arrives(number, **cells):
         land(tmp_path, "live_rows", [transaction(number, contributor_last_name="Lee", **cells)])
