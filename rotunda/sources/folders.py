@@ -3,24 +3,19 @@
 from collections.abc import Iterator
 from contextlib import suppress
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from rotunda.expressions import derive
+from rotunda.expressions import derive, literal
 from rotunda.operators.shaping import stack
 from rotunda.sources.decoding import decode_documents
 from rotunda.sources.filesystem import Location
+from rotunda.sources.listing import list_files, tasks_can_reach
 from rotunda.sources.ranges import bytes_per_range, locate_file, with_places
 
 EXTENSIONS = {"workbook": ".xlsx", "download": ".csv", "research": ".csv"}
 
-
-def _is_passed_over(relative_path: str, size: int) -> bool:
-    """Spark's file sources skip empty files, and names that look hidden or unfinished."""
-    return size == 0 or any(
-        name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
-        for name in relative_path.split("/")
-    )
+# Spark's file sources skip empty files, and paths with a part that looks hidden or unfinished.
+_PASSED_OVER = literal(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|\z)")
 
 
 def _fetch(path: str | None) -> Iterator[dict]:
@@ -33,13 +28,6 @@ def _fetch(path: str | None) -> Iterator[dict]:
     yield {"content": content}
 
 
-def _can_fetch_from(folder: str) -> bool:
-    with suppress(OSError, ValueError):
-        files, name = locate_file(folder)
-        return files.get_file_info(name).type == fs.FileType.Directory
-    return False
-
-
 def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Every file below ``<folder>/<kind>/``, in the layout of the ``source_files`` table.
 
@@ -53,14 +41,14 @@ def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     start = len(root.full_path()) + 1
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{kind}")
     parts = [found]
-    if EXTENSIONS[kind] == ".csv" and _can_fetch_from(root.full_path()):
+    if EXTENSIONS[kind] == ".csv" and tasks_can_reach(root.full_path()):
         size = bytes_per_range(spark)
         large = derive(found.where(f"length > {size}").drop("content"), in_place="struct(path AS url, length AS size)")
         parts = [found.where(f"length <= {size}"), large]
     if found.count() < root.file_count():
-        listed = [(path, changed) for path, size, changed in root.files() if _is_passed_over(path[start:], size)]
+        is_passed_over = f"size = 0 OR substring(path, {start}) RLIKE {_PASSED_OVER}"
         is_data = f"endswith(lower(path), '{EXTENSIONS[kind]}') AND NOT contains(substring(path, {start}), '/.')"
-        others = spark.createDataFrame(listed, "path string, changed bigint").join(found, "path", "anti").selectExpr(
+        others = list_files(spark, f"{folder}/{kind}").where(is_passed_over).join(found, "path", "anti").selectExpr(
             "path", "timestamp_millis(changed) AS modificationTime", f"IF({is_data}, path, NULL) AS wanted"
         )
         parts.append(decode_documents(others, "wanted", _fetch, "content binary", rows_per_batch=1))
