@@ -4,18 +4,23 @@ Edges are read on every step, so pass a materialized table. State is cut off int
 as the steps go, so that a lost executor costs a few steps at most.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rotunda.expressions import derive, named
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import lookup, salted_lookup
+from rotunda.operators.pruning import rows_per_partition
 from rotunda.operators.shaping import stack
 from rotunda.session import concurrently, materialize, stage
 
 STEPS_PER_CHECKPOINT = 5
+# Any further node has under a hundredth of the edges, and is left to adaptive execution.
+MOST_HUBS = 200
 
 
-def _step(values: DataFrame, edges: DataFrame, inflow: DataFrame) -> DataFrame:
-    carried = lookup(edges, values.selectExpr("node AS src", "value"), ["src"], "inner")
+def _step(values: DataFrame, edges: DataFrame, inflow: DataFrame, hubs: Sequence) -> DataFrame:
+    carried = salted_lookup(edges, values.selectExpr("node AS src", "value"), "src", hubs, "inner")
     arriving = stack([inflow, carried.selectExpr("dst AS node", "value * share AS value")])
     return arriving.groupBy("node").agg(*named(value="sum(value)"))
 
@@ -26,6 +31,8 @@ def propagate(edges: DataFrame, inflow: DataFrame, steps: int) -> DataFrame:
     Values start at zero, and ``inflow`` has at most one ``value`` per ``node``. Before the last step
     only relays matter, nodes that both get something and pass it on. In a graph of money they are
     few, so all steps but the last run on the small graph between them.
+
+    The edges of a hub, a node with more of them than a partition should hold, are dealt among all tasks.
     """
     if steps == 1:
         return inflow
@@ -33,19 +40,22 @@ def propagate(edges: DataFrame, inflow: DataFrame, steps: int) -> DataFrame:
         edges.selectExpr("inline(array(struct(src AS node, true AS sends), struct(dst AS node, false AS sends)))"),
         inflow.selectExpr("node", "false AS sends"),
     ])
-    sides = roles.groupBy("node").agg(*named(is_relay="bool_or(sends) AND NOT bool_and(sends)"))
-    relays = stage(sides.where("is_relay").selectExpr("node"))
-    from_relays = lookup(edges, relays.toDF("src"), ["src"], "semi")
+    sides = roles.groupBy("node").agg(*named(is_relay="bool_or(sends) AND NOT bool_and(sends)", degree="count(*)"))
+    is_hub = f"degree > {rows_per_partition(edges.sparkSession)}"
+    notable = stage(sides.where(f"is_relay OR {is_hub}"))
+    hubs = [row.node for row in notable.where(is_hub).orderBy("degree", ascending=False).limit(MOST_HUBS).collect()]
+    relays = notable.where("is_relay").select("node")
+    from_relays = salted_lookup(edges, relays.toDF("src"), "src", hubs, "semi")
     between_relays, relay_inflow = concurrently(edges.sparkSession, [
-        lambda: stage(lookup(from_relays, relays.toDF("dst"), ["dst"], "semi")),
+        lambda: stage(salted_lookup(from_relays, relays.toDF("dst"), "dst", hubs, "semi")),
         lambda: materialize(lookup(inflow, relays, ["node"], "semi")),
     ])
     values = relay_inflow
     for step in range(2, steps):
-        values = _step(values, between_relays, relay_inflow)
+        values = _step(values, between_relays, relay_inflow, hubs)
         if step % STEPS_PER_CHECKPOINT == 0:
             values = materialize(values)
-    return _step(values, edges, inflow)
+    return _step(values, edges, inflow, hubs)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -54,6 +64,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     Every score is a base that all nodes have, from jumps and from nodes without edges, plus what
     arrives along edges. The base is what the senders do not pass on, so it is linear in the rest and
     is carried as one more node, the null node. That leaves nothing to collect between iterations.
+    It has an edge for nearly every other node, so in a large graph :func:`propagate` treats it as a hub.
     """
     senders = edges.selectExpr("src").distinct()
     count, sender_count = max(nodes.count(), 1), senders.count()

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rotunda.expressions import struct_of
 
@@ -18,3 +19,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key = f"{struct_of(keys)} AS _key"
     wanted = [] if how in ("semi", "anti") else [f"`{name}`" for name in table.columns if name not in keys]
     return rows.selectExpr("*", key).join(table.selectExpr(key, *wanted), "_key", how).drop("_key")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "left") -> DataFrame:
+    """Like :func:`lookup` on one key, of which a few values, null among them, are known to be ``hot``.
+
+    Their rows are dealt among the partitions by their contents, and their matches in ``table`` are copied to
+    each. That needs no help from adaptive execution, which sees only bytes and may overlook narrow rows.
+    """
+    if not hot:
+        return lookup(rows, table, [key], how)
+    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(*hot))
+    salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1).cast("bigint")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [key, "_salt"], how).drop("_salt")

@@ -9,7 +9,7 @@ import pytest
 from rotunda.operators.graph import connected_components, group_by_shared_keys, page_rank, propagate, shortest_paths
 from rotunda.operators.similarity import jaccard_pairs, one_edit_pairs
 from rotunda.session import materialize
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 # A circle, a tail leading into it, a dead end and a self-contained pair.
 SHARES = [(0, 1, 1.0), (1, 2, 0.25), (1, 5, 0.75), (2, 3, 1.0), (3, 1, 0.5), (3, 4, 0.5), (6, 7, 1.0), (7, 6, 1.0)]
@@ -20,8 +20,8 @@ def shares(spark):
     return materialize(spark.createDataFrame(SHARES, "src long, dst long, share double"))
 
 
-@pytest.mark.parametrize("iterations", [1, 7])
-def test_page_rank_matches_the_textbook_iteration(spark, shares, iterations):
+@pytest.mark.parametrize("iterations, hub_degree", [(1, 100), (7, 100), (7, 4)])
+def test_page_rank_matches_the_textbook_iteration(spark, shares, iterations, hub_degree):
     scores = [1 / 9] * 9
     for _ in range(iterations):
         dangling = sum(scores[node] for node in (4, 5, 8))
@@ -29,7 +29,8 @@ def test_page_rank_matches_the_textbook_iteration(spark, shares, iterations):
             0.15 / 9 + 0.85 * (dangling / 9 + sum(scores[src] * share for src, dst, share in SHARES if dst == node))
             for node in range(9)
         ]
-    assert_same_rows(page_rank(spark.range(9).toDF("node"), shares, iterations).collect(), enumerate(scores))
+    with settings(spark, {"spark.rotunda.rowsPerPartition": str(hub_degree)}):
+        assert_same_rows(page_rank(spark.range(9).toDF("node"), shares, iterations).collect(), enumerate(scores))
 
 
 @pytest.mark.parametrize("steps", [1, 2, 3, 8])

@@ -4,13 +4,37 @@ from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from rotunda.operators.joins import lookup, salted_lookup
 from rotunda.operators.similarity import _candidates, jaccard_pairs
 from rotunda.plans.funding.donors import cluster_individuals
 from rotunda.plans.funding.refunds import match_returns
 from rotunda.plans.loads.legacy_reports import list_pages
 from rotunda.session import materialize, stage
-from tests.support import rows_of
+from tests.support import rows_of, settings
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_salting_changes_no_match(spark, how):
+    rows = spark.range(200).selectExpr("id DIV 10 AS item", "nullif(id % 5, 0) AS key")
+    table = spark.createDataFrame([(None, "a"), (1, "b"), (1, "c"), (3, "d")], "key long, label string")
+    assert rows_of(salted_lookup(rows, table, "key", [None, 1, 2], how)) == rows_of(lookup(rows, table, ["key"], how))
+
+
+def test_a_salted_key_is_shared_among_tasks_without_adaptive_execution(spark):
+    def largest_task(joined):
+        return max(count for _, count in rows_of(joined.selectExpr("spark_partition_id() AS p").groupBy("p").count()))
+
+    rows = spark.range(32_000).selectExpr("id", "IF(id % 2 = 0, NULL, id) AS key")
+    table = rows.select("key").distinct()
+    with settings(spark, {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }):
+        assert largest_task(lookup(rows, table, ["key"], "inner")) > 16_000
+        assert largest_task(salted_lookup(rows, table, "key", [None], "inner")) < 3_500
 
 
 def test_a_conduit_with_a_hundred_thousand_returns(spark):
