@@ -30,7 +30,7 @@ from rotunda.plans.funding.ledger import OVERLAP
 from rotunda.plans.loads.archive import read_contributions
 from rotunda.plans.loads.legacy import read_donations
 from rotunda.plans.loads.live import read_transactions
-from rotunda.session import materialize, stage
+from rotunda.session import stage
 from rotunda.sources.store import job_store
 
 # An organization has its whole name in ``last_name``.
@@ -133,15 +133,16 @@ def _only(value: str) -> str:
 
 def donor_records(sources: Eras) -> DataFrame:
     """The distinct donor spellings in the three loaded tables, with their rows per era and ``legacy_id``."""
-    spelled = materialize(derive(
-        _as_written(sources),
+    written = _as_written(sources).where("last_name IS NOT NULL OR gift IS NOT NULL")
+    spelled = stage(derive(
+        written.groupBy(*written.columns).count(),
         first_name=substitute(_plain("first_name"), f"^({_GENERATION}) (.+)", "$2 $1"),
         zip=zip5("zip"),
         **{name: _plain(name) for name in ("last_name", "address", "city")},
     ))
     return stack([spelled, _twin_filings(spelled)]).where("last_name IS NOT NULL").groupBy(*SPELLING).agg(*named(
-        **{f"{era}_rows": f"count_if(era = '{era}')" for era in Eras._fields},
-        named_rows="count(era)",
+        **{f"{era}_rows": f"sum(IF(era = '{era}', count, 0))" for era in Eras._fields},
+        named_rows="sum(count)",
         legacy_id=_only("legacy_id"),
     ))
 
@@ -179,7 +180,7 @@ def _kinships(records: DataFrame) -> DataFrame:
     ])
     mistyped = f"transform({one_edit_keys('last_name')}, wildcard -> {kin('typo', 'wildcard', 'formal_name')})"
     names = records.select("name", "given", "formal_name", "last_name").distinct()
-    keyed = materialize(names.selectExpr("name", f"inline(array({of_given}) || {mistyped})"))
+    keyed = stage(names.selectExpr("name", f"inline(array({of_given}) || {mistyped})"))
     shared = keyed.groupBy("kin").agg(*named(shared="count(*) > 1 AND bool_or(seeks)")).where("shared")
     return lookup(keyed, shared, ["kin"], "semi")
 
@@ -193,9 +194,9 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     )
     standing = f"named_rows + xxhash64({', '.join(SPELLING)}) / 1e20D AS standing"
     placed = records.selectExpr("node", "name", standing, f"explode(array_compact(array({places}))) AS place")
-    deputies = materialize(placed.groupBy("name", "place").agg(*named(dst="max_by(node, standing)", size="count(*)")))
+    deputies = stage(placed.groupBy("name", "place").agg(*named(dst="max_by(node, standing)", size="count(*)")))
     namesakes = lookup(placed, deputies.where("size > 1"), ["name", "place"], "inner").selectExpr("node AS src", "dst")
-    kindred = materialize(lookup(deputies.where("place != 0"), _kinships(records), ["name"], "inner"))
+    kindred = stage(lookup(deputies.where("place != 0"), _kinships(records), ["name"], "inner"))
     seekers = kindred.where("seeks").selectExpr("kin", "place", "dst AS src")
     relatives = lookup(kindred, seekers, ["kin", "place"], "inner").select("src", "dst")
     pairs = stack([namesakes, relatives]).where("src != dst")
@@ -219,7 +220,7 @@ def score_pairs(records: DataFrame) -> DataFrame:
     compared = struct_of(["given", "middle", "formal_name", *SPELLING[1:], "legacy_id", "named_rows"])
     for end, side in (("src", "a"), ("dst", "b")):
         pairs = lookup(pairs, records.selectExpr(f"node AS {end}", f"{compared} AS {side}"), [end])
-    pairs = materialize(derive(
+    pairs = stage(derive(
         pairs,
         **{name: f"coalesce({test}, false)" for name, test in _AGREEMENTS.items()},
         is_match="a.legacy_id = b.legacy_id",
@@ -249,7 +250,7 @@ def _without_bridges(links: DataFrame) -> DataFrame:
 
 def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records with their donor's id, name and number of records; and precision and recall on test pairs."""
-    numbered = materialize(derive(
+    numbered = stage(derive(
         records,
         node="monotonically_increasing_id()",
         name=struct_of(_NAME),
@@ -257,9 +258,9 @@ def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         middle=empty_to_null("substring(first_name, length(given) + 2)"),
     ))
     formal = derive(lookup(numbered, learn_nicknames(numbered), ["given"]), formal_name="coalesce(formal_name, given)")
-    pairs = derive(score_pairs(materialize(formal)), linked="match_probability >= 0.5")
+    pairs = derive(score_pairs(stage(formal)), linked="match_probability >= 0.5")
     components = connected_components(stage(_without_bridges(pairs.where("linked"))))
-    grouped = materialize(derive(numbered.join(components, "node", "left"), component="coalesce(component, node)"))
+    grouped = stage(derive(numbered.join(components, "node", "left"), component="coalesce(component, node)"))
     donors = grouped.groupBy("component").agg(*named(
         usual=f"max({struct_of(['named_rows', *SPELLING])})",
         donor_id=f"md5(to_json(min({struct_of(SPELLING)})))",
