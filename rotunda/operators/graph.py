@@ -115,13 +115,11 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct edges that are left between different leaders."""
+    """The edges that are left between different leaders."""
     for end in ("src", "dst"):
         edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end])
-    return (
-        edges.where("src_leader != dst_leader")
-        .selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
-        .distinct()
+    return edges.where("src_leader != dst_leader").selectExpr(
+        "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
     )
 
 
@@ -130,16 +128,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     By randomized contraction (Bögeholz et al., ICDE 2020): every node merges into its first
     neighbour. A random order shrinks any graph by a constant factor, so even a long chain takes only
-    logarithmically many steps.
+    logarithmically many steps. Repeated edges cost a shuffle to remove, so that is done only after a
+    step that did not halve the edges.
     """
-    merges = []
-    while not merges or not edges.isEmpty():
+    merges, count = [], edges.count()
+    while not merges or count:
         merges.append(stage(_leaders(edges, step=len(merges))))
         edges = stage(_contracted(edges, merges[-1]))
+        if 2 * (left := edges.count()) > count:
+            left = (edges := stage(edges.distinct())).count()
+        count = left
     labels = merges.pop()
     for leaders in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
         labels = lookup(leaders, later, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
+        if leaders is not merges[0]:
+            # Once stored, these labels have a known size, which may spare the larger step before them a shuffle.
+            labels = stage(labels)
     return labels
 
 

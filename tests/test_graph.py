@@ -65,6 +65,14 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_components_of_dense_graphs_with_repeated_edges(spark):
+    chance, groups = random.Random(5), [range(300), range(300, 600)]
+    edges = [(node, chance.choice(group)) for group in groups for node in group for _ in range(12)] * 2
+    labels = connected_components(materialize(spark.createDataFrame(edges, "src long, dst long")))
+    members = labels.groupBy("component").agg({"node": "collect_list"}).collect()
+    assert sorted(sorted(nodes) for _, nodes in members) == [list(group) for group in groups]
+
+
 def test_records_without_a_shared_key_stay_alone(spark):
     keys = spark.createDataFrame([(0, "a"), (1, "a"), (1, "b"), (2, "b"), (3, "c")], "node long, key string")
     component = dict(rows_of(group_by_shared_keys(spark.range(5).toDF("node"), keys)))
