@@ -92,7 +92,7 @@ def _group_members(sketches: DataFrame, several_per_key: bool, keep: Keep) -> Da
 
     The texts of one document mostly share their buckets, and are linked anyway. So those count once for it.
     """
-    nodes = sketches.groupBy("node").agg(*named(key="min(key)", load="first(load)", bands="first(bands)"))
+    nodes = keep(sketches.groupBy("node").agg(*named(key="min(key)", load="first(load)", bands="first(bands)")))
     holders = nodes
     if several_per_key:
         holders = nodes.groupBy("key").agg(*named(bands="array_distinct(flatten(collect_list(bands)))"))
@@ -218,8 +218,9 @@ def _late_merges(crowds: DataFrame, texts: DataFrame, likeness: Likeness, keep:
     if unsettled.isEmpty():
         return
     prefixes = _prefixes(lookup(texts, unsettled, ["node"], "semi"), likeness, keep)
-    prefixes = keep(lookup(prefixes, unsettled, ["node"], "inner"))
+    prefixes = lookup(prefixes, unsettled, ["node"], "inner")
     for tiles_of in (_leader_tiles, _straggler_tiles):
+        prefixes = keep(prefixes)
         if (members := keep(_regroup(prefixes, likeness))).isEmpty():
             return
         if not (links := keep(_links(tiles_of(members), texts, likeness))).isEmpty():
@@ -253,7 +254,7 @@ def _classify(docs: DataFrame, likeness: Likeness, other_texts: DataFrame | None
         components = keep(connected_components(keep(links)))
         classified = _with_components(sketches.where("is_own").select("doc_id", "key", "node"), components)
         if not large.isEmpty():
-            crowds = _with_components(lookup(members, large, ["leader"], "semi"), components)
+            crowds = keep(_with_components(lookup(members, large, ["leader"], "semi"), components))
             classified = reduce(_merged, _late_merges(crowds, texts, likeness, keep), classified)
         return stage(classified.drop("node"))
 
