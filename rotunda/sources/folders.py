@@ -35,13 +35,13 @@ def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     the day it was last modified. Files that Spark passes over are fetched one by one. Their bytes are
     null if that fails, if they lack the kind's extension, or if their name starts with a dot.
 
-    A CSV file of several ranges is left ``in_place`` if PyArrow can reach the folder, so it may be of any size.
+    A file of several ranges is left ``in_place`` if PyArrow can reach the folder, so it may be of any size.
     """
     root = Location(spark, f"{folder}/{kind}")
     start = len(root.full_path()) + 1
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{kind}")
     parts = [found]
-    if EXTENSIONS[kind] == ".csv" and tasks_can_reach(root.full_path()):
+    if tasks_can_reach(root.full_path()):
         size = bytes_per_range(spark)
         large = derive(found.where(f"length > {size}").drop("content"), in_place="struct(path AS url, length AS size)")
         parts = [found.where(f"length <= {size}"), large]

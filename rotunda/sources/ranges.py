@@ -6,12 +6,13 @@ in a folder, and each task fetches just its own ranges of that.
 
 import io
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from math import ceil
 from typing import BinaryIO
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.expressions import named
@@ -49,6 +50,54 @@ def locate_file(url: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(url, safe="/:@"))
 
 
+class FetchError(Exception):
+    """A file could not be fetched as it was listed. That is no damage in it, so the task fails and is tried again."""
+
+
+class _PlacedFile(io.RawIOBase):
+    """Keeps its own position, so that a wild offset in a damaged file is not taken for a failure of the storage."""
+
+    def __init__(self, file: NativeFile, url: str):
+        self._file, self._url, self._size, self._position = file, url, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("an offset points before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as failure:
+            raise FetchError(f"Could not read {self._url}") from failure
+        buffer[:len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+@contextmanager
+def open_in_place(url: str, size: int) -> Iterator[BinaryIO]:
+    """A listed file, of which only what is read is fetched. It is refused if it no longer has its listed ``size``."""
+    try:
+        files, name = locate_file(url)
+        file = files.open_input_file(name)
+    except (OSError, ValueError) as failure:
+        raise FetchError(f"Could not open {url}") from failure
+    with file:
+        if file.size() != size:
+            raise FetchError(f"{url} changed during the run; run again once it has landed in full")
+        yield io.BufferedReader(_PlacedFile(file, url), 2**16)
+
+
 def whole_lines(file: BinaryIO, start: int, size: int) -> bytes:
     """The lines that begin within ``size`` bytes from ``start``, each to its end. There may be none."""
     file.seek(max(start - 1, 0))
@@ -69,16 +118,15 @@ def _cut_held(content: bytes, cut: Cut, size: int) -> Iterator[dict]:
 
 
 def _cut_in_place(wanted: dict, cut: Cut, size: int) -> Iterator[dict]:
-    files, name = locate_file(wanted["url"])
-    with io.BufferedReader(files.open_input_file(name), 2**16) as file:
+    with open_in_place(**wanted["in_place"]) as file:
         yield {"start": wanted["start"], "data": cut(file, wanted["start"], size)}
 
 
 def _fetch_ranges(files: DataFrame, cut: Cut, size: int, tasks: int) -> DataFrame:
     starts = files.where("in_place IS NOT NULL").selectExpr(
-        "file_path", "landed_on", "in_place.url", f"explode(sequence(0L, in_place.size - 1, {size}L)) AS start"
+        "file_path", "landed_on", "in_place", f"explode(sequence(0L, in_place.size - 1, {size}L)) AS start"
     )
-    wanted = starts.repartition(tasks).selectExpr("file_path", "landed_on", "struct(url, start) AS wanted")
+    wanted = starts.repartition(tasks).selectExpr("file_path", "landed_on", "struct(in_place, start) AS wanted")
     return decode_documents(wanted, "wanted", partial(_cut_in_place, cut=cut, size=size), _RANGE, rows_per_batch=1)
 
 

@@ -3,7 +3,8 @@
 A workbook is a zip archive with a part for each sheet, whose cells mostly point into one more part, the shared
 strings. A small one is decoded by one task, with no shuffle. A large one is cut into its parts, still compressed,
 and each is decoded by a task of its own. No task then holds the shared strings: they become a table, and cells
-find theirs by a join. Both ways give the same rows.
+find theirs by a join. Of a workbook that is left in place only the table of contents is read for that, and each
+task fetches its own part, so no task ever holds the whole file. All ways give the same rows.
 """
 
 import gzip
@@ -25,7 +26,7 @@ from rotunda.operators.joins import lookup
 from rotunda.operators.shaping import stack
 from rotunda.session import stage
 from rotunda.sources.decoding import UNOPENED, decode_documents
-from rotunda.sources.ranges import bytes_per_range, tasks_for
+from rotunda.sources.ranges import FILE_SIZE, bytes_per_range, open_in_place, tasks_for, with_places
 
 # Cell texts that spreadsheets use for "no value".
 MISSING_VALUES = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
@@ -43,7 +44,7 @@ _NO_SUCH_STRING = "a cell points to no shared string"
 _SHEET = ("file_path", "sheet_number")
 _ROW = """sheet_number int, source_sheet string, source_row_number bigint,
           headers array<string>, cells array<string>, overflow array<string>, problem string"""
-_PART = "sheet_number int, source_sheet string, part struct<is_sheet: boolean, packed: array<binary>>, problem string"
+_PART = "sheet_number int, source_sheet string, names array<string>, packed array<binary>, problem string"
 _PART_ROW = """place bigint, heading int, source_row_number bigint, shared bigint, text string,
                found array<struct<column: int, text: string, shared: bigint>>, problem string"""
 
@@ -54,19 +55,21 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     ``cells`` holds the values under the named ``headers`` and ``overflow`` those under none. A
     damaged file also has rows with nothing but a ``problem``.
     """
-    spark, files = files.sparkSession, files.select("file_path", "file_bytes")
-    is_large = f"coalesce(length(file_bytes), 0) > {bytes_per_range(spark) // _INFLATION}"
-    rows = [decode_documents(files.where(f"NOT {is_large}"), "file_bytes", _workbook_rows, _ROW)]
-    if total := files.where(is_large).selectExpr("sum(length(file_bytes))").first()[0]:
+    spark, files = files.sparkSession, with_places(files)
+    is_large = f"in_place IS NOT NULL OR {FILE_SIZE} > {bytes_per_range(spark) // _INFLATION}"
+    small = files.where(f"NOT ({is_large})").select("file_path", "file_bytes")
+    rows = [decode_documents(small, "file_bytes", _workbook_rows, _ROW)]
+    if total := files.where(is_large).selectExpr(f"sum({FILE_SIZE})").first()[0]:
         rows.append(_assemble_rows(stage(decode_parts(files.where(is_large), tasks_for(spark, _INFLATION * total)))))
     return derive(stack(rows), source_sheet=trim("source_sheet"))
 
 
 def decode_parts(files: DataFrame, tasks: int) -> DataFrame:
     """The cells ``found`` in each sheet row and the ``text`` of each ``shared`` string, from ``tasks`` tasks."""
-    parts = decode_documents(files, "file_bytes", _cut_into_parts, _PART, rows_per_batch=1).repartition(tasks)
-    packed = parts.selectExpr(*_SHEET, "source_sheet", "struct(part.is_sheet, part.packed, problem) AS part")
-    return decode_documents(packed, "part", _part_rows, _PART_ROW)
+    books = with_places(files).selectExpr("file_path", "in_place", "struct(file_bytes, in_place) AS file")
+    parts = decode_documents(books, "file", _cut_into_parts, _PART, rows_per_batch=1).repartition(tasks)
+    wanted = parts.selectExpr(*_SHEET, "source_sheet", "struct(sheet_number, in_place, names, packed, problem) AS part")
+    return decode_documents(wanted, "part", _part_rows, _PART_ROW)
 
 
 def _assemble_rows(decoded: DataFrame) -> DataFrame:
@@ -118,20 +121,33 @@ def _workbook_rows(content: bytes) -> Iterator[dict]:
 
 
 @_reporting_damage
-def _cut_into_parts(content: bytes) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
+def _cut_into_parts(file: dict) -> Iterator[dict]:
+    """A row for the shared strings and one for each sheet: their ``packed`` bytes, or their ``names`` if in place."""
+    content, place = file["file_bytes"], file["in_place"]
+    with open_in_place(**place) if place else io.BytesIO(content) as source, zipfile.ZipFile(source) as book:
+        def cut(*names: str) -> dict:
+            return {"names": names} if place else {"packed": [_as_gzip(book, content, name) for name in names]}
+
         string_parts, tabs = _table_of_contents(book)
-        yield {"part": (False, [_as_gzip(book, content, part) for part in string_parts])}
+        yield cut(*string_parts)
         for number, (name, part) in enumerate(tabs, start=1):
-            yield {"sheet_number": number, "source_sheet": name, "part": (True, [_as_gzip(book, content, part)])}
+            yield {"sheet_number": number, "source_sheet": name, **cut(part)}
+
+
+def _part_streams(part: dict) -> Iterator[BinaryIO]:
+    if part["in_place"]:
+        with open_in_place(**part["in_place"]) as source, zipfile.ZipFile(source) as book:
+            yield from map(book.open, part["names"])
+    else:
+        yield from (gzip.open(io.BytesIO(packed)) for packed in part["packed"])
 
 
 @_reporting_damage
 def _part_rows(part: dict) -> Iterator[dict]:
-    streams = (gzip.open(io.BytesIO(packed)) for packed in part["packed"] or ())
+    streams = _part_streams(part)
     if part["problem"]:
         yield {"problem": part["problem"]}
-    elif part["is_sheet"]:
+    elif part["sheet_number"]:
         heading = 0
         for place, (number, cells) in enumerate(_numbered_rows(next(streams))):
             heading += number == 1

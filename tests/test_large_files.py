@@ -5,6 +5,7 @@ import io
 import random
 import zipfile
 from datetime import date
+from unittest.mock import MagicMock
 
 import pytest
 from hypothesis import given
@@ -90,7 +91,7 @@ def repacked(content, compression):
     return packed.getvalue()
 
 
-def test_odd_and_damaged_workbooks_read_alike_when_cut_into_sheets(spark):
+def test_odd_and_damaged_workbooks_read_alike_when_cut_into_sheets(spark, tmp_path):
     odd = """
         <row r="2"><c t="s"><v>1</v></c></row>
         <row r="1"><c r="B1" t="s"><v>0</v></c><c r="C1" t="s"><v>2</v></c><c r="E1"><v>7</v></c></row>
@@ -106,17 +107,59 @@ def test_odd_and_damaged_workbooks_read_alike_when_cut_into_sheets(spark):
         "dangling": workbook({"Odd": odd}, "<si><t>Name</t></si>"),
         "negative": workbook({"Odd": '<row><c t="s"><v>-1</v></c></row>'}, shared),
         "miscopied": good.replace(checksum, bytes(4)),
+        "beheaded": good[400:],
     }
-    files = table_of(spark, {"good": good, "stored": repacked(good, zipfile.ZIP_STORED), **damaged})
+    named = {"good": good, "stored": repacked(good, zipfile.ZIP_STORED), **damaged}
+    contents = {f"workbook/{name}.xlsx": content for name, content in named.items()}
+    held = table_of(spark, contents)
 
-    def decoded():
+    def decoded(files):
         rows, problems = landed.split_off_problems(workbooks.decode_workbooks(files))
         return rows_of(rows), rows_of(problems, "file_path")
 
-    whole = decoded()
-    assert len(whole[0]) == 12 and whole[1] == sorted((name,) for name in damaged)
+    whole = decoded(held)
+    assert len(whole[0]) == 12 and whole[1] == sorted((f"workbook/{name}.xlsx",) for name in damaged)
     with in_ranges_of(spark, 16):
-        assert decoded() == whole
+        assert decoded(held) == whole
+        in_place = read_landed_files(spark, put(tmp_path, contents), "workbook")
+        assert in_place.where("file_bytes IS NOT NULL").isEmpty()
+        assert decoded(in_place) == whole
+
+
+def placed_workbook(folder):
+    """A file in place, of eight sheets that hardly compress."""
+    sheets = {str(year): grid(["h"], [random.Random(year).randbytes(2**19).hex()]) for year in range(8)}
+    path = folder / "a.xlsx"
+    return {"file_bytes": None, "in_place": {"url": f"file:{path}", "size": path.write_bytes(workbook(sheets))}}
+
+
+def test_a_task_fetches_only_its_own_sheet_of_a_workbook_in_place(tmp_path, monkeypatch):
+    file, fetched, fetch = placed_workbook(tmp_path), [], ranges._PlacedFile.readinto
+
+    def counting(self, buffer):
+        fetched.append(fetch(self, buffer))
+        return fetched[-1]
+
+    monkeypatch.setattr(ranges._PlacedFile, "readinto", counting)
+    third = list(workbooks._cut_into_parts(file))[3]
+    rows = list(workbooks._part_rows({**file, **third, "problem": None}))
+    assert rows[1]["found"] == [(1, random.Random(2).randbytes(2**19).hex(), None)]
+    assert sum(fetched) < file["in_place"]["size"] / 5
+
+
+def test_a_workbook_that_changed_or_is_out_of_reach_is_not_called_damaged(tmp_path):
+    file = placed_workbook(tmp_path)
+    for change, message in [({"size": 100}, "changed during"), ({"url": f"file:{tmp_path}/gone"}, "Could not open")]:
+        with pytest.raises(ranges.FetchError, match=message):
+            list(workbooks._cut_into_parts({**file, "in_place": file["in_place"] | change}))
+
+
+def test_a_failing_read_is_not_called_damage(monkeypatch):
+    storage = MagicMock()
+    storage.open_input_file.return_value.configure_mock(**{"size.return_value": 99, "read_at.side_effect": OSError})
+    monkeypatch.setattr(ranges, "locate_file", lambda url: (storage, url))
+    with pytest.raises(ranges.FetchError, match="Could not read"):
+        list(workbooks._cut_into_parts({"file_bytes": None, "in_place": {"url": "a.xlsx", "size": 99}}))
 
 
 def test_a_workbook_of_many_sheets_is_decoded_by_many_tasks(spark):
