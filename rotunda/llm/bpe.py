@@ -34,6 +34,7 @@ BLOCK_WORDS = 2**23
 _CHUNK_WORDS = 2**19
 # A row costs far more than a look-up, so each row of the decoding join holds several ids.
 _IDS_PER_ROW = 8
+_GOLDEN_SECTION = (5**0.5 - 1) / 2
 _SPACE = literal(r"[\x20\x09-\x0D]+")
 
 # Each byte of the positions is a column of its own. Common words come first in a block's list, so the
@@ -83,11 +84,23 @@ def _bucket_count(spark: SparkSession) -> int:
     return min(int(spark.conf.get(name)) for name in limits)
 
 
-def _stage_by_block(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, bucketed by ``block``, so that they can be joined without being moved."""
+def bucket_of_block(spark: SparkSession, buckets: int) -> str:
+    """An expression over ``block`` whose hash deals the blocks evenly among ``buckets``.
+
+    Blocks are few and large, so their own hashes would give some buckets several and many none. Here tasks take
+    the buckets in turn, and a task's next block lies a golden section further on. One number a bucket is collected.
+    """
+    tried = spark.range(0, 32 * buckets, 1, 1).groupBy(F.expr(f"pmod(hash(id), {buckets})"))
+    keys = sorted(row.key for row in tried.agg(F.min("id").alias("key")).collect())
+    turn = f"shiftright(block, 32) + floor((block & {2**32 - 1}) * {_GOLDEN_SECTION * len(keys)}D)"
+    return f"get(array({', '.join(f'{key}L' for key in keys)}), int(({turn}) % {len(keys)}))"
+
+
+def _stage_in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """Store rows in the shared folder by their ``bucket``, so that they can be joined without being moved."""
     spark = rows.sparkSession
     table = f"word_blocks_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(_bucket_count(spark), "block")
+    writer = rows.write.bucketBy(buckets, "bucket")
     writer.saveAsTable(table, "parquet", path=scratch_folder(spark, "word-blocks"), compression="zstd")
     staged = spark.table(table)
     # The table is external, so this takes its name out of the catalog and leaves its files.
@@ -129,24 +142,27 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, block_words: int = BLOCK_W
     split = docs.selectExpr(f"{other_columns(docs, 'text')} AS row", f"split({TEXT}, {_SPACE}) AS words")
     layout = _with_row(split, f"block bigint, positions {_POSITIONS}, first int, words array<string>")
     number = partial(_number_words, schema=to_arrow_schema(layout), block_words=block_words)
+    buckets = _bucket_count(docs.sparkSession)
+    bucket = bucket_of_block(docs.sparkSession, buckets)
     with small_batches(docs.sparkSession):
-        blocks = _stage_by_block(split.mapInArrow(number, layout))
+        blocks = _stage_in_buckets(derive(split.mapInArrow(number, layout), bucket=bucket), buckets)
     word_table = (
         blocks.selectExpr("block", "first", "posexplode(words) AS (place, word)")
         .selectExpr("block", "first + place AS position", "word")
         .repartition("word").sortWithinPartitions("word")
         .mapInArrow(partial(_encode_sorted, tokenizer=tokenizer), "block bigint, position int, ids binary")
+        .selectExpr(f"{bucket} AS bucket", "*")
     )
-    numbered = blocks.where("positions IS NOT NULL").select("block", "row", "positions")
+    numbered = blocks.where("positions IS NOT NULL").select("bucket", "block", "row", "positions")
     # Both sides are in the same buckets, so their union is too, and grouping it moves nothing.
-    together = stack([word_table.repartition(_bucket_count(docs.sparkSession), "block"), numbered])
+    together = stack([word_table.repartition(buckets, "bucket"), numbered])
     id_type = tokenizer.id_type
 
     def join(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _join_by_position(block, id_type)
         release_memory()
 
-    encoded = together.groupBy("block").applyInArrow(join, _with_row(split, "ids array<int>"))
+    encoded = together.groupBy("bucket", "block").applyInArrow(join, _with_row(split, "ids array<int>"))
     return _unpacked(encoded, "text", "ids")
 
 

@@ -89,6 +89,16 @@ def test_only_the_word_lists_are_shuffled(spark):
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("word_blocks")]
 
 
+@pytest.mark.parametrize(
+    ("tasks", "blocks_each", "buckets", "most"), [(32, 1, 51, 1), (3, 8, 51, 1), (400, 3, 200, 6), (5, 2, 1, 10)]
+)
+def test_blocks_are_dealt_evenly(spark, tasks, blocks_each, buckets, most):
+    numbers = [((task << 32) + block,) for task in range(tasks) for block in range(blocks_each)]
+    blocks = spark.createDataFrame(numbers, "block bigint").selectExpr(f"{bpe.bucket_of_block(spark, buckets)} AS key")
+    loads = blocks.repartition(buckets, "key").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in loads.collect()) == most
+
+
 def test_the_sample_corpus_has_the_tokenizers_digests(spark, sample_dir):
     def digests(text):
         ids = expected_ids(text)
