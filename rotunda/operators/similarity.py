@@ -26,12 +26,16 @@ def one_edit_keys(text: str) -> str:
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
-    """The distinct pairs of texts, one from each table, at edit distance exactly 1."""
+    """The distinct pairs of texts, one from each table, at edit distance exactly 1.
+
+    A text has two keys per character, but Spark sizes them as if it had one in all. Left to itself it would
+    broadcast a table dozens of times larger than it thinks, so the keys always meet in a shuffle.
+    """
     left_keys, right_keys = (
         rows.selectExpr(text).distinct().selectExpr(text, f"explode({one_edit_keys(text)}) AS _wildcard")
         for rows, text in ((left.dropna(subset=left_text), left_text), (right.dropna(subset=right_text), right_text))
     )
-    candidates = left_keys.join(right_keys, "_wildcard").selectExpr(left_text, right_text)
+    candidates = left_keys.join(right_keys.hint("merge"), "_wildcard").selectExpr(left_text, right_text)
     return candidates.where(f"{left_text} != {right_text} AND levenshtein({left_text}, {right_text}, 1) = 1").distinct()
 
 

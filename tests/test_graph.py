@@ -8,8 +8,8 @@ import pytest
 
 from rotunda.operators.graph import connected_components, group_by_shared_keys, page_rank, propagate, shortest_paths
 from rotunda.operators.similarity import jaccard_pairs, one_edit_pairs
-from rotunda.session import materialize
-from tests.support import assert_same_rows, rows_of, settings
+from rotunda.session import materialize, stage
+from tests.support import assert_same_rows, physical_plan, rows_of, settings
 
 # A circle, a tail leading into it, a dead end and a self-contained pair.
 SHARES = [(0, 1, 1.0), (1, 2, 0.25), (1, 5, 0.75), (2, 3, 1.0), (3, 1, 0.5), (3, 4, 0.5), (6, 7, 1.0), (7, 6, 1.0)]
@@ -110,3 +110,10 @@ def test_all_similar_sets_are_paired(spark, threshold):
     ]
     assert expected
     assert_same_rows(jaccard_pairs(materialize(members), threshold, min_size=3).collect(), expected)
+
+
+def test_the_many_keys_of_a_small_table_of_names_are_not_broadcast(spark):
+    names = stage(spark.range(500).selectExpr("md5(string(id)) AS r"))
+    pairs = one_edit_pairs(names.selectExpr("r || 'x' AS l"), names, "l", "r")
+    assert rows_of(pairs) == rows_of(names, "r || 'x'", "r")
+    assert "Broadcast" not in physical_plan(pairs)
