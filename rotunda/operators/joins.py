@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotunda.expressions import struct_of
+from rotunda.expressions import named, struct_of
+from rotunda.session import broadcast_limit
+
+# A Bloom filter is a table of 64-bit words. Each takes about this many bytes in a broadcast.
+_WORD_BYTES = 32
+_MOST_WORDS = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,6 +26,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.selectExpr("*", key).join(table.selectExpr(key, *wanted), "_key", how).drop("_key")
 
 
+def sift(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], also: str = "false"
+) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` into those that may have their key in ``table`` or meet ``also``, and all others.
+
+    A join to a table of exceptions then has to shuffle only the first part, however large that table is. Its
+    keys go into a Bloom filter no larger than the session broadcasts. The fuller that is, the more rows without a
+    match are in the first part; a row with one is never in the second. Each part reads ``rows`` for itself.
+    """
+    words = min(broadcast_limit(rows.sparkSession) // _WORD_BYTES, _MOST_WORDS)
+    if words < 1:
+        return rows, rows.where("false")
+    types = dict(rows.dtypes)
+    digest = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _digest"
+    word = f"pmod(shiftright(_digest, 18), {words}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {place}) & 63))" for place in (0, 6, 12))
+    bloom = table.selectExpr(digest).groupBy(F.expr(word)).agg(*named(_bits=f"bit_or({bits})"))
+    probed = rows.selectExpr("*", digest).selectExpr("*", word).join(F.broadcast(bloom), "_word", "left")
+    may_match = f"coalesce((({bits}) & ~_bits) = 0 OR {also}, false)"
+    return tuple(probed.where(test).drop("_digest", "_word", "_bits") for test in (may_match, f"NOT {may_match}"))
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "left") -> DataFrame:
     """Like :func:`lookup` on one key, of which a few values, null among them, are known to be ``hot``.
 

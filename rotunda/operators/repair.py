@@ -15,6 +15,11 @@ def has_overflow(overflow: str = "overflow") -> str:
     return f"array_max({overflow}) IS NOT NULL"
 
 
+def has_split_cell(cells: Sequence[str], marker: str = SPLIT_MARKER) -> str:
+    """True for the rows that :func:`repair_split_cells` touches; false or null for the others."""
+    return f"({' OR '.join(f'startswith({cell}, {literal(marker)})' for cell in cells)})"
+
+
 def repair_split_cells(rows: DataFrame, cells: Sequence[str], marker: str = SPLIT_MARKER) -> DataFrame:
     """Rejoin the first cell that starts with ``marker`` to the one before it, and close the gap.
 

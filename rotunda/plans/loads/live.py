@@ -15,11 +15,13 @@ from rotunda.functions.numbers import parse_integer, parse_money
 from rotunda.functions.places import live_state, live_zip
 from rotunda.functions.text import capture, clean_cell, empty_to_null, trim
 from rotunda.operators.corrections import apply_corrections, audit_corrections
+from rotunda.operators.joins import sift
 from rotunda.operators.pruning import Buckets, rows_per_partition
-from rotunda.operators.repair import has_overflow, repair_split_cells
+from rotunda.operators.repair import has_overflow, has_split_cell, repair_split_cells
 from rotunda.operators.routing import disposition_counts, route_rows
 from rotunda.operators.shaping import stack, swap_columns, with_defaults
 from rotunda.schemas import LIVE_CELLS, SHEET_ROW
+from rotunda.session import broadcast_limit
 from rotunda.sources.raw_rows import loaded_from, raw_version, read_corrections, read_raw_rows, scan_raw_rows
 from rotunda.sources.store import Store, job_store
 
@@ -36,6 +38,9 @@ LINEAGE = (*SHEET_ROW, *ARRIVAL)
 OUTPUT_BUCKETS = Buckets(["source_sheet", f"source_row_number DIV {2**16}"])
 OUTPUT_PARTITIONS = ("bucket", "disposition")
 
+# About what a correction takes in a broadcast, where its row has a place for every cell.
+_CORRECTION_BYTES = 512
+
 _PACKING = ("bucket", "disposition", "reason", "standardized", "as_found")
 _AS_FOUND = struct_of([*LIVE_CELLS, "overflow"])
 
@@ -60,16 +65,29 @@ CHECKS = {
 }
 
 
+def _mended(rows: DataFrame, corrections: DataFrame | None) -> DataFrame:
+    """The rows after repair and patches.
+
+    Few rows need either. Once the corrections are too many to broadcast, only those are shuffled to meet them.
+    """
+    uncorrected = {"excluded": "false", "exclusion_reason": "string(NULL)", "ambiguous": "false"}
+    if corrections is None:
+        return derive(repair_split_cells(rows, LIVE_CELLS), **uncorrected)
+    if corrections.count() * _CORRECTION_BYTES <= broadcast_limit(rows.sparkSession):
+        few = corrections.hint("broadcast")
+        return apply_corrections(repair_split_cells(rows, LIVE_CELLS), few, SHEET_ROW, LIVE_CELLS)
+    doubtful, sound = sift(rows, corrections, SHEET_ROW, also=has_split_cell(LIVE_CELLS))
+    repaired = repair_split_cells(computed_once(doubtful, "doubtful_rows"), LIVE_CELLS)
+    patched = apply_corrections(repaired, corrections, SHEET_ROW, LIVE_CELLS)
+    return stack([patched, derive(sound, patched="false", **uncorrected)])
+
+
 def route_transactions(rows: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     """Raw rows after repair and patches, each with its ``disposition`` and ``reason``.
 
     ``rows`` may be a stream.
     """
-    repaired = repair_split_cells(with_defaults(rows, file_path="string(NULL)"), LIVE_CELLS)
-    if corrections is None:
-        patched = derive(repaired, excluded="false", exclusion_reason="string(NULL)", ambiguous="false")
-    else:
-        patched = apply_corrections(repaired, corrections, SHEET_ROW, LIVE_CELLS)
+    patched = _mended(with_defaults(rows, file_path="string(NULL)"), corrections)
     parsed = derive(computed_once(patched, "patched_rows"), **_READINGS)
     return computed_once(route_rows(parsed, CHECKS, "excluded", "exclusion_reason"), "routed_rows")
 

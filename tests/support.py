@@ -2,10 +2,12 @@
 
 import math
 import random
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -189,3 +191,24 @@ def unreadable(folder: Path, partition: str) -> Iterator[None]:
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; after the result was collected, the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows all shuffles of a plan take in when it is run."""
+    def below(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(below(plan.children().apply(place)) for place in range(plan.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def longest_method(result: DataFrame) -> int:
+    """The bytes of the longest method generated for a plan without shuffles. The JVM compiles none over 8,000."""
+    with redirect_stdout(printed := StringIO()):
+        result.explain("codegen")
+    return max(map(int, re.findall("maxMethodCodeSize:([0-9]+)", printed.getvalue())))

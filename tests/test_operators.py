@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rotunda.operators.constraints import ConstraintViolation, check_table, require_empty
 from rotunda.operators.corrections import apply_corrections, audit_corrections
 from rotunda.operators.dedup import keep_first, keep_last, summarize_with_last, top_per_group
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import lookup, sift
 from rotunda.operators.ordering import number_rows, paginate, running
 from rotunda.operators.paging import stop_pages
 from rotunda.operators.repair import SPLIT_MARKER as MARK
@@ -203,3 +203,14 @@ def test_tables_are_fitted_and_stacked_by_name(spark):
     assert rows_of(
         conform(first, {"b": "int", "a": "int", "c": "date", "d": "string"}, d="a || b")
     ) == [(None, 1, None, "1x")]
+
+
+@pytest.mark.parametrize("limit, most", [("-1", 2000), ("32b", 2000), ("64k", 130), ("10MB", 130)])
+def test_sifting_loses_no_row_and_no_match(spark, limit, most):
+    rows = spark.range(2000).selectExpr("id", "nullif(id DIV 2, 0) AS key")
+    table = spark.range(0, 1000, 20).selectExpr("int(nullif(id, 0)) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        doubtful, others = map(rows_of, sift(rows, table, ["key"], also="IF(id = 7, true, NULL)"))
+    assert in_order(doubtful + others) == rows_of(rows)
+    assert not any(key is None or key % 20 == 0 or number == 7 for number, key in others)
+    assert len(doubtful) <= most

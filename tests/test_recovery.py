@@ -3,8 +3,9 @@
 from rotunda.plans.loads import live, live_recovery
 from rotunda.plans.loads.live_sql import ROW_DISPOSITIONS
 from rotunda.schemas import LIVE_CELLS, SHEET_ROW
-from rotunda.sources.tables import read_table
-from tests.support import raw_table, rows_of, run_sql, sample_rows, transaction
+from rotunda.sources.tables import read_table, scan_table
+from rotunda.streaming.transactions import stream_live_transactions
+from tests.support import raw_table, rows_of, run_sql, sample_rows, settings, shuffled_rows, transaction
 
 
 def row_of(number, cells, sheet="2024"):
@@ -80,3 +81,18 @@ def test_every_shifted_row_that_waits_for_a_correction_gets_a_suggestion(spark,
         WHERE reason LIKE '%spilling%' AND overflow[1] IS NOT NULL ORDER BY ALL""")
     assert waiting
     assert rows_of(live_recovery.live_comma_repair_suggestions(spark, sample_dir), *SHEET_ROW) == waiting
+
+
+def test_corrections_too_many_to_broadcast_shuffle_few_rows_and_change_no_result(spark, sample_dir):
+    rows, corrections = (scan_table(spark, sample_dir, name) for name in ("live_rows", "live_corrections"))
+    expected = rows_of(live.route_transactions(rows, corrections))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        routed = live.route_transactions(rows, corrections)
+        assert 0 < shuffled_rows(routed) < len(expected) / 5
+        assert rows_of(routed) == expected
+
+
+def test_a_stream_takes_corrections_too_many_to_broadcast(spark, tiny_dir):
+    expected = rows_of(stream_live_transactions(spark, tiny_dir))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        assert rows_of(stream_live_transactions(spark, tiny_dir)) == expected
