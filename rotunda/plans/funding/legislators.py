@@ -1,11 +1,9 @@
 """Who funds each legislator: by donor, by type of donor and by where the money comes from."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rotunda.catalog import job
-from rotunda.expressions import derive, named
+from rotunda.expressions import derive, named, struct_of
 from rotunda.functions.numbers import money_sum, share_of
 from rotunda.functions.places import HOME_STATE
 from rotunda.operators.constraints import flag_orphans, require_empty
@@ -14,7 +12,7 @@ from rotunda.operators.joins import lookup
 from rotunda.operators.shaping import stack
 from rotunda.plans.civic.districts import zip_listings
 from rotunda.plans.funding.links import read_legislator_donations
-from rotunda.session import materialize
+from rotunda.session import materialize, stage
 from rotunda.sources.store import job_store
 from rotunda.sources.tables import read_table
 
@@ -90,27 +88,32 @@ def rank_donors(donations: DataFrame, count: int = TOP_DONORS) -> DataFrame:
 def dashboard_cube(donations: DataFrame, legislators: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for every subset of the dimensions; null means all.
 
-    Each row stands for a legislator or for a donor, so counting rows counts them exactly. The cube
-    multiplies its input by 16, which is why that input is first cut down to the finest cells.
+    Only the finest cells are multiplied by 16, never the donations. Each of them gets the numbers of the cells
+    that it is part of, and a legislator or donor counts once under every number that any of their cells has.
     """
     members = legislators.selectExpr(
         "id AS legislator_id", "coalesce(party_affiliation, 'Unknown') AS party_affiliation", "chamber"
     )
     typed = derive(lookup(donations, members, ["legislator_id"]), donor_type="coalesce(donor_type, 'Unknown')")
     counted = ("legislator_id", "donor_key")
-    subsets = [subset for size in range(len(CUBE_DIMENSIONS) + 1) for subset in combinations(CUBE_DIMENSIONS, size)]
-    once_per_cell = (
+    once_per_cell = stage(
         typed.groupingSets([[*CUBE_DIMENSIONS, one] for one in counted], *CUBE_DIMENSIONS, *counted)
         .agg(*named(donations="count(*)", amount=money_sum("amount")))
-        .groupingSets([[*subset, *counted] for subset in subsets], *CUBE_DIMENSIONS, *counted)
-        .agg(*named(donations="sum(donations)", amount="sum(amount)"))
     )
-    return once_per_cell.groupBy(*CUBE_DIMENSIONS).agg(*named(
-        donations="sum(IF(legislator_id IS NULL, 0, donations))",
-        net_amount=money_sum("amount", "legislator_id IS NOT NULL"),
-        legislators="count(legislator_id)",
-        donors="count(donor_key)",
+    finest = once_per_cell.where("legislator_id IS NOT NULL").groupBy(*CUBE_DIMENSIONS).agg(*named(
+        part=struct_of(CUBE_DIMENSIONS), donations="sum(donations)", amount="sum(amount)"
+    ))
+    totals = finest.cube(*CUBE_DIMENSIONS).agg(*named(
+        parts="collect_list(part)", donations="sum(donations)", net_amount=money_sum("amount")
+    ))
+    cells = stage(derive(totals, cell="monotonically_increasing_id()"))
+    wholes = cells.selectExpr("inline(parts)", "cell").groupBy(*CUBE_DIMENSIONS).agg(*named(cells="collect_list(cell)"))
+    placed = lookup(once_per_cell.repartition(*counted), wholes, CUBE_DIMENSIONS)
+    reached = placed.groupBy(*counted).agg(*named(cells="array_distinct(flatten(collect_list(cells)))"))
+    counts = reached.selectExpr(*counted, "explode_outer(cells) AS cell").groupBy("cell").agg(*named(
+        legislators="count(legislator_id)", donors="count(donor_key)"
     ))
+    return cells.join(counts, "cell").drop("cell", "parts")
 
 
 @job

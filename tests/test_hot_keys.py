@@ -6,13 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rotunda.expressions import named
 from rotunda.operators.joins import lookup, salted_lookup
 from rotunda.operators.similarity import _candidates, jaccard_pairs
 from rotunda.plans.funding.donors import cluster_individuals
+from rotunda.plans.funding.legislators import CUBE_DIMENSIONS, dashboard_cube
 from rotunda.plans.funding.refunds import match_returns
 from rotunda.plans.loads.legacy_reports import list_pages
 from rotunda.session import materialize, stage
-from tests.support import rows_of, settings
+from tests.support import rows_of, settings, shuffled_rows
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -95,3 +97,24 @@ def test_one_very_long_pull(spark):
     )
     checks = ("count_if(accepted)", "count(running_records)", "count_if(running_records = 2 * page_number)")
     assert rows_of(list_pages(responses), *checks) == [(149_999,) * 3]
+
+
+def test_the_cube_counts_donors_exactly_without_shuffling_them_once_per_subset(spark):
+    legislators = spark.range(7).selectExpr(
+        "id", "get(array('A', 'B'), int(id % 3)) AS party_affiliation", "IF(id < 4, 'House', 'Senate') AS chamber"
+    )
+    donations = spark.range(20_000).selectExpr(
+        "id % 7 AS legislator_id",
+        "int(2020 + id % 2 * 2) AS cycle",
+        "get(array('PAC', 'Company'), int(id % 3)) AS donor_type",
+        "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 'CONDUIT' ELSE string(id % 9001) END AS donor_key",
+        "CAST(id % 100 - 9 AS decimal(18,2)) AS amount",
+    )
+    joined = donations.join(legislators.withColumnRenamed("id", "legislator_id"), "legislator_id")
+    expected = joined.fillna("Unknown", ["party_affiliation", "donor_type"]).cube(*CUBE_DIMENSIONS).agg(*named(
+        donations="count(*)", net_amount="sum(amount)",
+        legislators="count(DISTINCT legislator_id)", donors="count(DISTINCT donor_key)",
+    ))
+    cube = dashboard_cube(donations, legislators)
+    assert rows_of(cube) == rows_of(expected)
+    assert shuffled_rows(cube) < 20_000
