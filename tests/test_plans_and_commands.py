@@ -15,7 +15,7 @@ from rotunda.plans.loads import archive, audits, live
 from rotunda.plans.people import biography, roster
 from rotunda.sources import articles, roster_pages, workbooks
 from rotunda.sources.tables import read_table, scan_table
-from tests.support import land, physical_plan, rows_of, settings
+from tests.support import land, longest_method, physical_plan, rows_of, settings
 
 
 def test_the_archive_is_standardized_without_a_shuffle(spark, tiny_dir):
@@ -24,6 +24,10 @@ def test_the_archive_is_standardized_without_a_shuffle(spark, tiny_dir):
     )
 
 
+def test_the_archive_is_standardized_by_code_that_the_jvm_compiles(spark, tiny_dir):
+    assert longest_method(archive.standardize_contributions(scan_table(spark, tiny_dir, "archive_rows"))) <= 8000
+
+
 def test_a_table_with_enough_files_is_not_spread(spark, tmp_path):
     for _ in range(spark.sparkContext.defaultParallelism):
         land(tmp_path, "archive_rows", [])
