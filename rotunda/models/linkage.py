@@ -22,7 +22,7 @@ from rotunda.functions.text import empty_to_null, substitute
 from rotunda.models.learners import data_split, fit_probability
 from rotunda.operators.dedup import keep_first
 from rotunda.operators.graph import connected_components
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import lookup, sift
 from rotunda.operators.shaping import stack
 from rotunda.operators.similarity import one_edit_keys
 from rotunda.plans.funding.eras import Eras
@@ -85,7 +85,7 @@ PRIOR_EXAMPLES = {
 
 def _plain(text: str) -> str:
     """Upper-case words and numbers, without punctuation."""
-    words = substitute(f"upper(translate({text}, '\\'’', ''))", r"[^\p{L}\p{M}\p{N}]+", " ")
+    words = substitute(f"upper(replace(replace({text}, '\\''), '’'))", r"[^\p{L}\p{M}\p{N}]+", " ")
     return empty_to_null(f"trim({words})")
 
 
@@ -181,8 +181,9 @@ def _kinships(records: DataFrame) -> DataFrame:
     mistyped = f"transform({one_edit_keys('last_name')}, wildcard -> {kin('typo', 'wildcard', 'formal_name')})"
     names = records.select("name", "given", "formal_name", "last_name").distinct()
     keyed = stage(names.selectExpr("name", f"inline(array({of_given}) || {mistyped})"))
-    shared = keyed.groupBy("kin").agg(*named(shared="count(*) > 1 AND bool_or(seeks)")).where("shared")
-    return lookup(keyed, shared, ["kin"], "semi")
+    shared = stage(keyed.groupBy("kin").agg(*named(shared="count(*) > 1 AND bool_or(seeks)")).where("shared"))
+    doubtful, _ = sift(keyed, shared, ["kin"])
+    return lookup(doubtful, shared, ["kin"], "semi")
 
 
 def _candidate_pairs(records: DataFrame) -> DataFrame:
@@ -193,9 +194,12 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
         for number, parts in enumerate(_PLACES)
     )
     standing = f"named_rows + xxhash64({', '.join(SPELLING)}) / 1e20D AS standing"
-    placed = records.selectExpr("node", "name", standing, f"explode(array_compact(array({places}))) AS place")
+    weighed = records.selectExpr("node", "name", standing, f"array({places}) AS places")
+    placed = weighed.selectExpr("node", "name", "standing", "explode_outer(places) AS place").where("place IS NOT NULL")
     deputies = stage(placed.groupBy("name", "place").agg(*named(dst="max_by(node, standing)", size="count(*)")))
-    namesakes = lookup(placed, deputies.where("size > 1"), ["name", "place"], "inner").selectExpr("node AS src", "dst")
+    # Spark sizes the places as if each record had one, and would broadcast them all.
+    crowded = deputies.where("size > 1").hint("merge")
+    namesakes = lookup(placed, crowded, ["name", "place"], "inner").selectExpr("node AS src", "dst")
     kindred = stage(lookup(deputies.where("place != 0"), _kinships(records), ["name"], "inner"))
     seekers = kindred.where("seeks").selectExpr("kin", "place", "dst AS src")
     relatives = lookup(kindred, seekers, ["kin", "place"], "inner").select("src", "dst")
@@ -253,7 +257,7 @@ def link_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     numbered = stage(derive(
         records,
         node="monotonically_increasing_id()",
-        name=struct_of(_NAME),
+        name=f"xxhash64({', '.join(_NAME)})",
         given="substring_index(first_name, ' ', 1)",
         middle=empty_to_null("substring(first_name, length(given) + 2)"),
     ))

@@ -17,9 +17,10 @@ from rotunda.plans.funding.ledger_sql import LEDGER
 from rotunda.plans.funding.links import read_legislator_donations
 from rotunda.plans.loads.legacy import read_donations
 from rotunda.plans.loads.live_updates import read_current_transactions
+from rotunda.session import stage
 from rotunda.sources.store import job_store
 from rotunda.sources.tables import read_table
-from tests.support import assert_same_rows, land, legislator, raw_table, rows_of, run_sql, sample_rows
+from tests.support import assert_same_rows, land, legislator, physical_plan, raw_table, rows_of, run_sql, sample_rows
 
 
 @pytest.fixture(scope="module")
@@ -286,3 +287,16 @@ def test_sample_donors_are_linked_across_eras(spark, sample_dir, out_dir):
     labelled = rows_of(linked.where("legacy_id IS NOT NULL"), "legacy_id", "donor_id")
     pairs = Counter((a[0] == b[0], a[1] == b[1]) for a, b in combinations(labelled, 2))
     assert pairs[True, True] >= 0.9 * (pairs[True, True] + max(pairs[False, True], pairs[True, False]))
+
+
+def test_namesakes_are_paired_without_broadcasting_the_places_of_all_records(spark):
+    # The donors are made up for the test: each name has two records in one household.
+    records = stage(spark.range(200).selectExpr(
+        "id AS node", "id DIV 2 AS name", "'AL' AS first_name", "'AL' AS given", "'AL' AS formal_name",
+        "md5(string(name)) AS last_name", "string(name) AS address", "'TOWN' AS city", "string(id) AS zip",
+        "1 AS named_rows",
+    ))
+    pairs = linkage._candidate_pairs(records)
+    join_of_namesakes = next(line for line in physical_plan(pairs).splitlines() if "Join" in line)
+    assert "SortMergeJoin" in join_of_namesakes
+    assert rows_of(pairs) == [(node, node + 1) for node in range(0, 200, 2)]
