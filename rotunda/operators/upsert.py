@@ -4,11 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rotunda.operators.joins import lookup
+from rotunda.expressions import derive
+from rotunda.operators.joins import lookup, sift
 from rotunda.operators.ordering import number_rows
 from rotunda.operators.shaping import stack
 from rotunda.sources.store import Draft
 
+SMALL_FILE_BYTES = 2**20
+
 
 def upsert_rows(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
@@ -32,13 +35,17 @@ def merge_into(
     """Apply :func:`upsert_rows` to the ``touched`` partitions of a stored table, creating it if need be.
 
     They must include those of all incoming and replaced rows. No other is read or written, so the cost follows
-    the change and not the table's history.
+    the change and not the table's history. Rows that stay are copied without a shuffle, except for those of
+    small files, which are gathered with the new rows so that such files do not pile up.
     """
     if table not in draft:
         draft.replace(table, incoming.hint("rebalance", *partition_by), partition_by)
     elif touched:
-        merged = upsert_rows(draft.read(table, touched), incoming, keys, replaced)
-        draft.replace_partitions(table, merged.hint("rebalance", *partition_by), touched)
+        stored, replaced = draft.read(table, touched), incoming if replaced is None else replaced
+        sized = derive(stored, _small=f"_metadata.file_size < {SMALL_FILE_BYTES}" if stored.inputFiles() else "true")
+        moving, staying = (part.drop("_small") for part in sift(sized, replaced, keys, also="_small"))
+        merged = upsert_rows(moving, incoming, keys, replaced).hint("rebalance", *partition_by)
+        draft.replace_partitions(table, stack([merged, staying]), touched)
 
 
 def upsert_with_ids(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotunda.catalog import job
 from rotunda.expressions import derive, named
 from rotunda.operators.dedup import keep_last, summarize_with_last
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import lookup, sift
 from rotunda.operators.pruning import id_range, touched_by
 from rotunda.operators.shaping import stack
 from rotunda.operators.upsert import merge_into
@@ -39,6 +39,13 @@ def collapse_restatements(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _collapse_staged(transactions: DataFrame) -> DataFrame:
+    """Like :func:`collapse_restatements` for rows that are cheap to read again: only restated ones are shuffled."""
+    repeated = transactions.groupBy(*TRANSACTION).count().where("count > 1")
+    doubtful, single = sift(transactions, repeated, TRANSACTION)
+    return stack([collapse_restatements(doubtful), derive(single, statements="1L", conflicting="false")])
+
+
 def read_current_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest statement of each clean transaction."""
     return latest_statements(live.read_transactions(spark, data_dir, out_dir))
@@ -46,7 +53,8 @@ def read_current_transactions(spark: SparkSession, data_dir: str, out_dir: str |
 
 def merge_statements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The collapsed transactions of ``arrived`` merged with their stored rows, with a ``merge_action``."""
-    known = lookup(stored.selectExpr(*arrived.columns), arrived, TRANSACTION, "semi")
+    doubtful, _ = sift(stored.selectExpr(*arrived.columns), arrived, TRANSACTION)
+    known = lookup(doubtful, arrived, TRANSACTION, "semi")
     return summarize_with_last(
         stack([known, arrived]),
         TRANSACTION,
@@ -94,7 +102,7 @@ def refresh_transactions(
     if "transactions" in store:
         changed = merge_statements(store.read("transactions", ranges), collapse_restatements(clean))
     else:
-        changed = derive(collapse_restatements(clean), merge_action="'inserted'")
+        changed = derive(_collapse_staged(clean), merge_action="'inserted'")
     last_landed = outputs.where(f"string(landed_at) = '{newest}' AND file_path IS NULL").select(*SHEET_ROW)
     with store.commit() as draft:
         numbered = derive(changed, refresh=f"{draft.version}L")

@@ -2,14 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from rotunda.operators.pruning import Buckets, touched_by
 from rotunda.operators.upsert import merge_into
 from rotunda.session import scratch_folder, shared_folder, stage, staging
-from rotunda.sources.store import Store
-from tests.support import rows_of, settings, unreadable
+from rotunda.sources.store import Draft, Store
+from tests.support import rows_of, settings, shuffled_rows, unreadable
 
 
 @pytest.fixture
@@ -74,6 +75,17 @@ def test_twenty_small_merges_neither_read_nor_rewrite_another_partition(spark, s
     assert store.read("t").count() == len(expected) + 1
 
 
+def test_a_merge_does_not_shuffle_the_rows_that_stay_in_a_large_file(spark, store):
+    store.publish("t", spark.range(0, 30_000, 1, 1).selectExpr("id", "sha2(string(id), 256) AS v", "'a' AS p"), ["p"])
+    incoming = spark.range(29_990, 30_010).selectExpr("id", "'new' AS v", "'a' AS p")
+    expected = rows_of(store.read("t").where("id < 29990").union(incoming))
+    with patch.object(Draft, "replace_partitions", autospec=True, side_effect=Draft.replace_partitions) as written:
+        with store.commit() as draft:
+            merge_into(draft, "t", incoming, ["id"], ["p"], ["a"])
+    assert rows_of(store.read("t")) == expected
+    assert shuffled_rows(written.call_args.args[2]) < 300
+
+
 def test_buckets_multiply_so_that_their_size_stays_bounded(spark, store):
     buckets, counts = Buckets(["id"]), []
     with settings(spark, {"spark.rotunda.rowsPerPartition": "200"}):
