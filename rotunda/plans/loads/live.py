@@ -97,17 +97,18 @@ def standardize_transactions(rows: DataFrame) -> DataFrame:
 
     The source fills election type and election year the wrong way, so the two are exchanged.
     """
+    tidied = computed_once(derive(rows, **{cell: clean_cell(cell) for cell in LIVE_CELLS}), "tidied_rows")
     cells = {
-        **{cell: empty_to_null(clean_cell(cell)) for cell in LIVE_CELLS},
-        **{cell: parse_money(clean_cell(cell)) for cell in AMOUNT_CELLS},
-        "contributor_address_state": live_state(clean_cell("contributor_address_state")),
-        "contributor_address_zip_code": live_zip(clean_cell("contributor_address_zip_code")),
+        **{cell: empty_to_null(cell) for cell in LIVE_CELLS},
+        **{cell: parse_money(cell) for cell in AMOUNT_CELLS},
+        "contributor_address_state": live_state("contributor_address_state"),
+        "contributor_address_zip_code": live_zip("contributor_address_zip_code"),
         "transaction_id": "try_cast(nullif(parsed_id, '') AS bigint)",
         "transaction_type": "parsed_type",
         "transaction_date": "parsed_date",
-        "transaction_amount": f"coalesce(parsed_amount, {parse_money(clean_cell('transaction_amount'))})",
+        "transaction_amount": f"coalesce(parsed_amount, {parse_money('transaction_amount')})",
     }
-    typed = derive(rows, **cells, report_year=parse_integer("source_sheet"))
+    typed = derive(tidied, **cells, report_year=parse_integer("source_sheet"))
     return swap_columns(typed, "election_type", "election_year")
 
 
